@@ -1,0 +1,320 @@
+"""Parquet tables that several jobs change together, safely across stops and reruns.
+
+A job writes new Parquet folders and never touches old ones. Its last act is to publish one small
+commit file that lists the folders of every table, along with the job's progress marks. A job that
+stops earlier has therefore changed nothing, and readers always see one complete set of tables::
+
+    warehouse/
+        _commits/000000001.json
+        payments/<run>-0/part-*.parquet
+
+Tables that no job has changed are read in place from the *seed*, a folder of exported
+``<table>.parquet`` files. Run one writing job at a time on a warehouse.
+"""
+
+import itertools
+import json
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from datetime import date, datetime
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from plinth.domain import AS_OF, start_of
+from plinth.operators.joins import union_all
+from plinth.operators.merge import apply_changes, conform
+from plinth.session import concurrently
+from plinth.sources import files, scratch
+from plinth.sources.schemas import TABLES
+
+Tables = Mapping[str, DataFrame]
+Source = str | Tables
+
+# A table is rewritten once it has this many patches, which bounds the work of reading it.
+MAX_PATCHES = 16
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """What a table is made of. Each piece is a written folder, or rows still to be written.
+
+    The table is the union of its ``parts``, in which rows of ``patches`` take the place of
+    those with the same ``key``; a later patch wins.
+    """
+
+    schema: StructType
+    parts: tuple[str | DataFrame, ...]
+    patches: tuple[str | DataFrame, ...] = ()
+    key: tuple[str, ...] = ()
+
+
+class Snapshot(Tables):
+    """The tables as of one commit, by name. ``marks`` tell how far each job has come."""
+
+    def __init__(
+        self, spark: SparkSession, layouts: Mapping[str, _Layout], marks: Mapping[str, int | str]
+    ):
+        self.spark = spark
+        self.marks = dict(marks)
+        self._layouts = dict(layouts)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._layouts)
+
+    def __len__(self) -> int:
+        return len(self._layouts)
+
+    def __contains__(self, name: object) -> bool:
+        return name in self._layouts
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self:
+            raise KeyError(f"No table named {name}; there are: {', '.join(self) or 'none'}")
+        layout = self._layouts[name]
+        rows = self._read(layout.schema, layout.parts)
+        if not layout.patches:
+            return rows
+        key = list(layout.key)
+        patches = union_all(
+            self._read(layout.schema, [patch]).withColumn("_patch", F.lit(position))
+            for position, patch in enumerate(layout.patches)
+        )
+        recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_patch")))
+        newest = patches.withColumn("_patch", recency).where("_patch = 1").drop("_patch")
+        return rows.join(patches, key, "left_anti").unionByName(newest).select(layout.schema.names)
+
+    def folders(self, name: str) -> list[str]:
+        """The Parquet folders that make up a table, for readers outside this library."""
+        layout = self._layouts[name]
+        if layout.patches or not all(isinstance(part, str) for part in layout.parts):
+            raise ValueError(f"{name} must be compacted before it can be read as plain Parquet")
+        return list(layout.parts)
+
+    def beyond(self, rows: DataFrame, order: str, mark: str) -> DataFrame:
+        """The rows whose ``order`` lies above a progress mark; all of them if it is not set."""
+        return rows.where(F.col(order) > self.marks[mark]) if mark in self.marks else rows
+
+    def _read(self, schema: StructType, pieces: Sequence[str | DataFrame]) -> DataFrame:
+        paths = [piece for piece in pieces if isinstance(piece, str)]
+        written = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
+        return union_all(written + [piece for piece in pieces if not isinstance(piece, str)])
+
+    def _to_json(self) -> str:
+        layouts = {
+            name: {**vars(layout), "schema": layout.schema.jsonValue()}
+            for name, layout in self._layouts.items()
+        }
+        return json.dumps({"marks": self.marks, "tables": layouts})
+
+    @staticmethod
+    def _from_json(spark: SparkSession, text: str) -> "Snapshot":
+        commit = json.loads(text)
+        layouts = {
+            name: _Layout(
+                StructType.fromJson(table["schema"]),
+                tuple(table["parts"]),
+                tuple(table["patches"]),
+                tuple(table["key"]),
+            )
+            for name, table in commit["tables"].items()
+        }
+        return Snapshot(spark, layouts, commit["marks"])
+
+
+class Transaction(Snapshot):
+    """A snapshot that a job is changing. Reads see the job's own changes.
+
+    Changes stay lazy until the commit, so several steps on one table cost one write.
+    """
+
+    def __init__(self, base: Snapshot, root: str, now: datetime, patching: bool):
+        super().__init__(base.spark, base._layouts, base.marks)
+        self.now = now
+        self._root = root
+        self._patching = patching
+        self._run = uuid.uuid4().hex
+        self._counter = itertools.count()
+        self._staging = scratch.new_folder(base.spark, "staging")
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` now, for use by several later steps of this transaction only."""
+        return self._write(rows, f"{self._staging.path}/{next(self._counter)}")
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        """Add rows, without rewriting the stored ones. Omitted columns take their defaults."""
+        rows = self._conform(name, rows)
+        self._add_part(name, rows.schema, rows)
+
+    def append_now(self, name: str, rows: DataFrame) -> DataFrame:
+        """``append``, written at once. Returns the written rows for later steps to build on."""
+        path = self.new_path(name)
+        written = self._write(self._conform(name, rows), path)
+        self._add_part(name, written.schema, path)
+        return written
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        self._layouts[name] = _Layout(rows.schema, (rows,))
+
+    def replace_now(self, name: str, rows: DataFrame) -> DataFrame:
+        """``replace``, written at once. Returns the written rows for later steps to build on."""
+        path = self.new_path(name)
+        written = self._write(rows, path)
+        self._layouts[name] = _Layout(written.schema, (path,))
+        return written
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+        """Insert or overwrite whole rows by ``key``, writing only those rows."""
+        if name not in self:
+            self.replace(name, rows)
+            return
+        layout = self._layouts[name]
+        patches = (*layout.patches, self._conform(name, rows))
+        self._layouts[name] = replace(layout, patches=patches, key=tuple(key))
+        if len(patches) >= MAX_PATCHES:
+            self.compact(name)
+
+    def update(self, name: str, changes: DataFrame) -> None:
+        """Set columns of stored rows. ``changes`` holds the table's key, once, and new values."""
+        key = TABLES[name].key
+        if self._patching:
+            self.upsert(name, apply_changes(self[name], changes, key, keep_others=False), [key])
+        else:
+            self.replace(name, apply_changes(self[name], changes, key))
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table as one plain Parquet folder."""
+        self.replace(name, self[name])
+
+    def take_new(self, rows: DataFrame, order: str, mark: str) -> DataFrame:
+        """``beyond``, and move the mark past those rows.
+
+        The mark is committed together with the job's output, so no row is handled twice.
+        """
+        rows = self.beyond(rows, order, mark)
+        last = rows.agg(F.max(order)).first()[0]
+        if last is not None:
+            self.marks[mark] = last
+        return rows
+
+    def new_path(self, name: str) -> str:
+        """An unused folder in the warehouse, for a piece of a table or for a fitted model."""
+        return f"{self._root}/{name}/{self._run}-{next(self._counter)}"
+
+    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+        rows.write.parquet(path)
+        return self._read(rows.schema, [path])
+
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        declared = TABLES.get(name)
+        target = self._layouts.get(name, declared)
+        return rows if target is None else conform(rows, target.schema, declared, self.now)
+
+    def _add_part(self, name: str, schema: StructType, part: str | DataFrame) -> None:
+        layout = self._layouts.get(name, _Layout(schema, ()))
+        self._layouts[name] = replace(layout, parts=(*layout.parts, part))
+
+    def _write_pending(self) -> Snapshot:
+        writes = []
+
+        def place(name: str, piece: str | DataFrame) -> str:
+            if isinstance(piece, str):
+                return piece
+            path = self.new_path(name)
+            writes.append(partial(piece.write.parquet, path))
+            return path
+
+        layouts = {
+            name: replace(
+                layout,
+                parts=tuple(place(name, part) for part in layout.parts),
+                patches=tuple(place(name, patch) for patch in layout.patches),
+            )
+            for name, layout in self._layouts.items()
+        }
+        concurrently(self.spark, writes)
+        return Snapshot(self.spark, layouts, self.marks)
+
+
+class Warehouse:
+    """A folder of committed tables.
+
+    ``seed`` is the export folder, or other warehouse, that a new warehouse starts from; it is
+    never written to. Without a ``root``, a fresh folder under the checkpoint folder is used.
+    """
+
+    def __init__(self, spark: SparkSession, seed: str, root: str | None = None):
+        self.spark = spark
+        self.root = files.qualified(spark, root or scratch.new_folder(spark, "warehouse").path)
+        self._seed = seed
+
+    def snapshot(self) -> Snapshot:
+        """The tables as last committed."""
+        return self._at(_last_version(self.spark, self.root))
+
+    def run(self, job: Callable[..., object], *args: object, as_of: date = AS_OF) -> Snapshot:
+        """Run ``job(transaction, *args)`` for a business day, and commit all it did or nothing."""
+        return self.commit(lambda tx: job(tx, *args), start_of(as_of))
+
+    def commit(
+        self, job: Callable[[Transaction], object], now: datetime, patching: bool = False
+    ) -> Snapshot:
+        """``run`` at an exact instant. With ``patching``, updates write only the changed rows."""
+        version = _last_version(self.spark, self.root)
+        before = self._at(version)
+        transaction = Transaction(before, self.root, now, patching)
+        try:
+            job(transaction)
+            after = transaction._write_pending()
+        finally:
+            transaction._staging.remove()
+        if after._to_json() != before._to_json() or version == 0:
+            files.publish_text(self.spark, _commit_path(self.root, version + 1), after._to_json())
+        return after
+
+    def _at(self, version: int) -> Snapshot:
+        if version == 0:
+            return _open_folder(self.spark, self._seed)
+        return _read_commit(self.spark, self.root, version)
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    """The tables of an export folder, of a warehouse folder or of a mapping of DataFrames."""
+    return source if isinstance(source, Mapping) else _open_folder(spark, str(source))
+
+
+def _open_folder(spark: SparkSession, folder: str) -> Snapshot:
+    folder = files.qualified(spark, str(folder))
+    version = _last_version(spark, folder)
+    if version:
+        return _read_commit(spark, folder, version)
+    exported = files.names_in(spark, folder)
+    layouts = {
+        name: _Layout(table.schema, (f"{folder}/{name}.parquet",))
+        for name, table in TABLES.items()
+        if f"{name}.parquet" in exported
+    }
+    return Snapshot(spark, layouts, {})
+
+
+def _commit_path(root: str, version: int) -> str:
+    return f"{root}/_commits/{version:09d}.json"
+
+
+def _read_commit(spark: SparkSession, root: str, version: int) -> Snapshot:
+    return Snapshot._from_json(spark, files.read_text(spark, _commit_path(root, version)))
+
+
+def _last_version(spark: SparkSession, root: str) -> int:
+    """The number of commits. They count up without gaps, so a few probes replace a listing."""
+    version, step = 0, 1
+    while step:
+        if files.exists(spark, _commit_path(root, version + step)):
+            version, step = version + step, step * 2
+        else:
+            step //= 2
+    return version
