@@ -1,0 +1,4 @@
+SELECT payment_id, schedule_id, booking_id, open_before, allocated_amount
+FROM (${allocation_steps})
+WHERE (payment_id > (SELECT max(payment_id) FROM payments
+                     WHERE created_at < TIMESTAMPTZ '2025-01-01 00:00:00+00')) IS NOT FALSE

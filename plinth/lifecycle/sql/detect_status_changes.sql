@@ -1,0 +1,10 @@
+WITH stored AS (
+    SELECT 'booking' AS entity, booking_id, booking_status AS status FROM bookings
+    UNION ALL
+    SELECT 'agreement', booking_id, agreement_status FROM agreements
+),
+last_events AS (SELECT DISTINCT ON (booking_id, kind) * FROM ledger_events ORDER BY seq DESC)
+SELECT s.entity, s.booking_id, s.status AS old_status, e.status AS new_status
+FROM stored s
+JOIN last_events e ON e.booking_id = s.booking_id AND e.kind = s.entity || '_status'
+WHERE s.status IS DISTINCT FROM e.status
