@@ -39,25 +39,27 @@ class Timeline:
         self._key = list(key)
         self._order = list(order)
         self._position = F.struct(*order)
-        self._cuts = self._place_cuts(rows)
-        self._partition = self._key if self._cuts is None else [*self._key, _SLICE]
+        self._cuts, self._most_cuts = self._place_cuts(rows)
+        self._partition = [*self._key, _SLICE] if self._most_cuts else self._key
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for ``running`` and ``join`` by finding the slice of each."""
-        if self._cuts is None:
+        if not self._most_cuts:
             return rows
-        rows = self._with_cuts(rows).withColumn(_SLICE, F.lit(0))
+        rows = self._with_cuts(rows).withColumns({"_at": self._position, "_passed": F.lit(0)})
         # A binary search among the key's cuts, one projection per bit to stay in generated code.
-        for bit in reversed(range(MAX_CUTS.bit_length())):
-            further = F.col(_SLICE) + 2**bit
-            passed = F.try_element_at("_cuts", further) < self._position
-            rows = rows.withColumn(_SLICE, F.when(passed, further).otherwise(F.col(_SLICE)))
-        is_cut = F.col("_cuts").isNotNull().cast("int")
-        return rows.withColumn(_SLICE, F.col(_SLICE) + is_cut).drop("_cuts")
+        for bit in reversed(range(self._most_cuts.bit_length())):
+            passed, further = F.col("_passed"), F.col("_passed") + 2**bit
+            is_past = F.try_element_at("_cuts", further) < F.col("_at")
+            rows = rows.withColumn("_passed", F.when(is_past, further).otherwise(passed))
+        # A filter pushed through those projections would triple in size at each of them. The
+        # one-row generator keeps filters on the slice above the search.
+        number = F.col("_passed") + F.col("_cuts").isNotNull().cast("int")
+        return rows.withColumn(_SLICE, F.explode(F.array(number))).drop("_cuts", "_at", "_passed")
 
     def join(self, sliced: DataFrame, per_key: DataFrame) -> DataFrame:
         """Inner join to a table with a few rows per key, which are copied to each slice."""
-        if self._cuts is not None:
+        if self._most_cuts:
             all_slices = F.sequence(F.lit(1), F.array_size("_cuts") + 1)
             per_key = (
                 self._with_cuts(per_key)
@@ -84,7 +86,7 @@ class Timeline:
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         local = sliced.withColumns(_ordered_columns(sums, so_far, previous, earlier))
-        if self._cuts is None:
+        if not self._most_cuts:
             return local
 
         carry = self._carry(sliced, sums, previous, within)
@@ -96,12 +98,12 @@ class Timeline:
             .drop("_carry")
         )
 
-    def _place_cuts(self, rows: DataFrame) -> DataFrame | None:
-        """One row per hot key with its sorted cut positions, or None if no key is hot."""
+    def _place_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
+        """One row per hot key with its sorted cut positions, and the most cuts that a key has."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         row_count = rows.count()
         if row_count <= slice_rows:
-            return None
+            return None, 0
         slice_rows = max(slice_rows, 2 * row_count // MAX_CUTS)
         markers_per_slice = min(_MARKERS_PER_SLICE, slice_rows)
         is_marker = F.xxhash64(*self._key, *self._order) % (slice_rows // markers_per_slice) == 0
@@ -117,7 +119,7 @@ class Timeline:
             .agg(F.sort_array(F.collect_list(self._position)).alias("_cuts")),
             "cuts",
         )
-        return None if cuts.isEmpty() else cuts
+        return cuts, cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0
 
     def _with_cuts(self, rows: DataFrame) -> DataFrame:
         return rows.join(F.broadcast(self._cuts), self._key, "left")

@@ -175,9 +175,10 @@ def check_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
 
 def type_sheet_cells(spark: SparkSession, source: Source) -> DataFrame:
     """Show how the intake reads each number and date cell, and which ones it cannot read."""
+    named = [part for name in (*NUMBER_CELLS, *DATE_CELLS) for part in (F.lit(name), name)]
     cells = (
         open_tables(spark, source)["submissions"]
-        .unpivot("seq", [*NUMBER_CELLS, *DATE_CELLS], "column_name", "cell")
+        .select("seq", F.explode(F.create_map(*named)).alias("column_name", "cell"))
         .where(F.col("cell").isNotNull())
     )
     is_date = F.col("column_name").isin(*DATE_CELLS)

@@ -25,11 +25,11 @@ def _rows(table: pa.Table) -> Counter:
     return Counter(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(result: DataFrame, expected: pa.Table | DataFrame) -> None:
+def assert_same_rows(actual: pa.Table | DataFrame, expected: pa.Table | DataFrame) -> None:
     """Both sides have the same columns, types and rows, in any order of rows."""
-    actual = result.toArrow()
-    if isinstance(expected, DataFrame):
-        expected = expected.toArrow()
+    actual, expected = (
+        side.toArrow() if isinstance(side, DataFrame) else side for side in (actual, expected)
+    )
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     got, wanted = _rows(actual), _rows(expected)
