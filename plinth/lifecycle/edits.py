@@ -33,7 +33,7 @@ def edit_results(accounts: DataFrame, journal: DataFrame) -> DataFrame:
     """Apply the journal's edits in order. One row per edited account, with its last writes."""
     edits = journal.where(F.col("kind").isin(*Event.EDITS) & F.col("status").isNotNull())
     timeline = Timeline(edits, ["booking_id"], ["seq"])
-    edits = timeline.slice(edits.select("booking_id", "seq", "kind", "status").distinct())
+    edits = timeline.slice(edits.select("booking_id", "seq", "kind", "status")).distinct()
     return (
         with_status_writes(timeline, timeline.join(edits, accounts))
         .groupBy("booking_id", "unit_id")

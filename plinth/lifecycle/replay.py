@@ -87,7 +87,7 @@ class Replay:
     def of(cls, journal: DataFrame, accounts: DataFrame) -> "Replay":
         """Apply each account's events from its ``from_seq`` on. A repeated row counts once."""
         timeline = Timeline(journal, ["booking_id"], ["seq"])
-        events = timeline.slice(journal.select(*_EVENT_COLUMNS).distinct())
+        events = timeline.slice(journal.select(*_EVENT_COLUMNS)).distinct()
         amount = F.when(F.col("kind") == Event.PAYMENT, F.col("amount"))
         events = (
             timeline.join(events, accounts)

@@ -20,15 +20,14 @@ def conform(rows: DataFrame, schema: StructType, table: Table | None, now: datet
 
     A default fills a column that ``rows`` omit. It never replaces an explicit null.
     """
-    given = set(rows.columns)
     declared = {field.name: field for field in table.fields} if table else {}
-
-    def value(name: str) -> Column:
-        if name in given:
-            return F.col(name)
-        return default_of(declared[name], now) if name in declared else F.lit(None)
-
-    return rows.select([value(f.name).cast(f.dataType).alias(f.name) for f in schema.toNullable()])
+    omitted = set(schema.names) - set(rows.columns)
+    defaults = {
+        field.name: default_of(declared.get(field.name, Field(field.name, field.dataType)), now)
+        for field in schema
+        if field.name in omitted
+    }
+    return rows.withColumns(defaults).to(schema.toNullable())
 
 
 def with_added_columns(rows: DataFrame, table: Table, *names: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Instalment
 from plinth.functions.money import or_zero
 from plinth.lifecycle.replay import INSTALMENT_COLUMNS, Replay, opened_accounts, opening_instalments
-from plinth.operators.joins import touched
+from plinth.operators.joins import lookup, touched
 from plinth.sources.schemas import JOURNAL
 from plinth.sources.warehouse import Tables, Transaction
 from plinth.streaming.runner import StreamJob
@@ -43,7 +43,7 @@ def _accounts_for(tx: Transaction, events: DataFrame) -> DataFrame:
 def _late_events(tx: Transaction, events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Events behind their booking's last applied one, other than repeats of an earlier batch."""
     positions = accounts.where(~F.col("is_new")).select("booking_id", "from_seq")
-    behind = events.join(positions, "booking_id").where("seq < from_seq").distinct()
+    behind = lookup(events, positions, "booking_id", how="inner").where("seq < from_seq").distinct()
     if SEEN in tx:
         behind = behind.join(touched(tx[SEEN], events, "seq"), "seq", "left_anti")
     return behind.select(*events.columns, (F.col("from_seq") - 1).alias("behind_seq"))
