@@ -30,9 +30,10 @@ def first_failure(*checks: tuple[Column, Column | str]) -> Column:
 
 
 def each_failure(checks: dict[str, Column]) -> Column:
-    """A generator of one row for the name of every check that holds."""
-    names = [F.when(failed, name) for name, failed in checks.items()]
-    return F.explode(F.array_compact(F.array(*names)))
+    """A generator of one row for the name of every check that holds. Names have no spaces."""
+    # Unlike the array functions that drop nulls, these run in generated code.
+    names = F.concat_ws(" ", *(F.when(failed, name) for name, failed in checks.items()))
+    return F.explode(F.regexp_extract_all(names, F.lit(r"\S+"), 0))
 
 
 def last_written(value: ColumnOrName, order: ColumnOrName) -> Column:

@@ -46,9 +46,19 @@ def percent_of_positive(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.when(column(whole) > 0, percent(part, whole))
 
 
+def percent_of_price(paid: ColumnOrName, price: ColumnOrName) -> Column:
+    """``percent`` for a divisor of type ``MONEY``, at a fraction of the cost.
+
+    Such a quotient gets 16 places. With only 12 digits in the divisor, it cannot come so close
+    to a rounding boundary that those would hide the difference.
+    """
+    ratio = F.try_divide(column(paid).cast(DecimalType(23, 3)), column(price).cast(MONEY))
+    return (F.round(ratio, 4) * 100).cast(TOTAL)
+
+
 def progress(paid: ColumnOrName, price: ColumnOrName) -> Column:
-    """The percentage of ``price`` that is paid; 0 unless the price is positive."""
-    return or_zero(percent_of_positive(paid, price))
+    """The percentage of a booking's ``price`` that is paid; 0 unless the price is positive."""
+    return or_zero(F.when(column(price) > 0, percent_of_price(paid, price)))
 
 
 def indian_grouping(amount: ColumnOrName, places: int) -> Column:

@@ -40,20 +40,14 @@ def stored_accounts(bookings: DataFrame, agreements: DataFrame) -> DataFrame:
     )
 
 
-def with_payment_effects(timeline: Timeline, events: DataFrame) -> DataFrame:
-    """Work out what each payment does. Events carry their account, ``amount`` and ``undirected``.
+def with_payment_sums(timeline: Timeline, events: DataFrame) -> DataFrame:
+    """Add the running sums over events that have an ``amount`` and an ``undirected`` flag.
 
-    For events other than payments, ``amount`` is null and ``undirected`` false. Adds:
-
-    * ``paid_now``: ``total_paid`` as this payment sets it, or as it stands if none has yet;
-    * ``earns``: the payment would create an agreement, unless one exists by then;
-    * ``completes``: the payment leaves the booking paid in full;
-    * ``funds``: all the money there has been to allocate, up to and including this event.
-
-    Every payment is tested, not just the last, because a refund does not undo a status.
+    For events other than payments, those are null and false. ``funds`` is all the money there
+    has been to allocate, up to and including the event.
     """
     amount, undirected = F.col("amount"), F.col("undirected")
-    events = timeline.running(
+    return timeline.running(
         events,
         sums={
             "paid_in": amount,
@@ -61,8 +55,21 @@ def with_payment_effects(timeline: Timeline, events: DataFrame) -> DataFrame:
             "funds": F.when(undirected & (amount > 0), amount),
         },
     )
+
+
+def with_payment_effects(events: DataFrame) -> DataFrame:
+    """Work out what each payment does, given its ``with_payment_sums`` and its account. Adds:
+
+    * ``paid_now``: ``total_paid`` as this payment sets it, or as it stands if none has yet;
+    * ``earns``: the payment would create an agreement, unless one exists by then;
+    * ``completes``: the payment leaves the booking paid in full.
+
+    Every payment is tested, not just the last, because a refund does not undo a status.
+    """
+    undirected = F.col("undirected")
+    not_yet_refreshed = F.col("amount").isNotNull() & (F.col("refreshes") == 0)
     paid_now = F.when(undirected, F.col("received") + F.col("paid_in")).when(
-        amount.isNotNull() & (F.col("refreshes") == 0), F.col("total_paid")
+        not_yet_refreshed, F.col("total_paid")
     )
     return (
         events.withColumn("paid_now", paid_now.cast(TOTAL))

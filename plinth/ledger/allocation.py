@@ -32,6 +32,10 @@ def is_allocatable() -> Column:
     return F.col("schedule_id").isNull() & (F.col("amount") > 0)
 
 
+def _status_given(filled: Column) -> Column:
+    return F.when(filled, Instalment.PAID).otherwise(Instalment.PARTIALLY_PAID)
+
+
 def overlap(timeline: Timeline, receipts: DataFrame, instalments: DataFrame) -> DataFrame:
     """Pair receipts with the instalments they pay into.
 
@@ -43,14 +47,13 @@ def overlap(timeline: Timeline, receipts: DataFrame, instalments: DataFrame) ->
     end = F.least("funds", "ends_at")
     open_before = F.col("open_amount") - (start - F.col("starts_at"))
     filled = F.col("allocated_amount") == F.col("open_before")
-    status = F.when(filled, Instalment.PAID).otherwise(Instalment.PARTIALLY_PAID)
     return (
         timeline.join(receipts, instalments)
         .where(start < end)
         .withColumns(
             {"allocated_amount": (end - start).cast(MONEY), "open_before": open_before.cast(MONEY)}
         )
-        .withColumn("schedule_status", status)
+        .withColumn("schedule_status", _status_given(filled))
     )
 
 
@@ -94,6 +97,12 @@ def allocate(payments: DataFrame, instalments: DataFrame) -> DataFrame:
     return overlap(timeline, receipts, _line_up(queue))
 
 
+def statuses_after(allocations: DataFrame) -> DataFrame:
+    """The new ``status`` of each instalment that ``allocations`` pay into."""
+    filled = F.bool_or(F.col("schedule_status") == Instalment.PAID)
+    return allocations.groupBy("schedule_id").agg(_status_given(filled).alias("status"))
+
+
 def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFrame:
     """Add what each instalment would receive in all if ``payments`` were allocated.
 

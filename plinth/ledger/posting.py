@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from plinth.domain import AS_OF, Booking, Unit
 from plinth.functions.columns import last_written
 from plinth.functions.money import TOTAL, or_zero
-from plinth.ledger.accounts import stored_accounts, with_payment_effects, with_related_statuses
-from plinth.ledger.allocation import ALLOCATIONS, allocate_new_payments
+from plinth.ledger.accounts import (
+    stored_accounts,
+    with_payment_effects,
+    with_payment_sums,
+    with_related_statuses,
+)
+from plinth.ledger.allocation import ALLOCATIONS, allocate_new_payments, statuses_after
 from plinth.operators.joins import touched
 from plinth.operators.merge import with_added_columns
 from plinth.operators.timeline import Timeline
@@ -34,7 +39,8 @@ def _receipt_effects(accounts: DataFrame, payments: DataFrame) -> DataFrame:
         "amount",
         F.col("schedule_id").isNull().alias("undirected"),
     )
-    return with_payment_effects(timeline, timeline.join(timeline.slice(receipts), accounts))
+    summed = with_payment_sums(timeline, timeline.slice(receipts))
+    return with_payment_effects(timeline.join(summed, accounts))
 
 
 def posting_results(accounts: DataFrame, payments: DataFrame) -> DataFrame:
@@ -102,10 +108,7 @@ def post_new_payments(tx: Transaction) -> DataFrame:
 
     results, _ = concurrently(tx.spark, [post, lambda: allocate_new_payments(tx)])
 
-    last_status = F.max_by("schedule_status", "payment_id").alias("status")
-    tx.update(
-        "payment_schedules", tx[ALLOCATIONS].where(is_new).groupBy("schedule_id").agg(last_status)
-    )
+    tx.update("payment_schedules", statuses_after(tx[ALLOCATIONS].where(is_new)))
     status = _last_write(Booking.AGREEMENT_PENDING, Booking.COMPLETED).alias("booking_status")
     tx.update("bookings", results.select("booking_id", "posted_amount", "total_paid", status))
     unit_writes = _unit_writes(results)

@@ -29,8 +29,9 @@ def with_plan(bookings: DataFrame, templates: DataFrame) -> DataFrame:
     left, so the plan adds up to the price exactly. A blank template name is no error.
     """
     invalid = breaks_rule(SCHEDULES, "instalment_no", "milestone_name")
+    fraction = (F.col("percentage") / 100).cast("decimal(5,4)").alias("fraction")
     # Only valid steps are gathered, so an array never has more than MAX_INSTALMENTS entries.
-    step = F.when(~invalid, F.struct("instalment_no", "milestone_name", "percentage"))
+    step = F.when(~invalid, F.struct("instalment_no", "milestone_name", fraction))
     summary = (
         templates.where(~is_blank("template_name"))
         .groupBy(F.col("template_name").alias("schedule_template"))
@@ -57,7 +58,7 @@ def with_plan(bookings: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _split_price(price: Column, steps: Column) -> Column:
     def share(step: Column) -> Column:
-        return F.round(price * step["percentage"] / 100, 2)
+        return F.round(price * step["fraction"], 2)
 
     last = F.size(steps) - 1
     remainder = F.aggregate(

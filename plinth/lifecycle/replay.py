@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Event, Instalment
 from plinth.functions.columns import differs, last_written
 from plinth.functions.money import MONEY, TOTAL, or_zero, total
-from plinth.ledger.accounts import TERMS, with_payment_effects
+from plinth.ledger.accounts import TERMS, with_payment_effects, with_payment_sums
 from plinth.ledger.allocation import overlap
 from plinth.ledger.schedules import planned_instalments, with_plan
 from plinth.lifecycle.transitions import last_unit_writes, with_new_agreements, with_status_writes
@@ -100,7 +100,8 @@ class Replay:
                 }
             )
         )
-        events = with_new_agreements(timeline, with_payment_effects(timeline, events))
+        events = with_payment_effects(with_payment_sums(timeline, timeline.pin(events)))
+        events = with_new_agreements(timeline, events)
         return cls(timeline, with_status_writes(timeline, events))
 
     def accounts(self) -> DataFrame:
@@ -109,7 +110,7 @@ class Replay:
         def latest(written: str, before: str) -> Column:
             return F.coalesce(last_written(written, "seq"), F.max(before)).alias(before)
 
-        return self.effects.groupBy(*TERMS).agg(
+        return self.effects.groupBy(*TERMS, "is_new").agg(
             (F.max("received") + total("amount")).cast(TOTAL).alias("received"),
             latest("paid_now", "total_paid"),
             latest("sets_booking", "booking_status"),
@@ -163,7 +164,7 @@ class Replay:
         money from where its predecessor stopped until it is full or reaches the ceiling. The
         result keeps that stretch, for ``allocations``.
         """
-        funds = self.effects.groupBy("booking_id").agg(
+        funds = self.effects.groupBy("booking_id", "is_new").agg(
             F.max("funds").alias("all_funds"),
             F.min(F.when(F.col("cancels"), F.col("funds"))).alias("cancelled_at"),
         )
@@ -196,7 +197,7 @@ class Replay:
                     "status": status,
                 }
             )
-            .select(*INSTALMENT_COLUMNS, "open_amount", "starts_at", "ends_at")
+            .select(*INSTALMENT_COLUMNS, "is_new", "open_amount", "starts_at", "ends_at")
         )
 
     def allocations(self, instalments: DataFrame) -> DataFrame:

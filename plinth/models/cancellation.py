@@ -14,8 +14,8 @@ from plinth.sources.warehouse import Tables, Transaction, Warehouse
 NAME = "cancellation_risk"
 QUALITY = f"{NAME}_quality"
 
-# Features are not rescaled, so this penalty shrinks rare categories most, as they deserve.
-_PENALTY = 0.005
+# A mild ridge penalty keeps a rare profession with one cancellation from looking certain.
+_PENALTY = 0.02
 
 
 def _features() -> dict[str, Column]:
@@ -71,7 +71,7 @@ def score_cancellations(tx: Transaction) -> None:
     # One featureless case of each outcome keeps the fit defined on a young or one-sided ledger.
     prior = tx.spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
     training = examples.where(~F.col("held_out")).unionByName(prior, allowMissingColumns=True)
-    regression = LogisticRegression(family="binomial", regParam=_PENALTY, standardization=False)
+    regression = LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-5)
 
     scored = fit_and_score(tx, NAME, regression, features, training, examples)
     # Rounding hides the last-digit noise that the order of distributed sums leaves in a fit.

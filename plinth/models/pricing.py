@@ -75,7 +75,7 @@ def predict_prices(tx: Transaction) -> None:
     )
     training = examples.where(~F.col("held_out")).withColumn("weight", F.lit(1.0))
     training = training.unionByName(prior, allowMissingColumns=True)
-    regression = LinearRegression(weightCol="weight", regParam=_PENALTY, standardization=False)
+    regression = LinearRegression(weightCol="weight", regParam=_PENALTY, tol=1e-4)
 
     scored = fit_and_score(tx, NAME, regression, features, training, examples)
     # Rounding hides the last-digit noise that the order of distributed sums leaves in a fit.

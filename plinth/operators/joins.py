@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of ``frames``, with columns matched by name."""
-    return reduce(lambda left, right: left.unionByName(right), frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of ``frames``, with columns matched by name, and absent ones null if allowed."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:

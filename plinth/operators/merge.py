@@ -1,5 +1,6 @@
 """Inserts and updates, expressed as transformations of immutable tables."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -36,18 +37,13 @@ def with_added_columns(rows: DataFrame, table: Table, *names: str) -> DataFrame:
     return rows.select("*", *(F.lit(f.default).cast(f.type).alias(f.name) for f in missing))
 
 
-def apply_changes(
-    table: DataFrame, changes: DataFrame, key: str, keep_others: bool = True
-) -> DataFrame:
+def apply_changes(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
     """``table`` with the values of ``changes``, which holds at most one row per ``key``.
 
-    A null in ``changes`` leaves the stored value alone. Without ``keep_others``, only the rows
-    named in ``changes`` are returned.
+    A null in ``changes`` leaves the stored value alone.
     """
-    incoming = {name: f"_new_{name}" for name in changes.columns if name != key}
-    joined = table.join(
-        changes.withColumnsRenamed(incoming), key, "left" if keep_others else "inner"
-    )
+    incoming = {name: f"_new_{name}" for name in changes.columns if name not in key}
+    joined = table.join(changes.withColumnsRenamed(incoming), list(key), "left")
     return joined.withColumns(
         {
             name: F.coalesce(F.col(new).cast(table.schema[name].dataType), name)

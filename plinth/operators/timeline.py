@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 from plinth.functions.columns import last_written
 from plinth.sources.scratch import materialize
 
-# Session setting: keys with more rows than this are cut into slices of about this size.
-SLICE_ROWS_SETTING = "spark.plinth.sliceRows"
-DEFAULT_SLICE_ROWS = 200_000
+# A key is hot if it has more rows than an average shuffle partition, and than this floor, below
+# which one task is quicker than the extra passes. The session setting overrides both.
+HOT_ROWS_FLOOR = 200_000
+HOT_ROWS_SETTING = "spark.plinth.hotKeyRows"
 
-# The most cuts over all keys; beyond it, slices grow instead. This bounds both broadcasts below.
-MAX_CUTS = 2**15 - 1
+# A key that is just hot gets about this many cuts, so that its slices spread evenly over tasks.
+_CUTS_OF_A_HOT_KEY = 8
 
-# Several marker rows per slice even out the sizes that hashing alone would give.
-_MARKERS_PER_SLICE = 8
+# The most cuts over all keys; slices grow to stay within it. This bounds both broadcasts below.
+MAX_CUTS = 2**18
 
 # 0 for a key that is not cut, else the slice's number from 1.
 _SLICE = "_slice"
@@ -68,6 +69,10 @@ class Timeline:
             )
         return sliced.join(per_key, self._partition)
 
+    def pin(self, sliced: DataFrame) -> DataFrame:
+        """Store costly rows if keys are cut, because each ``running`` then reads them once more."""
+        return materialize(sliced, "slices") if self._most_cuts else sliced
+
     def running(
         self,
         sliced: DataFrame,
@@ -100,23 +105,22 @@ class Timeline:
 
     def _place_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """One row per hot key with its sorted cut positions, and the most cuts that a key has."""
-        slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        row_count = rows.count()
-        if row_count <= slice_rows:
+        settings, row_count = rows.sparkSession.conf, rows.count()
+        average = row_count // int(settings.get("spark.sql.shuffle.partitions"))
+        hot_rows = int(settings.get(HOT_ROWS_SETTING, None) or max(average, HOT_ROWS_FLOOR))
+        if row_count <= hot_rows:
             return None, 0
-        slice_rows = max(slice_rows, 2 * row_count // MAX_CUTS)
-        markers_per_slice = min(_MARKERS_PER_SLICE, slice_rows)
-        is_marker = F.xxhash64(*self._key, *self._order) % (slice_rows // markers_per_slice) == 0
-        rank = F.row_number().over(Window.partitionBy(*self._key).orderBy(*self._order))
+
+        # One row in ``stride`` marks a cut. Keys that get only a few marks are left whole.
+        stride = max(hot_rows // _CUTS_OF_A_HOT_KEY, 2 * row_count // MAX_CUTS, 1)
         cuts = materialize(
             rows.select(*self._key, *self._order)
-            .where(is_marker)
+            .where(F.xxhash64(*self._key, *self._order) % stride == 0)
             .distinct()
-            .withColumn("_rank", rank)
-            .where(F.col("_rank") % markers_per_slice == 0)
             .limit(MAX_CUTS)
             .groupBy(*self._key)
-            .agg(F.sort_array(F.collect_list(self._position)).alias("_cuts")),
+            .agg(F.sort_array(F.collect_list(self._position)).alias("_cuts"))
+            .where(F.array_size("_cuts") >= _CUTS_OF_A_HOT_KEY),
             "cuts",
         )
         return cuts, cuts.agg(F.max(F.array_size("_cuts"))).first()[0] or 0

@@ -16,7 +16,8 @@ def with_key_holder(
     ``first_claim`` is the lowest ``order`` among the key's rows that meet ``claims``. It comes
     from an aggregate rather than a window, so a key repeated without end is reduced map-side.
     """
-    incoming = rows.where(claims).select(*key, order, F.lit(False).alias("key_stored"))
+    claim = F.when(claims, F.col(order)).alias(order)
+    incoming = rows.select(*key, claim, F.lit(False).alias("key_stored"))
     held = touched(stored, rows, *key).select(*key, F.lit(True).alias("key_stored"))
     holders = (
         incoming.unionByName(held, allowMissingColumns=True)

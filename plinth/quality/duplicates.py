@@ -32,8 +32,8 @@ def double_booked_units(spark: SparkSession, source: Source) -> DataFrame:
         .where("active_bookings > 1")
     )
     timeline = Timeline(active, ["unit_id"], BOOKING_RECENCY)
-    rivals = timeline.join(timeline.slice(active), contested)
-    rivals = timeline.running(rivals, sums={"from_oldest": F.lit(1)})
+    ranked = timeline.running(timeline.slice(active), sums={"from_oldest": F.lit(1)})
+    rivals = timeline.join(ranked, contested)
     return with_received(rivals, tables["payments"]).select(
         "booking_id",
         "unit_id",

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.domain import Agreement, Instalment
-from plinth.functions.money import indian_grouping, less, percent, progress, total
+from plinth.functions.money import indian_grouping, less, percent_of_price, progress, total
 from plinth.ledger.totals import with_cached_total, with_received
 from plinth.sources.warehouse import Source, Tables, open_tables
 
@@ -132,7 +132,7 @@ def _every_booking(tables: Tables) -> DataFrame:
     return with_project_and_unit(bookings, tables, "left").withColumns(
         {
             "balance_amount": less("booking_price", "total_paid"),
-            "received_percent": percent("total_paid", "booking_price"),
+            "received_percent": percent_of_price("total_paid", "booking_price"),
         }
     )
 

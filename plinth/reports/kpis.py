@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from plinth.domain import Agreement, Booking, Unit
 from plinth.functions.columns import differs
-from plinth.functions.money import RATE, TOTAL, percent, percent_of_positive, total
+from plinth.functions.money import RATE, TOTAL, less, or_zero, percent, percent_of_positive, total
 from plinth.functions.text import folded
 from plinth.ledger.totals import with_received
-from plinth.reports.financials import demand_columns
 from plinth.sources.warehouse import Source, Tables, open_tables
 
 
-def _portfolio(tables: Tables, demand: Column) -> DataFrame:
-    return (
-        with_received(tables["bookings"], tables["payments"])
-        .agg(F.sum(demand).cast(TOTAL).alias("demand"), total("received").alias("received"))
-        .select(*demand_columns("demand", "received"))
+def _portfolio(tables: Tables, price: Column) -> DataFrame:
+    demand, received = F.sum(price).cast(TOTAL), total("received")
+    return with_received(tables["bookings"], tables["payments"]).agg(
+        demand.alias("total_demand"),
+        received.alias("total_received"),
+        less(demand, received).alias("total_balance"),
+        or_zero(percent_of_positive(received, demand)).alias("received_percent"),
     )
 
 

@@ -62,8 +62,9 @@ def booking_statement(spark: SparkSession, source: Source, as_of: date = AS_OF)
 
     # On the same day, 'demand' sorts before 'receipt'.
     timeline = Timeline(entries, ["booking_id"], ["entry_date", "entry_type", "entry_id"])
-    known = timeline.join(timeline.slice(entries), tables["bookings"].select("booking_id"))
-    lines = timeline.running(known, sums={"line_no": F.lit(1), "balance": F.col("amount")})
+    sums = {"line_no": F.lit(1), "balance": F.col("amount")}
+    lines = timeline.running(timeline.slice(entries), sums)
+    lines = timeline.join(lines, tables["bookings"].select("booking_id"))
     return lines.select(columns[0], "line_no", *columns[1:], F.col("balance").cast(TOTAL))
 
 

@@ -79,15 +79,17 @@ def _read_files(
     if "seq" not in headings:
         raise ValueError("Seq column not found")
 
+    # Staff add columns of their own, whose headings may repeat.
+    known = [name if name in SUBMISSIONS.schema.names else None for name in headings]
     rows = spark.read.options(**_DIALECT).csv(
         path,
-        schema=", ".join(f"cell_{position} string" for position in range(len(headings))),
+        schema=", ".join(f"{name or f'other_{n}'} string" for n, name in enumerate(known)),
         multiLine=True,
         lineSep="\r\n" if header.endswith("\r") else "\n",
     )
     if names is not None:
         rows = rows.where(F.col("_metadata.file_name").isin(names))
-    cells = {name: blank_to_null(f"cell_{position}") for position, name in enumerate(headings)}
+    cells = {name: blank_to_null(name) for name in known if name}
     cells["sheet_name"] = F.lit(sheet.name)
     return rows.select(
         [cells.get(f.name, F.lit(None)).cast(f.type).alias(f.name) for f in SUBMISSIONS.fields]

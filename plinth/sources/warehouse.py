@@ -20,11 +20,12 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plinth.domain import AS_OF, start_of
+from plinth.functions.columns import last_written
 from plinth.operators.joins import union_all
 from plinth.operators.merge import apply_changes, conform
 from plinth.session import concurrently
@@ -34,22 +35,25 @@ from plinth.sources.schemas import TABLES
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
-# A table is rewritten once it has this many patches, which bounds the work of reading it.
-MAX_PATCHES = 16
+# A table with this many patches is rewritten by its next update, to bound the work of reading it.
+MAX_PATCHES = 64
+
+_PATCH_NUMBER = "patch_number"
 
 
 @dataclass(frozen=True)
 class _Layout:
     """What a table is made of. Each piece is a written folder, or rows still to be written.
 
-    The table is the union of its ``parts``, in which rows of ``patches`` take the place of
-    those with the same ``key``; a later patch wins.
+    The table is the union of its ``parts``, with the ``patches`` applied in order. A patch holds
+    a ``key`` and new values for some of the ``patched`` columns.
     """
 
     schema: StructType
     parts: tuple[str | DataFrame, ...]
     patches: tuple[str | DataFrame, ...] = ()
     key: tuple[str, ...] = ()
+    patched: tuple[str, ...] = ()
 
 
 class Snapshot(Tables):
@@ -78,14 +82,13 @@ class Snapshot(Tables):
         rows = self._read(layout.schema, layout.parts)
         if not layout.patches:
             return rows
-        key = list(layout.key)
-        patches = union_all(
-            self._read(layout.schema, [patch]).withColumn("_patch", F.lit(position))
-            for position, patch in enumerate(layout.patches)
+        # Spark drops this join from any plan that reads none of the patched columns.
+        fields = [layout.schema[column] for column in (*layout.key, *layout.patched)]
+        patches = self._read(StructType(fields).add(_PATCH_NUMBER, "integer"), layout.patches)
+        newest = patches.groupBy(*layout.key).agg(
+            *(last_written(column, _PATCH_NUMBER).alias(column) for column in layout.patched)
         )
-        recency = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_patch")))
-        newest = patches.withColumn("_patch", recency).where("_patch = 1").drop("_patch")
-        return rows.join(patches, key, "left_anti").unionByName(newest).select(layout.schema.names)
+        return apply_changes(rows, newest, layout.key)
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for readers outside this library."""
@@ -101,7 +104,8 @@ class Snapshot(Tables):
     def _read(self, schema: StructType, pieces: Sequence[str | DataFrame]) -> DataFrame:
         paths = [piece for piece in pieces if isinstance(piece, str)]
         written = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
-        return union_all(written + [piece for piece in pieces if not isinstance(piece, str)])
+        pending = [piece for piece in pieces if not isinstance(piece, str)]
+        return union_all(written + pending, fill_missing=True)
 
     def _to_json(self) -> str:
         layouts = {
@@ -119,6 +123,7 @@ class Snapshot(Tables):
                 tuple(table["parts"]),
                 tuple(table["patches"]),
                 tuple(table["key"]),
+                tuple(table["patched"]),
             )
             for name, table in commit["tables"].items()
         }
@@ -167,24 +172,19 @@ class Transaction(Snapshot):
         self._layouts[name] = _Layout(written.schema, (path,))
         return written
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> None:
-        """Insert or overwrite whole rows by ``key``, writing only those rows."""
-        if name not in self:
-            self.replace(name, rows)
-            return
+    def update(self, name: str, changes: DataFrame, key: Sequence[str] | None = None) -> None:
+        """Set columns of stored rows as ``apply_changes`` does, by default by their first column."""
         layout = self._layouts[name]
-        patches = (*layout.patches, self._conform(name, rows))
-        self._layouts[name] = replace(layout, patches=patches, key=tuple(key))
-        if len(patches) >= MAX_PATCHES:
-            self.compact(name)
-
-    def update(self, name: str, changes: DataFrame) -> None:
-        """Set columns of stored rows. ``changes`` holds the table's key, once, and new values."""
-        key = TABLES[name].key
-        if self._patching:
-            self.upsert(name, apply_changes(self[name], changes, key, keep_others=False), [key])
-        else:
+        key = tuple(key or layout.schema.names[:1])
+        if not self._patching or len(layout.patches) >= MAX_PATCHES:
             self.replace(name, apply_changes(self[name], changes, key))
+            return
+        typed = changes.to(StructType([layout.schema[c] for c in changes.columns]).toNullable())
+        patch = typed.withColumn(_PATCH_NUMBER, F.lit(len(layout.patches)))
+        patched = tuple(sorted({*layout.patched, *changes.columns} - set(key)))
+        self._layouts[name] = replace(
+            layout, patches=(*layout.patches, patch), key=key, patched=patched
+        )
 
     def compact(self, name: str) -> None:
         """Rewrite a table as one plain Parquet folder."""
@@ -263,7 +263,7 @@ class Warehouse:
     def commit(
         self, job: Callable[[Transaction], object], now: datetime, patching: bool = False
     ) -> Snapshot:
-        """``run`` at an exact instant. With ``patching``, updates write only the changed rows."""
+        """``run`` at an exact instant. With ``patching``, updates write only the changed values."""
         version = _last_version(self.spark, self.root)
         before = self._at(version)
         transaction = Transaction(before, self.root, now, patching)

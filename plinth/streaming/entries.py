@@ -52,5 +52,5 @@ def live_bookings(tables: Tables) -> DataFrame:
     )
 
 
-INTAKE = StreamJob("submissions", SUBMISSIONS, take_forms)
-LIVE_LEDGER = StreamJob("sheets_to_ledger", SUBMISSIONS, take_and_post)
+INTAKE = StreamJob("submissions", SUBMISSIONS, take_forms, staged=True)
+LIVE_LEDGER = StreamJob("sheets_to_ledger", SUBMISSIONS, take_and_post, staged=True)

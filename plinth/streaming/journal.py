@@ -49,6 +49,13 @@ def _late_events(tx: Transaction, events: DataFrame, accounts: DataFrame) -> Dat
     return behind.select(*events.columns, (F.col("from_seq") - 1).alias("behind_seq"))
 
 
+def _save(tx: Transaction, name: str, rows: DataFrame, *key: str) -> None:
+    """Append the rows of newly opened accounts, and update those of the others."""
+    if name in tx:
+        tx.update(name, rows.where(~F.col("is_new")).drop("is_new"), key)
+    tx.append(name, rows.where("is_new").drop("is_new"))
+
+
 def apply_events(tx: Transaction, events: DataFrame) -> None:
     """Step: apply a batch of journal events, and append the allocations and writes they cause."""
     accounts = tx.stage(_accounts_for(tx, events))
@@ -57,15 +64,24 @@ def apply_events(tx: Transaction, events: DataFrame) -> None:
 
     before = opening_instalments(accounts.where("is_new"), tx["schedule_templates"])
     if INSTALMENTS in tx:
-        before = before.unionByName(tx[INSTALMENTS].join(accounts, "booking_id", "left_semi"))
+        before = before.unionByName(instalments_of(tx).join(accounts, "booking_id", "left_semi"))
     instalments = tx.stage(replay.instalments(before))
+    # A null in an update changes nothing, so the date, which an event can clear, is kept boxed.
+    boxed = instalments.select(*INSTALMENT_COLUMNS, "is_new").withColumn(
+        "due_date", F.struct("due_date")
+    )
 
     tx.append(LATE_EVENTS, _late_events(tx, events, accounts))
     tx.append(SEEN, events.select("seq"))
     tx.append(ALLOCATIONS, replay.allocations(instalments))
     tx.append(STATUS_WRITES, replay.status_writes())
-    tx.upsert(ACCOUNTS, replay.accounts(), ["booking_id"])
-    tx.upsert(INSTALMENTS, instalments.select(*INSTALMENT_COLUMNS), ["booking_id", "instalment_no"])
+    _save(tx, ACCOUNTS, replay.accounts(), "booking_id")
+    _save(tx, INSTALMENTS, boxed, "booking_id", "instalment_no")
+
+
+def instalments_of(tables: Tables) -> DataFrame:
+    """The current date, allocated money and status of every instalment."""
+    return tables[INSTALMENTS].withColumn("due_date", F.col("due_date.due_date"))
 
 
 def ledger_state(tables: Tables) -> DataFrame:
@@ -89,4 +105,4 @@ def ledger_state(tables: Tables) -> DataFrame:
     )
 
 
-LEDGER = StreamJob("ledger", JOURNAL, apply_events)
+LEDGER = StreamJob("ledger", JOURNAL, apply_events, staged=True)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.money import TOTAL, less, total
-from plinth.ledger.allocation import allocate_batch
+from plinth.ledger.allocation import allocate_batch, is_allocatable
 from plinth.operators.joins import lookup, touched
 from plinth.reports.trends import monthly_revenue
 from plinth.sources.schemas import PAYMENTS
@@ -21,6 +21,12 @@ def publish_revenue(tx: Transaction, months: DataFrame) -> None:
     tx.replace(MONTHLY_REVENUE, months)
 
 
+def allocate_arrivals(tx: Transaction, payments: DataFrame) -> None:
+    """Step: allocate a batch of receipts to what the earlier batches left open."""
+    needed = ("payment_id", "booking_id", "schedule_id", "payment_date", "amount")
+    allocate_batch(tx, tx.stage(payments.where(is_allocatable()).select(*needed)))
+
+
 def opening_balances(bookings: DataFrame) -> DataFrame:
     """One row per booking, with nothing paid."""
     return bookings.select(
@@ -33,14 +39,18 @@ def opening_balances(bookings: DataFrame) -> DataFrame:
     )
 
 
-def advanced_balances(balances: DataFrame, payments: DataFrame) -> DataFrame:
-    """The rows of ``balances`` that ``payments`` change, with their new values."""
-    news = payments.groupBy("booking_id").agg(
+def receipts_per_booking(payments: DataFrame) -> DataFrame:
+    """The sum and the number of each booking's ``payments``, and the last one of them."""
+    return payments.groupBy("booking_id").agg(
         total("amount").alias("amount"),
         F.count("*").alias("receipts"),
         F.max("payment_id").alias("payment_id"),
         F.max_by("payment_date", "payment_id").alias("payment_date"),
     )
+
+
+def advanced_balances(balances: DataFrame, news: DataFrame) -> DataFrame:
+    """The rows of ``balances`` that ``receipts_per_booking`` changes, with their new values."""
     last_id = F.greatest("last_payment_id", "payment_id")
     is_newest = last_id == F.col("payment_id")
     last_date = F.when(is_newest, F.col("payment_date")).otherwise(F.col("last_payment_date"))
@@ -55,14 +65,15 @@ def advanced_balances(balances: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def update_balances(tx: Transaction, payments: DataFrame) -> None:
-    """Step: upsert the bookings that ``payments`` touch, and quarantine receipts that fit none."""
+    """Step: update the balances that ``payments`` touch, and quarantine receipts that fit none."""
     if BOOKING_BALANCES not in tx:
         tx.replace(BOOKING_BALANCES, opening_balances(tx["bookings"]))
-    tx.upsert(BOOKING_BALANCES, advanced_balances(tx[BOOKING_BALANCES], payments), ["booking_id"])
-    known = touched(tx["bookings"], payments, "booking_id").select("booking_id")
-    tx.append(UNKNOWN_RECEIPTS, lookup(payments, known, "booking_id", how="left_anti"))
+    news = tx.stage(receipts_per_booking(payments))
+    tx.update(BOOKING_BALANCES, advanced_balances(tx[BOOKING_BALANCES], news))
+    unknown = news.join(touched(tx["bookings"], news, "booking_id"), "booking_id", "left_anti")
+    tx.append(UNKNOWN_RECEIPTS, lookup(payments, unknown, "booking_id", how="left_semi"))
 
 
 REVENUE = StreamJob("revenue", PAYMENTS, publish_revenue, aggregate=monthly_revenue)
 BALANCES = StreamJob("booking_balances", PAYMENTS, update_balances)
-ALLOCATIONS = StreamJob("allocations", PAYMENTS, allocate_batch)
+ALLOCATIONS = StreamJob("allocations", PAYMENTS, allocate_arrivals)

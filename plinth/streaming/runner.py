@@ -25,13 +25,15 @@ class StreamJob:
     """A named stream: the table that its inbox holds, and the ``step`` to run on each batch.
 
     If there is an ``aggregate``, Spark keeps it up to date in its own state store, and the step
-    is given its complete result instead of the batch's rows.
+    is given its complete result instead of the batch's rows. Spark reads a batch in full each
+    time it is used, so a step that reads it many times has it ``staged`` as a table first.
     """
 
     name: str
     reads: Table
     step: Callable[[Transaction, DataFrame], object]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    staged: bool = False
 
     def start(
         self,
@@ -51,8 +53,7 @@ class StreamJob:
         def apply(tx: Transaction, batch: DataFrame, number: int) -> None:
             if number > tx.marks.get(mark, -1):
                 tx.marks[mark] = number
-                # As a table, the batch can be pruned and measured by the plans that read it.
-                self.step(tx, tx.stage(batch))
+                self.step(tx, tx.stage(batch) if self.staged else batch)
 
         def commit(batch: DataFrame, number: int) -> None:
             warehouse.commit(lambda tx: apply(tx, batch, number), clock(), patching=True)

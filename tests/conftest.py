@@ -7,20 +7,19 @@ import pytest
 from pyspark.sql import SparkSession
 
 from plinth import build_session
-from plinth.operators.timeline import SLICE_ROWS_SETTING
+from plinth.operators.timeline import HOT_ROWS_SETTING
 from tests.builders import write_tables
 from tests.messy_ledger import messy_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory) -> SparkSession:
+def spark() -> SparkSession:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -31,7 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
 def slicing_spark(spark) -> SparkSession:
     """A session in which a few rows make a key hot, so that small inputs take the sliced plans."""
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, "5")
+    session.conf.set(HOT_ROWS_SETTING, "16")
     return session
 
 

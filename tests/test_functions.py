@@ -6,6 +6,7 @@ from decimal import Decimal
 from fractions import Fraction
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from plinth.functions import cells, dates, money, text
@@ -63,14 +64,22 @@ def test_indian_grouping(spark):
     assert_maps(spark, exact, {"1234567.5": "12,34,567.50", "-100": "-100.00", "0": "0.00"})
 
 
-def test_percentages_are_rounded_once(spark):
+@pytest.mark.parametrize(
+    ("percent", "just_short_of_a_boundary"),
+    [
+        (money.percent, (10**13, 2 * 10**17 + 1)),
+        (money.percent_of_price, (49_999_999, 49_999_999 * 20_000 + 1)),
+    ],
+)
+def test_percentages_are_rounded_once(spark, percent, just_short_of_a_boundary):
     dice = random.Random(1)
-    # In paise. The last pair falls short of a rounding boundary by less than 1e-15.
-    pairs = [(20100, 2000000), (-20100, 2000000), (12344960, 10**8), (10**13, 2 * 10**17 + 1)]
-    pairs += [(dice.randint(-(10**15), 10**15), dice.choice([-7, 1, 800, 10**12])) for _ in range(200)]
+    # Part and whole, in paise.
+    pairs = [(20100, 2000000), (-20100, 2000000), (12344960, 10**8), just_short_of_a_boundary]
+    divisors = [-7, 1, 800, 10**12 - 1]
+    pairs += [(dice.randint(-(10**15), 10**15), dice.choice(divisors)) for _ in range(200)]
     parts, wholes = ([Decimal(paise) / 100 for paise in side] for side in zip(*pairs))
     rows = spark.createDataFrame(pa.table({"part": parts, "whole": wholes}))
-    for part, whole, result in rows.select("*", money.percent("part", "whole")).collect():
+    for part, whole, result in rows.select("*", percent("part", "whole")).collect():
         exact = Fraction(part) / Fraction(whole) * 10_000
         assert result * 100 == int(abs(exact) + Fraction(1, 2)) * (1 if exact > 0 else -1)
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plinth.operators.components import connected_components
 from plinth.operators.ids import rising_ids
 from plinth.operators.joins import lookup
-from plinth.operators.timeline import SLICE_ROWS_SETTING, Timeline
+from plinth.operators.timeline import HOT_ROWS_SETTING, Timeline
 from tests.builders import keyed
 
 
@@ -18,10 +18,10 @@ def frame(spark, **columns):
     return spark.createDataFrame(pa.table(columns))
 
 
-@pytest.mark.parametrize("slice_rows", [1, 16, 10_000])
-def test_running_values_do_not_depend_on_the_cuts(spark, slice_rows):
+@pytest.mark.parametrize("hot_rows", [1, 16, 100, 10_000])
+def test_running_values_do_not_depend_on_the_cuts(spark, hot_rows):
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, slice_rows)
+    session.conf.set(HOT_ROWS_SETTING, hot_rows)
     dice = random.Random(3)
     ids = [-(2**63), 2**63 - 1, *(dice.getrandbits(62) for _ in range(400))]
     keys = [dice.choice([0, 0, 1, dice.randrange(40)]) for _ in ids]
@@ -44,7 +44,7 @@ def test_running_values_do_not_depend_on_the_cuts(spark, slice_rows):
 
 def test_a_hot_key_is_windowed_by_many_tasks(spark):
     session = spark.newSession()
-    session.conf.set(SLICE_ROWS_SETTING, 1000)
+    session.conf.set(HOT_ROWS_SETTING, 1000)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = session.range(60_000).withColumn("key", F.greatest(F.col("id") - 50_000, F.lit(0)))
     timeline = Timeline(rows, ["key"], ["id"])

@@ -70,7 +70,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(warehouse):
 
 
 def test_patches_read_as_updates_until_they_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 3)
+    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
 
     def patch(unit_id, status):
         return warehouse.commit(lambda tx: set_status(tx, unit_id, status), start_of(AS_OF), True)
