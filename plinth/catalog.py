@@ -70,6 +70,7 @@ REPORTS = _by_name(
     receivables.booking_statement,
     receivables.ledger_reconciliation,
     receivables.instalment_settlement_delay,
+    receivables.refunds_due,
     receivables.top_debtors,
     sketches.approx_paying_buyers,
     sketches.approx_receipt_quantiles,
@@ -102,6 +103,7 @@ JOBS = _by_name(
     backfill.backfill_agreement_units,
     migration.migrate_snapshot_schema,
     deletion.cascade_delete_projects,
+    deletion.cascade_delete_bookings,
     cancellation.cancellation_risk,
     pricing.booking_price_model,
     nightly.nightly_close,

@@ -1,15 +1,19 @@
-"""The command line: ``python -m plinth list | run | stream``."""
+"""The command line. ``python -m plinth --help`` lists its commands."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from plinth.catalog import JOBS, REPORTS, STREAMS
+from plinth.plans.publishing import register_live_views
 from plinth.session import build_session
-from plinth.sources.warehouse import Warehouse
+from plinth.sources import files
+from plinth.sources.csv_sheets import read_sheets
+from plinth.sources.schemas import SHEETS
+from plinth.sources.warehouse import Transaction, Warehouse
 
 # Options of ``run`` that only some reports and jobs take, by the name of their parameter.
 _OPTIONS = {
@@ -19,6 +23,9 @@ _OPTIONS = {
     "sender": ("--sender", str, "who signs the greetings"),
 }
 
+_DATA_HELP = "a folder of exported tables, or a warehouse"
+_OUTPUT_HELP = "a new folder for the result, as Parquet; without it, a preview is printed"
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="plinth", description="A sales ledger on Spark.")
@@ -27,18 +34,36 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run a report or a job")
     run.add_argument("name", choices=[*REPORTS, *JOBS], metavar="NAME")
-    run.add_argument("--data", required=True, help="a folder of exported tables, or a warehouse")
-    run.add_argument("--output", help="a new folder for the result; without it, a preview prints")
+    run.add_argument("--data", required=True, help=_DATA_HELP)
+    run.add_argument("--output", help=_OUTPUT_HELP)
     for parameter, (flag, parse, description) in _OPTIONS.items():
         run.add_argument(flag, dest=parameter, type=parse, help=description)
+    run.set_defaults(action=_run)
 
     stream = commands.add_parser("stream", help="start or resume a stream")
     stream.add_argument("name", choices=list(STREAMS))
-    stream.add_argument("--data", required=True, help="the tables that a new warehouse starts from")
-    stream.add_argument("--warehouse", required=True, help="the folder that the stream keeps current")
+    stream.add_argument("--data", required=True, help=_DATA_HELP)
+    stream.add_argument("--warehouse", required=True, help="the folder that is kept current")
     stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
+    stream.set_defaults(action=_stream)
+
+    sql = commands.add_parser("sql", help="query the tables and the dashboard datasets in SQL")
+    sql.add_argument("query")
+    sql.add_argument("--data", required=True, help=_DATA_HELP)
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+    sql.set_defaults(action=_sql)
+
+    sheets = commands.add_parser("read-sheets", help="turn CSV sheets into a submissions table")
+    sheets.add_argument("folder", help="holds one folder of CSV files per sheet, named after it")
+    sheets.add_argument("--output", help=_OUTPUT_HELP)
+    sheets.set_defaults(action=_read_sheets)
+
+    compact = commands.add_parser("compact", help="rewrite tables that have many small pieces")
+    compact.add_argument("tables", nargs="+")
+    compact.add_argument("--warehouse", required=True)
+    compact.set_defaults(action=_compact)
     return parser
 
 
@@ -50,13 +75,52 @@ def _describe() -> None:
             print(f"  {name:30}{inspect.getdoc(function).splitlines()[0].removeprefix('Step: ')}")
 
 
-def _options_for(args: argparse.Namespace, parser: argparse.ArgumentParser) -> dict[str, object]:
-    given = {name: getattr(args, name) for name in _OPTIONS if getattr(args, name) is not None}
-    for name in given.keys() - inspect.signature((REPORTS | JOBS)[args.name]).parameters.keys():
+def _options(args: argparse.Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in _OPTIONS if getattr(args, name) is not None}
+
+
+def _check_options(args: argparse.Namespace, parser: argparse.ArgumentParser) -> None:
+    accepted = inspect.signature((REPORTS | JOBS)[args.name]).parameters
+    for name in _options(args).keys() - accepted.keys():
         parser.error(f"{args.name} does not take {_OPTIONS[name][0]}")
-    if args.name in JOBS and "warehouse_dir" not in given:
+    if args.name in JOBS and args.warehouse_dir is None:
         parser.error(f"{args.name} writes tables, so it needs --warehouse")
-    return given
+
+
+def _run(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver((REPORTS | JOBS)[args.name](spark, args.data, **_options(args)), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, args.data, args.warehouse)
+    STREAMS[args.name].start(warehouse, args.inbox, args.every, args.max_files).awaitTermination()
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    register_live_views(spark, args.data)
+    _deliver(spark.sql(args.query), args.output)
+
+
+def _read_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
+    present = [sheet for sheet in SHEETS if files.exists(spark, f"{args.folder}/{sheet.name}")]
+    if not present:
+        raise FileNotFoundError(f"{args.folder} holds no folder that is named after a sheet")
+    _deliver(read_sheets(spark, args.folder, present), args.output)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    def job(tx: Transaction) -> None:
+        for name in args.tables:
+            tx.compact(name)
+
+    Warehouse(spark, args.warehouse, args.warehouse).run(job)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -65,14 +129,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     if args.command == "list":
         _describe()
-    elif args.command == "run":
-        options = _options_for(args, parser)
-        result = (REPORTS | JOBS)[args.name](spark or build_session(), args.data, **options)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show()
-    else:
-        warehouse = Warehouse(spark or build_session(), args.data, args.warehouse)
-        query = STREAMS[args.name].start(warehouse, args.inbox, args.every, args.max_files)
-        query.awaitTermination()
+        return
+    if args.command == "run":
+        _check_options(args, parser)
+    args.action(spark or build_session(), args)

@@ -27,7 +27,7 @@ def leading_number(cell: ColumnOrName) -> Column:
 
 
 def read_number(cell: ColumnOrName, target: DataType = MONEY) -> Column:
-    """A hand-typed number such as ``1,25,000/-``: 0 without one, null if it overflows ``target``."""
+    """A hand-typed number such as ``1,25,000/-``: 0 without one, null if it does not fit."""
     return _to_number(F.coalesce(leading_number(cell), F.lit("")), target)
 
 

@@ -3,6 +3,8 @@
 Each ``vet_*`` function takes the entries of one sheet, as text cells, and returns one *outcome*
 per entry: ``seq``, the first ``error`` it meets or null, and then either the typed row for the
 target table or, if it is rejected, its original ``cells``. A bad entry stops no other.
+
+Each function lists its checks, with the messages that staff see, in the order they are tested.
 """
 
 from collections.abc import Mapping
@@ -152,7 +154,8 @@ def vet_payloads(entries: DataFrame, tables: Tables) -> DataFrame:
     readers |= dict.fromkeys(AMOUNTS, strict_money)
     # The generator parses each payload once, however many checks read its fields.
     parsed = entries.select("*", F.explode(F.array(_json_object("payload"))).alias("json"))
-    rows = _typed(parsed.select("*", "json.*"), {name: read(name) for name, read in readers.items()})
+    values = {name: read(name) for name, read in readers.items()}
+    rows = _typed(parsed.select("*", "json.*"), values)
 
     unreadable = any_of(F.col(name).isNull() & F.col(_RAW + name).isNotNull() for name in readers)
     error = first_failure(
@@ -162,7 +165,8 @@ def vet_payloads(entries: DataFrame, tables: Tables) -> DataFrame:
         (amount_gap() != 0, "amount_mismatch"),
         (unknown_payment_type(), "bad_type"),
     )
-    rows = flag_present(rows.withColumn("error", error), tables["projects"], "project_id", "_project")
+    rows = rows.withColumn("error", error)
+    rows = flag_present(rows, tables["projects"], "project_id", "_project")
     rows = flag_present(rows, tables["bookings"], "booking_id", "_booking")
     dangling = first_failure(
         (~F.col("_project"), "unknown_project"), (~F.col("_booking"), "unknown_booking")
@@ -238,7 +242,8 @@ def _resolve(rows: DataFrame, stored: DataFrame, key: list[str], *ids: str) -> D
     if not staggered:
         return rows
     visible = F.col("entered_seq").isNull() | (F.col("entered_seq") < F.col("seq"))
-    return rows.withColumns({name: F.when(visible, F.col(name)) for name in ids}).drop("entered_seq")
+    in_time = {name: F.when(visible, F.col(name)) for name in ids}
+    return rows.withColumns(in_time).drop("entered_seq")
 
 
 def _outcomes(
@@ -247,12 +252,13 @@ def _outcomes(
     """Shape vetted rows as outcomes. ``finish`` sets further columns of the accepted rows."""
     present = set(rows.columns)
     record = {f.name: F.col(f.name) for f in sheet.target.fields if f.name in present}
+    record.update(finish or {})
     originals = [_RAW + cell if _RAW + cell in present else cell for cell in sheet.cells]
     cells = F.map_from_arrays(F.lit(list(sheet.cells)), F.array(*originals))
     accepted = F.col("error").isNull()
     return rows.select(
         "seq",
         "error",
-        *(F.when(accepted, value).alias(name) for name, value in {**record, **(finish or {})}.items()),
+        *(F.when(accepted, value).alias(name) for name, value in record.items()),
         F.when(~accepted, cells).alias("cells"),
     )

@@ -84,7 +84,7 @@ def with_payment_effects(events: DataFrame) -> DataFrame:
 
 
 def with_related_statuses(bookings: DataFrame, tables: Tables) -> DataFrame:
-    """Add each booking's ``agreement_status`` and ``unit_status``, null where the row is missing."""
+    """Add each booking's ``agreement_status`` and ``unit_status``, null without such a row."""
     agreements = tables["agreements"].select("booking_id", "agreement_status")
     units = tables["units"].select("unit_id", F.col("status").alias("unit_status"))
     return bookings.join(agreements, "booking_id", "left").join(units, "unit_id", "left")

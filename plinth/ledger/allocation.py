@@ -108,7 +108,8 @@ def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFram
 
     That depends only on each booking's total, so the receipts are summed and never ordered.
     """
-    funds = payments.where(is_allocatable()).groupBy("booking_id").agg(F.sum("amount").alias("funds"))
+    receipts = payments.where(is_allocatable())
+    funds = receipts.groupBy("booking_id").agg(F.sum("amount").alias("funds"))
     takes_money = F.col("status").isin(*Instalment.OPEN) & (F.col("due_amount") > 0)
     open_amount = F.when(takes_money, F.col("due_amount")).otherwise(0)
     reaching = F.greatest(F.col("funds") - F.col("starts_at"), F.lit(0))

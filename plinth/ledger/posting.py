@@ -175,7 +175,7 @@ def create_agreements(
 
 
 def complete_paid_bookings(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the receipt that first pays each booking in full, which completes it and sells its unit."""
+    """Find the receipt that first pays each booking in full, and so sells its unit."""
     tables = open_tables(spark, source)
     nothing = F.lit(0).cast(TOTAL)
     accounts = tables["bookings"].select(

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.domain import Agreement, Booking, Event, Instalment, Unit
-from plinth.functions.columns import differs, last_written
+from plinth.functions.columns import differs, is_true, last_written
 from plinth.ledger.accounts import stored_accounts, with_related_statuses
 from plinth.lifecycle.transitions import last_unit_writes, with_status_writes
-from plinth.operators.joins import touched, union_all
+from plinth.operators.joins import lookup, touched, union_all
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS
 from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
 
-EDITED_THROUGH = "edited_seq"
+EDIT_LOG = "status_edit_log"
 
 # What a cancellation writes: the table, its link to the booking, its status column and the value.
 _CANCELLATION = (
@@ -29,13 +29,25 @@ _EDITABLE = (
 )
 
 
-def edit_results(accounts: DataFrame, journal: DataFrame) -> DataFrame:
-    """Apply the journal's edits in order. One row per edited account, with its last writes."""
+def new_edits(journal: DataFrame, log: DataFrame | None) -> DataFrame:
+    """The journal's status edits that are not in the ``log`` yet, each once.
+
+    An edit is ``late`` if a later one for its booking is already in the log.
+    """
     edits = journal.where(F.col("kind").isin(*Event.EDITS) & F.col("status").isNotNull())
+    edits = edits.select("seq", "booking_id", "kind", "status").distinct()
+    if log is None:
+        return edits.withColumn("late", F.lit(False))
+    reached = log.groupBy("booking_id").agg(F.max("seq").alias("reached"))
+    unseen = lookup(edits.join(log, "seq", "left_anti"), reached, "booking_id")
+    return unseen.withColumn("late", is_true(F.col("seq") < F.col("reached"))).drop("reached")
+
+
+def edit_results(accounts: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply ``edits`` in order. One row per edited account, with its last writes."""
     timeline = Timeline(edits, ["booking_id"], ["seq"])
-    edits = timeline.slice(edits.select("booking_id", "seq", "kind", "status")).distinct()
     return (
-        with_status_writes(timeline, timeline.join(edits, accounts))
+        with_status_writes(timeline, timeline.join(timeline.slice(edits), accounts))
         .groupBy("booking_id", "unit_id")
         .agg(
             last_written("sets_booking", "seq").alias("booking_status"),
@@ -48,9 +60,10 @@ def edit_results(accounts: DataFrame, journal: DataFrame) -> DataFrame:
 
 
 def merge_edits(tx: Transaction, journal: DataFrame) -> None:
-    """Step: apply the edits that no earlier run has applied to the four tables they reach."""
+    """Step: log the new edits, and apply those that are not late to the four tables they reach."""
+    edits = tx.append_now(EDIT_LOG, new_edits(journal, tx.get(EDIT_LOG)))
     accounts = stored_accounts(tx["bookings"], tx["agreements"])
-    results = tx.stage(edit_results(accounts, tx.take_new(journal, "seq", EDITED_THROUGH)))
+    results = tx.stage(edit_results(accounts, edits.where(~F.col("late"))))
 
     agreements = tx["agreements"].select("agreement_id", "booking_id").join(results, "booking_id")
     cancelled = tx["payment_schedules"].join(results.where("cancelled"), "booking_id", "left_semi")

@@ -1 +1 @@
-"""Occasional table upkeep: backfills, schema migration and deletion of projects."""
+"""Occasional table upkeep: backfills, schema migration and cascading deletes."""

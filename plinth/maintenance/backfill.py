@@ -31,7 +31,7 @@ def backfill_units(tx: Transaction) -> None:
     report = filled.select("agreement_id", "booking_id", "unit_number", "changed")
     tx.replace("agreements", filled.drop("changed"))
     tx.replace("unit_backfill", report)
-    tx.replace(STILL_MISSING, report.where("unit_number IS NULL").select("agreement_id", "booking_id"))
+    tx.replace(STILL_MISSING, report.where("unit_number IS NULL").drop("unit_number", "changed"))
 
 
 def backfill_agreement_units(

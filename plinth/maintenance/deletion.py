@@ -1,21 +1,23 @@
-"""Deleting projects with everything that depends on them.
+"""Deleting projects or bookings with everything that depends on them.
 
 A project takes along the units, bookings and payments that carry its id. Its bookings take their
 agreements and instalments, and those instalments the payments directed at them. The deletion is
 refused if a booking that stays names one of its units, or a payment that stays names one of its
-bookings. Each project is considered alone, against the tables as they are stored.
+bookings. Each project is considered alone, against the tables as they are stored. Single bookings
+are deleted by the same rules.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.domain import Project
+from plinth.domain import Booking, Project
 from plinth.ledger.allocation import ALLOCATIONS
 from plinth.operators.joins import union_all
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, PAYMENTS, SCHEDULES, UNITS, Table
 from plinth.sources.warehouse import Tables, Transaction, Warehouse
 
 REPORT = "project_deletions"
+BOOKING_REPORT = "booking_deletions"
 BLOCKERS = "deletion_blockers"
 
 # The tables that lose rows, and the report column that counts them.
@@ -70,7 +72,7 @@ def deletion_report(tables: Tables, projects: DataFrame, crossing: DataFrame) ->
         [
             projects.select("project_id", F.lit(None).cast("string").alias("tally")),
             crossing.select("project_id", crossing_as.alias("tally")),
-            *(rows.select("project_id", F.lit(_COUNTS[t]).alias("tally")) for t, rows in going.items()),
+            *(going[t].select("project_id", F.lit(n).alias("tally")) for t, n in _COUNTS.items()),
         ]
     )
     counts = [F.count_if(F.col("tally") == n).alias(n) for n in (*_COUNTS.values(), "blockers")]
@@ -89,19 +91,56 @@ def delete_projects(tx: Transaction, projects: DataFrame) -> None:
     followers = crossing.join(deleted, "project_id").select(F.col("row_key").alias("payment_id"))
     payments = _owned(tx, PAYMENTS, deleted).select("payment_id").unionByName(followers)
 
-    def remove(name: str, gone: DataFrame, key: str) -> None:
+    for name in ("projects", "units", "bookings", "payments"):
+        _remove(tx, name, deleted, "project_id")
+    _remove(tx, "payments", followers, "payment_id")
+    _remove_dependents(tx, bookings)
+    _remove(tx, ALLOCATIONS, payments, "payment_id")
+
+
+def booking_deletion_report(tables: Tables, bookings: DataFrame) -> DataFrame:
+    """Per booking: the rows that would go with it, its blockers, and if it is refused."""
+    pair = ["schedule_id", "booking_id"]
+    instalments = tables["payment_schedules"].select(*pair, F.lit(True).alias("follows"))
+    receipts = tables["payments"].groupBy(*pair).count().join(instalments, pair, "left")
+    follows = F.col("follows").isNotNull()
+    facts = [
+        receipts.select(
+            "booking_id",
+            F.when(follows, F.col("count")).alias("payment_count"),
+            F.when(~follows, F.col("count")).alias("blockers"),
+        ),
+        tables["agreements"].select("booking_id", F.lit(1).alias("agreement_count")),
+        instalments.select("booking_id", F.lit(1).alias("instalment_count")),
+    ]
+    names = ("agreement_count", "instalment_count", "payment_count", "blockers")
+    counts = union_all(facts, fill_missing=True).groupBy("booking_id").sum(*names)
+    return (
+        bookings.join(counts.toDF("booking_id", *names), "booking_id", "left")
+        .fillna(0)
+        .withColumn("refused", F.col("blockers") > 0)
+    )
+
+
+def delete_bookings(tx: Transaction, bookings: DataFrame) -> None:
+    """Step: delete those of ``bookings`` whose receipts all go along with their instalments."""
+    report = booking_deletion_report(tx, bookings.select("booking_id"))
+    deleted = tx.replace_now(BOOKING_REPORT, report).where(~F.col("refused"))
+    _remove(tx, "bookings", deleted, "booking_id")
+    _remove(tx, "payments", deleted.where("payment_count > 0"), "booking_id")
+    _remove_dependents(tx, deleted)
+
+
+def _remove_dependents(tx: Transaction, bookings: DataFrame) -> None:
+    for name in ("agreements", "payment_schedules", ALLOCATIONS):
+        _remove(tx, name, bookings, "booking_id")
+
+
+def _remove(tx: Transaction, name: str, gone: DataFrame, key: str) -> None:
+    if name in tx:
         rows = tx[name]
         tx.replace(name, rows.join(gone, key, "left_anti").select(rows.columns))
 
-    for name in ("projects", "units", "bookings", "payments"):
-        remove(name, deleted, "project_id")
-    for name in ("agreements", "payment_schedules"):
-        remove(name, bookings, "booking_id")
-    remove("payments", followers, "payment_id")
-    if ALLOCATIONS in tx:
-        remove(ALLOCATIONS, bookings, "booking_id")
-        remove(ALLOCATIONS, payments, "payment_id")
-
 
 def cascade_delete_projects(
     spark: SparkSession,
@@ -118,3 +157,20 @@ def cascade_delete_projects(
         delete_projects(tx, tx["projects"].where(F.col("status") == status))
 
     return Warehouse(spark, data_dir, warehouse_dir).run(job)[REPORT]
+
+
+def cascade_delete_bookings(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    status: str = Booking.CANCELLED,
+) -> DataFrame:
+    """Delete cancelled bookings with their dependents, keeping those that receipts still need.
+
+    The result is a new snapshot without those rows; no stored file is removed. Returns the report.
+    """
+
+    def job(tx: Transaction) -> None:
+        delete_bookings(tx, tx["bookings"].where(F.col("booking_status") == status))
+
+    return Warehouse(spark, data_dir, warehouse_dir).run(job)[BOOKING_REPORT]

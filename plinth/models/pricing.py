@@ -55,10 +55,10 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     """One row on the held-out bookings: the median relative error of the model and of the list."""
 
     def median_error(estimate: str) -> Column:
-        return F.percentile_approx(F.abs(F.col(estimate) / F.col("price") - 1), 0.5)
+        ratio = F.col(estimate) / F.col("booking_price").cast("double")
+        return F.percentile_approx(F.abs(ratio - 1), 0.5)
 
-    held_out = predictions.where("held_out").withColumn("price", F.col("booking_price").cast("double"))
-    return held_out.agg(
+    return predictions.where("held_out").agg(
         F.count("*").alias("bookings"),
         median_error("predicted_price").alias("model_error"),
         median_error("list_price").alias("list_price_error"),

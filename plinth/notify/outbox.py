@@ -59,12 +59,12 @@ def reminder_messages(due: DataFrame) -> DataFrame:
     It quotes the full instalment, even if a part of it has been paid.
     """
     amount = indian_grouping("demand_amount", 2)
-    body = message(REMINDER_BODY, "client_name", "instalment_no", "booking_code", amount, "due_date")
+    details = ("client_name", "instalment_no", "booking_code", amount, "due_date")
     return due.where(~is_blank("email")).select(
         "schedule_id",
         "email",
         message(REMINDER_SUBJECT, "instalment_no").alias("subject"),
-        body.alias("body"),
+        message(REMINDER_BODY, *details).alias("body"),
     )
 
 
@@ -109,7 +109,7 @@ def due_reminders(spark: SparkSession, source: Source, as_of: date = AS_OF) -> D
 def daily_payment_reminders(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """Queue one reminder per instalment that falls due within five days; return the day's outbox."""
+    """Queue a reminder for each instalment due within five days; return the day's outbox."""
     after = Warehouse(spark, data_dir, warehouse_dir).run(queue_reminders, as_of=as_of)
     return outbox_of(after, REMINDER_OUTBOX, as_of)
 

@@ -31,13 +31,14 @@ def nightly_close(
     instalment with the money it has received, its status, and whether it was reminded that day.
     """
     after = Warehouse(spark, data_dir, warehouse_dir).run(close_day, as_of=as_of)
-    allocated = after[ALLOCATIONS].groupBy("schedule_id").agg(F.sum("allocated_amount").alias("sum"))
+    received = F.sum("allocated_amount").alias("received")
+    allocated = after[ALLOCATIONS].groupBy("schedule_id").agg(received)
     instalments = after["payment_schedules"].join(allocated, "schedule_id", "left")
     outbox = outbox_of(after, REMINDER_OUTBOX, as_of)
     return flag_present(instalments, outbox, "schedule_id", "reminded").select(
         "schedule_id",
         "booking_id",
-        or_zero("sum").cast(MONEY).alias("allocated_amount"),
+        or_zero("received").cast(MONEY).alias("allocated_amount"),
         "status",
         "reminded",
         "last_reminder_sent_at",

@@ -13,7 +13,7 @@ from plinth.ledger.totals import with_cached_total, with_received
 from plinth.operators.joins import flag_present, union_all
 from plinth.reports import financials, inventory, kpis, trends
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
-from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
+from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
 
 ENTRY_FINANCIALS = "entry_financials"
 
@@ -48,6 +48,14 @@ def register_views(published: Tables) -> None:
         published[dataset.__name__].createOrReplaceTempView(dataset.__name__)
 
 
+def register_live_views(spark: SparkSession, source: Source) -> None:
+    """Expose all tables to Spark SQL, and the datasets as views that are computed on each read."""
+    tables = open_tables(spark, source)
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+    register_views({dataset.__name__: dataset(spark, tables) for dataset in DATASETS})
+
+
 def control_totals(published: Tables) -> DataFrame:
     """The row count and the control total of each dataset, as written."""
     return union_all(

@@ -11,6 +11,7 @@ from plinth.functions.cells import leading_number, read_date, read_number
 from plinth.functions.columns import differs, each_failure
 from plinth.functions.money import TOTAL
 from plinth.functions.text import is_blank
+from plinth.intake.entries import AMOUNTS
 from plinth.intake.sheets import entries_of
 from plinth.ledger.totals import with_received
 from plinth.operators.joins import flag_present, union_all
@@ -31,7 +32,7 @@ from plinth.sources.schemas import (
 )
 from plinth.sources.warehouse import Source, open_tables
 
-NUMBER_CELLS = ("booking_price", "agreement_threshold_amount", "amount", "basic_amount", "gst_amount")
+NUMBER_CELLS = ("booking_price", "agreement_threshold_amount", *AMOUNTS)
 DATE_CELLS = ("dob", "booking_date", "payment_date")
 
 
@@ -152,7 +153,8 @@ def check_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
     available = tables["units"].where(F.col("status") == Unit.AVAILABLE)
     agreements = tables["agreements"].select("booking_id", "agreement_id", "agreement_status")
 
-    rows = with_received(tables["bookings"], tables["payments"]).join(agreements, "booking_id", "left")
+    rows = with_received(tables["bookings"], tables["payments"])
+    rows = rows.join(agreements, "booking_id", "left")
     rows = flag_present(rows, live.select("booking_id").distinct(), "booking_id", "live_instalment")
     rows = flag_present(rows, available, "unit_id", "unit_available")
 

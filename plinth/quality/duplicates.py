@@ -53,9 +53,9 @@ def suspected_duplicate_payments(
     timeline = Timeline(payments, ["booking_id", "amount"], ["payment_date", "payment_id"])
     paired = timeline.running(
         timeline.slice(payments.where("amount > 0")),
-        previous={"previous_payment_id": F.col("payment_id"), "previous_date": F.col("payment_date")},
+        previous={f"previous_{name}": F.col(name) for name in ("payment_id", "payment_date")},
     )
-    days_apart = F.datediff("payment_date", "previous_date")
+    days_apart = F.datediff("payment_date", "previous_payment_date")
     return paired.where(days_apart <= days).select(
         "payment_id", "previous_payment_id", "booking_id", "amount", days_apart.alias("days_apart")
     )
@@ -63,13 +63,13 @@ def suspected_duplicate_payments(
 
 def identity_keys(buyers: DataFrame) -> DataFrame:
     """Each buyer's usable phone, e-mail and document, normalised: ``client_id, kind, value``."""
-    digits = F.regexp_replace("phone", r"\D", "")
+    phone = F.right(F.regexp_replace("phone", r"\D", ""), F.lit(PHONE_DIGITS))
     email = F.lower(trimmed("email", PADDING))
     document = F.upper(trimmed("id_number", PADDING))
     return (
         buyers.select(
             "client_id",
-            F.when(F.length(digits) >= PHONE_DIGITS, F.right(digits, F.lit(PHONE_DIGITS))).alias("phone"),
+            F.when(F.length(phone) == PHONE_DIGITS, phone).alias("phone"),
             F.when(email.contains("@"), email).alias("email"),
             F.when(F.length(document) >= MIN_DOCUMENT_LENGTH, document).alias("document"),
         )

@@ -160,7 +160,8 @@ def dashboard_master(spark: SparkSession, source: Source) -> DataFrame:
 
 def agreement_dashboard(spark: SparkSession, source: Source) -> DataFrame:
     """Show the payment progress and the state of the agreement of every booking."""
-    status = F.when(F.col("agreement_id").isNull(), NO_AGREEMENT).otherwise(F.col("agreement_status"))
+    exists = F.col("agreement_id").isNotNull()
+    status = F.when(exists, F.col("agreement_status")).otherwise(NO_AGREEMENT)
     return _every_booking(open_tables(spark, source)).select(
         "booking_id",
         "booking_code",
@@ -185,7 +186,7 @@ def _receipts_by_unit_number(tables: Tables, *further_keys: str) -> DataFrame:
 
 
 def received_by_unit(spark: SparkSession, source: Source) -> DataFrame:
-    """Chart the money received per unit number, largest first. Equal numbers merge across projects."""
+    """Chart the money received per unit number, largest first, merging across projects."""
     return _receipts_by_unit_number(open_tables(spark, source)).orderBy(
         F.desc("total_received"), "unit_number"
     )

@@ -19,6 +19,15 @@ CATEGORIES = {
     "Sold": (Unit.SOLD,),
 }
 
+_BOOKING_COLUMNS = (
+    "booking_id",
+    "client_id",
+    "booking_status",
+    "booking_price",
+    "total_paid",
+    "created_at",
+)
+
 
 def active_bookings(bookings: DataFrame) -> DataFrame:
     """The bookings with a status other than Cancelled. An ``undated`` one counts as the newest."""
@@ -29,15 +38,15 @@ def active_bookings(bookings: DataFrame) -> DataFrame:
 def latest_active_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Find the newest booking in force for each unit."""
     tables = open_tables(spark, source)
-    kept = ("booking_id", "client_id", "booking_status", "booking_price", "total_paid", "created_at")
-    booking = F.struct(*(name for name in kept if name in tables["bookings"].columns))
+    stored = tables["bookings"].columns
+    booking = F.struct(*(name for name in _BOOKING_COLUMNS if name in stored))
     latest = (
         active_bookings(tables["bookings"])
         .groupBy("unit_id")
         .agg(F.max_by(booking, F.struct(*BOOKING_RECENCY)).alias("booking"))
         .select("unit_id", "booking.*")
     )
-    return with_cached_total(latest, tables).select("unit_id", *kept)
+    return with_cached_total(latest, tables).select("unit_id", *_BOOKING_COLUMNS)
 
 
 def unit_live_status(spark: SparkSession, source: Source) -> DataFrame:
@@ -76,7 +85,8 @@ def unit_live_status(spark: SparkSession, source: Source) -> DataFrame:
 
 def inventory_status(spark: SparkSession, source: Source) -> DataFrame:
     """Count the units in each status."""
-    return open_tables(spark, source)["units"].groupBy("status").agg(F.count("*").alias("unit_count"))
+    units = open_tables(spark, source)["units"]
+    return units.groupBy("status").agg(F.count("*").alias("unit_count"))
 
 
 def inventory_categories(spark: SparkSession, source: Source) -> DataFrame:

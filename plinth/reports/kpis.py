@@ -66,7 +66,7 @@ def dashboard_kpi_cards(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def agent_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each agent's funnel, from bookings made to paid on, signed and cancelled, and takings."""
+    """Give each agent's collections and funnel: bookings made, paid on, signed and cancelled."""
     tables = open_tables(spark, source)
     live = differs("booking_status", Booking.CANCELLED)
     return (

@@ -111,6 +111,30 @@ def instalment_settlement_delay(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def refunds_due(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+    """List the cancelled bookings that still hold money, since cancelling refunds nothing."""
+    tables = open_tables(spark, source)
+    incoming = F.col("amount") > 0
+    held = (
+        tables["payments"]
+        .groupBy("booking_id")
+        .agg(
+            total("amount", incoming).alias("paid_in"),
+            total(-F.col("amount"), ~incoming).alias("refunded"),
+            total("amount").alias("still_held"),
+            F.max("payment_date").alias("last_payment_date"),
+        )
+        .where("still_held > 0")
+    )
+    return (
+        tables["bookings"]
+        .where(F.col("booking_status") == Booking.CANCELLED)
+        .select("booking_id", "booking_code", "client_id")
+        .join(held, "booking_id")
+        .withColumn("days_idle", F.datediff(F.lit(as_of), "last_payment_date"))
+    )
+
+
 def top_debtors(spark: SparkSession, source: Source, count: int = DEBTORS_PER_PROJECT) -> DataFrame:
     """Rank the ten buyers who owe most in each project, with their share of its debt."""
     tables = open_tables(spark, source)

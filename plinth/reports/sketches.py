@@ -14,7 +14,7 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_paying_buyers(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct paying buyers per project and year, with totals over either and both."""
+    """Estimate the distinct paying buyers per project and year, with all their totals."""
     tables = open_tables(spark, source)
     return (
         tables["payments"]

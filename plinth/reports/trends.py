@@ -162,7 +162,7 @@ def month_end_outstanding(
         {"month": F.col("opened"), "booking_count": F.lit(1)} | standing(F.col("booking_price"))
     )
 
-    types = {"booking_count": "long", "owing_count": "long", "outstanding": TOTAL, "advances": TOTAL}
+    types = dict(booking_count="long", owing_count="long", outstanding=TOTAL, advances=TOTAL)
     changes = (
         moves.select("project_id", "month", *types)
         .unionByName(openings.select("project_id", "month", *types))
@@ -217,21 +217,25 @@ def cohort_collection_curve(spark: SparkSession, source: Source, as_of: date = A
 def collections_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Total collections and tax by financial year, project and payment type, with subtotals."""
     levels = ("fiscal_year", "project_id", "payment_type")
-    sums = [total(name).alias(name) for name in ("basic_amount", "gst_amount", "amount")]
-    depth = len(levels) - sum(F.grouping(level).cast("int") for level in levels)
-    return (
-        open_tables(spark, source)["payments"]
-        .withColumn("fiscal_year", fiscal_year("payment_date"))
-        .groupBy(*levels, "booking_id")
-        .agg(F.count("*").alias("receipts"), *sums)
+    money = ("basic_amount", "gst_amount", "amount")
+    sums = [F.sum("receipt_count").alias("receipt_count"), *(total(n).alias(n) for n in money)]
+    depth = (len(levels) - sum(F.grouping(level).cast("int") for level in levels)).alias("depth")
+    payments = open_tables(spark, source)["payments"].withColumns(
+        {"fiscal_year": fiscal_year("payment_date"), "receipt_count": F.lit(1)}
+    )
+
+    # Sums shrink to a few rows before any shuffle. Only the distinct count needs a row for each
+    # booking, so it is taken separately and carries no money along.
+    totals = payments.groupBy(*levels).agg(*sums).rollup(*levels).agg(depth, *sums)
+    bookings = (
+        payments.select(*levels, "booking_id")
+        .distinct()
         .rollup(*levels)
-        .agg(
-            depth.alias("depth"),
-            F.sum("receipts").alias("receipt_count"),
-            F.count_distinct("booking_id").alias("booking_count"),
-            *sums,
-        )
-        .select(
-            "depth", *levels, "receipt_count", "booking_count", "basic_amount", "gst_amount", "amount"
-        )
+        .agg(depth, F.count_distinct("booking_id").alias("booking_count"))
+    )
+    measures = ("receipt_count", "booking_count", *money)
+    return (
+        totals.unionByName(bookings, allowMissingColumns=True)
+        .groupBy("depth", *levels)
+        .agg(*(F.max(name).alias(name) for name in measures))
     )

@@ -4,7 +4,7 @@ import csv
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.text import blank_to_null
@@ -25,18 +25,23 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def export_sheets(submissions: DataFrame, folder: str, sheets: Sequence[Sheet] = FORM_SHEETS) -> None:
+def export_sheets(
+    submissions: DataFrame, folder: str, sheets: Sequence[Sheet] = FORM_SHEETS
+) -> None:
     """Write the entries of each sheet to a new folder ``<folder>/<sheet name>``."""
 
     def export(sheet: Sheet) -> None:
         rows = submissions.where(F.col("sheet_name") == sheet.name)
         writer = rows.select("seq", "submit", *sheet.cells).write.options(**_DIALECT)
-        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).csv(f"{folder}/{sheet.name}", quoteAll=True)
+        writer = writer.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+        writer.csv(f"{folder}/{sheet.name}")
 
     concurrently(submissions.sparkSession, (partial(export, sheet) for sheet in sheets))
 
 
-def read_sheets(spark: SparkSession, folder: str, sheets: Sequence[Sheet] = FORM_SHEETS) -> DataFrame:
+def read_sheets(
+    spark: SparkSession, folder: str, sheets: Sequence[Sheet] = FORM_SHEETS
+) -> DataFrame:
     """The exported sheets as a ``submissions`` table, ready for the intake jobs.
 
     Cells are found by header name, so every file may order its columns differently. Empty cells
@@ -45,13 +50,12 @@ def read_sheets(spark: SparkSession, folder: str, sheets: Sequence[Sheet] = FORM
     """
     paths = [f"{folder}/{sheet.name}" for sheet in sheets]
     layouts = concurrently(spark, (partial(_files_by_header, spark, path) for path in paths))
-    no_entries = spark.range(0).select([F.lit(None).cast(f.type).alias(f.name) for f in SUBMISSIONS.fields])
     groups = [
         _read_files(spark, path, sheet, header, names if len(by_header) > 1 else None)
         for sheet, path, by_header in zip(sheets, paths, layouts)
         for header, names in by_header.items()
     ]
-    return union_all(groups or [no_entries])
+    return union_all(groups) if groups else _as_submissions(spark.range(0), {})
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -61,8 +65,8 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     """
     first_blocks = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
     return dict(
-        first_blocks.select("_metadata.file_name", "value", F.monotonically_increasing_id().alias("n"))
-        .groupBy("file_name")
+        first_blocks.withColumn("n", F.monotonically_increasing_id())
+        .groupBy(F.col("_metadata.file_name").alias("file_name"))
         .agg(F.min_by("value", "n").alias("header"))
         .groupBy("header")
         .agg(F.collect_list("file_name"))
@@ -90,7 +94,10 @@ def _read_files(
     if names is not None:
         rows = rows.where(F.col("_metadata.file_name").isin(names))
     cells = {name: blank_to_null(name) for name in known if name}
-    cells["sheet_name"] = F.lit(sheet.name)
+    return _as_submissions(rows, cells | {"sheet_name": F.lit(sheet.name)})
+
+
+def _as_submissions(rows: DataFrame, cells: dict[str, Column]) -> DataFrame:
     return rows.select(
         [cells.get(f.name, F.lit(None)).cast(f.type).alias(f.name) for f in SUBMISSIONS.fields]
     )

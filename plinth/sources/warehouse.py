@@ -8,8 +8,8 @@ stops earlier has therefore changed nothing, and readers always see one complete
         _commits/000000001.json
         payments/<run>-0/part-*.parquet
 
-Tables that no job has changed are read in place from the *seed*, a folder of exported
-``<table>.parquet`` files. Run one writing job at a time on a warehouse.
+A job reads a table from its input folder of ``<table>.parquet`` exports until some job has changed
+that table. From then on the warehouse owns it. Run one writing job at a time on a warehouse.
 """
 
 import itertools
@@ -97,10 +97,6 @@ class Snapshot(Tables):
             raise ValueError(f"{name} must be compacted before it can be read as plain Parquet")
         return list(layout.parts)
 
-    def beyond(self, rows: DataFrame, order: str, mark: str) -> DataFrame:
-        """The rows whose ``order`` lies above a progress mark; all of them if it is not set."""
-        return rows.where(F.col(order) > self.marks[mark]) if mark in self.marks else rows
-
     def _read(self, schema: StructType, pieces: Sequence[str | DataFrame]) -> DataFrame:
         paths = [piece for piece in pieces if isinstance(piece, str)]
         written = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
@@ -173,7 +169,7 @@ class Transaction(Snapshot):
         return written
 
     def update(self, name: str, changes: DataFrame, key: Sequence[str] | None = None) -> None:
-        """Set columns of stored rows as ``apply_changes`` does, by default by their first column."""
+        """Apply ``changes`` to stored rows, matched by ``key`` or else by their first column."""
         layout = self._layouts[name]
         key = tuple(key or layout.schema.names[:1])
         if not self._patching or len(layout.patches) >= MAX_PATCHES:
@@ -191,11 +187,12 @@ class Transaction(Snapshot):
         self.replace(name, self[name])
 
     def take_new(self, rows: DataFrame, order: str, mark: str) -> DataFrame:
-        """``beyond``, and move the mark past those rows.
+        """The rows whose ``order`` lies above a progress mark, which then moves past them.
 
         The mark is committed together with the job's output, so no row is handled twice.
         """
-        rows = self.beyond(rows, order, mark)
+        if mark in self.marks:
+            rows = rows.where(F.col(order) > self.marks[mark])
         last = rows.agg(F.max(order)).first()[0]
         if last is not None:
             self.marks[mark] = last
@@ -243,14 +240,14 @@ class Transaction(Snapshot):
 class Warehouse:
     """A folder of committed tables.
 
-    ``seed`` is the export folder, or other warehouse, that a new warehouse starts from; it is
-    never written to. Without a ``root``, a fresh folder under the checkpoint folder is used.
+    ``data_dir`` is the input, an export folder or another warehouse, and is never written to.
+    Without a ``root``, a fresh folder under the checkpoint folder is used.
     """
 
-    def __init__(self, spark: SparkSession, seed: str, root: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, root: str | None = None):
         self.spark = spark
         self.root = files.qualified(spark, root or scratch.new_folder(spark, "warehouse").path)
-        self._seed = seed
+        self._data_dir = data_dir
 
     def snapshot(self) -> Snapshot:
         """The tables as last committed."""
@@ -277,18 +274,25 @@ class Warehouse:
         return after
 
     def _at(self, version: int) -> Snapshot:
+        given = _open_folder(self.spark, self._data_dir)
         if version == 0:
-            return _open_folder(self.spark, self._seed)
-        return _read_commit(self.spark, self.root, version)
+            return given
+        own = _read_commit(self.spark, self.root, version)
+        changed = {
+            name: layout
+            for name, layout in own._layouts.items()
+            if any(at.startswith(f"{self.root}/{name}/") for at in layout.parts + layout.patches)
+        }
+        return Snapshot(self.spark, own._layouts | given._layouts | changed, own.marks)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """The tables of an export folder, of a warehouse folder or of a mapping of DataFrames."""
-    return source if isinstance(source, Mapping) else _open_folder(spark, str(source))
+    return source if isinstance(source, Mapping) else _open_folder(spark, source)
 
 
 def _open_folder(spark: SparkSession, folder: str) -> Snapshot:
-    folder = files.qualified(spark, str(folder))
+    folder = files.qualified(spark, folder)
     version = _last_version(spark, folder)
     if version:
         return _read_commit(spark, folder, version)

@@ -153,7 +153,8 @@ def _sales(dice: _Dice) -> dict[str, list[dict]]:
             )
         if dice.random() < 0.55:
             status = dice.mostly(Agreement.DONE, None, *Agreement.ALL, rate=0.5)
-            agreements.append(make.agreement(n, status, unit_number=dice.choice([None, "U0", "u1"])))
+            typed_in = dice.choice([None, "U0", "u1"])
+            agreements.append(make.agreement(n, status, unit_number=typed_in))
         for number in dice.sample(range(1, 16), 15 if n == 1 else dice.choice([0, 0, 3, 5, 8])):
             schedules.append(
                 make.instalment(
@@ -314,7 +315,7 @@ def _submissions(dice: _Dice) -> list[dict]:
 
 
 def _journal(dice: _Dice) -> list[dict]:
-    kinds = ["booking", "payment", "due_date", "sweep", "booking_status", "agreement_status", "note"]
+    kinds = ["booking", "payment", "due_date", "sweep", "booking_status", "agreement_status", "x"]
     events = []
     for n, kind in enumerate(dice.choices(kinds, [5, 14, 6, 3, 1, 2, 1], k=2400)):
         booking_id = dice.booking_id()

@@ -1,4 +1,4 @@
-"""The ledger kept by hand: one event at a time, in plain Python, to check the Spark jobs against."""
+"""The ledger kept by hand, one event at a time, to check the Spark jobs against."""
 
 from dataclasses import dataclass, field
 from datetime import date

@@ -31,6 +31,24 @@ def test_a_stream_uses_up_its_inbox_and_stops(spark, messy_dir, tmp_path):
     assert open_tables(spark, warehouse)["monthly_revenue"].first().total_revenue == 20
 
 
+def test_csv_sheets_reach_sql_through_the_intake(spark, messy_dir, tmp_path, capsys):
+    session, warehouse, drop = spark.newSession(), str(tmp_path / "warehouse"), tmp_path / "drop"
+    sheet = tmp_path / "csv" / "Clients_Responses"
+    sheet.mkdir(parents=True)
+    (sheet / "monday.csv").write_text("client_name,submit,client_code,seq\nAsha Rao,TRUE,NEW1,1\n")
+
+    main(["run", "overdue_sweep", "--data", messy_dir, "--warehouse", warehouse], session)
+    main(["read-sheets", str(sheet.parent), "--output", str(drop / "submissions.parquet")], session)
+    main(["run", "client_intake", "--data", str(drop), "--warehouse", warehouse], session)
+    main(["compact", "buyers", "--warehouse", warehouse], session)
+    assert len(open_tables(session, warehouse).folders("buyers")) == 1
+
+    capsys.readouterr()
+    query = "SELECT client_name FROM buyers ANTI JOIN unit_financials USING (client_name)"
+    main(["sql", f"{query} WHERE client_code = 'NEW1'", "--data", warehouse], session)
+    assert "Asha Rao" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -9,7 +9,7 @@ from plinth.sources.csv_sheets import export_sheets, read_sheets
 from plinth.sources.schemas import CLIENT_SHEET, PAYMENT_SHEET
 from tests.builders import entry, keyed, write_tables
 
-AWKWARD = ['a,"b"', '"', "\\", '\\"', "x\ny", "x\r\ny", "x\r", " x\t", " ", "#x", "null", "🎉" * 20_000]
+AWKWARD = ['a,"b"', '"', "\\", '\\"', "x\ny", "x\r\ny", "x\r", " x\t", " ", "#x", "null"]
 
 
 def write_csv(path, rows, **dialect):
@@ -19,7 +19,7 @@ def write_csv(path, rows, **dialect):
 
 
 def test_an_export_reads_back_unchanged(spark, tmp_path):
-    texts = dict(enumerate([*AWKWARD, "", None]))
+    texts = dict(enumerate([*AWKWARD, "🎉" * 20_000, "", None]))
     rows = [entry(seq, PAYMENT_SHEET, amount=text, remarks=text) for seq, text in texts.items()]
     tables = open_tables(spark, write_tables(tmp_path / "seed", submissions=rows))
     export_sheets(tables["submissions"], str(tmp_path / "csv"))

@@ -26,7 +26,7 @@ TODAY = date(2026, 3, 10)
 @pytest.fixture
 def ledger(tmp_path) -> str:
     """Booking 1 is signed, and its one receipt pays the first instalment. Buyer 2 has no e-mail."""
-    days_ahead = {1: 2, 2: -1, 3: 0, 4: 5, 5: 6}
+    due_dates = {n: TODAY + timedelta(days) for n, days in enumerate([2, -1, 0, 5, 6], start=1)}
     return write_tables(
         tmp_path / "seed",
         projects=[project(1)],
@@ -35,7 +35,7 @@ def ledger(tmp_path) -> str:
         bookings=[booking(1, booking_price=10**7), booking(2, client_id=2)],
         agreements=[agreement(1, "Done"), agreement(2, "Done")],
         payment_schedules=[
-            *(instalment(1, n, "123456.5", due_date=TODAY + timedelta(d)) for n, d in days_ahead.items()),
+            *(instalment(1, n, "123456.5", due_date=day) for n, day in due_dates.items()),
             instalment(1, 6, 100),
             instalment(2, 1, 100, due_date=TODAY),
         ],
@@ -78,7 +78,8 @@ def test_a_close_that_stops_is_run_again_and_reminds_once(spark, ledger, tmp_pat
 
 def test_a_leap_day_birthday_is_greeted_once_and_only_on_that_day(spark, ledger, tmp_path):
     def greet(day):
-        messages = outbox.daily_birthday_greetings(spark, ledger, str(tmp_path / "out"), day, "100% Us")
+        root = str(tmp_path / "warehouse")
+        messages = outbox.daily_birthday_greetings(spark, ledger, root, day, "100% Us")
         return keyed(messages, "client_id", "body")
 
     assert greet(date(2027, 2, 28)) == greet(date(2027, 3, 1)) == {}

@@ -37,7 +37,8 @@ def test_hand_typed_numbers(spark):
 
 
 def test_whole_numbers(spark):
-    cases = {"3rd": 3, "2.0": 2, "25e-1": None, None: 0, "-2147483648": -(2**31), "2147483648": None}
+    cases = {"3rd": 3, "2.0": 2, "25e-1": None, None: 0}
+    cases |= {"-2147483648": -(2**31), "2147483648": None}
     assert_maps(spark, cells.read_whole_number, cases)
 
 

@@ -141,7 +141,8 @@ def test_a_new_booking_never_takes_an_id_that_receipts_already_name(taken_in):
 
 
 def test_only_the_accepted_booking_holds_a_unit_and_gets_a_plan(taken_in):
-    assert keyed(taken_in["units"], "unit_id", "status") == {1: "Available", 2: "Hold", 3: "Available"}
+    statuses = keyed(taken_in["units"], "unit_id", "status")
+    assert statuses == {1: "Available", 2: "Hold", 3: "Available"}
     dues = keyed(taken_in["payment_schedules"], "schedule_id", "due_amount")
     assert [dues[key] for key in sorted(dues)] == [100, 500, 500]
 
@@ -190,12 +191,12 @@ def test_an_import_of_receipts_loads_once_and_numbers_without_gaps(spark, tmp_pa
     for _ in range(2):
         outcomes = staging.load_staged_payments(spark, folder, root)
     assert keyed(outcomes, "line_no", "outcome") == {10: "loaded", 20: "unmatched", 30: "loaded"}
-    assert keyed(open_tables(spark, root)["payment_import_quarantine"], "line_no", "booking_code") == {
-        20: "BK1\t"
-    }
+    quarantine = open_tables(spark, root)["payment_import_quarantine"]
+    assert keyed(quarantine, "line_no", "booking_code") == {20: "BK1\t"}
 
     renamed = staging.load_staged_payments(spark, folder, root, import_id="second try")
-    assert keyed(renamed, "line_no", "outcome") == {10: "duplicate", 20: "unmatched", 30: "duplicate"}
+    repeated = {10: "duplicate", 20: "unmatched", 30: "duplicate"}
+    assert keyed(renamed, "line_no", "outcome") == repeated
     stored = keyed(open_tables(spark, root)["payments"], "payment_id", "receipt_no")
     assert stored == {1: "R1", 2: "S1", 3: "S2"}
 
@@ -208,7 +209,8 @@ def test_staged_instalments_are_added_by_a_load_and_redated_by_a_merge(spark, tm
 
     def stored():
         rows = open_tables(spark, root)["payment_schedules"]
-        return sorted(keyed(rows, "schedule_id", "instalment_no", "due_amount", "due_date").values())
+        columns = ("instalment_no", "due_amount", "due_date")
+        return sorted(keyed(rows, "schedule_id", *columns).values())
 
     for _ in range(2):
         staging.load_staged_schedules(spark, folder, root)

@@ -1,4 +1,4 @@
-"""Plans, allocation and posting: cases worked out by hand, and the ledger kept one receipt at a time."""
+"""Plans, allocation and posting: worked examples, and the ledger kept one receipt at a time."""
 
 from decimal import Decimal
 
@@ -25,7 +25,8 @@ from tests.builders import (
 from tests.comparison import assert_same_rows
 
 # Each booking costs 1000, earns its agreement at 200, and owes 100, 200, 300 and 400.
-IN_TWO_PARTS, OVERPAID, FIRST_OVERDUE, LAST_PAISA, DIRECTED_FIRST, DIRECTED_ONLY, REFUNDED = range(1, 8)
+IN_TWO_PARTS, OVERPAID, FIRST_OVERDUE, LAST_PAISA = 1, 2, 3, 4
+DIRECTED_FIRST, DIRECTED_ONLY, REFUNDED = 5, 6, 7
 RECEIPTS = [
     payment(1, IN_TWO_PARTS, 150),
     payment(2, IN_TWO_PARTS, 500),
@@ -61,7 +62,8 @@ def posted(spark, examples):
 
 
 def test_receipts_fill_the_oldest_open_instalment_first(posted):
-    rows = keyed(posted[allocation.ALLOCATIONS], ("payment_id", "instalment_no"), "allocated_amount")
+    allocations = posted[allocation.ALLOCATIONS]
+    rows = keyed(allocations, ("payment_id", "instalment_no"), "allocated_amount")
 
     def of(receipt):
         return {number: amount for (paid_by, number), amount in rows.items() if paid_by == receipt}
@@ -177,7 +179,9 @@ def test_posting_in_several_runs_equals_the_ledger_kept_by_hand(spark, messy, me
     }
     allocations = after[allocation.ALLOCATIONS].where(known)
     assert keyed(allocations, ("payment_id", "instalment_no"), "allocated_amount") == {
-        (receipt, number): given for a in accounts.values() for receipt, number, given in a.allocations
+        (receipt, number): given
+        for account in accounts.values()
+        for receipt, number, given in account.allocations
     }
 
 

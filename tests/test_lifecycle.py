@@ -82,16 +82,18 @@ def all_statuses(tables) -> tuple:
     )
 
 
-def test_edits_are_applied_once_and_instalments_never_come_back(spark, tmp_path):
+def test_edits_are_applied_once_and_never_over_a_later_one(spark, tmp_path):
     journal = [
         event(1, 1, "booking_status", status="Cancelled"),
-        event(2, 1, "booking_status", status="Holding"),
-        event(3, 2, "agreement_status", status="Done"),
+        event(2, 2, "agreement_status", status="Done"),
+        event(3, 1, "booking_status", status="Completed"),
+        event(4, 1, "booking_status", status="Holding"),
     ]
     warehouse = Warehouse(spark, two_bookings_of_one_unit(tmp_path, journal))
     events = warehouse.snapshot()["ledger_events"]
-    warehouse.run(edits.merge_edits, events)
-    after = warehouse.run(edits.merge_edits, events.where("seq = 1"))
+    warehouse.run(edits.merge_edits, events.where("seq IN (1, 4)"))
+    after = warehouse.run(edits.merge_edits, events)
+    assert keyed(after[edits.EDIT_LOG], "seq", "late") == {1: False, 2: False, 3: True, 4: False}
     assert all_statuses(after) == (
         {1: "Holding", 2: "Payment Collection"},
         {1: "Cancelled", 2: "Done"},

@@ -20,12 +20,13 @@ from tests.comparison import assert_same_rows
 
 
 def test_the_backfill_changes_one_column_once_and_reports_the_rest(spark, messy_dir, tmp_path):
-    first = keyed(backfill.backfill_agreement_units(spark, messy_dir, str(tmp_path)), "agreement_id")
+    report = backfill.backfill_agreement_units(spark, messy_dir, str(tmp_path))
+    first = keyed(report, "agreement_id")
     again = backfill.backfill_agreement_units(spark, messy_dir, str(tmp_path))
     assert any(row["changed"] for row in first.values()) and again.where("changed").isEmpty()
 
     before, after = open_tables(spark, messy_dir), open_tables(spark, str(tmp_path))
-    assert_same_rows(after["agreements"].drop("unit_number"), before["agreements"].drop("unit_number"))
+    assert_same_rows(*(tables["agreements"].drop("unit_number") for tables in (after, before)))
     assert set(keyed(after[backfill.STILL_MISSING], "agreement_id")) == {
         key for key, row in first.items() if row["unit_number"] is None
     }

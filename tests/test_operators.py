@@ -60,7 +60,7 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
-    rows = session.range(0, 60_000, 1, 8).withColumn("key", F.greatest(F.col("id") - 59_000, F.lit(0)))
+    rows = session.range(0, 60_000, 1, 8).selectExpr("id", "greatest(id - 59000, 0) AS key")
     joined = lookup(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 60_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

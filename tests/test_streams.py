@@ -141,7 +141,8 @@ def test_the_live_system_equals_entering_one_row_at_a_time(spark, messy, messy_d
     accounts, units = paper_ledger.post(messy)
     codes = {row["booking_id"]: row["booking_code"] for row in messy["bookings"]}
     sales, paid = (
-        keyed(accepted(after[outcome_table(sheet)]), "seq") for sheet in (BOOKING_SHEET, PAYMENT_SHEET)
+        keyed(accepted(after[outcome_table(sheet)]), "seq")
+        for sheet in (BOOKING_SHEET, PAYMENT_SHEET)
     )
     for seq, row in sorted((sales | paid).items()):
         key = row["booking_id"]

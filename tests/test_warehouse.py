@@ -34,6 +34,14 @@ def test_a_commit_leaves_the_seed_and_older_snapshots_readable(spark, warehouse,
     assert statuses(open_tables(spark, str(tmp_path / "seed"))) == {1: "Hold", 2: "Hold"}
 
 
+def test_a_newer_export_supplies_only_the_tables_that_no_job_changed(spark, warehouse, tmp_path):
+    warehouse.run(set_status, 1, "Sold")
+    newer = write_tables(tmp_path / "newer", units=[unit(9)], bookings=[booking(1), booking(2)])
+    tables = Warehouse(spark, newer, warehouse.root).snapshot()
+    assert statuses(tables) == {1: "Sold", 2: "Hold"}
+    assert tables["bookings"].count() == 2
+
+
 def test_a_job_that_fails_while_writing_changes_nothing(warehouse):
     def job(tx):
         set_status(tx, 1, "Sold")
