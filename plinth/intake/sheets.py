@@ -87,7 +87,7 @@ def outcome_table(sheet: Sheet) -> str:
 
 def take_sheet(tx: Transaction, submissions: DataFrame, sheet: Sheet) -> None:
     """Step: take in the new entries of one sheet."""
-    entries = _with_ids(tx, _not_logged(tx, submissions), sheet)
+    entries = _with_ids(tx, _not_logged(tx, submissions, sheet.has_tick_box), sheet)
     _log(tx, _labelled(_store(tx, entries, sheet, tx), sheet))
 
 
@@ -98,7 +98,7 @@ def take_forms(tx: Transaction, submissions: DataFrame) -> dict[Sheet, DataFrame
     in that order, and sees the rows of the sheet before it from their ``seq`` on. Returns the
     outcomes by sheet.
     """
-    submissions = _not_logged(tx, submissions)
+    submissions = _not_logged(tx, submissions, as_ticked=True)
     numbered = concurrently(tx.spark, (partial(_with_ids, tx, submissions, s) for s in FORM_SHEETS))
     known = ChainMap({}, tx)
     outcomes = {}
@@ -112,12 +112,13 @@ def take_forms(tx: Transaction, submissions: DataFrame) -> dict[Sheet, DataFrame
     return outcomes
 
 
-def _not_logged(tx: Transaction, submissions: DataFrame) -> DataFrame:
+def _not_logged(tx: Transaction, submissions: DataFrame, as_ticked: bool) -> DataFrame:
+    """The entries still to be handled as ticked forms, or else as rows of a sheet with no box."""
     if LOG not in tx:
         return submissions
     # The bound lets the scan skip the older parts of the log.
     earliest = submissions.agg(F.min("seq")).first()[0]
-    logged = tx[LOG].where(F.col("seq") >= earliest)
+    logged = tx[LOG].where((F.col("seq") >= earliest) & (F.col("submit").isNotNull() == as_ticked))
     return submissions if logged.isEmpty() else tx.stage(submissions.join(logged, "seq", "anti"))
 
 

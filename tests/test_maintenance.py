@@ -87,3 +87,19 @@ def test_deletion_cascades_unless_a_surviving_row_would_dangle(spark, tmp_path):
         unit_in_use: ("bookings", 5),
         paid_from_outside: ("payments", 6),
     }
+
+
+def test_a_cancelled_booking_goes_only_if_its_receipts_go_too(spark, tmp_path):
+    folder = write_tables(
+        tmp_path / "seed",
+        bookings=[*(booking(n, booking_status="Cancelled") for n in (1, 2, 3)), booking(4)],
+        agreements=[agreement(n, "Cancelled") for n in (1, 2, 3, 4)],
+        payment_schedules=[instalment(n, 1, 100) for n in (1, 2, 3, 4)],
+        payments=[payment(2, 2, 10, schedule_id=201), payment(3, 3, 10), payment(4, 4, 10)],
+    )
+    root = str(tmp_path / "warehouse")
+    report = deletion.cascade_delete_bookings(spark, folder, root)
+    assert keyed(report, "booking_id", "refused") == {1: False, 2: False, 3: True}
+    after = open_tables(spark, root)
+    for name in ("bookings", "agreements", "payment_schedules", "payments"):
+        assert set(keyed(after[name], "booking_id")) == {3, 4}
