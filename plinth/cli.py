@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -132,4 +133,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return
     if args.command == "run":
         _check_options(args, parser)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("plinth").setLevel(logging.INFO)
     args.action(spark or build_session(), args)

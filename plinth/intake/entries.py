@@ -40,6 +40,7 @@ from plinth.sources.schemas import (
     TEMPLATES,
     Sheet,
 )
+from plinth.sources.scratch import materialize
 from plinth.sources.warehouse import Tables
 
 TOO_LARGE = "Value too large"
@@ -152,14 +153,13 @@ def vet_payloads(entries: DataFrame, tables: Tables) -> DataFrame:
     """A JSON receipt comes from a machine: it names ids, and nothing in it is tidied up."""
     readers = {"project_id": strict_id, "booking_id": strict_id, "payment_date": strict_date}
     readers |= dict.fromkeys(AMOUNTS, strict_money)
-    # The generator parses each payload once, however many checks read its fields.
-    parsed = entries.select("*", F.explode(F.array(_json_object("payload"))).alias("json"))
-    values = {name: read(name) for name, read in readers.items()}
-    rows = _typed(parsed.select("*", "json.*"), values)
+    # Parsing costs far more than the checks, which read the fields three times.
+    parsed = materialize(_with_payload_fields(entries), "payloads")
+    rows = _typed(parsed, {name: read(name) for name, read in readers.items()})
 
     unreadable = any_of(F.col(name).isNull() & F.col(_RAW + name).isNotNull() for name in readers)
     error = first_failure(
-        (any_null("json"), "bad_json"),
+        (F.col("malformed"), "bad_json"),
         (unreadable | _receipt_text_too_long(), "bad_value"),
         (any_null("receipt_no", *readers), "missing_field"),
         (amount_gap() != 0, "amount_mismatch"),
@@ -212,17 +212,21 @@ def _receipt_text_too_long() -> Column:
     return too_long(PAYMENTS, "receipt_no", "payment_mode", "bank_name")
 
 
-def _json_object(payload: str) -> Column:
-    """The payload's fields as text, or null unless the whole payload is one JSON object.
+def _with_payload_fields(entries: DataFrame) -> DataFrame:
+    """Add the payload's fields as text. It is ``malformed`` unless all of it is one JSON object.
 
     Spark's parser stops after the first value and ignores what follows. So the payload is parsed
     as the first element of an array whose second holds its digest, which it cannot imitate.
     """
-    seal = F.md5(payload)
-    sealed = F.concat(F.lit("["), payload, F.lit(',{"remarks":"'), seal, F.lit('"}]'))
+    seal = F.md5("payload")
+    sealed = F.concat(F.lit("["), "payload", F.lit(',{"remarks":"'), seal, F.lit('"}]'))
     fields = ", ".join(f"{name} string" for name in PAYLOAD_FIELDS)
-    values = F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON)
-    return F.when(F.get(values, 1)["remarks"] == seal, F.get(values, 0))
+    body = F.when(F.get("values", 1)["remarks"] == seal, F.get("values", 0))
+    return (
+        entries.withColumn("values", F.from_json(sealed, f"array<struct<{fields}>>", _STRICT_JSON))
+        .withColumn("body", body)
+        .select(*entries.columns, F.col("body").isNull().alias("malformed"), "body.*")
+    )
 
 
 def _typed(entries: DataFrame, values: Mapping[str, Column]) -> DataFrame:

@@ -17,7 +17,7 @@ from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import BOOKINGS
 from plinth.sources.warehouse import Tables
 
-TERMS = ("booking_id", "unit_id", "client_id", "booking_price", "threshold")
+TERMS = ("unit_id", "client_id", "booking_price", "threshold")
 
 
 def stored_accounts(bookings: DataFrame, agreements: DataFrame) -> DataFrame:

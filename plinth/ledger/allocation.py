@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import AS_OF, Instalment
 from plinth.functions.money import MONEY
-from plinth.operators.joins import touched
+from plinth.operators.joins import lookup, touched
 from plinth.operators.timeline import Timeline
 from plinth.sources.warehouse import Source, Transaction, Warehouse, open_tables
 
@@ -40,16 +40,17 @@ def overlap(timeline: Timeline, receipts: DataFrame, instalments: DataFrame) ->
     """Pair receipts with the instalments they pay into.
 
     A receipt covers the ``amount`` up to ``funds``, its booking's running total. An instalment
-    that still needs ``open_amount`` takes the stretch from ``starts_at`` to ``ends_at``. Adds
-    ``allocated_amount``, the instalment's ``open_before`` and its ``schedule_status`` after.
+    that still needs ``open_amount`` takes the stretch from ``starts_at`` to ``ends_at``. No stretch
+    may be empty. Adds ``allocated_amount``, the instalment's ``open_before``, and its
+    ``schedule_status`` after.
     """
-    start = F.greatest(F.col("funds") - F.col("amount"), "starts_at")
-    end = F.least("funds", "ends_at")
+    receipts = receipts.withColumn("funds_before", F.col("funds") - F.col("amount"))
+    start, end = F.greatest("funds_before", "starts_at"), F.least("funds", "ends_at")
     open_before = F.col("open_amount") - (start - F.col("starts_at"))
     filled = F.col("allocated_amount") == F.col("open_before")
     return (
         timeline.join(receipts, instalments)
-        .where(start < end)
+        .where("funds_before < ends_at AND starts_at < funds")
         .withColumns(
             {"allocated_amount": (end - start).cast(MONEY), "open_before": open_before.cast(MONEY)}
         )
@@ -57,10 +58,10 @@ def overlap(timeline: Timeline, receipts: DataFrame, instalments: DataFrame) ->
     )
 
 
-def _line_up(instalments: DataFrame) -> DataFrame:
+def _line_up(instalments: DataFrame, booking: Sequence[str]) -> DataFrame:
     """Add each instalment's stretch. A booking has few instalments, so a plain window will do."""
     so_far = (
-        Window.partitionBy("booking_id")
+        Window.partitionBy(*booking)
         .orderBy("instalment_no", "schedule_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
@@ -94,7 +95,7 @@ def allocate(payments: DataFrame, instalments: DataFrame) -> DataFrame:
     queue = instalments.select(
         "booking_id", "schedule_id", "instalment_no", "due_date", "open_amount"
     )
-    return overlap(timeline, receipts, _line_up(queue))
+    return overlap(timeline, receipts, _line_up(timeline.copy(queue), timeline.partition))
 
 
 def statuses_after(allocations: DataFrame) -> DataFrame:
@@ -114,7 +115,7 @@ def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFram
     open_amount = F.when(takes_money, F.col("due_amount")).otherwise(0)
     reaching = F.greatest(F.col("funds") - F.col("starts_at"), F.lit(0))
     return (
-        _line_up(schedules.withColumn("open_amount", open_amount))
+        _line_up(schedules.withColumn("open_amount", open_amount), ["booking_id"])
         .join(funds, "booking_id", "left")
         .withColumn("allocated_amount", F.least(reaching, "open_amount").cast(MONEY))
         .drop("funds", "open_amount", "starts_at", "ends_at")
@@ -124,9 +125,10 @@ def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFram
 def allocate_batch(tx: Transaction, payments: DataFrame) -> DataFrame:
     """Step: allocate ``payments`` to what the stored allocations left open, and append the rows."""
     if ALLOCATIONS in tx:
+        paying = payments.select("booking_id").distinct()
         instalments = open_balances(
-            touched(tx["payment_schedules"], payments, "booking_id"),
-            touched(tx[ALLOCATIONS], payments, "booking_id"),
+            touched(tx["payment_schedules"], paying, "booking_id"),
+            lookup(tx[ALLOCATIONS], paying, "booking_id", how="left_semi"),
         )
     else:
         instalments = open_balances(tx["payment_schedules"])

@@ -13,7 +13,9 @@ from plinth.ledger.allocation import overlap
 from plinth.ledger.schedules import planned_instalments, with_plan
 from plinth.lifecycle.transitions import last_unit_writes, with_new_agreements, with_status_writes
 from plinth.operators.timeline import Timeline
-from plinth.sources.warehouse import Source, Tables, Warehouse, open_tables
+from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+
+STATUS_HISTORY = "booking_status_history"
 
 INSTALMENT_COLUMNS = (
     "booking_id",
@@ -110,7 +112,8 @@ class Replay:
         def latest(written: str, before: str) -> Column:
             return F.coalesce(last_written(written, "seq"), F.max(before)).alias(before)
 
-        return self.effects.groupBy(*TERMS, "is_new").agg(
+        return self.effects.groupBy("booking_id").agg(
+            *(F.max(name).alias(name) for name in (*TERMS, "is_new")),
             (F.max("received") + total("amount")).cast(TOTAL).alias("received"),
             latest("paid_now", "total_paid"),
             latest("sets_booking", "booking_status"),
@@ -289,11 +292,14 @@ def replay_unit_statuses(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def write_status_history(tx: Transaction) -> None:
+    """Step: rebuild the table of status periods from the whole journal."""
+    replay, _ = _replay_journal(tx)
+    tx.replace(STATUS_HISTORY, replay.status_periods())
+
+
 def booking_status_history(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Write the periods that each booking spent in each status, for point-in-time reports."""
-    replay, _ = _replay_journal(open_tables(spark, data_dir))
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    after = warehouse.run(lambda tx: tx.replace("booking_status_history", replay.status_periods()))
-    return after["booking_status_history"]
+    return Warehouse(spark, data_dir, warehouse_dir).run(write_status_history)[STATUS_HISTORY]

@@ -1,6 +1,7 @@
 """Ids for new rows. They depend only on the data, so a retried task hands out the same ones."""
 
 import math
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
@@ -20,12 +21,11 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
 
+    # One number per range, however many rows there are.
     sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = [0]
-    for position in range(len(splits)):
-        starts.append(starts[-1] + sizes.get(position, 0))
+    starts = accumulate((sizes.get(position, 0) for position in range(len(splits))), initial=0)
 
-    start = F.get(F.lit(starts).cast("array<long>"), F.col("_range").cast("int"))
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[int(_range)]")
     within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
     return ranged.withColumn(name, start + within).drop("_range")
 

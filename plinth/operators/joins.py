@@ -33,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
 
 
 def touched(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The rows of ``stored`` whose key occurs in ``batch``.
+    """The rows of ``stored``, which has few per key, whose key occurs in ``batch``.
 
     For a small batch this is a filter on the scan, so the large table is never shuffled.
     """

@@ -34,14 +34,15 @@ class Timeline:
 
     Building one counts ``rows`` and, if they are many, scans their key and order columns to place
     the cuts. ``rows`` may be any cheap superset of the rows that are worked on later.
+    ``partition`` names the columns that identify a slice.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
         self._key = list(key)
         self._order = list(order)
-        self._position = F.struct(*order)
+        self._position = F.struct(*order) if len(order) > 1 else F.col(order[0])
         self._cuts, self._most_cuts = self._place_cuts(rows)
-        self._partition = [*self._key, _SLICE] if self._most_cuts else self._key
+        self.partition = [*self._key, _SLICE] if self._most_cuts else self._key
 
     def slice(self, rows: DataFrame) -> DataFrame:
         """Prepare ``rows`` for ``running`` and ``join`` by finding the slice of each."""
@@ -58,16 +59,17 @@ class Timeline:
         number = F.col("_passed") + F.col("_cuts").isNotNull().cast("int")
         return rows.withColumn(_SLICE, F.explode(F.array(number))).drop("_cuts", "_at", "_passed")
 
+    def copy(self, per_key: DataFrame) -> DataFrame:
+        """Copy a table with a few rows per key to each of the key's slices."""
+        if not self._most_cuts or _SLICE in per_key.columns:
+            return per_key
+        all_slices = F.sequence(F.lit(1), F.array_size("_cuts") + 1)
+        slices = F.explode(F.coalesce(all_slices, F.array(F.lit(0))))
+        return self._with_cuts(per_key).withColumn(_SLICE, slices).drop("_cuts")
+
     def join(self, sliced: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Inner join to a table with a few rows per key, which are copied to each slice."""
-        if self._most_cuts:
-            all_slices = F.sequence(F.lit(1), F.array_size("_cuts") + 1)
-            per_key = (
-                self._with_cuts(per_key)
-                .withColumn(_SLICE, F.explode(F.coalesce(all_slices, F.array(F.lit(0)))))
-                .drop("_cuts")
-            )
-        return sliced.join(per_key, self._partition)
+        """Inner join to a ``copy`` of ``per_key``. It shares its shuffle with ``running``."""
+        return sliced.join(self.copy(per_key), self.partition)
 
     def pin(self, sliced: DataFrame) -> DataFrame:
         """Store costly rows if keys are cut, because each ``running`` then reads them once more."""
@@ -87,7 +89,7 @@ class Timeline:
         ``within`` columns must have few values, such as instalment numbers.
         """
         sums, previous = sums or {}, previous or {}
-        ordered = Window.partitionBy(*self._partition, *within).orderBy(*self._order)
+        ordered = Window.partitionBy(*self.partition, *within).orderBy(*self._order)
         so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
         local = sliced.withColumns(_ordered_columns(sums, so_far, previous, earlier))
@@ -98,7 +100,7 @@ class Timeline:
         combined = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
         combined |= {name: F.coalesce(name, f"_carry.{name}") for name in previous}
         return (
-            local.join(F.broadcast(carry), [*self._partition, *within], "left")
+            local.join(F.broadcast(carry), [*self.partition, *within], "left")
             .withColumns(combined)
             .drop("_carry")
         )
@@ -138,7 +140,7 @@ class Timeline:
         """For each slice of a hot key, what the slices before it add up to."""
         per_slice = (
             sliced.where(F.col(_SLICE) > 0)
-            .groupBy(*self._partition, *within)
+            .groupBy(*self.partition, *within)
             .agg(
                 *(F.sum(value).alias(name) for name, value in sums.items()),
                 *(last_written(v, self._position).alias(name) for name, v in previous.items()),
@@ -156,7 +158,7 @@ class Timeline:
             earlier,
         )
         packed = F.struct(*(value.alias(name) for name, value in carried.items())).alias("_carry")
-        return materialize(per_slice.select(*self._partition, *within, packed), "carry")
+        return materialize(per_slice.select(*self.partition, *within, packed), "carry")
 
 
 def _ordered_columns(sums, sum_frame, previous, previous_frame) -> dict[str, Column]:

@@ -66,16 +66,13 @@ def identity_keys(buyers: DataFrame) -> DataFrame:
     phone = F.right(F.regexp_replace("phone", r"\D", ""), F.lit(PHONE_DIGITS))
     email = F.lower(trimmed("email", PADDING))
     document = F.upper(trimmed("id_number", PADDING))
-    return (
-        buyers.select(
-            "client_id",
-            F.when(F.length(phone) == PHONE_DIGITS, phone).alias("phone"),
-            F.when(email.contains("@"), email).alias("email"),
-            F.when(F.length(document) >= MIN_DOCUMENT_LENGTH, document).alias("document"),
-        )
-        .unpivot("client_id", ["phone", "email", "document"], "kind", "value")
-        .where(F.col("value").isNotNull())
+    keys = F.array(
+        F.when(F.length(phone) == PHONE_DIGITS, phone),
+        F.when(email.contains("@"), email),
+        F.when(F.length(document) >= MIN_DOCUMENT_LENGTH, document),
     )
+    each = buyers.select("client_id", F.posexplode(keys).alias("kind", "value"))
+    return each.where(F.col("value").isNotNull())
 
 
 def identity_links(keys: DataFrame) -> DataFrame:

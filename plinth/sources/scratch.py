@@ -1,6 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from plinth.sources.files import OwnFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TEMPORARY_ROOT: ContextVar[str | None] = ContextVar("temporary_root", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may go without setting one."""
@@ -26,8 +31,26 @@ def new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, shared_root(spark), label)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, on leaving the block, the tables that ``materialize`` wrote inside it."""
+    folder = new_folder(spark, "run")
+    outer = _TEMPORARY_ROOT.set(folder.path)
+    try:
+        yield
+    finally:
+        _TEMPORARY_ROOT.reset(outer)
+        folder.remove()
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, for a result that is read several times."""
-    path = new_folder(rows.sparkSession, label).path
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, _TEMPORARY_ROOT.get() or shared_root(spark), label)
+    return write_and_read(rows, folder.path)
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` to a path that must not exist yet, and return a scan of what was written."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

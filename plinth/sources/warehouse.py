@@ -14,6 +14,7 @@ that table. From then on the warehouse owns it. Run one writing job at a time on
 
 import itertools
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
@@ -39,6 +40,7 @@ Source = str | Tables
 MAX_PATCHES = 64
 
 _PATCH_NUMBER = "patch_number"
+_LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -139,11 +141,10 @@ class Transaction(Snapshot):
         self._patching = patching
         self._run = uuid.uuid4().hex
         self._counter = itertools.count()
-        self._staging = scratch.new_folder(base.spark, "staging")
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, for use by several later steps of this transaction only."""
-        return self._write(rows, f"{self._staging.path}/{next(self._counter)}")
+        return scratch.materialize(rows, "stage")
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows, without rewriting the stored ones. Omitted columns take their defaults."""
@@ -153,7 +154,7 @@ class Transaction(Snapshot):
     def append_now(self, name: str, rows: DataFrame) -> DataFrame:
         """``append``, written at once. Returns the written rows for later steps to build on."""
         path = self.new_path(name)
-        written = self._write(self._conform(name, rows), path)
+        written = scratch.write_and_read(self._conform(name, rows), path)
         self._add_part(name, written.schema, path)
         return written
 
@@ -164,7 +165,7 @@ class Transaction(Snapshot):
     def replace_now(self, name: str, rows: DataFrame) -> DataFrame:
         """``replace``, written at once. Returns the written rows for later steps to build on."""
         path = self.new_path(name)
-        written = self._write(rows, path)
+        written = scratch.write_and_read(rows, path)
         self._layouts[name] = _Layout(written.schema, (path,))
         return written
 
@@ -202,10 +203,6 @@ class Transaction(Snapshot):
         """An unused folder in the warehouse, for a piece of a table or for a fitted model."""
         return f"{self._root}/{name}/{self._run}-{next(self._counter)}"
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        rows.write.parquet(path)
-        return self._read(rows.schema, [path])
-
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         declared = TABLES.get(name)
         target = self._layouts.get(name, declared)
@@ -264,13 +261,13 @@ class Warehouse:
         version = _last_version(self.spark, self.root)
         before = self._at(version)
         transaction = Transaction(before, self.root, now, patching)
-        try:
+        with scratch.temporary_tables(self.spark):
             job(transaction)
             after = transaction._write_pending()
-        finally:
-            transaction._staging.remove()
-        if after._to_json() != before._to_json() or version == 0:
+        changed = [name for name in after if after._layouts[name] != before._layouts.get(name)]
+        if changed or after.marks != before.marks:
             files.publish_text(self.spark, _commit_path(self.root, version + 1), after._to_json())
+            _LOG.info("Commit %d of %s changed: %s", version + 1, self.root, ", ".join(changed))
         return after
 
     def _at(self, version: int) -> Snapshot:

@@ -72,7 +72,7 @@ def apply_events(tx: Transaction, events: DataFrame) -> None:
     )
 
     tx.append(LATE_EVENTS, _late_events(tx, events, accounts))
-    tx.append(SEEN, events.select("seq"))
+    tx.append(SEEN, events.select("seq").distinct())
     tx.append(ALLOCATIONS, replay.allocations(instalments))
     tx.append(STATUS_WRITES, replay.status_writes())
     _save(tx, ACCOUNTS, replay.accounts(), "booking_id")

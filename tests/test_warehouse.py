@@ -7,7 +7,8 @@ import pytest
 
 from plinth import Warehouse, open_tables
 from plinth.domain import AS_OF, start_of
-from plinth.sources import scratch
+from plinth.session import concurrently
+from plinth.sources import files, scratch
 from plinth.sources import warehouse as warehouse_module
 from tests.builders import booking, keyed, rows_of, unit, write_tables
 
@@ -93,6 +94,18 @@ def test_patches_read_as_updates_until_they_are_compacted(spark, warehouse, monk
     assert statuses({"units": plain}) == {1: "Sold", 2: "Available"}
 
 
+def test_staged_tables_last_only_until_the_commit(spark, warehouse):
+    staged = []
+
+    def job(tx):
+        rows = concurrently(spark, [lambda: tx.stage(tx["units"])])[0]
+        staged.extend(rows.inputFiles())
+        tx.replace("copy", rows)
+
+    assert warehouse.run(job)["copy"].count() == 2
+    assert staged and not any(files.exists(spark, path) for path in staged)
+
+
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(KeyError, match="No table named payments"):
         open_tables(spark, str(tmp_path))["payments"]
