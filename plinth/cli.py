@@ -73,7 +73,8 @@ def _describe() -> None:
     for title, entries in (("Reports", REPORTS), ("Jobs", JOBS), ("Streams", streams)):
         print(title)
         for name, function in entries.items():
-            print(f"  {name:30}{inspect.getdoc(function).splitlines()[0].removeprefix('Step: ')}")
+            summary = inspect.getdoc(function).splitlines()[0].removeprefix("Step: ")
+            print(f"  {name:30}{summary[0].upper()}{summary[1:].replace('``', '')}")
 
 
 def _options(args: argparse.Namespace) -> dict[str, object]:

@@ -32,8 +32,8 @@ def less(amount: ColumnOrName, deduction: ColumnOrName) -> Column:
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole``, rounded half away from zero to two places; null if ``whole`` is 0.
 
-    Spark rounds every decimal quotient, and rounding that again can be off by 0.01. Taking the
-    remainder away first makes the quotient an exact number of thousandths of a percent.
+    Spark's decimal quotients are already rounded, and rounding one again can be off by 0.01.
+    Taking the remainder away first leaves an exact number of thousandths of a percent.
     """
     scaled = column(part).cast(TOTAL) * 100_000
     divisor = column(whole).cast(TOTAL)

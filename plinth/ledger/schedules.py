@@ -143,7 +143,10 @@ def open_loaded_bookings(tx: Transaction) -> None:
 def sweep_overdue(tx: Transaction) -> None:
     """Step: write the instalments with those past their due date marked Overdue."""
     swept = mark_overdue(tx["payment_schedules"], tx.now.date())
-    tx.replace("payment_schedules", swept.drop("changed"))
+    if tx.patching:
+        tx.update("payment_schedules", swept.where("changed").select("schedule_id", "status"))
+    else:
+        tx.replace("payment_schedules", swept.drop("changed"))
 
 
 def validate_templates(spark: SparkSession, source: Source) -> DataFrame:

@@ -36,6 +36,9 @@ from plinth.sources.schemas import TABLES
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
 
+# Session setting: if true, batch jobs too write only changed values rather than whole tables.
+PATCH_SETTING = "spark.plinth.patchUpdates"
+
 # A table with this many patches is rewritten by its next update, to bound the work of reading it.
 MAX_PATCHES = 64
 
@@ -138,7 +141,7 @@ class Transaction(Snapshot):
         super().__init__(base.spark, base._layouts, base.marks)
         self.now = now
         self._root = root
-        self._patching = patching
+        self.patching = patching
         self._run = uuid.uuid4().hex
         self._counter = itertools.count()
 
@@ -173,7 +176,7 @@ class Transaction(Snapshot):
         """Apply ``changes`` to stored rows, matched by ``key`` or else by their first column."""
         layout = self._layouts[name]
         key = tuple(key or layout.schema.names[:1])
-        if not self._patching or len(layout.patches) >= MAX_PATCHES:
+        if not self.patching or len(layout.patches) >= MAX_PATCHES:
             self.replace(name, apply_changes(self[name], changes, key))
             return
         typed = changes.to(StructType([layout.schema[c] for c in changes.columns]).toNullable())
@@ -252,7 +255,8 @@ class Warehouse:
 
     def run(self, job: Callable[..., object], *args: object, as_of: date = AS_OF) -> Snapshot:
         """Run ``job(transaction, *args)`` for a business day, and commit all it did or nothing."""
-        return self.commit(lambda tx: job(tx, *args), start_of(as_of))
+        patching = self.spark.conf.get(PATCH_SETTING, "false").lower() == "true"
+        return self.commit(lambda tx: job(tx, *args), start_of(as_of), patching)
 
     def commit(
         self, job: Callable[[Transaction], object], now: datetime, patching: bool = False

@@ -45,7 +45,7 @@ def _late_events(tx: Transaction, events: DataFrame, accounts: DataFrame) -> Dat
     positions = accounts.where(~F.col("is_new")).select("booking_id", "from_seq")
     behind = lookup(events, positions, "booking_id", how="inner").where("seq < from_seq").distinct()
     if SEEN in tx:
-        behind = behind.join(touched(tx[SEEN], events, "seq"), "seq", "left_anti")
+        behind = behind.join(touched(tx[SEEN], behind, "seq"), "seq", "left_anti")
     return behind.select(*events.columns, (F.col("from_seq") - 1).alias("behind_seq"))
 
 

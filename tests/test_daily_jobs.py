@@ -8,6 +8,7 @@ from plinth import open_tables
 from plinth.domain import start_of
 from plinth.notify import outbox
 from plinth.plans import nightly, publishing
+from plinth.sources.warehouse import PATCH_SETTING
 from tests.builders import (
     agreement,
     booking,
@@ -43,8 +44,12 @@ def ledger(tmp_path) -> str:
     )
 
 
-def test_a_close_that_stops_is_run_again_and_reminds_once(spark, ledger, tmp_path, monkeypatch):
-    root = str(tmp_path / "warehouse")
+@pytest.mark.parametrize("patching", [False, True])
+def test_a_close_that_stops_is_run_again_and_reminds_once(
+    spark, ledger, tmp_path, monkeypatch, patching
+):
+    spark, root = spark.newSession(), str(tmp_path / "warehouse")
+    spark.conf.set(PATCH_SETTING, patching)
 
     def remind_and_stop(tx):
         outbox.queue_reminders(tx)
