@@ -8,7 +8,7 @@ Results are exact wherever the cuts fall. If no key is hot, the plan is one plai
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import last_written
@@ -32,9 +32,9 @@ _SLICE = "_slice"
 class Timeline:
     """The rows of each ``key`` in rising ``order``, which must be unique within a key.
 
-    Building one counts ``rows`` and, if they are many, scans their key and order columns to place
-    the cuts. ``rows`` may be any cheap superset of the rows that are worked on later.
-    ``partition`` names the columns that identify a slice.
+    Keys must not be null. Building a timeline counts ``rows`` and, if they are many, scans their
+    key and order columns to place the cuts. ``rows`` may be any cheap superset of the rows that
+    are worked on later. ``partition`` names the columns that identify a slice.
     """
 
     def __init__(self, rows: DataFrame, key: Sequence[str], order: Sequence[str]):
@@ -49,7 +49,8 @@ class Timeline:
         if not self._most_cuts:
             return rows
         rows = self._with_cuts(rows).withColumns({"_at": self._position, "_passed": F.lit(0)})
-        # A binary search among the key's cuts, one projection per bit to stay in generated code.
+        # A binary search among the key's cuts. One projection per bit keeps it in whole-stage
+        # generated code, which reads the broadcast array in place instead of copying it per row.
         for bit in reversed(range(self._most_cuts.bit_length())):
             passed, further = F.col("_passed"), F.col("_passed") + 2**bit
             is_past = F.try_element_at("_cuts", further) < F.col("_at")
@@ -161,6 +162,11 @@ class Timeline:
         return materialize(per_slice.select(*self.partition, *within, packed), "carry")
 
 
-def _ordered_columns(sums, sum_frame, previous, previous_frame) -> dict[str, Column]:
+def _ordered_columns(
+    sums: Mapping[str, Column],
+    sum_frame: WindowSpec,
+    previous: Mapping[str, Column],
+    previous_frame: WindowSpec,
+) -> dict[str, Column]:
     columns = {n: F.coalesce(F.sum(value).over(sum_frame), F.lit(0)) for n, value in sums.items()}
     return columns | {n: F.last(value, True).over(previous_frame) for n, value in previous.items()}

@@ -18,8 +18,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # The JVM never compiles a longer method, and interpreting it is slower than not fusing steps.
-    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A job or a micro-batch runs dozens of plans, so what each costs to build and compile adds up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

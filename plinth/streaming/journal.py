@@ -86,9 +86,13 @@ def instalments_of(tables: Tables) -> DataFrame:
 
 def ledger_state(tables: Tables) -> DataFrame:
     """Each opened booking's statuses, totals, allocated money and number of open instalments."""
-    instalments = tables[INSTALMENTS].groupBy("booking_id").agg(
-        F.sum("allocated_amount").alias("allocated"),
-        F.count_if(F.col("status").isin(*Instalment.OPEN)).alias("still_open"),
+    instalments = (
+        tables[INSTALMENTS]
+        .groupBy("booking_id")
+        .agg(
+            F.sum("allocated_amount").alias("allocated"),
+            F.count_if(F.col("status").isin(*Instalment.OPEN)).alias("still_open"),
+        )
     )
     return (
         tables[ACCOUNTS]
