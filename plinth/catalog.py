@@ -23,7 +23,6 @@ REPORTS = _by_name(
     schedules.generate_schedules,
     allocation.schedule_open_balance,
     posting.complete_paid_bookings,
-    edits.detect_status_changes,
     replay.replay_booking_states,
     replay.replay_instalments,
     replay.replay_allocations,
@@ -91,7 +90,6 @@ JOBS = _by_name(
     schedules.open_new_bookings,
     schedules.overdue_sweep,
     allocation.allocate_fifo,
-    allocation.allocate_fifo_incremental,
     totals.refresh_total_paid,
     posting.create_agreements,
     posting.post_payments,

@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.catalog import JOBS, REPORTS, STREAMS
+from plinth.lifecycle.edits import status_changes
 from plinth.plans.publishing import register_live_views
 from plinth.session import build_session
 from plinth.sources import files
 from plinth.sources.csv_sheets import read_sheets
 from plinth.sources.schemas import SHEETS
-from plinth.sources.warehouse import Transaction, Warehouse
+from plinth.sources.warehouse import Transaction, Warehouse, open_tables
 
 # Options of ``run`` that only some reports and jobs take, by the name of their parameter.
 _OPTIONS = {
@@ -61,6 +62,12 @@ def _parser() -> argparse.ArgumentParser:
     sheets.add_argument("--output", help=_OUTPUT_HELP)
     sheets.set_defaults(action=_read_sheets)
 
+    changes = commands.add_parser("status-changes", help="compare the statuses of two snapshots")
+    changes.add_argument("old", help=_DATA_HELP)
+    changes.add_argument("new", help=_DATA_HELP)
+    changes.add_argument("--output", help=_OUTPUT_HELP)
+    changes.set_defaults(action=_status_changes)
+
     compact = commands.add_parser("compact", help="rewrite tables that have many small pieces")
     compact.add_argument("tables", nargs="+")
     compact.add_argument("--warehouse", required=True)
@@ -110,6 +117,11 @@ def _read_sheets(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(read_sheets(spark, args.folder, present), args.output)
 
 
+def _status_changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    old, new = open_tables(spark, args.old), open_tables(spark, args.new)
+    _deliver(status_changes(old, new), args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     def job(tx: Transaction) -> None:
         for name in args.tables:

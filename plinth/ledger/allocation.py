@@ -9,7 +9,7 @@ unallocated, and refunds undo nothing.
 """
 
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,9 +23,6 @@ from plinth.sources.warehouse import Source, Transaction, Warehouse, open_tables
 ALLOCATIONS = "payment_allocations"
 ALLOCATED_THROUGH = "allocated_payment_id"
 
-# Receipts recorded before this instant make up the first run of the two-run allocation.
-BACKLOG_END = datetime(2025, 1, 1, tzinfo=timezone.utc)
-
 
 def is_allocatable() -> Column:
     """Whether a receipt is to be spread over open instalments."""
@@ -165,26 +162,15 @@ def allocate_fifo(
     )
 
 
-def allocate_fifo_incremental(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    as_of: date = AS_OF,
-    backlog_end: datetime = BACKLOG_END,
-) -> DataFrame:
-    """Allocate the backlog, and then only the newer receipts on top of the stored result.
+def continue_allocation(warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
+    """Allocate the receipts that arrived since the last run, on top of the stored allocations.
 
-    The backlog ends with the last receipt recorded before ``backlog_end``. Returns the
-    allocations of the newer receipts, with what was open on the instalment before each.
+    Returns only the new rows, each with what was open on its instalment before it.
     """
-    warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    backlog = warehouse.snapshot()["payments"].where(F.col("created_at") < backlog_end)
-    cut = backlog.agg(F.max("payment_id")).first()[0]
-    if cut is not None:
-        warehouse.run(allocate_new_payments, cut, as_of=as_of)
+    reached = warehouse.snapshot().marks.get(ALLOCATED_THROUGH)
     allocations = warehouse.run(allocate_new_payments, as_of=as_of)[ALLOCATIONS]
-    if cut is not None:
-        allocations = allocations.where(F.col("payment_id") > cut)
+    if reached is not None:
+        allocations = allocations.where(F.col("payment_id") > reached)
     return allocations.select(
         "payment_id", "schedule_id", "booking_id", "open_before", "allocated_amount"
     )

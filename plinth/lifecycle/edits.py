@@ -10,7 +10,7 @@ from plinth.lifecycle.transitions import last_unit_writes, with_status_writes
 from plinth.operators.joins import lookup, touched, union_all
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
 
 EDIT_LOG = "status_edit_log"
 
@@ -22,10 +22,10 @@ _CANCELLATION = (
     (UNITS, "unit_id", "status", Unit.AVAILABLE),
 )
 
-# What staff can edit: the entity, its table, and the status column, which also names the event.
+# What staff can edit: the entity, its table and its status column.
 _EDITABLE = (
-    ("booking", "bookings", Event.BOOKING_STATUS),
-    ("agreement", "agreements", Event.AGREEMENT_STATUS),
+    ("booking", "bookings", "booking_status"),
+    ("agreement", "agreements", "agreement_status"),
 )
 
 
@@ -149,16 +149,3 @@ def cancellation_cascade(
     journal = open_tables(spark, data_dir)["ledger_events"]
     after = Warehouse(spark, data_dir, warehouse_dir).run(cancel_bookings, journal)
     return after["cancellation_log"]
-
-
-def detect_status_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """List the bookings and agreements whose last edit really differs from the stored status."""
-    tables = open_tables(spark, source)
-    journal = tables["ledger_events"]
-    edited = {
-        table: journal.where(F.col("kind") == status)
-        .groupBy("booking_id")
-        .agg(F.max_by("status", "seq").alias(status))
-        for _, table, status in _EDITABLE
-    }
-    return status_changes(tables, edited)

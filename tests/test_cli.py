@@ -5,7 +5,7 @@ import pytest
 from plinth import open_tables
 from plinth.catalog import JOBS, REPORTS, STREAMS
 from plinth.cli import main
-from tests.builders import payment, write_rows
+from tests.builders import agreement, booking, payment, write_rows, write_tables
 
 
 def test_list_describes_everything(capsys):
@@ -22,6 +22,21 @@ def test_a_report_can_read_what_a_job_committed(spark, messy_dir, tmp_path):
     assert {row.due_date for row in spark.read.parquet(output).collect()} == {None}
 
 
+def test_only_real_status_changes_are_listed(spark, tmp_path):
+    def snapshot(name, booking_statuses, agreement_status):
+        bookings = [booking(n, booking_status=status) for n, status in booking_statuses.items()]
+        agreements = [agreement(1, agreement_status)]
+        return write_tables(tmp_path / name, bookings=bookings, agreements=agreements)
+
+    old = snapshot("old", {1: "Holding", 2: None, 3: None, 4: "Holding"}, "Pending")
+    new = snapshot("new", {1: "Holding", 2: None, 3: "Cancelled", 5: "Holding"}, None)
+    main(["status-changes", old, new, "--output", str(tmp_path / "changes")], spark)
+    assert sorted(spark.read.parquet(str(tmp_path / "changes")).collect()) == [
+        ("agreement", 1, "Pending", None),
+        ("booking", 3, None, "Cancelled"),
+    ]
+
+
 def test_a_stream_uses_up_its_inbox_and_stops(spark, messy_dir, tmp_path):
     for number in (1, 2):
         write_rows(tmp_path / "inbox" / f"{number}.parquet", "payments", [payment(number, 1, 10)])

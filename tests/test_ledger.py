@@ -185,6 +185,18 @@ def test_posting_in_several_runs_equals_the_ledger_kept_by_hand(spark, messy, me
     }
 
 
+def test_allocation_goes_on_where_the_last_run_stopped(spark, examples):
+    warehouse = Warehouse(spark, examples)
+    warehouse.run(allocation.allocate_new_payments, 1)
+    added = allocation.continue_allocation(warehouse).where(F.col("booking_id") == IN_TWO_PARTS)
+    assert keyed(added, "schedule_id", "open_before", "allocated_amount") == {
+        102: (150, 150),
+        103: (300, 300),
+        104: (400, 50),
+    }
+    assert allocation.continue_allocation(warehouse).isEmpty()
+
+
 def test_creating_agreements_twice_makes_each_once(spark, examples, tmp_path):
     first = rows_of(posting.create_agreements(spark, examples, str(tmp_path)).orderBy("booking_id"))
     again = rows_of(posting.create_agreements(spark, examples, str(tmp_path)).orderBy("booking_id"))
