@@ -240,7 +240,7 @@ class Transaction(Snapshot):
 class Warehouse:
     """A folder of committed tables.
 
-    ``data_dir`` is the input, an export folder or another warehouse, and is never written to.
+    ``data_dir`` is an export folder, or another warehouse to branch from, and is never written to.
     Without a ``root``, a fresh folder under the checkpoint folder is used.
     """
 
@@ -275,16 +275,16 @@ class Warehouse:
         return after
 
     def _at(self, version: int) -> Snapshot:
-        given = _open_folder(self.spark, self._data_dir)
         if version == 0:
-            return given
+            return _open_folder(self.spark, self._data_dir)
+        exports = _exports_in(self.spark, self._data_dir)
         own = _read_commit(self.spark, self.root, version)
         changed = {
             name: layout
             for name, layout in own._layouts.items()
             if any(at.startswith(f"{self.root}/{name}/") for at in layout.parts + layout.patches)
         }
-        return Snapshot(self.spark, own._layouts | given._layouts | changed, own.marks)
+        return Snapshot(self.spark, own._layouts | exports | changed, own.marks)
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -293,17 +293,19 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
 
 
 def _open_folder(spark: SparkSession, folder: str) -> Snapshot:
-    folder = files.qualified(spark, folder)
     version = _last_version(spark, folder)
     if version:
         return _read_commit(spark, folder, version)
-    exported = files.names_in(spark, folder)
-    layouts = {
+    return Snapshot(spark, _exports_in(spark, folder), {})
+
+
+def _exports_in(spark: SparkSession, folder: str) -> dict[str, _Layout]:
+    folder, exported = files.qualified(spark, folder), files.names_in(spark, folder)
+    return {
         name: _Layout(table.schema, (f"{folder}/{name}.parquet",))
         for name, table in TABLES.items()
         if f"{name}.parquet" in exported
     }
-    return Snapshot(spark, layouts, {})
 
 
 def _commit_path(root: str, version: int) -> str:

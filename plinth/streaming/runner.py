@@ -48,9 +48,11 @@ class StreamJob:
         It polls at the interval ``every``, such as ``"1 minute"``. Without one it stops when the
         inbox is used up. Files are taken oldest first, at most ``max_files`` to a batch.
         """
-        mark = f"stream/{self.name}"
 
         def apply(tx: Transaction, batch: DataFrame, number: int) -> None:
+            # Batch numbers count within one checkpoint, which the query's id stands for.
+            query_id = tx.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            mark = f"stream/{self.name}/{query_id}"
             if number > tx.marks.get(mark, -1):
                 tx.marks[mark] = number
                 self.step(tx, tx.stage(batch) if self.staged else batch)

@@ -20,6 +20,7 @@ from tests.builders import (
     entry,
     event,
     keyed,
+    payment,
     project,
     rows_of,
     unit,
@@ -84,6 +85,15 @@ def test_a_batch_counts_once_whether_it_fails_before_or_after_its_commit(
     assert_same_rows(feed.deliver(second)[ALLOCATIONS].select(expected.column_names), expected)
 
 
+def test_a_stream_on_a_branched_warehouse_skips_none_of_its_own_batches(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", bookings=[booking(1)])
+    trunk = Feed(spark, seed, tmp_path / "trunk", receipts.BALANCES)
+    trunk.deliver([payment(1, 1, 10)])
+    branch = Feed(spark, trunk.warehouse.root, tmp_path / "branch", receipts.BALANCES)
+    balances = branch.deliver([payment(2, 1, 5)])[receipts.BOOKING_BALANCES]
+    assert keyed(balances, "booking_id", "paid_amount") == {1: 15}
+
+
 def test_revenue_is_current_after_each_batch(spark, messy, messy_dir, tmp_path):
     feed, expected = Feed(spark, messy_dir, tmp_path, receipts.REVENUE), Counter()
     for batch in (messy["payments"][:300], messy["payments"][300:]):
