@@ -7,6 +7,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plinth.session import shuffle_partitions
+
 _MAX_ID = 2**63 - 1
 
 
@@ -16,7 +18,7 @@ def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
     The rows are numbered in one range of ``order`` per shuffle partition, and each range starts
     where those before it end. ``rows`` are read three times, so pass a stored table.
     """
-    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = shuffle_partitions(rows.sparkSession)
     bounds = rows.approxQuantile(order, [i / ranges for i in range(ranges)], 0.25 / ranges)
     splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
     ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)

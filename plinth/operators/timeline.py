@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import last_written
+from plinth.session import shuffle_partitions
 from plinth.sources.scratch import materialize
 
 # A key is hot if it has more rows than an average shuffle partition, and than this floor, below
@@ -108,9 +109,9 @@ class Timeline:
 
     def _place_cuts(self, rows: DataFrame) -> tuple[DataFrame | None, int]:
         """One row per hot key with its sorted cut positions, and the most cuts that a key has."""
-        settings, row_count = rows.sparkSession.conf, rows.count()
-        average = row_count // int(settings.get("spark.sql.shuffle.partitions"))
-        hot_rows = int(settings.get(HOT_ROWS_SETTING, None) or max(average, HOT_ROWS_FLOOR))
+        spark, row_count = rows.sparkSession, rows.count()
+        average = row_count // shuffle_partitions(spark)
+        hot_rows = int(spark.conf.get(HOT_ROWS_SETTING, None) or max(average, HOT_ROWS_FLOOR))
         if row_count <= hot_rows:
             return None, 0
 

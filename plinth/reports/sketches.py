@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.session import shuffle_partitions
 from plinth.sources.warehouse import Source, open_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
@@ -41,6 +42,8 @@ def approx_receipt_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     return (
         open_tables(spark, source)["payments"]
         .where("amount > 0")
+        # One task merges a summary from every scanning task, so their number must stay bounded.
+        .coalesce(shuffle_partitions(spark))
         .rollup("project_id")
         .agg(
             F.count("*").alias("receipt_count"),

@@ -9,12 +9,16 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from plinth.sources.schemas import Table
 from plinth.sources.warehouse import Transaction, Warehouse
 
+# Spark opens a state store per shuffle partition. An aggregate that is handed over whole has few
+# rows, however wide the cluster's shuffles are.
+_STATE_PARTITIONS = 2
+
 
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc)
@@ -60,18 +64,22 @@ class StreamJob:
         def commit(batch: DataFrame, number: int) -> None:
             warehouse.commit(lambda tx: apply(tx, batch, number), clock(), patching=True)
 
-        reader = warehouse.spark.readStream.schema(self.reads.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
-        rows = reader.parquet(inbox)
-        writer = (
-            self.aggregate(rows).writeStream.outputMode("complete")
-            if self.aggregate
-            else rows.writeStream
-        )
         return (
-            writer.foreachBatch(commit)
+            self._writer(warehouse.spark, inbox, max_files)
+            .foreachBatch(commit)
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{self.name}")
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
             .start()
         )
+
+    def _writer(self, spark: SparkSession, inbox: str, max_files: int | None) -> DataStreamWriter:
+        if self.aggregate:
+            spark = spark.newSession()
+            spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
+        reader = spark.readStream.schema(self.reads.schema)
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        rows = reader.parquet(inbox)
+        if self.aggregate:
+            return self.aggregate(rows).writeStream.outputMode("complete")
+        return rows.writeStream
