@@ -39,8 +39,8 @@ Source = str | Tables
 # Session setting: if true, batch jobs too write only changed values rather than whole tables.
 PATCH_SETTING = "spark.plinth.patchUpdates"
 
-# A table with this many patches is rewritten by its next update, to bound the work of reading it.
-MAX_PATCHES = 64
+# Parts and patches are merged when a table has this many, so that a stream can run for years.
+MAX_PIECES = 64
 
 _PATCH_NUMBER = "patch_number"
 _LOG = logging.getLogger(__name__)
@@ -176,7 +176,7 @@ class Transaction(Snapshot):
         """Apply ``changes`` to stored rows, matched by ``key`` or else by their first column."""
         layout = self._layouts[name]
         key = tuple(key or layout.schema.names[:1])
-        if not self.patching or len(layout.patches) >= MAX_PATCHES:
+        if not self.patching or len(layout.patches) >= MAX_PIECES:
             self.replace(name, apply_changes(self[name], changes, key))
             return
         typed = changes.to(StructType([layout.schema[c] for c in changes.columns]).toNullable())
@@ -213,7 +213,10 @@ class Transaction(Snapshot):
 
     def _add_part(self, name: str, schema: StructType, part: str | DataFrame) -> None:
         layout = self._layouts.get(name, _Layout(schema, ()))
-        self._layouts[name] = replace(layout, parts=(*layout.parts, part))
+        parts = layout.parts
+        if len(parts) >= MAX_PIECES:
+            parts = (parts[0], self._read(layout.schema, parts[1:]))
+        self._layouts[name] = replace(layout, parts=(*parts, part))
 
     def _write_pending(self) -> Snapshot:
         writes = []

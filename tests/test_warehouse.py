@@ -79,7 +79,7 @@ def test_defaults_fill_omitted_columns_but_not_nulls(warehouse):
 
 
 def test_patches_read_as_updates_until_they_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_PIECES", 2)
 
     def patch(unit_id, status):
         return warehouse.commit(lambda tx: set_status(tx, unit_id, status), start_of(AS_OF), True)
@@ -94,6 +94,16 @@ def test_patches_read_as_updates_until_they_are_compacted(spark, warehouse, monk
     assert statuses({"units": plain}) == {1: "Sold", 2: "Available"}
 
 
+def test_many_appends_are_merged_without_rewriting_the_export(warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "MAX_PIECES", 3)
+    for number in range(3, 8):
+        added = warehouse.spark.range(number, number + 1).toDF("unit_id")
+        after = warehouse.run(lambda tx, rows: tx.append("units", rows), added)
+    assert statuses(after) == {1: "Hold", 2: "Hold"} | dict.fromkeys(range(3, 8), "Available")
+    export, *appended = after.folders("units")
+    assert export.endswith("seed/units.parquet") and len(appended) == 2
+
+
 def test_staged_tables_last_only_until_the_commit(spark, warehouse):
     staged = []
 
