@@ -23,13 +23,14 @@ checked AS (
         WHEN length(booking_code) > 50 OR booking_price IS NULL OR agreement_threshold_amount IS NULL
             THEN 'Value too large'
         WHEN booking_code IN (SELECT booking_code FROM bookings) THEN 'Duplicate booking code'
-    END AS own_error
+    END AS own_error,
+    coalesce(greatest((SELECT max(booking_id) FROM bookings), (SELECT max(booking_id) FROM agreements),
+                      (SELECT max(booking_id) FROM payment_schedules),
+                      (SELECT max(booking_id) FROM payments)), 0) AS highest_id
     FROM typed t
 )
 SELECT *,
-       seq - min(seq) OVER () + 1 + greatest(
-           0, (SELECT max(booking_id) FROM bookings), (SELECT max(booking_id) FROM agreements),
-           (SELECT max(booking_id) FROM payment_schedules), (SELECT max(booking_id) FROM payments)) AS booking_id,
+       ${rising_id(seq, highest_id)} AS booking_id,
        coalesce(own_error,
                 CASE WHEN seq > min(seq) FILTER (own_error IS NULL AND plan_error IS NULL)
                                 OVER (PARTITION BY booking_code) THEN 'Duplicate booking code' END,

@@ -24,10 +24,11 @@ checked AS (
         WHEN amount <> basic_amount + gst_amount THEN 'Amount mismatch'
         WHEN payment_type NOT IN ('Self Transfer', 'Loan') THEN 'Invalid payment type'
         WHEN receipt_no IN (SELECT receipt_no FROM payments) THEN 'Duplicate receipt'
-    END AS own_error
+    END AS own_error,
+    (SELECT coalesce(max(payment_id), 0) FROM payments) AS highest_id
     FROM typed
 )
-SELECT *, seq - min(seq) OVER () + (SELECT coalesce(max(payment_id), 0) + 1 FROM payments) AS payment_id,
+SELECT *, ${rising_id(seq, highest_id)} AS payment_id,
        coalesce(own_error, CASE WHEN seq > min(seq) FILTER (own_error IS NULL) OVER (PARTITION BY receipt_no)
                                 THEN 'Duplicate receipt' END) AS error
 FROM checked
