@@ -35,6 +35,7 @@ REPORTS = _by_name(
     constraints.check_unique_keys,
     constraints.check_foreign_keys,
     constraints.check_schedule_pair,
+    constraints.check_directed_credit,
     constraints.check_status_consistency,
     duplicates.double_booked_units,
     duplicates.suspected_duplicate_payments,
@@ -115,6 +116,7 @@ STREAMS = {
         entries.INTAKE,
         entries.LIVE_LEDGER,
         journal.LEDGER,
+        journal.STATUS_EDITS,
         receipts.ALLOCATIONS,
         receipts.REVENUE,
         receipts.BALANCES,

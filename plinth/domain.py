@@ -64,6 +64,7 @@ class Instalment:
     OVERDUE = "Overdue"
     CANCELLED = "Cancelled"
     OPEN = (PENDING, PARTIALLY_PAID)
+    UNPAID = (*OPEN, OVERDUE)
     ALL = (PENDING, PARTIALLY_PAID, PAID, OVERDUE, CANCELLED)
 
 

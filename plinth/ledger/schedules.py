@@ -80,7 +80,9 @@ def _split_price(price: Column, steps: Column) -> Column:
 
 def planned_instalments(planned: DataFrame, *carried: str) -> DataFrame:
     """One undated, Pending instalment per step of each row's ``plan``."""
-    return planned.select("booking_id", *carried, F.inline("plan")).select(
+    # Before a plain ``inline``, Spark would work out each plan twice more to filter on it.
+    steps = planned.select("booking_id", *carried, F.inline_outer("plan"))
+    return steps.where(F.col("instalment_no").isNotNull()).select(
         "booking_id",
         "instalment_no",
         "milestone_name",

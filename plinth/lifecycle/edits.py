@@ -76,6 +76,20 @@ def merge_edits(tx: Transaction, journal: DataFrame) -> None:
     )
 
 
+def edited_bookings(tables: Tables) -> DataFrame:
+    """Each booking with its three statuses and the number of its cancelled instalments."""
+    cancelled = tables["payment_schedules"].where(F.col("status") == Instalment.CANCELLED)
+    counts = cancelled.groupBy("booking_id").count()
+    bookings = tables["bookings"].join(counts, "booking_id", "left")
+    return with_related_statuses(bookings, tables).select(
+        "booking_id",
+        "booking_status",
+        "agreement_status",
+        "unit_status",
+        F.coalesce("count", F.lit(0)).cast("int").alias("cancelled_instalments"),
+    )
+
+
 def requested_cancellations(tables: Tables, journal: DataFrame) -> DataFrame:
     """The uncancelled bookings that staff cancelled, directly or through a stored agreement."""
     requests = journal.where(F.col("status") == Booking.CANCELLED).select("booking_id", "kind")
@@ -130,16 +144,7 @@ def apply_status_edits(
     cancels every instalment for good. Returns each booking's final statuses.
     """
     journal = open_tables(spark, data_dir)["ledger_events"]
-    after = Warehouse(spark, data_dir, warehouse_dir).run(merge_edits, journal)
-    cancelled = after["payment_schedules"].where(F.col("status") == Instalment.CANCELLED)
-    bookings = after["bookings"].join(cancelled.groupBy("booking_id").count(), "booking_id", "left")
-    return with_related_statuses(bookings, after).select(
-        "booking_id",
-        "booking_status",
-        "agreement_status",
-        "unit_status",
-        F.coalesce("count", F.lit(0)).cast("int").alias("cancelled_instalments"),
-    )
+    return edited_bookings(Warehouse(spark, data_dir, warehouse_dir).run(merge_edits, journal))
 
 
 def cancellation_cascade(

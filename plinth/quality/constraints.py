@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Agreement, Booking, Instalment, Unit
 from plinth.functions.cells import leading_number, read_date, read_number
 from plinth.functions.columns import differs, each_failure
-from plinth.functions.money import TOTAL
+from plinth.functions.money import TOTAL, total
 from plinth.functions.text import is_blank
 from plinth.intake.entries import AMOUNTS
 from plinth.intake.sheets import entries_of
@@ -146,6 +146,28 @@ def check_schedule_pair(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def check_directed_credit(spark: SparkSession, source: Source) -> DataFrame:
+    """Find unpaid instalments that have money directed at them, which posting never credits.
+
+    Where it has ``covered`` the whole instalment, the buyer is being chased for what they paid.
+    """
+    tables = open_tables(spark, source)
+    directed = (
+        tables["payments"]
+        .where(F.col("schedule_id").isNotNull())
+        .groupBy("schedule_id", "booking_id")
+        .agg(total("amount").alias("directed_amount"))
+        .where("directed_amount > 0")
+    )
+    return (
+        tables["payment_schedules"]
+        .where(F.col("status").isin(*Instalment.UNPAID))
+        .select("schedule_id", "booking_id", "status", "due_amount")
+        .join(directed, ["schedule_id", "booking_id"])
+        .withColumn("covered", F.col("directed_amount") >= F.col("due_amount"))
+    )
+
+
 def check_status_consistency(spark: SparkSession, source: Source) -> DataFrame:
     """Find bookings whose status disagrees with their unit, agreement, instalments or receipts."""
     tables = open_tables(spark, source)

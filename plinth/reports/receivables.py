@@ -23,9 +23,7 @@ DEBTORS_PER_PROJECT = 10
 def receivables_ageing(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
     """Sum each project's unpaid instalments by how long they are past due."""
     tables = open_tables(spark, source)
-    owed = tables["payment_schedules"].where(
-        F.col("status").isin(*Instalment.OPEN, Instalment.OVERDUE)
-    )
+    owed = tables["payment_schedules"].where(F.col("status").isin(*Instalment.UNPAID))
     live = tables["bookings"].where(differs("booking_status", Booking.CANCELLED))
     bucket = F.when(F.col("due_date").isNull(), "undated")
     for name, days in AGEING_BUCKETS.items():

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import Instalment
 from plinth.functions.money import or_zero
+from plinth.lifecycle.edits import merge_edits
 from plinth.lifecycle.replay import INSTALMENT_COLUMNS, Replay, opened_accounts, opening_instalments
 from plinth.operators.joins import lookup, touched
 from plinth.sources.schemas import JOURNAL
@@ -110,3 +111,6 @@ def ledger_state(tables: Tables) -> DataFrame:
 
 
 LEDGER = StreamJob("ledger", JOURNAL, apply_events, staged=True)
+
+# The journal also holds edits to stored bookings, which the replay above leaves alone.
+STATUS_EDITS = StreamJob("status_edits", JOURNAL, merge_edits)

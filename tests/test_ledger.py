@@ -97,8 +97,7 @@ def test_new_agreements_carry_their_unit_number(posted):
 
 def test_overdue_instalments_can_be_made_eligible(spark, examples):
     tables = open_tables(spark, examples)
-    statuses = (*Instalment.OPEN, Instalment.OVERDUE)
-    balances = allocation.open_balances(tables["payment_schedules"], statuses=statuses)
+    balances = allocation.open_balances(tables["payment_schedules"], statuses=Instalment.UNPAID)
     rows = allocation.allocate(tables["payments"], balances).where("payment_id = 4")
     assert keyed(rows, "instalment_no", "allocated_amount") == {1: 100, 2: 50}
 

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from plinth import Warehouse
 from plinth.intake.sheets import accepted, form_log, outcome_table
 from plinth.ledger.allocation import ALLOCATIONS
+from plinth.lifecycle.edits import edited_bookings
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
 from plinth.statements import statement
 from plinth.streaming import entries, journal, receipts
@@ -143,6 +144,12 @@ def test_the_journal_stream_skips_repeats_and_sets_late_events_aside(
     assert keyed(after[journal.LATE_EVENTS], "seq", "amount") == {straggler["seq"]: 5}
 
 
+def test_streamed_edits_equal_edits_applied_at_once(spark, messy, messy_dir, tmp_path):
+    first, second = in_ranges(messy["ledger_events"], "seq", 2)
+    after = Feed(spark, messy_dir, tmp_path, journal.STATUS_EDITS).deliver(first, second + first)
+    assert_same_rows(edited_bookings(after), run_sql(messy_dir, statement("apply_status_edits")))
+
+
 def test_the_live_system_equals_entering_one_row_at_a_time(spark, messy, messy_dir, tmp_path):
     feed = Feed(spark, messy_dir, tmp_path, entries.LIVE_LEDGER)
     after = feed.deliver(*in_ranges(messy["submissions"], "seq", 2))
