@@ -1,6 +1,6 @@
 """What the booking models share: the held-out split, the features' encoding, and saving."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -42,7 +42,7 @@ def fit_and_score(
     tx: Transaction,
     name: str,
     estimator: Estimator,
-    features: Mapping[str, Column],
+    features: Iterable[str],
     training: DataFrame,
     scored: DataFrame,
 ) -> DataFrame:
