@@ -178,7 +178,7 @@ def _store_order(blocks: DataFrame, model: LanguageModel, n: int) -> DataFrame:
         if n > 1:
             lower = np.zeros((n - 1 + _LOWER_ORDER_COUNTS, 2 * len(hashes)), np.int64)
             suffixes, contexts = np.hsplit(lower, 2)
-            suffixes[: n - 1], suffixes[n - 1] = tally[1:n], 1
+            suffixes[: n - 1], suffixes[n - 1] = tally[1:n], np.sign(tally[n])
             contexts[: n - 1], contexts[n:] = tally[: n - 1], _as_extensions(tally[n])
             yield from _counter(model, n - 1).blocks(lower)
 
