@@ -1,10 +1,10 @@
 """Language identification by compression.
 
 Each language is a Zstandard dictionary of raw sample text. A document belongs to the language whose
-dictionary compresses it best, and is rejected if another does nearly as well.
+dictionary compresses it best, and is rejected if another does nearly as well. Case is ignored.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import regex
 import zstandard
@@ -49,12 +49,12 @@ def fit_dictionaries(
     contents = (
         choose(passages.distinct(), "passage")
         .groupBy("lang")
-        .agg(F.array_join(in_turn, " ").cast("binary"))
+        .agg(F.array_join(in_turn, " "))
         .take(max_languages + 1)
     )
     if len(contents) > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages")
-    return {lang: bytes(content) for lang, content in contents}
+    return {lang: content.lower().encode() for lang, content in contents}
 
 
 def identify_languages(
@@ -81,15 +81,15 @@ def drop_unidentified(
 
 
 def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: float) -> Column:
-    def identify(texts: list[bytes]) -> list[tuple[str, float, bool]]:
-        lettered = [bool(regex.search(_LETTER, text.decode(errors="replace"))) for text in texts]
+    def identify(texts: list[bytes]) -> Iterator[tuple[str, float, bool]]:
+        lowered = (text.decode(errors="replace").lower() for text in texts)
+        texts = [text.encode() if regex.search(_LETTER, text) else b"" for text in lowered]
         sizes = [[] for _ in texts]
         for lang, content in dictionaries.items():
             compressor = _compressor(content)
-            for text, has_letter, found in zip(texts, lettered, sizes):
-                if has_letter:
-                    found.append((_compressed_size(compressor, text), lang))
-        return [_choose(sorted(found), len(text), min_margin) for text, found in zip(texts, sizes)]
+            for text, found in zip(texts, sizes):
+                found.append((_compressed_size(compressor, text), lang))
+        return (_choose(sorted(found), len(text), min_margin) for text, found in zip(texts, sizes))
 
     return map_texts(docs, identify, "struct<lang_pred: string, score: double, rejected: boolean>")
 
@@ -112,7 +112,7 @@ def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
 
 
 def _choose(sizes: list[tuple[int, str]], plain: int, min_margin: float) -> tuple[str, float, bool]:
-    if not sizes:
+    if not sizes or not plain:
         return UNDETERMINED, 0.0, True
     best, lang = sizes[0]
     margin = max(1 - best / (sizes[1][0] if len(sizes) > 1 else plain), 0.0)

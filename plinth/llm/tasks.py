@@ -42,7 +42,7 @@ def map_batches(
     return rows.mapInArrow(run, schema)
 
 
-def map_texts(docs: DataFrame, function: Callable[[list[bytes]], list], kind: str) -> Column:
+def map_texts(docs: DataFrame, function: Callable[[list[bytes]], Iterable], kind: str) -> Column:
     """A column of type ``kind``: what ``function`` makes of each text. Null is passed as empty."""
     _ship_package(docs.sparkSession)
     arrow_type = to_arrow_type(DataType.fromDDL(kind))
