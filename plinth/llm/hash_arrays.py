@@ -13,7 +13,7 @@ from pyarrow import fs
 from pyspark import SparkFiles
 from xxhash import xxh3_128_hexdigest
 
-from plinth.llm.hashing import sequence_hashes
+from plinth.llm.hashing import group_equal, sequence_hashes
 from plinth.llm.tasks import run_starts
 
 
@@ -28,9 +28,9 @@ class Shard(NamedTuple):
         """The bits of an entry that name its column."""
         return np.uint64((1 << self.counts.shape[1].bit_length()) - 1)
 
-    def all_counts(self) -> np.ndarray:
-        """The counts of every entry."""
-        return self.counts[:, self.entries & self.column_mask]
+    def first_counts(self) -> np.ndarray:
+        """The first count of every entry."""
+        return self.counts[0, self.entries & self.column_mask]
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,12 @@ class HashArrays:
 
     def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store a shard whole or not at all. A task that is run again writes the same bytes."""
-        _, first, column = np.unique(sequence_hashes(counts), return_index=True, return_inverse=True)
-        stored = Shard(hashes << np.uint64(self.shard_bits), counts[:, first])
+        digests = sequence_hashes(counts)
+        distinct = np.sort(np.unique_counts(digests).values)
+        column = np.searchsorted(distinct, digests)
+        example = np.empty(len(distinct), np.int64)
+        example[column] = np.arange(len(column))
+        stored = Shard(hashes << np.uint64(self.shard_bits), counts[:, example])
         entries = np.sort(stored.entries & ~stored.column_mask | column.astype(np.uint64))
 
         system, path = _locate(self._path(shard))
@@ -73,17 +77,18 @@ class HashArrays:
 
     def lookup(self, hashes: np.ndarray) -> np.ndarray:
         """One column of counts for each of ``hashes``; zeros for those that are not stored."""
-        found = np.zeros((self.width, len(hashes)), np.int64)
-        order = np.argsort(hashes)
-        hashes = hashes[order]
-        for number, span in self.spans(hashes):
+        distinct, order, starts = group_equal(hashes)
+        found = np.zeros((self.width, len(distinct)), np.int64)
+        for number, span in self.spans(distinct):
             entries, counts = shard = self.read(number)
             if len(entries):
-                wanted = hashes[span] << np.uint64(self.shard_bits) & ~shard.column_mask
+                wanted = distinct[span] << np.uint64(self.shard_bits) & ~shard.column_mask
                 column = entries.take(np.searchsorted(entries, wanted), mode="clip") ^ wanted
                 hit = column <= shard.column_mask
-                found[:, order[span][hit]] = counts[:, column[hit]]
-        return found
+                found[:, span] = counts.take(column.view(np.int64), axis=1, mode="clip") * hit
+        place = np.empty_like(order)
+        place[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+        return found.take(place, axis=1)
 
     def _path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard:06d}"
@@ -99,7 +104,8 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 def _mapped(path: str) -> np.ndarray:
     system, local = _locate(path)
     if not isinstance(system, fs.LocalFileSystem):
-        remote, local = local, os.path.join(SparkFiles.getRootDirectory(), xxh3_128_hexdigest(path.encode()))
+        remote = local
+        local = os.path.join(SparkFiles.getRootDirectory(), xxh3_128_hexdigest(path.encode()))
         if not os.path.exists(local):
             draft = f"{local}.{uuid.uuid4().hex}.draft"
             fs.copy_files(remote, draft, source_filesystem=system)

@@ -1,19 +1,40 @@
-"""64-bit hashes of words and of word sequences, for use inside tasks."""
+"""64-bit hashes of words and of word sequences, for whole batches of texts inside a task."""
 
 from collections.abc import Iterable
 
 import numpy as np
-from xxhash import xxh3_64_intdigest
+
+from plinth.llm.tasks import positions_within, run_starts
 
 # The increment and the multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each run of bytes between ASCII white space, and how many each text has."""
+    content = b" ".join([b"", *texts, b" " * 8])
+    data = np.frombuffer(content, np.uint8)
+    blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    starts, stops = np.flatnonzero(blank[1:] != blank[:-1]).reshape(-1, 2).T + 1
+    eight_bytes_at = np.ndarray(len(content) - 7, "<u8", content, strides=1)
+
+    def chunk_hashes(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        chunks = eight_bytes_at[at] & _FIRST_BYTES.take(left, mode="clip")
+        return sequence_hashes([chunks + left.view(np.uint64) * _INCREMENT])
+
+    # A word's hash is the sum over its chunks of eight bytes, each salted with the bytes left.
+    hashes = chunk_hashes(starts, stops - starts)
+    longer = np.flatnonzero(stops - starts > 8)
+    further = (stops[longer] - starts[longer] - 1) // 8
+    word = np.repeat(longer, further)
+    at = starts[word] + 8 * (positions_within(further) + 1)
+    np.add.at(hashes, word, chunk_hashes(at, stops[word] - at))
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """One hash for each run of bytes between ASCII white space."""
-    words = text.split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+    text_bounds = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    return hashes, np.diff(np.searchsorted(starts, text_bounds))
 
 
 def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
@@ -26,3 +47,27 @@ def sequence_hashes(columns: Iterable[np.ndarray]) -> np.ndarray:
             state *= multiplier
         state ^= state >> np.uint64(32)
     return state
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The unsigned ``keys`` in rising order, and where each came from.
+
+    Sorting their high bits with the position packed below is three times as fast as ``argsort``,
+    which then has only the rare ties left to settle.
+    """
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    packed = keys & ~low | np.arange(len(keys), dtype=np.uint64)
+    packed.sort()
+    order = (packed & low).view(np.int64)
+    keys = keys.take(order)
+    if (keys[1:] < keys[:-1]).any():
+        settled = np.argsort(keys, kind="stable")
+        keys, order = keys.take(settled), order.take(settled)
+    return keys, order
+
+
+def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct ``hashes``, the order that sorts all of them, and where each run starts."""
+    hashes, order = sort_with_order(hashes)
+    starts = run_starts(hashes)
+    return hashes.take(starts), order, starts

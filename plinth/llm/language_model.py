@@ -10,6 +10,7 @@ Repeated rows count as often as they occur, and columns other than ``doc_id`` an
 import json
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from plinth.llm.expressions import texts_of
 from plinth.llm.hash_arrays import HashArrays
-from plinth.llm.hashing import sequence_hashes, word_hashes
+from plinth.llm.hashing import word_hashes
 from plinth.llm.ngram_counts import BLOCKS, NgramCounter
 from plinth.llm.tasks import Batches, map_batches, slices
 from plinth.sources import files
@@ -26,12 +27,12 @@ from plinth.sources.scratch import new_folder
 
 # A word that is not in the vocabulary has id 0.
 _START_ID, _FIRST_WORD_ID = 1, 2
-_END_HASH = np.zeros(1, np.uint64)
+_END_HASH = 0
 # Below the highest order, an n-gram has its own count and four about the n-grams that extend it:
 # their total count, and how many of them have a count of 1, of 2, and of more.
 _LOWER_ORDER_COUNTS = 5
 _FALLBACK_DISCOUNTS = [0.5, 1.0, 1.5]
-_WORDS_AT_ONCE = 1 << 20
+_SLICES_PER_WORD_COUNT = 8
 _MANIFEST = "model.json"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -55,14 +56,15 @@ class LanguageModel:
         return cls(**manifest | {"folder": files.qualified(spark, folder)})
 
     @property
-    def vocabulary(self) -> HashArrays:
-        """The count and the id of each token."""
-        return HashArrays(f"{self.folder}/vocabulary", self.shard_bits, 2)
+    def vocabulary(self) -> NgramCounter:
+        """By the hash of each token, its count and its id."""
+        return NgramCounter(HashArrays(f"{self.folder}/vocabulary", self.shard_bits, 2), 1, 1)
 
-    def ngrams(self, n: int) -> HashArrays:
+    def ngrams(self, n: int) -> NgramCounter:
         """Occurrences at the highest order; below it, the number of distinct words before."""
         width = 1 if n == self.order else _LOWER_ORDER_COUNTS
-        return HashArrays(f"{self.folder}/{n}-grams", self.shard_bits, width)
+        arrays = HashArrays(f"{self.folder}/{n}-grams", self.shard_bits, width)
+        return NgramCounter(arrays, n, width)
 
 
 def train_language_model(
@@ -99,7 +101,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "text"):
             tokens, lengths = _tokenise(part["text"])
-            counts, ids = model.vocabulary.lookup(sequence_hashes([tokens]))
+            counts, ids = model.vocabulary.lookup([tokens])
             per_token = (
                 np.sign(counts),
                 np.log10((counts + 1) / (model.tokens + model.distinct_tokens + 1)),
@@ -114,8 +116,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the tokens of all ``texts``, and how many each has."""
-    tokens = [np.append(word_hashes(text.lower()), _END_HASH) for text in texts.to_pylist()]
-    return np.concatenate(tokens), np.array(list(map(len, tokens)))
+    hashes, counts = word_hashes([text.lower() for text in texts.to_pylist()])
+    return np.insert(hashes.view(np.int64), np.cumsum(counts), _END_HASH), counts + 1
 
 
 def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -127,23 +129,18 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 
 
 def _count_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    counter = NgramCounter(model.vocabulary, n=1, width=1)
+    counter = model.vocabulary
 
     def count(batches: Batches) -> Iterator[tuple]:
-        tally = np.zeros((2, 0), np.int64)
-        for part in slices(batches, "text"):
-            found = np.unique_counts(_tokenise(part["text"])[0].view(np.int64))
-            _, tally = counter.summed(np.hstack([tally, found]))
-            if tally.shape[1] >= _WORDS_AT_ONCE:
-                yield from counter.blocks(tally)
-                tally = tally[:, :0]
-        yield from counter.blocks(tally)
+        tallies = (np.unique_counts(_tokenise(part["text"])[0]) for part in slices(batches, "text"))
+        while several := list(islice(tallies, _SLICES_PER_WORD_COUNT)):
+            yield from counter.blocks(np.hstack(several))
 
     def number(shard: int, hashes: np.ndarray, tally: np.ndarray) -> tuple:
         # Frequent words get small ids, which is what makes blocks of n-grams compress well.
         ranks = np.argsort(np.argsort(-tally[1], kind="stable"))
         ids = _FIRST_WORD_ID + (ranks << model.shard_bits) + shard
-        model.vocabulary.write(shard, hashes, np.vstack([tally[1], ids]))
+        counter.arrays.write(shard, hashes, np.vstack([tally[1], ids]))
         return ()
 
     return counter.reduce(map_batches(texts, count, BLOCKS), number)
@@ -155,10 +152,10 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
     def count(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "text"):
             tokens, lengths = _tokenise(part["text"])
-            _, ids = model.vocabulary.lookup(sequence_hashes([tokens]))
+            _, ids = model.vocabulary.lookup([tokens])
             stream, places = _padded(ids, lengths, model.order)
             words = [stream[places - back] for back in reversed(range(model.order))]
-            yield from _counter(model, model.order).blocks(np.vstack([*words, np.ones_like(ids)]))
+            yield from model.ngrams(model.order).blocks(np.vstack([*words, np.ones_like(ids)]))
 
     blocks = map_batches(texts, count, BLOCKS)
     for n in range(model.order, 0, -1):
@@ -166,23 +163,19 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
     return blocks
 
 
-def _counter(model: LanguageModel, n: int) -> NgramCounter:
-    return NgramCounter(model.ngrams(n), n, model.ngrams(n).width)
-
-
 def _store_order(blocks: DataFrame, model: LanguageModel, n: int) -> DataFrame:
     """Write the n-grams of ``blocks``, and return the blocks of the order below."""
 
     def store(shard: int, hashes: np.ndarray, tally: np.ndarray) -> Iterator[tuple]:
-        model.ngrams(n).write(shard, hashes, tally[n:])
+        model.ngrams(n).arrays.write(shard, hashes, tally[n:])
         if n > 1:
-            lower = np.zeros((n - 1 + _LOWER_ORDER_COUNTS, 2 * len(hashes)), np.int64)
-            suffixes, contexts = np.hsplit(lower, 2)
+            suffixes, contexts = np.zeros((2, n - 1 + _LOWER_ORDER_COUNTS, len(hashes)), np.int64)
             suffixes[: n - 1], suffixes[n - 1] = tally[1:n], np.sign(tally[n])
             contexts[: n - 1], contexts[n:] = tally[: n - 1], _as_extensions(tally[n])
-            yield from _counter(model, n - 1).blocks(lower)
+            for shorter in suffixes, contexts:
+                yield from model.ngrams(n - 1).blocks(shorter)
 
-    return _counter(model, n).reduce(blocks, store)
+    return model.ngrams(n).reduce(blocks, store)
 
 
 def _as_extensions(counts: np.ndarray) -> np.ndarray:
@@ -198,7 +191,7 @@ def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
             for shard in batch["id"].to_pylist():
                 rows = []
                 for n, table in enumerate(tables):
-                    counts = table.read(shard).all_counts()[0]
+                    counts = table.arrays.read(shard).first_counts()
                     rows.append((n, counts.sum(), *np.bincount(counts.clip(max=5), minlength=6)[1:]))
                 yield tuple(np.array(rows).T)
 
@@ -230,12 +223,11 @@ def _probabilities(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -
     probability = np.full(len(ids), 1 / (model.distinct_tokens + 1))
     context = np.array(model.empty_context)[:, None]
     for n, discounts in enumerate(model.discounts, start=1):
-        words = (np.roll(stream, back) for back in reversed(range(n)))
-        found = model.ngrams(n).lookup(sequence_hashes(words))
+        found = model.ngrams(n).lookup([np.roll(stream, back) for back in reversed(range(n))])
         counts, total = found[0, places], context[0]
         own = counts - np.array([0, *discounts])[counts.clip(max=3)]
         reserved = sum(discount * extensions for discount, extensions in zip(discounts, context[1:]))
         interpolated = (own + reserved * probability) / np.maximum(total, 1)
         probability = np.where(total > 0, interpolated, probability)
-        context = found[1:, places - 1]
+        context = found[1:].take(places - 1, axis=1)
     return probability

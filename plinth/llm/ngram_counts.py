@@ -1,11 +1,10 @@
 """Summing the counts of n-grams through Spark's shuffle, in compressed blocks.
 
 A tally is a matrix with one column per n-gram: first its ``n`` words, then its counts. Tallies are
-summed before the shuffle and dealt out by the hash of the whole n-gram, so no word or phrase,
-however frequent, makes one shard larger than the others.
+summed before the shuffle, so a frequent n-gram weighs no more than a rare one.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,8 +12,8 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from plinth.llm.hash_arrays import HashArrays
-from plinth.llm.hashing import sequence_hashes
-from plinth.llm.tasks import Batches, groups, map_batches, run_starts
+from plinth.llm.hashing import group_equal, sequence_hashes, sort_with_order
+from plinth.llm.tasks import Batches, groups, map_batches
 
 BLOCKS = "shard long, size int, planes array<binary>"
 
@@ -29,16 +28,32 @@ class NgramCounter:
     n: int
     width: int
 
+    def hashes(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        """The hash of each n-gram, in which every word supplies some of the bits of the shard.
+
+        The shards thus form a grid. The n-grams with one frequent word are spread over a whole
+        plane of it, and the shorter n-grams within those of a shard fall into few, large blocks.
+        """
+        bits = self.arrays.shard_bits
+        shards = np.zeros(len(words[0]), np.int64)
+        for place, ids in enumerate(words):
+            share = len(range(place, bits, self.n))
+            shards = (shards << share) | (ids & ((1 << share) - 1))
+        return (shards.view(np.uint64) << (64 - bits)) | (sequence_hashes(words) >> bits)
+
+    def lookup(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        """The stored counts of each n-gram, as one column each."""
+        return self.arrays.lookup(self.hashes(words))
+
     def summed(self, tally: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sorted hashes of the distinct n-grams of ``tally``, and a tally of their sums."""
-        hashes = sequence_hashes(tally[: self.n])
-        order = np.argsort(hashes)
-        starts = run_starts(hashes[order])
-        first = order[starts]
-        sums = np.empty((len(tally), len(starts)), np.int64)
-        for row, values in enumerate(tally):
-            sums[row] = values[first] if row < self.n else np.add.reduceat(values[order], starts)
-        return hashes[first], sums
+        hashes, order, starts = group_equal(self.hashes(tally[: self.n]))
+        sums = np.zeros((len(tally), len(starts)), np.int64)
+        tally[: self.n].take(order.take(starts), axis=1, out=sums[: self.n], mode="clip")
+        for counts, totals in zip(tally[self.n :], sums[self.n :]):
+            if counts.any():
+                np.add.reduceat(counts.take(order), starts, out=totals)
+        return hashes, sums
 
     def blocks(self, tally: np.ndarray) -> Iterator[tuple]:
         """The columns of ``BLOCKS`` that carry the sums of ``tally`` to their shards."""
@@ -82,7 +97,9 @@ class NgramCounter:
 
 def _to_planes(tally: np.ndarray, compress: Callable) -> list[bytes]:
     """Each byte of each row by itself. Most are all zero, the more so with the first row as gaps."""
-    tally = tally.take(np.argsort(tally[0]), axis=1)
+    first = tally[0].view(np.uint64)
+    _, order = sort_with_order(first << (64 - int(first.max()).bit_length()))
+    tally = tally.take(order, axis=1)
     tally[0] = np.diff(tally[0], prepend=0)
     content = tally.view(np.uint8).reshape(len(tally), -1, 8)
     used = np.bitwise_or.reduce(tally, axis=1).view(np.uint8)

@@ -75,7 +75,7 @@ def fit_classifier(
 
     def vectorise(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "text"):
-            vectors = [_features(text, buckets) for text in part["text"].to_pylist()]
+            vectors = _vectors(part["text"].to_pylist(), buckets)
             yield part["turn"], part["label"], *zip(*vectors)
 
     labelled = (
@@ -117,15 +117,19 @@ def drop_low_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
 
 def _score(docs: DataFrame, weights: np.ndarray) -> Column:
     def score(texts: list[bytes]) -> list[float]:
-        vectors = (_features(text, len(weights) - 1) for text in texts)
+        vectors = _vectors(texts, len(weights) - 1)
         return [_sigmoid(weights[indices] @ values) for indices, values in vectors]
 
     return map_texts(docs, score, "double")
 
 
-def _features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _vectors(texts: list[bytes], buckets: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    hashes, counts = word_hashes(texts)
+    return [_features(words, buckets) for words in np.split(hashes, np.cumsum(counts)[:-1])]
+
+
+def _features(unigrams: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """The square roots of the n-grams' shares, which have unit length, and then the intercept."""
-    unigrams = word_hashes(text)
     bigrams = sequence_hashes([unigrams[:-1], unigrams[1:]])
     # A word said twice is one feature whatever the word, so that it carries over to unseen words.
     bigrams[unigrams[:-1] == unigrams[1:]] = 0
