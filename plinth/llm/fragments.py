@@ -2,8 +2,8 @@
 
 import os
 import string
-from collections.abc import Callable
-from itertools import islice
+from collections.abc import Callable, Iterator
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_FRAGMENTS = 300_000
 _REMEMBERED_BYTES = 32
+_FRAGMENTS_PER_RUN = 32
 
 _BYTES = np.arange(256)
 _IS_LETTER = np.isin(_BYTES, list(string.ascii_letters.encode()))
@@ -57,6 +58,15 @@ class FragmentEncoder:
         return pa.ListArray.from_arrays(starts.astype(np.int32), tokens)
 
 
+def joined_runs(fragments: list[bytes]) -> Iterator[str]:
+    """All ``fragments``, a few joined at a time where the pattern is certain to cut them apart."""
+    first, second = np.array(fragments, "S2").view(np.uint8).reshape(-1, 2).T
+    starts = ~((first == ord(" ")) & _IS_VISIBLE[second])
+    starts[::_FRAGMENTS_PER_RUN] = True
+    for start, stop in pairwise([*np.flatnonzero(starts).tolist(), len(fragments)]):
+        yield b"".join(fragments[start:stop]).decode()
+
+
 def split_ids(fragments: list[bytes], ids: np.ndarray, token_lengths: np.ndarray) -> list[bytes]:
     """Deal the ``ids`` of consecutive ``fragments`` out to them, by the bytes that each covers."""
     covered = np.cumsum(token_lengths[ids])
@@ -69,19 +79,23 @@ def split_ids(fragments: list[bytes], ids: np.ndarray, token_lengths: np.ndarray
 def _cut(texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
     """The fragments of all texts, and the bounds of each text among them."""
     content = b"".join(texts)
-    data = np.frombuffer(content, np.uint8)
-    before, after = data[:-1], data[1:]
+    before = np.frombuffer(content, np.uint8)[:-1]
     text_bounds = np.cumsum([0, *map(len, texts)])
 
-    cuts = np.zeros(len(data) + 1, bool)
+    cuts = np.zeros(len(content) + 1, bool)
     cuts[text_bounds] = True
     # The last space or line break before a visible character of the same text starts a word.
-    leads = _IS_VISIBLE[after] & ~cuts[1:-1]
+    leads = _marked(content, _IS_VISIBLE)[1:] & ~cuts[1:-1]
     line_breaks = leads & (before == ord("\n"))
-    cuts[:-2] |= line_breaks | leads & (before == ord(" "))
-    cuts[1:-1] |= line_breaks | _IS_LETTER[before] & _IS_OTHER_ASCII[after]
+    cuts[:-2] |= line_breaks | (leads & (before == ord(" ")))
+    letters_end = _marked(content, _IS_LETTER)[:-1] & _marked(content, _IS_OTHER_ASCII)[1:]
+    cuts[1:-1] |= line_breaks | letters_end
 
     offsets = np.flatnonzero(cuts)
     buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
     fragments = pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
     return fragments, np.searchsorted(offsets, text_bounds)
+
+
+def _marked(content: bytes, by_byte: np.ndarray) -> np.ndarray:
+    return np.frombuffer(content.translate(by_byte.tobytes()), bool)

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from plinth.llm.expressions import texts_of
-from plinth.llm.fragments import TOKEN, FragmentEncoder, split_ids
+from plinth.llm.fragments import TOKEN, FragmentEncoder, joined_runs, split_ids
 from plinth.llm.tasks import Batches, groups, map_batches, slices
 from plinth.sources.scratch import materialize
 
@@ -34,7 +34,6 @@ _PIECES = (
 _SEQUENCE_BITS = 32
 _PARTITIONS_PER_MERGE = 64
 _WINDOWS_PER_BATCH = 256
-_FRAGMENTS_PER_CALL = 512
 
 
 class _Piece(NamedTuple):
@@ -223,12 +222,8 @@ def _encoder(path: str) -> FragmentEncoder:
 
     def encode(fragments: list[bytes]) -> list[bytes]:
         ids = []
-        words = (fragment.decode() for fragment in fragments)
-        while some := list(islice(words, _FRAGMENTS_PER_CALL)):
-            [found] = tokenizer.encode_batch_fast(
-                [some], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += found.ids
+        for run in joined_runs(fragments):
+            ids += tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
         return split_ids(fragments, np.array(ids, np.int64), token_lengths)
 
     return FragmentEncoder(encode)
