@@ -32,7 +32,7 @@ _PIECES = (
 )
 # A sequence id is its partition's number, followed by this many bits that count within it.
 _SEQUENCE_BITS = 32
-_PARTITIONS_PER_MERGE = 64
+_PARTITIONS_PER_MERGE = 8
 _WINDOWS_PER_BATCH = 256
 
 
@@ -80,7 +80,7 @@ def pack_documents(
     ``ids`` as little-endian 32-bit integers. Sequence ids are unique but have gaps.
 
     A document is cut only if it exceeds a sequence, or to top up a window that would otherwise be
-    emitted with more than ``max_padding`` free places. Only one sequence in each merge of 64
+    emitted with more than ``max_padding`` free places. Only one sequence in each merge of eight
     partitions can be emptier than that. Of equally full windows the older one is taken.
 
     ``tokenizer_path`` is a byte-level BPE file that every executor can read. Special tokens in a
