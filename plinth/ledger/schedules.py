@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.domain import AS_OF, MAX_INSTALMENTS, Booking, Instalment, Unit
+from plinth.domain import AS_OF, Booking, Instalment, Unit
 from plinth.functions.columns import first_failure, is_true
 from plinth.functions.money import MONEY, TOTAL, or_zero
 from plinth.functions.text import is_blank, message
@@ -19,6 +19,7 @@ from plinth.sources.warehouse import Source, Transaction, Warehouse, open_tables
 TEMPLATE_MISSING = "Schedule template %s does not exist"
 TEMPLATE_INCOMPLETE = "Total percentage for template %s is not 100"
 TEMPLATE_STEP_INVALID = "Invalid step in template %s"
+INSTALMENT_TOO_LARGE = "Instalment too large for template %s"
 
 
 def with_plan(bookings: DataFrame, templates: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def with_plan(bookings: DataFrame, templates: DataFrame) -> DataFrame:
     """
     invalid = breaks_rule(SCHEDULES, "instalment_no", "milestone_name")
     fraction = (F.col("percentage") / 100).cast("decimal(5,4)").alias("fraction")
-    # Only valid steps are gathered, so an array never has more than MAX_INSTALMENTS entries.
+    # Only valid steps are gathered, so an array has at most one per instalment number.
     step = F.when(~invalid, F.struct("instalment_no", "milestone_name", fraction))
     summary = (
         templates.where(~is_blank("template_name"))
@@ -38,21 +39,25 @@ def with_plan(bookings: DataFrame, templates: DataFrame) -> DataFrame:
         .agg(
             F.sum("percentage").alias("_total"),
             F.bool_or(invalid).alias("_invalid"),
+            F.bool_or(F.col("percentage") < 0).alias("_rebate"),
             F.sort_array(F.collect_list(step)).alias("_steps"),
         )
     )
+    steps = _split_price(F.col("booking_price"), F.col("_steps"))
+    # Only a negative step lets another exceed the price, and so the range of an amount.
+    overflows = F.col("_rebate") & F.exists(steps, lambda step: step["due_amount"].isNull())
     error = first_failure(
         (is_blank("schedule_template"), F.lit(None)),
         (F.col("_total").isNull(), message(TEMPLATE_MISSING, "schedule_template")),
         (F.col("_total") != 100, message(TEMPLATE_INCOMPLETE, "schedule_template")),
         (F.col("_invalid"), message(TEMPLATE_STEP_INVALID, "schedule_template")),
+        (overflows, message(INSTALMENT_TOO_LARGE, "schedule_template")),
     )
-    usable = (F.col("_total") == 100) & ~F.col("_invalid")
-    plan = F.when(usable, _split_price(F.col("booking_price"), F.col("_steps")))
+    plan = F.when((F.col("_total") == 100) & ~F.col("_invalid") & ~overflows, steps)
     return (
         lookup(bookings, summary, "schedule_template")
         .withColumns({"template_error": error, "plan": plan})
-        .drop("_total", "_invalid", "_steps")
+        .drop("_total", "_invalid", "_rebate", "_steps")
     )
 
 
@@ -78,10 +83,10 @@ def _split_price(price: Column, steps: Column) -> Column:
     return F.transform(steps, instalment)
 
 
-def planned_instalments(planned: DataFrame, *carried: str) -> DataFrame:
+def planned_instalments(planned: DataFrame) -> DataFrame:
     """One undated, Pending instalment per step of each row's ``plan``."""
     # Before a plain ``inline``, Spark would work out each plan twice more to filter on it.
-    steps = planned.select("booking_id", *carried, F.inline_outer("plan"))
+    steps = planned.select("booking_id", F.inline_outer("plan"))
     return steps.where(F.col("instalment_no").isNotNull()).select(
         "booking_id",
         "instalment_no",
@@ -89,32 +94,28 @@ def planned_instalments(planned: DataFrame, *carried: str) -> DataFrame:
         F.lit(None).cast("date").alias("due_date"),
         "due_amount",
         F.lit(Instalment.PENDING).alias("status"),
-        *carried,
     )
 
 
-def reserve_schedule_ids(tx: Transaction, rows: DataFrame) -> DataFrame:
-    """Add ``schedule_id`` as the start of a block of unused ids for the row's booking."""
-    return with_new_ids(tx, SCHEDULES, rows, "booking_id", spacing=MAX_INSTALMENTS)
+def append_instalments(tx: Transaction, instalments: DataFrame) -> None:
+    """Step: store instalments under new ids, which rise by booking and number."""
+    tx.append(SCHEDULES.name, with_new_ids(tx, SCHEDULES, instalments, *SCHEDULES.natural_key))
 
 
-def append_instalments(tx: Transaction, instalments: DataFrame) -> None:
-    """Step: store instalments, each under its own id of the block that was reserved for it."""
-    own_id = F.col("schedule_id") + F.col("instalment_no") - 1
-    tx.append("payment_schedules", instalments.withColumn("schedule_id", own_id))
+def _is_late(as_of: date) -> Column:
+    return F.col("status").isin(*Instalment.OPEN) & (F.col("due_date") < as_of)
 
 
 def mark_overdue(schedules: DataFrame, as_of: date) -> DataFrame:
     """Make open instalments that were due before ``as_of`` Overdue, and flag them ``changed``."""
-    late = is_true(F.col("status").isin(*Instalment.OPEN) & (F.col("due_date") < as_of))
-    status = F.when(late, Instalment.OVERDUE).otherwise(F.col("status"))
-    return schedules.withColumns({"status": status, "changed": late})
+    status = F.when(_is_late(as_of), Instalment.OVERDUE).otherwise(F.col("status"))
+    return schedules.withColumns({"status": status, "changed": is_true(_is_late(as_of))})
 
 
 def start_bookings(tx: Transaction, planned: DataFrame) -> None:
     """Step: put the units of newly opened bookings on hold, and store their plans."""
     tx.update("units", planned.select("unit_id", F.lit(Unit.HOLD).alias("status")).distinct())
-    append_instalments(tx, planned_instalments(reserve_schedule_ids(tx, planned), "schedule_id"))
+    append_instalments(tx, planned_instalments(planned))
 
 
 def open_loaded_bookings(tx: Transaction) -> None:
@@ -144,11 +145,8 @@ def open_loaded_bookings(tx: Transaction) -> None:
 
 def sweep_overdue(tx: Transaction) -> None:
     """Step: write the instalments with those past their due date marked Overdue."""
-    swept = mark_overdue(tx["payment_schedules"], tx.now.date())
-    if tx.patching:
-        tx.update("payment_schedules", swept.where("changed").select("schedule_id", "status"))
-    else:
-        tx.replace("payment_schedules", swept.drop("changed"))
+    today = tx.now.date()
+    tx.edit(SCHEDULES.name, _is_late(today), lambda rows: mark_overdue(rows, today).drop("changed"))
 
 
 def validate_templates(spark: SparkSession, source: Source) -> DataFrame:

@@ -38,7 +38,7 @@ def migrate(tx: Transaction) -> None:
 
     def write_and_check(table: Table) -> None:
         tx.replace_now(table.name, migrated(tx[table.name], table))
-        check_schema(tx.spark.read.parquet(*tx.folders(table.name)), table)
+        check_schema(tx.spark.read.parquet(*tx.paths(table.name)), table)
 
     concurrently(tx.spark, (partial(write_and_check, table) for table in MIGRATIONS))
 

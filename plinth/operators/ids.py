@@ -1,6 +1,7 @@
 """Ids for new rows. They depend only on the data, so a retried task hands out the same ones."""
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
@@ -9,43 +10,38 @@ from pyspark.sql import functions as F
 
 from plinth.session import shuffle_partitions
 
-_MAX_ID = 2**63 - 1
-
-
-def number_rows(rows: DataFrame, order: str, name: str) -> DataFrame:
-    """Add ``name``: 1, 2, 3... without gaps along the integer column ``order``.
-
-    The rows are numbered in one range of ``order`` per shuffle partition, and each range starts
-    where those before it end. ``rows`` are read three times, so pass a stored table.
-    """
-    ranges = shuffle_partitions(rows.sparkSession)
-    bounds = rows.approxQuantile(order, [i / ranges for i in range(ranges)], 0.25 / ranges)
-    splits = [-math.inf, *sorted(set(bounds or [0.0])), math.inf]
-    ranged = Bucketizer(splits=splits, inputCol=order, outputCol="_range").transform(rows)
+# Fewer rows than this are not worth a range, and so a task, of their own.
+ROWS_PER_RANGE = 100_000
 
-    # One number per range, however many rows there are.
-    sizes = dict(ranged.groupBy("_range").count().collect())
-    starts = accumulate((sizes.get(position, 0) for position in range(len(splits))), initial=0)
-
-    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[int(_range)]")
-    within = F.row_number().over(Window.partitionBy("_range").orderBy(order))
-    return ranged.withColumn(name, start + within).drop("_range")
+_MAX_ID = 2**63 - 1
 
 
 def rising_ids(
-    rows: DataFrame, order: str, name: str, above: int, spacing: int = 1, gapless: bool = False
+    rows: DataFrame, order: Sequence[str], name: str, above: int
 ) -> tuple[DataFrame, int]:
-    """Add the id column ``name``, rising with ``order``. Also returns the last id used up.
+    """Add the id column ``name``, counting up from ``above`` without gaps. Also returns the last.
 
-    Ids start just ``above`` the given one, and each row owns a block of ``spacing`` of them. They
-    are ``order`` shifted by a constant, which needs no shuffle. The rows are counted off instead
-    only if ids must be ``gapless``, or if the gaps would eat up much of the 64-bit range.
+    ``order`` is unique and starts with an integer column. Ranges of that column are numbered side
+    by side, each from where those before it end. ``rows`` are read up to three times.
     """
-    count, low, high = rows.agg(F.count("*"), F.min(order), F.max(order)).first()
-    blocks = high - low + 1 if count else 0
-    if gapless or blocks * spacing > (_MAX_ID - max(above, 0)) // 1024:
-        rows, position, blocks = number_rows(rows, order, name), F.col(name) - 1, count
+    width = shuffle_partitions(rows.sparkSession)
+    shares = F.expr(f"array({', '.join(f'{part / width}D' for part in range(width))})")
+    quantiles = F.percentile_approx(F.col(order[0]).cast("double"), shares, 4 * width)
+    count, bounds = rows.agg(F.count("*"), quantiles).first()
+    if above + count > _MAX_ID:
+        raise OverflowError(f"There are no {count} values of {name} left above {above}")
+
+    stride = math.ceil(width * ROWS_PER_RANGE / max(count, 1))
+    cuts = sorted(set((bounds or [])[stride::stride]))
+    if cuts:
+        splits = [-math.inf, *cuts, math.inf]
+        ranged = Bucketizer(splits=splits, inputCol=order[0], outputCol="_range").transform(rows)
+        # One number per range, however many rows there are.
+        sizes = dict(ranged.groupBy("_range").count().collect())
     else:
-        position = F.col(order) - (low or 0)
-    ids = position.cast("long") * spacing + above + 1
-    return rows.withColumn(name, ids), above + blocks * spacing
+        ranged, sizes = rows.withColumn("_range", F.col(order[0]) % 1), {}
+
+    starts = accumulate((sizes.get(position, 0) for position in range(len(cuts))), initial=above)
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[int(_range)]")
+    within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return ranged.withColumn(name, start + within).drop("_range"), above + count

@@ -4,12 +4,15 @@ None of them hints a broadcast. Spark broadcasts a side once it has measured it
 shuffles it otherwise.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The keys of a batch of up to this many rows are handed to the Parquet reader as a filter.
+MAX_PUSHED_KEYS = 256
+
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
     """All rows of ``frames``, with columns matched by name, and absent ones null if allowed."""
@@ -40,6 +43,31 @@ def touched(stored: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
     return stored.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def key_filters(batch: DataFrame, *keys: str) -> dict[str, Column]:
+    """For each key, a condition that picks its values in ``batch``; none if that is large."""
+    rows = batch.select(*keys).take(MAX_PUSHED_KEYS + 1)
+    if len(rows) > MAX_PUSHED_KEYS:
+        return {}
+    return {key: F.col(key).isin(sorted({row[key] for row in rows} - {None})) for key in keys}
+
+
+def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that narrows stored tables to the rows whose ``key`` occurs in ``batch``.
+
+    For a small batch it is a filter, by which Parquet skips most of a table that is sorted by the
+    key. For a large one it is a join. The rows are the same either way.
+    """
+    filters, keys = key_filters(batch, key), batch.select(key).distinct()
+    if filters:
+        return lambda stored: stored.where(filters[key])
+    return lambda stored: lookup(stored, keys, key, how="left_semi").select(stored.columns)
+
+
+def from_first_of(stored: DataFrame, batch: DataFrame, order: str) -> DataFrame:
+    """The ``stored`` rows from the lowest ``order`` in ``batch`` on. Older files are skipped."""
+    return stored.where(F.col(order) >= batch.agg(F.min(order)).first()[0])
+
+
 def flag_present(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether ``parent``, unique by ``key``, has the row's key."""
     present = parent.select(key, F.lit(True).alias(flag))

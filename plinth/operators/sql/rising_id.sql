@@ -1,6 +1,2 @@
--- A new id above a given one: the order column shifted, or the rows counted off if it is too sparse.
-CAST($2 + CASE
-    WHEN CAST(max($1) OVER () AS HUGEINT) - min($1) OVER () < (9223372036854775807 - greatest($2, 0)) // 1024
-    THEN CAST($1 AS HUGEINT) - min($1) OVER () + 1
-    ELSE row_number() OVER (ORDER BY $1)
-END AS BIGINT)
+-- The id of a new row: its place by the first argument, counted up from the second.
+($2 + row_number() OVER (ORDER BY $1))

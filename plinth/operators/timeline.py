@@ -69,9 +69,19 @@ class Timeline:
         slices = F.explode(F.coalesce(all_slices, F.array(F.lit(0))))
         return self._with_cuts(per_key).withColumn(_SLICE, slices).drop("_cuts")
 
-    def join(self, sliced: DataFrame, per_key: DataFrame) -> DataFrame:
-        """Inner join to a ``copy`` of ``per_key``. It shares its shuffle with ``running``."""
-        return sliced.join(self.copy(per_key), self.partition)
+    def join(
+        self, sliced: DataFrame, per_key: DataFrame, how: str = "inner", on: Column | None = None
+    ) -> DataFrame:
+        """Join to a ``copy`` of ``per_key``, and ``on`` a further condition if one is given.
+
+        It shares its shuffle with ``running``.
+        """
+        if on is None:
+            return sliced.join(self.copy(per_key), self.partition, how)
+        theirs = {name: f"_their_{name}" for name in self.partition}
+        same_slice = [F.col(name) == F.col(other) for name, other in theirs.items()]
+        copies = self.copy(per_key).withColumnsRenamed(theirs)
+        return sliced.join(copies, [*same_slice, on], how).drop(*theirs.values())
 
     def pin(self, sliced: DataFrame) -> DataFrame:
         """Store costly rows if keys are cut, because each ``running`` then reads them once more."""
@@ -98,11 +108,13 @@ class Timeline:
         if not self._most_cuts:
             return local
 
+        # Only a carry of one row per slice is bounded. Any other is left to Spark's size check.
         carry = self._carry(sliced, sums, previous, within)
+        carry = carry if within else F.broadcast(carry)
         combined = {name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in sums}
         combined |= {name: F.coalesce(name, f"_carry.{name}") for name in previous}
         return (
-            local.join(F.broadcast(carry), [*self.partition, *within], "left")
+            local.join(carry, [*self.partition, *within], "left")
             .withColumns(combined)
             .drop("_carry")
         )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.operators.joins import lookup, touched
+from plinth.operators.rules import any_null
 
 
 def with_key_holder(
@@ -24,7 +25,10 @@ def with_key_holder(
         .groupBy(*key)
         .agg(F.max("key_stored").alias("key_stored"), F.min(order).alias("first_claim"))
     )
-    return lookup(rows, holders, *key)
+    # Rows without a key match nothing, so they are spread by their order instead of all meeting.
+    spread = F.when(any_null(*key), F.col(order)).otherwise(0).cast("long")
+    rows, holders = rows.withColumn("_spread", spread), holders.selectExpr("*", "0L AS _spread")
+    return lookup(rows, holders, *key, "_spread").drop("_spread")
 
 
 def reject_repeats(

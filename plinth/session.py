@@ -8,6 +8,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from plinth.operators.joins import MAX_PUSHED_KEYS
+
 T = TypeVar("T")
 
 # Results do not depend on these settings, so the jobs also run on a session built elsewhere.
@@ -18,6 +20,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A change rewrites the files that it falls into, and a small batch reads only its keys' pages.
+    "spark.sql.files.maxRecordsPerFile": "1000000",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
     # A job or a micro-batch runs dozens of plans, so what each costs to build and compile adds up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

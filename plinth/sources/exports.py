@@ -1,0 +1,47 @@
+"""Folders of exported tables, and what a newer export adds to a table that jobs have changed."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from plinth.sources import files
+from plinth.sources.schemas import TABLES, TEMPLATES, Table
+
+# The ``table_name`` and ``row_key`` of every row that a job has deleted from a stored table.
+DELETED_ROWS = "deleted_rows"
+
+
+def exported_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The path of each declared table that ``folder`` holds."""
+    folder, present = files.qualified(spark, folder), files.names_in(spark, folder)
+    return {name: f"{folder}/{name}.parquet" for name in TABLES if f"{name}.parquet" in present}
+
+
+def deleted_keys(tables: Mapping[str, DataFrame], table: Table) -> DataFrame:
+    """The keys that ``DELETED_ROWS`` lists for ``table``."""
+    own = tables[DELETED_ROWS].where(F.col("table_name") == table.name)
+    return own.select(F.col("row_key").alias(table.key))
+
+
+def added_rows(table: Table, exported: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The ``exported`` rows that are neither stored nor deleted. Stored rows keep their values.
+
+    Raises ``ValueError`` if one of them has the id or the natural key of another stored row, as
+    happens when both the exporting system and the jobs have handed out ids.
+    """
+    stored = tables[table.name]
+    added = exported.join(stored, list({table.key, *table.natural_key}), "left_anti")
+    if table is TEMPLATES:
+        return added
+    if DELETED_ROWS in tables:
+        added = added.join(deleted_keys(tables, table), table.key, "left_anti")
+
+    ids = stored.select(table.key).union(added.select(table.key))
+    clashes = ids.groupBy(table.key).count().where("count > 1").select(table.key)
+    if table.natural_key:
+        renumbered = added.join(stored, list(table.natural_key), "left_semi")
+        clashes = clashes.union(renumbered.select(table.key))
+    if clash := clashes.first():
+        raise ValueError(f"The exported {table.name} clash with stored ones at id {clash[0]}")
+    return added

@@ -30,6 +30,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(located)
 
 
+def stamp(spark: SparkSession, path: str) -> str:
+    """A text that changes when the file or folder at ``path`` is written again or moved."""
+    system, located = _locate(spark, path)
+    status = system.getFileStatus(located)
+    size = status.getLen() if status.isFile() else system.getContentSummary(located).getLength()
+    return f"{path} {size} {status.getModificationTime()}"
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, located = _locate(spark, path)

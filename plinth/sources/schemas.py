@@ -7,6 +7,7 @@ limits, so a rule changes in one place.
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -114,6 +115,18 @@ TEMPLATES = Table(
     natural_key=("template_name", "instalment_no"),
 )
 
+BLOCKS = Table(
+    "blocks",
+    (
+        Field("block_id", ID, required=True),
+        Field("project_id", ID, required=True),
+        Field("block_code", required=True, max_length=10),
+        Field("total_floors", INT),
+        _CREATED_AT,
+    ),
+    natural_key=("project_id", "block_code"),
+)
+
 UNITS = Table(
     "units",
     (
@@ -236,6 +249,22 @@ PAYMENTS = Table(
     natural_key=("receipt_no",),
 )
 
+# Jobs write this table; it is never exported.
+ALLOCATION_TABLE = Table(
+    "payment_allocations",
+    (
+        Field("payment_id", ID, required=True, parent="payments"),
+        Field("schedule_id", ID, required=True, parent="payment_schedules"),
+        Field("booking_id", ID, required=True, parent="bookings"),
+        Field("instalment_no", INT),
+        Field("open_before", MONEY),
+        Field("allocated_amount", MONEY, required=True),
+        Field("schedule_status", allowed=(Instalment.PARTIALLY_PAID, Instalment.PAID)),
+        _CREATED_AT,
+    ),
+    natural_key=("payment_id", "schedule_id"),
+)
+
 STAGED_PAYMENTS = Table(
     "staging_payments",
     (
@@ -291,6 +320,15 @@ JOURNAL = Table(
     ),
 )
 
+DELIVERIES = Table(
+    "ledger_deliveries",
+    (
+        Field("delivery_no", ID, required=True),
+        Field("batch_no", INT, required=True),
+        Field("seq", ID, required=True),
+    ),
+)
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -385,6 +423,29 @@ SUBMISSIONS = Table(
     ),
 )
 
-STORED_TABLES = (PROJECTS, TEMPLATES, UNITS, BUYERS, BOOKINGS, AGREEMENTS, SCHEDULES, PAYMENTS)
-RAW_INPUTS = (STAGED_PAYMENTS, STAGED_SCHEDULES, SUBMISSIONS, JOURNAL)
+STORED_TABLES = (
+    PROJECTS,
+    BLOCKS,
+    TEMPLATES,
+    UNITS,
+    BUYERS,
+    BOOKINGS,
+    AGREEMENTS,
+    SCHEDULES,
+    PAYMENTS,
+)
+RAW_INPUTS = (STAGED_PAYMENTS, STAGED_SCHEDULES, SUBMISSIONS, JOURNAL, DELIVERIES)
 TABLES = {table.name: table for table in (*STORED_TABLES, *RAW_INPUTS)}
+
+_LOOKED_UP_BY = {
+    BUYERS.name: "client_code",
+    AGREEMENTS.name: "booking_id",
+    SCHEDULES.name: "booking_id",
+    PAYMENTS.name: "receipt_no",
+    ALLOCATION_TABLE.name: "booking_id",
+}
+
+
+def sort_key(name: str, rows: DataFrame) -> str:
+    """The column by which jobs look up the table ``name``, and by which its files are sorted."""
+    return _LOOKED_UP_BY.get(name, rows.columns[0])

@@ -1,16 +1,17 @@
-"""Handing out ids for a warehouse's tables. No id is ever given out twice."""
+"""Handing out ids for a warehouse's tables. No stored id is ever given out again."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.operators.ids import rising_ids
 from plinth.operators.joins import union_all
+from plinth.sources.exports import DELETED_ROWS, deleted_keys
 from plinth.sources.schemas import STORED_TABLES, Table
-from plinth.sources.warehouse import Tables, Transaction
+from plinth.sources.warehouse import SHORTCUT, Tables, Transaction
 
 
 def highest_id_in_use(tables: Tables, table: Table) -> int:
-    """The highest id that ``table`` holds or that another table points at; 0 if there is none.
+    """The highest id that ``table`` holds or held, or that another table points at; else 0.
 
     Dangling links count, or a new booking could inherit the receipts of one that is missing.
     """
@@ -19,19 +20,14 @@ def highest_id_in_use(tables: Tables, table: Table) -> int:
         for other in STORED_TABLES
         if other.name in tables and table.key in other.schema.names
     ]
+    if DELETED_ROWS in tables:
+        holders.append(deleted_keys(tables, table))
     return (union_all(holders).agg(F.max(table.key)).first()[0] or 0) if holders else 0
 
 
-def with_new_ids(
-    tx: Transaction,
-    table: Table,
-    rows: DataFrame,
-    order: str,
-    spacing: int = 1,
-    gapless: bool = False,
-) -> DataFrame:
-    """Add the key column of ``table`` as ``rising_ids``. Only the first run scans stored ids."""
-    mark = f"last_id/{table.name}"
+def with_new_ids(tx: Transaction, table: Table, rows: DataFrame, *order: str) -> DataFrame:
+    """Add the key column of ``table`` as ``rising_ids``. Stored ids are scanned once per export."""
+    mark = f"{SHORTCUT}last_id/{table.name}"
     above = tx.marks[mark] if mark in tx.marks else highest_id_in_use(tx, table)
-    rows, tx.marks[mark] = rising_ids(rows, order, table.key, above, spacing, gapless)
+    rows, tx.marks[mark] = rising_ids(rows, order, table.key, above)
     return rows

@@ -1,18 +1,17 @@
 """Parquet tables that several jobs change together, safely across stops and reruns.
 
-A job writes new Parquet folders and never touches old ones. Its last act is to publish one small
-commit file that lists the folders of every table, along with the job's progress marks. A job that
+A job writes new Parquet files and never touches old ones. Its last act is to publish one small
+commit file that lists the files of every table, along with the job's progress marks. A job that
 stops earlier has therefore changed nothing, and readers always see one complete set of tables::
 
     warehouse/
         _commits/000000001.json
-        payments/<run>-0/part-*.parquet
+        payments/<id>/part-*.parquet
 
 A job reads a table from its input folder of ``<table>.parquet`` exports until some job has changed
-that table. From then on the warehouse owns it. Run one writing job at a time on a warehouse.
+that table. From then on a newer export only adds rows to it. Run one writing job at a time.
 """
 
-import itertools
 import json
 import logging
 import uuid
@@ -21,44 +20,45 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plinth.domain import AS_OF, start_of
-from plinth.functions.columns import last_written
-from plinth.operators.joins import union_all
 from plinth.operators.merge import apply_changes, conform
 from plinth.session import concurrently
-from plinth.sources import files, scratch
-from plinth.sources.schemas import TABLES
+from plinth.sources import exports, files, scratch
+from plinth.sources.parquet import read_paths, split_by_rows
+from plinth.sources.schemas import STORED_TABLES, TABLES, sort_key
 
 Tables = Mapping[str, DataFrame]
 Source = str | Tables
+Step = Callable[[DataFrame], DataFrame]
 
-# Session setting: if true, batch jobs too write only changed values rather than whole tables.
-PATCH_SETTING = "spark.plinth.patchUpdates"
+# Marks that start with this only save a scan. They lapse when a stored table is exported anew.
+SHORTCUT = "shortcut/"
 
-# Parts and patches are merged when a table has this many, so that a stream can run for years.
-MAX_PIECES = 64
-
-_PATCH_NUMBER = "patch_number"
 _LOG = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Layout:
-    """What a table is made of. Each piece is a written folder, or rows still to be written.
-
-    The table is the union of its ``parts``, with the ``patches`` applied in order. A patch holds
-    a ``key`` and new values for some of the ``patched`` columns.
-    """
+    """A table's paths. Until the commit also the ``steps`` to take, and the rows ``hit``."""
 
     schema: StructType
-    parts: tuple[str | DataFrame, ...]
-    patches: tuple[str | DataFrame, ...] = ()
-    key: tuple[str, ...] = ()
-    patched: tuple[str, ...] = ()
+    paths: tuple[str, ...] = ()
+    exported: bool = False
+    steps: tuple[Step, ...] = ()
+    hit: tuple[DataFrame | Column, ...] = ()
+    sort: bool = False
+
+    def rows(self, spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+        rows = read_paths(spark, self.schema, paths)
+        for step in self.steps:
+            rows = step(rows)
+        return rows
+
+    def then(self, step: Step, *hit: DataFrame | Column) -> "_Layout":
+        return _Layout(self.schema, self.paths, False, (*self.steps, step), self.hit + hit, True)
 
 
 class Snapshot(Tables):
@@ -83,167 +83,111 @@ class Snapshot(Tables):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self:
             raise KeyError(f"No table named {name}; there are: {', '.join(self) or 'none'}")
-        layout = self._layouts[name]
-        rows = self._read(layout.schema, layout.parts)
-        if not layout.patches:
-            return rows
-        # Spark drops this join from any plan that reads none of the patched columns.
-        fields = [layout.schema[column] for column in (*layout.key, *layout.patched)]
-        patches = self._read(StructType(fields).add(_PATCH_NUMBER, "integer"), layout.patches)
-        newest = patches.groupBy(*layout.key).agg(
-            *(last_written(column, _PATCH_NUMBER).alias(column) for column in layout.patched)
-        )
-        return apply_changes(rows, newest, layout.key)
-
-    def folders(self, name: str) -> list[str]:
-        """The Parquet folders that make up a table, for readers outside this library."""
-        layout = self._layouts[name]
-        if layout.patches or not all(isinstance(part, str) for part in layout.parts):
-            raise ValueError(f"{name} must be compacted before it can be read as plain Parquet")
-        return list(layout.parts)
-
-    def _read(self, schema: StructType, pieces: Sequence[str | DataFrame]) -> DataFrame:
-        paths = [piece for piece in pieces if isinstance(piece, str)]
-        written = [self.spark.read.schema(schema).parquet(*paths)] if paths else []
-        pending = [piece for piece in pieces if not isinstance(piece, str)]
-        return union_all(written + pending, fill_missing=True)
-
-    def _to_json(self) -> str:
-        layouts = {
-            name: {**vars(layout), "schema": layout.schema.jsonValue()}
-            for name, layout in self._layouts.items()
-        }
-        return json.dumps({"marks": self.marks, "tables": layouts})
-
-    @staticmethod
-    def _from_json(spark: SparkSession, text: str) -> "Snapshot":
-        commit = json.loads(text)
-        layouts = {
-            name: _Layout(
-                StructType.fromJson(table["schema"]),
-                tuple(table["parts"]),
-                tuple(table["patches"]),
-                tuple(table["key"]),
-                tuple(table["patched"]),
-            )
-            for name, table in commit["tables"].items()
-        }
-        return Snapshot(spark, layouts, commit["marks"])
+        return self._layouts[name].rows(self.spark, self.paths(name))
+
+    def paths(self, name: str) -> list[str]:
+        """The plain Parquet files and folders of a table, for readers outside this library."""
+        return list(self._layouts[name].paths)
 
 
 class Transaction(Snapshot):
     """A snapshot that a job is changing. Reads see the job's own changes.
 
-    Changes stay lazy until the commit, so several steps on one table cost one write.
+    Changes stay lazy until the commit, so several steps on one table cost one write. That write
+    covers the new rows and the files in which a row changes; all other files stay as they are.
     """
 
-    def __init__(self, base: Snapshot, root: str, now: datetime, patching: bool):
+    def __init__(self, base: Snapshot, root: str, now: datetime):
         super().__init__(base.spark, base._layouts, base.marks)
         self.now = now
         self._root = root
-        self.patching = patching
-        self._run = uuid.uuid4().hex
-        self._counter = itertools.count()
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, for use by several later steps of this transaction only."""
         return scratch.materialize(rows, "stage")
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, without rewriting the stored ones. Omitted columns take their defaults."""
+        """Add rows. Omitted columns take their defaults."""
         rows = self._conform(name, rows)
-        self._add_part(name, rows.schema, rows)
+        layout = self._layouts.get(name, _Layout(rows.schema))
+        self._layouts[name] = layout.then(lambda stored: stored.unionByName(rows))
 
     def append_now(self, name: str, rows: DataFrame) -> DataFrame:
         """``append``, written at once. Returns the written rows for later steps to build on."""
-        path = self.new_path(name)
-        written = scratch.write_and_read(self._conform(name, rows), path)
-        self._add_part(name, written.schema, path)
-        return written
+        rows, path = self._conform(name, rows), self.new_path(name)
+        rows = scratch.write_and_read(rows.sortWithinPartitions(sort_key(name, rows)), path)
+        layout = self._layouts.setdefault(name, _Layout(rows.schema))
+        if layout.hit:
+            self.append(name, rows)
+        elif not layout.paths or not rows.isEmpty():
+            self._layouts[name] = replace(layout, paths=(*layout.paths, path), exported=False)
+        return rows
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._layouts[name] = _Layout(rows.schema, (rows,))
+        self._layouts[name] = _Layout(rows.schema, steps=(rows.unionByName,))
 
     def replace_now(self, name: str, rows: DataFrame) -> DataFrame:
         """``replace``, written at once. Returns the written rows for later steps to build on."""
         path = self.new_path(name)
-        written = scratch.write_and_read(rows, path)
-        self._layouts[name] = _Layout(written.schema, (path,))
-        return written
+        rows = scratch.write_and_read(rows, path)
+        self._layouts[name] = _Layout(rows.schema, (path,))
+        return rows
+
+    def edit(self, name: str, hit: DataFrame | Column, step: Step) -> None:
+        """Take a row-by-row ``step`` that affects only the rows ``hit``, by key or by condition."""
+        self._layouts[name] = self._layouts[name].then(step, hit)
 
     def update(self, name: str, changes: DataFrame, key: Sequence[str] | None = None) -> None:
         """Apply ``changes`` to stored rows, matched by ``key`` or else by their first column."""
-        layout = self._layouts[name]
-        key = tuple(key or layout.schema.names[:1])
-        if not self.patching or len(layout.patches) >= MAX_PIECES:
-            self.replace(name, apply_changes(self[name], changes, key))
-            return
-        typed = changes.to(StructType([layout.schema[c] for c in changes.columns]).toNullable())
-        patch = typed.withColumn(_PATCH_NUMBER, F.lit(len(layout.patches)))
-        patched = tuple(sorted({*layout.patched, *changes.columns} - set(key)))
-        self._layouts[name] = replace(
-            layout, patches=(*layout.patches, patch), key=key, patched=patched
-        )
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table as one plain Parquet folder."""
-        self.replace(name, self[name])
-
-    def take_new(self, rows: DataFrame, order: str, mark: str) -> DataFrame:
-        """The rows whose ``order`` lies above a progress mark, which then moves past them.
-
-        The mark is committed together with the job's output, so no row is handled twice.
-        """
-        if mark in self.marks:
-            rows = rows.where(F.col(order) > self.marks[mark])
-        last = rows.agg(F.max(order)).first()[0]
-        if last is not None:
-            self.marks[mark] = last
-        return rows
+        key = list(key or self._layouts[name].schema.names[:1])
+        changes = changes.dropna("all", subset=changes.drop(*key).columns)
+        self.edit(name, changes.select(key[0]), lambda rows: apply_changes(rows, changes, key))
+
+    def delete(self, name: str, gone: DataFrame, key: str) -> None:
+        """Leave out the stored rows whose ``key`` occurs in ``gone``."""
+        gone = gone.select(key)
+        self.edit(name, gone, lambda rows: rows.join(gone, key, "left_anti").select(rows.columns))
 
     def new_path(self, name: str) -> str:
-        """An unused folder in the warehouse, for a piece of a table or for a fitted model."""
-        return f"{self._root}/{name}/{self._run}-{next(self._counter)}"
+        """An unused folder in the warehouse, for rows of a table or for a fitted model."""
+        return f"{self._root}/{name}/{uuid.uuid4().hex}"
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         declared = TABLES.get(name)
         target = self._layouts.get(name, declared)
         return rows if target is None else conform(rows, target.schema, declared, self.now)
 
-    def _add_part(self, name: str, schema: StructType, part: str | DataFrame) -> None:
-        layout = self._layouts.get(name, _Layout(schema, ()))
-        parts = layout.parts
-        if len(parts) >= MAX_PIECES:
-            parts = (parts[0], self._read(layout.schema, parts[1:]))
-        self._layouts[name] = replace(layout, parts=(*parts, part))
-
-    def _write_pending(self) -> Snapshot:
-        writes = []
-
-        def place(name: str, piece: str | DataFrame) -> str:
-            if isinstance(piece, str):
-                return piece
-            path = self.new_path(name)
-            writes.append(partial(piece.write.parquet, path))
-            return path
-
-        layouts = {
-            name: replace(
-                layout,
-                parts=tuple(place(name, part) for part in layout.parts),
-                patches=tuple(place(name, patch) for patch in layout.patches),
-            )
-            for name, layout in self._layouts.items()
-        }
-        concurrently(self.spark, writes)
-        return Snapshot(self.spark, layouts, self.marks)
+    def _take_export(self, name: str, export: _Layout) -> None:
+        owned = name in self and not self._layouts[name].exported
+        if not owned:
+            self._layouts[name] = export
+        if TABLES[name] not in STORED_TABLES:
+            return
+        mark, stamp = f"export/{name}", files.stamp(self.spark, *export.paths)
+        if self.marks.get(mark) != stamp:
+            lasting = {k: v for k, v in self.marks.items() if not k.startswith(SHORTCUT)}
+            self.marks = lasting | {mark: stamp}
+            if owned:
+                rows = export.rows(self.spark, export.paths)
+                self.append(name, exports.added_rows(TABLES[name], rows, self))
+
+    def _write(self, name: str) -> None:
+        layout = self._layouts[name]
+        stale, paths = split_by_rows(self.spark, layout.schema, layout.paths, layout.hit)
+        if stale or len(layout.steps) > len(layout.hit):
+            rows, path = layout.rows(self.spark, stale), self.new_path(name)
+            rows = rows.sortWithinPartitions(sort_key(name, rows)) if layout.sort else rows
+            rows = scratch.write_and_read(rows, path)
+            if not paths or not rows.isEmpty():
+                paths = (*paths, path)
+        self._layouts[name] = _Layout(layout.schema, tuple(paths))
 
 
 class Warehouse:
     """A folder of committed tables.
 
-    ``data_dir`` is an export folder, or another warehouse to branch from, and is never written to.
+    ``data_dir`` is an export folder, or another warehouse to start from, and is never written to.
     Without a ``root``, a fresh folder under the checkpoint folder is used.
     """
 
@@ -253,41 +197,36 @@ class Warehouse:
         self._data_dir = data_dir
 
     def snapshot(self) -> Snapshot:
-        """The tables as last committed."""
-        return self._at(_last_version(self.spark, self.root))
+        """The tables as the next job would find them."""
+        return self._begin(_last_version(self.spark, self.root), start_of(AS_OF))
 
     def run(self, job: Callable[..., object], *args: object, as_of: date = AS_OF) -> Snapshot:
         """Run ``job(transaction, *args)`` for a business day, and commit all it did or nothing."""
-        patching = self.spark.conf.get(PATCH_SETTING, "false").lower() == "true"
-        return self.commit(lambda tx: job(tx, *args), start_of(as_of), patching)
+        return self.commit(lambda tx: job(tx, *args), start_of(as_of))
 
-    def commit(
-        self, job: Callable[[Transaction], object], now: datetime, patching: bool = False
-    ) -> Snapshot:
-        """``run`` at an exact instant. With ``patching``, updates write only the changed values."""
+    def commit(self, job: Callable[[Transaction], object], now: datetime) -> Snapshot:
+        """``run`` at an exact instant. A job that changes nothing commits nothing."""
         version = _last_version(self.spark, self.root)
-        before = self._at(version)
-        transaction = Transaction(before, self.root, now, patching)
+        tx = self._begin(version, now)
+        before = Snapshot(self.spark, tx._layouts, tx.marks)
         with scratch.temporary_tables(self.spark):
-            job(transaction)
-            after = transaction._write_pending()
-        changed = [name for name in after if after._layouts[name] != before._layouts.get(name)]
+            job(tx)
+            pending = [name for name, layout in tx._layouts.items() if layout.steps]
+            concurrently(self.spark, (partial(tx._write, name) for name in pending))
+        changed = [n for n in tx if n not in before or tx.paths(n) != before.paths(n)]
+        unchanged = {name: replace(old, steps=()) for name, old in before._layouts.items()}
+        after = Snapshot(self.spark, unchanged | {n: tx._layouts[n] for n in changed}, tx.marks)
         if changed or after.marks != before.marks:
-            files.publish_text(self.spark, _commit_path(self.root, version + 1), after._to_json())
+            _publish_commit(after, self.root, version + 1)
             _LOG.info("Commit %d of %s changed: %s", version + 1, self.root, ", ".join(changed))
         return after
 
-    def _at(self, version: int) -> Snapshot:
-        if version == 0:
-            return _open_folder(self.spark, self._data_dir)
-        exports = _exports_in(self.spark, self._data_dir)
-        own = _read_commit(self.spark, self.root, version)
-        changed = {
-            name: layout
-            for name, layout in own._layouts.items()
-            if any(at.startswith(f"{self.root}/{name}/") for at in layout.parts + layout.patches)
-        }
-        return Snapshot(self.spark, own._layouts | exports | changed, own.marks)
+    def _begin(self, version: int, now: datetime) -> Transaction:
+        base = _open_folder(self.spark, self.root if version else self._data_dir, version)
+        tx = Transaction(base, self.root, now)
+        for name, export in _exports_in(self.spark, self._data_dir).items():
+            tx._take_export(name, export)
+        return tx
 
 
 def open_tables(spark: SparkSession, source: Source) -> Tables:
@@ -295,30 +234,36 @@ def open_tables(spark: SparkSession, source: Source) -> Tables:
     return source if isinstance(source, Mapping) else _open_folder(spark, source)
 
 
-def _open_folder(spark: SparkSession, folder: str) -> Snapshot:
-    version = _last_version(spark, folder)
-    if version:
-        return _read_commit(spark, folder, version)
-    return Snapshot(spark, _exports_in(spark, folder), {})
+def _open_folder(spark: SparkSession, folder: str, version: int = 0) -> Snapshot:
+    version = version or _last_version(spark, folder)
+    if not version:
+        return Snapshot(spark, _exports_in(spark, folder), {})
+    commit = json.loads(files.read_text(spark, _commit_path(folder, version)))
+    layouts = {
+        name: _Layout(StructType.fromJson(of["schema"]), tuple(of["paths"]), of["exported"])
+        for name, of in commit["tables"].items()
+    }
+    return Snapshot(spark, layouts, commit["marks"])
+
+
+def _publish_commit(snapshot: Snapshot, root: str, version: int) -> None:
+    tables = {
+        name: {"schema": of.schema.jsonValue(), "paths": of.paths, "exported": of.exported}
+        for name, of in snapshot._layouts.items()
+    }
+    commit = json.dumps({"marks": snapshot.marks, "tables": tables})
+    files.publish_text(snapshot.spark, _commit_path(root, version), commit)
 
 
 def _exports_in(spark: SparkSession, folder: str) -> dict[str, _Layout]:
-    folder, exported = files.qualified(spark, folder), files.names_in(spark, folder)
-    return {
-        name: _Layout(table.schema, (f"{folder}/{name}.parquet",))
-        for name, table in TABLES.items()
-        if f"{name}.parquet" in exported
-    }
+    paths = exports.exported_paths(spark, folder)
+    return {name: _Layout(TABLES[name].schema, (path,), True) for name, path in paths.items()}
 
 
 def _commit_path(root: str, version: int) -> str:
     return f"{root}/_commits/{version:09d}.json"
 
 
-def _read_commit(spark: SparkSession, root: str, version: int) -> Snapshot:
-    return Snapshot._from_json(spark, files.read_text(spark, _commit_path(root, version)))
-
-
 def _last_version(spark: SparkSession, root: str) -> int:
     """The number of commits. They count up without gaps, so a few probes replace a listing."""
     version, step = 0, 1

@@ -62,7 +62,7 @@ class StreamJob:
                 self.step(tx, tx.stage(batch) if self.staged else batch)
 
         def commit(batch: DataFrame, number: int) -> None:
-            warehouse.commit(lambda tx: apply(tx, batch, number), clock(), patching=True)
+            warehouse.commit(lambda tx: apply(tx, batch, number), clock())
 
         return (
             self._writer(warehouse.spark, inbox, max_files)

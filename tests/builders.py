@@ -52,6 +52,10 @@ def project(number: int, **values) -> dict:
     return {"project_id": number, "project_name": f"P{number}", "status": "Active", **values}
 
 
+def block(number: int, code: str, **values) -> dict:
+    return {"block_id": number, "project_id": 1, "block_code": code, **values}
+
+
 def unit(number: int, **values) -> dict:
     row = {"unit_id": number, "project_id": 1, "block_code": "A", "unit_number": f"U{number}"}
     return {**row, "status": "Hold", **values}

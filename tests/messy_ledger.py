@@ -85,12 +85,13 @@ class _Dice(random.Random):
 
 
 def messy_tables(seed: int) -> dict[str, list[dict]]:
-    """The rows of all twelve tables, in random order."""
+    """The rows of all tables, in random order."""
     dice = _Dice(seed)
     tables = _stock(dice) | _sales(dice)
     tables["payments"] = _payments(dice, tables)
     tables |= _staging(dice)
     tables |= {"submissions": _submissions(dice), "ledger_events": _journal(dice)}
+    tables |= {"blocks": _blocks(dice), "ledger_deliveries": _deliveries(dice, tables)}
     return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
@@ -337,3 +338,27 @@ def _journal(dice: _Dice) -> list[dict]:
         )
         events.extend([event] * dice.mostly(1, 2, 3))
     return events
+
+
+def _blocks(dice: _Dice) -> list[dict]:
+    places = [(project_id, code) for project_id in range(1, PROJECTS + 2) for code in "AaBC"]
+    return [
+        make.block(BIG + n, code, project_id=project_id, total_floors=dice.mostly(4))
+        for n, (project_id, code) in enumerate(places)
+        if dice.random() < 0.9
+    ]
+
+
+def _deliveries(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
+    """Three batches, with entries held up, sent again, never sent or unknown to the journal."""
+    known = sorted({event["seq"] for event in tables["ledger_events"]})
+    arrivals = [(2, BIG + 1)]
+    for rank, seq in enumerate(known):
+        due = rank * 3 // len(known) + 1
+        for _ in range(dice.mostly(1, 0, 2, 3, rate=0.06)):
+            arrivals.append((dice.mostly(due, dice.randint(due, 3), rate=0.1), seq))
+    arrivals.sort(key=lambda arrival: (arrival[0], dice.random()))
+    return [
+        {"delivery_no": 2 * n, "batch_no": batch_no, "seq": seq}
+        for n, (batch_no, seq) in enumerate(arrivals)
+    ]

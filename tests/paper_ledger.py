@@ -141,7 +141,7 @@ def post(tables: dict[str, list[dict]]) -> tuple[dict[int, Account], dict]:
             row["booking_price"],
             row["agreement_threshold_amount"],
             steps={
-                step["instalment_no"]: Step(step["due_amount"], step["status"])
+                step["instalment_no"]: Step(step["due_amount"], step["status"], step["due_date"])
                 for step in tables["payment_schedules"]
                 if step["booking_id"] == row["booking_id"]
             },

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from plinth.operators import ids
 from plinth.operators.components import connected_components
-from plinth.operators.ids import rising_ids
-from plinth.operators.joins import lookup
+from plinth.operators.joins import MAX_PUSHED_KEYS, lookup, narrowing
 from plinth.operators.timeline import HOT_ROWS_SETTING, Timeline
 from tests.builders import keyed
 
@@ -66,22 +66,30 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("size", [0, 3, MAX_PUSHED_KEYS, MAX_PUSHED_KEYS + 1])
+def test_narrowing_keeps_the_same_rows_for_small_and_large_batches(spark, size):
+    stored = spark.range(1000).selectExpr("-id AS other", "nullif(id % 500, 499) AS key")
+    batch = spark.range(size).selectExpr("nullif(id, 0) AS key")
+    expected = [(-row, row % 500) for row in range(1000) if 0 < row % 500 < size]
+    assert sorted(narrowing(batch, "key")(stored).collect(), reverse=True) == expected
+
+
+@pytest.mark.parametrize("rows_per_range", [1, ids.ROWS_PER_RANGE])
 @pytest.mark.parametrize(
-    ("orders", "options", "ids", "last"),
-    [
-        ([5, 6, 9], {}, [101, 102, 105], 105),
-        ([5, 6, 9], {"spacing": 15}, [101, 116, 161], 175),
-        ([-(2**63), 0, 2**63 - 2, 2**63 - 1], {}, [101, 102, 103, 104], 104),
-        (list(range(0, 3000, 3)), {"gapless": True}, list(range(101, 1101)), 1100),
-        ([], {"gapless": True}, [], 100),
-        ([], {}, [], 100),
-    ],
+    "orders",
+    [[1, 50], [1, 50, 2**62], [-(2**63), 0, 2**63 - 2, 2**63 - 1], list(range(0, 3000, 3)), []],
 )
-def test_ids_rise_with_their_order(spark, orders, options, ids, last):
+def test_ids_count_up_however_the_order_is_spread(spark, monkeypatch, orders, rows_per_range):
+    monkeypatch.setattr(ids, "ROWS_PER_RANGE", rows_per_range)
     rows = frame(spark, seq=pa.array(orders[::-1], pa.int64()))
-    numbered, used_up = rising_ids(rows, "seq", "id", above=100, **options)
-    assert keyed(numbered, "seq", "id") == dict(zip(orders, ids))
-    assert used_up == last
+    numbered, last = ids.rising_ids(rows, ["seq"], "id", above=100)
+    assert keyed(numbered, "seq", "id") == {seq: 101 + at for at, seq in enumerate(orders)}
+    assert last == 100 + len(orders)
+
+
+def test_ids_never_wrap_around(spark):
+    with pytest.raises(OverflowError):
+        ids.rising_ids(spark.range(2), ["id"], "new_id", above=2**63 - 2)
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):

@@ -1,4 +1,4 @@
-"""Commits are whole or absent, defaults fill only what is omitted, and patches read as updates."""
+"""Commits are whole or absent, defaults fill only what is omitted, and changes stay small."""
 
 from datetime import date
 from types import SimpleNamespace
@@ -6,10 +6,11 @@ from types import SimpleNamespace
 import pytest
 
 from plinth import Warehouse, open_tables
-from plinth.domain import AS_OF, start_of
+from plinth.domain import start_of
+from plinth.maintenance.clustering import cluster_tables
+from plinth.maintenance.deletion import remove_rows
 from plinth.session import concurrently
 from plinth.sources import files, scratch
-from plinth.sources import warehouse as warehouse_module
 from tests.builders import booking, keyed, rows_of, unit, write_tables
 
 
@@ -35,12 +36,23 @@ def test_a_commit_leaves_the_seed_and_older_snapshots_readable(spark, warehouse,
     assert statuses(open_tables(spark, str(tmp_path / "seed"))) == {1: "Hold", 2: "Hold"}
 
 
-def test_a_newer_export_supplies_only_the_tables_that_no_job_changed(spark, warehouse, tmp_path):
+def test_a_newer_export_adds_rows_but_undoes_no_change_and_no_deletion(spark, warehouse, tmp_path):
     warehouse.run(set_status, 1, "Sold")
-    newer = write_tables(tmp_path / "newer", units=[unit(9)], bookings=[booking(1), booking(2)])
-    tables = Warehouse(spark, newer, warehouse.root).snapshot()
-    assert statuses(tables) == {1: "Sold", 2: "Hold"}
-    assert tables["bookings"].count() == 2
+    warehouse.run(remove_rows, "units", spark.sql("SELECT 2L AS unit_id"), "unit_id")
+    units, bookings = [unit(1), unit(2), unit(9)], [booking(1), booking(2)]
+    newer = write_tables(tmp_path / "newer", units=units, bookings=bookings)
+    for _ in range(2):
+        tables = Warehouse(spark, newer, warehouse.root).run(lambda tx: None)
+        assert statuses(tables) == {1: "Sold", 9: "Hold"}
+    assert open_tables(spark, warehouse.root)["bookings"].count() == 2
+
+
+@pytest.mark.parametrize("clash", [unit(1, unit_number="Other"), unit(7, unit_number="U1")])
+def test_an_export_that_contradicts_stored_keys_is_refused(spark, warehouse, tmp_path, clash):
+    warehouse.run(set_status, 1, "Sold")
+    newer = Warehouse(spark, write_tables(tmp_path / "newer", units=[clash]), warehouse.root)
+    with pytest.raises(ValueError, match="exported units clash"):
+        newer.run(set_status, 2, "Sold")
 
 
 def test_a_job_that_fails_while_writing_changes_nothing(warehouse):
@@ -54,7 +66,7 @@ def test_a_job_that_fails_while_writing_changes_nothing(warehouse):
         warehouse.run(job)
     after = warehouse.snapshot()
     assert statuses(after) == {1: "Hold", 2: "Hold"}
-    assert "notes" not in after and not after.marks
+    assert "notes" not in after and "progress" not in after.marks
 
 
 def test_of_two_overlapping_jobs_the_later_commit_is_refused(warehouse):
@@ -78,30 +90,32 @@ def test_defaults_fill_omitted_columns_but_not_nulls(warehouse):
     assert (row["booking_date"], row["created_at"]) == (day, start_of(day))
 
 
-def test_patches_read_as_updates_until_they_are_compacted(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PIECES", 2)
+def test_a_change_rewrites_only_the_files_that_it_falls_into(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    seed = write_tables(tmp_path / "seed", units=[unit(n * 7 % 50) for n in range(50)])
+    warehouse = Warehouse(session, seed, str(tmp_path / "ware house"))
+    before = set(warehouse.run(cluster_tables, ["units"])["units"].inputFiles())
 
-    def patch(unit_id, status):
-        return warehouse.commit(lambda tx: set_status(tx, unit_id, status), start_of(AS_OF), True)
+    def job(tx):
+        set_status(tx, 3, "Sold")
+        tx.delete("units", session.range(40, 50).toDF("unit_id"), "unit_id")
+        tx.append("units", session.range(45, 46).toDF("unit_id"))
 
-    patch(1, "Reserved")
-    patched = patch(1, "Sold")
-    assert statuses(patched) == {1: "Sold", 2: "Hold"}
-    with pytest.raises(ValueError, match="compacted"):
-        patched.folders("units")
+    after = warehouse.run(job)
+    assert statuses(after) == dict.fromkeys(range(40), "Hold") | {3: "Sold", 45: "Available"}
+    assert len(before) == 5 and len(before & set(after["units"].inputFiles())) == 3
 
-    plain = spark.read.parquet(*patch(2, "Available").folders("units"))
-    assert statuses({"units": plain}) == {1: "Sold", 2: "Available"}
 
+def test_a_job_that_changes_no_row_commits_nothing(spark, warehouse):
+    def idle(tx):
+        nothing = tx["units"].where("unit_id < 0")
+        tx.update("units", nothing.select("unit_id", "status"))
+        tx.append("units", nothing)
+        tx.append_now("bookings", tx["bookings"].limit(0))
 
-def test_many_appends_are_merged_without_rewriting_the_export(warehouse, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_PIECES", 3)
-    for number in range(3, 8):
-        added = warehouse.spark.range(number, number + 1).toDF("unit_id")
-        after = warehouse.run(lambda tx, rows: tx.append("units", rows), added)
-    assert statuses(after) == {1: "Hold", 2: "Hold"} | dict.fromkeys(range(3, 8), "Available")
-    export, *appended = after.folders("units")
-    assert export.endswith("seed/units.parquet") and len(appended) == 2
+    warehouse.run(idle)
+    assert not files.exists(spark, f"{warehouse.root}/_commits")
 
 
 def test_staged_tables_last_only_until_the_commit(spark, warehouse):
