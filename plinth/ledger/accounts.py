@@ -43,16 +43,15 @@ def stored_accounts(bookings: DataFrame, agreements: DataFrame) -> DataFrame:
 def with_payment_sums(timeline: Timeline, events: DataFrame) -> DataFrame:
     """Add the running sums over events that have an ``amount`` and an ``undirected`` flag.
 
-    For events other than payments, those are null and false. ``funds`` is all the money there
-    has been to allocate, up to and including the event.
+    For events other than payments, those are null and false. ``to_allocate`` is the money that an
+    event brings for the instalments, and ``funds`` totals it up to and including the event.
     """
-    amount, undirected = F.col("amount"), F.col("undirected")
     return timeline.running(
         events,
         sums={
-            "paid_in": amount,
-            "refreshes": undirected.cast("int"),
-            "funds": F.when(undirected & (amount > 0), amount),
+            "paid_in": F.col("amount"),
+            "refreshes": F.col("undirected").cast("int"),
+            "funds": F.col("to_allocate"),
         },
     )
 

@@ -16,12 +16,21 @@ from pyspark.sql import functions as F
 
 from plinth.domain import AS_OF, Instalment
 from plinth.functions.money import MONEY
-from plinth.operators.joins import lookup, touched
+from plinth.operators.joins import flag_present, from_first_of, narrowing
+from plinth.operators.merge import conform
 from plinth.operators.timeline import Timeline
-from plinth.sources.warehouse import Source, Transaction, Warehouse, open_tables
+from plinth.sources.schemas import ALLOCATION_TABLE
+from plinth.sources.warehouse import SHORTCUT, Source, Transaction, Warehouse, open_tables
 
-ALLOCATIONS = "payment_allocations"
-ALLOCATED_THROUGH = "allocated_payment_id"
+ALLOCATIONS = ALLOCATION_TABLE.name
+
+# The one record of progress for all jobs and streams. A receipt that is listed here has had its
+# turn at the instalments, even if it placed nothing; one listed as ``posted`` is done altogether.
+HANDLED_RECEIPTS = "handled_receipts"
+
+RECEIPT_COLUMNS = ("booking_id", "payment_id", "schedule_id", "payment_date", "amount")
+
+_ALLOCATED_THROUGH = f"{SHORTCUT}allocated_payment_id"
 
 
 def is_allocatable() -> Column:
@@ -33,28 +42,37 @@ def _status_given(filled: Column) -> Column:
     return F.when(filled, Instalment.PAID).otherwise(Instalment.PARTIALLY_PAID)
 
 
-def overlap(timeline: Timeline, receipts: DataFrame, instalments: DataFrame) -> DataFrame:
+def overlap(
+    timeline: Timeline, receipts: DataFrame, instalments: DataFrame, how: str = "inner"
+) -> DataFrame:
     """Pair receipts with the instalments they pay into.
 
-    A receipt covers the ``amount`` up to ``funds``, its booking's running total. An instalment
-    that still needs ``open_amount`` takes the stretch from ``starts_at`` to ``ends_at``. No stretch
-    may be empty. Adds ``allocated_amount``, the instalment's ``open_before``, and its
+    A receipt covers the money ``to_allocate`` up to ``funds``, its booking's running total. An
+    instalment that still needs ``open_amount`` takes the stretch from ``starts_at`` to ``ends_at``.
+    No stretch may be empty. Adds ``allocated_amount``, the instalment's ``open_before``, and its
     ``schedule_status`` after.
     """
-    receipts = receipts.withColumn("funds_before", F.col("funds") - F.col("amount"))
+    receipts = receipts.withColumn("funds_before", F.col("funds") - F.col("to_allocate"))
     start, end = F.greatest("funds_before", "starts_at"), F.least("funds", "ends_at")
+    allocated = F.when(F.col("starts_at").isNotNull(), end - start)
     open_before = F.col("open_amount") - (start - F.col("starts_at"))
     filled = F.col("allocated_amount") == F.col("open_before")
+    meet = F.expr("funds_before < ends_at AND starts_at < funds")
     return (
-        timeline.join(receipts, instalments)
-        .where("funds_before < ends_at AND starts_at < funds")
+        timeline.join(receipts, instalments, how, on=meet)
         .withColumns(
-            {"allocated_amount": (end - start).cast(MONEY), "open_before": open_before.cast(MONEY)}
+            {"allocated_amount": allocated.cast(MONEY), "open_before": open_before.cast(MONEY)}
         )
         .withColumn("schedule_status", _status_given(filled))
     )
 
 
+def queued(timeline: Timeline, instalments: DataFrame) -> DataFrame:
+    """``open_balances`` with their stretches, ready for ``overlap``."""
+    needed = ("booking_id", "schedule_id", "instalment_no", "due_date", "open_amount")
+    return _line_up(timeline.copy(instalments.select(*needed)), timeline.partition)
+
+
 def _line_up(instalments: DataFrame, booking: Sequence[str]) -> DataFrame:
     """Add each instalment's stretch. A booking has few instalments, so a plain window will do."""
     so_far = (
@@ -86,19 +104,16 @@ def allocate(payments: DataFrame, instalments: DataFrame) -> DataFrame:
     """Spread ``payments`` over the ``open_balances`` in ``instalments``, one row per pair."""
     timeline = Timeline(payments, ["booking_id"], ["payment_id"])
     receipts = payments.where(is_allocatable()).select(
-        "booking_id", "payment_id", "payment_date", "amount"
-    )
-    receipts = timeline.running(timeline.slice(receipts), sums={"funds": F.col("amount")})
-    queue = instalments.select(
-        "booking_id", "schedule_id", "instalment_no", "due_date", "open_amount"
+        "booking_id", "payment_id", "payment_date", F.col("amount").alias("to_allocate")
     )
-    return overlap(timeline, receipts, _line_up(timeline.copy(queue), timeline.partition))
+    receipts = timeline.running(timeline.slice(receipts), sums={"funds": F.col("to_allocate")})
+    return overlap(timeline, receipts, queued(timeline, instalments))
 
 
 def statuses_after(allocations: DataFrame) -> DataFrame:
     """The new ``status`` of each instalment that ``allocations`` pay into."""
-    filled = F.bool_or(F.col("schedule_status") == Instalment.PAID)
-    return allocations.groupBy("schedule_id").agg(_status_given(filled).alias("status"))
+    status = _status_given(F.bool_or(F.col("schedule_status") == Instalment.PAID))
+    return allocations.groupBy("booking_id", "schedule_id").agg(status.alias("status"))
 
 
 def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFrame:
@@ -119,37 +134,52 @@ def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFram
     )
 
 
+def receipts_since(tx: Transaction, mark: str, through: int | None = None) -> DataFrame:
+    """The stored receipts above the shortcut ``mark``, up to id ``through``. The mark moves on.
+
+    Jobs number new receipts upwards, and the mark lapses when an export might bring lower ids.
+    """
+    payments = tx["payments"].select(*RECEIPT_COLUMNS)
+    if mark in tx.marks:
+        payments = payments.where(F.col("payment_id") > tx.marks[mark])
+    if through is not None:
+        payments = payments.where(F.col("payment_id") <= through)
+    if (last := payments.agg(F.max("payment_id")).first()[0]) is not None:
+        tx.marks[mark] = last
+    return payments
+
+
+def unposted(tx: Transaction, payments: DataFrame) -> DataFrame:
+    """The ``payments`` that no job has posted, flagged if one has ``allocated`` them."""
+    if HANDLED_RECEIPTS not in tx:
+        return payments.withColumn("allocated", F.lit(False))
+    handled = from_first_of(tx[HANDLED_RECEIPTS], payments, "payment_id")
+    waiting = payments.join(handled.where("posted"), "payment_id", "left_anti")
+    return tx.stage(flag_present(waiting, handled.where("NOT posted"), "payment_id", "allocated"))
+
+
+def as_allocations(tx: Transaction, pairs: DataFrame) -> DataFrame:
+    """The result of ``overlap`` as rows of the allocation table."""
+    return conform(pairs, ALLOCATION_TABLE.schema, ALLOCATION_TABLE, tx.now)
+
+
 def allocate_batch(tx: Transaction, payments: DataFrame) -> DataFrame:
-    """Step: allocate ``payments`` to what the stored allocations left open, and append the rows."""
+    """Step: allocate receipts to what the stored allocations left open; return the appended rows.
+
+    Receipts that any job or stream has allocated before are left out.
+    """
+    payments = unposted(tx, payments.where(is_allocatable())).where("NOT allocated")
+    stored = [tx["payment_schedules"]]
     if ALLOCATIONS in tx:
-        paying = payments.select("booking_id").distinct()
-        instalments = open_balances(
-            touched(tx["payment_schedules"], paying, "booking_id"),
-            lookup(tx[ALLOCATIONS], paying, "booking_id", how="left_semi"),
-        )
-    else:
-        instalments = open_balances(tx["payment_schedules"])
-    return tx.append_now(
-        ALLOCATIONS,
-        allocate(payments, instalments).select(
-            "payment_id",
-            "schedule_id",
-            "booking_id",
-            "instalment_no",
-            "open_before",
-            "allocated_amount",
-            "schedule_status",
-            F.lit(tx.now).alias("created_at"),
-        ),
-    )
+        stored = map(narrowing(payments, "booking_id"), [*stored, tx[ALLOCATIONS]])
+    pairs = allocate(payments, open_balances(*stored))
+    tx.append(HANDLED_RECEIPTS, payments.select("payment_id", F.lit(False).alias("posted")))
+    return tx.append_now(ALLOCATIONS, as_allocations(tx, pairs))
 
 
-def allocate_new_payments(tx: Transaction, through: int | None = None) -> None:
-    """Step: allocate the stored receipts that no earlier run has seen, up to id ``through``."""
-    payments = tx["payments"]
-    if through is not None:
-        payments = payments.where(F.col("payment_id") <= through)
-    allocate_batch(tx, tx.take_new(payments, "payment_id", ALLOCATED_THROUGH))
+def allocate_new_payments(tx: Transaction, through: int | None = None) -> DataFrame:
+    """Step: ``allocate_batch`` for the stored receipts, up to id ``through``."""
+    return allocate_batch(tx, receipts_since(tx, _ALLOCATED_THROUGH, through))
 
 
 def allocate_fifo(
@@ -167,11 +197,9 @@ def continue_allocation(warehouse: Warehouse, as_of: date = AS_OF) -> DataFrame:
 
     Returns only the new rows, each with what was open on its instalment before it.
     """
-    reached = warehouse.snapshot().marks.get(ALLOCATED_THROUGH)
-    allocations = warehouse.run(allocate_new_payments, as_of=as_of)[ALLOCATIONS]
-    if reached is not None:
-        allocations = allocations.where(F.col("payment_id") > reached)
-    return allocations.select(
+    added = []
+    warehouse.run(lambda tx: added.append(allocate_new_payments(tx)), as_of=as_of)
+    return added[0].select(
         "payment_id", "schedule_id", "booking_id", "open_before", "allocated_amount"
     )
 

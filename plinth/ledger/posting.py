@@ -2,14 +2,17 @@
 
 Statuses have no rank. Each write replaces the one before it, so a receipt can revive a cancelled
 booking, and of several bookings on one unit the one written last decides the unit's status.
+
+A receipt of an unknown booking stays pending, and is posted once an export brings the booking.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.domain import AS_OF, Booking, Unit
+from plinth.domain import AS_OF, Booking, Instalment, Unit
 from plinth.functions.columns import last_written
 from plinth.functions.money import TOTAL, or_zero
 from plinth.ledger.accounts import (
@@ -18,32 +21,98 @@ from plinth.ledger.accounts import (
     with_payment_sums,
     with_related_statuses,
 )
-from plinth.ledger.allocation import ALLOCATIONS, allocate_new_payments, statuses_after
-from plinth.operators.joins import touched
+from plinth.ledger.allocation import (
+    ALLOCATIONS,
+    HANDLED_RECEIPTS,
+    as_allocations,
+    is_allocatable,
+    open_balances,
+    overlap,
+    queued,
+    receipts_since,
+    statuses_after,
+    unposted,
+)
+from plinth.ledger.totals import POSTED_THROUGH
+from plinth.operators.joins import narrowing
 from plinth.operators.merge import with_added_columns
 from plinth.operators.timeline import Timeline
-from plinth.session import concurrently
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS
 from plinth.sources.sequences import with_new_ids
 from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
 
-POSTED_THROUGH = "posted_payment_id"
+_EFFECT_COLUMNS = (
+    "booking_id",
+    "payment_id",
+    "amount",
+    "unit_id",
+    "client_id",
+    "received",
+    "booking_status",
+    "has_agreement",
+    "paid_now",
+    "earns",
+    "completes",
+)
+_PAIR_COLUMNS = (
+    "schedule_id",
+    "instalment_no",
+    "open_before",
+    "allocated_amount",
+    "schedule_status",
+)
+_INSTALMENT_KEY = ["booking_id", "schedule_id"]
+
 
+@dataclass(frozen=True)
+class Posting:
+    """What one posting did, for the later steps of its transaction.
 
-def _receipt_effects(accounts: DataFrame, payments: DataFrame) -> DataFrame:
-    timeline = Timeline(payments, ["booking_id"], ["payment_id"])
+    ``effects`` has a row per receipt. ``unit_writes`` has each changed unit with its new
+    ``status`` and the ``payment_id`` that set it.
+    """
+
+    effects: DataFrame
+    allocations: DataFrame
+    unit_writes: DataFrame
+
+
+def _by_arrival(payments: DataFrame) -> Timeline:
+    return Timeline(payments, ["booking_id"], ["payment_id"])
+
+
+def _with_sums(timeline: Timeline, payments: DataFrame, allocating: Column) -> DataFrame:
     receipts = payments.select(
         "booking_id",
         "payment_id",
         "payment_date",
         "amount",
         F.col("schedule_id").isNull().alias("undirected"),
+        F.when(allocating, F.col("amount")).alias("to_allocate"),
     )
-    summed = with_payment_sums(timeline, timeline.slice(receipts))
-    return with_payment_effects(timeline.join(summed, accounts))
+    return with_payment_sums(timeline, timeline.slice(receipts))
+
+
+def _receipt_effects(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+    timeline = _by_arrival(payments)
+    receipts = _with_sums(timeline, payments, allocating=F.lit(False))
+    return with_payment_effects(timeline.join(receipts, accounts))
 
 
-def posting_results(accounts: DataFrame, payments: DataFrame) -> DataFrame:
+def _effects_and_pairs(accounts: DataFrame, balances: DataFrame, payments: DataFrame) -> DataFrame:
+    """Each receipt's effects beside each instalment that it pays into, from one shuffle and sort.
+
+    Every receipt has exactly one row that is its ``first``.
+    """
+    timeline = _by_arrival(payments)
+    receipts = _with_sums(timeline, payments, is_allocatable() & ~F.col("allocated"))
+    effects = with_payment_effects(timeline.join(receipts, accounts, "left"))
+    first = F.col("starts_at").isNull() | (F.col("starts_at") <= F.col("funds_before"))
+    pairs = overlap(timeline, effects, queued(timeline, balances), "left")
+    return pairs.select(*_EFFECT_COLUMNS, *_PAIR_COLUMNS, first.alias("first"))
+
+
+def posting_results(effects: DataFrame) -> DataFrame:
     """One row per account that has payments: its new totals, and the receipts that moved it on.
 
     ``earned_by`` is the receipt that creates its agreement, at a total of ``earned_at``.
@@ -51,16 +120,12 @@ def posting_results(accounts: DataFrame, payments: DataFrame) -> DataFrame:
     """
     receipt = F.col("payment_id")
     earning = F.when(F.col("earns") & ~F.col("has_agreement"), receipt)
-    return (
-        _receipt_effects(accounts, payments)
-        .groupBy("booking_id", "unit_id", "client_id")
-        .agg(
-            (F.max("received") + F.sum("amount")).cast(TOTAL).alias("posted_amount"),
-            last_written("paid_now", receipt).alias("total_paid"),
-            F.min(earning).alias("earned_by"),
-            F.min_by("paid_now", earning).alias("earned_at"),
-            F.max(F.when(F.col("completes"), receipt)).alias("completed_by"),
-        )
+    return effects.groupBy("booking_id", "unit_id", "client_id").agg(
+        (F.max("received") + F.sum("amount")).cast(TOTAL).alias("posted_amount"),
+        last_written("paid_now", receipt).alias("total_paid"),
+        F.min(earning).alias("earned_by"),
+        F.min_by("paid_now", earning).alias("earned_at"),
+        F.max(F.when(F.col("completes"), receipt)).alias("completed_by"),
     )
 
 
@@ -80,50 +145,73 @@ def _unit_writes(results: DataFrame) -> DataFrame:
     )
 
 
-def _new_agreements(tx: Transaction, results: DataFrame) -> DataFrame:
+def _new_agreements(tx: Transaction, results: DataFrame, units: DataFrame) -> DataFrame:
     earned = results.where(F.col("earned_by").isNotNull())
     numbered = with_new_ids(tx, AGREEMENTS, earned, "earned_by")
-    return numbered.join(tx["units"].select("unit_id", "unit_number"), "unit_id", "left")
+    return numbered.join(units.select("unit_id", "unit_number"), "unit_id", "left")
 
 
-def post_new_payments(tx: Transaction) -> DataFrame:
-    """Step: post the stored receipts that no earlier run has posted.
+def _statuses_of_open(instalments: DataFrame, allocations: DataFrame) -> DataFrame:
+    """The statuses that ``allocations`` change. An instalment closed since then stays closed."""
+    still_open = instalments.where(F.col("status").isin(*Instalment.OPEN))
+    before = still_open.select(*_INSTALMENT_KEY, F.col("status").alias("before"))
+    compared = statuses_after(allocations).join(before, _INSTALMENT_KEY)
+    return compared.where("status != before").drop("before")
 
-    Returns each changed unit with its new ``status`` and the ``payment_id`` that set it.
-    """
-    resumed = POSTED_THROUGH in tx.marks
-    is_new = F.col("payment_id") > tx.marks[POSTED_THROUGH] if resumed else F.lit(True)
+
+def post_new_payments(tx: Transaction) -> Posting:
+    """Step: post the stored receipts that no earlier run has posted."""
     if "posted_amount" not in tx["bookings"].columns:
         totals = ("total_paid", "posted_amount")
         tx.replace("bookings", with_added_columns(tx["bookings"], BOOKINGS, *totals))
+    payments = unposted(tx, receipts_since(tx, POSTED_THROUGH))
 
-    def post() -> DataFrame:
-        payments = tx.take_new(tx["payments"], "payment_id", POSTED_THROUGH)
-        stored = [tx["bookings"], tx["agreements"]]
-        if resumed:
-            stored = [touched(table, payments, "booking_id") for table in stored]
-        results = tx.stage(posting_results(stored_accounts(*stored), payments))
-        tx.append("agreements", _new_agreements(tx, results))
-        return results
-
-    results, _ = concurrently(tx.spark, [post, lambda: allocate_new_payments(tx)])
-
-    tx.update("payment_schedules", statuses_after(tx[ALLOCATIONS].where(is_new)))
+    resumed = ALLOCATIONS in tx
+    stored = [tx["bookings"], tx["agreements"], tx["payment_schedules"], tx.get(ALLOCATIONS)]
+    bookings, agreements, instalments, earlier = (
+        map(narrowing(payments, "booking_id"), stored) if resumed else stored
+    )
+    accounts, balances = stored_accounts(bookings, agreements), open_balances(instalments, earlier)
+    rows = tx.stage(_effects_and_pairs(accounts, balances, payments))
+
+    receipts = rows.where("first")
+    posted, placed = F.col("has_agreement").isNotNull(), F.col("schedule_id").isNotNull()
+    # A pending receipt that placed nothing keeps its turn, since its instalments may yet come.
+    handled = receipts.where(posted | placed).select("payment_id", posted.alias("posted"))
+    effects = receipts.where(posted).select(*_EFFECT_COLUMNS)
+    allocations = as_allocations(tx, rows.where(placed))
+    results = tx.stage(posting_results(effects))
+    statuses, units = statuses_after(allocations), tx["units"]
+    if resumed:
+        statuses = _statuses_of_open(instalments, earlier.unionByName(allocations))
+        units = narrowing(results, "unit_id")(units)
+
+    tx.append(HANDLED_RECEIPTS, handled)
+    tx.append(ALLOCATIONS, allocations)
+    tx.append("agreements", _new_agreements(tx, results, units))
+    tx.update("payment_schedules", statuses, _INSTALMENT_KEY)
     status = _last_write(Booking.AGREEMENT_PENDING, Booking.COMPLETED).alias("booking_status")
     tx.update("bookings", results.select("booking_id", "posted_amount", "total_paid", status))
     unit_writes = _unit_writes(results)
     tx.update("units", unit_writes.drop("payment_id"))
-    return unit_writes
+    return Posting(effects, allocations, unit_writes)
+
+
+def pending_receipts(tables: Tables) -> DataFrame:
+    """The stored receipts that are not posted: those of unknown bookings, and the newest."""
+    if HANDLED_RECEIPTS not in tables:
+        return tables["payments"]
+    return tables["payments"].join(tables[HANDLED_RECEIPTS].where("posted"), "payment_id", "anti")
 
 
 def create_due_agreements(tx: Transaction) -> None:
     """Step: create the agreements that the receipts have earned, without posting anything else."""
     accounts = stored_accounts(tx["bookings"].drop("posted_amount"), tx["agreements"])
     waiting = accounts.where(~F.col("has_agreement") & F.col("threshold").isNotNull())
-    earned = posting_results(waiting, tx["payments"]).where(F.col("earned_by").isNotNull())
+    earned = posting_results(_receipt_effects(waiting, tx["payments"])).dropna(subset="earned_by")
     earned = tx.stage(earned.select("booking_id", "unit_id", "client_id", "earned_by", "earned_at"))
 
-    tx.append("agreements", _new_agreements(tx, earned))
+    tx.append("agreements", _new_agreements(tx, earned, tx["units"]))
     origins = earned.select("booking_id", "earned_by", "earned_at")
     tx.append("agreement_origins", origins.toDF("booking_id", "payment_id", "total_paid"))
     pending = F.lit(Booking.AGREEMENT_PENDING).alias("booking_status")

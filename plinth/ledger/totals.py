@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from plinth.functions.money import less, or_zero
 from plinth.operators.joins import lookup
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.warehouse import SHORTCUT, Snapshot, Tables, Transaction, Warehouse
+
+# Every receipt of a known booking is posted up to this id.
+POSTED_THROUGH = f"{SHORTCUT}posted_payment_id"
+
+# ``total_paid`` under this name is up to date, for callers that work it out once for many reports.
+CURRENT_TOTAL = "current_total_paid"
+TOTAL_COLUMNS = ("total_paid", "posted_amount", CURRENT_TOTAL)
 
 
 def with_received(bookings: DataFrame, payments: DataFrame) -> DataFrame:
@@ -22,8 +29,8 @@ def with_received(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def with_total_paid(bookings: DataFrame, payments: DataFrame) -> DataFrame:
-    """Set ``total_paid`` to what posting all of ``payments`` would leave in it.
+def _with_refreshed_sum(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Add ``_refreshed``: the sum of ``payments`` up to the last undirected one; null without one.
 
     That is the live sum less the trailing directed receipts, so nothing needs sorting and only
     the directed receipts are shuffled row by row.
@@ -47,16 +54,30 @@ def with_total_paid(bookings: DataFrame, payments: DataFrame) -> DataFrame:
     return (
         bookings.join(sums, "booking_id", "left")
         .join(corrected, "booking_id", "left")
-        .withColumn("total_paid", or_zero(F.coalesce("_corrected", "_all")))
+        .withColumn("_refreshed", F.coalesce("_corrected", "_all"))
         .drop("_all", "_refreshed_at", "_corrected")
     )
 
 
+def with_total_paid(bookings: DataFrame, payments: DataFrame) -> DataFrame:
+    """Set ``total_paid`` to what posting all of ``payments`` would leave in it."""
+    rows = _with_refreshed_sum(bookings, payments)
+    return rows.withColumn("total_paid", or_zero("_refreshed")).drop("_refreshed")
+
+
 def with_cached_total(bookings: DataFrame, tables: Tables) -> DataFrame:
-    """``bookings`` with ``total_paid``: as stored if they are posted, else worked out."""
-    if "total_paid" in bookings.columns:
-        return bookings
-    return with_total_paid(bookings, tables["payments"])
+    """``bookings`` with ``total_paid`` over all stored receipts, whether they are posted or not.
+
+    In a posted ledger the stored totals are brought forward by the receipts that came since.
+    """
+    if CURRENT_TOTAL in bookings.columns:
+        return bookings.withColumn("total_paid", F.col(CURRENT_TOTAL))
+    if not isinstance(tables, Snapshot) or POSTED_THROUGH not in tables.marks:
+        return with_total_paid(bookings, tables["payments"])
+    later = tables["payments"].where(F.col("payment_id") > tables.marks[POSTED_THROUGH])
+    total_paid = F.coalesce(or_zero("posted_amount") + F.col("_refreshed"), "total_paid")
+    rows = _with_refreshed_sum(bookings, later)
+    return rows.withColumn("total_paid", or_zero(total_paid)).drop("_refreshed")
 
 
 def recompute_total_paid(tx: Transaction) -> None:

@@ -7,12 +7,14 @@ from plinth.domain import Agreement, Booking, Event, Instalment, Unit
 from plinth.functions.columns import differs, is_true, last_written
 from plinth.ledger.accounts import stored_accounts, with_related_statuses
 from plinth.lifecycle.transitions import last_unit_writes, with_status_writes
-from plinth.operators.joins import lookup, touched, union_all
+from plinth.operators.joins import lookup, narrowing, touched, union_all
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS
 from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
 
+# Every edit that a job has dealt with, so that no job applies it again.
 EDIT_LOG = "status_edit_log"
+CANCELLATION_LOG = "cancellation_log"
 
 # What a cancellation writes: the table, its link to the booking, its status column and the value.
 _CANCELLATION = (
@@ -35,9 +37,10 @@ def new_edits(journal: DataFrame, log: DataFrame | None) -> DataFrame:
     An edit is ``late`` if a later one for its booking is already in the log.
     """
     edits = journal.where(F.col("kind").isin(*Event.EDITS) & F.col("status").isNotNull())
-    edits = edits.select("seq", "booking_id", "kind", "status").distinct()
+    edits = edits.select("booking_id", "seq", "kind", "status").distinct()
     if log is None:
         return edits.withColumn("late", F.lit(False))
+    log = narrowing(edits, "booking_id")(log)
     reached = log.groupBy("booking_id").agg(F.max("seq").alias("reached"))
     unseen = lookup(edits.join(log, "seq", "left_anti"), reached, "booking_id")
     return unseen.withColumn("late", is_true(F.col("seq") < F.col("reached"))).drop("reached")
@@ -62,18 +65,19 @@ def edit_results(accounts: DataFrame, edits: DataFrame) -> DataFrame:
 def merge_edits(tx: Transaction, journal: DataFrame) -> None:
     """Step: log the new edits, and apply those that are not late to the four tables they reach."""
     edits = tx.append_now(EDIT_LOG, new_edits(journal, tx.get(EDIT_LOG)))
-    accounts = stored_accounts(tx["bookings"], tx["agreements"])
+    stored = (tx[table.name] for table in (BOOKINGS, AGREEMENTS, SCHEDULES))
+    bookings, agreements, instalments = map(narrowing(edits, "booking_id"), stored)
+    accounts = stored_accounts(bookings, agreements)
     results = tx.stage(edit_results(accounts, edits.where(~F.col("late"))))
 
-    agreements = tx["agreements"].select("agreement_id", "booking_id").join(results, "booking_id")
-    cancelled = tx["payment_schedules"].join(results.where("cancelled"), "booking_id", "left_semi")
+    live = instalments.where(differs("status", Instalment.CANCELLED))
+    cancelled = touched(live, results.where("cancelled"), "booking_id").select(
+        "booking_id", "schedule_id", F.lit(Instalment.CANCELLED).alias("status")
+    )
     tx.update("bookings", results.select("booking_id", "booking_status"))
-    tx.update("agreements", agreements.select("agreement_id", "agreement_status"))
+    tx.update("agreements", results.select("booking_id", "agreement_status"), ["booking_id"])
     tx.update("units", last_unit_writes(results).select("unit_id", "status"))
-    tx.update(
-        "payment_schedules",
-        cancelled.select("schedule_id", F.lit(Instalment.CANCELLED).alias("status")),
-    )
+    tx.update("payment_schedules", cancelled, ["booking_id", "schedule_id"])
 
 
 def edited_bookings(tables: Tables) -> DataFrame:
@@ -90,15 +94,13 @@ def edited_bookings(tables: Tables) -> DataFrame:
     )
 
 
-def requested_cancellations(tables: Tables, journal: DataFrame) -> DataFrame:
-    """The uncancelled bookings that staff cancelled, directly or through a stored agreement."""
-    requests = journal.where(F.col("status") == Booking.CANCELLED).select("booking_id", "kind")
+def cancellation_requests(tables: Tables, journal: DataFrame) -> DataFrame:
+    """The events that cancel a stored booking, directly or through its stored agreement."""
+    requests = journal.where(F.col("status") == Booking.CANCELLED)
     direct = requests.where(F.col("kind") == Event.BOOKING_STATUS)
-    revoked = requests.where(F.col("kind") == Event.AGREEMENT_STATUS)
-    through_agreement = touched(tables["agreements"], revoked, "booking_id")
-    wanted = union_all(rows.select("booking_id") for rows in (direct, through_agreement))
-    live = tables["bookings"].where(differs("booking_status", Booking.CANCELLED))
-    return touched(live, wanted, "booking_id").select("booking_id", "unit_id")
+    revoking = requests.where(F.col("kind") == Event.AGREEMENT_STATUS)
+    revoking = revoking.join(tables["agreements"], "booking_id", "left_semi")
+    return direct.unionByName(revoking).join(tables["bookings"], "booking_id", "left_semi")
 
 
 def cancellation_changes(tables: Tables, cancelled: DataFrame) -> DataFrame:
@@ -114,13 +116,17 @@ def cancellation_changes(tables: Tables, cancelled: DataFrame) -> DataFrame:
     )
 
 
-def cancel_bookings(tx: Transaction, journal: DataFrame) -> None:
-    """Step: carry out the requested cancellations, and log each row that they change."""
-    cancelled = tx.stage(requested_cancellations(tx, journal))
-    changes = tx.append_now("cancellation_log", cancellation_changes(tx, cancelled))
+def cancel_bookings(tx: Transaction, journal: DataFrame) -> DataFrame:
+    """Step: carry out the cancellations that no job has dealt with; return the rows they change."""
+    requests = new_edits(cancellation_requests(tx, journal), tx.get(EDIT_LOG))
+    requests = tx.append_now(EDIT_LOG, requests).where(~F.col("late"))
+    live = tx["bookings"].where(differs("booking_status", Booking.CANCELLED))
+    cancelled = tx.stage(touched(live, requests, "booking_id").select("booking_id", "unit_id"))
+    changes = tx.append_now(CANCELLATION_LOG, cancellation_changes(tx, cancelled))
     for table, _, status, _ in _CANCELLATION:
         own = changes.where(F.col("table_name") == table.name)
         tx.update(table.name, own.select("row_key", "new_status").toDF(table.key, status))
+    return changes
 
 
 def status_changes(old: Tables, new: Tables) -> DataFrame:
@@ -150,7 +156,8 @@ def apply_status_edits(
 def cancellation_cascade(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Carry out the journal's cancellations as one batch, and list every row that they change."""
-    journal = open_tables(spark, data_dir)["ledger_events"]
-    after = Warehouse(spark, data_dir, warehouse_dir).run(cancel_bookings, journal)
-    return after["cancellation_log"]
+    """Carry out the journal's new cancellations, and list every row that this run changes."""
+    journal, changes = open_tables(spark, data_dir)["ledger_events"], []
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    warehouse.run(lambda tx: changes.append(cancel_bookings(tx, journal)))
+    return changes[0]

@@ -1,6 +1,6 @@
 """Replay of the change journal: the state after any interleaving of payments, edits and sweeps."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from plinth.ledger.allocation import overlap
 from plinth.ledger.schedules import planned_instalments, with_plan
 from plinth.lifecycle.transitions import last_unit_writes, with_new_agreements, with_status_writes
 from plinth.operators.timeline import Timeline
+from plinth.sources.scratch import materialize
 from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
 
 STATUS_HISTORY = "booking_status_history"
@@ -37,6 +38,18 @@ _EVENT_COLUMNS = (
     "status",
 )
 
+# The effects that instalments and allocations depend on.
+_MONEY_COLUMNS = (
+    "seq",
+    "kind",
+    "instalment_no",
+    "on_date",
+    "is_new",
+    "to_allocate",
+    "funds",
+    "cancels",
+)
+
 
 def opened_accounts(journal: DataFrame, templates: DataFrame) -> DataFrame:
     """A blank account for each booking's first opening that has a price and a usable template.
@@ -91,6 +104,7 @@ class Replay:
         timeline = Timeline(journal, ["booking_id"], ["seq"])
         events = timeline.slice(journal.select(*_EVENT_COLUMNS)).distinct()
         amount = F.when(F.col("kind") == Event.PAYMENT, F.col("amount"))
+        undirected = amount.isNotNull() & F.col("instalment_no").isNull()
         events = (
             timeline.join(events, accounts)
             .where(F.col("seq") >= F.col("from_seq"))
@@ -98,7 +112,8 @@ class Replay:
                 {
                     "opens": F.col("is_new") & (F.col("seq") == F.col("from_seq")),
                     "amount": amount,
-                    "undirected": amount.isNotNull() & F.col("instalment_no").isNull(),
+                    "undirected": undirected,
+                    "to_allocate": F.when(undirected & (amount > 0), amount),
                 }
             )
         )
@@ -106,6 +121,10 @@ class Replay:
         events = with_new_agreements(timeline, events)
         return cls(timeline, with_status_writes(timeline, events))
 
+    def stored(self, *columns: str) -> "Replay":
+        """The same replay with its effects, or only these columns of them, computed once."""
+        return replace(self, effects=materialize(self.effects.select(*columns or "*"), "effects"))
+
     def accounts(self) -> DataFrame:
         """The accounts as their events leave them, with the ``last_seq`` that was applied."""
 
@@ -205,7 +224,7 @@ class Replay:
 
     def allocations(self, instalments: DataFrame) -> DataFrame:
         """What each payment gave to each instalment, given the result of ``instalments``."""
-        receipts = self.effects.where(F.col("undirected") & (F.col("amount") > 0))
+        receipts = self.effects.where(F.col("to_allocate").isNotNull())
         stretches = instalments.where("starts_at < ends_at").drop("status")
         return overlap(self.timeline, receipts.drop("instalment_no"), stretches).select(
             "seq", "booking_id", "instalment_no", "allocated_amount", "schedule_status"
@@ -253,16 +272,24 @@ def _with_stretches(instalments: DataFrame) -> DataFrame:
     )
 
 
-def _replay_journal(tables: Tables) -> tuple[Replay, DataFrame]:
-    """The whole journal from its openings on, and the instalments that those create."""
+def _replay_journal(tables: Tables) -> Replay:
+    """The whole journal from its openings on."""
+    journal = tables["ledger_events"]
+    return Replay.of(journal, opened_accounts(journal, tables["schedule_templates"]))
+
+
+def _replay_with_instalments(tables: Tables) -> tuple[Replay, DataFrame]:
+    """The same with the instalments that it leaves, which read its effects more than once."""
     journal, templates = tables["ledger_events"], tables["schedule_templates"]
-    opened = opened_accounts(journal, templates)
-    return Replay.of(journal, opened), opening_instalments(opened, templates)
+    opened = materialize(opened_accounts(journal, templates), "accounts")
+    replay = Replay.of(journal, opened)
+    replay = replay.stored(*replay.timeline.partition, *_MONEY_COLUMNS)
+    return replay, replay.instalments(opening_instalments(opened, templates))
 
 
 def replay_booking_states(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the journal, and return the totals and statuses of each booking opened in it."""
-    replay, _ = _replay_journal(open_tables(spark, source))
+    replay = _replay_journal(open_tables(spark, source))
     return replay.accounts().select(
         "booking_id", "booking_status", "agreement_status", "received", "total_paid"
     )
@@ -270,20 +297,20 @@ def replay_booking_states(spark: SparkSession, source: Source) -> DataFrame:
 
 def replay_instalments(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the journal, and return each instalment's date, allocated money and status."""
-    replay, instalments = _replay_journal(open_tables(spark, source))
-    return replay.instalments(instalments).select(*INSTALMENT_COLUMNS)
+    _, instalments = _replay_with_instalments(open_tables(spark, source))
+    return instalments.select(*INSTALMENT_COLUMNS)
 
 
 def replay_allocations(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the journal, and trace which payment gave how much to which instalment."""
-    replay, instalments = _replay_journal(open_tables(spark, source))
-    return replay.allocations(replay.instalments(instalments))
+    replay, instalments = _replay_with_instalments(open_tables(spark, source))
+    return replay.allocations(instalments)
 
 
 def replay_unit_statuses(spark: SparkSession, source: Source) -> DataFrame:
     """Replay the journal, and return each unit's status with the event that wrote it last."""
     tables = open_tables(spark, source)
-    replay, _ = _replay_journal(tables)
+    replay = _replay_journal(tables)
     return (
         tables["units"]
         .select("unit_id", F.col("status").alias("stored"))
@@ -294,7 +321,7 @@ def replay_unit_statuses(spark: SparkSession, source: Source) -> DataFrame:
 
 def write_status_history(tx: Transaction) -> None:
     """Step: rebuild the table of status periods from the whole journal."""
-    replay, _ = _replay_journal(tx)
+    replay = _replay_journal(tx)
     tx.replace(STATUS_HISTORY, replay.status_periods())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plinth.domain import AS_OF
 from plinth.functions.money import or_zero, total
 from plinth.intake.sheets import accepted, outcome_table, take_forms
-from plinth.ledger.totals import with_cached_total, with_received
+from plinth.ledger.totals import CURRENT_TOTAL, with_cached_total, with_received
 from plinth.operators.joins import flag_present, union_all
 from plinth.reports import financials, inventory, kpis, trends
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
@@ -37,7 +37,7 @@ def refresh_datasets(tx: Transaction, tables: Tables) -> None:
     """Step: replace every dataset with its rows from ``tables``."""
     # Five datasets need the paid totals, so they are worked out once.
     bookings = tx.stage(with_cached_total(tables["bookings"].drop("remarks"), tables))
-    shared = ChainMap({"bookings": bookings}, tables)
+    shared = ChainMap({"bookings": bookings.withColumnRenamed("total_paid", CURRENT_TOTAL)}, tables)
     for dataset in DATASETS:
         tx.replace(dataset.__name__, dataset(tx.spark, shared))
 

@@ -6,33 +6,15 @@ Batches must be rising ranges of ``seq``. Where they are cut makes no difference
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.domain import Instalment, Unit
-from plinth.intake.sheets import accepted, take_forms
-from plinth.ledger.posting import post_new_payments, posted_bookings
-from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET, SUBMISSIONS
-from plinth.sources.warehouse import Tables, Transaction
+from plinth.domain import Instalment
+from plinth.intake.sheets import take_forms
+from plinth.ledger.posting import posted_bookings
+from plinth.plans.back_office import take_and_post
+from plinth.sources.schemas import SUBMISSIONS
+from plinth.sources.warehouse import Tables
 from plinth.streaming.runner import StreamJob
 
 
-def take_and_post(tx: Transaction, submissions: DataFrame) -> None:
-    """Step: take in entries and post the receipts, as if each entry took effect on arrival.
-
-    Stored receipts that were never posted are posted too, ahead of the entries.
-    """
-    outcomes = take_forms(tx, submissions)
-    unit_writes = post_new_payments(tx)
-
-    # Posting ran last, but a booking entered after a unit's last receipt must have the last word.
-    holds = accepted(outcomes[BOOKING_SHEET]).groupBy("unit_id").agg(F.max("seq").alias("held_at"))
-    receipts = accepted(outcomes[PAYMENT_SHEET]).select("payment_id", "seq")
-    held_again = (
-        unit_writes.join(holds, "unit_id")
-        .join(receipts, "payment_id", "left")
-        .where("seq IS NULL OR seq < held_at")
-    )
-    tx.update("units", held_again.select("unit_id", F.lit(Unit.HOLD).alias("status")))
-
-
 def live_bookings(tables: Tables) -> DataFrame:
     """Each booking of the live system with its totals, open instalments and three statuses."""
     still_open = tables["payment_schedules"].where(F.col("status").isin(*Instalment.OPEN))

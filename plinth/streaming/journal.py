@@ -5,8 +5,6 @@ the batch jobs do. A per-key state store would hand all of a hot booking's event
 State never expires, because a closed booking can still be paid.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from plinth.domain import Instalment
 from plinth.functions.money import or_zero
 from plinth.lifecycle.edits import merge_edits
 from plinth.lifecycle.replay import INSTALMENT_COLUMNS, Replay, opened_accounts, opening_instalments
-from plinth.operators.joins import lookup, touched
+from plinth.operators.joins import from_first_of, lookup, narrowing, touched
 from plinth.sources.schemas import JOURNAL
-from plinth.sources.warehouse import Tables, Transaction
+from plinth.sources.warehouse import Step, Tables, Transaction
 from plinth.streaming.runner import StreamJob
 
 ACCOUNTS = "journal_accounts"
@@ -27,13 +25,13 @@ LATE_EVENTS = "journal_late_events"
 SEEN = "journal_seen"
 
 
-def _accounts_for(tx: Transaction, events: DataFrame) -> DataFrame:
+def _accounts_for(tx: Transaction, events: DataFrame, concerned: Step) -> DataFrame:
     """The accounts that ``events`` concern: stored ones, and those that they open."""
     opened = opened_accounts(events, tx["schedule_templates"])
     if ACCOUNTS not in tx:
         return opened
     stored = (
-        touched(tx[ACCOUNTS], events, "booking_id")
+        concerned(tx[ACCOUNTS])
         .withColumns({"from_seq": F.col("last_seq") + 1, "is_new": F.lit(False)})
         .drop("last_seq")
     )
@@ -46,7 +44,8 @@ def _late_events(tx: Transaction, events: DataFrame, accounts: DataFrame) -> Dat
     positions = accounts.where(~F.col("is_new")).select("booking_id", "from_seq")
     behind = lookup(events, positions, "booking_id", how="inner").where("seq < from_seq").distinct()
     if SEEN in tx:
-        behind = behind.join(touched(tx[SEEN], behind, "seq"), "seq", "left_anti")
+        seen = from_first_of(tx[SEEN], events, "seq")
+        behind = behind.join(touched(seen, behind, "seq"), "seq", "left_anti")
     return behind.select(*events.columns, (F.col("from_seq") - 1).alias("behind_seq"))
 
 
@@ -57,27 +56,33 @@ def _save(tx: Transaction, name: str, rows: DataFrame, *key: str) -> None:
     tx.append(name, rows.where("is_new").drop("is_new"))
 
 
-def apply_events(tx: Transaction, events: DataFrame) -> None:
-    """Step: apply a batch of journal events, and append the allocations and writes they cause."""
-    accounts = tx.stage(_accounts_for(tx, events))
-    replay = Replay.of(events, accounts)
-    replay = replace(replay, effects=tx.stage(replay.effects))
+def advance_ledger(tx: Transaction, events: DataFrame) -> DataFrame:
+    """Step: apply the events ahead of their account. Returns the accounts as they were before."""
+    concerned = narrowing(events, "booking_id")
+    accounts = tx.stage(_accounts_for(tx, events, concerned))
+    replay = Replay.of(events, accounts).stored()
 
     before = opening_instalments(accounts.where("is_new"), tx["schedule_templates"])
     if INSTALMENTS in tx:
-        before = before.unionByName(instalments_of(tx).join(accounts, "booking_id", "left_semi"))
+        before = before.unionByName(concerned(instalments_of(tx)))
     instalments = tx.stage(replay.instalments(before))
     # A null in an update changes nothing, so the date, which an event can clear, is kept boxed.
     boxed = instalments.select(*INSTALMENT_COLUMNS, "is_new").withColumn(
         "due_date", F.struct("due_date")
     )
 
-    tx.append(LATE_EVENTS, _late_events(tx, events, accounts))
-    tx.append(SEEN, events.select("seq").distinct())
     tx.append(ALLOCATIONS, replay.allocations(instalments))
     tx.append(STATUS_WRITES, replay.status_writes())
     _save(tx, ACCOUNTS, replay.accounts(), "booking_id")
     _save(tx, INSTALMENTS, boxed, "booking_id", "instalment_no")
+    return accounts
+
+
+def apply_events(tx: Transaction, events: DataFrame) -> None:
+    """Step: apply a batch of journal events, and append the allocations and writes they cause."""
+    accounts = advance_ledger(tx, events)
+    tx.append(LATE_EVENTS, _late_events(tx, events, accounts))
+    tx.append(SEEN, events.select("seq").distinct())
 
 
 def instalments_of(tables: Tables) -> DataFrame:

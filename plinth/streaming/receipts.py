@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.money import TOTAL, less, total
-from plinth.ledger.allocation import allocate_batch, is_allocatable
-from plinth.operators.joins import lookup, touched
+from plinth.ledger.allocation import RECEIPT_COLUMNS, allocate_batch
+from plinth.operators.joins import lookup, narrowing
 from plinth.reports.trends import monthly_revenue
 from plinth.sources.schemas import PAYMENTS
 from plinth.sources.warehouse import Transaction
@@ -23,8 +23,7 @@ def publish_revenue(tx: Transaction, months: DataFrame) -> None:
 
 def allocate_arrivals(tx: Transaction, payments: DataFrame) -> None:
     """Step: allocate a batch of receipts to what the earlier batches left open."""
-    needed = ("payment_id", "booking_id", "schedule_id", "payment_date", "amount")
-    allocate_batch(tx, tx.stage(payments.where(is_allocatable()).select(*needed)))
+    allocate_batch(tx, tx.stage(payments.select(*RECEIPT_COLUMNS)))
 
 
 def opening_balances(bookings: DataFrame) -> DataFrame:
@@ -69,8 +68,12 @@ def update_balances(tx: Transaction, payments: DataFrame) -> None:
     if BOOKING_BALANCES not in tx:
         tx.replace(BOOKING_BALANCES, opening_balances(tx["bookings"]))
     news = tx.stage(receipts_per_booking(payments))
-    tx.update(BOOKING_BALANCES, advanced_balances(tx[BOOKING_BALANCES], news))
-    unknown = news.join(touched(tx["bookings"], news, "booking_id"), "booking_id", "left_anti")
+    paying = narrowing(news, "booking_id")
+    balances = paying(tx[BOOKING_BALANCES])
+    newcomers = paying(tx["bookings"]).join(balances, "booking_id", "left_anti")
+    unknown = news.join(paying(tx["bookings"]), "booking_id", "left_anti")
+    tx.update(BOOKING_BALANCES, advanced_balances(balances, news))
+    tx.append(BOOKING_BALANCES, advanced_balances(opening_balances(newcomers), news))
     tx.append(UNKNOWN_RECEIPTS, lookup(payments, unknown, "booking_id", how="left_semi"))
 
 

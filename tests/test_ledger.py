@@ -108,7 +108,9 @@ def test_dashboards_show_the_same_totals_before_and_after_posting(spark, example
         for source in (examples, posted)
     )
     assert_same_rows(after, before)
-    assert not any("payments.parquet" in path for path in after.inputFiles())
+    scans = after._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    above = [scans[at - 1] for at, line in enumerate(scans) if "Relation [payment_id" in line]
+    assert above and all(f"> {len(RECEIPTS)})" in line for line in above)
 
 
 def test_only_the_exact_portfolio_counts_each_price_once(spark, examples):
@@ -150,6 +152,24 @@ def test_the_last_instalment_takes_the_remainder(spark, tmp_path):
     }
 
 
+def test_a_plan_whose_instalment_would_not_fit_rejects_its_booking(spark, tmp_path):
+    loaded = {"schedule_template": "Rebate", "booking_status": "Booked"}
+    folder = write_tables(
+        tmp_path / "seed",
+        bookings=[booking(1, booking_price=9 * 10**9, **loaded), booking(2, **loaded)],
+        schedule_templates=template("Rebate", 150, -50),
+    )
+    opened = schedules.open_new_bookings(spark, folder, str(tmp_path / "warehouse"))
+    assert keyed(opened, "booking_id", "error", "booking_status") == {
+        1: ("Instalment too large for template Rebate", "Booked"),
+        2: (None, "Holding"),
+    }
+    stored = open_tables(spark, str(tmp_path / "warehouse"))["payment_schedules"]
+    for rows in stored, schedules.generate_schedules(spark, folder):
+        dues = keyed(rows, ("booking_id", "instalment_no"), "due_amount")
+        assert dues == {(2, 1): 1500, (2, 2): -500}
+
+
 def test_posting_in_several_runs_equals_the_ledger_kept_by_hand(spark, messy, messy_dir):
     warehouse = Warehouse(spark, messy_dir)
     payments = warehouse.snapshot()["payments"]

@@ -4,24 +4,38 @@ import re
 
 import pytest
 
-from plinth.catalog import REPORTS
+from plinth.catalog import JOBS, REPORTS
+from plinth.sources import scratch
+
+
+def explained(rows) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
 def plan_of(spark, data_root):
+    """The plans of all tables that a report or a job writes, and then that of its result."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
 
     def plan(name: str) -> str:
-        report = REPORTS[name](session, str(data_root / "sf0.001"))
-        return report._jdf.queryExecution().executedPlan().toString()
+        plans, write = [], scratch.write_and_read
+
+        def recording(rows, path):
+            plans.append(explained(rows))
+            return write(rows, path)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(scratch, "write_and_read", recording)
+            result = (REPORTS | JOBS)[name](session, str(data_root / "sf0.001"))
+        return "\n".join([*plans, explained(result)])
 
     return plan
 
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_no_report_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(plan_of, name):
+@pytest.mark.parametrize("name", [*REPORTS, "intake_and_post", "nightly_close", "apply_status_edits"])
+def test_no_query_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
     for below in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
@@ -41,3 +55,12 @@ def test_the_reminder_window_reaches_the_scan(plan_of):
 
 def test_the_ranking_of_debtors_is_cut_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan_of("top_debtors"))
+
+
+def test_posting_orders_its_receipts_once(plan_of):
+    assert len(re.findall(r"Sort \[booking_id#\w+ ASC NULLS FIRST, payment_id", plan_of("post_payments"))) == 1
+
+
+@pytest.mark.parametrize("name", ["replay_instalments", "replay_allocations"])
+def test_a_replay_sums_its_events_once(plan_of, name):
+    assert plan_of(name).count("Window [sum(amount") == 1

@@ -10,7 +10,9 @@ from pyspark.errors import StreamingQueryException
 from plinth import Warehouse
 from plinth.intake.sheets import accepted, form_log, outcome_table
 from plinth.ledger.allocation import ALLOCATIONS
+from plinth.ledger.posting import post_new_payments
 from plinth.lifecycle.edits import edited_bookings
+from plinth.maintenance.clustering import cluster_tables
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
 from plinth.statements import statement
 from plinth.streaming import entries, journal, receipts
@@ -24,6 +26,7 @@ from tests.builders import (
     payment,
     project,
     rows_of,
+    standard_plan,
     unit,
     write_rows,
     write_tables,
@@ -198,3 +201,24 @@ def test_within_a_batch_the_later_entry_decides_the_unit(spark, tmp_path):
     batch = [paid_in_full(1, 1), rebooking(2, 1), rebooking(3, 2), paid_in_full(4, 2)]
     after = Feed(spark, seed, tmp_path, entries.LIVE_LEDGER).deliver(batch)
     assert keyed(after["units"], "unit_id", "status") == {1: "Hold", 2: "Sold"}
+
+
+def test_a_small_batch_rewrites_one_file_of_each_table(spark, tmp_path):
+    session, numbers = spark.newSession(), range(1, 101)
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 20)
+    stored = {
+        "units": [unit(n) for n in numbers],
+        "bookings": [booking(n) for n in numbers],
+        "payment_schedules": [step for n in numbers for step in standard_plan(n)],
+        "payments": [payment(n, n, 150) for n in numbers],
+    }
+    feed = Feed(session, write_tables(tmp_path / "seed", **stored), tmp_path, entries.LIVE_LEDGER)
+    feed.warehouse.run(post_new_payments)
+    before = feed.warehouse.run(cluster_tables, stored)
+
+    cells = {"payment_date": "1/2/2025", "amount": "850", "basic_amount": "850"}
+    after = feed.deliver([entry(1, PAYMENT_SHEET, booking_code="BK50", receipt_no="N1", **cells)])
+    gone = [set(before[name].inputFiles()) - set(after[name].inputFiles()) for name in stored]
+    assert list(map(len, gone)) == [1, 1, 1, 0]
+    live = keyed(entries.live_bookings(after), "booking_code", "open_instalments", "unit_status")
+    assert live == {f"BK{n}": (3, "Hold") for n in numbers} | {"BK50": (0, "Sold")}
