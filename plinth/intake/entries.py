@@ -59,6 +59,11 @@ PAYLOAD_FIELDS = (
 )
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A JSON string or a number that is a value, with its text as the first or the second group.
+_JSON_SCALAR = (
+    r'"((?:[^"\\]++|\\.)*+)"'
+    r"|(?<=[:,\[\s])(-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+)
 _RAW = "_raw_"
 
 
@@ -140,13 +145,15 @@ def vet_payments(entries: DataFrame, tables: Tables) -> DataFrame:
         (any_null("payment_date"), "Payment date is required"),
         (F.col("amount") == 0, "Amount is required"),
         (any_null("booking_id"), message("Booking not found for code %s", "booking_code")),
-        (any_null(*AMOUNTS) | _receipt_text_too_long(), TOO_LARGE),
+        (any_null(*AMOUNTS) | receipt_text_too_long(), TOO_LARGE),
         (amount_gap() != 0, "Amount mismatch"),
         (unknown_payment_type(), "Invalid payment type"),
     )
     rows = rows.withColumn("error", error)
     rows = reject_repeats(rows, tables["payments"], ["receipt_no"], "seq", "Duplicate receipt")
-    return _outcomes(rows, PAYMENT_SHEET, {"remarks": F.coalesce(trimmed("remarks"), F.lit(""))})
+    remarks = F.coalesce(trimmed("remarks"), F.lit(""))
+    finish = {"remarks": remarks, "booking_code": F.col("booking_code")}
+    return _outcomes(rows, PAYMENT_SHEET, finish)
 
 
 def vet_payloads(entries: DataFrame, tables: Tables) -> DataFrame:
@@ -160,7 +167,7 @@ def vet_payloads(entries: DataFrame, tables: Tables) -> DataFrame:
     unreadable = any_of(F.col(name).isNull() & F.col(_RAW + name).isNotNull() for name in readers)
     error = first_failure(
         (F.col("malformed"), "bad_json"),
-        (unreadable | _receipt_text_too_long(), "bad_value"),
+        (unreadable | receipt_text_too_long(), "bad_value"),
         (any_null("receipt_no", *readers), "missing_field"),
         (amount_gap() != 0, "amount_mismatch"),
         (unknown_payment_type(), "bad_type"),
@@ -208,7 +215,8 @@ def unknown_payment_type() -> Column:
     return broken_rules(PAYMENTS["payment_type"])["domain"]
 
 
-def _receipt_text_too_long() -> Column:
+def receipt_text_too_long() -> Column:
+    """Whether the receipt number, the mode or the bank does not fit the payment table."""
     return too_long(PAYMENTS, "receipt_no", "payment_mode", "bank_name")
 
 
@@ -217,9 +225,10 @@ def _with_payload_fields(entries: DataFrame) -> DataFrame:
 
     Spark's parser stops after the first value and ignores what follows. So the payload is parsed
     as the first element of an array whose second holds its digest, which it cannot imitate.
+    Numbers are quoted first, because the parser would round them to doubles.
     """
-    seal = F.md5("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(',{"remarks":"'), seal, F.lit('"}]'))
+    seal, quoted = F.md5("payload"), F.regexp_replace("payload", _JSON_SCALAR, '"$1$2"')
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"remarks":"'), seal, F.lit('"}]'))
     fields = ", ".join(f"{name} string" for name in PAYLOAD_FIELDS)
     body = F.when(F.get("values", 1)["remarks"] == seal, F.get("values", 0))
     return (

@@ -16,7 +16,7 @@ from plinth.domain import AS_OF
 from plinth.functions.text import message
 from plinth.intake import entries as rules
 from plinth.ledger.schedules import start_bookings, with_plan
-from plinth.operators.joins import union_all
+from plinth.operators.joins import from_first_of, key_filters, union_all
 from plinth.session import concurrently
 from plinth.sources.schemas import (
     ALL_CELLS,
@@ -50,6 +50,14 @@ _RULES = {
     TEMPLATE_SHEET: rules.vet_template_steps,
 }
 
+# The cells by which entries name stored rows, and the table of each.
+_NAMED_BY = {
+    "client_code": "buyers",
+    "unit_number": "units",
+    "booking_code": "bookings",
+    "receipt_no": "payments",
+}
+
 
 def entries_of(submissions: DataFrame, sheet: Sheet) -> DataFrame:
     """The entries of one sheet that are ready: all of them, or the ticked ones if it has a box."""
@@ -92,13 +100,19 @@ def take_sheet(tx: Transaction, submissions: DataFrame, sheet: Sheet) -> None:
 
 
 def take_forms(tx: Transaction, submissions: DataFrame) -> dict[Sheet, DataFrame]:
-    """Step: take in all new ticked entries as if one by one, in the order of ``seq``.
+    """Step: take in all new ticked entries, and return their outcomes by sheet."""
+    return judge_forms(tx, _not_logged(tx, submissions, as_ticked=True))[0]
+
+
+def judge_forms(
+    tx: Transaction, submissions: DataFrame
+) -> tuple[dict[Sheet, DataFrame], DataFrame]:
+    """Step: vet, store and log ticked entries as if one by one, in the order of ``seq``.
 
     Bookings depend only on clients, and payments only on bookings. So each sheet is vetted whole,
     in that order, and sees the rows of the sheet before it from their ``seq`` on. Returns the
-    outcomes by sheet.
+    outcomes by sheet, and the new rows of the log.
     """
-    submissions = _not_logged(tx, submissions, as_ticked=True)
     numbered = concurrently(tx.spark, (partial(_with_ids, tx, submissions, s) for s in FORM_SHEETS))
     known = ChainMap({}, tx)
     outcomes = {}
@@ -108,17 +122,15 @@ def take_forms(tx: Transaction, submissions: DataFrame) -> dict[Sheet, DataFrame
         entered = accepted(outcomes[sheet]).withColumnRenamed("seq", "entered_seq")
         known[sheet.target.name] = stored.unionByName(entered, allowMissingColumns=True)
     routed = [_labelled(rows, sheet) for sheet, rows in outcomes.items()]
-    _log(tx, union_all([*routed, _unrouted(submissions)]))
-    return outcomes
+    return outcomes, _log(tx, union_all([*routed, _unrouted(submissions)]))
 
 
 def _not_logged(tx: Transaction, submissions: DataFrame, as_ticked: bool) -> DataFrame:
     """The entries still to be handled as ticked forms, or else as rows of a sheet with no box."""
     if LOG not in tx:
         return submissions
-    # The bound lets the scan skip the older parts of the log.
-    earliest = submissions.agg(F.min("seq")).first()[0]
-    logged = tx[LOG].where((F.col("seq") >= earliest) & (F.col("submit").isNotNull() == as_ticked))
+    logged = from_first_of(tx[LOG], submissions, "seq")
+    logged = logged.where(F.col("submit").isNotNull() == as_ticked)
     return submissions if logged.isEmpty() else tx.stage(submissions.join(logged, "seq", "anti"))
 
 
@@ -128,8 +140,17 @@ def _with_ids(tx: Transaction, submissions: DataFrame, sheet: Sheet) -> DataFram
     return entries if sheet is TEMPLATE_SHEET else with_new_ids(tx, sheet.target, entries, "seq")
 
 
+def _named_rows(known: Tables, entries: DataFrame) -> Tables:
+    """``known``, narrowed to the rows that ``entries`` name if these are few."""
+    cells = [cell for cell in _NAMED_BY if cell in entries.columns]
+    filters = key_filters(entries, *cells) if cells else {}
+    named = {_NAMED_BY[cell]: known[_NAMED_BY[cell]].where(own) for cell, own in filters.items()}
+    return ChainMap(named, known)
+
+
 def _store(tx: Transaction, entries: DataFrame, sheet: Sheet, known: Tables) -> DataFrame:
-    outcomes = tx.append_now(outcome_table(sheet), _RULES[sheet](entries, known))
+    outcomes = _RULES[sheet](entries, _named_rows(known, entries))
+    outcomes = tx.append_now(outcome_table(sheet), outcomes)
     tx.append(sheet.target.name, accepted(outcomes))
     if sheet is BOOKING_SHEET:
         start_bookings(tx, with_plan(accepted(outcomes), tx["schedule_templates"]))
@@ -170,17 +191,13 @@ def _status_and_message() -> list[Column]:
     ]
 
 
-def _log(tx: Transaction, labelled: DataFrame) -> None:
-    logged_at = F.lit(tx.now).alias("logged_at")
-    tx.append(
-        LOG,
-        labelled.select("seq", "sheet_name", "entity", "submit", *_status_and_message(), logged_at),
-    )
-    rejected = labelled.where(F.col("error").isNotNull())
-    tx.append(
-        QUARANTINE,
-        rejected.select("seq", "sheet_name", F.col("error").alias("message"), "cells", logged_at),
-    )
+def _log(tx: Transaction, labelled: DataFrame) -> DataFrame:
+    rows = labelled.select("*", *_status_and_message(), F.lit(tx.now).alias("logged_at"))
+    logged = rows.select("seq", "sheet_name", "entity", "submit", "status", "message", "logged_at")
+    tx.append(LOG, logged)
+    kept = ("seq", "sheet_name", "submit", "message", "cells", "logged_at")
+    tx.append(QUARANTINE, rows.where(F.col("error").isNotNull()).select(*kept))
+    return logged
 
 
 def form_log(tables: Tables) -> DataFrame:

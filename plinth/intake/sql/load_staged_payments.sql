@@ -9,6 +9,7 @@ checked AS (
         WHEN coalesce(booking_code, '') = '' OR coalesce(receipt_no, '') = '' OR payment_date IS NULL
              OR basic_amount IS NULL OR gst_amount IS NULL OR coalesce(amount, 0) = 0 THEN 'missing_field'
         WHEN booking_id IS NULL THEN 'unmatched'
+        WHEN length(receipt_no) > 50 OR length(payment_mode) > 50 OR length(bank_name) > 100 THEN 'too_long'
         WHEN amount <> basic_amount + gst_amount THEN 'amount_mismatch'
         WHEN payment_type NOT IN ('Self Transfer', 'Loan') THEN 'bad_type'
         WHEN receipt_no IN (SELECT receipt_no FROM payments) THEN 'duplicate'

@@ -1,7 +1,7 @@
 """Bulk imports of receipts and instalments, matched to bookings by a loosely typed code.
 
-Line numbers start again with every import, so a load is named by an ``import_id``. Running the
-same import again changes nothing and returns the outcomes of its first run.
+Line numbers start again with every import, so an import is known by a digest of its lines. Running
+the same one again changes nothing and returns the outcomes of its first run.
 """
 
 from datetime import date, datetime
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from plinth.domain import AS_OF
 from plinth.functions.columns import differs, first_failure
 from plinth.functions.text import is_blank, loose_code
-from plinth.intake.entries import AMOUNTS, unknown_payment_type
-from plinth.ledger.schedules import append_instalments, reserve_schedule_ids
+from plinth.intake.entries import AMOUNTS, receipt_text_too_long, unknown_payment_type
+from plinth.ledger.schedules import append_instalments
 from plinth.operators.joins import lookup, touched
 from plinth.operators.merge import default_of
 from plinth.operators.rules import amount_gap, any_null, breaks_rule
@@ -67,6 +67,7 @@ def vet_staged_payments(staged: DataFrame, tables: Tables) -> DataFrame:
     error = first_failure(
         (missing | (F.col("amount") == 0), "missing_field"),
         (any_null("booking_id"), "unmatched"),
+        (receipt_text_too_long(), "too_long"),
         (amount_gap() != 0, "amount_mismatch"),
         (unknown_payment_type(), "bad_type"),
     )
@@ -109,6 +110,14 @@ def revised_due_dates(staged: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
+def identify_import(staged: DataFrame, name: str | None = None) -> str:
+    """An id that changes with ``name`` and with any value in ``staged``, but not with row order."""
+    # The hash function passes over nulls, so their places are hashed as well.
+    line = F.xxhash64(*staged.columns, *(F.col(column).isNull() for column in staged.columns))
+    lines, digest = staged.agg(F.count("*"), F.sum(line.cast("decimal(20)"))).first()
+    return f"{name or 'import'}/{lines}/{int(digest or 0) % 2**64:016x}"
+
+
 def _start_import(tx: Transaction, kind: str, import_id: str) -> bool:
     """Mark an import as done; false if an earlier run has already done it."""
     mark = f"{kind}/{import_id}"
@@ -124,8 +133,7 @@ def import_payments(tx: Transaction, staged: DataFrame, import_id: str) -> None:
     outcomes = tx.stage(vet_staged_payments(staged, tx).withColumn("import_id", F.lit(import_id)))
     rejected = outcomes.where(F.col("outcome") != LOADED)
     loaded = outcomes.where(F.col("outcome") == LOADED)
-    loaded = with_new_ids(tx, PAYMENTS, loaded, "line_no", gapless=True)
-    loaded = loaded.withColumn("created_at", F.coalesce("created_at", F.lit(tx.now)))
+    loaded = with_new_ids(tx, PAYMENTS, loaded, "line_no")
     tx.append("payments", loaded)
     tx.append(f"{PAYMENT_IMPORT}_quarantine", rejected)
     every_line = loaded.unionByName(rejected, allowMissingColumns=True)
@@ -138,7 +146,7 @@ def import_schedules(tx: Transaction, staged: DataFrame, import_id: str) -> None
         return
     outcomes = vet_staged_schedules(staged, tx, tx.now).withColumn("import_id", F.lit(import_id))
     outcomes = tx.append_now(f"{SCHEDULE_IMPORT}_log", outcomes)
-    append_instalments(tx, reserve_schedule_ids(tx, outcomes.where(F.col("outcome") == LOADED)))
+    append_instalments(tx, outcomes.where(F.col("outcome") == LOADED))
     tx.append(f"{SCHEDULE_IMPORT}_quarantine", outcomes.where(F.col("outcome") != LOADED))
 
 
@@ -157,10 +165,10 @@ def load_staged_payments(
 ) -> DataFrame:
     """Load a bulk import of receipts, and return the outcome of each line.
 
-    Unless it is named, an import is known by its folder and its day.
+    To have unchanged lines judged again, give them a new ``import_id``.
     """
     staged = open_tables(spark, data_dir)["staging_payments"]
-    import_id = import_id or f"{data_dir}@{as_of}"
+    import_id = identify_import(staged, import_id)
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     log = warehouse.run(import_payments, staged, import_id, as_of=as_of)[f"{PAYMENT_IMPORT}_log"]
     return log.where(F.col("import_id") == import_id).select(*_PAYMENT_LOG_COLUMNS)
@@ -175,10 +183,10 @@ def load_staged_schedules(
 ) -> DataFrame:
     """Load a bulk import of instalments, and return the outcome of each line and booking.
 
-    Unless it is named, an import is known by its folder and its day.
+    To have unchanged lines judged again, give them a new ``import_id``.
     """
     staged = open_tables(spark, data_dir)["staging_payment_schedules"]
-    import_id = import_id or f"{data_dir}@{as_of}"
+    import_id = identify_import(staged, import_id)
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     log = warehouse.run(import_schedules, staged, import_id, as_of=as_of)[f"{SCHEDULE_IMPORT}_log"]
     return log.where(F.col("import_id") == import_id).select(

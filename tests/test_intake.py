@@ -8,7 +8,7 @@ import pytest
 
 from plinth import Warehouse, open_tables
 from plinth.domain import AS_OF, start_of
-from plinth.intake import entries, sheets, staging
+from plinth.intake import entries, retry, sheets, staging
 from plinth.sources.schemas import (
     BOOKING_SHEET,
     CLIENT_SHEET,
@@ -168,6 +168,56 @@ def test_payloads_must_be_exactly_one_json_object(spark, tmp_path):
     }
 
 
+def test_a_json_number_counts_as_written_whether_it_is_quoted_or_not(spark, tmp_path):
+    text = """{"project_id": 1, "booking_id": 1, "payment_date": "2025-01-31", "gst_amount": 0e0,
+        "receipt_no": <2025.%d0>, "amount":<100.00499999999999999>, "basic_amount": <1E+2>,
+        "remarks": "see \\": 1, \\\\", "extra": [-1.5, {"deep": 2}]}"""
+    bare = text.replace("<", "").replace(">", "")
+    payloads = [text.replace("<", '"').replace(">", '"') % 0, bare % 1]
+    payloads += ["{1: 2}", '{"a": 01}', '{"a": 1.}', '{"a": +1}', '{"a": 1 2}', '{"a": "x\\1}']
+    rows = [entry(seq, PAYLOAD_SHEET, payload=payload) for seq, payload in enumerate(payloads)]
+    outcomes = sheets.payment_json_intake(spark, write_tables(tmp_path, submissions=rows, **STORED))
+    assert keyed(outcomes, "seq", "error", "receipt_no", "amount", "remarks") == {
+        0: (None, "2025.00", 100, 'see ": 1, \\'),
+        1: (None, "2025.10", 100, 'see ": 1, \\'),
+    } | dict.fromkeys(range(2, 8), ("bad_json", None, None, None))
+
+
+def test_corrected_entries_are_judged_again_under_their_own_seq(spark, tmp_path):
+    submissions = [
+        entry(1, PAYMENT_SHEET, **RECEIPT | {"booking_code": "BK3", "receipt_no": "R3"}),
+        entry(2, BOOKING_SHEET, **SALE | {"unit_number": "u2"}),
+        entry(3, CLIENT_SHEET, **CLIENT),
+        entry(4, BOOKING_SHEET, **SALE | {"booking_code": "BK3", "unit_number": "U3"}),
+        entry(5, PAYMENT_SHEET, **RECEIPT),
+        entry(6, PAYMENT_SHEET, **RECEIPT | {"booking_code": "bk1", "receipt_no": "R1"}),
+        entry(7, PAYLOAD_SHEET, payload="{}", submit="TRUE"),
+    ]
+    warehouse = Warehouse(spark, write_tables(tmp_path, submissions=submissions, **STORED))
+    warehouse.run(sheets.take_sheet, warehouse.snapshot()["submissions"], PAYLOAD_SHEET)
+    warehouse.run(sheets.take_forms, warehouse.snapshot()["submissions"])
+    edits = "VALUES (2, 'U2', 'BK2'), (6, NULL, 'BK1') AS edits(seq, unit_number, booking_code)"
+    after = warehouse.run(retry.retry_entries, spark.sql(edits))
+
+    stored, unknown = sheets.STORED_MESSAGE, "Unknown sheet: Payments_Json"
+    assert keyed(after[retry.RETRIES], "seq", "corrected", "first_message", "message") == {
+        1: (False, "Booking not found for code BK3", stored),
+        2: (True, "Unit u2 not found for project P1", stored),
+        5: (False, "Booking not found for code BK2", stored),
+        6: (True, "Booking not found for code bk1", "Duplicate receipt"),
+        7: (False, unknown, unknown),
+    }
+    after = warehouse.run(retry.retry_entries)
+    ticks = keyed(after[sheets.LOG].where("submit IS NOT NULL"), "seq", "submit")
+    assert ticks == dict.fromkeys(range(1, 6), "FALSE") | {6: "TRUE", 7: "TRUE"}
+    quarantined = keyed(after[sheets.QUARANTINE], ("seq", "message"), "cells")
+    assert set(quarantined) == {(6, "Duplicate receipt"), (7, unknown), (7, "missing_field")}
+    assert ("booking_code", "BK1") in quarantined[6, "Duplicate receipt"]
+    assert sorted(keyed(after["payments"], "payment_id", "receipt_no").values()) == ["R1", "R2", "R3"]
+    assert keyed(after["units"], "unit_id", "status")[2] == "Hold"
+    assert len(keyed(after["payment_schedules"], "schedule_id")) == 5
+
+
 def test_template_steps_are_appended_once(spark, tmp_path):
     step = {"template_name": " Half ", "instalment_no": "3rd", "milestone_name": "Slab"}
     rows = [entry(seq, TEMPLATE_SHEET, **step, percentage=f"{seq}.5%") for seq in (1, 2)]
@@ -201,6 +251,31 @@ def test_an_import_of_receipts_loads_once_and_numbers_without_gaps(spark, tmp_pa
     assert stored == {1: "R1", 2: "S1", 3: "S2"}
 
 
+def test_a_replaced_import_is_loaded_and_keeps_its_nulls(spark, tmp_path):
+    def load(*numbers):
+        line = {"booking_code": "BK1", "payment_date": AS_OF, "gst_amount": 0}
+        line |= {"amount": 5, "basic_amount": 5, "due_amount": 5}
+        lines = [
+            {**line, "line_no": at, "receipt_no": f"S{number}", "instalment_no": number}
+            for at, number in enumerate(numbers)
+        ]
+        staged = {"staging_payments": lines, "staging_payment_schedules": lines}
+        place = write_tables(tmp_path / "seed", **staged, **STORED), str(tmp_path / "warehouse")
+        return (
+            keyed(staging.load_staged_payments(spark, *place), "receipt_no", "outcome"),
+            keyed(staging.load_staged_schedules(spark, *place), "instalment_no", "outcome"),
+        )
+
+    assert load(2) == ({"S2": "loaded"}, {2: "loaded"})
+    assert load(3, 2) == ({"S3": "loaded", "S2": "duplicate"}, {3: "loaded", 2: "duplicate"})
+    stored = open_tables(spark, str(tmp_path / "warehouse"))["payments"]
+    assert keyed(stored, "payment_id", "receipt_no", "created_at") == {
+        1: ("R1", None),
+        2: ("S2", None),
+        3: ("S3", None),
+    }
+
+
 def test_staged_instalments_are_added_by_a_load_and_redated_by_a_merge(spark, tmp_path):
     line = {"booking_code": "bk1", "due_date": AS_OF, "due_amount": 7}
     lines = [{**line, "line_no": number, "instalment_no": number} for number in (1, 2, 3, 16)]
