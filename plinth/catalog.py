@@ -3,13 +3,13 @@
 from plinth.intake import sheets, staging
 from plinth.ledger import allocation, posting, schedules, totals
 from plinth.lifecycle import edits, replay
-from plinth.maintenance import backfill, deletion, migration
+from plinth.maintenance import backfill, buyers, deletion, migration
 from plinth.models import cancellation, forecast, pricing
 from plinth.notify import outbox
-from plinth.plans import nightly, publishing
+from plinth.plans import back_office, nightly, publishing
 from plinth.quality import constraints, duplicates
 from plinth.reports import financials, inventory, kpis, receivables, sketches, trends
-from plinth.streaming import entries, journal, receipts
+from plinth.streaming import deliveries, entries, journal, receipts
 
 
 def _by_name(*functions):
@@ -31,6 +31,7 @@ REPORTS = _by_name(
     constraints.type_sheet_cells,
     constraints.check_row_rules,
     constraints.check_stored_rules,
+    constraints.check_stored_keys,
     constraints.check_amount_match,
     constraints.check_unique_keys,
     constraints.check_foreign_keys,
@@ -54,6 +55,7 @@ REPORTS = _by_name(
     inventory.inventory_status,
     inventory.inventory_categories,
     inventory.inventory_availability,
+    inventory.block_floor_board,
     kpis.portfolio_kpis,
     kpis.portfolio_kpis_exact,
     kpis.agreement_summary,
@@ -103,8 +105,13 @@ JOBS = _by_name(
     migration.migrate_snapshot_schema,
     deletion.cascade_delete_projects,
     deletion.cascade_delete_bookings,
+    deletion.cascade_delete_blocks,
+    buyers.merge_duplicate_buyers,
+    deliveries.repair_late_bookings,
     cancellation.cancellation_risk,
     pricing.booking_price_model,
+    back_office.intake_and_post,
+    back_office.ledger_cycle,
     nightly.nightly_close,
     publishing.publish_dashboard_datasets,
     publishing.sheets_to_dashboards,
@@ -117,6 +124,7 @@ STREAMS = {
         entries.LIVE_LEDGER,
         journal.LEDGER,
         journal.STATUS_EDITS,
+        deliveries.LATE_EVENTS,
         receipts.ALLOCATIONS,
         receipts.REVENUE,
         receipts.BALANCES,

@@ -9,13 +9,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.catalog import JOBS, REPORTS, STREAMS
+from plinth.intake.retry import RETRIES, retry_entries
 from plinth.lifecycle.edits import status_changes
+from plinth.maintenance.clustering import cluster_tables
+from plinth.maintenance.deletion import ROW_REPORT, delete_ledger_rows
 from plinth.plans.publishing import register_live_views
+from plinth.quality.allocations import audit_allocations
 from plinth.session import build_session
 from plinth.sources import files
 from plinth.sources.csv_sheets import read_sheets
-from plinth.sources.schemas import SHEETS
-from plinth.sources.warehouse import Transaction, Warehouse, open_tables
+from plinth.sources.parquet import read_paths
+from plinth.sources.schemas import ALLOCATION_TABLE, PAYMENTS, SCHEDULES, SHEETS
+from plinth.sources.warehouse import Warehouse, open_tables
 
 # Options of ``run`` that only some reports and jobs take, by the name of their parameter.
 _OPTIONS = {
@@ -68,7 +73,26 @@ def _parser() -> argparse.ArgumentParser:
     changes.add_argument("--output", help=_OUTPUT_HELP)
     changes.set_defaults(action=_status_changes)
 
-    compact = commands.add_parser("compact", help="rewrite tables that have many small pieces")
+    retry = commands.add_parser("retry", help="judge the quarantined sheet entries again")
+    retry.add_argument("--warehouse", required=True)
+    retry.add_argument("--corrections", help="Parquet with seq and the corrected cells")
+    retry.add_argument("--output", help=_OUTPUT_HELP)
+    retry.set_defaults(action=_retry)
+
+    delete = commands.add_parser("delete-rows", help="delete single receipts and instalments")
+    delete.add_argument("--warehouse", required=True)
+    delete.add_argument("--payments", nargs="*", default=[], help="Parquet with payment_id")
+    delete.add_argument("--instalments", nargs="*", default=[], help="Parquet with schedule_id")
+    delete.add_argument("--output", help=_OUTPUT_HELP)
+    delete.set_defaults(action=_delete_rows)
+
+    audit = commands.add_parser("check-allocations", help="audit an allocation table")
+    audit.add_argument("--data", required=True, help=_DATA_HELP)
+    audit.add_argument("--allocations", nargs="*", help="Parquet to audit, if not the warehouse's")
+    audit.add_argument("--output", help=_OUTPUT_HELP)
+    audit.set_defaults(action=_check_allocations)
+
+    compact = commands.add_parser("compact", help="rewrite tables in the order of their lookup key")
     compact.add_argument("tables", nargs="+")
     compact.add_argument("--warehouse", required=True)
     compact.set_defaults(action=_compact)
@@ -122,12 +146,33 @@ def _status_changes(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(status_changes(old, new), args.output)
 
 
+def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
+    corrections = spark.read.parquet(args.corrections) if args.corrections else None
+    _deliver(_existing(spark, args).run(retry_entries, corrections)[RETRIES], args.output)
+
+
+def _delete_rows(spark: SparkSession, args: argparse.Namespace) -> None:
+    payments = read_paths(spark, PAYMENTS.schema, args.payments)
+    instalments = read_paths(spark, SCHEDULES.schema, args.instalments)
+    after = _existing(spark, args).run(delete_ledger_rows, payments, instalments)
+    _deliver(after[ROW_REPORT], args.output)
+
+
+def _check_allocations(spark: SparkSession, args: argparse.Namespace) -> None:
+    tables = open_tables(spark, args.data)
+    if args.allocations:
+        allocations = read_paths(spark, ALLOCATION_TABLE.schema, args.allocations)
+    else:
+        allocations = tables[ALLOCATION_TABLE.name]
+    _deliver(audit_allocations(allocations, tables), args.output)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    def job(tx: Transaction) -> None:
-        for name in args.tables:
-            tx.compact(name)
+    _existing(spark, args).run(cluster_tables, args.tables)
+
 
-    Warehouse(spark, args.warehouse, args.warehouse).run(job)
+def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.warehouse)
 
 
 def _deliver(result: DataFrame, output: str | None) -> None:

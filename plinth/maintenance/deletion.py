@@ -1,24 +1,41 @@
-"""Deleting projects or bookings with everything that depends on them.
+"""Deleting projects, blocks, bookings or single ledger rows with everything that depends on them.
 
 A project takes along the units, bookings and payments that carry its id. Its bookings take their
 agreements and instalments, and those instalments the payments directed at them. The deletion is
 refused if a booking that stays names one of its units, or a payment that stays names one of its
 bookings. Each project is considered alone, against the tables as they are stored. Single bookings
-are deleted by the same rules.
+and blocks are deleted by the same rules. A deletion makes a new snapshot and removes no file.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.domain import Booking, Project
-from plinth.ledger.allocation import ALLOCATIONS
+from plinth.functions.money import less, or_zero, total
+from plinth.ledger.allocation import ALLOCATIONS, HANDLED_RECEIPTS
 from plinth.operators.joins import union_all
-from plinth.sources.schemas import AGREEMENTS, BOOKINGS, PAYMENTS, SCHEDULES, UNITS, Table
+from plinth.sources.exports import DELETED_ROWS
+from plinth.sources.parquet import read_paths
+from plinth.sources.schemas import (
+    AGREEMENTS,
+    ALLOCATION_TABLE,
+    BLOCKS,
+    BOOKINGS,
+    PAYMENTS,
+    SCHEDULES,
+    TABLES,
+    UNITS,
+    Table,
+)
 from plinth.sources.warehouse import Tables, Transaction, Warehouse
 
 REPORT = "project_deletions"
 BOOKING_REPORT = "booking_deletions"
+BLOCK_REPORT = "block_deletions"
+ROW_REPORT = "ledger_row_deletions"
 BLOCKERS = "deletion_blockers"
+BLOCKING_BOOKINGS = "blocking_bookings"
+BLOCKING_ALLOCATIONS = "blocking_allocations"
 
 # The tables that lose rows, and the report column that counts them.
 _COUNTS = {
@@ -91,11 +108,10 @@ def delete_projects(tx: Transaction, projects: DataFrame) -> None:
     followers = crossing.join(deleted, "project_id").select(F.col("row_key").alias("payment_id"))
     payments = _owned(tx, PAYMENTS, deleted).select("payment_id").unionByName(followers)
 
-    for name in ("projects", "units", "bookings", "payments"):
-        _remove(tx, name, deleted, "project_id")
-    _remove(tx, "payments", followers, "payment_id")
+    _remove_payments(tx, payments)
+    for name in ("projects", "blocks", "units", "bookings"):
+        remove_rows(tx, name, deleted, "project_id")
     _remove_dependents(tx, bookings)
-    _remove(tx, ALLOCATIONS, payments, "payment_id")
 
 
 def booking_deletion_report(tables: Tables, bookings: DataFrame) -> DataFrame:
@@ -126,20 +142,104 @@ def delete_bookings(tx: Transaction, bookings: DataFrame) -> None:
     """Step: delete those of ``bookings`` whose receipts all go along with their instalments."""
     report = booking_deletion_report(tx, bookings.select("booking_id"))
     deleted = tx.replace_now(BOOKING_REPORT, report).where(~F.col("refused"))
-    _remove(tx, "bookings", deleted, "booking_id")
-    _remove(tx, "payments", deleted.where("payment_count > 0"), "booking_id")
+    remove_rows(tx, "bookings", deleted, "booking_id")
+    remove_rows(tx, "payments", deleted.where("payment_count > 0"), "booking_id")
     _remove_dependents(tx, deleted)
 
 
+def delete_blocks(tx: Transaction, blocks: DataFrame) -> None:
+    """Step: delete those of ``blocks`` in which no unit has a booking, along with their units."""
+    place = list(BLOCKS.natural_key)
+    blocks = tx["blocks"].join(blocks, "block_id", "left_semi").select("block_id", *place)
+    units = tx.stage(tx["units"].join(blocks, place).select("block_id", "unit_id"))
+    bookings = tx["bookings"].join(units, "unit_id").select("block_id", "unit_id", "booking_id")
+    bookings = tx.replace_now(BLOCKING_BOOKINGS, bookings)
+    for name, rows in {"unit_count": units, "blockers": bookings}.items():
+        counts = rows.groupBy("block_id").agg(F.count("*").alias(name))
+        blocks = blocks.join(counts, "block_id", "left").fillna({name: 0})
+    report = tx.replace_now(BLOCK_REPORT, blocks.withColumn("refused", F.col("blockers") > 0))
+
+    deleted = report.where(~F.col("refused"))
+    remove_rows(tx, "blocks", deleted, "block_id")
+    remove_rows(tx, "units", units.join(deleted, "block_id", "left_semi"), "unit_id")
+
+
+def delete_ledger_rows(tx: Transaction, payments: DataFrame, instalments: DataFrame) -> None:
+    """Step: delete ``payments`` with their allocations, and then ``instalments``, given by id.
+
+    An instalment takes along the receipts directed at it, and is refused while an allocation
+    names it. Nothing is allocated anew, and no status or cached total changes.
+    """
+    pair = ["schedule_id", "booking_id"]
+    allocations = tx.get(ALLOCATIONS, read_paths(tx.spark, ALLOCATION_TABLE.schema, ()))
+    receipts = tx["payments"].select("payment_id", *pair, "amount")
+    payments = tx.stage(receipts.join(payments, "payment_id", "left_semi"))
+    instalments = tx["payment_schedules"].select(pair).join(instalments, "schedule_id", "left_semi")
+
+    remaining = allocations.join(payments, "payment_id", "left_anti")
+    blocking = remaining.join(instalments, "schedule_id", "left_semi")
+    blocking = tx.replace_now(BLOCKING_ALLOCATIONS, blocking)
+    deleted = tx.stage(instalments.join(blocking, "schedule_id", "left_anti"))
+    followers = receipts.join(deleted, pair, "left_semi").join(payments, "payment_id", "left_anti")
+    followers = tx.stage(followers)
+
+    report = _row_report(PAYMENTS, payments, payments, allocations, F.lit(False)).unionByName(
+        _row_report(SCHEDULES, instalments, followers, blocking, F.col("allocated").isNotNull())
+    )
+    tx.replace(ROW_REPORT, report)
+    _remove_payments(tx, payments.unionByName(followers))
+    remove_rows(tx, SCHEDULES.name, deleted, "schedule_id")
+
+
+def _row_report(
+    table: Table, rows: DataFrame, payments: DataFrame, allocations: DataFrame, refused: Column
+) -> DataFrame:
+    rows = rows.select(table.key, "booking_id")
+    for tied, amount, count, summed in (
+        (payments, "amount", "payment_count", "payment_amount"),
+        (allocations, "allocated_amount", "allocation_count", "allocated"),
+    ):
+        sums = tied.groupBy(table.key).agg(F.count("*").alias(count), total(amount).alias(summed))
+        rows = rows.join(sums, table.key, "left").fillna({count: 0})
+    return rows.select(
+        F.lit(table.name).alias("table_name"),
+        F.col(table.key).alias("row_key"),
+        "booking_id",
+        refused.alias("refused"),
+        "payment_count",
+        or_zero("payment_amount").alias("payment_amount"),
+        "allocation_count",
+        or_zero("allocated").alias("allocated"),
+    )
+
+
+def remove_rows(tx: Transaction, name: str, gone: DataFrame, key: str) -> None:
+    """Step: delete rows by ``key``, and note their ids so that no export brings them back."""
+    if name not in tx:
+        return
+    if name in TABLES:
+        rows = tx[name].join(gone, key, "left_semi")
+        row_key = F.col(TABLES[name].key).alias("row_key")
+        tx.append(DELETED_ROWS, rows.select(F.lit(name).alias("table_name"), row_key))
+    tx.delete(name, gone, key)
+
+
 def _remove_dependents(tx: Transaction, bookings: DataFrame) -> None:
     for name in ("agreements", "payment_schedules", ALLOCATIONS):
-        _remove(tx, name, bookings, "booking_id")
+        remove_rows(tx, name, bookings, "booking_id")
 
 
-def _remove(tx: Transaction, name: str, gone: DataFrame, key: str) -> None:
-    if name in tx:
-        rows = tx[name]
-        tx.replace(name, rows.join(gone, key, "left_anti").select(rows.columns))
+def _remove_payments(tx: Transaction, gone: DataFrame) -> None:
+    """Remove receipts and their allocations. The next posting must not count them any more."""
+    key = PAYMENTS.key
+    if "bookings" in tx and "posted_amount" in tx["bookings"].columns:
+        posted = tx[HANDLED_RECEIPTS].where("posted").join(gone, key, "left_semi")
+        lost = tx["payments"].join(posted, key, "left_semi").groupBy("booking_id")
+        owners = tx["bookings"].join(lost.agg(total("amount").alias("lost")), "booking_id")
+        remaining = less("posted_amount", "lost").alias("posted_amount")
+        tx.update("bookings", owners.select("booking_id", remaining))
+    for name in ("payments", ALLOCATIONS):
+        remove_rows(tx, name, gone, key)
 
 
 def cascade_delete_projects(
@@ -174,3 +274,18 @@ def cascade_delete_bookings(
         delete_bookings(tx, tx["bookings"].where(F.col("booking_status") == status))
 
     return Warehouse(spark, data_dir, warehouse_dir).run(job)[BOOKING_REPORT]
+
+
+def cascade_delete_blocks(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    status: str = Project.ON_HOLD,
+) -> DataFrame:
+    """Delete the blocks of shelved projects with their units, refusing where one has a booking."""
+
+    def job(tx: Transaction) -> None:
+        shelved = tx["projects"].where(F.col("status") == status)
+        delete_blocks(tx, tx["blocks"].join(shelved, "project_id", "left_semi"))
+
+    return Warehouse(spark, data_dir, warehouse_dir).run(job)[BLOCK_REPORT]

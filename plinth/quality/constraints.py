@@ -10,7 +10,7 @@ from plinth.domain import Agreement, Booking, Instalment, Unit
 from plinth.functions.cells import leading_number, read_date, read_number
 from plinth.functions.columns import differs, each_failure
 from plinth.functions.money import TOTAL, total
-from plinth.functions.text import is_blank
+from plinth.functions.text import is_blank, loose_code
 from plinth.intake.entries import AMOUNTS
 from plinth.intake.sheets import entries_of
 from plinth.ledger.totals import with_received
@@ -18,8 +18,10 @@ from plinth.operators.joins import flag_present, union_all
 from plinth.operators.rules import amount_gap, broken_rules
 from plinth.operators.uniqueness import with_key_holder
 from plinth.sources.schemas import (
+    BOOKINGS,
     FORM_SHEETS,
     PAYMENTS,
+    PROJECTS,
     SCHEDULES,
     STAGED_PAYMENTS,
     STAGED_SCHEDULES,
@@ -37,7 +39,8 @@ DATE_CELLS = ("dob", "booking_date", "payment_date")
 
 
 def _origin(table: Table) -> list[Column]:
-    return [F.lit(table.name).alias("table_name"), F.col(table.key).alias("row_key")]
+    key = F.concat_ws(",", *table.natural_key) if table is TEMPLATES else F.col(table.key)
+    return [F.lit(table.name).alias("table_name"), key.alias("row_key")]
 
 
 def rule_violations(rows: DataFrame, table: Table, fields: Iterable[Field]) -> DataFrame:
@@ -61,12 +64,46 @@ def check_row_rules(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_stored_rules(spark: SparkSession, source: Source) -> DataFrame:
-    """List each required-value, length, range and domain rule that stored rows break."""
+    """List each required-value, length, range and domain rule that stored rows break.
+
+    ``row_key`` is text: the row's id, or a template step's name and number.
+    """
+    tables = open_tables(spark, source)
+    found = (rule_violations(tables[table.name], table, table.fields) for table in STORED_TABLES)
+    return union_all(rows.withColumn("row_key", F.col("row_key").cast(TEXT)) for rows in found)
+
+
+def check_stored_keys(spark: SparkSession, source: Source) -> DataFrame:
+    """Find unique keys that stored rows share, and names and codes that make a lookup ambiguous."""
     tables = open_tables(spark, source)
+
+    def shared(table: Table, **key: Column) -> DataFrame:
+        row_key = F.lit(None).cast("long") if table is TEMPLATES else F.col(table.key)
+        found = {
+            "row_count": F.count("*"),
+            "first_row_key": F.min(row_key),
+            "last_row_key": F.max(row_key),
+        }
+        return (
+            tables[table.name]
+            .groupBy(*(value.alias(name) for name, value in key.items()))
+            .agg(*(value.alias(name) for name, value in found.items()))
+            .where("row_count > 1")
+            .select(
+                F.lit(table.name).alias("table_name"),
+                F.lit(",".join(key)).alias("rule"),
+                F.concat_ws(",", *key).alias("key_value"),
+                *found,
+            )
+        )
+
+    keyed = (table for table in STORED_TABLES if table.natural_key)
     return union_all(
-        rule_violations(tables[table.name], table, table.fields)
-        for table in STORED_TABLES
-        if table is not TEMPLATES
+        [
+            *(shared(table, **{key: F.col(key) for key in table.natural_key}) for table in keyed),
+            shared(PROJECTS, project_name=F.col("project_name")),
+            shared(BOOKINGS, loose_code=loose_code("booking_code")),
+        ]
     )
 
 

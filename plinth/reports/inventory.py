@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.domain import Booking, Unit
-from plinth.functions.money import RATE, percent, progress, total
-from plinth.ledger.totals import with_cached_total
+from plinth.functions.money import RATE, or_zero, percent, progress, total
+from plinth.ledger.totals import TOTAL_COLUMNS, with_cached_total
 from plinth.sources.warehouse import Source, open_tables
 
 # The columns of ``active_bookings`` that order a unit's bookings from oldest to newest.
@@ -38,8 +38,8 @@ def active_bookings(bookings: DataFrame) -> DataFrame:
 def latest_active_booking(spark: SparkSession, source: Source) -> DataFrame:
     """Find the newest booking in force for each unit."""
     tables = open_tables(spark, source)
-    stored = tables["bookings"].columns
-    booking = F.struct(*(name for name in _BOOKING_COLUMNS if name in stored))
+    needed = {*_BOOKING_COLUMNS, *TOTAL_COLUMNS}
+    booking = F.struct(*(name for name in tables["bookings"].columns if name in needed))
     latest = (
         active_bookings(tables["bookings"])
         .groupBy("unit_id")
@@ -123,3 +123,36 @@ def inventory_availability(spark: SparkSession, source: Source) -> DataFrame:
             percent("available_units", "total_units").cast(RATE).alias("available_percent"),
         )
     )
+
+
+def block_floor_board(spark: SparkSession, source: Source) -> DataFrame:
+    """Show every floor of every block: its units free, booked and sold, and the money in them."""
+    tables = open_tables(spark, source)
+    counts = {
+        "total_units": F.count("*"),
+        "available_units": F.count_if(F.col("status") == Unit.AVAILABLE),
+        "sold_units": F.count_if(F.col("status") == Unit.SOLD),
+        "booked_units": F.count("booking_id"),
+    }
+    sums = {"booked_value": total("booking_price"), "total_paid": total("total_paid")}
+    floors = (
+        tables["units"]
+        .join(latest_active_booking(spark, tables), "unit_id", "left")
+        .groupBy("project_id", "block_code", "floor_number")
+        .agg(*(value.alias(name) for name, value in (counts | sums).items()))
+    )
+    return (
+        tables["blocks"]
+        .join(tables["projects"].select("project_id", "project_name"), "project_id")
+        .join(floors, ["project_id", "block_code"], "left")
+        .fillna(0, list(counts))
+        .select(
+            "block_id",
+            "floor_number",
+            "project_name",
+            "block_code",
+            "total_floors",
+            *counts,
+            *(or_zero(name).alias(name) for name in sums),
+        )
+    )

@@ -3,11 +3,13 @@
 from plinth.quality.constraints import check_stored_rules
 from tests.builders import (
     agreement,
+    block,
     booking,
     buyer,
     instalment,
     payment,
     project,
+    template,
     unit,
     write_tables,
 )
@@ -24,15 +26,19 @@ def test_every_broken_rule_of_a_stored_row_is_listed(spark, tmp_path):
         agreements=[agreement(1, "Done"), agreement(2, "Done", unit_number="U2")],
         payment_schedules=[instalment(1, 16, 5), instalment(1, 15, 0)],
         payments=[payment(1, 1, 5, payment_type="Cash"), payment(2, 1, 5)],
+        blocks=[block(1, "A" * 11), block(2, "A")],
+        schedule_templates=[*template("x" * 120, 100), *template("Whole", 100)],
     )
     assert sorted(check_stored_rules(spark, folder).collect()) == [
-        ("agreements", 1, "unit_number:null"),
-        ("bookings", 1, "booking_status:domain"),
-        ("buyers", 1, "phone:length"),
-        ("payment_schedules", 116, "instalment_no:range"),
-        ("payments", 1, "payment_type:domain"),
-        ("projects", 1, "status:domain"),
-        ("units", 1, "block_code:null"),
-        ("units", 1, "status:domain"),
-        ("units", 1, "status:length"),
+        ("agreements", "1", "unit_number:null"),
+        ("blocks", "1", "block_code:length"),
+        ("bookings", "1", "booking_status:domain"),
+        ("buyers", "1", "phone:length"),
+        ("payment_schedules", "116", "instalment_no:range"),
+        ("payments", "1", "payment_type:domain"),
+        ("projects", "1", "status:domain"),
+        ("schedule_templates", "x" * 120 + ",1", "template_name:length"),
+        ("units", "1", "block_code:null"),
+        ("units", "1", "status:domain"),
+        ("units", "1", "status:length"),
     ]

@@ -5,7 +5,7 @@ import pytest
 from plinth import open_tables
 from plinth.catalog import JOBS, REPORTS, STREAMS
 from plinth.cli import main
-from tests.builders import agreement, booking, payment, write_rows, write_tables
+from tests.builders import agreement, booking, instalment, payment, write_rows, write_tables
 
 
 def test_list_describes_everything(capsys):
@@ -56,7 +56,7 @@ def test_csv_sheets_reach_sql_through_the_intake(spark, messy_dir, tmp_path, cap
     main(["read-sheets", str(sheet.parent), "--output", str(drop / "submissions.parquet")], session)
     main(["run", "client_intake", "--data", str(drop), "--warehouse", warehouse], session)
     main(["compact", "buyers", "--warehouse", warehouse], session)
-    assert len(open_tables(session, warehouse).folders("buyers")) == 1
+    assert len(open_tables(session, warehouse).paths("buyers")) == 1
 
     capsys.readouterr()
     query = "SELECT client_name FROM buyers ANTI JOIN unit_financials USING (client_name)"
@@ -64,6 +64,20 @@ def test_csv_sheets_reach_sql_through_the_intake(spark, messy_dir, tmp_path, cap
     assert "Asha Rao" in capsys.readouterr().out
 
 
+def test_a_deleted_receipt_is_missed_by_an_older_allocation_table(spark, tmp_path, capsys):
+    rows = {"payments": [payment(1, 1, 5)], "payment_schedules": [instalment(1, 1, 9)]}
+    seed = write_tables(tmp_path / "seed", bookings=[booking(1)], **rows)
+    warehouse = str(tmp_path / "warehouse")
+    main(["run", "allocate_fifo", "--data", seed, "--warehouse", warehouse], spark)
+    older = open_tables(spark, warehouse).paths("payment_allocations")
+    main(["delete-rows", "--warehouse", warehouse, "--payments", f"{seed}/payments.parquet"], spark)
+
+    main(["check-allocations", "--data", warehouse], spark)
+    assert "no_payment" not in capsys.readouterr().out
+    main(["check-allocations", "--data", warehouse, "--allocations", *older], spark)
+    assert "no_payment" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [
