@@ -1,16 +1,16 @@
 """Estimates for fast dashboards, from fixed-size summaries that merge across tasks."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.session import shuffle_partitions
+from plinth.functions.money import MONEY
 from plinth.sources.warehouse import Source, open_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14
 
-# A quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
+# With a KLL sketch of this size, a quantile is rarely off by more than one row in 5,000.
+QUANTILE_SKETCH_SIZE = 16_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -38,17 +38,35 @@ def approx_paying_buyers(spark: SparkSession, source: Source) -> DataFrame:
 
 def approx_receipt_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Estimate the median and the upper percentiles of receipt size, per project and overall."""
-    quantiles = F.percentile_approx("amount", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    paise = (F.col("amount") * 100).cast("long")
+
+    def quantile(share: float) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("sketch", F.lit(share))
+        return (found.cast("decimal(14)") / 100).cast(MONEY)
+
+    # The row over all projects merges one sketch per project, not one per scanning task.
     return (
         open_tables(spark, source)["payments"]
         .where("amount > 0")
-        # One task merges a summary from every scanning task, so their number must stay bounded.
-        .coalesce(shuffle_partitions(spark))
+        .groupBy("project_id")
+        .agg(
+            F.count("*").alias("receipts"),
+            F.min("amount").alias("least"),
+            F.max("amount").alias("most"),
+            F.kll_sketch_agg_bigint(paise, QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
         .rollup("project_id")
         .agg(
-            F.count("*").alias("receipt_count"),
-            F.min("amount").alias("min_amount"),
-            *(quantiles[position].alias(name) for position, name in enumerate(QUANTILES)),
-            F.max("amount").alias("max_amount"),
+            F.sum("receipts").alias("receipt_count"),
+            F.min("least").alias("min_amount"),
+            F.max("most").alias("max_amount"),
+            F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+        .select(
+            "project_id",
+            "receipt_count",
+            "min_amount",
+            *(quantile(share).alias(name) for name, share in QUANTILES.items()),
+            "max_amount",
         )
     )

@@ -3,6 +3,7 @@
 import csv
 from collections.abc import Sequence
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from plinth.functions.text import blank_to_null
 from plinth.operators.joins import union_all
 from plinth.session import concurrently
 from plinth.sources.schemas import FORM_SHEETS, SUBMISSIONS, Sheet
+from plinth.sources.scratch import materialize
 
 # The dialect of spreadsheet exports (RFC 4180): quotes are doubled, and no padding is dropped.
 _DIALECT = {
@@ -48,34 +50,36 @@ def read_sheets(
     and absent columns are null; all other text is unchanged. Raises ``ValueError`` if a file has
     no ``seq`` column, or lacks the ``submit`` column that its sheet needs.
     """
-    paths = [f"{folder}/{sheet.name}" for sheet in sheets]
-    layouts = concurrently(spark, (partial(_files_by_header, spark, path) for path in paths))
-    groups = [
-        _read_files(spark, path, sheet, header, names if len(by_header) > 1 else None)
-        for sheet, path, by_header in zip(sheets, paths, layouts)
-        for header, names in by_header.items()
-    ]
+    read = (partial(_read_folder, spark, f"{folder}/{sheet.name}", sheet) for sheet in sheets)
+    groups = [rows for by_header in concurrently(spark, read) for rows in by_header]
     return union_all(groups) if groups else _as_submissions(spark.range(0), {})
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
-    """The names of a folder's files, grouped by their first line.
+def _read_folder(spark: SparkSession, path: str, sheet: Sheet) -> list[DataFrame]:
+    """The rows under each distinct header. Spark would apply one file's header to all."""
+    headers = materialize(_first_lines(spark, path), "headers")
+    distinct = [row.header for row in headers.select("header").distinct().collect()]
+    if len(distinct) == 1:
+        return [_read_files(spark, path, sheet, distinct[0])]
+    return [
+        _read_files(spark, path, sheet, header, headers.where(F.col("header") == header))
+        for header in distinct
+    ]
 
-    Spark's CSV reader would apply one file's header to all of them, by position.
-    """
-    first_blocks = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0")
-    return dict(
-        first_blocks.withColumn("n", F.monotonically_increasing_id())
-        .groupBy(F.col("_metadata.file_name").alias("file_name"))
-        .agg(F.min_by("value", "n").alias("header"))
-        .groupBy("header")
-        .agg(F.collect_list("file_name"))
-        .collect()
-    )
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``_file`` with its ``header``. A task gets one whole file, and stops after one line."""
+    session = spark.newSession()
+    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
+        session.conf.set(setting, "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(path, lineSep="\n").select("_metadata.file_name", "value")
+    firsts = lines.rdd.mapPartitions(lambda rows: map(tuple, islice(rows, 1)))
+    return spark.createDataFrame(firsts, "_file string, header string")
 
 
 def _read_files(
-    spark: SparkSession, path: str, sheet: Sheet, header: str, names: list[str] | None
+    spark: SparkSession, path: str, sheet: Sheet, header: str, files: DataFrame | None = None
 ) -> DataFrame:
     headings = next(csv.reader([header]), [])
     if sheet.has_tick_box and "submit" not in headings:
@@ -91,8 +95,8 @@ def _read_files(
         multiLine=True,
         lineSep="\r\n" if header.endswith("\r") else "\n",
     )
-    if names is not None:
-        rows = rows.where(F.col("_metadata.file_name").isin(names))
+    if files is not None:
+        rows = rows.withColumn("_file", F.col("_metadata.file_name")).join(files, "_file", "semi")
     cells = {name: blank_to_null(name) for name in known if name}
     return _as_submissions(rows, cells | {"sheet_name": F.lit(sheet.name)})
 
