@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import Booking
 from plinth.functions.text import folded, is_blank
-from plinth.models.training import clamped, fit_and_score, is_held_out, ledger_years
+from plinth.models.training import Bounds, clamped, fit_and_score, is_held_out, ledger_years
 from plinth.sources.warehouse import Tables, Transaction, Warehouse
 
 NAME = "cancellation_risk"
@@ -18,7 +18,7 @@ QUALITY = f"{NAME}_quality"
 _PENALTY = 0.02
 
 
-def _features() -> dict[str, Column]:
+def _features(bounds: Bounds) -> dict[str, Column]:
     """What is known of a sale, its project, unit and buyer. Both statuses would give the answer."""
     return {
         "project_state": F.col("project_status"),
@@ -28,8 +28,8 @@ def _features() -> dict[str, Column]:
         "no_phone": is_blank("phone").cast("double"),
         "negotiated_plan": is_blank("schedule_template").cast("double"),
         "undated": F.col("booking_date").isNull().cast("double"),
-        "ledger_years": ledger_years("booking_date"),
-        "premium": clamped(F.try_divide("booking_price", "total_price") - 1, -0.5, 1),
+        "ledger_years": ledger_years("booking_date", bounds),
+        "premium": clamped(F.try_divide("booking_price", "total_price") - 1, *bounds.premium),
     }
 
 
@@ -64,9 +64,9 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
     )
 
 
-def score_cancellations(tx: Transaction) -> None:
+def score_cancellations(tx: Transaction, bounds: Bounds = Bounds()) -> None:
     """Step: fit and save the model, then write every booking's risk and the held-out quality."""
-    features = _features()
+    features = _features(bounds)
     examples = tx.stage(_examples(tx, features))
     # One featureless case of each outcome keeps the fit defined on a young or one-sided ledger.
     prior = tx.spark.range(2, numPartitions=1).select(F.col("id").cast("double").alias("label"))
@@ -83,7 +83,7 @@ def score_cancellations(tx: Transaction) -> None:
 
 
 def cancellation_risk(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Learn from past bookings which ones get cancelled, and score every booking."""
-    return Warehouse(spark, data_dir, warehouse_dir).run(score_cancellations)[NAME]
+    return Warehouse(spark, data_dir, warehouse_dir).run(score_cancellations, bounds)[NAME]

@@ -4,6 +4,7 @@ A project's own months are too few and too lumpy to show a trend. So each projec
 level, an average that favours recent months, and the whole portfolio contributes the growth.
 """
 
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -17,32 +18,40 @@ from plinth.sources.scratch import materialize
 from plinth.sources.warehouse import Source, open_tables
 
 HORIZON_MONTHS = 6
-HALF_LIFE_MONTHS = 9
-TREND_MONTHS = 24
 
-# The trend may at most halve or double a level, however wild a young ledger's first months are.
-_GROWTH_BOUNDS = (0.5, 2.0)
 
+@dataclass(frozen=True)
+class Smoothing:
+    """How fast old months fade from a level, and how many recent ones set the trend.
 
-def forecast_months(monthly: DataFrame, first: int, origin: int) -> DataFrame:
+    ``growth`` bounds what the trend may do to a level, however wild a young ledger's months are.
+    """
+
+    half_life_months: float = 9
+    trend_months: int = 24
+    growth: tuple[float, float] = (0.5, 2.0)
+
+
+def forecast_months(monthly: DataFrame, first: int, origin: int, smoothing: Smoothing) -> DataFrame:
     """Forecast ``(project_id, month, collected)`` rows from month index ``origin`` on.
 
     Only the months from ``first`` to just before ``origin`` are used.
     """
     fitted = monthly.where(F.col("month").between(first, origin - 1))
-    weights = 0.5 ** (np.arange(origin - first)[::-1] / HALF_LIFE_MONTHS)
+    weights = 0.5 ** (np.arange(origin - first)[::-1] / smoothing.half_life_months)
     weights /= weights.sum()
 
     # One number per fitted month, whatever the number of projects and receipts.
     totals = dict(fitted.groupBy("month").agg(F.sum("collected")).collect())
     portfolio = np.array([float(totals.get(month, 0)) for month in range(first, origin)])
+    growth = _growth(portfolio, weights, smoothing)
 
     # Decimal weights keep the sum exact, so a rerun gives the very same forecast.
     weight = F.get(F.lit(weights.tolist()), F.col("month") - first).cast("decimal(13,12)")
     return (
         fitted.groupBy("project_id")
         .agg(F.sum(F.col("collected") * weight).cast("double").alias("level"))
-        .select("*", F.posexplode(F.lit(_growth(portfolio, weights))).alias("ahead", "growth"))
+        .select("*", F.posexplode(F.lit(growth)).alias("ahead", "growth"))
         .select(
             "project_id",
             (F.col("ahead") + origin).alias("month"),
@@ -51,16 +60,18 @@ def forecast_months(monthly: DataFrame, first: int, origin: int) -> DataFrame:
     )
 
 
-def _growth(portfolio: np.ndarray, weights: np.ndarray) -> list[float]:
+def _growth(portfolio: np.ndarray, weights: np.ndarray, smoothing: Smoothing) -> list[float]:
     """For each month ahead, the portfolio's straight-line trend over its weighted level."""
-    level, recent = portfolio @ weights, portfolio[-TREND_MONTHS:]
+    level, recent = portfolio @ weights, portfolio[-smoothing.trend_months :]
     if level <= 0 or len(recent) < 2:
         return [1.0] * HORIZON_MONTHS
     trend = np.polyfit(np.arange(-len(recent), 0), recent, 1)
-    return np.clip(np.polyval(trend, np.arange(HORIZON_MONTHS)) / level, *_GROWTH_BOUNDS).tolist()
+    return np.clip(np.polyval(trend, np.arange(HORIZON_MONTHS)) / level, *smoothing.growth).tolist()
 
 
-def collections_forecast(spark: SparkSession, source: Source, as_of: date = AS_OF) -> DataFrame:
+def collections_forecast(
+    spark: SparkSession, source: Source, as_of: date = AS_OF, smoothing: Smoothing = Smoothing()
+) -> DataFrame:
     """Forecast each project's last six months from those before, beside what really came in.
 
     ``baseline`` is the plain average of the twelve months before. To look into the future, pass
@@ -81,11 +92,12 @@ def collections_forecast(spark: SparkSession, source: Source, as_of: date = AS_O
     )
     horizon = F.sequence(F.lit(origin), F.lit(origin + HORIZON_MONTHS - 1))
     cell = ["project_id", "month"]
+    forecasts = forecast_months(monthly, month_index_of(LEDGER_START), origin, smoothing)
     return (
         tables["projects"]
         .select("project_id", F.explode(horizon).alias("month"))
         .join(monthly, cell, "left")
-        .join(forecast_months(monthly, month_index_of(LEDGER_START), origin), cell, "left")
+        .join(forecasts, cell, "left")
         .join(baselines, "project_id", "left")
         .select(
             "project_id",

@@ -10,30 +10,33 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.columns import ColumnOrName
 from plinth.functions.text import folded
-from plinth.models.training import clamped, fit_and_score, is_held_out, ledger_years
+from plinth.models.training import Bounds, clamped, fit_and_score, is_held_out, ledger_years
 from plinth.sources.warehouse import Tables, Transaction, Warehouse
 
 NAME = "booking_prices"
 QUALITY = f"{NAME}_quality"
 
-# A sale at over three times the list price, or under a third, counts as if it were at that bound.
-_MAX_LOG_RATIO = math.log(3)
 _PENALTY = 0.001
 
 
-def _features() -> dict[str, Column]:
+def _bounded_ratio(log_ratio: ColumnOrName, bounds: Bounds) -> Column:
+    return clamped(log_ratio, *map(math.log, bounds.price_ratio))
+
+
+def _features(bounds: Bounds) -> dict[str, Column]:
     return {
-        "ledger_years": ledger_years("booking_date"),
+        "ledger_years": ledger_years("booking_date", bounds),
         "project": F.col("project_id").cast("string"),
         "locality": folded("location"),
         "unit_kind": folded("unit_type"),
         "parking": folded("parking_type"),
-        "height": clamped("floor_number", -5, 150) / 10,
+        "height": clamped("floor_number", *bounds.floor_number) / 10,
     }
 
 
-def _examples(tables: Tables, features: dict[str, Column]) -> DataFrame:
+def _examples(tables: Tables, features: dict[str, Column], bounds: Bounds) -> DataFrame:
     sales = tables["bookings"].where("booking_price > 0 AND booking_date IS NOT NULL")
     log_ratio = F.log("booking_price") - F.log("total_price")
     return (
@@ -45,7 +48,7 @@ def _examples(tables: Tables, features: dict[str, Column]) -> DataFrame:
             is_held_out().alias("held_out"),
             "booking_price",
             F.col("total_price").alias("list_price"),
-            clamped(log_ratio, -_MAX_LOG_RATIO, _MAX_LOG_RATIO).alias("label"),
+            _bounded_ratio(log_ratio, bounds).alias("label"),
             *(value.alias(name) for name, value in features.items()),
         )
     )
@@ -65,10 +68,10 @@ def held_out_quality(predictions: DataFrame) -> DataFrame:
     )
 
 
-def predict_prices(tx: Transaction) -> None:
+def predict_prices(tx: Transaction, bounds: Bounds = Bounds()) -> None:
     """Step: fit and save the model, then write every sale's prediction and the held-out quality."""
-    features = _features()
-    examples = tx.stage(_examples(tx, features))
+    features = _features(bounds)
+    examples = tx.stage(_examples(tx, features, bounds))
     # A featureless sale at list price, with next to no weight, keeps the fit defined without data.
     prior = tx.spark.range(1, numPartitions=1).select(
         F.lit(0.0).alias("label"), F.lit(1e-6).alias("weight")
@@ -79,7 +82,7 @@ def predict_prices(tx: Transaction) -> None:
 
     scored = fit_and_score(tx, NAME, regression, features, training, examples)
     # Rounding hides the last-digit noise that the order of distributed sums leaves in a fit.
-    ratio = F.round(F.exp(clamped("prediction", -_MAX_LOG_RATIO, _MAX_LOG_RATIO)), 5)
+    ratio = F.round(F.exp(_bounded_ratio("prediction", bounds)), 5)
     predictions = scored.select(
         "booking_id",
         "held_out",
@@ -91,7 +94,7 @@ def predict_prices(tx: Transaction) -> None:
 
 
 def booking_price_model(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, bounds: Bounds = Bounds()
 ) -> DataFrame:
     """Learn the price that a unit really sells for, to spot bookings priced far from it."""
-    return Warehouse(spark, data_dir, warehouse_dir).run(predict_prices)[NAME]
+    return Warehouse(spark, data_dir, warehouse_dir).run(predict_prices, bounds)[NAME]

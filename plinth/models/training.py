@@ -1,6 +1,7 @@
 """What the booking models share: the held-out split, the features' encoding, and saving."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
@@ -17,6 +18,16 @@ HELD_OUT_ONE_IN = 5
 HASHED_FEATURES = 2**14
 
 
+@dataclass(frozen=True)
+class Bounds:
+    """The lowest and the highest value that a model sees. A row beyond one counts as at it."""
+
+    ledger_years: tuple[float, float] = (-5, 30)
+    floor_number: tuple[float, float] = (-5, 150)
+    premium: tuple[float, float] = (-0.5, 1)
+    price_ratio: tuple[float, float] = (1 / 3, 3)
+
+
 def is_held_out() -> Column:
     """Whether a booking is kept from training, so that it can measure the model."""
     return F.col("booking_id") % HELD_OUT_ONE_IN == 0
@@ -28,9 +39,9 @@ def clamped(value: ColumnOrName, low: float, high: float) -> Column:
     return F.when(number < low, low).when(number > high, high).otherwise(number)
 
 
-def ledger_years(day: ColumnOrName) -> Column:
+def ledger_years(day: ColumnOrName, bounds: Bounds) -> Column:
     """The years from the start of the ledger to ``day``."""
-    return clamped(F.datediff(day, F.lit(LEDGER_START)) / 365.25, -5, 30)
+    return clamped(F.datediff(day, F.lit(LEDGER_START)) / 365.25, *bounds.ledger_years)
 
 
 def saved_model(tables: Snapshot, name: str) -> PipelineModel:
