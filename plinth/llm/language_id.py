@@ -11,7 +11,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import text_or_empty
+from plinth.llm.expressions import constant, text_or_empty
+from plinth.llm.sampling import likely_drawn
 from plinth.llm.tasks import map_texts
 
 UNDETERMINED = "und"
@@ -31,29 +32,27 @@ def fit_dictionaries(
     """The dictionary content for each ``lang`` of ``docs``, ignoring null and letterless rows.
 
     Per language, up to ``max_passages`` documents are chosen by hash. They are cut into passages
-    of 256 characters, of which as many are chosen again. Each task passes on only its own best
-    candidates, so a dominant language makes no task large. More than ``max_languages`` is an error.
+    of 256 characters, of which as many are chosen again. Only about that many documents are
+    shuffled, however dominant a language is. More than ``max_languages`` is an error.
     """
 
-    def choose(rows: DataFrame, *identity: str) -> DataFrame:
-        by_hash = Window.partitionBy("lang").orderBy(F.xxhash64(*identity))
-        ranked = rows.withColumn("turn", F.row_number().over(by_hash))
-        return ranked.where(F.col("turn") <= max_passages)
+    def choose(rows: DataFrame, draw: Column) -> DataFrame:
+        turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
+        return rows.withColumn("turn", turn).where(F.col("turn") <= max_passages)
 
     known = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    passages = choose(known, "doc_id", "text").select(
+    totals = dict(known.groupBy("lang").count().take(max_languages + 1))
+    if len(totals) > max_languages:
+        raise ValueError(f"The documents name more than {max_languages} languages")
+
+    draw, total = F.xxhash64("doc_id", "text"), constant(totals, "map<string, long>")[F.col("lang")]
+    passages = choose(known.where(likely_drawn(draw, max_passages, total)), draw).select(
         "lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     )
     in_turn = F.sort_array(F.collect_list(F.struct("turn", "passage")))["passage"]
-    contents = (
-        choose(passages.distinct(), "passage")
-        .groupBy("lang")
-        .agg(F.array_join(in_turn, " "))
-        .take(max_languages + 1)
-    )
-    if len(contents) > max_languages:
-        raise ValueError(f"The documents name more than {max_languages} languages")
+    chosen = choose(passages.distinct(), F.xxhash64("passage"))
+    contents = chosen.groupBy("lang").agg(F.array_join(in_turn, " ")).collect()
     return {lang: content.lower().encode() for lang, content in contents}
 
 

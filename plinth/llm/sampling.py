@@ -1,14 +1,15 @@
 """Bounded samples to fit models on. They depend on the data alone, not on its partitioning."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def hash_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
-    """The ``size`` rows, out of ``total``, with the lowest hashes of ``key``, in that order.
+def likely_drawn(draw: Column, size: int, total: Column) -> Column:
+    """Whether a hash may be among the ``size`` lowest of ``total``. Not many more than those are."""
+    return (draw / 2.0**64 + 0.5) * total <= 1.25 * size + 100
+
 
-    Rows that cannot be among them are filtered out first, so few reach the task that sorts.
-    """
+def hash_sample(rows: DataFrame, key: str, size: int, total: int) -> DataFrame:
+    """The ``size`` rows, out of ``total``, with the lowest hashes of ``key``, in that order."""
     draw = F.xxhash64(key)
-    likely = draw / 2.0**64 + 0.5 <= (1.25 * size + 100) / max(total, 1)
-    return rows.where(likely).orderBy(draw).limit(size)
+    return rows.where(likely_drawn(draw, size, F.lit(total))).orderBy(draw).limit(size)
