@@ -7,7 +7,7 @@ the texts again in one join. No Python runs on the executors.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import WHITE_SPACE, ascii_lower, text_or_empty, texts_of
+from plinth.llm.expressions import WHITE_SPACE, ascii_lower, let, text_or_empty, texts_of
 from plinth.session import shuffle_partitions
 from plinth.sources.scratch import materialize
 
@@ -53,7 +53,7 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> Da
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """Per row of ``docs``: the row as the struct ``doc``, ``n_lines``, ``n_dropped``, ``kept_text``.
+    """Each row of ``docs`` as the struct ``doc``, with ``n_lines``, ``n_dropped``, ``kept_text``.
 
     A null or empty text is one empty line. A text that loses all its lines becomes empty.
     """
@@ -61,16 +61,11 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     same_text = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (
         F.xxhash64(text) == F.col("text_hash")
     )
-
-    def stays(_: Column, position: Column) -> Column:
-        word = F.coalesce(F.try_element_at("keep", _block(position)), F.lit(-1))
-        return word.bitwiseAND(_bit(position)) != 0
-
     return (
         docs.select(F.struct("*").alias("doc"))
         .join(bitmaps, same_text, "left")
         .withColumn("lines", F.split(text, "\n"))
-        .withColumn("kept", F.filter("lines", stays))
+        .withColumn("kept", _kept_lines(F.col("lines"), F.col("keep")))
         .select(
             "doc",
             F.size("lines").cast("long").alias("n_lines"),
@@ -90,11 +85,21 @@ def drop_shared_lines(docs: DataFrame, min_length: int = 20, min_docs: int = 3)
     )
 
 
+def _kept_lines(lines: Column, keep: Column) -> Column:
+    blocks = F.sequence(F.lit(0), _block(F.size(lines)))
+    expanded = F.transform(blocks, lambda at: F.coalesce(F.try_element_at(keep, at), F.lit(-1)))
+    return let(
+        expanded,
+        lambda words: F.filter(lines, lambda _, at: words[_block(at)].bitwiseAND(_bit(at)) != 0),
+    )
+
+
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:
+    each_line = F.posexplode(F.split("text", "\n")).alias("position", "line")
     return (
         texts_of(docs)
         .withColumn("text_hash", F.xxhash64("text"))
-        .select("doc_id", "text_hash", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        .select("doc_id", "text_hash", each_line)
         .withColumn("line", F.btrim("line", F.lit(WHITE_SPACE)))
         .where(F.length("line") >= min_length)
         .withColumn("line", ascii_lower(F.col("line")))
