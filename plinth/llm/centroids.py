@@ -50,6 +50,11 @@ class CentroidGraph:
                 chosen[:, later] &= ~chosen[:, earlier] | (apart > distances[:, later])
         return [own[wanted] for own, wanted in zip(lists, chosen)]
 
+    def ratios(self, query: np.ndarray) -> np.ndarray:
+        """For every list, its distance from ``query`` over that of the nearest list."""
+        distances = _distances(self.centroids, query)
+        return distances / distances.min()
+
     def search(self, query: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The lists met on a walk towards ``query``, nearest first, and their distance ratios.
 

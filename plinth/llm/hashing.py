@@ -67,7 +67,7 @@ def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def group_equal(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct ``hashes``, the order that sorts all of them, and where each run starts."""
+    """The sorted distinct ``hashes``, the order that sorts them all, and each run's start."""
     hashes, order = sort_with_order(hashes)
     starts = run_starts(hashes)
     return hashes.take(starts), order, starts

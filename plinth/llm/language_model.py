@@ -4,7 +4,7 @@ Spark counts every n-gram of the corpus; nothing is pruned. Each order is stored
 arrays in a shared folder, which the workers memory-map, so scoring is one scan without a shuffle.
 
 A text is its words, with A to Z lower-cased, followed by an end token. A null text is empty.
-Repeated rows count as often as they occur, and columns other than ``doc_id`` and ``text`` are ignored.
+Repeated rows count as often as they occur, null ids are kept, and other columns are ignored.
 """
 
 import json
@@ -13,7 +13,6 @@ from dataclasses import asdict, dataclass, field, replace
 from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +43,7 @@ class LanguageModel:
     folder: str
     order: int
     shard_bits: int
+    text_per_shard: int
     tokens: int = 0
     distinct_tokens: int = 0
     discounts: list[list[float]] = field(default_factory=list)
@@ -72,16 +72,20 @@ def train_language_model(
 ) -> LanguageModel:
     """Count all texts of ``docs`` into the new ``folder``, by default under the checkpoint folder.
 
-    There is a shard for at most ``text_per_shard`` bytes of text, and a task needs about 40 times
-    that in memory. An order with too few n-grams to estimate its discounts gets 0.5, 1 and 1.5.
-    A model of no documents gives every text the probability 1.
+    A task works on ``text_per_shard`` bytes of text, or on the n-grams of as much, at a time, and
+    needs about 60 times that in memory. Each such slice visits every shard, so raise it with the
+    square root of the corpus: 4 MB suit 1 GB of text, and 128 MB suit 1 TB.
+
+    An order with too few n-grams to estimate its discounts gets 0.5, 1 and 1.5. A model of no
+    documents gives every text the probability 1.
     """
     spark, texts = docs.sparkSession, texts_of(docs, "binary").select("text")
     folder = files.qualified(spark, folder or new_folder(spark, "language-model").path)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
-    model = LanguageModel(folder, order, max((size // text_per_shard).bit_length(), 1))
+    shard_bits = max((size // text_per_shard).bit_length(), 1)
+    model = LanguageModel(folder, order, shard_bits, text_per_shard)
 
     # Both plans are run for the arrays that their tasks write.
     for plan in _count_vocabulary(texts, model), _count_ngrams(texts, model):
@@ -99,8 +103,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
 
     def score(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "text"):
-            tokens, lengths = _tokenise(part["text"])
+        for part, tokens, lengths in _tokenised(batches, model):
             counts, ids = model.vocabulary.lookup([tokens])
             per_token = (
                 np.sign(counts),
@@ -114,10 +117,11 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-def _tokenise(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the tokens of all ``texts``, and how many each has."""
-    hashes, counts = word_hashes([text.lower() for text in texts.to_pylist()])
-    return np.insert(hashes.view(np.int64), np.cumsum(counts), _END_HASH), counts + 1
+def _tokenised(batches: Batches, model: LanguageModel) -> Iterator[tuple]:
+    """Slices of the rows, each with the hashes of all its tokens and how many each text has."""
+    for part in slices(batches, "text", model.text_per_shard):
+        hashes, counts = word_hashes([text.lower() for text in part["text"].to_pylist()])
+        yield part, np.insert(hashes.view(np.int64), np.cumsum(counts), _END_HASH), counts + 1
 
 
 def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +136,7 @@ def _count_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
     counter = model.vocabulary
 
     def count(batches: Batches) -> Iterator[tuple]:
-        tallies = (np.unique_counts(_tokenise(part["text"])[0]) for part in slices(batches, "text"))
+        tallies = (np.unique_counts(tokens) for _, tokens, _ in _tokenised(batches, model))
         while several := list(islice(tallies, _SLICES_PER_WORD_COUNT)):
             yield from counter.blocks(np.hstack(several))
 
@@ -150,8 +154,7 @@ def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Count the highest order in the texts, and each lower one in the n-grams above it."""
 
     def count(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "text"):
-            tokens, lengths = _tokenise(part["text"])
+        for _, tokens, lengths in _tokenised(batches, model):
             _, ids = model.vocabulary.lookup([tokens])
             stream, places = _padded(ids, lengths, model.order)
             words = [stream[places - back] for back in reversed(range(model.order))]
@@ -192,7 +195,8 @@ def _with_totals(spark: SparkSession, model: LanguageModel) -> LanguageModel:
                 rows = []
                 for n, table in enumerate(tables):
                     counts = table.arrays.read(shard).first_counts()
-                    rows.append((n, counts.sum(), *np.bincount(counts.clip(max=5), minlength=6)[1:]))
+                    seen = np.bincount(counts.clip(max=5), minlength=6)
+                    rows.append((n, counts.sum(), *seen[1:]))
                 yield tuple(np.array(rows).T)
 
     names = ["total", "once", "twice", "three_times", "four_times", "more_often"]
@@ -226,7 +230,7 @@ def _probabilities(model: LanguageModel, ids: np.ndarray, lengths: np.ndarray) -
         found = model.ngrams(n).lookup([np.roll(stream, back) for back in reversed(range(n))])
         counts, total = found[0, places], context[0]
         own = counts - np.array([0, *discounts])[counts.clip(max=3)]
-        reserved = sum(discount * extensions for discount, extensions in zip(discounts, context[1:]))
+        reserved = sum(discount * ngrams for discount, ngrams in zip(discounts, context[1:]))
         interpolated = (own + reserved * probability) / np.maximum(total, 1)
         probability = np.where(total > 0, interpolated, probability)
         context = found[1:].take(places - 1, axis=1)

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by cosine, over balanced posting lists.
 
-After Chen et al., "SPANN" (2021): vectors near a boundary are posted to several lists, a query finds
-its nearest centroids in a graph, and it probes the lists that are not much farther than the nearest.
+After Chen et al., "SPANN" (2021): vectors near a boundary are posted to several lists. A query
+finds its nearest centroids in a graph, and probes the lists that are not much farther than those.
 
 Vectors and queries are rows of ``vec_id`` and ``embedding``; other columns are ignored. A row takes
 no part if its id is null, or if its vector is null, zero, holds a null or non-finite component, or
@@ -33,7 +33,7 @@ _ROUNDING_ERROR = 1e-9
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every vector with the ``lists`` that it is posted to, and what a query needs to pick lists."""
+    """Every vector with the ``lists`` that it is posted to, and what a query needs to choose."""
 
     vectors: DataFrame
     graph: CentroidGraph
@@ -186,14 +186,13 @@ def _least_ratio(index: VectorIndex, trials: _Vectors, recall: float, k: int = 1
     directions = dict(zip(trials.ids.tolist(), trials.directions()))
     needed = [1.0]
     for query_id, neighbours in homes.agg(F.collect_list("lists")).collect():
-        lists, ratios = index.graph.search(directions[query_id], math.inf)
-        ratio_of = ratios[np.argsort(lists)]
-        needed += [ratio_of[own].min() for own in neighbours]
+        ratios = index.graph.ratios(directions[query_id])
+        needed += [ratios[own].min() for own in neighbours]
     return float(np.quantile(needed, recall, method="higher"))
 
 
 def _best_matches(queries: _Vectors, posting: _Vectors, k: int) -> Iterator[tuple]:
-    """A matrix product picks candidates. They are scored again so that equal vectors tie exactly."""
+    """A matrix product picks candidates, which are scored again so that equal vectors tie."""
     step = max(_SCORES_AT_ONCE // len(posting.ids), 1)
     last = -min(k + 1, len(posting.ids))
     for start in range(0, len(queries.ids), step):
@@ -229,9 +228,7 @@ def _condense(matches: Iterable[tuple], k: int) -> Iterator[tuple]:
 
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
-    nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (
-        matches.select("query_id", F.dense_rank().over(nearest_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-        .distinct()
-    )
+    """A vector that was found in several lists gets one rank, and then counts once."""
+    rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k).distinct()

@@ -69,7 +69,7 @@ class NgramCounter:
     def reduce(
         self, blocks: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Iterable[tuple]]
     ) -> DataFrame:
-        """Call ``finish`` with each shard's number, hashes and total tally. It returns new blocks."""
+        """Call ``finish`` with each shard's number, hashes and total tally. It yields blocks."""
 
         def run(batches: Batches) -> Iterator[tuple]:
             for shard, parts in groups(batches, "shard"):
@@ -96,7 +96,7 @@ class NgramCounter:
 
 
 def _to_planes(tally: np.ndarray, compress: Callable) -> list[bytes]:
-    """Each byte of each row by itself. Most are all zero, the more so with the first row as gaps."""
+    """Each byte of each row by itself. Most are zero, the more so with the first row as gaps."""
     first = tally[0].view(np.uint64)
     _, order = sort_with_order(first << (64 - int(first.max()).bit_length()))
     tally = tally.take(order, axis=1)
