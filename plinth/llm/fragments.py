@@ -49,8 +49,9 @@ class FragmentEncoder:
         missing = [at for at, found in enumerate(ids) if found is None]
         for at, found in zip(missing, self._encode([distinct[at] for at in missing]), strict=True):
             ids[at] = found
-        short = ((distinct[at], ids[at]) for at in missing if len(distinct[at]) <= _REMEMBERED_BYTES)
-        self._known.update(islice(short, _REMEMBERED_FRAGMENTS - len(self._known)))
+        short = (at for at in missing if len(distinct[at]) <= _REMEMBERED_BYTES)
+        for at in islice(short, _REMEMBERED_FRAGMENTS - len(self._known)):
+            self._known[distinct[at]] = ids[at]
 
         _, offsets, content = pa.array(ids, pa.large_binary()).take(coded.indices).buffers()
         starts = np.frombuffer(offsets, np.int64)[bounds] // TOKEN.itemsize

@@ -23,7 +23,7 @@ _ROUNDING_ERROR = 1e-9
 def scan_licences(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
 ) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, its main ``licence``, that match's ``dice``, all ``licences``.
+    """Per row of ``docs``: ``doc_id``, the main ``licence``, its ``dice``, and all ``licences``.
 
     ``templates`` are pairs of a licence and one of its wordings. Both sides are normalised: case,
     punctuation, the spelling of "license", copyright holders and web addresses do not count.
@@ -45,7 +45,8 @@ def scan_licences(
         return F.filter(bigrams, lambda bigram: bigram.isin(literals))
 
     def legal(line: Column) -> Column:
-        return 2 * F.size(familiar(window_hashes(line, 2))) >= F.greatest(F.size(line) - 1, F.lit(1))
+        bigrams = F.greatest(F.size(line) - 1, F.lit(1))
+        return 2 * F.size(familiar(window_hashes(line, 2))) >= bigrams
 
     def passages(paragraphs: Column) -> Column:
         lines = F.flatten(paragraphs)
@@ -82,7 +83,8 @@ def _paragraphs(text: Column) -> Column:
         found = F.regexp_extract_all(F.regexp_replace(line, _HOLDER, ""), F.lit(_WORD), 0)
         return F.transform(found, lambda word: F.xxhash64(word))
 
-    plain = F.replace(F.regexp_replace(F.lower(text), _ADDRESS, ""), F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(F.lower(text), _ADDRESS, "")
+    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
     return F.transform(
         F.split(plain, _PARAGRAPH_BREAK),
         lambda paragraph: F.transform(F.split(paragraph, "\n"), normalise),
@@ -103,7 +105,7 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
 
 
 def _best_template(templates: Column, familiar: Column, size: Column, min_dice: float) -> Column:
-    """No or one match of a passage with ``size`` bigrams, of which ``familiar`` are in a template."""
+    """The match, if any, of a passage with ``size`` bigrams, ``familiar`` ones among them."""
 
     def dice(shared: Column, template: Column) -> Column:
         return 2 * shared / (size + F.size(template["bigrams"]))
@@ -128,6 +130,8 @@ def _best_template(templates: Column, familiar: Column, size: Column, min_dice:
 
     # Even a template of just the familiar bigrams is out of reach for most passages.
     hopeful = 2 * F.size(familiar) + _ROUNDING_ERROR >= min_dice * (size + F.size(familiar))
-    candidates = F.when(hopeful & (size > 0), F.filter(templates, within_reach)).otherwise(F.array())
-    best = F.slice(F.sort_array(F.transform(candidates, compare)), 1, 1)
-    return F.transform(F.filter(best, lambda match: -match["minus_dice"] >= min_dice), largest_first)
+    candidates = F.when(hopeful & (size > 0), F.filter(templates, within_reach))
+    compared = F.transform(candidates.otherwise(F.array()), compare)
+    best = F.slice(F.sort_array(compared), 1, 1)
+    good = F.filter(best, lambda match: -match["minus_dice"] >= min_dice)
+    return F.transform(good, largest_first)

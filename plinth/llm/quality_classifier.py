@@ -39,7 +39,9 @@ class Ftrl:
         shrunk = np.sign(z) * np.maximum(np.abs(z) - self.l1, 0)
         return -shrunk / ((self.beta + np.sqrt(n)) / self.alpha + self.l2)
 
-    def update(self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int) -> None:
+    def update(
+        self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int
+    ) -> None:
         """Learn from one sparse example, in place."""
         z, n = touched = state[:, indices]
         weights = self.weights(touched)

@@ -43,7 +43,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +62,7 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's score by a trigram model, trained without the seventh that is ``held_out``."""
+    """Every document's trigram score, learned without the seventh that is ``held_out``."""
     docs, held_out = read_table(spark, folder, "documents"), in_fold(7, 2)
     model = train_language_model(docs.where(~held_out))
     return score_texts(docs, model).select(

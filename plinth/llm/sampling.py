@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 
 def likely_drawn(draw: Column, size: int, total: Column) -> Column:
-    """Whether a hash may be among the ``size`` lowest of ``total``. Not many more than those are."""
+    """Whether a hash may be among the ``size`` lowest of ``total``. Few others pass for one."""
     return (draw / 2.0**64 + 0.5) * total <= 1.25 * size + 100
 
 
