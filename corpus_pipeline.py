@@ -2,6 +2,9 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the corpus
 tables. Its result is written as Parquet and read again, so a lost executor costs part of one stage.
+
+Every stage but the last returns all columns that it is given, whatever their names, and an empty
+table gives an empty one. Texts of any length are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,42 @@ from plinth.sources.scratch import materialize
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents, and drop those that are predicted to be bad."""
+    """Learn quality from the labelled documents, and drop those that are predicted to be bad.
+
+    A null text is scored as an empty one, a tie stays, and so does everything without labels.
+    """
     return drop_low_quality(docs, fit_classifier(docs, quality_labels(spark, sf_dir)))
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that no language compresses clearly better than the others."""
+    """Drop the documents that no language compresses clearly better than the others.
+
+    Ties go, and so do null texts and those without a letter. A null ``lang`` only teaches nothing.
+    """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
 
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that three documents share in just one, and count characters anew."""
+    """Leave each long line that three documents share in just one, and count characters anew.
+
+    Every row stays, even if its text becomes empty. Repeated rows count as one document.
+    """
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null and empty texts are one group, a repeated row stays once, and a row without an id goes.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of the documents, as pieces of sequences of 2048 tokens."""
+    """The token ids of the documents, as pieces of sequences of 2048 tokens.
+
+    Every row is packed. A null or empty text is just the id that ends a document.
+    """
     pieces = pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
