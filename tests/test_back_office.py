@@ -136,7 +136,7 @@ def test_merging_again_does_not_link_strangers_by_a_placeholder(spark, tmp_path)
     # Eleven made-up buyers share a placeholder. Once two of them are merged, only ten are left.
     people = [buyer(n, phone="0" * 10) for n in range(1, 12)]
     people[1] |= {"email": people[0]["email"], "address": " 1 Hill Rd"}
-    rows = {"bookings": [booking(1, client_id=2)], "agreements": [agreement(1, "Done", client_id=2)]}
+    rows = {"bookings": [booking(1, client_id=2)], "agreements": [agreement(1, None, client_id=2)]}
     place = write_tables(tmp_path / "export", buyers=people, **rows), str(tmp_path / "ledger")
     for _ in range(2):
         merged = buyers.merge_duplicate_buyers(spark, *place)

@@ -213,7 +213,8 @@ def test_corrected_entries_are_judged_again_under_their_own_seq(spark, tmp_path)
     quarantined = keyed(after[sheets.QUARANTINE], ("seq", "message"), "cells")
     assert set(quarantined) == {(6, "Duplicate receipt"), (7, unknown), (7, "missing_field")}
     assert ("booking_code", "BK1") in quarantined[6, "Duplicate receipt"]
-    assert sorted(keyed(after["payments"], "payment_id", "receipt_no").values()) == ["R1", "R2", "R3"]
+    receipts = keyed(after["payments"], "payment_id", "receipt_no")
+    assert sorted(receipts.values()) == ["R1", "R2", "R3"]
     assert keyed(after["units"], "unit_id", "status")[2] == "Hold"
     assert len(keyed(after["payment_schedules"], "schedule_id")) == 5
 

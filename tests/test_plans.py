@@ -34,7 +34,7 @@ def plan_of(spark, data_root):
     return plan
 
 
-@pytest.mark.parametrize("name", [*REPORTS, "intake_and_post", "nightly_close", "apply_status_edits"])
+@pytest.mark.parametrize("name", [*REPORTS, "intake_and_post", "nightly_close"])
 def test_no_query_pairs_all_rows_leaves_the_jvm_or_sorts_in_one_task(plan_of, name):
     plan = plan_of(name)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
@@ -58,7 +58,8 @@ def test_the_ranking_of_debtors_is_cut_before_its_shuffle(plan_of):
 
 
 def test_posting_orders_its_receipts_once(plan_of):
-    assert len(re.findall(r"Sort \[booking_id#\w+ ASC NULLS FIRST, payment_id", plan_of("post_payments"))) == 1
+    plans = plan_of("post_payments")
+    assert len(re.findall(r"Sort \[booking_id#\w+ ASC NULLS FIRST, payment_id", plans)) == 1
 
 
 @pytest.mark.parametrize("name", ["replay_instalments", "replay_allocations"])

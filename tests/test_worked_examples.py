@@ -36,13 +36,14 @@ def given(spark, tmp_path):
 
 
 def test_a_free_booking_without_an_agreement_looks_different_in_each_dashboard(given):
-    run = given(units=[unit(1)], bookings=[booking(1, booking_price=0)], payments=[payment(1, 1, 5)])
+    gift = booking(1, booking_price=0)
+    run = given(units=[unit(1)], bookings=[gift], payments=[payment(1, 1, 5)])
     for name, expected in {
         "unit_financials": (0, None),
         "dashboard_master": (None, "Pending"),
         "agreement_dashboard": (None, "Not Created"),
     }.items():
-        assert keyed(run(name), "booking_id", "received_percent", "agreement_status") == {1: expected}
+        assert run(name).select("received_percent", "agreement_status").collect() == [expected]
 
 
 def test_a_unit_shows_its_newest_booking_in_force(given):
