@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ANY_LENGTH = 1 << 30
+
 
 def text_or_empty(column: str = "text") -> Column:
     """The text in ``column``, with null read as empty."""
@@ -23,7 +25,9 @@ def texts_of(docs: DataFrame, kind: str = "string") -> DataFrame:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(WORD), 0)
+    for other in WHITE_SPACE[1:]:
+        text = F.replace(text, F.lit(other), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def ascii_lower(text: Column) -> Column:
@@ -46,6 +50,17 @@ def window_hashes(items: Column, width: int) -> Column:
     )
 
 
+def without_first(items: Column) -> Column:
+    """All but the first of ``items``."""
+    return F.slice(items, 2, _ANY_LENGTH)
+
+
+def pair_hashes(firsts: Column, seconds: Column) -> Column:
+    """The hash of each of ``seconds`` together with the item at its place in ``firsts``."""
+    hashes = F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+    return F.slice(hashes, 1, F.size(seconds))
+
+
 def constant(value: list, schema: str) -> Column:
     """A large literal, handed to the JVM in one call and folded by the optimizer."""
     return F.from_json(F.lit(json.dumps(value)), schema)

@@ -6,15 +6,14 @@ document is held against one threshold. No Python runs on the executors, and jud
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import WORD, constant, let, texts_of, window_hashes, words
+from plinth.llm.expressions import WORD, constant, let, pair_hashes, texts_of, without_first, words
 
 SYMBOL = r"[#*$%&|<>]"
-REPEAT_WIDTH = 3
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -31,10 +30,16 @@ def fit_log_ratios(
     ids = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
     if ids.count() <= MAX_BROADCAST_IDS:
         ids = F.broadcast(ids)
+    followers = without_first(F.col("word")).alias("follower")
+    unigram = F.xxhash64("word")
+    bigram = F.when(F.col("follower").isNotNull(), F.xxhash64(unigram, F.xxhash64("follower")))
     counts = (
         texts_of(docs)
         .join(ids, "doc_id", "left")
-        .select("trusted", F.explode(_ngram_hashes(words(F.col("text")))).alias("ngram"))
+        .select("trusted", words(F.col("text")).alias("word"))
+        .select("trusted", F.inline(F.arrays_zip("word", followers)))
+        .select("trusted", F.explode(F.array(unigram, bigram)).alias("ngram"))
+        .dropna(subset="ngram")
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
         .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
@@ -64,21 +69,33 @@ def judge_quality(
 
     A null text is empty, and so fails the base rules. A text of n words costs n log n steps.
     """
-    text = F.col("text")
+    text, found, unigrams = F.col("text"), F.col("words"), F.col("unigrams")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-
-    def measure(found: Column) -> Column:
-        return F.struct(
-            F.size(found).cast("long").alias("n_words"),
-            F.length(F.array_join(found, "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(SYMBOL)).cast("long").alias("n_symbols"),
-            let(lines, _surplus).cast("long").alias("n_dup_lines"),
-            _repeated_words(found).cast("long").alias("n_repeat_words"),
-            _mean_weight(_ngram_hashes(found), log_ratios).alias("log_ratio"),
-        )
-
-    # A generator is a barrier: filters on the verdict cannot make Spark measure a text twice.
-    measured = texts_of(docs).select("doc_id", F.inline(F.transform(F.array(words(text)), measure)))
+    counts = {
+        "n_words": F.size(found),
+        "word_chars": F.length(F.array_join(found, "")),
+        "n_symbols": F.regexp_count(text, F.lit(SYMBOL)),
+        "n_dup_lines": let(lines, lambda own: F.size(own) - F.size(F.array_distinct(own))),
+        "n_repeat_words": _repeated_words(F.col("neighbours")),
+    }
+    weight = _total_weight(F.concat(unigrams, "bigrams"), log_ratios)
+    statistics = F.struct(
+        *(count.cast("long").alias(name) for name, count in counts.items()),
+        (weight / F.greatest(F.size(unigrams) + F.size("bigrams"), F.lit(1))).alias("log_ratio"),
+    )
+    trigrams = pair_hashes(unigrams, without_first(F.col("bigrams"))).alias("hash")
+    places = F.sequence(F.lit(0), F.greatest(F.size(unigrams) - 3, F.lit(0))).alias("at")
+    # The generator on top keeps a filter on the verdict from repeating the steps below it.
+    measured = (
+        texts_of(docs)
+        .withColumn("words", words(text))
+        .withColumn("unigrams", F.transform(found, lambda word: F.xxhash64(word)))
+        .withColumn("bigrams", pair_hashes(unigrams, without_first(unigrams)))
+        .withColumn("window", F.sort_array(F.arrays_zip(trigrams, places)))
+        .withColumn("neighbours", F.arrays_zip("window", without_first(F.col("window")).alias("next")))
+        .select("doc_id", statistics.alias("statistics"))
+        .select("doc_id", F.inline(F.array("statistics")))
+    )
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
     )
@@ -90,53 +107,14 @@ def judge_quality(
     )
 
 
-def _surplus(items: Column) -> Column:
-    return F.size(items) - F.size(F.array_distinct(items))
-
-
-def _ngram_hashes(found: Column) -> Column:
-    unigrams = F.transform(found, lambda word: F.xxhash64(word))
-    return let(unigrams, lambda hashes: F.concat(hashes, window_hashes(hashes, 2)))
-
-
-def _mean_weight(ngrams: Column, weights: Sequence[float]) -> Column:
-    table = constant(list(weights), "array<double>")
+def _total_weight(ngrams: Column, weights: Sequence[float]) -> Column:
+    table, buckets = constant(list(weights), "array<double>"), F.lit(len(weights))
+    return F.aggregate(ngrams, F.lit(0.0), lambda total, ngram: total + table[F.pmod(ngram, buckets)])
 
-    def mean(hashes: Column) -> Column:
-        total = F.aggregate(
-            hashes,
-            F.lit(0.0),
-            lambda so_far, ngram: so_far + table[F.pmod(ngram, F.lit(len(weights)))],
-        )
-        return total / F.greatest(F.size(hashes), F.lit(1))
 
-    return let(ngrams, mean)
-
-
-def _repeated_words(found: Column) -> Column:
-    """Suspects are found by sorting plain numbers, and then confirmed on the words themselves."""
-    position_bits = (1 << 31) - 1
-
-    def window(suspect: Column) -> Column:
-        at = suspect.bitwiseAND(position_bits).cast("int")
-        phrase = F.concat_ws(" ", *(found[at + step] for step in range(REPEAT_WIDTH)))
-        return F.struct(phrase.alias("phrase"), at.alias("at"))
-
-    hash_and_position = F.transform(
-        window_hashes(found, REPEAT_WIDTH), lambda value, at: value.bitwiseAND(~position_bits) + at
-    )
-    suspects = _not_unique(hash_and_position, lambda value: value.bitwiseAND(~position_bits))
-    repeats = _not_unique(F.transform(suspects, window), lambda value: value["phrase"])
-    covered = F.transform(repeats["at"], lambda at: F.sequence(at, at + (REPEAT_WIDTH - 1)))
+def _repeated_words(neighbours: Column) -> Column:
+    """The words in windows whose 64-bit hash equals that of their neighbour in sorted order."""
+    equal = F.filter(neighbours, lambda pair: pair["window"]["hash"] == pair["next"]["hash"])
+    starts = F.transform(equal, lambda pair: F.array(pair["window"]["at"], pair["next"]["at"]))
+    covered = F.transform(F.array_distinct(F.flatten(starts)), lambda at: F.sequence(at, at + 2))
     return F.size(F.array_distinct(F.flatten(covered)))
-
-
-def _not_unique(items: Column, key: Callable[[Column], Column]) -> Column:
-    """The ``items`` that share their ``key``, by which they sort, with another."""
-    return let(
-        F.sort_array(items),
-        lambda ordered: F.filter(
-            ordered,
-            lambda item, at: key(item).isin(key(F.get(ordered, at - 1)), key(F.get(ordered, at + 1))),
-        ),
-    )
