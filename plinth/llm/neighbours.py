@@ -9,13 +9,13 @@ has not the index's dimension. Of rows that share an id, that with the smallest
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plinth.llm.centroids import CentroidGraph
@@ -84,16 +84,9 @@ def build_index(
     count = max(min(math.ceil(total / list_size), len(sample) // 4), 1)
     graph = CentroidGraph.fit(np.concatenate(directions or [np.ones((1, 1), np.float32)]), count)
 
-    def post(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
-            lists = graph.assign(_Vectors.of(part).directions(), replicas, boundary_ratio)
-            yield part["vec_id"], part["embedding"], lists
-
-    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<int>"
-    posted = materialize(map_batches(vectors, post, schema), "vector-index")
-    list_sizes = np.zeros(len(graph.centroids), np.int64)
-    for number, size in posted.select(F.explode("lists")).groupBy("col").count().collect():
-        list_sizes[number] = size
+    posted, list_sizes = _with_lists(
+        vectors, graph, lambda own: graph.assign(own, replicas, boundary_ratio)
+    )
     index = VectorIndex(posted, graph, list_sizes)
     if not total:
         return index
@@ -102,14 +95,14 @@ def build_index(
 
 
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 5, max_posting: int = 4096
+    index: VectorIndex, queries: DataFrame, k: int = 5, block_size: int = 4096
 ) -> DataFrame:
     """Each query's ``k`` nearest found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the cosine of the original vectors in double precision, and ties go to the
     smaller id. A query never finds its own id, and gets all other vectors if there are fewer than
-    ``k``. A list longer than ``max_posting`` is searched in parts of about that size, and the
-    queries stream past each part, so neither a frequent vector nor a frequent query fills a task.
+    ``k``. A list's vectors and its queries meet in blocks of about ``block_size`` of each at most,
+    so neither a frequent vector nor a frequent query fills a task.
     """
     graph, list_sizes, ratio = index.graph, index.list_sizes, index.probe_ratio
 
@@ -122,44 +115,59 @@ def nearest_neighbours(
                 return lists[ratios <= max(ratio, ratios[ample[0]])]
         return lists
 
-    def probe(batches: Batches) -> Iterator[tuple]:
-        for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
-            lists = [choose(query).astype(np.int32) for query in _Vectors.of(part).directions()]
-            yield part["vec_id"], part["embedding"], lists
-
     def scan(batches: Batches) -> Iterator[tuple]:
-        for _, parts in groups(batches, "part"):
-            posting = None
-            for is_query, rows in groups(parts, "is_query"):
-                if not is_query:
-                    posting = _Vectors.of(pa.concat_batches(list(rows)))
-                elif posting:
-                    for block in rows:
-                        yield from _best_matches(_Vectors.of(block), posting, k)
-
-    part_counts = np.maximum(np.ceil(list_sizes / max_posting), 1).astype(int).tolist()
-    parts = constant(part_counts, "array<long>")[F.col("list")]
+        for _, parts in groups(batches, "block"):
+            sides = [pa.concat_batches(list(rows)) for _, rows in groups(parts, "side")]
+            if len(sides) == 2:
+                yield from _best_matches(*map(_Vectors.of, sides), k)
+
     queries = _one_per_id(queries, graph.centroids.shape[1])
-    schema = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, lists array<int>"
-    postings = index.vectors.withColumn("list", F.explode("lists")).withColumns(
-        {"part": F.pmod(F.xxhash64("vec_id"), parts), "is_query": F.lit(0)}
-    )
-    probes = (
-        map_batches(queries, probe, schema)
-        .withColumn("list", F.explode("lists"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("is_query", F.lit(1))
-    )
-    part = (F.col("part") * len(part_counts) + F.col("list")).alias("part")
+    probes, probe_counts = _with_lists(queries, graph, lambda own: list(map(choose, own)))
+    shares = [_shares(sizes, block_size) for sizes in (probe_counts, list_sizes)]
     together = (
-        postings.unionByName(probes)
-        .select(part, "is_query", "vec_id", "embedding")
-        .repartition("part")
-        .sortWithinPartitions("part", "is_query")
+        _in_blocks(probes, 0, shares)
+        .union(_in_blocks(index.vectors, 1, shares))
+        .repartition("block")
+        .sortWithinPartitions("block", "side")
     )
     return _ranked(map_batches(together, lambda rows: _condense(scan(rows), k), _MATCHES), k)
 
 
+def _with_lists(
+    vectors: DataFrame, graph: CentroidGraph, pick: Callable[[np.ndarray], list[np.ndarray]]
+) -> tuple[DataFrame, np.ndarray]:
+    """Store ``vectors`` with the ``lists`` picked for their directions, and count each list's."""
+
+    def add_lists(batches: Batches) -> Iterator[tuple]:
+        for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
+            picked = pick(_Vectors.of(part).directions())
+            yield part["vec_id"], part["embedding"], [lists.astype(np.int32) for lists in picked]
+
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<int>"
+    stored = materialize(map_batches(vectors, add_lists, schema), "vector-lists")
+    sizes = np.zeros(len(graph.centroids), np.int64)
+    for number, size in stored.select(F.explode("lists")).groupBy("col").count().collect():
+        sizes[number] = size
+    return stored, sizes
+
+
+def _shares(sizes: np.ndarray, block_size: int) -> Column:
+    """Into how many shares one side of the row's ``list`` is cut."""
+    counts = np.maximum(-(-sizes // block_size), 1)
+    return constant(counts.tolist(), "array<long>")[F.col("list")]
+
+
+def _in_blocks(rows: DataFrame, side: int, shares: list[Column]) -> DataFrame:
+    """Each row once for each of its lists and each share of that list's other side."""
+    own, other = F.pmod(F.xxhash64("vec_id"), shares[side]), F.col("other")
+    block = F.xxhash64("list", *((other, own) if side else (own, other)))
+    return (
+        rows.withColumn("list", F.explode("lists"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), shares[1 - side] - 1)))
+        .select(block.alias("block"), F.lit(side).alias("side"), "vec_id", "embedding")
+    )
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     single = vectors.select("embedding").dtypes[0][1] == "array<float>"
     vector = F.col("embedding").cast("array<float>" if single else "array<double>")

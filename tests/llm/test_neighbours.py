@@ -26,7 +26,7 @@ def test_recall_against_brute_force_with_a_third_of_all_rows_equal(spark, spread
     rows = vectors(spark, list(enumerate(points)))
     index = build_index(rows)
     queries = rows.where("vec_id % 20 = 0")
-    found = keyed(nearest_neighbours(index, queries, max_posting=300), ("query_id", "rank"))
+    found = keyed(nearest_neighbours(index, queries, block_size=60), ("query_id", "rank"))
 
     unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
     hits = []
