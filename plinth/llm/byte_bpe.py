@@ -18,7 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import texts_of
+from plinth.llm.expressions import utf8_of
 from plinth.llm.fragments import SPLIT_PATTERN, FragmentEncoder, split_ids
 from plinth.llm.tasks import Batches, map_batches, positions_within, slices
 
@@ -85,7 +85,7 @@ def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
         for part in slices(batches, "text"):
             yield part["doc_id"], _codec(ranks_path).encode(part["text"])
 
-    return map_batches(texts_of(docs, "binary"), encode, "doc_id long, ids array<int>")
+    return map_batches(utf8_of(docs), encode, "doc_id long, ids array<int>")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -111,7 +111,7 @@ def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
             yield part["doc_id"], ids, _codec(ranks_path).decode(ids)
 
     schema = "doc_id long, ids array<int>, decoded binary"
-    return map_batches(texts_of(docs, "binary"), encode_and_decode, schema)
+    return map_batches(utf8_of(docs), encode_and_decode, schema)
 
 
 class _Codec:

@@ -18,9 +18,14 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def texts_of(docs: DataFrame, kind: str = "string") -> DataFrame:
-    """Only ``doc_id`` and ``text``, the latter as string or binary, and empty where it is null."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().cast(kind).alias("text"))
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Only ``doc_id`` and ``text``, which is empty where it is null."""
+    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+
+
+def utf8_of(docs: DataFrame) -> DataFrame:
+    """``texts_of`` as bytes, with the replacement character for any that are not valid UTF-8."""
+    return texts_of(docs).withColumn("text", F.make_valid_utf8("text").cast("binary"))
 
 
 def words(text: Column) -> Column:
@@ -42,14 +47,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def window_hashes(items: Column, width: int) -> Column:
-    """The hash of each run of ``width`` consecutive ``items``, which should come from ``let``."""
-    firsts = F.slice(items, 1, F.greatest(F.size(items) - (width - 1), F.lit(0)))
-    return F.transform(
-        firsts, lambda first, at: F.xxhash64(first, *(items[at + step] for step in range(1, width)))
-    )
-
-
 def without_first(items: Column) -> Column:
     """All but the first of ``items``."""
     return F.slice(items, 2, _ANY_LENGTH)
@@ -61,7 +58,7 @@ def pair_hashes(firsts: Column, seconds: Column) -> Column:
     return F.slice(hashes, 1, F.size(seconds))
 
 
-def constant(value: list, schema: str) -> Column:
+def constant(value: list | dict, schema: str) -> Column:
     """A large literal, handed to the JVM in one call and folded by the optimizer."""
     return F.from_json(F.lit(json.dumps(value)), schema)
 

@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import texts_of
+from plinth.llm.expressions import utf8_of
 from plinth.llm.hash_arrays import HashArrays
 from plinth.llm.hashing import word_hashes
 from plinth.llm.ngram_counts import BLOCKS, NgramCounter
@@ -79,7 +79,7 @@ def train_language_model(
     An order with too few n-grams to estimate its discounts gets 0.5, 1 and 1.5. A model of no
     documents gives every text the probability 1.
     """
-    spark, texts = docs.sparkSession, texts_of(docs, "binary").select("text")
+    spark, texts = docs.sparkSession, utf8_of(docs).select("text")
     folder = files.qualified(spark, folder or new_folder(spark, "language-model").path)
     if files.exists(spark, folder):
         raise FileExistsError(folder)
@@ -113,7 +113,7 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
             starts = np.cumsum(lengths) - lengths
             yield part["doc_id"], lengths, *(np.add.reduceat(row, starts) for row in per_token)
 
-    scores = map_batches(texts_of(docs, "binary"), score, _SCORES)
+    scores = map_batches(utf8_of(docs), score, _SCORES)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 

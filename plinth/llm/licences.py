@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import constant, let, texts_of, window_hashes
+from plinth.llm.expressions import constant, let, pair_hashes, texts_of, without_first
 from plinth.llm.licence_templates import TEMPLATES
 
 # What differs between copies of one licence: who holds the copyright, and web addresses.
@@ -46,7 +46,7 @@ def scan_licences(
 
     def legal(line: Column) -> Column:
         bigrams = F.greatest(F.size(line) - 1, F.lit(1))
-        return 2 * F.size(familiar(window_hashes(line, 2))) >= bigrams
+        return 2 * F.size(familiar(pair_hashes(line, without_first(line)))) >= bigrams
 
     def passages(paragraphs: Column) -> Column:
         lines = F.flatten(paragraphs)
@@ -92,7 +92,7 @@ def _paragraphs(text: Column) -> Column:
 
 
 def _bigrams(words: Column) -> Column:
-    return F.array_distinct(window_hashes(words, 2))
+    return F.array_distinct(pair_hashes(words, without_first(words)))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from plinth.llm.expressions import texts_of
+from plinth.llm.expressions import utf8_of
 from plinth.llm.fragments import TOKEN, FragmentEncoder, joined_runs, split_ids
 from plinth.llm.tasks import Batches, groups, map_batches, slices
 from plinth.sources.scratch import materialize
@@ -107,7 +107,7 @@ def pack_documents(
         for _, parts in groups(batches, "merge"):
             yield from _columns(_merge(_windows(parts, capacity), max_padding))
 
-    placed = materialize(map_batches(texts_of(docs, "binary"), pack, _PIECES), "windows")
+    placed = materialize(map_batches(utf8_of(docs), pack, _PIECES), "windows")
     partition = F.shiftright("sequence_id", _SEQUENCE_BITS)
     leftovers = (
         placed.where("leftover")

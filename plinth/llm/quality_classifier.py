@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plinth.llm.expressions import texts_of
+from plinth.llm.expressions import utf8_of
 from plinth.llm.hashing import sequence_hashes, word_hashes
 from plinth.llm.sampling import hash_sample
 from plinth.llm.tasks import Batches, groups, map_batches, map_texts, slices
@@ -81,7 +81,7 @@ def fit_classifier(
             yield part["turn"], part["label"], *zip(*vectors)
 
     labelled = (
-        texts_of(docs, "binary")
+        utf8_of(docs)
         .join(F.broadcast(chosen), "doc_id")
         .select(F.xxhash64("doc_id", "text").alias("turn"), "label", "text")
     )

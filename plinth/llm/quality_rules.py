@@ -85,6 +85,7 @@ def judge_quality(
     )
     trigrams = pair_hashes(unigrams, without_first(F.col("bigrams"))).alias("hash")
     places = F.sequence(F.lit(0), F.greatest(F.size(unigrams) - 3, F.lit(0))).alias("at")
+    following = without_first(F.col("window")).alias("next")
     # The generator on top keeps a filter on the verdict from repeating the steps below it.
     measured = (
         texts_of(docs)
@@ -92,7 +93,7 @@ def judge_quality(
         .withColumn("unigrams", F.transform(found, lambda word: F.xxhash64(word)))
         .withColumn("bigrams", pair_hashes(unigrams, without_first(unigrams)))
         .withColumn("window", F.sort_array(F.arrays_zip(trigrams, places)))
-        .withColumn("neighbours", F.arrays_zip("window", without_first(F.col("window")).alias("next")))
+        .withColumn("neighbours", F.arrays_zip("window", following))
         .select("doc_id", statistics.alias("statistics"))
         .select("doc_id", F.inline(F.array("statistics")))
     )
@@ -109,7 +110,7 @@ def judge_quality(
 
 def _total_weight(ngrams: Column, weights: Sequence[float]) -> Column:
     table, buckets = constant(list(weights), "array<double>"), F.lit(len(weights))
-    return F.aggregate(ngrams, F.lit(0.0), lambda total, ngram: total + table[F.pmod(ngram, buckets)])
+    return F.aggregate(ngrams, F.lit(0.0), lambda total, one: total + table[F.pmod(one, buckets)])
 
 
 def _repeated_words(neighbours: Column) -> Column:

@@ -61,7 +61,10 @@ def test_ids_that_are_no_tokens_decode_to_null(spark):
     assert decoded == {1: "né".encode(), 2: b"", 3: b"", 4: None, 5: None}
 
 
-def test_no_documents_and_no_words_are_fine(spark):
+def test_no_documents_no_words_and_broken_bytes_are_fine(spark):
     path = tokenizer_file(RANKS)
     assert round_trip(documents(spark, []), path).isEmpty()
     assert round_trip(documents(spark, [(1, None)]), path).collect() == [(1, [], b"")]
+    # This text is deliberately not valid UTF-8.
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    assert round_trip(broken, path).first().decoded == "a\N{REPLACEMENT CHARACTER}".encode()
