@@ -22,8 +22,8 @@ def publish_revenue(tx: Transaction, months: DataFrame) -> None:
 
 
 def allocate_arrivals(tx: Transaction, payments: DataFrame) -> None:
-    """Step: allocate a batch of receipts to what the earlier batches left open."""
-    allocate_batch(tx, tx.stage(payments.select(*RECEIPT_COLUMNS)))
+    """Step: allocate a batch of receipts to what is still open. A repeat counts once."""
+    allocate_batch(tx, tx.stage(payments.select(*RECEIPT_COLUMNS).distinct()))
 
 
 def opening_balances(bookings: DataFrame) -> DataFrame:

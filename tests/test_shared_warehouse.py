@@ -77,7 +77,7 @@ def test_no_order_of_jobs_allocates_twice_or_revives_an_instalment(spark, tmp_pa
         ledger_events=[event(1, 1, "booking_status", status="Cancelled")],
         **STOCK,
     )
-    write_rows(tmp_path / "inbox" / "0.parquet", "payments", payments)
+    write_rows(tmp_path / "inbox" / "0.parquet", "payments", payments * 2)
 
     def stream(*place):
         receipts.ALLOCATIONS.start(Warehouse(*place), str(tmp_path / "inbox")).awaitTermination()
