@@ -8,6 +8,7 @@ A receipt of an unknown booking stays pending, and is posted once an export brin
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,7 @@ from plinth.ledger.totals import POSTED_THROUGH
 from plinth.operators.joins import narrowing
 from plinth.operators.merge import with_added_columns
 from plinth.operators.timeline import Timeline
+from plinth.session import concurrently
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS
 from plinth.sources.sequences import with_new_ids
 from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
@@ -180,11 +182,14 @@ def post_new_payments(tx: Transaction) -> Posting:
     handled = receipts.where(posted | placed).select("payment_id", posted.alias("posted"))
     effects = receipts.where(posted).select(*_EFFECT_COLUMNS)
     allocations = as_allocations(tx, rows.where(placed))
-    results = tx.stage(posting_results(effects))
-    statuses, units = statuses_after(allocations), tx["units"]
     if resumed:
         statuses = _statuses_of_open(instalments, earlier.unionByName(allocations))
-        units = narrowing(results, "unit_id")(units)
+        staging = (partial(tx.stage, rows) for rows in (posting_results(effects), statuses))
+        results, statuses = concurrently(tx.spark, staging)
+        units = narrowing(results, "unit_id")(tx["units"])
+    else:
+        results, statuses = tx.stage(posting_results(effects)), statuses_after(allocations)
+        units = tx["units"]
 
     tx.append(HANDLED_RECEIPTS, handled)
     tx.append(ALLOCATIONS, allocations)
