@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from plinth.llm.hash_arrays import HashArrays
 from plinth.llm.hashing import group_equal, sequence_hashes, sort_with_order
 from plinth.llm.tasks import Batches, groups, map_batches
+from plinth.session import shuffle_partitions
 
-BLOCKS = "shard long, size int, planes array<binary>"
+BLOCKS = "shard int, size int, planes array<binary>"
 
 _NGRAMS_AT_ONCE = 1 << 20
 
@@ -75,10 +76,12 @@ class NgramCounter:
             for shard, parts in groups(batches, "shard"):
                 yield from finish(shard, *self._total(parts))
 
-        every_shard = blocks.sparkSession.range(1 << self.arrays.shard_bits, numPartitions=1)
+        spark, shards = blocks.sparkSession, 1 << self.arrays.shard_bits
+        # An empty block for each shard makes sure that all of them are finished.
+        every_shard = spark.range(shards, numPartitions=1).selectExpr("int(id)", "0", "array()")
         by_shard = (
-            blocks.union(every_shard.selectExpr("id", "0", "array()"))
-            .repartition("shard")
+            blocks.union(every_shard)
+            .repartitionById(min(shards, shuffle_partitions(spark)), "shard")
             .sortWithinPartitions("shard")
         )
         return map_batches(by_shard, run, BLOCKS)
