@@ -17,7 +17,7 @@ from plinth.llm.packing import pack_documents
 from plinth.llm.quality_classifier import drop_low_quality, fit_classifier
 from plinth.llm.queries import END_OF_DOCUMENT, TOKENIZER, quality_labels, read_table
 from plinth.llm.simhash import drop_near_duplicates
-from plinth.sources.scratch import materialize
+from plinth.sources.scratch import new_folder, temporary_tables, write_and_read
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    The result of each stage stays under the checkpoint folder; its intermediate tables do not.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with temporary_tables(spark):
+            docs = write_and_read(stage(spark, docs, sf_dir), new_folder(spark, name).path)
     return docs
