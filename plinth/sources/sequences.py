@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plinth.operators.ids import rising_ids
 from plinth.operators.joins import union_all
 from plinth.sources.exports import DELETED_ROWS, deleted_keys
-from plinth.sources.schemas import STORED_TABLES, Table
+from plinth.sources.schemas import ALLOCATION_TABLE, STORED_TABLES, Table
 from plinth.sources.warehouse import SHORTCUT, Tables, Transaction
 
 
@@ -17,7 +17,7 @@ def highest_id_in_use(tables: Tables, table: Table) -> int:
     """
     holders = [
         tables[other.name].select(table.key)
-        for other in STORED_TABLES
+        for other in (*STORED_TABLES, ALLOCATION_TABLE)
         if other.name in tables and table.key in other.schema.names
     ]
     if DELETED_ROWS in tables:
