@@ -23,7 +23,9 @@ _PASSAGE = r"(?s).{1,256}"
 _LEVEL = 5
 # Texts are compressed piece by piece, or a long one would soon serve as its own dictionary.
 _PIECE_BYTES = 2048
-_FRAME_OVERHEAD = 9
+# Zstandard stores a piece as it is unless that saves some bytes, and starts no match in its last
+# few, so all languages would tie on a short one. A tail that always compresses prevents both.
+_TAIL = bytes(64)
 
 
 def fit_dictionaries(
@@ -85,9 +87,8 @@ def _verdict(docs: DataFrame, dictionaries: Mapping[str, bytes], min_margin: flo
         texts = [text.encode() if regex.search(_LETTER, text) else b"" for text in lowered]
         sizes = [[] for _ in texts]
         for lang, content in dictionaries.items():
-            compressor = _compressor(content)
-            for text, found in zip(texts, sizes):
-                found.append((_compressed_size(compressor, text), lang))
+            for size, found in zip(_compressed_sizes(_compressor(content), texts), sizes):
+                found.append((size, lang))
         return (_choose(sorted(found), len(text), min_margin) for text, found in zip(texts, sizes))
 
     return map_texts(docs, identify, "struct<lang_pred: string, score: double, rejected: boolean>")
@@ -103,11 +104,16 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(_LEVEL, dictionary, write_content_size=False)
 
 
-def _compressed_size(compressor: zstandard.ZstdCompressor, text: bytes) -> int:
-    return sum(
-        len(compressor.compress(text[start : start + _PIECE_BYTES])) - _FRAME_OVERHEAD
-        for start in range(0, len(text), _PIECE_BYTES)
-    )
+def _compressed_sizes(compressor: zstandard.ZstdCompressor, texts: list[bytes]) -> Iterator[int]:
+    """How many bytes each text adds to frames that hold only two spaces and the tail."""
+
+    def framed(piece: bytes) -> int:
+        return len(compressor.compress(b" %b %b" % (piece, _TAIL)))
+
+    empty = framed(b"")
+    for text in texts:
+        pieces = (text[at : at + _PIECE_BYTES] for at in range(0, len(text), _PIECE_BYTES))
+        yield sum(max(framed(piece) - empty, 1) for piece in pieces)
 
 
 def _choose(sizes: list[tuple[int, str]], plain: int, min_margin: float) -> tuple[str, float, bool]:

@@ -1,5 +1,7 @@
 """Languages are told apart on held-out documents, and narrow margins are rejected."""
 
+from statistics import fmean
+
 import pytest
 
 from plinth.llm.language_id import drop_unidentified, fit_dictionaries, identify_languages
@@ -30,6 +32,13 @@ def test_whole_unseen_texts_get_their_language(spark, dictionaries):
     assert found == {n: (lang, False) for n, (lang, _) in enumerate(rows)}
 
 
+def test_three_words_are_enough_for_most_texts(spark, dictionaries):
+    rows = [(lang, prose(n, 3, LETTERS[lang])) for n in range(100, 200) for lang in LETTERS]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(rows)])
+    found = keyed(identify_languages(docs, dictionaries), "doc_id", "lang_pred", "rejected")
+    assert fmean(found[n] == (lang, False) for n, (lang, _) in enumerate(rows)) >= 0.95
+
+
 def test_letterless_texts_are_undetermined_and_ties_rejected(spark, dictionaries):
     rows = with_odd_rows([prose(99, 40), "12 + 3 🎉", "ωψχ"])
     docs = documents(spark, rows)
