@@ -76,9 +76,21 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 4, max_distance: int = 4
 ) -> DataFrame:
-    """One row of ``docs`` per component: that with its smallest id. Rows without an id go."""
+    """One row of ``docs`` per component: that with its smallest id. Rows without an id go.
+
+    Rows that share an id count as one document. That with the longest text stands for it, and ties
+    go by the hash of the whole row, so neither the order of rows nor a repeated task matters.
+    """
     firsts = near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-    return docs.join(firsts.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    others = F.col("doc").dropFields("text").cast("string")
+    precedence = F.struct(F.octet_length("doc.text"), F.xxhash64("doc.text", others))
+    return (
+        docs.select("doc_id", F.struct("*").alias("doc"))
+        .join(firsts.select("doc_id"), "doc_id", "left_semi")
+        .groupBy("doc_id")
+        .agg(F.max_by("doc", precedence).alias("doc"))
+        .select("doc.*")
+    )
 
 
 def _simhash(text: bytes, shingle_words: int) -> int:

@@ -77,5 +77,19 @@ def test_copies_and_odd_rows_get_their_fingerprint_and_component(spark):
     assert kept == dict.fromkeys(components.values(), "mine")
 
 
+def test_the_row_that_stands_for_an_id_does_not_depend_on_their_order(spark):
+    rows = [(1, None), (1, prose(1, 30)), (1, prose(2, 60)), (2, "a b", "xa"), (2, "a b", "xb")]
+
+    def kept(some):
+        docs = documents(spark, some, partitions=1).selectExpr("map('a', 1) AS `a.map`", "*")
+        found = drop_near_duplicates(docs)
+        assert found.dtypes == docs.dtypes
+        return {row.doc_id: row for row in found.collect()}
+
+    forwards = kept(rows)
+    assert forwards == kept(rows[::-1])
+    assert {key: row.text for key, row in forwards.items()} == {1: prose(2, 60), 2: "a b"}
+
+
 def test_no_documents_give_none(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
