@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from plinth.llm.expressions import constant, let, pair_hashes, texts_of, without_first
 from plinth.llm.licence_templates import TEMPLATES
 
+# The end of a sentence, but not that of "v. 2.0", or a mark between the items of a page footer.
+_SENTENCE_BREAK = r"[.!?]\s(?!\p{N})|[|·•]"
 # What differs between copies of one licence: who holds the copyright, and web addresses.
-_HOLDER = r"^\W*(?:copyright\s*(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4}).*?(?=all rights reserved|$)"
+_HOLDER = (
+    r"^\W*(?:copyright\s*(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})"
+    rf"(?:.*?(?=all rights reserved)|.*?(?={_SENTENCE_BREAK}|$))"
+)
 _ADDRESS = r"https?://\S+"
 _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+){0,3}"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
@@ -28,10 +33,11 @@ def scan_licences(
     ``templates`` are pairs of a licence and one of its wordings. Both sides are normalised: case,
     punctuation, the spelling of "license", copyright holders and web addresses do not count.
 
-    The passages of a text are its lines, its paragraphs and, for a long licence amid other text,
-    all lines together that consist mostly of the templates' bigrams. A passage matches the template
-    with the highest coefficient, if that is at least ``min_dice``. The main licence is the match
-    that shares most bigrams. Ties go to the higher coefficient, and then to the first name.
+    The passages of a text are its paragraphs, its lines, the sentences within a line and, for a
+    long licence amid other text, all lines together that consist mostly of the templates' bigrams.
+    A passage matches the template with the highest coefficient, if that is at least ``min_dice``.
+    The main licence is the match that shares most bigrams. Ties go to the higher coefficient, and
+    then to the first name.
 
     A text without a match, such as a null or empty one, has null, null and an empty list. Repeated
     rows and null ids are kept, and other columns are ignored.
@@ -44,15 +50,21 @@ def scan_licences(
     def familiar(bigrams: Column) -> Column:
         return F.filter(bigrams, lambda bigram: bigram.isin(literals))
 
+    def familiar_in(line: Column) -> Column:
+        bigrams = let(F.flatten(line), lambda words: pair_hashes(words, without_first(words)))
+        return F.size(familiar(bigrams))
+
     def legal(line: Column) -> Column:
-        bigrams = F.greatest(F.size(line) - 1, F.lit(1))
-        return 2 * F.size(familiar(pair_hashes(line, without_first(line)))) >= bigrams
+        return 2 * familiar_in(line) >= F.size(F.flatten(line)) - 1
 
     def passages(paragraphs: Column) -> Column:
-        lines = F.flatten(paragraphs)
-        blocks = F.array_append(paragraphs, F.filter(lines, legal))
-        several_lines = F.filter(blocks, lambda block: F.size(block) > 1)
-        return F.concat(lines, F.transform(several_lines, F.flatten))
+        def around(lines: Column) -> Column:
+            blocks = _divided(F.array_append(paragraphs, F.filter(lines, legal)))
+            whole = F.concat(lines, F.transform(blocks, F.flatten))
+            return F.concat(F.transform(whole, F.flatten), F.flatten(_divided(lines)))
+
+        # A line that shares no bigram with any template cannot match, and nor can its sentences.
+        return let(F.filter(F.flatten(paragraphs), lambda line: familiar_in(line) > 0), around)
 
     def best_match(passage: Column) -> Column:
         return let(
@@ -77,12 +89,15 @@ def scan_licences(
 
 
 def _paragraphs(text: Column) -> Column:
-    """The hashes of the normalised words, by paragraph and line."""
+    """The hashes of the normalised words, by paragraph, line and sentence."""
 
-    def normalise(line: Column) -> Column:
-        found = F.regexp_extract_all(F.regexp_replace(line, _HOLDER, ""), F.lit(_WORD), 0)
+    def hashes(sentence: Column) -> Column:
+        found = F.regexp_extract_all(sentence, F.lit(_WORD), 0)
         return F.transform(found, lambda word: F.xxhash64(word))
 
+    def normalise(line: Column) -> Column:
+        return F.transform(F.split(F.regexp_replace(line, _HOLDER, ""), _SENTENCE_BREAK), hashes)
+
     plain = F.regexp_replace(F.lower(text), _ADDRESS, "")
     plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
     return F.transform(
@@ -91,6 +106,11 @@ def _paragraphs(text: Column) -> Column:
     )
 
 
+def _divided(passages: Column) -> Column:
+    """The passages of more than one part. Each of the others is compared as that part."""
+    return F.filter(passages, lambda parts: F.size(parts) > 1)
+
+
 def _bigrams(words: Column) -> Column:
     return F.array_distinct(pair_hashes(words, without_first(words)))
 
@@ -99,7 +119,7 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     """The bigrams of each template, by the same expressions as those of the documents."""
     pairs = constant(list(templates), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    words = F.flatten(F.flatten(_paragraphs(F.col("pair")[1])))
+    words = F.flatten(F.flatten(F.flatten(_paragraphs(F.col("pair")[1]))))
     found = rows.select(F.col("pair")[0].alias("licence"), let(words, _bigrams).alias("bigrams"))
     return [row.asDict() for row in found.collect() if row.bigrams]
 

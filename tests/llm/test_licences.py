@@ -22,6 +22,24 @@ def test_every_template_is_found_however_it_is_set(spark):
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(scanned))
 
 
+def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
+    expected = {
+        "Thanks for reading. Released under the MIT License. See the file for details.": ["MIT"],
+        "Home | About us | Licensed under CC BY-NC 4.0 | Write to us today": ["CC-BY-NC-4.0"],
+        "Copyright 2020 Nobody Ltd. Licensed under the Apache 2.0 License.": ["Apache-2.0"],
+        "The code? Released under the GPLv3. The art? Licensed under CC0 1.0.": [
+            "CC0-1.0",
+            "GPL-3.0",
+        ],
+        "© 2020 Nobody Ltd. and its many friends, all rights reserved": [
+            "LicenseRef-All-Rights-Reserved"
+        ],
+        "It rained. The fish was released under the bridge. Nobody read the MIT License.": [],
+    }
+    found = scan_licences(documents(spark, list(enumerate(expected)))).collect()
+    assert [row.licences for row in sorted(found)] == list(expected.values())
+
+
 def test_pruning_loses_no_match(spark):
     dice = random.Random(4)
 
