@@ -63,11 +63,12 @@ def fit_classifier(
 
     ``labels`` has ``doc_id`` and ``label``. Rows without an id or a label of 0 or 1 are ignored,
     and an id with both labels counts as 0. At most ``max_examples`` labelled documents are used,
-    chosen by the hash of their id. Without examples all weights are 0.
+    chosen by the hash of their id. Rows that share an id are one example, with the text that sorts
+    last. Without examples all weights are 0.
     """
     known = (
         labels.where(F.col("label").isin(0, 1))
-        .join(docs.select("doc_id"), "doc_id", "left_semi")
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min(F.col("label").cast("int")).alias("label"))
     )
@@ -83,6 +84,8 @@ def fit_classifier(
     labelled = (
         utf8_of(docs)
         .join(F.broadcast(chosen), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.max("text").alias("text"))
         .select(F.xxhash64("doc_id", "text").alias("turn"), "label", "text")
     )
     schema = "turn long, label int, indices array<int>, values array<float>"

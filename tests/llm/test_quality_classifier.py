@@ -66,3 +66,13 @@ def test_without_examples_every_document_is_a_tie_and_stays(spark, docs):
     weights = fit_classifier(nothing, labelled(spark, 3), buckets=16, epochs=1)
     assert score_quality(docs, weights).first() == (0, 0.5, 1)
     assert score_quality(nothing, weights).isEmpty()
+
+
+def test_an_id_is_one_example_however_often_it_is_repeated(spark):
+    rows = [(n, prose(n, 30).upper() if n % 2 else prose(n, 30)) for n in range(20)]
+    labels = spark.createDataFrame([(n, 1 - n % 2) for n in range(20)], "doc_id long, label int")
+    once, repeated = (
+        fit_classifier(documents(spark, some), labels, buckets=1 << 10, epochs=1)
+        for some in (rows, [*rows, *[rows[3]] * 2000, (4, None)])
+    )
+    assert once.any() and once.tolist() == repeated.tolist()
