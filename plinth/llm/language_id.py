@@ -33,23 +33,24 @@ def fit_dictionaries(
 ) -> dict[str, bytes]:
     """The dictionary content for each ``lang`` of ``docs``, ignoring null and letterless rows.
 
-    Per language, up to ``max_passages`` documents are chosen by hash. They are cut into passages
-    of 256 characters, of which as many are chosen again. Only about that many documents are
-    shuffled, however dominant a language is. More than ``max_languages`` is an error.
+    Per language, up to ``max_passages`` distinct texts are chosen by hash, so copies count once.
+    They are cut into passages of 256 characters, of which as many are chosen again. Only about that
+    many texts are shuffled, however dominant a language is. Over ``max_languages`` is an error.
     """
 
     def choose(rows: DataFrame, draw: Column) -> DataFrame:
         turn = F.row_number().over(Window.partitionBy("lang").orderBy(draw))
         return rows.withColumn("turn", turn).where(F.col("turn") <= max_passages)
 
-    known = docs.select("doc_id", F.col("lang").cast("string"), text_or_empty().alias("text"))
+    known = docs.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     known = known.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    totals = dict(known.groupBy("lang").count().take(max_languages + 1))
+    draw = F.xxhash64("text")
+    totals = dict(known.groupBy("lang").agg(F.count_distinct(draw)).take(max_languages + 1))
     if len(totals) > max_languages:
         raise ValueError(f"The documents name more than {max_languages} languages")
 
-    draw, total = F.xxhash64("doc_id", "text"), constant(totals, "map<string, long>")[F.col("lang")]
-    passages = choose(known.where(likely_drawn(draw, max_passages, total)), draw).select(
+    total = constant(totals, "map<string, long>")[F.col("lang")]
+    passages = choose(known.where(likely_drawn(draw, max_passages, total)).distinct(), draw).select(
         "lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     )
     in_turn = F.sort_array(F.collect_list(F.struct("turn", "passage")))["passage"]

@@ -24,6 +24,13 @@ def test_dictionaries_are_bounded_and_need_letters(dictionaries):
     assert all(10_000 < len(content.decode()) <= 60 * 257 for content in dictionaries.values())
 
 
+def test_copies_do_not_crowd_other_texts_out_of_a_dictionary(spark):
+    rows = [(n, prose(n, 40), "xa") for n in range(300)]
+    copies = [(1000 + n, rows[0][1], "xa") for n in range(5000)] + [rows[1]] * 5000
+    alone = fit_dictionaries(documents(spark, rows), max_passages=30)
+    assert fit_dictionaries(documents(spark, rows + copies), max_passages=30) == alone
+
+
 def test_whole_unseen_texts_get_their_language(spark, dictionaries):
     rows = [(lang, prose(n, 30, LETTERS[lang])) for n in range(50, 70) for lang in LETTERS]
     rows.append(("xb", prose(1, 5000, LETTERS["xa"]) + prose(2, 60_000, LETTERS["xb"])))
