@@ -45,9 +45,9 @@ class HashArrays:
     shard_bits: int
     width: int
 
-    def spans(self, hashes: np.ndarray) -> list[tuple[int, slice]]:
-        """Each shard that the sorted ``hashes`` fall into, with its part of them."""
-        shards = hashes >> np.uint64(64 - self.shard_bits)
+    def spans(self, hashes: np.ndarray, bits: int | None = None) -> list[tuple[int, slice]]:
+        """Each shard, or value of the top ``bits``, of the sorted ``hashes``, with its part."""
+        shards = hashes >> np.uint64(64 - (bits or self.shard_bits))
         bounds = pairwise([*run_starts(shards), len(hashes)])
         return [(int(shards[start]), slice(start, stop)) for start, stop in bounds]
 

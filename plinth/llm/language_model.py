@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from plinth.llm.expressions import utf8_of
 from plinth.llm.hash_arrays import HashArrays
 from plinth.llm.hashing import word_hashes
-from plinth.llm.ngram_counts import BLOCKS, NgramCounter
+from plinth.llm.ngram_counts import NgramCounter
 from plinth.llm.tasks import Batches, map_batches, slices
 from plinth.sources import files
 from plinth.sources.scratch import new_folder
@@ -73,8 +73,9 @@ def train_language_model(
     """Count all texts of ``docs`` into the new ``folder``, by default under the checkpoint folder.
 
     A task works on ``text_per_shard`` bytes of text, or on the n-grams of as much, at a time, and
-    needs about 60 times that in memory. Each such slice visits every shard, so raise it with the
-    square root of the corpus: 4 MB suit 1 GB of text, and 128 MB suit 1 TB.
+    needs about 60 times that in memory. Counts take one more shuffle for each thousandfold of the
+    shards. Each slice is looked up in every shard, so keep those to some thousands: 4 MB suit 30 GB
+    of text, and 128 MB suit 1 TB.
 
     An order with too few n-grams to estimate its discounts gets 0.5, 1 and 1.5. A model of no
     documents gives every text the probability 1.
@@ -135,10 +136,10 @@ def _padded(ids: np.ndarray, lengths: np.ndarray, order: int) -> tuple[np.ndarra
 def _count_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
     counter = model.vocabulary
 
-    def count(batches: Batches) -> Iterator[tuple]:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         tallies = (np.unique_counts(tokens) for _, tokens, _ in _tokenised(batches, model))
         while several := list(islice(tallies, _SLICES_PER_WORD_COUNT)):
-            yield from counter.blocks(np.hstack(several))
+            yield np.hstack(several)
 
     def number(shard: int, hashes: np.ndarray, tally: np.ndarray) -> tuple:
         # Frequent words get small ids, which is what makes blocks of n-grams compress well.
@@ -147,20 +148,20 @@ def _count_vocabulary(texts: DataFrame, model: LanguageModel) -> DataFrame:
         counter.arrays.write(shard, hashes, np.vstack([tally[1], ids]))
         return ()
 
-    return counter.reduce(map_batches(texts, count, BLOCKS), number)
+    return counter.reduce(counter.route(texts, count), number)
 
 
 def _count_ngrams(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Count the highest order in the texts, and each lower one in the n-grams above it."""
 
-    def count(batches: Batches) -> Iterator[tuple]:
+    def count(batches: Batches) -> Iterator[np.ndarray]:
         for _, tokens, lengths in _tokenised(batches, model):
             _, ids = model.vocabulary.lookup([tokens])
             stream, places = _padded(ids, lengths, model.order)
             words = [stream[places - back] for back in reversed(range(model.order))]
-            yield from model.ngrams(model.order).blocks(np.vstack([*words, np.ones_like(ids)]))
+            yield np.vstack([*words, np.ones_like(ids)])
 
-    blocks = map_batches(texts, count, BLOCKS)
+    blocks = model.ngrams(model.order).route(texts, count)
     for n in range(model.order, 0, -1):
         blocks = _store_order(blocks, model, n)
     return blocks

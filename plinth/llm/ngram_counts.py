@@ -6,10 +6,12 @@ summed before the shuffle, so a frequent n-gram weighs no more than a rare one.
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plinth.llm.hash_arrays import HashArrays
 from plinth.llm.hashing import group_equal, sequence_hashes, sort_with_order
@@ -19,6 +21,8 @@ from plinth.session import shuffle_partitions
 BLOCKS = "shard int, size int, planes array<binary>"
 
 _NGRAMS_AT_ONCE = 1 << 20
+# Cutting a tally into more blocks than this many bits can name costs more than another shuffle.
+_BITS_PER_HOP = 10
 
 
 @dataclass(frozen=True)
@@ -56,17 +60,38 @@ class NgramCounter:
                 np.add.reduceat(counts.take(order), starts, out=totals)
         return hashes, sums
 
-    def blocks(self, tally: np.ndarray) -> Iterator[tuple]:
-        """The columns of ``BLOCKS`` that carry the sums of ``tally`` to their shards."""
+    def blocks(self, tally: np.ndarray, bits: int | None = None) -> Iterator[tuple]:
+        """The columns of ``BLOCKS`` that carry the sums of ``tally`` to their shards.
+
+        With ``bits``, a block is addressed by only that many leading bits of its shards.
+        """
         hashes, sums = self.summed(tally)
         compress = zstandard.ZstdCompressor(level=1).compress
         rows = [
             (shard, span.stop - span.start, _to_planes(sums[:, span], compress))
-            for shard, span in self.arrays.spans(hashes)
+            for shard, span in self.arrays.spans(hashes, bits)
         ]
         if rows:
             yield tuple(zip(*rows))
 
+    def route(self, rows: DataFrame, count: Callable[[Batches], Iterable[np.ndarray]]) -> DataFrame:
+        """The blocks of the tallies that ``count`` makes of each partition of ``rows``.
+
+        Both the tallies and the shards grow in number with the corpus, so a block from each to each
+        would be quadratic. Each hop therefore settles only some more bits of an n-gram's shard.
+        """
+        hops = -(-self.arrays.shard_bits // _BITS_PER_HOP)
+        settled = [self.arrays.shard_bits * hop // hops for hop in range(1, hops + 1)]
+
+        def send(batches: Batches) -> Iterator[tuple]:
+            for tally in count(batches):
+                yield from self.blocks(tally, settled[0])
+
+        blocks = map_batches(rows, send, BLOCKS)
+        for before, after in pairwise(settled):
+            blocks = self._relay(blocks, before, after)
+        return blocks
+
     def reduce(
         self, blocks: DataFrame, finish: Callable[[int, np.ndarray, np.ndarray], Iterable[tuple]]
     ) -> DataFrame:
@@ -86,15 +111,41 @@ class NgramCounter:
         )
         return map_batches(by_shard, run, BLOCKS)
 
-    def _total(self, parts: Batches) -> tuple[np.ndarray, np.ndarray]:
+    def _relay(self, blocks: DataFrame, before: int, after: int) -> DataFrame:
+        """Gather the blocks that are addressed by ``before`` bits, and cut them by ``after``."""
+
+        def recut(batches: Batches) -> Iterator[tuple]:
+            for _, parts in groups(batches, "shard"):
+                tallies, added = [], 0
+                for tally in self._tallies(parts):
+                    if added >= _NGRAMS_AT_ONCE:
+                        yield from self.blocks(np.hstack(tallies), after)
+                        tallies, added = [], 0
+                    tallies.append(tally)
+                    added += tally.shape[1]
+                yield from self.blocks(np.hstack(tallies), after)
+
+        # An address is spread over several lanes. The sender picks the lane, not the content, so a
+        # task that is run again adds the same counts to each even if it cuts its blocks otherwise.
+        tasks = shuffle_partitions(blocks.sparkSession)
+        lanes = max(tasks >> before, 1)
+        lane = F.col("shard") * lanes + F.spark_partition_id() % lanes
+        by_lane = blocks.withColumn("lane", lane).repartitionById(tasks, "lane")
+        return map_batches(by_lane.sortWithinPartitions("shard"), recut, BLOCKS)
+
+    def _tallies(self, parts: Batches) -> Iterator[np.ndarray]:
         decompress = zstandard.ZstdDecompressor().decompress
-        tallies, added = [], 0
         for part in parts:
             for size, planes in zip(part["size"].to_pylist(), part["planes"].to_pylist()):
-                tallies.append(_from_planes(planes, self.n + self.width, size, decompress))
-                added += size
-                if added >= _NGRAMS_AT_ONCE:
-                    tallies, added = [self.summed(np.hstack(tallies))[1]], 0
+                yield _from_planes(planes, self.n + self.width, size, decompress)
+
+    def _total(self, parts: Batches) -> tuple[np.ndarray, np.ndarray]:
+        tallies, added = [], 0
+        for tally in self._tallies(parts):
+            tallies.append(tally)
+            added += tally.shape[1]
+            if added >= _NGRAMS_AT_ONCE:
+                tallies, added = [self.summed(np.hstack(tallies))[1]], 0
         return self.summed(np.hstack(tallies))
 
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
-from plinth.llm import hash_arrays
+from plinth.llm import hash_arrays, ngram_counts
 from plinth.llm.hashing import sort_with_order, word_hashes
 from plinth.llm.language_model import LanguageModel, score_texts, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, prose, split_words, with_odd_rows
@@ -83,6 +83,26 @@ def test_scores_equal_the_textbooks(spark, tmp_path, order):
         train_language_model(documents(spark, training), order, folder)
 
 
+def test_counts_relayed_in_several_hops_give_the_same_model(spark, tmp_path, monkeypatch):
+    docs = documents(spark, with_odd_rows(prose(n, 10 * n, vocabulary=900) for n in range(30)))
+
+    def stored(name: str) -> dict:
+        folder = tmp_path / name
+        assert train_language_model(docs, 2, str(folder), text_per_shard=1500).shard_bits == 5
+        return {path.relative_to(folder): path.read_bytes() for path in folder.glob("*/shard-*")}
+
+    direct = stored("direct")
+    monkeypatch.setattr(ngram_counts, "_BITS_PER_HOP", 2)
+    assert len(direct) == 3 * 2**5 and stored("relayed") == direct
+
+
+def test_blocks_do_not_multiply_with_tallies_times_shards(spark):
+    counter = ngram_counts.NgramCounter(hash_arrays.HashArrays("unused", 12, 1), 1, 1)
+    every_shard = np.vstack([np.arange(2**12), np.ones(2**12, np.int64)])
+    blocks = counter.route(spark.range(2, numPartitions=2), lambda _: [every_shard] * 50)
+    assert blocks.selectExpr("count(*)", "count(DISTINCT shard)").first() == (2**12, 2**12)
+
+
 def test_a_model_of_nothing_is_certain_of_everything(spark):
     model = train_language_model(documents(spark, []))
     assert score_texts(documents(spark, [(1, "a b")]), model).collect() == [(1, 3, 0, 0, 0, 1)]
