@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from plinth.llm.expressions import WORD, constant, let, pair_hashes, texts_of, without_first, words
 
 SYMBOL = r"[#*$%&|<>]"
-MAX_BROADCAST_IDS = 2_000_000
+# Trusted ids are packed into bitmaps of 64 neighbours. More than this many are shuffled instead.
+MAX_BROADCAST_BITMAPS = 2_000_000
 
 
 def fit_log_ratios(
@@ -27,21 +28,17 @@ def fit_log_ratios(
     leave a task. The raw counts are scaled to the target's total before ``smoothing`` is added to
     both, so a bucket with little evidence weighs about 0. Without trusted words all weights are 0.
     """
-    ids = trusted.select(F.col("doc_id").cast("long"), F.lit(True).alias("trusted")).distinct()
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
     followers = without_first(F.col("word")).alias("follower")
     unigram = F.xxhash64("word")
     bigram = F.when(F.col("follower").isNotNull(), F.xxhash64(unigram, F.xxhash64("follower")))
     counts = (
-        texts_of(docs)
-        .join(ids, "doc_id", "left")
+        _mark_trusted(texts_of(docs), trusted)
         .select("trusted", words(F.col("text")).alias("word"))
         .select("trusted", F.inline(F.arrays_zip("word", followers)))
         .select("trusted", F.explode(F.array(unigram, bigram)).alias("ngram"))
         .dropna(subset="ngram")
         .groupBy(F.pmod("ngram", F.lit(buckets)).alias("bucket"))
-        .agg(F.count("trusted").alias("target"), F.count("*").alias("raw"))
+        .agg(F.count_if("trusted").alias("target"), F.count("*").alias("raw"))
         .collect()
     )
     scale = sum(row.target for row in counts) / max(sum(row.raw for row in counts), 1)
@@ -108,6 +105,20 @@ def judge_quality(
     )
 
 
+def _mark_trusted(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    doc_id = F.col("doc_id").cast("long")
+    block = F.shiftright(doc_id, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), doc_id.bitwiseAND(63).cast("int"))
+    bitmaps = trusted.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bitmap"))
+    if bitmaps.count() <= MAX_BROADCAST_BITMAPS:
+        bitmaps = F.broadcast(bitmaps)
+    return (
+        texts.withColumn("block", block)
+        .join(bitmaps, "block", "left")
+        .select("text", (F.col("bitmap").bitwiseAND(bit) != 0).alias("trusted"))
+    )
+
+
 def _total_weight(ngrams: Column, weights: Sequence[float]) -> Column:
     table, buckets = constant(list(weights), "array<double>"), F.lit(len(weights))
     return F.aggregate(ngrams, F.lit(0.0), lambda total, one: total + table[F.pmod(one, buckets)])

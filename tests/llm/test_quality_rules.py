@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from plinth.llm import quality_rules
 from plinth.llm.quality_rules import fit_log_ratios, judge_quality
 from tests.builders import keyed
 from tests.llm.corpus import documents, in_any_order, plan_of, prose, split_words, with_odd_rows
@@ -53,6 +54,19 @@ def test_the_ratio_is_the_mean_over_unigrams_and_bigrams(spark):
     assert found == pytest.approx(expected | {3: 0}, abs=1e-5)
 
 
+def test_any_ids_are_trusted_exactly_whether_broadcast_or_not(spark, monkeypatch):
+    def weights(ids: list[int]) -> list[float]:
+        rows = [(doc_id, f"word{n}") for n, doc_id in enumerate(ids)]
+        return fit_log_ratios(documents(spark, rows), documents(spark, rows[::2]), 997)
+
+    awkward = [-(2**63), -65, -64, -2, -1, 0, 1, 33, 63, 64, 127, 2**63 - 2, 2**63 - 1]
+    expected = weights([1000 * n for n in range(len(awkward))])
+    assert sum(weight > 0 for weight in expected) == len(awkward[::2])
+    assert weights(awkward) == expected
+    monkeypatch.setattr(quality_rules, "MAX_BROADCAST_BITMAPS", 0)
+    assert weights(awkward) == expected
+
+
 def test_junk_that_passes_the_base_rules_is_rejected(spark):
     rows = [(n, prose(n, 150).upper() if n % 7 == 0 else prose(n, 150)) for n in range(140)]
     docs = documents(spark, rows)
