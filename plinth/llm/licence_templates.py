@@ -139,3 +139,10 @@ TEMPLATES = (
         for notice in NOTICES
     ),
 )
+
+# What a notice says before it tells one licence from another.
+STOCK_PHRASES = tuple(
+    notice.format(family)
+    for family in ("the BSD", "CC", "a Creative Commons", "the GNU")
+    for notice in NOTICES
+)

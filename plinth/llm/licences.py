@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.llm.expressions import constant, let, pair_hashes, texts_of, without_first
-from plinth.llm.licence_templates import TEMPLATES
+from plinth.llm.licence_templates import STOCK_PHRASES, TEMPLATES
 
 # The end of a sentence, but not that of "v. 2.0", or a mark between the items of a page footer.
 _SENTENCE_BREAK = r"[.!?]\s(?!\p{N})|[|·•]"
@@ -26,18 +26,24 @@ _ROUNDING_ERROR = 1e-9
 
 
 def scan_licences(
-    docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
+    docs: DataFrame,
+    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    min_dice: float = 0.8,
+    stock_phrases: Sequence[str] = STOCK_PHRASES,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the main ``licence``, its ``dice``, and all ``licences``.
 
     ``templates`` are pairs of a licence and one of its wordings. Both sides are normalised: case,
     punctuation, the spelling of "license", copyright holders and web addresses do not count.
 
-    The passages of a text are its paragraphs, its lines, the sentences within a line and, for a
-    long licence amid other text, all lines together that consist mostly of the templates' bigrams.
-    A passage matches the template with the highest coefficient, if that is at least ``min_dice``.
-    The main licence is the match that shares most bigrams. Ties go to the higher coefficient, and
-    then to the first name.
+    The passages of a text are its paragraphs, its lines, its sentences, whether within a line or
+    wrapped over several, and, for a long licence amid other text, all lines together that consist
+    mostly of the templates' bigrams. A passage matches the template with the highest coefficient,
+    if that is at least ``min_dice``. The main licence is the match that shares most bigrams. Ties
+    go to the higher coefficient, and then to the first name.
+
+    Two kinds of match name no licence and do not count: one that rests on ``stock_phrases`` alone,
+    and an inexact one whose shared bigrams all belong to larger matches, being a scrap of those.
 
     A text without a match, such as a null or empty one, has null, null and an empty list. Repeated
     rows and null ids are kept, and other columns are ignored.
@@ -46,6 +52,8 @@ def scan_licences(
     table = constant(prepared, "array<struct<licence: string, bigrams: array<long>>>")
     known = {bigram for template in prepared for bigram in template["bigrams"]}
     literals = [F.lit(bigram) for bigram in sorted(known)]
+    phrases = _prepare(docs.sparkSession, [("", phrase) for phrase in stock_phrases])
+    stock = constant(sorted({one for row in phrases for one in row["bigrams"]}), "array<long>")
 
     def familiar(bigrams: Column) -> Column:
         return F.filter(bigrams, lambda bigram: bigram.isin(literals))
@@ -64,13 +72,16 @@ def scan_licences(
             return F.concat(F.transform(whole, F.flatten), F.flatten(_divided(lines)))
 
         # A line that shares no bigram with any template cannot match, and nor can its sentences.
-        return let(F.filter(F.flatten(paragraphs), lambda line: familiar_in(line) > 0), around)
+        lines = F.filter(F.flatten(paragraphs), lambda line: familiar_in(line) > 0)
+        wrapped = F.flatten(F.transform(_divided(paragraphs), _wrapped_sentences))
+        return F.concat(let(lines, around), wrapped)
 
     def best_match(passage: Column) -> Column:
         return let(
             _bigrams(passage),
             lambda own: let(
-                familiar(own), lambda shared: _best_template(table, shared, F.size(own), min_dice)
+                familiar(own),
+                lambda shared: _best_template(table, stock, shared, F.size(own), min_dice),
             ),
         )
 
@@ -84,19 +95,23 @@ def scan_licences(
         "doc_id",
         main["licence"].alias("licence"),
         (-main["minus_dice"]).alias("dice"),
-        F.sort_array(F.array_distinct("matches.licence")).alias("licences"),
+        _named_licences(F.col("matches")).alias("licences"),
     )
 
 
 def _paragraphs(text: Column) -> Column:
-    """The hashes of the normalised words, by paragraph, line and sentence."""
+    """The hashes of the normalised words, by paragraph, line and sentence.
+
+    The last part of a line is the one that goes on in the next line. It is empty after a full stop.
+    """
 
     def hashes(sentence: Column) -> Column:
         found = F.regexp_extract_all(sentence, F.lit(_WORD), 0)
         return F.transform(found, lambda word: F.xxhash64(word))
 
     def normalise(line: Column) -> Column:
-        return F.transform(F.split(F.regexp_replace(line, _HOLDER, ""), _SENTENCE_BREAK), hashes)
+        spaced = F.concat(F.regexp_replace(line, _HOLDER, ""), F.lit(" "))
+        return F.transform(F.split(spaced, _SENTENCE_BREAK), hashes)
 
     plain = F.regexp_replace(F.lower(text), _ADDRESS, "")
     plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
@@ -108,7 +123,29 @@ def _paragraphs(text: Column) -> Column:
 
 def _divided(passages: Column) -> Column:
     """The passages of more than one part. Each of the others is compared as that part."""
-    return F.filter(passages, lambda parts: F.size(parts) > 1)
+    return F.filter(passages, lambda parts: F.size(F.filter(parts, _is_filled)) > 1)
+
+
+def _is_filled(part: Column) -> Column:
+    return F.size(part) > 0
+
+
+def _wrapped_sentences(paragraph: Column) -> Column:
+    """The words of each sentence that runs over more than one line of ``paragraph``."""
+    opens = F.flatten(F.transform(paragraph, lambda line: F.transform(line, lambda _, at: at > 0)))
+    marks = F.transform(
+        F.array_append(opens, True), lambda is_new, at: F.when(is_new | (at == 0), at + 1)
+    )
+
+    def between(parts: Column, bounds: Column) -> Column:
+        starts, stops = F.slice(bounds, 1, F.size(bounds) - 1), without_first(bounds)
+        return F.zip_with(starts, stops, lambda start, stop: F.slice(parts, start, stop - start))
+
+    sentences = let(
+        F.flatten(paragraph),
+        lambda parts: let(F.array_compact(marks), lambda bounds: between(parts, bounds)),
+    )
+    return F.transform(_divided(sentences), F.flatten)
 
 
 def _bigrams(words: Column) -> Column:
@@ -124,7 +161,26 @@ def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[
     return [row.asDict() for row in found.collect() if row.bigrams]
 
 
-def _best_template(templates: Column, familiar: Column, size: Column, min_dice: float) -> Column:
+def _named_licences(matches: Column) -> Column:
+    """The sorted licences of ``matches``, which come largest first, without those of scraps."""
+
+    def add(found: Column, match: Column) -> Column:
+        new = F.array_except(match["shared"], found["bigrams"])
+        grown = F.struct(
+            F.array_union(found["licences"], F.array(match["licence"])).alias("licences"),
+            F.concat(found["bigrams"], new).alias("bigrams"),
+        )
+        return F.when(_is_filled(new) | (match["minus_dice"] == -1), grown).otherwise(found)
+
+    nothing = constant(
+        {"licences": [], "bigrams": []}, "struct<licences: array<string>, bigrams: array<long>>"
+    )
+    return F.sort_array(F.aggregate(matches, nothing, add)["licences"])
+
+
+def _best_template(
+    templates: Column, stock: Column, familiar: Column, size: Column, min_dice: float
+) -> Column:
     """The match, if any, of a passage with ``size`` bigrams, ``familiar`` ones among them."""
 
     def dice(shared: Column, template: Column) -> Column:
@@ -136,16 +192,21 @@ def _best_template(templates: Column, familiar: Column, size: Column, min_dice:
 
     def compare(template: Column) -> Column:
         return let(
-            F.size(F.array_intersect(familiar, template["bigrams"])),
+            F.array_intersect(familiar, template["bigrams"]),
             lambda shared: F.struct(
-                (-dice(shared, template)).alias("minus_dice"),
+                (-dice(F.size(shared), template)).alias("minus_dice"),
                 template["licence"].alias("licence"),
-                (-shared).alias("minus_shared"),
+                (-F.size(shared)).alias("minus_shared"),
+                shared.alias("shared"),
             ),
         )
 
+    def convincing(match: Column) -> Column:
+        telling = F.array_except(match["shared"], stock)
+        return (-match["minus_dice"] >= min_dice) & _is_filled(telling)
+
     def largest_first(match: Column) -> Column:
-        names = "minus_shared", "minus_dice", "licence"
+        names = "minus_shared", "minus_dice", "licence", "shared"
         return F.struct(*(match[name].alias(name) for name in names))
 
     # Even a template of just the familiar bigrams is out of reach for most passages.
@@ -153,5 +214,4 @@ def _best_template(templates: Column, familiar: Column, size: Column, min_dice:
     candidates = F.when(hopeful & (size > 0), F.filter(templates, within_reach))
     compared = F.transform(candidates.otherwise(F.array()), compare)
     best = F.slice(F.sort_array(compared), 1, 1)
-    good = F.filter(best, lambda match: -match["minus_dice"] >= min_dice)
-    return F.transform(good, largest_first)
+    return F.transform(F.filter(best, convincing), largest_first)

@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 from itertools import pairwise
 
 from plinth.llm.licence_templates import TEMPLATES, TEXTS
@@ -40,6 +41,28 @@ def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
     assert [row.licences for row in sorted(found)] == list(expected.values())
 
 
+def test_a_notice_is_found_wherever_its_paragraph_is_wrapped(spark):
+    notices = {
+        "Released under the MIT License.": ["MIT"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "The fish was released under the bridge. MIT License plates are not for sale.": [],
+    }
+    before, after = (" ".join(prose(seed, 25).split()) for seed in (1, 2))
+    cases = [
+        (textwrap.fill(f"{before}. {notice} {after}.", width), licences)
+        for notice, licences in notices.items()
+        for width in range(12, 100, 3)
+    ]
+    found = scan_licences(documents(spark, [(n, text) for n, (text, _) in enumerate(cases)]))
+    assert [row.licences for row in sorted(found.collect())] == [licences for _, licences in cases]
+
+
+def test_a_notice_of_an_unknown_licence_is_not_given_a_known_name(spark):
+    texts = ["Released under the", "This work is licensed under the Beerware."]
+    found = scan_licences(documents(spark, list(enumerate(texts)))).collect()
+    assert sorted(found) == [(0, None, None, []), (1, None, None, [])]
+
+
 def test_pruning_loses_no_match(spark):
     dice = random.Random(4)
 
