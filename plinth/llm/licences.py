@@ -4,7 +4,10 @@ The templates are part of the plan, so a scan has no join and no shuffle, and ru
 executors.
 """
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ _SENTENCE_BREAK = r"[.!?]\s(?!\p{N})|[|·•]"
 # What differs between copies of one licence: who holds the copyright, and web addresses.
 _HOLDER = (
     r"^\W*(?:copyright\s*(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})"
-    rf"(?:.*?(?=all rights reserved)|.*?(?={_SENTENCE_BREAK}|$))"
+    rf"(?:.*?(?<![a-z])(?=all rights reserved)|.*?(?={_SENTENCE_BREAK}|$))"
 )
 _ADDRESS = r"https?://\S+"
 _WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+){0,3}"
@@ -85,10 +88,14 @@ def scan_licences(
             ),
         )
 
-    matches = F.transform(let(_paragraphs(F.col("text")), passages), best_match)
+    text, anchors = F.col("text"), _anchor_words((row["words"] for row in prepared), min_dice)
+    matches = F.when(
+        _folded(text).rlike(_any_of(anchors)),
+        F.flatten(F.transform(let(_paragraphs(text), passages), best_match)),
+    ).otherwise(F.array())
     # A generator is a barrier: filters on the result cannot make Spark scan a text twice.
     scanned = texts_of(docs).select(
-        "doc_id", F.explode(F.array(F.sort_array(F.flatten(matches)))).alias("matches")
+        "doc_id", F.explode(F.array(F.sort_array(matches))).alias("matches")
     )
     main = F.get("matches", 0)
     return scanned.select(
@@ -99,22 +106,49 @@ def scan_licences(
     )
 
 
-def _paragraphs(text: Column) -> Column:
-    """The hashes of the normalised words, by paragraph, line and sentence.
+def _anchor_words(wordings: Iterable[list[str]], min_dice: float) -> set[str]:
+    """Words of which a text needs one to match. Long ones are preferred, since they are rare.
+
+    A match shares at least ``min_dice / (2 - min_dice)`` of a template's bigrams, and in each
+    template fewer than that hold no anchor.
+    """
+    anchors = set()
+    for words in wordings:
+        bigrams = set(pairwise(words))
+        needed = max(len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING_ERROR, 1)
+        while len(free := list(filter(anchors.isdisjoint, bigrams))) >= needed:
+            anchors.add(max(chain(*free), key=lambda word: (len(word), word)))
+    return anchors
+
+
+def _any_of(words: set[str]) -> str:
+    """A pattern that tries, where a word starts, only those of ``words`` with its first letter."""
+    branches = (
+        f"{initial}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
+        for initial, alike in groupby(sorted(words), itemgetter(0))
+    )
+    return f"(?<![a-z])(?:{'|'.join(branches)})"
+
+
+def _folded(text: Column) -> Column:
+    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
+
+
+def _paragraphs(text: Column, code: Callable[[Column], Column] = F.xxhash64) -> Column:
+    """The ``code`` of each normalised word, by paragraph, line and sentence.
 
     The last part of a line is the one that goes on in the next line. It is empty after a full stop.
     """
 
-    def hashes(sentence: Column) -> Column:
+    def codes(sentence: Column) -> Column:
         found = F.regexp_extract_all(sentence, F.lit(_WORD), 0)
-        return F.transform(found, lambda word: F.xxhash64(word))
+        return F.transform(found, lambda word: code(word))
 
     def normalise(line: Column) -> Column:
         spaced = F.concat(F.regexp_replace(line, _HOLDER, ""), F.lit(" "))
-        return F.transform(F.split(spaced, _SENTENCE_BREAK), hashes)
+        return F.transform(F.split(spaced, _SENTENCE_BREAK), codes)
 
-    plain = F.regexp_replace(F.lower(text), _ADDRESS, "")
-    plain = F.replace(plain, F.lit("licenc"), F.lit("licens"))
+    plain = F.regexp_replace(_folded(text), _ADDRESS, "")
     return F.transform(
         F.split(plain, _PARAGRAPH_BREAK),
         lambda paragraph: F.transform(F.split(paragraph, "\n"), normalise),
@@ -153,11 +187,15 @@ def _bigrams(words: Column) -> Column:
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The bigrams of each template, by the same expressions as those of the documents."""
+    """The words and bigrams of each template, by the same expressions as those of the documents."""
     pairs = constant(list(templates), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    words = F.flatten(F.flatten(F.flatten(_paragraphs(F.col("pair")[1]))))
-    found = rows.select(F.col("pair")[0].alias("licence"), let(words, _bigrams).alias("bigrams"))
+    licence, wording = F.col("pair")[0], F.col("pair")[1]
+    words, hashes = (
+        F.flatten(F.flatten(F.flatten(_paragraphs(wording, code))))
+        for code in (lambda word: word, F.xxhash64)
+    )
+    found = rows.select(licence, words, let(hashes, _bigrams)).toDF("licence", "words", "bigrams")
     return [row.asDict() for row in found.collect() if row.bigrams]
 
 

@@ -84,6 +84,14 @@ def test_pruning_loses_no_match(spark):
     assert {None, 0.8, 1} <= {score for _, score in found.values()}
 
 
+def test_every_stretch_of_a_template_that_is_long_enough_is_found(spark):
+    words = ["x" * size for size in (9, 8, 7, 1, 2, 3)] + ["école", "2.0", "a", "bb"]
+    stretches = [words[start:stop] for start in range(10) for stop in range(start + 1, 11)]
+    docs = documents(spark, [(n, " ".join(some).upper()) for n, some in enumerate(stretches)])
+    found = keyed(scan_licences(docs, [("T", " ".join(words))]), "doc_id", "licence")
+    assert found == {n: "T" if len(some) >= 7 else None for n, some in enumerate(stretches)}
+
+
 def test_several_licences_odd_rows_and_no_rows(spark):
     mixed = f"{prose(1, 60_000)}\nCopyright 2020 Nobody. All rights reserved.\n{TEXTS['ISC']}"
     rows = with_odd_rows([mixed, "We talked about the MIT License and other things all night."])
