@@ -40,10 +40,17 @@ def scan_licences(
     punctuation, the spelling of "license", copyright holders and web addresses do not count.
 
     The passages of a text are its paragraphs, its lines, its sentences, whether within a line or
-    wrapped over several, and, for a long licence amid other text, all lines together that consist
-    mostly of the templates' bigrams. A passage matches the template with the highest coefficient,
-    if that is at least ``min_dice``. The main licence is the match that shares most bigrams. Ties
-    go to the higher coefficient, and then to the first name.
+    wrapped over several, the consecutive lines that a one-sentence template could fill, and, for a
+    licence that other text interrupts, all lines together that consist mostly of the templates'
+    bigrams. A passage matches the template with the highest coefficient, if that is at least
+    ``min_dice``.
+
+    A template of several sentences is also compared with every run of consecutive words of up to
+    ``(2 - min_dice) / min_dice`` times its length, so neither the layout nor the text around it
+    matters. A run that lies mostly within a better one does not count.
+
+    The main licence is the match that shares most bigrams. Ties go to the higher coefficient, and
+    then to the first name.
 
     Two kinds of match name no licence and do not count: one that rests on ``stock_phrases`` alone,
     and an inexact one whose shared bigrams all belong to larger matches, being a scrap of those.
@@ -57,9 +64,17 @@ def scan_licences(
     literals = [F.lit(bigram) for bigram in sorted(known)]
     phrases = _prepare(docs.sparkSession, [("", phrase) for phrase in stock_phrases])
     stock = constant(sorted({one for row in phrases for one in row["bigrams"]}), "array<long>")
+    longest_notice = max((_reach(row, min_dice) for row in prepared if not row["long"]), default=0)
+    long_templates = constant(
+        [row | {"reach": _reach(row, min_dice)} for row in prepared if row["long"]],
+        "array<struct<licence: string, bigrams: array<long>, reach: int>>",
+    )
+
+    def is_familiar(bigram: Column) -> Column:
+        return bigram.isin(literals)
 
     def familiar(bigrams: Column) -> Column:
-        return F.filter(bigrams, lambda bigram: bigram.isin(literals))
+        return F.filter(bigrams, is_familiar)
 
     def familiar_in(line: Column) -> Column:
         bigrams = let(F.flatten(line), lambda words: pair_hashes(words, without_first(words)))
@@ -77,7 +92,9 @@ def scan_licences(
         # A line that shares no bigram with any template cannot match, and nor can its sentences.
         lines = F.filter(F.flatten(paragraphs), lambda line: familiar_in(line) > 0)
         wrapped = F.flatten(F.transform(_divided(paragraphs), _wrapped_sentences))
-        return F.concat(let(lines, around), wrapped)
+        parts = F.filter(F.flatten(F.flatten(paragraphs)), _is_filled)
+        joined = let(parts, lambda own: _joined_parts(own, is_familiar, longest_notice))
+        return F.concat(let(lines, around), wrapped, joined)
 
     def best_match(passage: Column) -> Column:
         return let(
@@ -88,10 +105,23 @@ def scan_licences(
             ),
         )
 
+    def run_matches(words: Column) -> Column:
+        runs = let(
+            pair_hashes(words, without_first(words)),
+            lambda bigrams: _matching_runs(long_templates, bigrams, is_familiar, min_dice),
+        )
+        telling = F.filter(runs, lambda run: _is_filled(F.array_except(run["shared"], stock)))
+        return F.transform(let(F.sort_array(telling), _best_runs), _largest_first)
+
+    def matches_in(paragraphs: Column) -> Column:
+        # Without a full stop, a holder's name cannot be told from a licence that follows it.
+        readings = F.array_distinct(F.array(_in_order(paragraphs), _codes(_plain(text))))
+        by_passage = F.transform(passages(paragraphs), best_match)
+        return F.flatten(F.concat(by_passage, F.transform(readings, run_matches)))
+
     text, anchors = F.col("text"), _anchor_words((row["words"] for row in prepared), min_dice)
     matches = F.when(
-        _folded(text).rlike(_any_of(anchors)),
-        F.flatten(F.transform(let(_paragraphs(text), passages), best_match)),
+        _folded(text).rlike(_any_of(anchors)), let(_paragraphs(text), matches_in)
     ).otherwise(F.array())
     # A generator is a barrier: filters on the result cannot make Spark scan a text twice.
     scanned = texts_of(docs).select(
@@ -134,27 +164,34 @@ def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
 
+def _plain(text: Column) -> Column:
+    return F.regexp_replace(_folded(text), _ADDRESS, "")
+
+
+def _codes(plain: Column, code: Callable[[Column], Column] = F.xxhash64) -> Column:
+    return F.transform(F.regexp_extract_all(plain, F.lit(_WORD), 0), lambda word: code(word))
+
+
 def _paragraphs(text: Column, code: Callable[[Column], Column] = F.xxhash64) -> Column:
     """The ``code`` of each normalised word, by paragraph, line and sentence.
 
     The last part of a line is the one that goes on in the next line. It is empty after a full stop.
     """
 
-    def codes(sentence: Column) -> Column:
-        found = F.regexp_extract_all(sentence, F.lit(_WORD), 0)
-        return F.transform(found, lambda word: code(word))
-
     def normalise(line: Column) -> Column:
         spaced = F.concat(F.regexp_replace(line, _HOLDER, ""), F.lit(" "))
-        return F.transform(F.split(spaced, _SENTENCE_BREAK), codes)
+        return F.transform(F.split(spaced, _SENTENCE_BREAK), lambda part: _codes(part, code))
 
-    plain = F.regexp_replace(_folded(text), _ADDRESS, "")
     return F.transform(
-        F.split(plain, _PARAGRAPH_BREAK),
+        F.split(_plain(text), _PARAGRAPH_BREAK),
         lambda paragraph: F.transform(F.split(paragraph, "\n"), normalise),
     )
 
 
+def _in_order(paragraphs: Column) -> Column:
+    return F.flatten(F.flatten(F.flatten(paragraphs)))
+
+
 def _divided(passages: Column) -> Column:
     """The passages of more than one part. Each of the others is compared as that part."""
     return F.filter(passages, lambda parts: F.size(F.filter(parts, _is_filled)) > 1)
@@ -182,20 +219,126 @@ def _wrapped_sentences(paragraph: Column) -> Column:
     return F.transform(_divided(sentences), F.flatten)
 
 
+def _joined_parts(parts: Column, is_familiar: Callable[[Column], Column], reach: int) -> Column:
+    """The words of consecutive ``parts`` that familiar bigrams join, until they pass ``reach``."""
+
+    def goes_on(words: Column, part: Column) -> Column:
+        joint = F.xxhash64(F.element_at(words, -1), F.get(part, 0))
+        return (F.size(words) <= reach) & is_familiar(joint)
+
+    def grow(runs: Column, part: Column) -> Column:
+        last = F.element_at(runs, -1)
+        longer = F.when(goes_on(last, part), F.concat(last, part))
+        return F.when(last.isNull(), runs).otherwise(F.array_append(runs, longer))
+
+    def starting_with(part: Column, at: Column) -> Column:
+        runs = F.aggregate(F.slice(parts, at + 2, reach), F.array(part), grow, without_first)
+        return F.when(goes_on(part, F.get(parts, at + 1)), runs)
+
+    return F.array_compact(F.flatten(F.array_compact(F.transform(parts, starting_with))))
+
+
+def _matching_runs(
+    templates: Column, bigrams: Column, is_familiar: Callable[[Column], Column], min_dice: float
+) -> Column:
+    """The runs of ``bigrams`` that match one of ``templates``: the best from each start."""
+
+    def among(places: Column) -> Column:
+        def of_template(template: Column, own: Column) -> Column:
+            wanted = template["bigrams"]
+            least = F.size(wanted) * min_dice / (2 - min_dice) - _ROUNDING_ERROR
+            needed = F.greatest(F.ceil(least).cast("int"), F.lit(1))
+            enough = (F.size(own) >= needed) & (F.size(F.array_intersect(own, wanted)) >= needed)
+            hits = F.filter(places, lambda at: F.array_contains(wanted, bigrams[at]))
+            return F.when(enough, let(hits, lambda at: _runs_of(template, bigrams, at, needed)))
+
+        return let(
+            F.array_distinct(F.transform(places, lambda at: bigrams[at])),
+            lambda own: F.transform(templates, lambda template: of_template(template, own)),
+        )
+
+    places = F.transform(bigrams, lambda bigram, at: F.when(is_familiar(bigram), at))
+    runs = F.flatten(F.array_compact(let(F.array_compact(places), among)))
+    return F.filter(runs, lambda run: -run["minus_dice"] >= min_dice)
+
+
+def _runs_of(template: Column, bigrams: Column, hits: Column, needed: Column) -> Column:
+    """The best run from each of the template's ``hits`` that has ``needed`` ones within reach.
+
+    A bigram of the template never lowers the coefficient and another never raises it. So a best run
+    starts where a streak of hits starts, and ends at a hit.
+    """
+    wanted, reach = template["bigrams"], template["reach"]
+
+    def promising(start: Column, n: Column) -> Column:
+        opens = ~F.get(hits, n - 1).eqNullSafe(start - 1)
+        return opens & (F.get(hits, n + needed - 1) < start + reach)
+
+    def best_from(start: Column) -> Column:
+        window = F.slice(bigrams, start + 1, reach)
+
+        # Both arrays are in order of first occurrence, so their prefixes are the shorter runs.
+        def best(own: Column, shared: Column) -> Column:
+            def ending_at(bigram: Column, n: Column) -> Column:
+                dice = 2 * (n + 1) / (F.array_position(own, bigram) + F.size(wanted))
+                return F.struct((-dice).alias("minus_dice"), n.alias("n"))
+
+            return let(
+                F.array_min(F.transform(shared, ending_at)),
+                lambda end: F.struct(
+                    end["minus_dice"].alias("minus_dice"),
+                    (-end["n"] - 1).alias("minus_shared"),
+                    template["licence"].alias("licence"),
+                    start.alias("start"),
+                    (start + F.array_position(window, shared[end["n"]])).alias("stop"),
+                    F.slice(shared, 1, end["n"] + 1).alias("shared"),
+                ),
+            )
+
+        return let(
+            F.array_distinct(window),
+            lambda own: let(F.array_intersect(own, wanted), lambda shared: best(own, shared)),
+        )
+
+    return F.transform(F.filter(hits, promising), best_from)
+
+
+def _best_runs(runs: Column) -> Column:
+    """``runs``, which come best first, without those that lie mostly within a better one."""
+
+    def add(kept: Column, run: Column) -> Column:
+        def covers(other: Column) -> Column:
+            common = F.least(run["stop"], other["stop"]) - F.greatest(run["start"], other["start"])
+            return 2 * common > run["stop"] - run["start"]
+
+        return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, run))
+
+    return F.aggregate(runs, F.slice(runs, 1, 0), add)
+
+
+def _reach(template: dict, min_dice: float) -> int:
+    """How many bigrams, repeated ones included, a run that matches ``template`` may have."""
+    return int((len(template["words"]) - 1) * (2 - min_dice) / min_dice + _ROUNDING_ERROR)
+
+
 def _bigrams(words: Column) -> Column:
     return F.array_distinct(pair_hashes(words, without_first(words)))
 
 
 def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The words and bigrams of each template, by the same expressions as those of the documents."""
+    """The words and bigrams of each template, by the same expressions as those of the documents.
+
+    A template is ``long`` if it has more than one sentence or line.
+    """
     pairs = constant(list(templates), "array<array<string>>")
     rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
     licence, wording = F.col("pair")[0], F.col("pair")[1]
     words, hashes = (
-        F.flatten(F.flatten(F.flatten(_paragraphs(wording, code))))
-        for code in (lambda word: word, F.xxhash64)
+        _in_order(_paragraphs(wording, code)) for code in (lambda word: word, F.xxhash64)
     )
-    found = rows.select(licence, words, let(hashes, _bigrams)).toDF("licence", "words", "bigrams")
+    long = F.size(F.filter(F.flatten(F.flatten(_paragraphs(wording))), _is_filled)) > 1
+    found = rows.select(licence, words, let(hashes, _bigrams), long)
+    found = found.toDF("licence", "words", "bigrams", "long")
     return [row.asDict() for row in found.collect() if row.bigrams]
 
 
@@ -243,13 +386,14 @@ def _best_template(
         telling = F.array_except(match["shared"], stock)
         return (-match["minus_dice"] >= min_dice) & _is_filled(telling)
 
-    def largest_first(match: Column) -> Column:
-        names = "minus_shared", "minus_dice", "licence", "shared"
-        return F.struct(*(match[name].alias(name) for name in names))
-
     # Even a template of just the familiar bigrams is out of reach for most passages.
     hopeful = 2 * F.size(familiar) + _ROUNDING_ERROR >= min_dice * (size + F.size(familiar))
     candidates = F.when(hopeful & (size > 0), F.filter(templates, within_reach))
     compared = F.transform(candidates.otherwise(F.array()), compare)
     best = F.slice(F.sort_array(compared), 1, 1)
-    return F.transform(F.filter(best, convincing), largest_first)
+    return F.transform(F.filter(best, convincing), _largest_first)
+
+
+def _largest_first(match: Column) -> Column:
+    names = "minus_shared", "minus_dice", "licence", "shared"
+    return F.struct(*(match[name].alias(name) for name in names))

@@ -3,13 +3,15 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import pairwise, permutations
 
 from plinth.llm.licence_templates import TEMPLATES, TEXTS
 from plinth.llm.licences import scan_licences
 from tests.builders import keyed
 from tests.llm.corpus import documents, in_any_order, plan_of, prose, with_odd_rows
 
+LONG_TEXTS = {name: text.strip() for name, text in TEXTS.items() if "\n" in text}
+
 
 def test_every_template_is_found_however_it_is_set(spark):
     def in_source_file(text):
@@ -57,6 +59,57 @@ def test_a_notice_is_found_wherever_its_paragraph_is_wrapped(spark):
     assert [row.licences for row in sorted(found.collect())] == [licences for _, licences in cases]
 
 
+def test_any_two_licences_of_several_paragraphs_are_both_found(spark):
+    spaced = {name: re.sub(r"(?<=[.:])\n", "\n\n", text) for name, text in LONG_TEXTS.items()}
+    pairs = list(permutations(spaced, 2))
+    rows = [(n, f"{spaced[first]}\n\n{spaced[second]}") for n, (first, second) in enumerate(pairs)]
+    found = keyed(scan_licences(documents(spark, rows)), "doc_id", "licences", "dice")
+    assert found == {n: (sorted(pair), 1) for n, pair in enumerate(pairs)}
+
+
+def test_a_licence_is_found_inside_a_long_line(spark):
+    # The surrounding words and the copyright holder are made up for the test.
+    before, after = prose(1, 400), prose(2, 400)
+    settings = [
+        f"{before}. {{}}. {after}",
+        f"{before} {{}} {after}",
+        f"Copyright (c) 2020 Nobody {{}} {after}",
+    ]
+    cases = [(name, one.format(text)) for name, text in LONG_TEXTS.items() for one in settings]
+    rows = [(n, " ".join(text.split())) for n, (_, text) in enumerate(cases)]
+    found = keyed(scan_licences(documents(spark, rows)), "doc_id", "licences", "dice")
+    assert found == {n: ([name], 1) for n, (name, _) in enumerate(cases)}
+
+
+def test_wrapped_notices_without_full_stops_are_found_amid_other_lines(spark):
+    notices = "Released under\nthe MIT\nLicense", "This work is\nlicensed under\nCC BY-SA 4.0"
+    text = "\n".join([prose(1, 36), notices[0], prose(2, 36), notices[1], prose(3, 36)])
+    assert scan_licences(documents(spark, [(0, text)])).first().licences == ["CC-BY-SA-4.0", "MIT"]
+
+
+def test_pruning_loses_no_run_of_words(spark):
+    dice = random.Random(5)
+    words = dice.choices("abcdefgh", k=21)
+    wanted = set(pairwise(words))
+
+    def altered():
+        copy = [dice.choice("abcdxyz") if dice.random() < 0.15 else word for word in words]
+        return dice.choices("abcdxyz", k=15) + copy + dice.choices("abcdxyz", k=15)
+
+    def by_hand(text):
+        runs = [text[at : at + size] for at in range(len(text)) for size in range(2, 32)]
+        sets = [set(pairwise(run)) for run in [*runs, text]]
+        best = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in sets)
+        return best if best >= 0.8 else None
+
+    texts = [altered() for _ in range(300)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    template = f"{' '.join(words[:10])}. {' '.join(words[10:])}."
+    found = keyed(scan_licences(docs, [("T", template)]), "doc_id", "dice")
+    assert found == dict(enumerate(map(by_hand, texts)))
+    assert {None, 0.8, 1} <= set(found.values())
+
+
 def test_a_notice_of_an_unknown_licence_is_not_given_a_known_name(spark):
     texts = ["Released under the", "This work is licensed under the Beerware."]
     found = scan_licences(documents(spark, list(enumerate(texts)))).collect()
