@@ -11,6 +11,7 @@ has not the index's dimension. Of rows that share an id, that with the smallest
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -71,12 +72,17 @@ def build_index(
     The centroids, one per ``list_size`` vectors, are fitted on a sample by hash that holds at most
     ``max_sample_components`` numbers and at least four vectors per centroid. The distance ratio up
     to which a query probes is then measured: it is the least at which ``trial_queries`` sampled
-    vectors find ``target_recall`` of their ten true neighbours among all rows.
+    vectors find ``target_recall`` of their ten true neighbours among all rows, and so do as many
+    that are kept out of the fit. A sampled vector has pulled a centroid towards itself, and the
+    data decide which kind needs more. At most half of a small table is kept out.
     """
-    shapes = _usable(vectors).groupBy(F.size("embedding").alias("dimension")).count()
-    dimension, total = shapes.orderBy(F.desc("count"), "dimension").first() or (1, 0)
+    shapes = _usable(vectors).groupBy(F.size("embedding").alias("dimension"))
+    shapes = shapes.agg(F.count("*").alias("count"), F.approx_count_distinct("vec_id"))
+    dimension, total, ids = shapes.orderBy(F.desc("count"), "dimension").first() or (1, 0, 0)
     vectors = _one_per_id(vectors, dimension)
-    sample = hash_sample(vectors, "vec_id", max_sample_components // dimension, total).toArrow()
+    trials = _draw_trials(vectors, trial_queries, ids)
+    others = vectors.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
+    sample = hash_sample(others, "vec_id", max_sample_components // dimension, total).toArrow()
     directions = [
         _Vectors.of(part).directions()
         for part in slices(sample.to_batches(), "embedding", _COMPONENTS_AT_ONCE)
@@ -88,10 +94,10 @@ def build_index(
         vectors, graph, lambda own: graph.assign(own, replicas, boundary_ratio)
     )
     index = VectorIndex(posted, graph, list_sizes)
-    if not total:
+    kinds = [kind for kind in (trials, sample[:trial_queries]) if len(kind)]
+    if not kinds:
         return index
-    trials = _Vectors.of(pa.concat_batches(sample[:trial_queries].to_batches()))
-    return replace(index, probe_ratio=_least_ratio(index, trials, target_recall))
+    return replace(index, probe_ratio=_least_ratio(index, kinds, target_recall))
 
 
 def nearest_neighbours(
@@ -182,8 +188,16 @@ def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
     return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
-def _least_ratio(index: VectorIndex, trials: _Vectors, recall: float, k: int = 10) -> float:
-    """The probe ratio at which ``trials`` reach ``recall``, against a brute-force search."""
+def _draw_trials(vectors: DataFrame, count: int, total: int) -> pa.Table:
+    """``count`` of about ``total`` vectors, but at most half, by another hash than the sample's."""
+    keyed = vectors.withColumn("trial", F.xxhash64("vec_id", F.lit("trial")))
+    drawn = hash_sample(keyed, "trial", 2 * count, total).drop("trial").toArrow()
+    return drawn[: len(drawn) // 2]
+
+
+def _least_ratio(index: VectorIndex, kinds: list[pa.Table], recall: float, k: int = 10) -> float:
+    """The probe ratio at which all ``kinds`` of trials reach ``recall``, against brute force."""
+    trials = _Vectors.of(pa.concat_batches(pa.concat_tables(kinds).to_batches()))
 
     def scan(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
@@ -192,11 +206,12 @@ def _least_ratio(index: VectorIndex, trials: _Vectors, recall: float, k: int = 1
     exact = _ranked(map_batches(index.vectors, lambda rows: _condense(scan(rows), k), _MATCHES), k)
     homes = index.vectors.join(F.broadcast(exact), "vec_id").groupBy("query_id")
     directions = dict(zip(trials.ids.tolist(), trials.directions()))
-    needed = [1.0]
+    needed = {query_id: [] for query_id in directions}
     for query_id, neighbours in homes.agg(F.collect_list("lists")).collect():
         ratios = index.graph.ratios(directions[query_id])
-        needed += [ratios[own].min() for own in neighbours]
-    return float(np.quantile(needed, recall, method="higher"))
+        needed[query_id] = [ratios[own].min() for own in neighbours]
+    by_kind = (chain([1.0], *map(needed.get, kind["vec_id"].to_pylist())) for kind in kinds)
+    return max(float(np.quantile(list(own), recall, method="higher")) for own in by_kind)
 
 
 def _best_matches(queries: _Vectors, posting: _Vectors, k: int) -> Iterator[tuple]:

@@ -17,6 +17,13 @@ def vectors(spark, rows, kind=pa.float32()):
     return with_clashing_columns(spark.createDataFrame(pa.table(columns)).coalesce(2))
 
 
+def recall_at_five(index, rows, points):
+    found = nearest_neighbours(index, rows.where("vec_id % 16 = 0")).collect()
+    unit = points.astype(float) / np.linalg.norm(points.astype(float), axis=1, keepdims=True)
+    truth = {query: np.argsort(-(unit @ unit[query]))[1:6] for query in range(0, len(unit), 16)}
+    return sum(row.vec_id in truth[row.query_id] for row in found) / (5 * len(truth))
+
+
 @pytest.mark.parametrize("spread", [0.3, 100])
 def test_recall_against_brute_force_with_a_third_of_all_rows_equal(spark, spread):
     dice = np.random.default_rng(1)
@@ -44,6 +51,22 @@ def test_recall_against_brute_force_with_a_third_of_all_rows_equal(spark, spread
     assert index.vectors.count() == 6000 < index.list_sizes.sum()
 
 
+def test_recall_among_near_copies_when_few_vectors_fit_in_the_sample(spark):
+    dice = np.random.default_rng(2)
+    points = np.repeat(dice.normal(size=(2000, 64)), 16, axis=0)
+    points = (points + 0.3 * dice.normal(size=points.shape)).astype(np.float32)
+    rows = vectors(spark, list(enumerate(points)))
+    index = build_index(rows, max_sample_components=64 * 400)
+    assert len(index.list_sizes) == 400 // 4
+    assert recall_at_five(index, rows, points) >= 0.96
+
+
+def test_recall_among_uniform_vectors_that_the_centroids_were_fitted_on(spark):
+    points = np.random.default_rng(3).normal(size=(8000, 64)).astype(np.float32)
+    rows = vectors(spark, list(enumerate(points)))
+    assert recall_at_five(build_index(rows), rows, points) >= 0.97
+
+
 def test_odd_rows_take_no_part_and_all_other_candidates_are_returned(spark):
     usable = [(1, [1e200, 0]), (2, [0, 1e-200]), (3, [-3, 0]), (4, [0, 5]), (4, [0, 5])]
     odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 2, 3]]
