@@ -79,6 +79,15 @@ even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE
 more details.
 You should have received a copy of the {name} along with this program.
 """
+_CC_OPENING = """
+Creative Commons {name} 4.0 International Public License
+By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and
+conditions of this Creative Commons {name} 4.0 International Public License ("Public License"). To
+the extent this Public License may be interpreted as a contract, You are granted the Licensed Rights
+in consideration of Your acceptance of these terms and conditions, and the Licensor grants You such
+rights in consideration of benefits the Licensor receives from making the Licensed Material
+available under these terms and conditions.
+"""
 
 # The whole text of short licences, and the standard file header of long ones, without addresses.
 TEXTS = {
@@ -106,6 +115,7 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE.
 """,
+    "LGPL-2.0": _GNU_HEADER.format(name="GNU Library General Public License", version="2"),
     "LGPL-2.1": _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1"),
     "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version="3"),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
@@ -126,11 +136,176 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
     "MPL-2.0": """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at
+""",
+    "Unlicense": """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
+source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
+means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
+and all copyright interest in the software to the public domain. We make this dedication for the
+benefit of the public at large and to the detriment of our heirs and successors. We intend this
+dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
+WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
+SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """,
 }
 
+# The first distinctive paragraphs of long licences, by which their whole texts are told apart.
+# Related licences share most of their later clauses word for word.
+OPENINGS = {
+    "AGPL-3.0": """
+GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+Preamble
+The GNU Affero General Public License is a free, copyleft license for software and other kinds of
+works, specifically designed to ensure cooperation with the community in the case of network server
+software.
+The licenses for most software and other practical works are designed to take away your freedom to
+share and change the works. By contrast, our General Public Licenses are intended to guarantee your
+freedom to share and change all versions of a program--to make sure it remains free software for all
+its users.
+""",
+    "Apache-2.0": """
+Apache License Version 2.0, January 2004
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+1. Definitions.
+"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by
+Sections 1 through 9 of this document.
+"Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is
+granting the License.
+""",
+    "CC-BY-4.0": _CC_OPENING.format(name="Attribution"),
+    "CC-BY-NC-4.0": _CC_OPENING.format(name="Attribution-NonCommercial"),
+    "CC-BY-NC-ND-4.0": _CC_OPENING.format(name="Attribution-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": _CC_OPENING.format(name="Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": _CC_OPENING.format(name="Attribution-NoDerivatives"),
+    "CC-BY-SA-4.0": _CC_OPENING.format(name="Attribution-ShareAlike"),
+    "CC0-1.0": """
+Statement of Purpose
+The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and
+Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner")
+of an original work of authorship and/or a database (each, a "Work").
+Certain owners wish to permanently relinquish those rights to a Work for the purpose of contributing
+to a commons of creative, cultural and scientific works ("Commons") that the public can reliably and
+without fear of later claims of infringement build upon, modify, incorporate in other works, reuse
+and redistribute as freely as possible in any form whatsoever and for any purposes, including
+without limitation commercial purposes.
+""",
+    "GPL-1.0": """
+GNU GENERAL PUBLIC LICENSE Version 1, February 1989
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+Preamble
+The license agreements of most software companies try to keep users at the mercy of those companies.
+By contrast, our General Public License is intended to guarantee your freedom to share and change
+free software--to make sure the software is free for all its users. The General Public License
+applies to the Free Software Foundation's software and to any other program whose authors commit to
+using it. You can use it for your programs, too.
+""",
+    "GPL-2.0": """
+GNU GENERAL PUBLIC LICENSE Version 2, June 1991
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+Preamble
+The licenses for most software are designed to take away your freedom to share and change it. By
+contrast, the GNU General Public License is intended to guarantee your freedom to share and change
+free software--to make sure the software is free for all its users. This General Public License
+applies to most of the Free Software Foundation's software and to any other program whose authors
+commit to using it. (Some other Free Software Foundation software is covered by the GNU Lesser
+General Public License instead.) You can apply it to your programs, too.
+""",
+    "GPL-3.0": """
+GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+Preamble
+The GNU General Public License is a free, copyleft license for software and other kinds of works.
+The licenses for most software and other practical works are designed to take away your freedom to
+share and change the works. By contrast, the GNU General Public License is intended to guarantee
+your freedom to share and change all versions of a program--to make sure it remains free software
+for all its users. We, the Free Software Foundation, use the GNU General Public License for most of
+our software; it applies also to any other work released this way by its authors. You can apply it
+to your programs, too.
+""",
+    "LGPL-2.0": """
+GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+[This is the first released version of the library GPL. It is numbered 2 because it goes with
+version 2 of the ordinary GPL.]
+Preamble
+The licenses for most software are designed to take away your freedom to share and change it. By
+contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change
+free software--to make sure the software is free for all its users.
+This license, the Library General Public License, applies to some specially designated Free Software
+Foundation software, and to any other libraries whose authors decide to use it. You can use it for
+your libraries, too.
+""",
+    "LGPL-2.1": """
+GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+[This is the first released version of the Lesser GPL. It also counts as the successor of the GNU
+Library Public License, version 2, hence the version number 2.1.]
+Preamble
+The licenses for most software are designed to take away your freedom to share and change it. By
+contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change
+free software--to make sure the software is free for all its users.
+This license, the Lesser General Public License, applies to some specially designated software
+packages--typically libraries--of the Free Software Foundation and other authors who decide to use
+it. You can use it too, but we suggest you first think carefully about whether this license or the
+ordinary General Public License is the better strategy to use in any particular case, based on the
+explanations below.
+""",
+    "LGPL-3.0": """
+GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
+it is not allowed.
+This version of the GNU Lesser General Public License incorporates the terms and conditions of
+version 3 of the GNU General Public License, supplemented by the additional permissions listed
+below.
+0. Additional Definitions.
+As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the
+"GNU GPL" refers to version 3 of the GNU General Public License.
+"The Library" refers to a covered work governed by this License, other than an Application or a
+Combined Work as defined below.
+""",
+    "MPL-2.0": """
+Mozilla Public License Version 2.0
+1. Definitions
+1.1. "Contributor" means each individual or legal entity that creates, contributes to the creation
+of, or owns Covered Software.
+1.2. "Contributor Version" means the combination of the Contributions of others (if any) used by a
+Contributor and that particular Contributor's Contribution.
+1.3. "Contribution" means Covered Software of a particular Contributor.
+""",
+}
+
+# The sample header at the end of the first GPL, which would otherwise pass for that of the second.
+_GPL_1_SAMPLE = """
+<one line to give the program's name and a brief idea of what it does.>
+Copyright (C) 19yy <name of author>
+This program is free software; you can redistribute it and/or modify it under the terms of the GNU
+General Public License as published by the Free Software Foundation; either version 1, or (at your
+option) any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
+General Public License for more details.
+You should have received a copy of the GNU General Public License along with this program
+"""
+
 TEMPLATES = (
     *TEXTS.items(),
+    *OPENINGS.items(),
+    ("GPL-1.0", _GPL_1_SAMPLE),
+    # Without line breaks, the copyright line counts as part of the wording.
+    ("GPL-1.0", _GPL_1_SAMPLE.replace("\n", " ")),
     *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
     *(
         (licence, notice.format(name))

@@ -4,6 +4,7 @@ import random
 import re
 import textwrap
 from itertools import pairwise, permutations
+from pathlib import Path
 
 from plinth.llm.licence_templates import TEMPLATES, TEXTS
 from plinth.llm.licences import scan_licences
@@ -25,6 +26,17 @@ def test_every_template_is_found_however_it_is_set(spark):
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(scanned))
 
 
+def test_a_whole_licence_file_is_given_its_own_name_and_no_other(spark):
+    cases = []
+    for file in Path(__file__).with_name("licence_files").glob("*.txt"):
+        text = file.read_text(encoding="utf-8")
+        without_appendix = re.split(r"END OF TERMS|\nExhibit A - ", text)[0]
+        cases += [(file.stem, one) for one in (text, without_appendix, " ".join(text.split()))]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = keyed(scan_licences(docs), "doc_id", "licences")
+    assert cases and found == {n: [name] for n, (name, _) in enumerate(cases)}
+
+
 def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
     expected = {
         "Thanks for reading. Released under the MIT License. See the file for details.": ["MIT"],
