@@ -64,6 +64,14 @@ def slices(batches: Batches, column: str, limit: int = SLICE_BYTES) -> Iterator[
         yield from _cut_at_changes(batch, (np.cumsum(sizes) - sizes) // limit)
 
 
+def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all the binary ``texts``, end to end and not copied, and the bounds of each."""
+    _, offsets, content = texts.buffers()
+    width = np.int64 if pa.types.is_large_binary(texts.type) else np.int32
+    bounds = np.frombuffer(offsets, width, texts.offset + len(texts) + 1)[texts.offset :]
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
 def groups(batches: Batches, key: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
     """Each run of equal values of the integer column ``key``, with its rows as a stream."""
     parts = (part for batch in batches for part in _cut_at_changes(batch, batch[key].to_numpy()))
