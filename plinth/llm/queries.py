@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from plinth.llm.byte_bpe import round_trip
 from plinth.llm.expressions import in_fold, texts_of
+from plinth.llm.fill_in_middle import fill_in_middle, restored
 from plinth.llm.fragments import tokenizer_file
 from plinth.llm.language_id import fit_dictionaries, identify_languages
 from plinth.llm.language_model import score_texts, train_language_model
+from plinth.llm.lexical_search import search_documents
 from plinth.llm.licences import scan_licences
 from plinth.llm.line_dedup import apply_bitmaps, keep_bitmaps
 from plinth.llm.neighbours import build_index, nearest_neighbours
@@ -15,14 +17,24 @@ from plinth.llm.packing import pack_documents
 from plinth.llm.quality_classifier import fit_classifier, score_quality
 from plinth.llm.quality_rules import fit_log_ratios, judge_quality
 from plinth.llm.simhash import near_duplicates
+from plinth.llm.url_filters import ALLOW, BLOCK, DEFAULT_RULES, index_rules, judge_urls, rule_table
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_50k.tiktoken"
 END_OF_DOCUMENT = 1
 
+# The crawl's own decisions about sites, which come before the general patterns.
+SITE_RULES = (
+    ("org/", ALLOW),
+    ("example.org/es/", BLOCK),
+    ("example.org/en/1", BLOCK),
+    ("com/fr/", ALLOW),
+    ("com/de/", BLOCK),
+)
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the corpus tables ``documents``, ``labels`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``embeddings``, ``pages`` and ``benchmark``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -113,3 +125,28 @@ def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of that and of its restoration."""
+    return fill_in_middle(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether every page is allowed or blocked, by the site rules or else the general patterns."""
+    pages = read_table(spark, folder, "pages")
+    return judge_urls(pages, index_rules(rule_table(spark, SITE_RULES + DEFAULT_RULES), pages))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best, and so may have leaked it."""
+    docs, items = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return search_documents(docs, items)

@@ -10,11 +10,13 @@ import pytest
 
 import corpus_pipeline
 from plinth.llm import queries
+from plinth.llm.url_filters import DEFAULT_RULES
 from plinth.sources.scratch import materialize
 from plinth.statements import statement
 from tests.builders import keyed, rows_of
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, prose
+from tests.llm import test_url_filters
+from tests.llm.corpus import documents, in_any_order, prose
 
 
 @pytest.fixture(scope="module")
@@ -27,11 +29,21 @@ def column_of(folder: str, table: str, name: str) -> dict:
     return dict(zip(rows["doc_id"], rows[name]))
 
 
-def test_line_dedup_matches_its_statement(spark, sample):
+@pytest.mark.parametrize("name", ["deduplicated_lines", "infilling_examples", "benchmark_matches"])
+def test_a_query_matches_its_statement(spark, sample, name):
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample}/documents.parquet").create_view("documents")
-        expected = pa.table(database.sql(statement("deduplicated_lines")))
-    assert_same_rows(queries.deduplicated_lines(spark, sample), expected)
+        for table in "documents", "benchmark":
+            database.read_parquet(f"{sample}/{table}.parquet").create_view(table)
+        expected = pa.table(database.sql(statement(name)))
+    assert_same_rows(getattr(queries, name)(spark, sample), expected)
+
+
+def test_every_page_is_judged_as_by_trying_all_rules(spark, sample):
+    pages = pq.read_table(f"{sample}/pages.parquet").to_pydict()
+    rules = queries.SITE_RULES + DEFAULT_RULES
+    assert in_any_order(queries.page_verdicts(spark, sample).collect()) == in_any_order(
+        test_url_filters.by_hand(*page, rules) for page in zip(pages["page_id"], pages["url"])
+    )
 
 
 def test_held_out_languages_and_quality_are_predicted(spark, sample):
