@@ -1,6 +1,7 @@
 """Plinth: a property developer's sales ledger and its analytics, as Spark jobs."""
 
 from plinth.session import build_session
-from plinth.sources.warehouse import Warehouse, open_tables
+from plinth.sources.snapshots import open_tables
+from plinth.warehouse import Warehouse
 
 __all__ = ["Warehouse", "build_session", "open_tables"]

@@ -41,7 +41,7 @@ from plinth.sources.schemas import (
     Sheet,
 )
 from plinth.sources.scratch import materialize
-from plinth.sources.warehouse import Tables
+from plinth.sources.snapshots import Tables
 
 TOO_LARGE = "Value too large"
 

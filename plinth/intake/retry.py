@@ -7,7 +7,7 @@ from plinth.functions.columns import differs
 from plinth.intake.sheets import LOG, QUARANTINE, judge_forms, outcome_table
 from plinth.operators.rules import any_of
 from plinth.sources.schemas import ALL_CELLS, FORM_SHEETS, TICKED
-from plinth.sources.warehouse import Tables, Transaction
+from plinth.sources.snapshots import Tables, Transaction
 
 RETRIES = "submission_retries"
 

@@ -30,7 +30,8 @@ from plinth.sources.schemas import (
     Sheet,
 )
 from plinth.sources.sequences import with_new_ids
-from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 LOG = "submission_log"
 QUARANTINE = "submission_quarantine"
@@ -95,13 +96,13 @@ def outcome_table(sheet: Sheet) -> str:
 
 def take_sheet(tx: Transaction, submissions: DataFrame, sheet: Sheet) -> None:
     """Step: take in the new entries of one sheet."""
-    entries = _with_ids(tx, _not_logged(tx, submissions, sheet.has_tick_box), sheet)
+    entries = _with_ids(tx, not_logged(tx, submissions, sheet.has_tick_box), sheet)
     _log(tx, _labelled(_store(tx, entries, sheet, tx), sheet))
 
 
 def take_forms(tx: Transaction, submissions: DataFrame) -> dict[Sheet, DataFrame]:
     """Step: take in all new ticked entries, and return their outcomes by sheet."""
-    return judge_forms(tx, _not_logged(tx, submissions, as_ticked=True))[0]
+    return judge_forms(tx, not_logged(tx, submissions, as_ticked=True))[0]
 
 
 def judge_forms(
@@ -125,7 +126,7 @@ def judge_forms(
     return outcomes, _log(tx, union_all([*routed, _unrouted(submissions)]))
 
 
-def _not_logged(tx: Transaction, submissions: DataFrame, as_ticked: bool) -> DataFrame:
+def not_logged(tx: Transaction, submissions: DataFrame, as_ticked: bool) -> DataFrame:
     """The entries still to be handled as ticked forms, or else as rows of a sheet with no box."""
     if LOG not in tx:
         return submissions

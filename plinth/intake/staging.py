@@ -20,7 +20,8 @@ from plinth.operators.rules import amount_gap, any_null, breaks_rule
 from plinth.operators.uniqueness import reject_repeats
 from plinth.sources.schemas import PAYMENTS, SCHEDULES
 from plinth.sources.sequences import with_new_ids
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 LOADED = "loaded"
 PAYMENT_IMPORT = "payment_import"

@@ -15,7 +15,7 @@ from plinth.functions.money import TOTAL, or_zero
 from plinth.operators.merge import with_added_columns
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import BOOKINGS
-from plinth.sources.warehouse import Tables
+from plinth.sources.snapshots import Tables
 
 TERMS = ("unit_id", "client_id", "booking_price", "threshold")
 

@@ -16,22 +16,17 @@ from pyspark.sql import functions as F
 
 from plinth.domain import AS_OF, Instalment
 from plinth.functions.money import MONEY
-from plinth.operators.joins import flag_present, from_first_of, narrowing
+from plinth.ledger import progress
+from plinth.ledger.retraction import retract_changed_receipts
+from plinth.operators.joins import narrowing
 from plinth.operators.merge import conform
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import ALLOCATION_TABLE
-from plinth.sources.warehouse import SHORTCUT, Source, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 ALLOCATIONS = ALLOCATION_TABLE.name
 
-# The one record of progress for all jobs and streams. A receipt that is listed here has had its
-# turn at the instalments, even if it placed nothing; one listed as ``posted`` is done altogether.
-HANDLED_RECEIPTS = "handled_receipts"
-
-RECEIPT_COLUMNS = ("booking_id", "payment_id", "schedule_id", "payment_date", "amount")
-
-_ALLOCATED_THROUGH = f"{SHORTCUT}allocated_payment_id"
-
 
 def is_allocatable() -> Column:
     """Whether a receipt is to be spread over open instalments."""
@@ -70,7 +65,8 @@ def overlap(
 def queued(timeline: Timeline, instalments: DataFrame) -> DataFrame:
     """``open_balances`` with their stretches, ready for ``overlap``."""
     needed = ("booking_id", "schedule_id", "instalment_no", "due_date", "open_amount")
-    return _line_up(timeline.copy(instalments.select(*needed)), timeline.partition)
+    instalments = instalments.select(*needed, F.col("status").alias("status_before"))
+    return _line_up(timeline.copy(instalments), timeline.partition)
 
 
 def _line_up(instalments: DataFrame, booking: Sequence[str]) -> DataFrame:
@@ -134,52 +130,30 @@ def with_allocated_amount(schedules: DataFrame, payments: DataFrame) -> DataFram
     )
 
 
-def receipts_since(tx: Transaction, mark: str, through: int | None = None) -> DataFrame:
-    """The stored receipts above the shortcut ``mark``, up to id ``through``. The mark moves on.
-
-    Jobs number new receipts upwards, and the mark lapses when an export might bring lower ids.
-    """
-    payments = tx["payments"].select(*RECEIPT_COLUMNS)
-    if mark in tx.marks:
-        payments = payments.where(F.col("payment_id") > tx.marks[mark])
-    if through is not None:
-        payments = payments.where(F.col("payment_id") <= through)
-    if (last := payments.agg(F.max("payment_id")).first()[0]) is not None:
-        tx.marks[mark] = last
-    return payments
-
-
-def unposted(tx: Transaction, payments: DataFrame) -> DataFrame:
-    """The ``payments`` that no job has posted, flagged if one has ``allocated`` them."""
-    if HANDLED_RECEIPTS not in tx:
-        return payments.withColumn("allocated", F.lit(False))
-    handled = from_first_of(tx[HANDLED_RECEIPTS], payments, "payment_id")
-    waiting = payments.join(handled.where("posted"), "payment_id", "left_anti")
-    return tx.stage(flag_present(waiting, handled.where("NOT posted"), "payment_id", "allocated"))
-
-
 def as_allocations(tx: Transaction, pairs: DataFrame) -> DataFrame:
     """The result of ``overlap`` as rows of the allocation table."""
     return conform(pairs, ALLOCATION_TABLE.schema, ALLOCATION_TABLE, tx.now)
 
 
-def allocate_batch(tx: Transaction, payments: DataFrame) -> DataFrame:
+def allocate_batch(tx: Transaction, payments: DataFrame, stage: str) -> DataFrame:
     """Step: allocate receipts to what the stored allocations left open; return the appended rows.
 
-    Receipts that any job or stream has allocated before are left out.
+    Receipts that any job or stream has allocated before are left out. The others reach ``stage``.
     """
-    payments = unposted(tx, payments.where(is_allocatable())).where("NOT allocated")
+    payments = progress.unposted(tx, payments).where("NOT allocated")
     stored = [tx["payment_schedules"]]
     if ALLOCATIONS in tx:
         stored = map(narrowing(payments, "booking_id"), [*stored, tx[ALLOCATIONS]])
     pairs = allocate(payments, open_balances(*stored))
-    tx.append(HANDLED_RECEIPTS, payments.select("payment_id", F.lit(False).alias("posted")))
+    progress.record_stage(tx, payments, F.lit(stage))
     return tx.append_now(ALLOCATIONS, as_allocations(tx, pairs))
 
 
 def allocate_new_payments(tx: Transaction, through: int | None = None) -> DataFrame:
-    """Step: ``allocate_batch`` for the stored receipts, up to id ``through``."""
-    return allocate_batch(tx, receipts_since(tx, _ALLOCATED_THROUGH, through))
+    """Step: ``allocate_batch`` for new and corrected stored receipts, up to id ``through``."""
+    retract_changed_receipts(tx)
+    payments = progress.receipts_since(tx, progress.ALLOCATED_THROUGH, through)
+    return allocate_batch(tx, payments, progress.ALLOCATED)
 
 
 def allocate_fifo(

@@ -3,7 +3,8 @@
 Statuses have no rank. Each write replaces the one before it, so a receipt can revive a cancelled
 booking, and of several bookings on one unit the one written last decides the unit's status.
 
-A receipt of an unknown booking stays pending, and is posted once an export brings the booking.
+A receipt of an unknown booking waits, and is posted once an export brings the booking. One that an
+export corrects or withdraws is taken back first.
 """
 
 from dataclasses import dataclass
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from plinth.domain import AS_OF, Booking, Instalment, Unit
 from plinth.functions.columns import last_written
 from plinth.functions.money import TOTAL, or_zero
+from plinth.ledger import progress
 from plinth.ledger.accounts import (
     stored_accounts,
     with_payment_effects,
@@ -24,24 +26,22 @@ from plinth.ledger.accounts import (
 )
 from plinth.ledger.allocation import (
     ALLOCATIONS,
-    HANDLED_RECEIPTS,
     as_allocations,
     is_allocatable,
     open_balances,
     overlap,
     queued,
-    receipts_since,
     statuses_after,
-    unposted,
 )
-from plinth.ledger.totals import POSTED_THROUGH
+from plinth.ledger.retraction import retract_changed_receipts
 from plinth.operators.joins import narrowing
 from plinth.operators.merge import with_added_columns
 from plinth.operators.timeline import Timeline
 from plinth.session import concurrently
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS
 from plinth.sources.sequences import with_new_ids
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 _EFFECT_COLUMNS = (
     "booking_id",
@@ -60,6 +60,7 @@ _PAIR_COLUMNS = (
     "schedule_id",
     "instalment_no",
     "open_before",
+    "status_before",
     "allocated_amount",
     "schedule_status",
 )
@@ -83,7 +84,9 @@ def _by_arrival(payments: DataFrame) -> Timeline:
     return Timeline(payments, ["booking_id"], ["payment_id"])
 
 
-def _with_sums(timeline: Timeline, payments: DataFrame, allocating: Column) -> DataFrame:
+def _with_sums(
+    timeline: Timeline, payments: DataFrame, allocating: Column, *carried: Column | str
+) -> DataFrame:
     receipts = payments.select(
         "booking_id",
         "payment_id",
@@ -91,6 +94,7 @@ def _with_sums(timeline: Timeline, payments: DataFrame, allocating: Column) -> D
         "amount",
         F.col("schedule_id").isNull().alias("undirected"),
         F.when(allocating, F.col("amount")).alias("to_allocate"),
+        *carried,
     )
     return with_payment_sums(timeline, timeline.slice(receipts))
 
@@ -107,11 +111,14 @@ def _effects_and_pairs(accounts: DataFrame, balances: DataFrame, payments: DataF
     Every receipt has exactly one row that is its ``first``.
     """
     timeline = _by_arrival(payments)
-    receipts = _with_sums(timeline, payments, is_allocatable() & ~F.col("allocated"))
+    allocating = is_allocatable() & ~F.col("allocated")
+    direction = F.col("schedule_id").alias("directed_at")
+    receipts = _with_sums(timeline, payments, allocating, direction, "listed")
     effects = with_payment_effects(timeline.join(receipts, accounts, "left"))
     first = F.col("starts_at").isNull() | (F.col("starts_at") <= F.col("funds_before"))
     pairs = overlap(timeline, effects, queued(timeline, balances), "left")
-    return pairs.select(*_EFFECT_COLUMNS, *_PAIR_COLUMNS, first.alias("first"))
+    kept = (*_EFFECT_COLUMNS, *_PAIR_COLUMNS, "directed_at", "listed")
+    return pairs.select(*kept, first.alias("first"))
 
 
 def posting_results(effects: DataFrame) -> DataFrame:
@@ -162,11 +169,12 @@ def _statuses_of_open(instalments: DataFrame, allocations: DataFrame) -> DataFra
 
 
 def post_new_payments(tx: Transaction) -> Posting:
-    """Step: post the stored receipts that no earlier run has posted."""
+    """Step: post the stored receipts that no earlier run has posted, or not with these values."""
+    retract_changed_receipts(tx)
     if "posted_amount" not in tx["bookings"].columns:
         totals = ("total_paid", "posted_amount")
         tx.replace("bookings", with_added_columns(tx["bookings"], BOOKINGS, *totals))
-    payments = unposted(tx, receipts_since(tx, POSTED_THROUGH))
+    payments = progress.unposted(tx, progress.receipts_since(tx, progress.POSTED_THROUGH))
 
     resumed = ALLOCATIONS in tx
     stored = [tx["bookings"], tx["agreements"], tx["payment_schedules"], tx.get(ALLOCATIONS)]
@@ -178,8 +186,10 @@ def post_new_payments(tx: Transaction) -> Posting:
 
     receipts = rows.where("first")
     posted, placed = F.col("has_agreement").isNotNull(), F.col("schedule_id").isNotNull()
-    # A pending receipt that placed nothing keeps its turn, since its instalments may yet come.
-    handled = receipts.where(posted | placed).select("payment_id", posted.alias("posted"))
+    # A waiting receipt that placed nothing keeps its turn, since its instalments may yet come.
+    stage = F.when(posted, progress.POSTED).when(placed, progress.ALLOCATED)
+    stage = stage.when(~F.col("listed"), progress.WAITING)
+    handled = receipts.withColumns({"stage": stage, "schedule_id": F.col("directed_at")})
     effects = receipts.where(posted).select(*_EFFECT_COLUMNS)
     allocations = as_allocations(tx, rows.where(placed))
     if resumed:
@@ -191,7 +201,7 @@ def post_new_payments(tx: Transaction) -> Posting:
         results, statuses = tx.stage(posting_results(effects)), statuses_after(allocations)
         units = tx["units"]
 
-    tx.append(HANDLED_RECEIPTS, handled)
+    progress.record_stage(tx, handled.dropna(subset="stage"), F.col("stage"))
     tx.append(ALLOCATIONS, allocations)
     tx.append("agreements", _new_agreements(tx, results, units))
     tx.update("payment_schedules", statuses, _INSTALMENT_KEY)
@@ -202,13 +212,6 @@ def post_new_payments(tx: Transaction) -> Posting:
     return Posting(effects, allocations, unit_writes)
 
 
-def pending_receipts(tables: Tables) -> DataFrame:
-    """The stored receipts that are not posted: those of unknown bookings, and the newest."""
-    if HANDLED_RECEIPTS not in tables:
-        return tables["payments"]
-    return tables["payments"].join(tables[HANDLED_RECEIPTS].where("posted"), "payment_id", "anti")
-
-
 def create_due_agreements(tx: Transaction) -> None:
     """Step: create the agreements that the receipts have earned, without posting anything else."""
     accounts = stored_accounts(tx["bookings"].drop("posted_amount"), tx["agreements"])

@@ -11,11 +11,14 @@ from plinth.functions.money import MONEY, TOTAL, or_zero
 from plinth.functions.text import is_blank, message
 from plinth.operators.joins import flag_present, lookup
 from plinth.operators.rules import breaks_rule
+from plinth.sources.parquet import BY_DUE_MONTH
 from plinth.sources.schemas import SCHEDULES
 from plinth.sources.sequences import with_new_ids
-from plinth.sources.warehouse import Source, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 # Why a booking cannot use its template, in the order in which the reasons are tested.
+NO_TEMPLATE = "No schedule template"
 TEMPLATE_MISSING = "Schedule template %s does not exist"
 TEMPLATE_INCOMPLETE = "Total percentage for template %s is not 100"
 TEMPLATE_STEP_INVALID = "Invalid step in template %s"
@@ -144,8 +147,9 @@ def open_loaded_bookings(tx: Transaction) -> None:
 
 
 def sweep_overdue(tx: Transaction) -> None:
-    """Step: write the instalments with those past their due date marked Overdue."""
+    """Step: mark the instalments past their due date Overdue, rewriting only their due months."""
     today = tx.now.date()
+    tx.partition(SCHEDULES.name, BY_DUE_MONTH)
     tx.edit(SCHEDULES.name, _is_late(today), lambda rows: mark_overdue(rows, today).drop("changed"))
 
 
@@ -158,15 +162,27 @@ def validate_templates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _unscheduled(tables: Tables) -> DataFrame:
+    return tables["bookings"].join(tables["payment_schedules"], "booking_id", "left_anti")
+
+
 def generate_schedules(spark: SparkSession, source: Source) -> DataFrame:
-    """Expand the template of every booking that has no instalments yet."""
+    """Expand the template of every booking that has no instalments yet.
+
+    Each such booking either gets its instalments here, or is listed by ``unplanned_bookings``.
+    """
     tables = open_tables(spark, source)
-    unscheduled = (
-        tables["bookings"]
-        .where(~is_blank("schedule_template"))
-        .join(tables["payment_schedules"], "booking_id", "left_anti")
-    )
-    return planned_instalments(with_plan(unscheduled, tables["schedule_templates"]))
+    named = _unscheduled(tables).where(~is_blank("schedule_template"))
+    return planned_instalments(with_plan(named, tables["schedule_templates"]))
+
+
+def unplanned_bookings(spark: SparkSession, source: Source) -> DataFrame:
+    """List the bookings that have no instalments and can get none from a template, and why."""
+    tables = open_tables(spark, source)
+    reason = F.when(is_blank("schedule_template"), NO_TEMPLATE).otherwise(F.col("template_error"))
+    shown = ("booking_id", "booking_status", "booking_price", "schedule_template")
+    planned = with_plan(_unscheduled(tables), tables["schedule_templates"])
+    return planned.select(*shown, reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def open_new_bookings(

@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.money import less, or_zero
+from plinth.ledger.progress import POSTED_THROUGH
 from plinth.operators.joins import lookup
-from plinth.sources.warehouse import SHORTCUT, Snapshot, Tables, Transaction, Warehouse
-
-# Every receipt of a known booking is posted up to this id.
-POSTED_THROUGH = f"{SHORTCUT}posted_payment_id"
+from plinth.sources.snapshots import Snapshot, Tables, Transaction
+from plinth.warehouse import Warehouse
 
 # ``total_paid`` under this name is up to date, for callers that work it out once for many reports.
 CURRENT_TOTAL = "current_total_paid"

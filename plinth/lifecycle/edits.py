@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.domain import Agreement, Booking, Event, Instalment, Unit
-from plinth.functions.columns import differs, is_true, last_written
-from plinth.ledger.accounts import stored_accounts, with_related_statuses
-from plinth.lifecycle.transitions import last_unit_writes, with_status_writes
+from plinth.functions.columns import differs, is_true
+from plinth.ledger.accounts import with_related_statuses
+from plinth.lifecycle.cascade import apply_edits
 from plinth.operators.joins import lookup, narrowing, touched, union_all
-from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS
-from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 # Every edit that a job has dealt with, so that no job applies it again.
 EDIT_LOG = "status_edit_log"
@@ -46,38 +46,10 @@ def new_edits(journal: DataFrame, log: DataFrame | None) -> DataFrame:
     return unseen.withColumn("late", is_true(F.col("seq") < F.col("reached"))).drop("reached")
 
 
-def edit_results(accounts: DataFrame, edits: DataFrame) -> DataFrame:
-    """Apply ``edits`` in order. One row per edited account, with its last writes."""
-    timeline = Timeline(edits, ["booking_id"], ["seq"])
-    return (
-        with_status_writes(timeline, timeline.join(timeline.slice(edits), accounts))
-        .groupBy("booking_id", "unit_id")
-        .agg(
-            last_written("sets_booking", "seq").alias("booking_status"),
-            last_written("sets_agreement", "seq").alias("agreement_status"),
-            last_written("sets_unit", "seq").alias("sets_unit"),
-            F.max(F.when(F.col("sets_unit").isNotNull(), F.col("seq"))).alias("seq"),
-            F.bool_or("cancels").alias("cancelled"),
-        )
-    )
-
-
 def merge_edits(tx: Transaction, journal: DataFrame) -> None:
     """Step: log the new edits, and apply those that are not late to the four tables they reach."""
     edits = tx.append_now(EDIT_LOG, new_edits(journal, tx.get(EDIT_LOG)))
-    stored = (tx[table.name] for table in (BOOKINGS, AGREEMENTS, SCHEDULES))
-    bookings, agreements, instalments = map(narrowing(edits, "booking_id"), stored)
-    accounts = stored_accounts(bookings, agreements)
-    results = tx.stage(edit_results(accounts, edits.where(~F.col("late"))))
-
-    live = instalments.where(differs("status", Instalment.CANCELLED))
-    cancelled = touched(live, results.where("cancelled"), "booking_id").select(
-        "booking_id", "schedule_id", F.lit(Instalment.CANCELLED).alias("status")
-    )
-    tx.update("bookings", results.select("booking_id", "booking_status"))
-    tx.update("agreements", results.select("booking_id", "agreement_status"), ["booking_id"])
-    tx.update("units", last_unit_writes(results).select("unit_id", "status"))
-    tx.update("payment_schedules", cancelled, ["booking_id", "schedule_id"])
+    apply_edits(tx, edits.where(~F.col("late")))
 
 
 def edited_bookings(tables: Tables) -> DataFrame:
@@ -117,9 +89,13 @@ def cancellation_changes(tables: Tables, cancelled: DataFrame) -> DataFrame:
 
 
 def cancel_bookings(tx: Transaction, journal: DataFrame) -> DataFrame:
-    """Step: carry out the cancellations that no job has dealt with; return the rows they change."""
-    requests = new_edits(cancellation_requests(tx, journal), tx.get(EDIT_LOG))
-    requests = tx.append_now(EDIT_LOG, requests).where(~F.col("late"))
+    """Step: carry out the cancellations that no job has applied; return the rows they change.
+
+    A cancellation counts whatever its ``seq``, even one that ``merge_edits`` found too late.
+    """
+    applied = tx[EDIT_LOG].where(~F.col("late")) if EDIT_LOG in tx else None
+    requests = new_edits(cancellation_requests(tx, journal), applied)
+    requests = tx.append_now(EDIT_LOG, requests.withColumn("late", F.lit(False)))
     live = tx["bookings"].where(differs("booking_status", Booking.CANCELLED))
     cancelled = tx.stage(touched(live, requests, "booking_id").select("booking_id", "unit_id"))
     changes = tx.append_now(CANCELLATION_LOG, cancellation_changes(tx, cancelled))

@@ -14,7 +14,8 @@ from plinth.ledger.schedules import planned_instalments, with_plan
 from plinth.lifecycle.transitions import last_unit_writes, with_new_agreements, with_status_writes
 from plinth.operators.timeline import Timeline
 from plinth.sources.scratch import materialize
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 STATUS_HISTORY = "booking_status_history"
 
@@ -125,14 +126,14 @@ class Replay:
         """The same replay with its effects, or only these columns of them, computed once."""
         return replace(self, effects=materialize(self.effects.select(*columns or "*"), "effects"))
 
-    def accounts(self) -> DataFrame:
-        """The accounts as their events leave them, with the ``last_seq`` that was applied."""
+    def accounts(self, *kept: str) -> DataFrame:
+        """The accounts after their events, with the ``last_seq`` and any columns ``kept``."""
 
         def latest(written: str, before: str) -> Column:
             return F.coalesce(last_written(written, "seq"), F.max(before)).alias(before)
 
         return self.effects.groupBy("booking_id").agg(
-            *(F.max(name).alias(name) for name in (*TERMS, "is_new")),
+            *(F.max(name).alias(name) for name in (*TERMS, "is_new", *kept)),
             (F.max("received") + total("amount")).cast(TOTAL).alias("received"),
             latest("paid_now", "total_paid"),
             latest("sets_booking", "booking_status"),

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import differs
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.warehouse import Warehouse
 
 STILL_MISSING = "agreements_without_unit"
 

@@ -1,19 +1,38 @@
-"""Sorting tables by the key that jobs look them up by."""
+"""Laying tables out for the small batches that follow a large load."""
 
+import math
 from collections.abc import Iterable
 
-from plinth.sources.schemas import sort_key
-from plinth.sources.warehouse import Transaction
+from plinth.sources.parquet import BY_DUE_MONTH, by_hash
+from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS, sort_key
+from plinth.sources.snapshots import Transaction
 
+ROWS_PER_BUCKET = 250_000
+MAX_BUCKETS = 8_192
 
-def cluster_tables(tx: Transaction, names: Iterable[str]) -> None:
-    """Step: rewrite tables so that each file holds one range of the key.
+# Streams update scattered rows of these, which no date or range of ids would keep together.
+_UPDATED_BY_KEY = (BOOKINGS.name, AGREEMENTS.name, UNITS.name)
 
-    A small batch then reads and rewrites few files. This also merges the small files that streams
-    leave behind, and frees a table from the exported files.
+
+def cluster_tables(
+    tx: Transaction, names: Iterable[str], rows_per_bucket: int = ROWS_PER_BUCKET
+) -> None:
+    """Step: rewrite tables so that a small batch reads and rewrites little of them.
+
+    Instalments are partitioned by due month, and the other tables that get updates by a hash of
+    their key. The rest is sorted, so that each file holds one range of its lookup key. This also
+    merges the small folders that streams leave behind, and frees a table from the exported files.
     """
     for name in names:
         rows = tx[name]
-        # Further columns let the rows of a hot key spread over several ranges.
-        order = list(dict.fromkeys([sort_key(name, rows), *rows.columns[:2]]))
-        tx.replace_now(name, rows.orderBy(order))
+        key = sort_key(name, rows)
+        if name == SCHEDULES.name:
+            tx.replace(name, rows)
+            tx.partition(name, BY_DUE_MONTH)
+        elif name in _UPDATED_BY_KEY:
+            buckets = min(math.ceil(rows.count() / rows_per_bucket), MAX_BUCKETS) or 1
+            tx.replace(name, rows)
+            tx.partition(name, by_hash(key, buckets))
+        else:
+            # Further columns let the rows of a hot key spread over several ranges.
+            tx.replace(name, rows.orderBy(list(dict.fromkeys([key, *rows.columns[:2]]))))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.operators.merge import with_added_columns
 from plinth.session import concurrently
 from plinth.sources.schemas import BOOKINGS, SCHEDULES, Table
-from plinth.sources.warehouse import Transaction, Warehouse
+from plinth.sources.snapshots import Transaction
+from plinth.warehouse import Warehouse
 
 # The tables whose exports are out of date, with the columns that each gains.
 MIGRATIONS = {BOOKINGS: ("advance_amount",), SCHEDULES: ()}
@@ -38,7 +39,8 @@ def migrate(tx: Transaction) -> None:
 
     def write_and_check(table: Table) -> None:
         tx.replace_now(table.name, migrated(tx[table.name], table))
-        check_schema(tx.spark.read.parquet(*tx.paths(table.name)), table)
+        if folders := tx.paths(table.name):
+            check_schema(tx.spark.read.parquet(*folders), table)
 
     concurrently(tx.spark, (partial(write_and_check, table) for table in MIGRATIONS))
 

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from plinth.domain import Booking
 from plinth.functions.text import folded, is_blank
 from plinth.models.training import Bounds, clamped, fit_and_score, is_held_out, ledger_years
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.warehouse import Warehouse
 
 NAME = "cancellation_risk"
 QUALITY = f"{NAME}_quality"

@@ -15,7 +15,7 @@ from plinth.domain import AS_OF, LEDGER_START
 from plinth.functions.dates import month_index, month_index_of, month_start
 from plinth.functions.money import or_zero, total
 from plinth.sources.scratch import materialize
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 HORIZON_MONTHS = 6
 

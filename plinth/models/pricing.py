@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from plinth.functions.columns import ColumnOrName
 from plinth.functions.text import folded
 from plinth.models.training import Bounds, clamped, fit_and_score, is_held_out, ledger_years
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.warehouse import Warehouse
 
 NAME = "booking_prices"
 QUALITY = f"{NAME}_quality"

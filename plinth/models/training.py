@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import LEDGER_START
 from plinth.functions.columns import ColumnOrName, column
-from plinth.sources.warehouse import Snapshot, Transaction
+from plinth.sources.snapshots import Snapshot, Transaction
 
 HELD_OUT_ONE_IN = 5
 

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from plinth.domain import AS_OF, Agreement, Booking, Instalment
 from plinth.functions.money import indian_grouping
 from plinth.functions.text import is_blank, message
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.parquet import BY_DUE_MONTH, month_of
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables, pruned
+from plinth.warehouse import Warehouse
 
 REMINDER_OUTBOX = "reminder_outbox"
 BIRTHDAY_OUTBOX = "birthday_outbox"
@@ -30,10 +32,12 @@ BIRTHDAY_BODY = "Dear %s,\n\nWishing you a very Happy Birthday! 🎉\n\nWarm reg
 
 def instalments_to_remind(tables: Tables, as_of: date, days: int = REMINDER_DAYS) -> DataFrame:
     """Open instalments of signed, live bookings that fall due within ``days``, never reminded."""
-    upcoming = tables["payment_schedules"].where(
+    last_day = as_of + timedelta(days)
+    months = range(month_of(as_of), month_of(last_day) + 1)
+    upcoming = pruned(tables, "payment_schedules", BY_DUE_MONTH, months).where(
         F.col("status").isin(*Instalment.OPEN)
         & F.col("last_reminder_sent_at").isNull()
-        & F.col("due_date").between(as_of, as_of + timedelta(days))
+        & F.col("due_date").between(as_of, last_day)
     )
     signed = tables["agreements"].where(F.col("agreement_status") == Agreement.DONE)
     live = tables["bookings"].where(F.col("booking_status") != Booking.CANCELLED)
@@ -62,6 +66,7 @@ def reminder_messages(due: DataFrame) -> DataFrame:
     details = ("client_name", "instalment_no", "booking_code", amount, "due_date")
     return due.where(~is_blank("email")).select(
         "schedule_id",
+        "due_date",
         "email",
         message(REMINDER_SUBJECT, "instalment_no").alias("subject"),
         message(REMINDER_BODY, *details).alias("body"),
@@ -80,11 +85,16 @@ def birthday_messages(buyers: DataFrame, as_of: date, sender: str) -> DataFrame:
 
 
 def queue_reminders(tx: Transaction) -> None:
-    """Step: queue the day's reminders and stamp their instalments, so none is reminded twice."""
+    """Step: queue the day's reminders and stamp their instalments, so none is reminded twice.
+
+    Only the one or two months in which they fall due are read and written.
+    """
     messages = reminder_messages(instalments_to_remind(tx, tx.now.date()))
     stamps = {"last_reminder_sent_at": F.lit(tx.now), "queued_on": F.lit(tx.now.date())}
     queued = tx.append_now(REMINDER_OUTBOX, messages.withColumns(stamps))
-    tx.update("payment_schedules", queued.select("schedule_id", "last_reminder_sent_at"))
+    key = ["schedule_id", "due_date"]
+    tx.partition("payment_schedules", BY_DUE_MONTH)
+    tx.update("payment_schedules", queued.select(*key, "last_reminder_sent_at"), key)
 
 
 def queue_greetings(tx: Transaction, sender: str) -> None:
@@ -111,7 +121,7 @@ def daily_payment_reminders(
 ) -> DataFrame:
     """Queue a reminder for each instalment due within five days; return the day's outbox."""
     after = Warehouse(spark, data_dir, warehouse_dir).run(queue_reminders, as_of=as_of)
-    return outbox_of(after, REMINDER_OUTBOX, as_of)
+    return outbox_of(after, REMINDER_OUTBOX, as_of).drop("due_date")
 
 
 def daily_birthday_greetings(

@@ -10,8 +10,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The keys of a batch of up to this many rows are handed to the Parquet reader as a filter.
-MAX_PUSHED_KEYS = 256
+# The keys of a batch of up to this many rows are handed to the Parquet reader as a filter. It
+# walks each list of keys recursively, so they come in several short ones.
+MAX_PUSHED_KEYS = 1024
+KEYS_PER_LIST = 64
 
 
 def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -48,14 +50,21 @@ def key_filters(batch: DataFrame, *keys: str) -> dict[str, Column]:
     rows = batch.select(*keys).take(MAX_PUSHED_KEYS + 1)
     if len(rows) > MAX_PUSHED_KEYS:
         return {}
-    return {key: F.col(key).isin(sorted({row[key] for row in rows} - {None})) for key in keys}
+    return {key: _among(key, sorted({row[key] for row in rows} - {None})) for key in keys}
+
+
+def _among(key: str, values: list[int] | list[str]) -> Column:
+    """``isin`` as one call to the JVM. Texts go in hexadecimal, which needs no quoting."""
+    literals = [f"{v}L" if isinstance(v, int) else f"string(X'{v.encode().hex()}')" for v in values]
+    lists = (literals[at : at + KEYS_PER_LIST] for at in range(0, len(literals), KEYS_PER_LIST))
+    return F.expr(" OR ".join(f"{key} IN ({', '.join(some)})" for some in lists) or "false")
 
 
 def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows stored tables to the rows whose ``key`` occurs in ``batch``.
 
     For a small batch it is a filter, by which Parquet skips most of a table that is sorted by the
-    key. For a large one it is a join. The rows are the same either way.
+    key or has a Bloom filter on it. For a large one it is a join, which gives the same rows.
     """
     filters, keys = key_filters(batch, key), batch.select(key).distinct()
     if filters:

@@ -15,7 +15,8 @@ from plinth.lifecycle.edits import merge_edits
 from plinth.lifecycle.transitions import with_new_agreements
 from plinth.operators.timeline import Timeline
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
-from plinth.sources.warehouse import Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 ENTRY_POSTINGS = "entry_postings"
 

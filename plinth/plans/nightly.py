@@ -12,7 +12,8 @@ from plinth.ledger.posting import post_new_payments
 from plinth.ledger.schedules import sweep_overdue
 from plinth.notify.outbox import REMINDER_OUTBOX, outbox_of, queue_reminders
 from plinth.operators.joins import flag_present
-from plinth.sources.warehouse import Transaction, Warehouse
+from plinth.sources.snapshots import Transaction
+from plinth.warehouse import Warehouse
 
 
 def close_day(tx: Transaction) -> None:

@@ -13,7 +13,8 @@ from plinth.ledger.totals import CURRENT_TOTAL, with_cached_total, with_received
 from plinth.operators.joins import flag_present, union_all
 from plinth.reports import financials, inventory, kpis, trends
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
-from plinth.sources.warehouse import Source, Tables, Transaction, Warehouse, open_tables
+from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
+from plinth.warehouse import Warehouse
 
 ENTRY_FINANCIALS = "entry_financials"
 

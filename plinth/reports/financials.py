@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Agreement, Instalment
 from plinth.functions.money import indian_grouping, less, percent_of_price, progress, total
 from plinth.ledger.totals import with_cached_total, with_received
-from plinth.sources.warehouse import Source, Tables, open_tables
+from plinth.sources.snapshots import Source, Tables, open_tables
 
 NO_AGREEMENT = "Not Created"
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Booking, Unit
 from plinth.functions.money import RATE, or_zero, percent, progress, total
 from plinth.ledger.totals import TOTAL_COLUMNS, with_cached_total
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 # The columns of ``active_bookings`` that order a unit's bookings from oldest to newest.
 BOOKING_RECENCY = ("undated", "created_at", "booking_id")

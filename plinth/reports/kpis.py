@@ -8,7 +8,7 @@ from plinth.functions.columns import differs
 from plinth.functions.money import RATE, TOTAL, less, or_zero, percent, percent_of_positive, total
 from plinth.functions.text import folded
 from plinth.ledger.totals import with_received
-from plinth.sources.warehouse import Source, Tables, open_tables
+from plinth.sources.snapshots import Source, Tables, open_tables
 
 
 def _portfolio(tables: Tables, price: Column) -> DataFrame:

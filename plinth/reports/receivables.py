@@ -11,7 +11,7 @@ from plinth.functions.money import RATE, TOTAL, less, percent, total
 from plinth.ledger.allocation import allocate, is_allocatable, open_balances, with_allocated_amount
 from plinth.ledger.totals import with_received
 from plinth.operators.timeline import Timeline
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 # Ageing buckets, each with the most days past the due date that it holds.
 AGEING_BUCKETS = {"not_due": 0, "1-30": 30, "31-60": 60, "61-90": 90}

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.money import MONEY
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 SKETCH_BITS = 14

@@ -13,7 +13,7 @@ from plinth.domain import AS_OF, LEDGER_START, Booking, Instalment
 from plinth.functions.columns import differs
 from plinth.functions.dates import fiscal_year, month_index, month_index_of, month_start
 from plinth.functions.money import TOTAL, less, percent, percent_of_positive, total
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 
 def _by_month(key: str) -> WindowSpec:

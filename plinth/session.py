@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from plinth.operators.joins import MAX_PUSHED_KEYS
+from plinth.operators.joins import KEYS_PER_LIST
 
 T = TypeVar("T")
 
@@ -20,9 +20,16 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A change rewrites the files that it falls into, and a small batch reads only its keys' pages.
+    # A file's codes fit its Bloom filter, and a small batch reads only its keys' pages.
     "spark.sql.files.maxRecordsPerFile": "1000000",
-    "spark.sql.parquet.pushdown.inFilterThreshold": str(MAX_PUSHED_KEYS),
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
+    # Listing a table's few hundred due months in place is quicker than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
+    # A stream's state has a row per booking, which need not fit into memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job or a micro-batch runs dozens of plans, so what each costs to build and compile adds up.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",

@@ -1,30 +1,36 @@
-"""Entry sheets as CSV exports: one folder per sheet, and a header row in every file."""
+"""Entry sheets as CSV exports, in which every file has a header row of its own.
+
+Spark's CSV source applies one file's columns and line ending to all. So the files are read once as
+lines, in a batch or as a stream, and each is put together and named by its own header in the JVM.
+"""
 
-import csv
 from collections.abc import Sequence
 from functools import partial
-from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from plinth.functions.columns import first_failure, is_true
 from plinth.functions.text import blank_to_null
 from plinth.operators.joins import union_all
 from plinth.session import concurrently
-from plinth.sources.schemas import FORM_SHEETS, SUBMISSIONS, Sheet
+from plinth.sources.schemas import FORM_SHEETS, SHEETS, SUBMISSIONS, Sheet
 from plinth.sources.scratch import materialize
 
 # The dialect of spreadsheet exports (RFC 4180): quotes are doubled, and no padding is dropped.
-_DIALECT = {
+WRITE_OPTIONS = {
     "header": True,
-    "quote": '"',
+    "quoteAll": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    # One task puts the rows of a file together, so exports stay small.
+    "maxRecordsPerFile": 1_000_000,
 }
 
-# A file with line breaks inside its cells cannot be split between tasks, so exports stay small.
-_ROWS_PER_FILE = 1_000_000
+# A quoted or a bare cell, with the comma after it.
+_CELL = r'\G("(?:[^"]++|"")*+"|(?!")[^,\n]*+),'
 
 
 def export_sheets(
@@ -34,8 +40,7 @@ def export_sheets(
 
     def export(sheet: Sheet) -> None:
         rows = submissions.where(F.col("sheet_name") == sheet.name)
-        writer = rows.select("seq", "submit", *sheet.cells).write.options(**_DIALECT)
-        writer = writer.options(quoteAll=True, maxRecordsPerFile=_ROWS_PER_FILE)
+        writer = rows.select("seq", "submit", *sheet.cells).write.options(**WRITE_OPTIONS)
         writer.csv(f"{folder}/{sheet.name}")
 
     concurrently(submissions.sparkSession, (partial(export, sheet) for sheet in sheets))
@@ -44,64 +49,82 @@ def export_sheets(
 def read_sheets(
     spark: SparkSession, folder: str, sheets: Sequence[Sheet] = FORM_SHEETS
 ) -> DataFrame:
-    """The exported sheets as a ``submissions`` table, ready for the intake jobs.
+    """Exports that lie in a folder per sheet as a ``submissions`` table; see ``sheet_entries``."""
+    lines = union_all(
+        sheet_lines(spark.read, f"{folder}/{sheet.name}", sheet.name) for sheet in sheets
+    )
+    return sheet_entries(spark, lines).drop("file")
 
-    Cells are found by header name, so every file may order its columns differently. Empty cells
-    and absent columns are null; all other text is unchanged. Raises ``ValueError`` if a file has
-    no ``seq`` column, or lacks the ``submit`` column that its sheet needs.
-    """
-    read = (partial(_read_folder, spark, f"{folder}/{sheet.name}", sheet) for sheet in sheets)
-    groups = [rows for by_header in concurrently(spark, read) for rows in by_header]
-    return union_all(groups) if groups else _as_submissions(spark.range(0), {})
-
-
-def _read_folder(spark: SparkSession, path: str, sheet: Sheet) -> list[DataFrame]:
-    """The rows under each distinct header. Spark would apply one file's header to all."""
-    headers = materialize(_first_lines(spark, path), "headers")
-    distinct = [row.header for row in headers.select("header").distinct().collect()]
-    if len(distinct) == 1:
-        return [_read_files(spark, path, sheet, distinct[0])]
-    return [
-        _read_files(spark, path, sheet, header, headers.where(F.col("header") == header))
-        for header in distinct
-    ]
-
-
-def _first_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``_file`` with its ``header``. A task gets one whole file, and stops after one line."""
-    session = spark.newSession()
-    for setting in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"):
-        session.conf.set(setting, "1t")
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(path, lineSep="\n").select("_metadata.file_name", "value")
-    firsts = lines.rdd.mapPartitions(lambda rows: map(tuple, islice(rows, 1)))
-    return spark.createDataFrame(firsts, "_file string, header string")
-
-
-def _read_files(
-    spark: SparkSession, path: str, sheet: Sheet, header: str, files: DataFrame | None = None
+
+def sheet_lines(
+    reader: DataFrameReader | DataStreamReader, folder: str, sheet_name: str | None = None
 ) -> DataFrame:
-    headings = next(csv.reader([header]), [])
-    if sheet.has_tick_box and "submit" not in headings:
-        raise ValueError("Submit column not found")
-    if "seq" not in headings:
-        raise ValueError("Seq column not found")
-
-    # Staff add columns of their own, whose headings may repeat.
-    known = [name if name in SUBMISSIONS.schema.names else None for name in headings]
-    rows = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=", ".join(f"{name or f'other_{n}'} string" for n, name in enumerate(known)),
-        multiLine=True,
-        lineSep="\r\n" if header.endswith("\r") else "\n",
+    """The lines of all files below ``folder``. Without a ``sheet_name``, each row names its own."""
+    return reader.text(folder, lineSep="\n", recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+        F.lit(sheet_name).cast("string").alias("folder_sheet"),
+    )
+
+
+def sheet_entries(spark: SparkSession, lines: DataFrame) -> DataFrame:
+    """The ``sheet_lines`` of whole files as rows of ``submissions``, each with its ``file``.
+
+    Cells are found by header name, so every file may order its columns differently and add its own.
+    Empty cells and absent columns are null; all other text is unchanged. Raises ``ValueError`` if a
+    file lacks the ``submit`` column that its sheet needs, lacks a readable ``seq``, or is not CSV.
+    """
+    header, cells = F.col("header"), F.col("cells")
+
+    def cell(name: str) -> Column:
+        return F.get(cells, F.array_position(header, name).cast("int") - 1)
+
+    names = SUBMISSIONS.schema.names
+    has_no_box = F.col("folder_sheet").isin([s.name for s in SHEETS if not s.has_tick_box])
+    fault = first_failure(
+        (~F.array_contains(header, "submit") & ~is_true(has_no_box), "Submit column not found"),
+        (~F.array_contains(header, "seq"), "Seq column not found"),
+        (F.array_join(cells, ",") != F.col("text"), "Misplaced quote"),
+        (F.col("is_entry") & _unquoted(F.col("seq")).try_cast("long").isNull(), "Unreadable seq"),
     )
-    if files is not None:
-        rows = rows.withColumn("_file", F.col("_metadata.file_name")).join(files, "_file", "semi")
-    cells = {name: blank_to_null(name) for name in known if name}
-    return _as_submissions(rows, cells | {"sheet_name": F.lit(sheet.name)})
+    rows = (
+        _rows_of(lines)
+        .withColumns({name: cell(name) for name in names})
+        .withColumn("is_entry", (F.col("row") > 1) & F.col("text").rlike('[^,"]'))
+        .withColumn("fault", fault)
+        .withColumns({name: blank_to_null(_unquoted(F.col(name))) for name in names})
+        .withColumn("sheet_name", F.coalesce("folder_sheet", "sheet_name"))
+    )
+    typed = (F.col(field.name).try_cast(field.type) for field in SUBMISSIONS.fields)
+    rows = materialize(rows.select(*typed, "file", "row", "is_entry", "fault"), "entries", spark)
+    if bad := rows.dropna(subset="fault").orderBy("file", "row").first():
+        raise ValueError(f"{bad.fault} in row {bad.row} of {bad.file}")
+    return rows.where("is_entry").select(*names, "file")
+
 
+def _rows_of(lines: DataFrame) -> DataFrame:
+    """Each ``row`` of each file: its ``text``, its quoted ``cells``, and the file's ``header``.
 
-def _as_submissions(rows: DataFrame, cells: dict[str, Column]) -> DataFrame:
-    return rows.select(
-        [cells.get(f.name, F.lit(None)).cast(f.type).alias(f.name) for f in SUBMISSIONS.fields]
+    A line starts a row unless an odd number of quotes comes before it.
+    """
+    so_far = Window.partitionBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_line = so_far.orderBy("block", "position")
+    quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
+    cells = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_CELL), 1)
+    headings = F.when(F.col("row") == 1, F.transform("cells", _unquoted))
+    return (
+        lines.withColumns({"position": F.monotonically_increasing_id(), "quotes": quotes})
+        .withColumn("starts", (F.sum("quotes").over(by_line) - F.col("quotes")) % 2 == 0)
+        .withColumn("row", F.count_if("starts").over(by_line))
+        .groupBy("file", "folder_sheet", "row")
+        .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
+        .withColumn("cells", cells)
+        .withColumn("header", F.first(headings).over(so_far.orderBy("row")))
     )
+
+
+def _unquoted(cell: Column) -> Column:
+    inner = F.substring(cell, 2, F.length(cell) - 2)
+    return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -1,13 +1,58 @@
-"""Reading a list of Parquet paths, and telling which of their files hold certain rows."""
+"""Tables as folders of Parquet, which Spark partitions, sorts and gives Bloom filters."""
 
-from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plinth.operators.joins import narrowing, union_all
+from plinth.sources import files
+from plinth.sources.schemas import UNIQUE_CODES, sort_key
+
+# A batch tests thousands of keys against each row group, so a single test must hardly ever err.
+_FALSE_POSITIVE_RATE = 1e-6
+_WRITE_OPTIONS = {
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.bloom.filter.adaptive.enabled": True,
+    "parquet.bloom.filter.max.bytes": 8 << 20,
+}
+_FILTER_SIZES = 10
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """Folders ``<name>=<value>``, the value being an integer ``expression`` of one ``column``."""
+
+    name: str
+    column: str
+    expression: str
+
+    @property
+    def value(self) -> Column:
+        """The partition of a row."""
+        return F.expr(self.expression).alias(self.name)
+
+    def pick(self, folders: Sequence[str], wanted: Container[int]) -> tuple[str, ...]:
+        """Those of ``folders`` whose value is ``wanted``."""
+        return tuple(folder for folder in folders if int(folder.rpartition("=")[2]) in wanted)
+
+
+UNDATED = 0
+BY_DUE_MONTH = Partitioning(
+    "due_month", "due_date", f"coalesce(100 * year(due_date) + month(due_date), {UNDATED})"
+)
+
+
+def month_of(day: date) -> int:
+    """The value of ``BY_DUE_MONTH`` for that day."""
+    return 100 * day.year + day.month
+
+
+def by_hash(key: str, buckets: int) -> Partitioning:
+    """So many equally large partitions, however the values of ``key`` are spread."""
+    return Partitioning("bucket", key, f"pmod(xxhash64({key}), {buckets})")
 
 
 def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str]) -> DataFrame:
@@ -17,34 +62,30 @@ def read_paths(spark: SparkSession, schema: StructType, paths: Sequence[str]) ->
     return spark.range(0).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
 
 
-def split_by_rows(
-    spark: SparkSession,
-    schema: StructType,
-    paths: Sequence[str],
-    wanted: Sequence[DataFrame | Column],
-) -> tuple[Sequence[str], Sequence[str]]:
-    """The files under ``paths`` that may hold a ``wanted`` row, and the paths of all other rows.
+def write_table(
+    name: str, rows: DataFrame, path: str, partitioning: Partitioning | None, sort: bool
+) -> tuple[str, ...]:
+    """Write rows of the table ``name`` to a new ``path``, and return the folders that hold them.
 
-    Rows are wanted by a condition, or by a table that has their key as its only column.
+    Files get a Bloom filter on the code that must stay unique, so that the intake can rule out a
+    new code without reading rows. If they are to ``sort``, a lookup reads only its keys' pages.
     """
-    if not paths or not wanted:
-        return (), paths
-    rows = read_paths(spark, schema, paths).withColumn("_file", F.col("_metadata.file_path"))
-    every_file = set(map(_plain, rows.inputFiles()))
-
-    def holders(which: DataFrame | Column) -> DataFrame:
-        if isinstance(which, Column):
-            return rows.where(which)
-        return which if len(every_file) == 1 else narrowing(which, *which.columns)(rows)
-
-    if len(every_file) == 1:
-        found = set() if all(holders(which).isEmpty() for which in wanted) else every_file
-    else:
-        names = union_all(holders(which).select("_file") for which in wanted).distinct()
-        found = {_plain(name) for (name,) in names.collect()}
-    return sorted(found), sorted(every_file - found) if found else paths
-
-
-def _plain(uri: str) -> str:
-    parts = urlsplit(uri)
-    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+    order = [sort_key(name, rows)] if sort else []
+    filtered = {UNIQUE_CODES[name]} if name in UNIQUE_CODES else set()
+    if partitioning:
+        # Rebalancing gathers a partition's rows into few files, and splits a hot one.
+        rows = rows.select("*", partitioning.value).hint("rebalance", partitioning.name)
+        filtered |= {partitioning.column} & set(order)
+        order.insert(0, partitioning.name)
+
+    writer = (rows.sortWithinPartitions(order) if order else rows).write.options(**_WRITE_OPTIONS)
+    for column in filtered:
+        writer.option(f"parquet.bloom.filter.enabled#{column}", True)
+        writer.option(f"parquet.bloom.filter.fpp#{column}", _FALSE_POSITIVE_RATE)
+        writer.option(f"parquet.bloom.filter.candidates.number#{column}", _FILTER_SIZES)
+    if not partitioning:
+        writer.parquet(path)
+        return (path,)
+    writer.partitionBy(partitioning.name).parquet(path)
+    written = files.names_in(rows.sparkSession, path)
+    return tuple(f"{path}/{folder}" for folder in written if folder.startswith(partitioning.name))

@@ -50,8 +50,8 @@ class RunTime(Enum):
 class Field:
     """A column and the rules its values must follow.
 
-    ``parent`` is the table whose key the column points at. An ``added`` column is absent from
-    exported tables and comes with the job that needs it; a ``retired`` one goes at migration.
+    An ``added`` column is absent from exported tables and comes with the job that needs it; a
+    ``retired`` one goes at migration.
     """
 
     name: str
@@ -62,27 +62,37 @@ class Field:
     minimum: int | None = None
     maximum: int | None = None
     default: str | int | RunTime | None = None
-    parent: str | None = None
     added: bool = False
     retired: bool = False
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's columns, the first of which identifies a row, and its other unique keys."""
+    """A table's columns and its unique ``natural_key``. If it ``has_id``, that comes first."""
 
     name: str
     fields: tuple[Field, ...]
     natural_key: tuple[str, ...] = ()
+    has_id: bool = True
 
     def __getitem__(self, name: str) -> Field:
         return {field.name: field for field in self.fields}[name]
 
     @property
     def key(self) -> str:
-        """The identifying column."""
+        """The first column."""
         return self.fields[0].name
 
+    @property
+    def identity(self) -> tuple[str, ...]:
+        """The columns that identify a row."""
+        return (self.key,) if self.has_id else self.natural_key
+
+    @property
+    def status(self) -> str | None:
+        """The column that holds a row's status, if there is one."""
+        return next((field.name for field in self.fields if field.name.endswith("status")), None)
+
     @property
     def schema(self) -> StructType:
         """The columns of the table as it is exported."""
@@ -113,6 +123,7 @@ TEMPLATES = Table(
         Field("percentage", RATE, required=True),
     ),
     natural_key=("template_name", "instalment_no"),
+    has_id=False,
 )
 
 BLOCKS = Table(
@@ -131,7 +142,7 @@ UNITS = Table(
     "units",
     (
         Field("unit_id", ID, required=True),
-        Field("project_id", ID, required=True, parent="projects"),
+        Field("project_id", ID, required=True),
         Field("block_code", required=True, max_length=10),
         Field("unit_number", required=True, max_length=20),
         Field("floor_number", INT),
@@ -176,9 +187,9 @@ BOOKINGS = Table(
     (
         Field("booking_id", ID, required=True),
         Field("booking_code", required=True, max_length=50),
-        Field("project_id", ID, required=True, parent="projects"),
-        Field("unit_id", ID, required=True, parent="units"),
-        Field("client_id", ID, required=True, parent="buyers"),
+        Field("project_id", ID, required=True),
+        Field("unit_id", ID, required=True),
+        Field("client_id", ID, required=True),
         Field("booking_date", DATE, default=RunTime.TODAY),
         Field("booking_price", MONEY, required=True),
         Field("agreement_threshold_percent", RATE, default=20),
@@ -186,7 +197,7 @@ BOOKINGS = Table(
         Field("booking_status", max_length=20, allowed=Booking.ALL, default=Booking.BOOKED),
         Field("booked_by"),
         Field("remarks"),
-        Field("schedule_template", max_length=100, parent="schedule_templates"),
+        Field("schedule_template", max_length=100),
         _CREATED_AT,
         Field("advance_amount", MONEY, minimum=0, default=0, added=True),
         Field("total_paid", TOTAL, default=0, added=True),
@@ -199,8 +210,8 @@ AGREEMENTS = Table(
     "agreements",
     (
         Field("agreement_id", ID, required=True),
-        Field("booking_id", ID, required=True, parent="bookings"),
-        Field("client_id", ID, required=True, parent="buyers"),
+        Field("booking_id", ID, required=True),
+        Field("client_id", ID, required=True),
         Field("pan_number", max_length=20),
         Field("agreement_date", DATE),
         Field("agreement_status", max_length=20, allowed=Agreement.ALL, default=Agreement.PENDING),
@@ -214,7 +225,7 @@ SCHEDULES = Table(
     "payment_schedules",
     (
         Field("schedule_id", ID, required=True),
-        Field("booking_id", ID, required=True, parent="bookings"),
+        Field("booking_id", ID, required=True),
         Field("instalment_no", INT, required=True, minimum=1, maximum=MAX_INSTALMENTS),
         Field("milestone_name", max_length=100),
         Field("due_date", DATE),
@@ -232,9 +243,9 @@ PAYMENTS = Table(
     "payments",
     (
         Field("payment_id", ID, required=True),
-        Field("project_id", ID, required=True, parent="projects"),
-        Field("booking_id", ID, required=True, parent="bookings"),
-        Field("schedule_id", ID, parent="payment_schedules"),
+        Field("project_id", ID, required=True),
+        Field("booking_id", ID, required=True),
+        Field("schedule_id", ID),
         Field("receipt_no", required=True, max_length=50),
         Field("payment_date", DATE, required=True),
         Field("amount", MONEY, required=True),
@@ -253,16 +264,18 @@ PAYMENTS = Table(
 ALLOCATION_TABLE = Table(
     "payment_allocations",
     (
-        Field("payment_id", ID, required=True, parent="payments"),
-        Field("schedule_id", ID, required=True, parent="payment_schedules"),
-        Field("booking_id", ID, required=True, parent="bookings"),
+        Field("payment_id", ID, required=True),
+        Field("schedule_id", ID, required=True),
+        Field("booking_id", ID, required=True),
         Field("instalment_no", INT),
         Field("open_before", MONEY),
+        Field("status_before", allowed=Instalment.OPEN),
         Field("allocated_amount", MONEY, required=True),
         Field("schedule_status", allowed=(Instalment.PARTIALLY_PAID, Instalment.PAID)),
         _CREATED_AT,
     ),
     natural_key=("payment_id", "schedule_id"),
+    has_id=False,
 )
 
 STAGED_PAYMENTS = Table(
@@ -329,6 +342,21 @@ DELIVERIES = Table(
     ),
 )
 
+# What an agreement's columns are called where it is exported beside its booking.
+AGREEMENT_COLUMNS = {
+    name: f"agreement_{name.removeprefix('agreement_')}"
+    for name in AGREEMENTS.schema.names
+    if name != "booking_id"
+}
+
+NEWER_SALES = Table(
+    "newer_bookings",
+    BOOKINGS.fields
+    + tuple(Field(exported, AGREEMENTS[name].type) for name, exported in AGREEMENT_COLUMNS.items()),
+)
+
+NEWER_PAYMENTS = Table("newer_payments", PAYMENTS.fields)
+
 
 @dataclass(frozen=True)
 class Sheet:
@@ -434,9 +462,20 @@ STORED_TABLES = (
     SCHEDULES,
     PAYMENTS,
 )
-RAW_INPUTS = (STAGED_PAYMENTS, STAGED_SCHEDULES, SUBMISSIONS, JOURNAL, DELIVERIES)
+RAW_INPUTS = (
+    STAGED_PAYMENTS,
+    STAGED_SCHEDULES,
+    SUBMISSIONS,
+    JOURNAL,
+    DELIVERIES,
+    NEWER_SALES,
+    NEWER_PAYMENTS,
+)
 TABLES = {table.name: table for table in (*STORED_TABLES, *RAW_INPUTS)}
 
+# The code of each table that every new entry is checked against.
+UNIQUE_CODES = {sheet.target.name: sheet.target.natural_key[0] for sheet in FORM_SHEETS}
+
 _LOOKED_UP_BY = {
     BUYERS.name: "client_code",
     AGREEMENTS.name: "booking_id",

@@ -43,14 +43,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, for a result that is read several times."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, for a result that is read several times.
+
+    They are read in their own session, or in ``spark``. That of a stream has no adaptive execution.
+    """
+    spark = spark or rows.sparkSession
     folder = OwnFolder(spark, _TEMPORARY_ROOT.get() or shared_root(spark), label)
-    return write_and_read(rows, folder.path)
+    return write_and_read(rows, folder.path, spark)
 
 
-def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, spark: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a path that must not exist yet, and return a scan of what was written."""
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)

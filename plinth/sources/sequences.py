@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from plinth.operators.ids import rising_ids
 from plinth.operators.joins import union_all
-from plinth.sources.exports import DELETED_ROWS, deleted_keys
 from plinth.sources.schemas import ALLOCATION_TABLE, STORED_TABLES, Table
-from plinth.sources.warehouse import SHORTCUT, Tables, Transaction
+from plinth.sources.snapshots import SHORTCUT, Snapshot, Tables, Transaction
 
 
 def highest_id_in_use(tables: Tables, table: Table) -> int:
-    """The highest id that ``table`` holds or held, or that another table points at; else 0.
+    """The highest id that ``table`` holds, or that another table points at; else 0.
 
     Dangling links count, or a new booking could inherit the receipts of one that is missing.
     """
@@ -20,8 +19,6 @@ def highest_id_in_use(tables: Tables, table: Table) -> int:
         for other in (*STORED_TABLES, ALLOCATION_TABLE)
         if other.name in tables and table.key in other.schema.names
     ]
-    if DELETED_ROWS in tables:
-        holders.append(deleted_keys(tables, table))
     return (union_all(holders).agg(F.max(table.key)).first()[0] or 0) if holders else 0
 
 
@@ -29,5 +26,21 @@ def with_new_ids(tx: Transaction, table: Table, rows: DataFrame, *order: str) ->
     """Add the key column of ``table`` as ``rising_ids``. Stored ids are scanned once per export."""
     mark = f"{SHORTCUT}last_id/{table.name}"
     above = tx.marks[mark] if mark in tx.marks else highest_id_in_use(tx, table)
+    above = max(above, tx.marks.get(_retired(table), above))
     rows, tx.marks[mark] = rising_ids(rows, order, table.key, above)
     return rows
+
+
+def retire_ids(tx: Transaction, table: Table, deleted: DataFrame) -> None:
+    """Step: keep new ids above those of the ``deleted`` rows."""
+    if (highest := deleted.agg(F.max(table.key)).first()[0]) is not None:
+        tx.marks[_retired(table)] = max(highest, tx.marks.get(_retired(table), highest))
+
+
+def has_lost_rows(tables: Snapshot, table: Table) -> bool:
+    """Whether a job has ever deleted a row of ``table``."""
+    return _retired(table) in tables.marks
+
+
+def _retired(table: Table) -> str:
+    return f"highest_deleted_id/{table.name}"

@@ -12,6 +12,7 @@ from decimal import Decimal
 
 from plinth.domain import Agreement, Booking, Instalment, Project, Unit
 from plinth.sources.schemas import (
+    AGREEMENT_COLUMNS,
     BOOKING_SHEET,
     CLIENT_SHEET,
     PAYLOAD_SHEET,
@@ -92,7 +93,15 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     tables |= _staging(dice)
     tables |= {"submissions": _submissions(dice), "ledger_events": _journal(dice)}
     tables |= {"blocks": _blocks(dice), "ledger_deliveries": _deliveries(dice, tables)}
-    return {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
+    tables = {name: dice.sample(rows, len(rows)) for name, rows in tables.items()}
+    for row in tables["buyers"]:
+        retention_ends = datetime(2022, 7, 1, tzinfo=timezone.utc)
+        row["created_at"] = dice.mostly(retention_ends + timedelta(seconds=dice.randint(-2, 1)))
+    for row in tables["projects"]:
+        if row["status"] == Project.ACTIVE and row["project_id"] % 4:
+            row["status"] = Project.COMPLETED
+    newer = {"newer_bookings": _newer_sales, "newer_payments": _newer_payments}
+    return tables | {name: export(dice, tables) for name, export in newer.items()}
 
 
 def _project_of(unit_id: int) -> int:
@@ -362,3 +371,43 @@ def _deliveries(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
         {"delivery_no": 2 * n, "batch_no": batch_no, "seq": seq}
         for n, (batch_no, seq) in enumerate(arrivals)
     ]
+
+
+def _newer_sales(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
+    """The bookings and agreements exported again, with rows gone, added and edited."""
+    agreements = {row["booking_id"]: row for row in tables["agreements"]}
+    sales = []
+    for row in [*tables["bookings"], *(make.booking(BOOKINGS + n, unit_id=n) for n in (1, 2, 3))]:
+        key = row["booking_id"]
+        sale = row | {
+            "booking_status": dice.mostly(row["booking_status"], None, *Booking.ALL[-2:], rate=0.6),
+            "booking_price": dice.mostly(Decimal(row["booking_price"]), dice.price()),
+            "unit_id": dice.mostly(row["unit_id"], 1, 2),
+        }
+        fresh = make.agreement(key, Agreement.PENDING, agreement_id=BOOKINGS + 3 + len(sales) // 2)
+        if deed := dice.mostly(agreements.get(key, dice.choice([None, fresh]))):
+            status = dice.mostly(deed["agreement_status"], None, *Agreement.ALL, rate=0.7)
+            deed = deed | {"agreement_status": status}
+            sale |= {exported: deed.get(name) for name, exported in AGREEMENT_COLUMNS.items()}
+        else:
+            sale |= {"agreement_id": None, "agreement_status": dice.choice([None, Agreement.DONE])}
+        sales += [sale] * dice.mostly(1, 0, rate=0.06)
+    return sales
+
+
+def _newer_payments(dice: _Dice, tables: dict[str, list[dict]]) -> list[dict]:
+    """The receipts exported again: some withdrawn, corrected or moved, and some slipped in."""
+    payments = [
+        row
+        | {
+            "amount": dice.mostly(row["amount"], dice.money(), rate=0.04),
+            "booking_id": dice.mostly(row["booking_id"], dice.booking_id(), rate=0.03),
+            "schedule_id": dice.mostly(row["schedule_id"], None, 101, rate=0.03),
+            "payment_date": dice.mostly(row["payment_date"], dice.day()),
+        }
+        for row in tables["payments"]
+        if row["booking_id"] != 7
+        and dice.random() > (0.3 if row["booking_id"] > BOOKINGS else 0.02)
+    ]
+    added = (BIG + 7 * n + 1 for n in dice.sample(range(800), 40))
+    return payments + [make.payment(n, dice.booking_id(), dice.money()) for n in added]

@@ -156,3 +156,13 @@ def post(tables: dict[str, list[dict]]) -> tuple[dict[int, Account], dict]:
             directed = row["schedule_id"] is not None
             accounts[row["booking_id"]].pay(row["payment_id"], row["amount"], directed)
     return accounts, units
+
+
+def edit(accounts: dict[int, Account], journal: list[dict]) -> None:
+    """Apply the journal's staff edits to stored bookings."""
+    for _, event in sorted({event["seq"]: event for event in journal}.items()):
+        if (account := accounts.get(event["booking_id"])) and event["status"] is not None:
+            if event["kind"] == "booking_status":
+                account.edit_booking(event["status"])
+            if event["kind"] == "agreement_status":
+                account.edit_agreement(event["status"])

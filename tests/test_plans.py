@@ -3,9 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from plinth.catalog import JOBS, REPORTS
-from plinth.sources import scratch
 
 
 def explained(rows) -> str:
@@ -20,14 +20,14 @@ def plan_of(spark, data_root):
     session.conf.set("spark.sql.maxMetadataStringLength", 1000)
 
     def plan(name: str) -> str:
-        plans, write = [], scratch.write_and_read
+        plans, write = [], DataFrameWriter.parquet
 
-        def recording(rows, path):
-            plans.append(explained(rows))
-            return write(rows, path)
+        def recording(writer, path):
+            plans.append(explained(writer._df))
+            return write(writer, path)
 
         with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(scratch, "write_and_read", recording)
+            patch.setattr(DataFrameWriter, "parquet", recording)
             result = (REPORTS | JOBS)[name](session, str(data_root / "sf0.001"))
         return "\n".join([*plans, explained(result)])
 

@@ -6,7 +6,7 @@ import pytest
 
 from plinth import Warehouse, open_tables
 from plinth.intake import sheets
-from plinth.ledger import allocation, posting, schedules
+from plinth.ledger import allocation, posting, progress, schedules
 from plinth.lifecycle import edits
 from plinth.maintenance.deletion import ROW_REPORT, delete_ledger_rows
 from plinth.plans import publishing
@@ -43,7 +43,7 @@ def test_a_newer_export_has_all_its_receipts_posted_or_pending(spark, tmp_path):
         tables = {"bookings": bookings, "payments": payments, "payment_schedules": plans}
         export, root = write_tables(tmp_path / name, **tables, **STOCK), str(tmp_path / "ledger")
         posted = posting.post_payments(spark, export, root)
-        pending = keyed(posting.pending_receipts(open_tables(spark, root)), "payment_id")
+        pending = keyed(progress.unposted_receipts(open_tables(spark, root)), "payment_id")
         return keyed(posted, "booking_id", "total_paid", "allocated"), set(pending)
 
     early = [payment(10, 1, 150), payment(11, 3, 70)]
@@ -117,6 +117,20 @@ def test_a_cancellation_is_carried_out_and_reported_once(spark, tmp_path):
     assert edits.apply_status_edits(*place).first().booking_status == "Completed"
 
 
+@pytest.mark.parametrize("seen_as_late", [False, True])
+def test_a_cancellation_counts_even_behind_an_edit_that_was_applied(spark, tmp_path, seen_as_late):
+    rows = {"bookings": [booking(1)], "payment_schedules": standard_plan(1), **STOCK}
+    edit = event(5, 1, "booking_status", status="Completed")
+    place = spark, write_tables(tmp_path / "a", ledger_events=[edit], **rows), str(tmp_path / "b")
+    edits.apply_status_edits(*place)
+    journal = [edit, event(3, 1, "booking_status", status="Cancelled")]
+    write_rows(tmp_path / "a" / "ledger_events.parquet", "ledger_events", journal)
+    if seen_as_late:
+        assert edits.apply_status_edits(*place).first().booking_status == "Completed"
+    assert edits.cancellation_cascade(*place).count() == 6
+    assert edits.cancellation_cascade(*place).isEmpty()
+
+
 def test_dashboards_count_receipts_that_came_after_the_last_posting(spark, tmp_path):
     export = write_tables(
         tmp_path / "export",

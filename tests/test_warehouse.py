@@ -7,10 +7,11 @@ import pytest
 
 from plinth import Warehouse, open_tables
 from plinth.domain import start_of
+from plinth.maintenance.cascade import remove_rows
 from plinth.maintenance.clustering import cluster_tables
-from plinth.maintenance.deletion import remove_rows
 from plinth.session import concurrently
 from plinth.sources import files, scratch
+from plinth.sources.schemas import UNITS
 from tests.builders import booking, keyed, rows_of, unit, write_tables
 
 
@@ -38,7 +39,7 @@ def test_a_commit_leaves_the_seed_and_older_snapshots_readable(spark, warehouse,
 
 def test_a_newer_export_adds_rows_but_undoes_no_change_and_no_deletion(spark, warehouse, tmp_path):
     warehouse.run(set_status, 1, "Sold")
-    warehouse.run(remove_rows, "units", spark.sql("SELECT 2L AS unit_id"), "unit_id")
+    warehouse.run(remove_rows, {UNITS: spark.sql("SELECT 2L AS unit_id")})
     units, bookings = [unit(1), unit(2), unit(9)], [booking(1), booking(2)]
     newer = write_tables(tmp_path / "newer", units=units, bookings=bookings)
     for _ in range(2):
@@ -47,9 +48,10 @@ def test_a_newer_export_adds_rows_but_undoes_no_change_and_no_deletion(spark, wa
     assert open_tables(spark, warehouse.root)["bookings"].count() == 2
 
 
-@pytest.mark.parametrize("clash", [unit(1, unit_number="Other"), unit(7, unit_number="U1")])
+@pytest.mark.parametrize("clash", [unit(5), unit(7, unit_number="New"), unit(7, unit_number="U1")])
 def test_an_export_that_contradicts_stored_keys_is_refused(spark, warehouse, tmp_path, clash):
-    warehouse.run(set_status, 1, "Sold")
+    entered = spark.sql("SELECT 5 AS unit_id, 1 AS project_id, 'New' AS unit_number")
+    warehouse.run(lambda tx: tx.append("units", entered))
     newer = Warehouse(spark, write_tables(tmp_path / "newer", units=[clash]), warehouse.root)
     with pytest.raises(ValueError, match="exported units clash"):
         newer.run(set_status, 2, "Sold")
@@ -90,21 +92,20 @@ def test_defaults_fill_omitted_columns_but_not_nulls(warehouse):
     assert (row["booking_date"], row["created_at"]) == (day, start_of(day))
 
 
-def test_a_change_rewrites_only_the_files_that_it_falls_into(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+def test_a_change_rewrites_only_the_partitions_that_it_falls_into(spark, tmp_path):
     seed = write_tables(tmp_path / "seed", units=[unit(n * 7 % 50) for n in range(50)])
-    warehouse = Warehouse(session, seed, str(tmp_path / "ware house"))
-    before = set(warehouse.run(cluster_tables, ["units"])["units"].inputFiles())
+    warehouse = Warehouse(spark, seed, str(tmp_path / "ware house"))
+    before = set(warehouse.run(cluster_tables, ["units"], 10).paths("units"))
 
     def job(tx):
         set_status(tx, 3, "Sold")
-        tx.delete("units", session.range(40, 50).toDF("unit_id"), "unit_id")
-        tx.append("units", session.range(45, 46).toDF("unit_id"))
+        tx.delete("units", spark.range(45, 46).toDF("unit_id"), "unit_id")
+        tx.append("units", spark.range(45, 60, 7).toDF("unit_id"))
 
     after = warehouse.run(job)
-    assert statuses(after) == dict.fromkeys(range(40), "Hold") | {3: "Sold", 45: "Available"}
-    assert len(before) == 5 and len(before & set(after["units"].inputFiles())) == 3
+    added = dict.fromkeys([45, 52, 59], "Available")
+    assert statuses(after) == dict.fromkeys(range(50), "Hold") | {3: "Sold"} | added
+    assert len(before) == 5 and len(before & set(after.paths("units"))) >= 3
 
 
 def test_a_job_that_changes_no_row_commits_nothing(spark, warehouse):
