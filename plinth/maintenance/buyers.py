@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plinth.functions.text import is_blank
-from plinth.maintenance.deletion import remove_rows
+from plinth.maintenance.cascade import remove_rows
 from plinth.operators.components import connected_components
 from plinth.operators.joins import union_all
 from plinth.quality.duplicates import identity_keys, identity_links
-from plinth.sources.schemas import AGREEMENTS, BOOKINGS
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.schemas import AGREEMENTS, BOOKINGS, BUYERS
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.warehouse import Warehouse
 
 RETIRED = "retired_buyers"
 MOVED_BOOKINGS = "moved_bookings"
@@ -53,7 +54,7 @@ def merge_buyers(tx: Transaction) -> None:
     moves = tx.stage(survivors_of(tx))
     leaving = tx.stage(tx["buyers"].join(moves, "client_id"))
     tx.update("buyers", inherited_details(tx["buyers"], leaving))
-    remove_rows(tx, "buyers", leaving, "client_id")
+    remove_rows(tx, {BUYERS: leaving})
     if RETIRED in tx:
         tx.update(RETIRED, moves.join(tx[RETIRED], moves.columns, "left_anti"))
     tx.append(RETIRED, leaving)

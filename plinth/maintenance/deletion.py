@@ -1,167 +1,90 @@
-"""Deleting projects, blocks, bookings or single ledger rows with everything that depends on them.
+"""Deleting rows with everything that depends on them, unless another row would be left dangling.
 
-A project takes along the units, bookings and payments that carry its id. Its bookings take their
-agreements and instalments, and those instalments the payments directed at them. The deletion is
-refused if a booking that stays names one of its units, or a payment that stays names one of its
-bookings. Each project is considered alone, against the tables as they are stored. Single bookings
-and blocks are deleted by the same rules. A deletion makes a new snapshot and removes no file.
+``plinth.sources.links`` declares what goes along and what refuses. Every step here writes a report
+with a row per request, and ``deletion_blockers`` with the rows that stood in the way. A deletion
+makes a new snapshot and removes no file, and repeating it deletes nothing more.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.domain import Booking, Project
-from plinth.functions.money import less, or_zero, total
-from plinth.ledger.allocation import ALLOCATIONS, HANDLED_RECEIPTS
+from plinth.domain import AS_OF, Booking, Project, Unit, start_of
+from plinth.functions.money import TOTAL
+from plinth.maintenance.cascade import Cascade
 from plinth.operators.joins import union_all
-from plinth.sources.exports import DELETED_ROWS
-from plinth.sources.parquet import read_paths
+from plinth.quality.links import origin
 from plinth.sources.schemas import (
     AGREEMENTS,
     ALLOCATION_TABLE,
     BLOCKS,
     BOOKINGS,
+    BUYERS,
     PAYMENTS,
+    PROJECTS,
     SCHEDULES,
-    TABLES,
     UNITS,
     Table,
 )
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.snapshots import Transaction
+from plinth.warehouse import Warehouse
 
 REPORT = "project_deletions"
 BOOKING_REPORT = "booking_deletions"
 BLOCK_REPORT = "block_deletions"
 ROW_REPORT = "ledger_row_deletions"
+UNIT_AND_BUYER_REPORT = "unit_and_buyer_deletions"
 BLOCKERS = "deletion_blockers"
-BLOCKING_BOOKINGS = "blocking_bookings"
-BLOCKING_ALLOCATIONS = "blocking_allocations"
 
-# The tables that lose rows, and the report column that counts them.
+# How long the record of a buyer who has bought nothing is kept.
+RETENTION_YEARS = 3
+
+# The report column that counts each table's rows.
 _COUNTS = {
     UNITS: "unit_count",
     BOOKINGS: "booking_count",
     AGREEMENTS: "agreement_count",
     SCHEDULES: "instalment_count",
     PAYMENTS: "payment_count",
+    ALLOCATION_TABLE: "allocation_count",
 }
 
 
-def _owned(tables: Tables, table: Table, projects: DataFrame) -> DataFrame:
-    """The keys of the rows that carry the id of one of ``projects``."""
-    return tables[table.name].select(table.key, "project_id").join(projects, "project_id", "semi")
-
-
-def crossing_rows(tables: Tables, projects: DataFrame) -> DataFrame:
-    """The bookings and payments of other projects that point into one of ``projects``.
-
-    Each row ``blocks`` the deletion, unless it is a payment that goes along with its instalment.
-    """
-
-    def pointing_at(parent: Table, child: Table) -> DataFrame:
-        children = tables[child.name].withColumnRenamed("project_id", "own_project_id")
-        joined = children.join(_owned(tables, parent, projects), parent.key)
-        return joined.where(F.col("own_project_id") != F.col("project_id"))
-
-    def listed(rows: DataFrame, table: Table, blocks: Column) -> DataFrame:
-        return rows.select(
-            "project_id",
-            F.lit(table.name).alias("table_name"),
-            F.col(table.key).alias("row_key"),
-            blocks.alias("blocks"),
-        )
-
-    pair = ["schedule_id", "booking_id"]
-    instalments = tables["payment_schedules"].select(*pair, F.lit(True).alias("follows"))
-    payments = pointing_at(BOOKINGS, PAYMENTS).join(instalments, pair, "left")
-    return listed(pointing_at(UNITS, BOOKINGS), BOOKINGS, F.lit(True)).unionByName(
-        listed(payments, PAYMENTS, F.col("follows").isNull())
-    )
+def _counts(which: Column, *tables: Table) -> dict[str, tuple[Table, Column]]:
+    return {_COUNTS[table]: (table, which.cast("int")) for table in tables}
 
 
-def deletion_report(tables: Tables, projects: DataFrame, crossing: DataFrame) -> DataFrame:
-    """Per project: the rows that would go from each table, its blockers, and if it is refused."""
-    bookings = _owned(tables, BOOKINGS, projects)
-    going = {table: _owned(tables, table, projects) for table in (UNITS, BOOKINGS, PAYMENTS)}
-    going |= {t: tables[t.name].join(bookings, "booking_id") for t in (AGREEMENTS, SCHEDULES)}
-    crossing_as = F.when(F.col("blocks"), "blockers").otherwise(_COUNTS[PAYMENTS])
-    tallies = union_all(
-        [
-            projects.select("project_id", F.lit(None).cast("string").alias("tally")),
-            crossing.select("project_id", crossing_as.alias("tally")),
-            *(going[t].select("project_id", F.lit(n).alias("tally")) for t, n in _COUNTS.items()),
-        ]
-    )
-    counts = [F.count_if(F.col("tally") == n).alias(n) for n in (*_COUNTS.values(), "blockers")]
-    return tallies.groupBy("project_id").agg(*counts).withColumn("refused", F.col("blockers") > 0)
+def _delete(tx: Transaction, *requests: tuple[Table, DataFrame]) -> list[Cascade]:
+    """Carry out the requests for one table after another, and write what blocks any of them."""
+    cascades = []
+    for table, keys in requests:
+        cascades.append(Cascade.walk(tx, table, keys))
+        cascades[-1].carry_out(tx)
+    tx.replace(BLOCKERS, union_all(cascade.blockers() for cascade in cascades))
+    return cascades
 
 
 def delete_projects(tx: Transaction, projects: DataFrame) -> None:
-    """Step: delete those of ``projects`` that nothing blocks, and list what blocks the others."""
-    projects = projects.select("project_id")
-    crossing = tx.stage(crossing_rows(tx, projects))
-    report = tx.replace_now(REPORT, deletion_report(tx, projects, crossing))
-    tx.replace(BLOCKERS, crossing.where("blocks").drop("blocks"))
-
-    deleted = report.where(~F.col("refused")).select("project_id")
-    bookings = _owned(tx, BOOKINGS, deleted)
-    followers = crossing.join(deleted, "project_id").select(F.col("row_key").alias("payment_id"))
-    payments = _owned(tx, PAYMENTS, deleted).select("payment_id").unionByName(followers)
-
-    _remove_payments(tx, payments)
-    for name in ("projects", "blocks", "units", "bookings"):
-        remove_rows(tx, name, deleted, "project_id")
-    _remove_dependents(tx, bookings)
-
-
-def booking_deletion_report(tables: Tables, bookings: DataFrame) -> DataFrame:
-    """Per booking: the rows that would go with it, its blockers, and if it is refused."""
-    pair = ["schedule_id", "booking_id"]
-    instalments = tables["payment_schedules"].select(*pair, F.lit(True).alias("follows"))
-    receipts = tables["payments"].groupBy(*pair).count().join(instalments, pair, "left")
-    follows = F.col("follows").isNotNull()
-    facts = [
-        receipts.select(
-            "booking_id",
-            F.when(follows, F.col("count")).alias("payment_count"),
-            F.when(~follows, F.col("count")).alias("blockers"),
-        ),
-        tables["agreements"].select("booking_id", F.lit(1).alias("agreement_count")),
-        instalments.select("booking_id", F.lit(1).alias("instalment_count")),
-    ]
-    names = ("agreement_count", "instalment_count", "payment_count", "blockers")
-    counts = union_all(facts, fill_missing=True).groupBy("booking_id").sum(*names)
-    return (
-        bookings.join(counts.toDF("booking_id", *names), "booking_id", "left")
-        .fillna(0)
-        .withColumn("refused", F.col("blockers") > 0)
-    )
+    """Step: delete ``projects`` with all that carries their id, unless others point into them."""
+    (cascade,) = _delete(tx, (PROJECTS, projects))
+    going = _counts(F.col("goes"), UNITS, BOOKINGS, AGREEMENTS, SCHEDULES, PAYMENTS)
+    tx.replace(REPORT, cascade.report(**going))
 
 
 def delete_bookings(tx: Transaction, bookings: DataFrame) -> None:
     """Step: delete those of ``bookings`` whose receipts all go along with their instalments."""
-    report = booking_deletion_report(tx, bookings.select("booking_id"))
-    deleted = tx.replace_now(BOOKING_REPORT, report).where(~F.col("refused"))
-    remove_rows(tx, "bookings", deleted, "booking_id")
-    remove_rows(tx, "payments", deleted.where("payment_count > 0"), "booking_id")
-    _remove_dependents(tx, deleted)
+    (cascade,) = _delete(tx, (BOOKINGS, bookings))
+    going = _counts(F.col("goes"), AGREEMENTS, SCHEDULES, PAYMENTS)
+    tx.replace(BOOKING_REPORT, cascade.report(**going))
 
 
 def delete_blocks(tx: Transaction, blocks: DataFrame) -> None:
     """Step: delete those of ``blocks`` in which no unit has a booking, along with their units."""
-    place = list(BLOCKS.natural_key)
-    blocks = tx["blocks"].join(blocks, "block_id", "left_semi").select("block_id", *place)
-    units = tx.stage(tx["units"].join(blocks, place).select("block_id", "unit_id"))
-    bookings = tx["bookings"].join(units, "unit_id").select("block_id", "unit_id", "booking_id")
-    bookings = tx.replace_now(BLOCKING_BOOKINGS, bookings)
-    for name, rows in {"unit_count": units, "blockers": bookings}.items():
-        counts = rows.groupBy("block_id").agg(F.count("*").alias(name))
-        blocks = blocks.join(counts, "block_id", "left").fillna({name: 0})
-    report = tx.replace_now(BLOCK_REPORT, blocks.withColumn("refused", F.col("blockers") > 0))
-
-    deleted = report.where(~F.col("refused"))
-    remove_rows(tx, "blocks", deleted, "block_id")
-    remove_rows(tx, "units", units.join(deleted, "block_id", "left_semi"), "unit_id")
+    (cascade,) = _delete(tx, (BLOCKS, blocks))
+    places = cascade.reached[BLOCKS].select(BLOCKS.key, *BLOCKS.natural_key)
+    report = cascade.report(**_counts(F.col("goes"), UNITS))
+    tx.replace(BLOCK_REPORT, places.join(report, BLOCKS.key))
 
 
 def delete_ledger_rows(tx: Transaction, payments: DataFrame, instalments: DataFrame) -> None:
@@ -170,76 +93,36 @@ def delete_ledger_rows(tx: Transaction, payments: DataFrame, instalments: DataFr
     An instalment takes along the receipts directed at it, and is refused while an allocation
     names it. Nothing is allocated anew, and no status or cached total changes.
     """
-    pair = ["schedule_id", "booking_id"]
-    allocations = tx.get(ALLOCATIONS, read_paths(tx.spark, ALLOCATION_TABLE.schema, ()))
-    receipts = tx["payments"].select("payment_id", *pair, "amount")
-    payments = tx.stage(receipts.join(payments, "payment_id", "left_semi"))
-    instalments = tx["payment_schedules"].select(pair).join(instalments, "schedule_id", "left_semi")
-
-    remaining = allocations.join(payments, "payment_id", "left_anti")
-    blocking = remaining.join(instalments, "schedule_id", "left_semi")
-    blocking = tx.replace_now(BLOCKING_ALLOCATIONS, blocking)
-    deleted = tx.stage(instalments.join(blocking, "schedule_id", "left_anti"))
-    followers = receipts.join(deleted, pair, "left_semi").join(payments, "payment_id", "left_anti")
-    followers = tx.stage(followers)
-
-    report = _row_report(PAYMENTS, payments, payments, allocations, F.lit(False)).unionByName(
-        _row_report(SCHEDULES, instalments, followers, blocking, F.col("allocated").isNotNull())
-    )
-    tx.replace(ROW_REPORT, report)
-    _remove_payments(tx, payments.unionByName(followers))
-    remove_rows(tx, SCHEDULES.name, deleted, "schedule_id")
-
-
-def _row_report(
-    table: Table, rows: DataFrame, payments: DataFrame, allocations: DataFrame, refused: Column
-) -> DataFrame:
-    rows = rows.select(table.key, "booking_id")
-    for tied, amount, count, summed in (
-        (payments, "amount", "payment_count", "payment_amount"),
-        (allocations, "allocated_amount", "allocation_count", "allocated"),
-    ):
-        sums = tied.groupBy(table.key).agg(F.count("*").alias(count), total(amount).alias(summed))
-        rows = rows.join(sums, table.key, "left").fillna({count: 0})
-    return rows.select(
-        F.lit(table.name).alias("table_name"),
-        F.col(table.key).alias("row_key"),
-        "booking_id",
-        refused.alias("refused"),
-        "payment_count",
-        or_zero("payment_amount").alias("payment_amount"),
-        "allocation_count",
-        or_zero("allocated").alias("allocated"),
-    )
-
-
-def remove_rows(tx: Transaction, name: str, gone: DataFrame, key: str) -> None:
-    """Step: delete rows by ``key``, and note their ids so that no export brings them back."""
-    if name not in tx:
-        return
-    if name in TABLES:
-        rows = tx[name].join(gone, key, "left_semi")
-        row_key = F.col(TABLES[name].key).alias("row_key")
-        tx.append(DELETED_ROWS, rows.select(F.lit(name).alias("table_name"), row_key))
-    tx.delete(name, gone, key)
 
+    def report(cascade: Cascade) -> DataFrame:
+        table, done = cascade.root, (~F.col("refused")).cast("int")
+        sums = cascade.report(
+            **_counts(F.lit(True), PAYMENTS, ALLOCATION_TABLE),
+            amount=(PAYMENTS, F.col("amount")),
+            allocated=(ALLOCATION_TABLE, F.col("allocated_amount")),
+        )
+        return sums.join(cascade.reached[table].select(table.key, "booking_id"), table.key).select(
+            *origin(table),
+            "booking_id",
+            "refused",
+            (F.col("payment_count") * done).alias("payment_count"),
+            (F.col("amount") * done).cast(TOTAL).alias("payment_amount"),
+            "allocation_count",
+            F.col("allocated").cast(TOTAL),
+        )
 
-def _remove_dependents(tx: Transaction, bookings: DataFrame) -> None:
-    for name in ("agreements", "payment_schedules", ALLOCATIONS):
-        remove_rows(tx, name, bookings, "booking_id")
+    cascades = _delete(tx, (PAYMENTS, payments), (SCHEDULES, instalments))
+    tx.replace(ROW_REPORT, union_all(map(report, cascades)))
 
 
-def _remove_payments(tx: Transaction, gone: DataFrame) -> None:
-    """Remove receipts and their allocations. The next posting must not count them any more."""
-    key = PAYMENTS.key
-    if "bookings" in tx and "posted_amount" in tx["bookings"].columns:
-        posted = tx[HANDLED_RECEIPTS].where("posted").join(gone, key, "left_semi")
-        lost = tx["payments"].join(posted, key, "left_semi").groupBy("booking_id")
-        owners = tx["bookings"].join(lost.agg(total("amount").alias("lost")), "booking_id")
-        remaining = less("posted_amount", "lost").alias("posted_amount")
-        tx.update("bookings", owners.select("booking_id", remaining))
-    for name in ("payments", ALLOCATIONS):
-        remove_rows(tx, name, gone, key)
+def delete_unused(tx: Transaction, units: DataFrame, buyers: DataFrame) -> None:
+    """Step: delete those of ``units`` and ``buyers``, given by id, that nothing names."""
+    naming = _counts(F.lit(True), BOOKINGS, AGREEMENTS)
+    reports = (
+        cascade.report(**naming).select(*origin(cascade.root), *naming, "refused")
+        for cascade in _delete(tx, (UNITS, units), (BUYERS, buyers))
+    )
+    tx.replace(UNIT_AND_BUYER_REPORT, union_all(reports))
 
 
 def cascade_delete_projects(
@@ -289,3 +172,26 @@ def cascade_delete_blocks(
         delete_blocks(tx, tx["blocks"].join(shelved, "project_id", "left_semi"))
 
     return Warehouse(spark, data_dir, warehouse_dir).run(job)[BLOCK_REPORT]
+
+
+def delete_units_and_buyers(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    as_of: date = AS_OF,
+    retention_years: int = RETENTION_YEARS,
+) -> DataFrame:
+    """Delete unsold units of completed projects and old buyer records, unless a row names them.
+
+    A buyer's record is old if it was made before the month of ``as_of``, ``retention_years`` ago.
+    Bookings and agreements of any status refuse a deletion. Returns a row per request.
+    """
+    kept_from = start_of(date(as_of.year - retention_years, as_of.month, 1))
+
+    def job(tx: Transaction) -> None:
+        completed = tx["projects"].where(F.col("status") == Project.COMPLETED)
+        unsold = tx["units"].where(F.col("status") == Unit.AVAILABLE)
+        old = tx["buyers"].where(F.col("created_at") < kept_from)
+        delete_unused(tx, unsold.join(completed, "project_id", "left_semi"), old)
+
+    return Warehouse(spark, data_dir, warehouse_dir).run(job, as_of=as_of)[UNIT_AND_BUYER_REPORT]

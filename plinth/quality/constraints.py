@@ -1,6 +1,5 @@
-"""Audits of column rules, keys and links. Each lists the offending rows and changes nothing."""
+"""Audits of column rules, keys and statuses. Each lists the offending rows and changes nothing."""
 
-from collections import defaultdict
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,13 +25,12 @@ from plinth.sources.schemas import (
     STAGED_PAYMENTS,
     STAGED_SCHEDULES,
     STORED_TABLES,
-    TABLES,
     TEMPLATES,
     TEXT,
     Field,
     Table,
 )
-from plinth.sources.warehouse import Source, open_tables
+from plinth.sources.snapshots import Source, open_tables
 
 NUMBER_CELLS = ("booking_price", "agreement_threshold_amount", *AMOUNTS)
 DATE_CELLS = ("dob", "booking_date", "payment_date")
@@ -145,27 +143,6 @@ def check_unique_keys(spark: SparkSession, source: Source) -> DataFrame:
     return union_all([staged, *sheets])
 
 
-def check_foreign_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find stored rows that point at a parent row that does not exist.
-
-    All links to one parent table are checked in one join, so each parent is shuffled once.
-    """
-    tables = open_tables(spark, source)
-    links = defaultdict(list)
-    for child in STORED_TABLES:
-        rows = tables[child.name]
-        for field in (field for field in child.fields if field.parent):
-            given = ~is_blank(field.name) if field.type == TEXT else F.col(field.name).isNotNull()
-            link = [F.lit(field.name).alias("rule"), F.col(field.name).alias("parent_key")]
-            links[field.parent].append(rows.where(given).select(*_origin(child), *link))
-
-    def dangling(parent: Table) -> DataFrame:
-        keys = tables[parent.name].select(F.col(parent.key).alias("parent_key"))
-        return union_all(links[parent.name]).join(keys, "parent_key", "anti").drop("parent_key")
-
-    return union_all(dangling(TABLES[name]) for name in links)
-
-
 def check_schedule_pair(spark: SparkSession, source: Source) -> DataFrame:
     """Find receipts directed at an instalment that is missing or belongs to another booking."""
     tables = open_tables(spark, source)

@@ -83,7 +83,7 @@ def test_deletion_cascades_unless_a_surviving_row_would_dangle(spark, tmp_path):
         ALLOCATIONS: {2, 3, 4},
     }
     assert {name: {row[0] for row in after[name].collect()} for name in survivors} == survivors
-    assert keyed(after[deletion.BLOCKERS], "project_id", "table_name", "row_key") == {
+    assert keyed(after[deletion.BLOCKERS], "requested_key", "table_name", "row_key") == {
         unit_in_use: ("bookings", 5),
         paid_from_outside: ("payments", 6),
     }
