@@ -3,11 +3,11 @@
 from plinth.intake import sheets, staging
 from plinth.ledger import allocation, posting, schedules, totals
 from plinth.lifecycle import edits, replay
-from plinth.maintenance import backfill, buyers, deletion, migration
+from plinth.maintenance import backfill, buyers, deletion, migration, orphans
 from plinth.models import cancellation, forecast, pricing
 from plinth.notify import outbox
-from plinth.plans import back_office, nightly, publishing
-from plinth.quality import constraints, duplicates
+from plinth.plans import back_office, newer_exports, nightly, publishing
+from plinth.quality import constraints, duplicates, links
 from plinth.reports import financials, inventory, kpis, receivables, sketches, trends
 from plinth.streaming import deliveries, entries, journal, receipts
 
@@ -21,6 +21,7 @@ REPORTS = _by_name(
     staging.staged_missing_due_date,
     schedules.validate_templates,
     schedules.generate_schedules,
+    schedules.unplanned_bookings,
     allocation.schedule_open_balance,
     posting.complete_paid_bookings,
     replay.replay_booking_states,
@@ -34,7 +35,8 @@ REPORTS = _by_name(
     constraints.check_stored_keys,
     constraints.check_amount_match,
     constraints.check_unique_keys,
-    constraints.check_foreign_keys,
+    links.check_foreign_keys,
+    links.check_block_links,
     constraints.check_schedule_pair,
     constraints.check_directed_credit,
     constraints.check_status_consistency,
@@ -106,12 +108,17 @@ JOBS = _by_name(
     deletion.cascade_delete_projects,
     deletion.cascade_delete_bookings,
     deletion.cascade_delete_blocks,
+    deletion.delete_units_and_buyers,
+    orphans.quarantine_orphans,
     buyers.merge_duplicate_buyers,
     deliveries.repair_late_bookings,
     cancellation.cancellation_risk,
     pricing.booking_price_model,
     back_office.intake_and_post,
     back_office.ledger_cycle,
+    newer_exports.merge_newer_export,
+    newer_exports.repost_corrected_receipts,
+    newer_exports.pending_receipts,
     nightly.nightly_close,
     publishing.publish_dashboard_datasets,
     publishing.sheets_to_dashboards,
@@ -121,10 +128,12 @@ STREAMS = {
     stream.name: stream
     for stream in (
         entries.INTAKE,
+        entries.SHEET_FILES,
         entries.LIVE_LEDGER,
         journal.LEDGER,
         journal.STATUS_EDITS,
         deliveries.LATE_EVENTS,
+        deliveries.LEDGER_CORRECTIONS,
         receipts.ALLOCATIONS,
         receipts.REVENUE,
         receipts.BALANCES,

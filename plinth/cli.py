@@ -12,15 +12,21 @@ from plinth.catalog import JOBS, REPORTS, STREAMS
 from plinth.intake.retry import RETRIES, retry_entries
 from plinth.lifecycle.edits import status_changes
 from plinth.maintenance.clustering import cluster_tables
-from plinth.maintenance.deletion import ROW_REPORT, delete_ledger_rows
+from plinth.maintenance.deletion import (
+    ROW_REPORT,
+    UNIT_AND_BUYER_REPORT,
+    delete_ledger_rows,
+    delete_unused,
+)
 from plinth.plans.publishing import register_live_views
 from plinth.quality.allocations import audit_allocations
 from plinth.session import build_session
 from plinth.sources import files
 from plinth.sources.csv_sheets import read_sheets
 from plinth.sources.parquet import read_paths
-from plinth.sources.schemas import ALLOCATION_TABLE, PAYMENTS, SCHEDULES, SHEETS
-from plinth.sources.warehouse import Warehouse, open_tables
+from plinth.sources.schemas import ALLOCATION_TABLE, BUYERS, PAYMENTS, SCHEDULES, SHEETS, UNITS
+from plinth.sources.snapshots import open_tables
+from plinth.warehouse import Warehouse
 
 # Options of ``run`` that only some reports and jobs take, by the name of their parameter.
 _OPTIONS = {
@@ -51,7 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=list(STREAMS))
     stream.add_argument("--data", required=True, help=_DATA_HELP)
     stream.add_argument("--warehouse", required=True, help="the folder that is kept current")
-    stream.add_argument("--inbox", required=True, help="the folder in which Parquet files arrive")
+    stream.add_argument("--inbox", required=True, help="the folder in which the files arrive")
     stream.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     stream.add_argument("--max-files", type=int, help="the most files to take in one batch")
     stream.set_defaults(action=_stream)
@@ -86,13 +92,20 @@ def _parser() -> argparse.ArgumentParser:
     delete.add_argument("--output", help=_OUTPUT_HELP)
     delete.set_defaults(action=_delete_rows)
 
+    unused = commands.add_parser("delete-unused", help="delete units and buyers that nothing names")
+    unused.add_argument("--warehouse", required=True)
+    unused.add_argument("--units", nargs="*", default=[], help="Parquet with unit_id")
+    unused.add_argument("--buyers", nargs="*", default=[], help="Parquet with client_id")
+    unused.add_argument("--output", help=_OUTPUT_HELP)
+    unused.set_defaults(action=_delete_unused)
+
     audit = commands.add_parser("check-allocations", help="audit an allocation table")
     audit.add_argument("--data", required=True, help=_DATA_HELP)
     audit.add_argument("--allocations", nargs="*", help="Parquet to audit, if not the warehouse's")
     audit.add_argument("--output", help=_OUTPUT_HELP)
     audit.set_defaults(action=_check_allocations)
 
-    compact = commands.add_parser("compact", help="rewrite tables in the order of their lookup key")
+    compact = commands.add_parser("compact", help="partition and sort tables for small batches")
     compact.add_argument("tables", nargs="+")
     compact.add_argument("--warehouse", required=True)
     compact.set_defaults(action=_compact)
@@ -158,6 +171,13 @@ def _delete_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(after[ROW_REPORT], args.output)
 
 
+def _delete_unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    units = read_paths(spark, UNITS.schema, args.units)
+    buyers = read_paths(spark, BUYERS.schema, args.buyers)
+    after = _existing(spark, args).run(delete_unused, units, buyers)
+    _deliver(after[UNIT_AND_BUYER_REPORT], args.output)
+
+
 def _check_allocations(spark: SparkSession, args: argparse.Namespace) -> None:
     tables = open_tables(spark, args.data)
     if args.allocations:

@@ -1,28 +1,34 @@
-"""The journal in the order in which it really arrives: late and repeated entries, and their repair.
+"""The journal in the order in which it really arrives, with late and repeated entries.
 
-An entry is *late* if a later one of its booking came in an earlier batch. Applying it then would
-give another ledger than the true order does, so it is set aside until its booking is rebuilt.
+An entry is *late* if a later one of its booking came in an earlier batch. Simply applying it then
+would give another ledger than the true order does. The stream ``late_events`` sets it aside for
+``repair_late_bookings``. The stream ``ledger_corrections`` rewinds its booking at once, and tells
+its readers by signed rows what money has moved.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import differs
-from plinth.operators.joins import lookup, narrowing
+from plinth.functions.money import MONEY
+from plinth.operators.joins import from_first_of, lookup, narrowing
 from plinth.sources.schemas import DELIVERIES, JOURNAL
-from plinth.sources.warehouse import Tables, Transaction, Warehouse
+from plinth.sources.snapshots import Tables, Transaction
 from plinth.streaming import journal
+from plinth.streaming.history import Advance, advance_ledger
 from plinth.streaming.runner import StreamJob
+from plinth.warehouse import Warehouse
 
+# The first delivery of each entry, and the highest ``seq`` that each batch brought for a booking.
 DELIVERED = "journal_delivered"
+POSITIONS = "journal_positions"
 SET_ASIDE = "journal_set_aside"
-REPAIRS = "journal_repairs"
+CORRECTIONS = "journal_allocation_changes"
 
 LATE = "late"
 REPEATED = "repeated"
 
-_ENTRY = ("booking_id", *(name for name in JOURNAL.schema.names if name != "booking_id"))
-_LEDGER_TABLES = (journal.ACCOUNTS, journal.INSTALMENTS, journal.ALLOCATIONS, journal.STATUS_WRITES)
+_ALLOCATION_KEY = ("seq", "booking_id", "instalment_no")
 
 
 def judge_deliveries(arrivals: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -54,28 +60,66 @@ def judge_deliveries(arrivals: DataFrame, delivered: DataFrame) -> DataFrame:
     return rows.withColumn("verdict", verdict).drop("first_delivery")
 
 
+def _with_entries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
+    """A delivery of an entry that the journal lacks is ignored."""
+    known = from_first_of(tx[JOURNAL.name], deliveries, "seq")
+    return tx.stage(deliveries.join(narrowing(deliveries, "seq")(known).distinct(), "seq"))
+
+
 def take_deliveries(tx: Transaction, deliveries: DataFrame) -> None:
     """Step: apply the journal entries that arrive on time, and set late and repeated ones aside.
 
-    Several batches may come at once. A delivery of an entry that the journal lacks is ignored.
+    Several batches may come at once.
     """
-    entries = narrowing(deliveries, "seq")(tx[JOURNAL.name]).distinct()
-    arrivals = tx.stage(deliveries.join(entries, "seq"))
-    known = narrowing(arrivals, "booking_id")(tx.get(DELIVERED, arrivals.limit(0)))
-    judged = tx.stage(judge_deliveries(arrivals, known))
+    arrivals = _with_entries(tx, deliveries)
+    past = arrivals.limit(0)
+    if DELIVERED in tx:
+        repeatable = from_first_of(tx[DELIVERED], arrivals, "seq").drop("delivery_no")
+        past = narrowing(arrivals, "booking_id")(tx[POSITIONS].unionByName(repeatable))
+    judged = tx.stage(judge_deliveries(arrivals, past))
 
-    on_time = F.col("verdict").isNull()
     firsts = judged.where(differs("verdict", REPEATED))
-    tx.append(DELIVERED, firsts.select(*_ENTRY, "delivery_no", on_time.alias("applied")))
-    listed = ("delivery_no", "batch_no", *_ENTRY, "verdict", "last_seq")
-    tx.append(SET_ASIDE, judged.where(~on_time).select(*listed))
-    journal.advance_ledger(tx, judged.where(on_time).select(*_ENTRY))
+    tx.append(DELIVERED, firsts.select("seq", "booking_id", "delivery_no"))
+    tx.append(POSITIONS, firsts.groupBy("booking_id").agg(F.max("seq").alias("seq")))
+    listed = ("delivery_no", "batch_no", "seq", "booking_id", "kind", "verdict", "last_seq")
+    tx.append(SET_ASIDE, judged.dropna(subset="verdict").select(*listed))
+    news = journal.unseen(tx, firsts).withColumnRenamed("last_seq", "behind_seq")
+    journal.apply_or_set_aside(tx, news)
 
 
-def set_aside_deliveries(tables: Tables) -> DataFrame:
-    """Each late or repeated delivery, with the ``last_seq`` that its booking had reached."""
-    return tables[SET_ASIDE].select(
-        "delivery_no", "batch_no", "seq", "booking_id", "kind", "verdict", "last_seq"
+def correct_ledger(tx: Transaction, deliveries: DataFrame) -> None:
+    """Step: apply every delivered entry, however late, and append what it does to the allocations.
+
+    Several batches that come at once are taken one after another.
+    """
+    firsts = journal.unseen(tx, deliveries).groupBy("seq").agg(F.min("batch_no").alias("batch_no"))
+    arrivals = _with_entries(tx, tx.stage(firsts))
+    numbers = sorted(number for (number,) in arrivals.select("batch_no").distinct().collect())
+    for number in numbers if numbers or CORRECTIONS in tx else [0]:
+        advance = advance_ledger(tx, arrivals.where(F.col("batch_no") == number))
+        tx.append(CORRECTIONS, signed_changes(advance).select(F.lit(number).alias("batch_no"), "*"))
+
+
+def signed_changes(advance: Advance) -> DataFrame:
+    """Each allocation that a batch changed: its ``delta``, and its ``allocated_amount`` since."""
+    amount = F.col("allocated_amount")
+    made = advance.allocations.select(*_ALLOCATION_KEY, amount.alias("delta"), amount)
+    undone = advance.superseded.select(*_ALLOCATION_KEY, -amount, F.lit(0))
+    sums = (F.sum(name).cast(MONEY).alias(name) for name in ("delta", "allocated_amount"))
+    changes = made.union(undone).groupBy(*_ALLOCATION_KEY).agg(*sums).where("delta != 0")
+    return changes.withColumn("version", F.lit(advance.version))
+
+
+def allocation_changes(tables: Tables) -> DataFrame:
+    """The ``signed_changes`` of every delivery batch, also of one that arrived in several parts."""
+    return (
+        tables[CORRECTIONS]
+        .groupBy("batch_no", *_ALLOCATION_KEY)
+        .agg(
+            F.sum("delta").cast(MONEY).alias("delta"),
+            F.max_by("allocated_amount", "version").alias("allocated_amount"),
+        )
+        .where("delta != 0")
     )
 
 
@@ -84,37 +128,18 @@ def catch_up(tx: Transaction) -> None:
     deliveries = tx[DELIVERIES.name]
     for name in tx.keys() & {DELIVERED, SET_ASIDE}:
         deliveries = deliveries.join(tx[name], "delivery_no", "left_anti")
-    take_deliveries(tx, deliveries)
-
-
-def repair_bookings(tx: Transaction) -> None:
-    """Step: replay each booking that has a late entry from its beginning, in the true order."""
-    waiting = tx[DELIVERED].where(~F.col("applied"))
-    late = tx.stage(waiting.groupBy("booking_id").agg(F.count("*").alias("late_events")))
-    if REPAIRS in tx and late.isEmpty():
-        return
-    affected = narrowing(late, "booking_id")
-
-    def state() -> DataFrame:
-        return journal.ledger_state({name: affected(tx[name]) for name in _LEDGER_TABLES[:2]})
-
-    compared = ("booking_status", "received", "allocated")
-    before = state().select("booking_id", *(F.col(name).alias(f"old_{name}") for name in compared))
-    for name in tx.keys() & {*_LEDGER_TABLES, REPAIRS}:
-        tx.delete(name, late, "booking_id")
-    journal.advance_ledger(tx, tx.stage(affected(tx[DELIVERED]).select(*_ENTRY)))
-    tx.edit(DELIVERED, ~F.col("applied"), lambda rows: rows.withColumn("applied", F.lit(True)))
-    tx.append(REPAIRS, late.join(before, "booking_id", "left").join(state(), "booking_id", "left"))
+    take_deliveries(tx, tx.stage(deliveries))
 
 
 def repair_late_bookings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the bookings whose journal entries came late; show each before and after."""
+    """Let the entries that a journal stream set aside count; show each booking before and after."""
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     if DELIVERIES.name in warehouse.snapshot():
         warehouse.run(catch_up)
-    return warehouse.run(repair_bookings)[REPAIRS]
+    return warehouse.run(journal.repair_bookings)[journal.REPAIRS]
 
 
-LATE_EVENTS = StreamJob("late_events", DELIVERIES, take_deliveries)
+LATE_EVENTS = StreamJob("late_events", DELIVERIES, take_deliveries, staged=True)
+LEDGER_CORRECTIONS = StreamJob("ledger_corrections", DELIVERIES, correct_ledger, staged=True)

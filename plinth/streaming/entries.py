@@ -7,13 +7,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.domain import Instalment
-from plinth.intake.sheets import take_forms
+from plinth.intake.sheets import form_log, judge_forms, not_logged, take_forms
 from plinth.ledger.posting import posted_bookings
 from plinth.plans.back_office import take_and_post
-from plinth.sources.schemas import SUBMISSIONS
-from plinth.sources.warehouse import Tables
+from plinth.sources.csv_sheets import sheet_entries, sheet_lines
+from plinth.sources.schemas import CLIENT_SHEET, SUBMISSIONS, TICKED
+from plinth.sources.snapshots import Tables, Transaction
 from plinth.streaming.runner import StreamJob
 
+# The file that each ticked entry came from, and the entry's free text as it was typed.
+ENTRY_FILES = "submission_files"
+
+
+def take_sheet_files(tx: Transaction, lines: DataFrame) -> None:
+    """Step: take in the ticked entries of exported CSV sheets, each file by its own header.
+
+    A sheet may be exported again as it grows. An entry counts once, in the first batch in which it
+    is ticked; if several files of that batch have it, then as the one whose path sorts last does.
+    """
+    ticked = sheet_entries(tx.spark, lines).where(F.col("submit") == TICKED)
+    once = ticked.groupBy("seq").agg(F.max_by(F.struct("*"), "file").alias("entry"))
+    entries = not_logged(tx, tx.stage(once.select("entry.*")), as_ticked=True)
+    judge_forms(tx, entries)
+    is_client = F.col("sheet_name") == CLIENT_SHEET.name
+    free_text = F.when(is_client, F.col("address")).otherwise(F.col("remarks"))
+    tx.append(ENTRY_FILES, entries.select("seq", "file", free_text.alias("free_text")))
+
+
+def sheet_file_log(tables: Tables) -> DataFrame:
+    """What became of each entry that came in a file, with its address or its remarks."""
+    return form_log(tables).join(tables[ENTRY_FILES].drop("file"), "seq")
+
 
 def live_bookings(tables: Tables) -> DataFrame:
     """Each booking of the live system with its totals, open instalments and three statuses."""
@@ -36,3 +60,4 @@ def live_bookings(tables: Tables) -> DataFrame:
 
 INTAKE = StreamJob("submissions", SUBMISSIONS, take_forms, staged=True)
 LIVE_LEDGER = StreamJob("sheets_to_ledger", SUBMISSIONS, take_and_post, staged=True)
+SHEET_FILES = StreamJob("sheet_exports", SUBMISSIONS, take_sheet_files, source=sheet_lines)

@@ -1,118 +1,68 @@
-"""The change journal as a stream: each batch moves on the ledger that the last one left.
-
-The state is two ordinary tables, accounts and instalments, and each batch runs the same replay as
-the batch jobs do. A per-key state store would hand all of a hot booking's events to one task.
-State never expires, because a closed booking can still be paid.
-"""
+"""The change journal as a stream that sets late entries aside, and the job that lets them count."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.domain import Instalment
-from plinth.functions.money import or_zero
+from plinth.functions.columns import is_true
 from plinth.lifecycle.edits import merge_edits
-from plinth.lifecycle.replay import INSTALMENT_COLUMNS, Replay, opened_accounts, opening_instalments
-from plinth.operators.joins import from_first_of, lookup, narrowing, touched
+from plinth.operators.joins import from_first_of, lookup, narrowing, union_all
 from plinth.sources.schemas import JOURNAL
-from plinth.sources.warehouse import Step, Tables, Transaction
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.streaming.history import ENTRIES, ENTRY_COLUMNS, STATES, advance_ledger, ledger_state
 from plinth.streaming.runner import StreamJob
 
-ACCOUNTS = "journal_accounts"
-INSTALMENTS = "journal_instalments"
-ALLOCATIONS = "journal_allocations"
-STATUS_WRITES = "journal_status_writes"
+# Every entry that was set aside. It has been applied since if it is also among the ``ENTRIES``.
 LATE_EVENTS = "journal_late_events"
-SEEN = "journal_seen"
-
-
-def _accounts_for(tx: Transaction, events: DataFrame, concerned: Step) -> DataFrame:
-    """The accounts that ``events`` concern: stored ones, and those that they open."""
-    opened = opened_accounts(events, tx["schedule_templates"])
-    if ACCOUNTS not in tx:
-        return opened
-    stored = (
-        concerned(tx[ACCOUNTS])
-        .withColumns({"from_seq": F.col("last_seq") + 1, "is_new": F.lit(False)})
-        .drop("last_seq")
-    )
-    first_time = opened.join(stored, "booking_id", "left_anti")
-    return stored.unionByName(first_time, allowMissingColumns=True)
-
-
-def _late_events(tx: Transaction, events: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Events behind their booking's last applied one, other than repeats of an earlier batch."""
-    positions = accounts.where(~F.col("is_new")).select("booking_id", "from_seq")
-    behind = lookup(events, positions, "booking_id", how="inner").where("seq < from_seq").distinct()
-    if SEEN in tx:
-        seen = from_first_of(tx[SEEN], events, "seq")
-        behind = behind.join(touched(seen, behind, "seq"), "seq", "left_anti")
-    return behind.select(*events.columns, (F.col("from_seq") - 1).alias("behind_seq"))
-
-
-def _save(tx: Transaction, name: str, rows: DataFrame, *key: str) -> None:
-    """Append the rows of newly opened accounts, and update those of the others."""
-    if name in tx:
-        tx.update(name, rows.where(~F.col("is_new")).drop("is_new"), key)
-    tx.append(name, rows.where("is_new").drop("is_new"))
-
-
-def advance_ledger(tx: Transaction, events: DataFrame) -> DataFrame:
-    """Step: apply the events ahead of their account. Returns the accounts as they were before."""
-    concerned = narrowing(events, "booking_id")
-    accounts = tx.stage(_accounts_for(tx, events, concerned))
-    replay = Replay.of(events, accounts).stored()
-
-    before = opening_instalments(accounts.where("is_new"), tx["schedule_templates"])
-    if INSTALMENTS in tx:
-        before = before.unionByName(concerned(instalments_of(tx)))
-    instalments = tx.stage(replay.instalments(before))
-    # A null in an update changes nothing, so the date, which an event can clear, is kept boxed.
-    boxed = instalments.select(*INSTALMENT_COLUMNS, "is_new").withColumn(
-        "due_date", F.struct("due_date")
-    )
-
-    tx.append(ALLOCATIONS, replay.allocations(instalments))
-    tx.append(STATUS_WRITES, replay.status_writes())
-    _save(tx, ACCOUNTS, replay.accounts(), "booking_id")
-    _save(tx, INSTALMENTS, boxed, "booking_id", "instalment_no")
-    return accounts
+REPAIRS = "journal_repairs"
+
+
+def unseen(tables: Tables, entries: DataFrame) -> DataFrame:
+    """The ``entries`` whose ``seq`` has been neither applied nor set aside."""
+    seen = [tables[name].select("seq") for name in (ENTRIES, LATE_EVENTS) if name in tables]
+    if not seen:
+        return entries
+    return entries.join(from_first_of(union_all(seen), entries, "seq"), "seq", "left_anti")
+
+
+def apply_or_set_aside(tx: Transaction, entries: DataFrame) -> None:
+    """Step: set aside the new ``entries`` that lie below their ``behind_seq``; apply the others."""
+    entries = tx.stage(entries.select(*ENTRY_COLUMNS, "behind_seq"))
+    if STATES in tx and LATE_EVENTS in tx and entries.isEmpty():
+        return
+    late = is_true(F.col("seq") < F.col("behind_seq"))
+    tx.append(LATE_EVENTS, entries.where(late))
+    advance_ledger(tx, entries.where(~late))
 
 
 def apply_events(tx: Transaction, events: DataFrame) -> None:
     """Step: apply a batch of journal events, and append the allocations and writes they cause."""
-    accounts = advance_ledger(tx, events)
-    tx.append(LATE_EVENTS, _late_events(tx, events, accounts))
-    tx.append(SEEN, events.select("seq").distinct())
-
-
-def instalments_of(tables: Tables) -> DataFrame:
-    """The current date, allocated money and status of every instalment."""
-    return tables[INSTALMENTS].withColumn("due_date", F.col("due_date.due_date"))
-
-
-def ledger_state(tables: Tables) -> DataFrame:
-    """Each opened booking's statuses, totals, allocated money and number of open instalments."""
-    instalments = (
-        tables[INSTALMENTS]
-        .groupBy("booking_id")
-        .agg(
-            F.sum("allocated_amount").alias("allocated"),
-            F.count_if(F.col("status").isin(*Instalment.OPEN)).alias("still_open"),
-        )
-    )
-    return (
-        tables[ACCOUNTS]
-        .join(instalments, "booking_id", "left")
-        .select(
-            "booking_id",
-            "booking_status",
-            "agreement_status",
-            "received",
-            "total_paid",
-            or_zero("allocated").alias("allocated"),
-            F.coalesce("still_open", F.lit(0)).cast("int").alias("open_instalments"),
-        )
-    )
+    entries = unseen(tx, events).distinct()
+    if STATES in tx:
+        states = narrowing(events, "booking_id")(tx[STATES]).groupBy("booking_id")
+        entries = lookup(entries, states.agg(F.max("last_seq").alias("behind_seq")), "booking_id")
+    else:
+        entries = entries.withColumn("behind_seq", F.lit(None).cast("long"))
+    apply_or_set_aside(tx, entries)
+
+
+def repair_bookings(tx: Transaction) -> None:
+    """Step: apply the entries that were set aside, rewinding each booking to just before them."""
+    applied = from_first_of(tx[ENTRIES], tx[LATE_EVENTS], "seq")
+    waiting = tx.stage(tx[LATE_EVENTS].join(applied, "seq", "left_anti"))
+    if REPAIRS in tx and waiting.isEmpty():
+        return
+    late = waiting.groupBy("booking_id").agg(F.count("*").alias("late_events"))
+    affected = narrowing(waiting, "booking_id")
+
+    def state() -> DataFrame:
+        return ledger_state({STATES: affected(tx[STATES])})
+
+    compared = ("booking_status", "received", "allocated")
+    before = state().select("booking_id", *(F.col(name).alias(f"old_{name}") for name in compared))
+    advance_ledger(tx, waiting)
+    if REPAIRS in tx:
+        tx.delete(REPAIRS, late, "booking_id")
+    tx.append(REPAIRS, late.join(before, "booking_id", "left").join(state(), "booking_id", "left"))
 
 
 LEDGER = StreamJob("ledger", JOURNAL, apply_events, staged=True)

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plinth.functions.money import TOTAL, less, total
-from plinth.ledger.allocation import RECEIPT_COLUMNS, allocate_batch
+from plinth.functions.money import less, or_zero, total
+from plinth.ledger.allocation import allocate_batch
+from plinth.ledger.progress import RECEIPT_COLUMNS, STREAMED
+from plinth.ledger.retraction import retract_changed_receipts
 from plinth.operators.joins import lookup, narrowing
 from plinth.reports.trends import monthly_revenue
 from plinth.sources.schemas import PAYMENTS
-from plinth.sources.warehouse import Transaction
-from plinth.streaming.runner import StreamJob
+from plinth.sources.snapshots import Tables, Transaction
+from plinth.streaming.runner import StreamJob, stream_id
 
 MONTHLY_REVENUE = "monthly_revenue"
-BOOKING_BALANCES = "booking_balances"
+# A booking's totals after each batch that paid into it. Its row with the most receipts is current.
+BALANCE_UPDATES = "booking_balance_updates"
 UNKNOWN_RECEIPTS = "receipts_of_unknown_bookings"
 
 
@@ -23,60 +26,70 @@ def publish_revenue(tx: Transaction, months: DataFrame) -> None:
 
 def allocate_arrivals(tx: Transaction, payments: DataFrame) -> None:
     """Step: allocate a batch of receipts to what is still open. A repeat counts once."""
-    allocate_batch(tx, tx.stage(payments.select(*RECEIPT_COLUMNS).distinct()))
-
-
-def opening_balances(bookings: DataFrame) -> DataFrame:
-    """One row per booking, with nothing paid."""
-    return bookings.select(
-        "booking_id",
-        F.lit(0).cast(TOTAL).alias("paid_amount"),
-        F.lit(0).cast("long").alias("receipt_count"),
-        F.col("booking_price").cast(TOTAL).alias("balance"),
-        F.lit(None).cast("long").alias("last_payment_id"),
-        F.lit(None).cast("date").alias("last_payment_date"),
-    )
-
+    retract_changed_receipts(tx)
+    allocate_batch(tx, tx.stage(payments.select(*RECEIPT_COLUMNS).distinct()), STREAMED)
 
-def receipts_per_booking(payments: DataFrame) -> DataFrame:
-    """The sum and the number of each booking's ``payments``, and the last one of them."""
-    return payments.groupBy("booking_id").agg(
-        total("amount").alias("amount"),
-        F.count("*").alias("receipts"),
-        F.max("payment_id").alias("payment_id"),
-        F.max_by("payment_date", "payment_id").alias("payment_date"),
-    )
 
+def totals_and_receipts(payments: DataFrame) -> DataFrame:
+    """A stream of two kinds of row: a booking's ``totals`` so far, or a ``receipt`` as it came.
 
-def advanced_balances(balances: DataFrame, news: DataFrame) -> DataFrame:
-    """The rows of ``balances`` that ``receipts_per_booking`` changes, with their new values."""
-    last_id = F.greatest("last_payment_id", "payment_id")
-    is_newest = last_id == F.col("payment_id")
-    last_date = F.when(is_newest, F.col("payment_date")).otherwise(F.col("last_payment_date"))
-    return balances.join(news, "booking_id").select(
-        "booking_id",
-        (F.col("paid_amount") + F.col("amount")).cast(TOTAL).alias("paid_amount"),
-        (F.col("receipt_count") + F.col("receipts")).alias("receipt_count"),
-        less("balance", "amount").alias("balance"),
-        last_id.alias("last_payment_id"),
-        last_date.alias("last_payment_date"),
+    Spark keeps the totals in its state store, and sums each task's receipts before they get there.
+    So a batch touches the state of its own bookings only, and a hot booking's once per task.
+    """
+    totals = F.struct(
+        total("amount").alias("paid_amount"),
+        F.count("*").alias("receipt_count"),
+        F.max("payment_id").alias("last_payment_id"),
+        F.max_by("payment_date", "payment_id").alias("last_payment_date"),
+    )
+    receipts = payments.select("booking_id", F.struct("*").alias("receipt"))
+    summed = payments.groupBy("booking_id").agg(totals.alias("totals"))
+    return summed.unionByName(receipts, allowMissingColumns=True)
+
+
+def update_balances(tx: Transaction, batch: DataFrame) -> None:
+    """Step: write each paid booking's new totals, and quarantine receipts that fit none."""
+    totals = batch.dropna(subset="totals").select("booking_id", "totals.*")
+    receipts = batch.dropna(subset="receipt").select("receipt.*")
+    unknown = totals.join(narrowing(totals, "booking_id")(tx["bookings"]), "booking_id", "anti")
+    tx.append(BALANCE_UPDATES, totals.withColumn("stream", F.lit(stream_id(tx.spark))))
+    tx.append(UNKNOWN_RECEIPTS, lookup(receipts, unknown, "booking_id", how="left_semi"))
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """Each booking's current row. A stream on a new checkpoint has totals of its own."""
+    latest = F.max_by(F.struct("*"), "receipt_count").alias("latest")
+    return updates.groupBy("booking_id", "stream").agg(latest).select("latest.*")
+
+
+def booking_balances(tables: Tables) -> DataFrame:
+    """Every booking with what the stream has seen it pay, its balance and its last receipt."""
+    paid = (
+        latest_updates(tables[BALANCE_UPDATES])
+        .groupBy("booking_id")
+        .agg(
+            F.sum("paid_amount").alias("paid_amount"),
+            F.sum("receipt_count").alias("receipt_count"),
+            F.max("last_payment_id").alias("last_payment_id"),
+            F.max_by("last_payment_date", "last_payment_id").alias("last_payment_date"),
+        )
+    )
+    return (
+        tables["bookings"]
+        .join(paid, "booking_id", "left")
+        .select(
+            "booking_id",
+            or_zero("paid_amount").alias("paid_amount"),
+            F.coalesce("receipt_count", F.lit(0)).alias("receipt_count"),
+            less("booking_price", or_zero("paid_amount")).alias("balance"),
+            "last_payment_id",
+            "last_payment_date",
+        )
     )
 
 
-def update_balances(tx: Transaction, payments: DataFrame) -> None:
-    """Step: update the balances that ``payments`` touch, and quarantine receipts that fit none."""
-    if BOOKING_BALANCES not in tx:
-        tx.replace(BOOKING_BALANCES, opening_balances(tx["bookings"]))
-    news = tx.stage(receipts_per_booking(payments))
-    paying = narrowing(news, "booking_id")
-    balances = paying(tx[BOOKING_BALANCES])
-    newcomers = paying(tx["bookings"]).join(balances, "booking_id", "left_anti")
-    unknown = news.join(paying(tx["bookings"]), "booking_id", "left_anti")
-    tx.update(BOOKING_BALANCES, advanced_balances(balances, news))
-    tx.append(BOOKING_BALANCES, advanced_balances(opening_balances(newcomers), news))
-    tx.append(UNKNOWN_RECEIPTS, lookup(payments, unknown, "booking_id", how="left_semi"))
-
-
-REVENUE = StreamJob("revenue", PAYMENTS, publish_revenue, aggregate=monthly_revenue)
-BALANCES = StreamJob("booking_balances", PAYMENTS, update_balances)
+REVENUE = StreamJob("revenue", PAYMENTS, publish_revenue, monthly_revenue, mode="complete")
+BALANCES = StreamJob(
+    "booking_balances", PAYMENTS, update_balances, totals_and_receipts, mode="update", staged=True
+)
 ALLOCATIONS = StreamJob("allocations", PAYMENTS, allocate_arrivals)

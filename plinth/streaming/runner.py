@@ -1,6 +1,6 @@
 """Running a job on every micro-batch of an inbox, exactly once.
 
-An *inbox* is a folder into which Parquet files are dropped. Each micro-batch becomes one warehouse
+An *inbox* is a folder into which files are dropped. Each micro-batch becomes one warehouse
 commit, which also records the batch's number. Spark replays a batch after a failure; if its
 commit is already there the replay is skipped, and if not, the first attempt has left no trace.
 """
@@ -10,10 +10,11 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from plinth.sources.schemas import Table
-from plinth.sources.warehouse import Transaction, Warehouse
+from plinth.sources.snapshots import Transaction
+from plinth.warehouse import Warehouse
 
 # Spark opens a state store per shuffle partition. An aggregate that is handed over whole has few
 # rows, however wide the cluster's shuffles are.
@@ -24,20 +25,28 @@ def _utc_now() -> datetime:
     return datetime.now(timezone.utc)
 
 
+def stream_id(spark: SparkSession) -> str:
+    """Inside a micro-batch, what identifies the stream's checkpoint across restarts."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A named stream: the table that its inbox holds, and the ``step`` to run on each batch.
 
-    If there is an ``aggregate``, Spark keeps it up to date in its own state store, and the step
-    is given its complete result instead of the batch's rows. Spark reads a batch in full each
-    time it is used, so a step that reads it many times has it ``staged`` as a table first.
+    The inbox holds Parquet, unless there is a ``source`` that reads it. If there is an
+    ``aggregate``, Spark keeps it up to date in its own state store, and the step is given its
+    changed rows or all of them, as the output ``mode`` says. Spark works a batch out anew each time
+    it is used, so a step that reads it several times has it ``staged`` as a table first.
     """
 
     name: str
     reads: Table
     step: Callable[[Transaction, DataFrame], object]
     aggregate: Callable[[DataFrame], DataFrame] | None = None
+    mode: str = "append"
     staged: bool = False
+    source: Callable[[DataStreamReader, str], DataFrame] | None = None
 
     def start(
         self,
@@ -54,9 +63,8 @@ class StreamJob:
         """
 
         def apply(tx: Transaction, batch: DataFrame, number: int) -> None:
-            # Batch numbers count within one checkpoint, which the query's id stands for.
-            query_id = tx.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            mark = f"stream/{self.name}/{query_id}"
+            # Batch numbers count within one checkpoint.
+            mark = f"stream/{self.name}/{stream_id(tx.spark)}"
             if number > tx.marks.get(mark, -1):
                 tx.marks[mark] = number
                 self.step(tx, tx.stage(batch) if self.staged else batch)
@@ -73,13 +81,14 @@ class StreamJob:
         )
 
     def _writer(self, spark: SparkSession, inbox: str, max_files: int | None) -> DataStreamWriter:
-        if self.aggregate:
+        if self.mode == "complete":
             spark = spark.newSession()
             spark.conf.set("spark.sql.shuffle.partitions", _STATE_PARTITIONS)
-        reader = spark.readStream.schema(self.reads.schema)
+        reader = spark.readStream
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        rows = reader.parquet(inbox)
-        if self.aggregate:
-            return self.aggregate(rows).writeStream.outputMode("complete")
-        return rows.writeStream
+        if self.source:
+            rows = self.source(reader, inbox)
+        else:
+            rows = reader.schema(self.reads.schema).parquet(inbox)
+        return (self.aggregate(rows) if self.aggregate else rows).writeStream.outputMode(self.mode)

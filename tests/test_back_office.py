@@ -12,14 +12,14 @@ from plinth.plans import back_office
 from plinth.sources import files
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
 from plinth.statements import statement
-from plinth.streaming import deliveries, journal
+from plinth.streaming import deliveries, history
 from tests import paper_ledger
 from tests.builders import agreement, block, booking, buyer, keyed, project, unit, write_tables
 from tests.comparison import run_sql
 
 
 def commits(spark, root: str) -> list[str]:
-    return files.names_in(spark, f"{root}/_commits")
+    return files.names_in(spark, f"{root}/_snapshots")
 
 
 def test_each_entered_receipt_shows_what_it_did_to_its_booking(
@@ -72,12 +72,7 @@ def test_the_cycle_survives_a_stop_and_then_changes_nothing(
         return [line for line in lines if line["outcome"] == "loaded"]
 
     accounts, units = paper_ledger.post(messy)
-    for _, edit in sorted({event["seq"]: event for event in messy["ledger_events"]}.items()):
-        if (account := accounts.get(edit["booking_id"])) and edit["status"]:
-            if edit["kind"] == "booking_status":
-                account.edit_booking(edit["status"])
-            if edit["kind"] == "agreement_status":
-                account.edit_agreement(edit["status"])
+    paper_ledger.edit(accounts, messy["ledger_events"])
     for line in loaded("load_staged_schedules"):
         step = paper_ledger.Step(line["due_amount"], line["status"], line["due_date"])
         accounts[line["booking_id"]].steps[line["instalment_no"]] = step
@@ -125,7 +120,7 @@ def test_a_repair_gives_the_ledger_of_all_delivered_entries(spark, messy, messy_
         key: (count, *live.get(key, unopened)[::2], *repaired.get(key, unopened))
         for key, count in Counter(event["booking_id"] for event in late.values()).items()
     }
-    state = journal.ledger_state(warehouse.snapshot())
+    state = history.ledger_state(warehouse.snapshot())
     assert keyed(state, "booking_id", *state.columns[1:]) == repaired
 
     deliveries.repair_late_bookings(spark, messy_dir, str(tmp_path))
@@ -163,4 +158,4 @@ def test_a_block_goes_with_its_units_unless_one_was_ever_booked(spark, tmp_path)
     after = open_tables(spark, str(tmp_path / "ledger"))
     assert set(keyed(after["blocks"], "block_id")) == {2, 4}
     assert set(keyed(after["units"], "unit_id")) == {3, 4}
-    assert after[deletion.BLOCKING_BOOKINGS].collect() == [(2, 3, 3)]
+    assert after[deletion.BLOCKERS].collect() == [("blocks", 2, "bookings", 3)]

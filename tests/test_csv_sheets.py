@@ -1,13 +1,19 @@
 """CSV exports lose no text and are read by header name. The awkward cells are made up."""
 
 import csv
+import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from plinth import open_tables
 from plinth.sources.csv_sheets import export_sheets, read_sheets
 from plinth.sources.schemas import CLIENT_SHEET, PAYMENT_SHEET
+from plinth.statements import statement
+from plinth.streaming import entries
 from tests.builders import entry, keyed, write_tables
+from tests.comparison import assert_same_rows, run_sql
+from tests.feeds import Feed, in_ranges
 
 AWKWARD = ['a,"b"', '"', "\\", '\\"', "x\ny", "x\r\ny", "x\r", " x\t", " ", "#x", "null"]
 
@@ -55,3 +61,59 @@ def test_one_file_without_a_submit_column_fails_the_sheet(spark, tmp_path):
     write_csv(folder / "b.csv", [["seq", "client_code"], [2, "submit"]])
     with pytest.raises(ValueError, match="Submit column not found"):
         read_sheets(spark, str(tmp_path), [CLIENT_SHEET])
+
+
+def test_every_dialect_keeps_every_text_even_if_a_file_is_split(spark, tmp_path):
+    session, texts = spark.newSession(), {}
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    for end in "\n", "\r\n":
+        for quoting in csv.QUOTE_MINIMAL, csv.QUOTE_NONNUMERIC, csv.QUOTE_ALL:
+            own = dict(enumerate([*AWKWARD, 5, "\n\n" * 150, "\r"], start=len(texts)))
+            rows = [["seq", "submit", "address"], *([n, "", text] for n, text in own.items()), []]
+            path = tmp_path / CLIENT_SHEET.name / f"{len(texts)}.csv"
+            write_csv(path, rows, lineterminator=end, quoting=quoting)
+            texts |= own
+    found = keyed(read_sheets(session, str(tmp_path), [CLIENT_SHEET]), "seq", "address")
+    assert found == {seq: str(text) for seq, text in texts.items()}
+
+
+@pytest.mark.parametrize(
+    ("content", "complaint"),
+    [
+        ("seq,client_code\n", "Submit column not found in row 1"),
+        ("submit\nTRUE\n", "Seq column not found"),
+        ("seq,submit\n1,TRUE\nx,TRUE\n", "Unreadable seq in row 3"),
+        ('seq,submit,address\n1,TRUE,5" pipe\n2,TRUE,6" pipe\n', "Misplaced quote in row 2"),
+    ],
+)
+def test_a_file_that_cannot_be_trusted_is_refused_by_name(spark, tmp_path, content, complaint):
+    (tmp_path / CLIENT_SHEET.name).mkdir()
+    (tmp_path / CLIENT_SHEET.name / "bad.csv").write_text(content)
+    with pytest.raises(ValueError, match=f"{complaint}.*bad.csv"):
+        read_sheets(spark, str(tmp_path), [CLIENT_SHEET])
+
+
+def test_streamed_files_give_the_log_of_the_batch_intake(spark, messy, messy_dir, tmp_path):
+    feed, dice = Feed(spark, messy_dir, tmp_path, entries.SHEET_FILES), random.Random(1)
+    first, second = in_ranges(messy["submissions"], "seq", 2)
+    for batch in first, [*second, *second[:50], *first[:50]]:
+        for sheet in {row["sheet_name"] for row in batch}:
+            for part in 0, 1:
+                rows = [row for row in batch if row["sheet_name"] == sheet][part::2]
+                names = sorted({"seq", "submit", "my notes", *(name for r in rows for name in r)})
+                dice.shuffle(names)
+                cells = [[row.get(name) for name in names] for row in rows]
+                path = feed.inbox / f"{next(feed.numbers)}.csv"
+                write_csv(path, [names, *cells], lineterminator=dice.choice(["\n", "\r\n"]))
+        log = entries.sheet_file_log(feed.resume())
+
+    assert_same_rows(log.drop("free_text"), run_sql(messy_dir, statement("form_submit_dispatch")))
+    text_cells = {CLIENT_SHEET.name: "address"}
+    assert keyed(log, "seq", "free_text") == {
+        row["seq"]: row.get(text_cells.get(row["sheet_name"], "remarks")) or None
+        for row in messy["submissions"]
+        if row["submit"] == "TRUE"
+    }
+    write_csv(feed.inbox / "unticked.csv", [["seq", "sheet_name"], [1, CLIENT_SHEET.name]])
+    with pytest.raises(StreamingQueryException, match="Submit column not found"):
+        feed.resume()

@@ -1,13 +1,12 @@
 """Streams equal the ledger kept by hand, across batch cuts, restarts and replayed batches."""
 
-import itertools
 from collections import Counter
 from dataclasses import replace
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from plinth import Warehouse
 from plinth.intake.sheets import accepted, form_log, outcome_table
 from plinth.ledger.allocation import ALLOCATIONS
 from plinth.ledger.posting import post_new_payments
@@ -15,7 +14,7 @@ from plinth.lifecycle.edits import edited_bookings
 from plinth.maintenance.clustering import cluster_tables
 from plinth.sources.schemas import BOOKING_SHEET, PAYMENT_SHEET
 from plinth.statements import statement
-from plinth.streaming import entries, journal, receipts
+from plinth.streaming import deliveries, entries, history, journal, receipts
 from tests import paper_ledger
 from tests.builders import (
     booking,
@@ -28,38 +27,10 @@ from tests.builders import (
     rows_of,
     standard_plan,
     unit,
-    write_rows,
     write_tables,
 )
 from tests.comparison import assert_same_rows, run_sql
-
-
-class Feed:
-    """Drops files into a stream's inbox, and resumes the stream after each."""
-
-    def __init__(self, spark, seed, folder, job):
-        self.warehouse = Warehouse(spark, seed, str(folder / "warehouse"))
-        self.inbox, self.job, self.numbers = folder / "inbox", job, itertools.count()
-
-    def drop(self, rows):
-        write_rows(self.inbox / f"{next(self.numbers)}.parquet", self.job.reads.name, rows)
-
-    def resume(self, job=None):
-        (job or self.job).start(self.warehouse, str(self.inbox)).awaitTermination()
-        return self.warehouse.snapshot()
-
-    def deliver(self, *batches):
-        for rows in batches:
-            self.drop(rows)
-            self.resume()
-        return self.warehouse.snapshot()
-
-
-def in_ranges(rows, order, count):
-    """``rows`` in batches that are rising ranges of ``order``, each in its original order."""
-    values = sorted({row[order] for row in rows})
-    batch_of = {value: rank * count // len(values) for rank, value in enumerate(values)}
-    return [[row for row in rows if batch_of[row[order]] == batch] for batch in range(count)]
+from tests.feeds import Feed, in_ranges
 
 
 def test_a_batch_counts_once_whether_it_fails_before_or_after_its_commit(
@@ -94,7 +65,7 @@ def test_a_stream_on_a_branched_warehouse_skips_none_of_its_own_batches(spark, t
     trunk = Feed(spark, seed, tmp_path / "trunk", receipts.BALANCES)
     trunk.deliver([payment(1, 1, 10)])
     branch = Feed(spark, trunk.warehouse.root, tmp_path / "branch", receipts.BALANCES)
-    balances = branch.deliver([payment(2, 1, 5)])[receipts.BOOKING_BALANCES]
+    balances = receipts.booking_balances(branch.deliver([payment(2, 1, 5)]))
     assert keyed(balances, "booking_id", "paid_amount") == {1: 15}
 
 
@@ -118,7 +89,7 @@ def test_balances_do_not_depend_on_the_order_of_arrival(spark, messy, messy_dir,
         last = max(((row["payment_id"], row["payment_date"]) for row in own), default=(None, None))
         paid = sum(row["amount"] for row in own)
         expected[sale["booking_id"]] = (paid, len(own), sale["booking_price"] - paid, *last)
-    balances = after[receipts.BOOKING_BALANCES]
+    balances = receipts.booking_balances(after)
     assert keyed(balances, "booking_id", *balances.columns[1:]) == expected
     assert set(keyed(after[receipts.UNKNOWN_RECEIPTS], "payment_id")) == {
         row["payment_id"] for row in payments if row["booking_id"] not in expected
@@ -134,18 +105,22 @@ def test_the_journal_stream_skips_repeats_and_sets_late_events_aside(
     after = feed.deliver(first, second + first[:200], [*third, *second[:200], straggler, straggler])
 
     accounts, units = paper_ledger.replay(messy["ledger_events"], messy["schedule_templates"])
-    state = journal.ledger_state(after)
+    state = history.ledger_state(after)
     assert keyed(state, "booking_id", *state.columns[1:]) == {
         key: (a.status, a.agreement, a.received, a.total_paid, a.allocated, a.open_steps)
         for key, a in accounts.items()
     }
-    assert keyed(after[journal.ALLOCATIONS], ("seq", "instalment_no"), "allocated_amount") == {
+    assert keyed(after[history.ALLOCATIONS], ("seq", "instalment_no"), "allocated_amount") == {
         (seq, number): given for a in accounts.values() for seq, number, given in a.allocations
     }
-    unit_writes = rows_of(after[journal.STATUS_WRITES].where("entity = 'unit'").orderBy("seq"))
+    unit_writes = rows_of(after[history.STATUS_WRITES].where("entity = 'unit'").orderBy("seq"))
     assert {row["unit_id"]: row["status"] for row in unit_writes} == units
     assert keyed(after[journal.LATE_EVENTS], "seq", "amount") == {straggler["seq"]: 5}
 
+    root = feed.warehouse.root
+    repaired = deliveries.repair_late_bookings(slicing_spark, str(tmp_path / "no input"), root)
+    assert keyed(repaired, "booking_id", "received") == {1: accounts[1].received + 5}
+
 
 def test_streamed_edits_equal_edits_applied_at_once(spark, messy, messy_dir, tmp_path):
     first, second = in_ranges(messy["ledger_events"], "seq", 2)
@@ -203,22 +178,48 @@ def test_within_a_batch_the_later_entry_decides_the_unit(spark, tmp_path):
     assert keyed(after["units"], "unit_id", "status") == {1: "Hold", 2: "Sold"}
 
 
-def test_a_small_batch_rewrites_one_file_of_each_table(spark, tmp_path):
-    session, numbers = spark.newSession(), range(1, 101)
-    session.conf.set("spark.sql.files.maxRecordsPerFile", 20)
+def test_a_batch_of_receipts_writes_one_balance_per_booking_that_it_pays(spark, tmp_path):
+    seed = write_tables(tmp_path / "seed", bookings=[booking(n) for n in range(2000)])
+    feed = Feed(spark, seed, tmp_path, receipts.BALANCES)
+    before = feed.deliver([payment(n, n, 1) for n in range(2000)]).paths(receipts.BALANCE_UPDATES)
+    feed.drop([payment(2000 + n, 97 * n if n < 20 else 0, 10) for n in range(1000)])
+
+    def stopping(tx, batch):
+        receipts.update_balances(tx, batch)
+        raise InterruptedError
+
+    with pytest.raises(StreamingQueryException):
+        feed.resume(replace(feed.job, step=stopping))
+    after = feed.resume()
+    *kept, written = after.paths(receipts.BALANCE_UPDATES)
+    paid = {97 * n: 11 for n in range(20)} | {0: 9811}
+    assert kept == before
+    assert keyed(spark.read.parquet(written), "booking_id", "paid_amount") == paid
+    assert keyed(receipts.booking_balances(after), "booking_id", "balance") == {
+        n: 1000 - paid.get(n, 1) for n in range(2000)
+    }
+
+
+def test_a_small_batch_rewrites_one_partition_of_each_table(spark, tmp_path):
+    numbers = range(1, 101)
     stored = {
         "units": [unit(n) for n in numbers],
         "bookings": [booking(n) for n in numbers],
-        "payment_schedules": [step for n in numbers for step in standard_plan(n)],
+        "payment_schedules": [
+            step | {"due_date": date(2026, n % 12 + 1, 1)}
+            for n in numbers
+            for step in standard_plan(n)
+        ],
         "payments": [payment(n, n, 150) for n in numbers],
     }
-    feed = Feed(session, write_tables(tmp_path / "seed", **stored), tmp_path, entries.LIVE_LEDGER)
+    feed = Feed(spark, write_tables(tmp_path / "seed", **stored), tmp_path, entries.LIVE_LEDGER)
     feed.warehouse.run(post_new_payments)
-    before = feed.warehouse.run(cluster_tables, stored)
+    before = feed.warehouse.run(cluster_tables, stored, 20)
 
     cells = {"payment_date": "1/2/2025", "amount": "850", "basic_amount": "850"}
     after = feed.deliver([entry(1, PAYMENT_SHEET, booking_code="BK50", receipt_no="N1", **cells)])
-    gone = [set(before[name].inputFiles()) - set(after[name].inputFiles()) for name in stored]
+    gone = [set(before.paths(name)) - set(after.paths(name)) for name in stored]
+    assert [len(before.paths(name)) for name in stored] == [5, 5, 12, 1]
     assert list(map(len, gone)) == [1, 1, 1, 0]
     live = keyed(entries.live_bookings(after), "booking_code", "open_instalments", "unit_status")
     assert live == {f"BK{n}": (3, "Hold") for n in numbers} | {"BK50": (0, "Sold")}
