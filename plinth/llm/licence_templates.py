@@ -1,51 +1,72 @@
 """The public wording of common licences and of the notices that name them, by SPDX identifier."""
 
-# How a one-line notice names each licence.
-NAMES = {
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
-    "Apache-2.0": ("the Apache License, Version 2.0", "the Apache 2.0 License"),
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """One ``wording`` of a licence or of a family. A match must have all of its ``names``."""
+
+    licence: str
+    wording: str
+    names: tuple[str, ...] = ()
+    is_section: bool = False
+
+
+# The conditions of the Creative Commons licences, abbreviated and in full.
+_CC_KINDS = {
+    "BY": "Attribution",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-SA": "Attribution-ShareAlike",
+}
+
+# How a notice calls each family that comes in versions, and those versions.
+_VERSIONED = {
+    "AGPL": (("the GNU Affero General Public License", "the GNU AGPL", "the AGPL"), ("3.0",)),
+    "Apache": (("the Apache License",), ("1.1", "2.0")),
+    "EPL": (("the Eclipse Public License",), ("1.0", "2.0")),
+    "GPL": (("the GNU General Public License", "the GNU GPL", "the GPL"), ("1.0", "2.0", "3.0")),
+    "LGPL": (
+        ("the GNU Lesser General Public License", "the GNU LGPL", "the LGPL"),
+        ("2.0", "2.1", "3.0"),
+    ),
+    "MPL": (("the Mozilla Public License",), ("1.1", "2.0")),
+    **{
+        f"CC-{kind}": (
+            (f"CC {kind}", *sorted({f"a Creative Commons {name}" for name in spellings})),
+            ("3.0", "4.0"),
+        )
+        for kind, full in _CC_KINDS.items()
+        for spellings in [(full, full.replace("NoDerivatives", "NoDerivs"))]
+    },
+}
+
+# What else a notice may call a licence or a family.
+_OTHER_NAMES = {
+    "AGPL-3.0": ("the AGPLv3",),
+    "Apache-2.0": ("the Apache 2.0 License",),
+    "BSD": ("the BSD License",),
     "BSD-2-Clause": ("the BSD 2-Clause License",),
     "BSD-3-Clause": ("the BSD 3-Clause License",),
-    "CC-BY-4.0": ("CC BY 4.0", "a Creative Commons Attribution 4.0 International License"),
-    "CC-BY-NC-4.0": (
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ),
-    "CC-BY-NC-ND-4.0": (
-        "CC BY-NC-ND 4.0",
-        "a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-NC-SA-4.0": (
-        "CC BY-NC-SA 4.0",
-        "a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
-    ),
-    "CC-BY-ND-4.0": (
-        "CC BY-ND 4.0",
-        "a Creative Commons Attribution-NoDerivatives 4.0 International License",
-    ),
-    "CC-BY-SA-4.0": (
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ),
     "CC0-1.0": ("CC0 1.0", "the CC0 1.0 Universal Public Domain Dedication"),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GPLv3"),
+    "GPL-2.0": ("the GPLv2",),
+    "GPL-3.0": ("the GPLv3",),
     "ISC": ("the ISC License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
+    "LGPL-3.0": ("the LGPLv3",),
     "MIT": ("the MIT License",),
-    "MPL-2.0": ("the Mozilla Public License, version 2.0",),
     "Unlicense": ("the Unlicense",),
 }
 
-# The usual sentences around such a name.
-NOTICES = (
-    "Distributed under {}",
-    "Licensed under {}",
-    "Released under {}",
-    "This project is licensed under {}",
-    "This work is licensed under {}",
-)
+# The usual words before "under" and such a name.
+_VERBS = ("Distributed", "Licensed", "Released")
+
+# A section of a long licence is made of whole paragraphs, and has at least so many words.
+_SECTION_WORDS = 60
 
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -89,9 +110,29 @@ rights in consideration of benefits the Licensor receives from making the Licens
 available under these terms and conditions.
 """
 
+# The title and the version that the standard file header of each GNU licence gives.
+_GNU_TITLES = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
+
+# Licence files as they are published.
+FILES = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in sorted((files(__package__) / "licence_texts").iterdir(), key=str)
+}
+
 # The whole text of short licences, and the standard file header of long ones, without addresses.
 TEXTS = {
-    "AGPL-3.0": _GNU_HEADER.format(name="GNU Affero General Public License", version="3"),
+    **{
+        licence: _GNU_HEADER.format(name=title, version=version)
+        for licence, (title, version) in _GNU_TITLES.items()
+    },
     "Apache-2.0": """
 Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at
@@ -102,8 +143,6 @@ License.
 """,
     "BSD-2-Clause": _BSD_CONDITIONS + _BSD_DISCLAIMER,
     "BSD-3-Clause": _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER,
-    "GPL-2.0": _GNU_HEADER.format(name="GNU General Public License", version="2"),
-    "GPL-3.0": _GNU_HEADER.format(name="GNU General Public License", version="3"),
     "ISC": """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
 is hereby granted, provided that the above copyright notice and this permission notice appear in all
@@ -115,9 +154,6 @@ WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF
 OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
 SOFTWARE.
 """,
-    "LGPL-2.0": _GNU_HEADER.format(name="GNU Library General Public License", version="2"),
-    "LGPL-2.1": _GNU_HEADER.format(name="GNU Lesser General Public License", version="2.1"),
-    "LGPL-3.0": _GNU_HEADER.format(name="GNU Lesser General Public License", version="3"),
     "LicenseRef-All-Rights-Reserved": "All rights reserved.",
     "MIT": """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -137,28 +173,18 @@ CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
 the MPL was not distributed with this file, You can obtain one at
 """,
-    "Unlicense": """
-This is free and unencumbered software released into the public domain.
-Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in
-source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any
-means.
-In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any
-and all copyright interest in the software to the public domain. We make this dedication for the
-benefit of the public at large and to the detriment of our heirs and successors. We intend this
-dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
-this software under copyright law.
-THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
-NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
-NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY,
-WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE
-SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
-""",
+    "Unlicense": FILES["Unlicense"],
 }
 
-# The first distinctive paragraphs of long licences, by which their whole texts are told apart.
-# Related licences share most of their later clauses word for word.
-OPENINGS = {
-    "AGPL-3.0": """
+# What a file header must say to count.
+_HEADER_NAMES = {
+    "Apache-2.0": ("Apache License, Version 2.0",),
+    "MPL-2.0": ("Mozilla Public License, v. 2.0",),
+    **{licence: (title, f"version {version}") for licence, (title, version) in _GNU_TITLES.items()},
+}
+
+# Where the Affero licence departs from the third GPL: its opening, and its section 13.
+_AGPL_OPENING = """
 GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007
 Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
 it is not allowed.
@@ -170,154 +196,98 @@ The licenses for most software and other practical works are designed to take aw
 share and change the works. By contrast, our General Public Licenses are intended to guarantee your
 freedom to share and change all versions of a program--to make sure it remains free software for all
 its users.
-""",
-    "Apache-2.0": """
-Apache License Version 2.0, January 2004
-TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
-1. Definitions.
-"License" shall mean the terms and conditions for use, reproduction, and distribution as defined by
-Sections 1 through 9 of this document.
-"Licensor" shall mean the copyright owner or entity authorized by the copyright owner that is
-granting the License.
-""",
-    "CC-BY-4.0": _CC_OPENING.format(name="Attribution"),
-    "CC-BY-NC-4.0": _CC_OPENING.format(name="Attribution-NonCommercial"),
-    "CC-BY-NC-ND-4.0": _CC_OPENING.format(name="Attribution-NonCommercial-NoDerivatives"),
-    "CC-BY-NC-SA-4.0": _CC_OPENING.format(name="Attribution-NonCommercial-ShareAlike"),
-    "CC-BY-ND-4.0": _CC_OPENING.format(name="Attribution-NoDerivatives"),
-    "CC-BY-SA-4.0": _CC_OPENING.format(name="Attribution-ShareAlike"),
-    "CC0-1.0": """
-Statement of Purpose
-The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and
-Related Rights (defined below) upon the creator and subsequent owner(s) (each and all, an "owner")
-of an original work of authorship and/or a database (each, a "Work").
-Certain owners wish to permanently relinquish those rights to a Work for the purpose of contributing
-to a commons of creative, cultural and scientific works ("Commons") that the public can reliably and
-without fear of later claims of infringement build upon, modify, incorporate in other works, reuse
-and redistribute as freely as possible in any form whatsoever and for any purposes, including
-without limitation commercial purposes.
-""",
-    "GPL-1.0": """
-GNU GENERAL PUBLIC LICENSE Version 1, February 1989
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-Preamble
-The license agreements of most software companies try to keep users at the mercy of those companies.
-By contrast, our General Public License is intended to guarantee your freedom to share and change
-free software--to make sure the software is free for all its users. The General Public License
-applies to the Free Software Foundation's software and to any other program whose authors commit to
-using it. You can use it for your programs, too.
-""",
-    "GPL-2.0": """
-GNU GENERAL PUBLIC LICENSE Version 2, June 1991
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-Preamble
-The licenses for most software are designed to take away your freedom to share and change it. By
-contrast, the GNU General Public License is intended to guarantee your freedom to share and change
-free software--to make sure the software is free for all its users. This General Public License
-applies to most of the Free Software Foundation's software and to any other program whose authors
-commit to using it. (Some other Free Software Foundation software is covered by the GNU Lesser
-General Public License instead.) You can apply it to your programs, too.
-""",
-    "GPL-3.0": """
-GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-Preamble
-The GNU General Public License is a free, copyleft license for software and other kinds of works.
-The licenses for most software and other practical works are designed to take away your freedom to
-share and change the works. By contrast, the GNU General Public License is intended to guarantee
-your freedom to share and change all versions of a program--to make sure it remains free software
-for all its users. We, the Free Software Foundation, use the GNU General Public License for most of
-our software; it applies also to any other work released this way by its authors. You can apply it
-to your programs, too.
-""",
-    "LGPL-2.0": """
-GNU LIBRARY GENERAL PUBLIC LICENSE Version 2, June 1991
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-[This is the first released version of the library GPL. It is numbered 2 because it goes with
-version 2 of the ordinary GPL.]
-Preamble
-The licenses for most software are designed to take away your freedom to share and change it. By
-contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change
-free software--to make sure the software is free for all its users.
-This license, the Library General Public License, applies to some specially designated Free Software
-Foundation software, and to any other libraries whose authors decide to use it. You can use it for
-your libraries, too.
-""",
-    "LGPL-2.1": """
-GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-[This is the first released version of the Lesser GPL. It also counts as the successor of the GNU
-Library Public License, version 2, hence the version number 2.1.]
-Preamble
-The licenses for most software are designed to take away your freedom to share and change it. By
-contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change
-free software--to make sure the software is free for all its users.
-This license, the Lesser General Public License, applies to some specially designated software
-packages--typically libraries--of the Free Software Foundation and other authors who decide to use
-it. You can use it too, but we suggest you first think carefully about whether this license or the
-ordinary General Public License is the better strategy to use in any particular case, based on the
-explanations below.
-""",
-    "LGPL-3.0": """
-GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007
-Everyone is permitted to copy and distribute verbatim copies of this license document, but changing
-it is not allowed.
-This version of the GNU Lesser General Public License incorporates the terms and conditions of
-version 3 of the GNU General Public License, supplemented by the additional permissions listed
-below.
-0. Additional Definitions.
-As used herein, "this License" refers to version 3 of the GNU Lesser General Public License, and the
-"GNU GPL" refers to version 3 of the GNU General Public License.
-"The Library" refers to a covered work governed by this License, other than an Application or a
-Combined Work as defined below.
-""",
-    "MPL-2.0": """
-Mozilla Public License Version 2.0
-1. Definitions
-1.1. "Contributor" means each individual or legal entity that creates, contributes to the creation
-of, or owns Covered Software.
-1.2. "Contributor Version" means the combination of the Contributions of others (if any) used by a
-Contributor and that particular Contributor's Contribution.
-1.3. "Contribution" means Covered Software of a particular Contributor.
-""",
-}
+"""
+_AGPL_NETWORK_USE = """
+13. Remote Network Interaction; Use with the GNU General Public License.
 
-# The sample header at the end of the first GPL, which would otherwise pass for that of the second.
-_GPL_1_SAMPLE = """
-<one line to give the program's name and a brief idea of what it does.>
-Copyright (C) 19yy <name of author>
-This program is free software; you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation; either version 1, or (at your
-option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
-even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
-General Public License for more details.
-You should have received a copy of the GNU General Public License along with this program
+Notwithstanding any other provision of this License, if you modify the Program, your modified
+version must prominently offer all users interacting with it remotely through a computer network (if
+your version supports such interaction) an opportunity to receive the Corresponding Source of your
+version by providing access to the Corresponding Source from a network server at no charge, through
+some standard or customary means of facilitating copying of software. This Corresponding Source
+shall include the Corresponding Source for any work covered by version 3 of the GNU General Public
+License that is incorporated pursuant to the following paragraph.
+
+Notwithstanding any other provision of this License, you have permission to link or combine any
+covered work with a work licensed under version 3 of the GNU General Public License into a single
+combined work, and to convey the resulting work. The terms of this License will continue to apply to
+the part which is the covered work, but the work with which it is combined will remain governed by
+version 3 of the GNU General Public License.
 """
 
+
+def _affero_text() -> str:
+    renamed = re.sub(r"GNU\s+General", "GNU Affero General", FILES["GPL-3.0"])
+    _, before, _, after = re.split(r"(?=  0\. Definitions|  13\. Use with|  14\. Revised)", renamed)
+    return "\n\n".join([_AGPL_OPENING, before, _AGPL_NETWORK_USE, after])
+
+
+# The texts that are cut into sections. All Creative Commons licences share most of their clauses.
+LONG_TEXTS = {
+    "AGPL-3.0": _affero_text(),
+    "CC": FILES["CC-BY-SA-4.0"],
+    **{name: text for name, text in FILES.items() if name not in ("CC-BY-SA-4.0", "Unlicense")},
+}
+
+
+def _sections(text: str) -> list[str]:
+    sections = [""]
+    for paragraph in re.split(r"\n\s*\n", text):
+        if len(re.findall(r"\w+", sections[-1])) >= _SECTION_WORDS:
+            sections.append("")
+        sections[-1] += f"{paragraph}\n\n"
+    if len(re.findall(r"\w+", sections[-1])) < _SECTION_WORDS:
+        sections[-2:] = ["".join(sections[-2:])]
+    return sections
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    for licence, names in _OTHER_NAMES.items():
+        yield from ((licence, name) for name in names)
+    for family, (titles, versions) in _VERSIONED.items():
+        forms = ("{} {}",) if family.startswith("CC") else ("{} {}", "{} v{}", "{}, version {}")
+        for title in titles:
+            yield family, title
+            for version in versions:
+                yield from ((f"{family}-{version}", form.format(title, version)) for form in forms)
+
+
+_LICENCES = sorted({licence for licence, _ in _names()} - {*_VERSIONED, "BSD"})
+
+# The licences that a match may stand for if it does not tell them apart.
+FAMILIES = {
+    family: [licence for licence in _LICENCES if re.match(pattern, licence)]
+    for family, pattern in {
+        "BSD": "BSD-",
+        "CC": "CC-",
+        "GNU": "[AL]?GPL-",
+        **{family: rf"{family}-\d" for family in _VERSIONED},
+    }.items()
+}
+
 TEMPLATES = (
-    *TEXTS.items(),
-    *OPENINGS.items(),
-    ("GPL-1.0", _GPL_1_SAMPLE),
-    # Without line breaks, the copyright line counts as part of the wording.
-    ("GPL-1.0", _GPL_1_SAMPLE.replace("\n", " ")),
-    *((licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES),
+    *(Template(licence, text, _HEADER_NAMES.get(licence, ())) for licence, text in TEXTS.items()),
     *(
-        (licence, notice.format(name))
-        for licence, names in NAMES.items()
-        for name in names
-        for notice in NOTICES
+        Template(f"CC-{kind}-4.0", _CC_OPENING.format(name=name), (f"Commons {name} 4.0",))
+        for kind, name in _CC_KINDS.items()
+    ),
+    *(
+        Template(licence, line, (line,))
+        for licence in _LICENCES
+        for line in [f"SPDX-License-Identifier: {licence}"]
+    ),
+    *(
+        Template(licence, f"{verb} under {name}", (f"under {name}",))
+        for licence, name in _names()
+        for verb in _VERBS
+    ),
+    *(
+        Template(licence, f"under the terms of {name}", (f"terms of {name}",))
+        for licence, name in _names()
+    ),
+    *(
+        Template(licence, section, is_section=True)
+        for licence, text in LONG_TEXTS.items()
+        for section in _sections(text)
     ),
-)
-
-# What a notice says before it tells one licence from another.
-STOCK_PHRASES = tuple(
-    notice.format(family)
-    for family in ("the BSD", "CC", "a Creative Commons", "the GNU")
-    for notice in NOTICES
 )

@@ -1,399 +1,274 @@
-"""Finding licences by the Dice coefficient of word bigrams, between passages and templates.
+"""Finding licences by the Dice coefficient of word bigrams, between runs of words and templates.
 
 The templates are part of the plan, so a scan has no join and no shuffle, and runs no Python on the
 executors.
 """
 
-import re
-from collections.abc import Callable, Iterable, Sequence
-from itertools import chain, groupby, pairwise
-from operator import itemgetter
+import math
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.functions.columns import is_true
 from plinth.llm.expressions import constant, let, pair_hashes, texts_of, without_first
-from plinth.llm.licence_templates import STOCK_PHRASES, TEMPLATES
-
-# The end of a sentence, but not that of "v. 2.0", or a mark between the items of a page footer.
-_SENTENCE_BREAK = r"[.!?]\s(?!\p{N})|[|·•]"
-# What differs between copies of one licence: who holds the copyright, and web addresses.
-_HOLDER = (
-    r"^\W*(?:copyright\s*(?:\(c\)|©|\d{4})|©|\(c\)\s*\d{4})"
-    rf"(?:.*?(?<![a-z])(?=all rights reserved)|.*?(?={_SENTENCE_BREAK}|$))"
+from plinth.llm.licence_templates import FAMILIES, TEMPLATES, Template
+
+# Each licence of an SPDX expression, without what only qualifies it.
+_SPDX_ITEM = (
+    r"(?:spdx-license-identifier:|\G(?!\A)[ )]+(?:with +[\w.-]+[ )]+)?(?:or|and)(?=[ (]))"
+    r"[ \t(]*([\w.-]+?)(?:-only|-or-later|\+)?(?![\w.+-])"
 )
 _ADDRESS = r"https?://\S+"
-_WORD = r"[\p{L}\p{N}]+(?:\.\p{N}+){0,3}"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# A word, or a version number without its final ".0".
+_WORD = r"([\p{L}\p{N}]++(?:\.(?!0(?!\p{N}))\p{N}++){0,3})(?:\.0)?"
 _ROUNDING_ERROR = 1e-9
 
+_PREPARED = """array<struct<
+    licence: string, narrower: array<string>, bigrams: array<long>, marks: array<array<long>>,
+    needed: int, reach: int
+>>"""
+_SUMMARY = ("is_family", "minus_shared", "minus_dice", "licence", "narrower")
+
 
 def scan_licences(
     docs: DataFrame,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    templates: Sequence[tuple] = TEMPLATES,
     min_dice: float = 0.8,
-    stock_phrases: Sequence[str] = STOCK_PHRASES,
+    families: Mapping[str, Collection[str]] = FAMILIES,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, the main ``licence``, its ``dice``, and all ``licences``.
 
-    ``templates`` are pairs of a licence and one of its wordings. Both sides are normalised: case,
-    punctuation, the spelling of "license", copyright holders and web addresses do not count.
-
-    The passages of a text are its paragraphs, its lines, its sentences, whether within a line or
-    wrapped over several, the consecutive lines that a one-sentence template could fill, and, for a
-    licence that other text interrupts, all lines together that consist mostly of the templates'
-    bigrams. A passage matches the template with the highest coefficient, if that is at least
-    ``min_dice``.
+    ``templates`` have the fields of ``Template``. Both sides are normalised: case, punctuation,
+    layout, web addresses and the spelling of "license" do not count. Every template is compared
+    with every run of consecutive words that its size bounds allow, which is up to
+    ``(2 - min_dice) / min_dice`` times its length. A run matches at ``min_dice`` or more, provided
+    that it has what tells the licence from its relatives:
 
-    A template of several sentences is also compared with every run of consecutive words of up to
-    ``(2 - min_dice) / min_dice`` times its length, so neither the layout nor the text around it
-    matters. A run that lies mostly within a better one does not count.
+    * all of the template's ``names``, such as the title and the version;
+    * for a section of a long licence, some wording that each relative lacks. A section that
+      relatives share word for word names only the smallest of ``families`` that has them all.
 
-    The main licence is the match that shares most bigrams. Ties go to the higher coefficient, and
-    then to the first name.
+    A run that lies mostly within a better one does not count, and a family is not listed beside one
+    of its members. The main licence is the listed one whose match shares most bigrams, a family
+    coming last. Ties go to the higher coefficient, and then to the first name.
 
-    Two kinds of match name no licence and do not count: one that rests on ``stock_phrases`` alone,
-    and an inexact one whose shared bigrams all belong to larger matches, being a scrap of those.
-
-    A text without a match, such as a null or empty one, has null, null and an empty list. Repeated
-    rows and null ids are kept, and other columns are ignored.
+    A text without a match, such as a null or empty one, has null, null and an empty list. Texts of
+    any length are scanned whole, in time that is proportional to it. Repeated rows and null ids are
+    kept, other columns are ignored, and an empty table gives an empty one.
     """
-    prepared = _prepare(docs.sparkSession, templates)
-    table = constant(prepared, "array<struct<licence: string, bigrams: array<long>>>")
+    prepared = list(_prepare(docs.sparkSession, templates, families, min_dice))
     known = {bigram for template in prepared for bigram in template["bigrams"]}
-    literals = [F.lit(bigram) for bigram in sorted(known)]
-    phrases = _prepare(docs.sparkSession, [("", phrase) for phrase in stock_phrases])
-    stock = constant(sorted({one for row in phrases for one in row["bigrams"]}), "array<long>")
-    longest_notice = max((_reach(row, min_dice) for row in prepared if not row["long"]), default=0)
-    long_templates = constant(
-        [row | {"reach": _reach(row, min_dice)} for row in prepared if row["long"]],
-        "array<struct<licence: string, bigrams: array<long>, reach: int>>",
-    )
-
-    def is_familiar(bigram: Column) -> Column:
-        return bigram.isin(literals)
-
-    def familiar(bigrams: Column) -> Column:
-        return F.filter(bigrams, is_familiar)
-
-    def familiar_in(line: Column) -> Column:
-        bigrams = let(F.flatten(line), lambda words: pair_hashes(words, without_first(words)))
-        return F.size(familiar(bigrams))
-
-    def legal(line: Column) -> Column:
-        return 2 * familiar_in(line) >= F.size(F.flatten(line)) - 1
-
-    def passages(paragraphs: Column) -> Column:
-        def around(lines: Column) -> Column:
-            blocks = _divided(F.array_append(paragraphs, F.filter(lines, legal)))
-            whole = F.concat(lines, F.transform(blocks, F.flatten))
-            return F.concat(F.transform(whole, F.flatten), F.flatten(_divided(lines)))
-
-        # A line that shares no bigram with any template cannot match, and nor can its sentences.
-        lines = F.filter(F.flatten(paragraphs), lambda line: familiar_in(line) > 0)
-        wrapped = F.flatten(F.transform(_divided(paragraphs), _wrapped_sentences))
-        parts = F.filter(F.flatten(F.flatten(paragraphs)), _is_filled)
-        joined = let(parts, lambda own: _joined_parts(own, is_familiar, longest_notice))
-        return F.concat(let(lines, around), wrapped, joined)
-
-    def best_match(passage: Column) -> Column:
-        return let(
-            _bigrams(passage),
-            lambda own: let(
-                familiar(own),
-                lambda shared: _best_template(table, stock, shared, F.size(own), min_dice),
-            ),
-        )
-
-    def run_matches(words: Column) -> Column:
-        runs = let(
-            pair_hashes(words, without_first(words)),
-            lambda bigrams: _matching_runs(long_templates, bigrams, is_familiar, min_dice),
-        )
-        telling = F.filter(runs, lambda run: _is_filled(F.array_except(run["shared"], stock)))
-        return F.transform(let(F.sort_array(telling), _best_runs), _largest_first)
-
-    def matches_in(paragraphs: Column) -> Column:
-        # Without a full stop, a holder's name cannot be told from a licence that follows it.
-        readings = F.array_distinct(F.array(_in_order(paragraphs), _codes(_plain(text))))
-        by_passage = F.transform(passages(paragraphs), best_match)
-        return F.flatten(F.concat(by_passage, F.transform(readings, run_matches)))
-
-    text, anchors = F.col("text"), _anchor_words((row["words"] for row in prepared), min_dice)
-    matches = F.when(
-        _folded(text).rlike(_any_of(anchors)), let(_paragraphs(text), matches_in)
-    ).otherwise(F.array())
+    slots = max(len(known), 1)
+    by_slot, filed = ([[] for _ in range(slots)] for _ in range(2))
+    for bigram in known:
+        by_slot[bigram % slots].append(bigram)
+    for number, template in enumerate(prepared):
+        for bigram in template.pop("filed_under"):
+            filed[bigram % slots].append(number)
+
+    def in_slot(table: list, kind: str, bigram: Column) -> Column:
+        return constant(table, f"array<array<{kind}>>")[F.pmod(bigram, F.lit(slots)).cast("int")]
+
+    def is_known(bigram: Column) -> Column:
+        return F.array_contains(in_slot(by_slot, "long", bigram), bigram)
+
+    def candidates(own: Column) -> Column:
+        fetched = F.flatten(F.transform(own, lambda bigram: in_slot(filed, "int", bigram)))
+        table = constant(prepared, _PREPARED)
+        found = F.transform(F.array_distinct(fetched), lambda number: table[number])
+        return F.filter(found, lambda template: _is_within_bounds(template, own))
+
+    def matches_in(bigrams: Column) -> Column:
+        hopeful = let(F.array_distinct(F.filter(bigrams, is_known)), candidates)
+        runs = F.flatten(F.transform(hopeful, lambda template: _runs_of(template, bigrams)))
+        return let(F.filter(runs, lambda run: -run["minus_dice"] >= min_dice), _prevailing)
+
+    matches = let(let(_words(F.col("text")), _bigrams), matches_in)
     # A generator is a barrier: filters on the result cannot make Spark scan a text twice.
-    scanned = texts_of(docs).select(
-        "doc_id", F.explode(F.array(F.sort_array(matches))).alias("matches")
-    )
+    scanned = texts_of(docs).select("doc_id", F.explode(F.array(matches)).alias("matches"))
     main = F.get("matches", 0)
     return scanned.select(
         "doc_id",
         main["licence"].alias("licence"),
         (-main["minus_dice"]).alias("dice"),
-        _named_licences(F.col("matches")).alias("licences"),
-    )
-
-
-def _anchor_words(wordings: Iterable[list[str]], min_dice: float) -> set[str]:
-    """Words of which a text needs one to match. Long ones are preferred, since they are rare.
-
-    A match shares at least ``min_dice / (2 - min_dice)`` of a template's bigrams, and in each
-    template fewer than that hold no anchor.
-    """
-    anchors = set()
-    for words in wordings:
-        bigrams = set(pairwise(words))
-        needed = max(len(bigrams) * min_dice / (2 - min_dice) - _ROUNDING_ERROR, 1)
-        while len(free := list(filter(anchors.isdisjoint, bigrams))) >= needed:
-            anchors.add(max(chain(*free), key=lambda word: (len(word), word)))
-    return anchors
-
-
-def _any_of(words: set[str]) -> str:
-    """A pattern that tries, where a word starts, only those of ``words`` with its first letter."""
-    branches = (
-        f"{initial}(?:{'|'.join(re.escape(word[1:]) for word in alike)})"
-        for initial, alike in groupby(sorted(words), itemgetter(0))
+        F.sort_array(F.array_distinct("matches.licence")).alias("licences"),
     )
-    return f"(?<![a-z])(?:{'|'.join(branches)})"
-
 
-def _folded(text: Column) -> Column:
-    return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
+def _words(text: Column) -> Column:
+    def with_plain_lists(folded: Column) -> Column:
+        listed = F.regexp_replace(folded, _SPDX_ITEM, " spdx $1 spdx ")
+        return F.when(folded.contains("spdx-"), listed).otherwise(folded)
 
-def _plain(text: Column) -> Column:
-    return F.regexp_replace(_folded(text), _ADDRESS, "")
+    folded = let(F.replace(F.lower(text), F.lit("licenc"), F.lit("licens")), with_plain_lists)
+    return F.regexp_extract_all(F.regexp_replace(folded, _ADDRESS, ""), F.lit(_WORD), 1)
 
 
-def _codes(plain: Column, code: Callable[[Column], Column] = F.xxhash64) -> Column:
-    return F.transform(F.regexp_extract_all(plain, F.lit(_WORD), 0), lambda word: code(word))
+def _bigrams(words: Column) -> Column:
+    return pair_hashes(words, without_first(words))
 
 
-def _paragraphs(text: Column, code: Callable[[Column], Column] = F.xxhash64) -> Column:
-    """The ``code`` of each normalised word, by paragraph, line and sentence.
+def _prepare(
+    spark: SparkSession,
+    templates: Sequence[tuple],
+    families: Mapping[str, Collection[str]],
+    min_dice: float,
+) -> Iterator[dict]:
+    """Each template's bigrams and bounds, by the same expressions as those of the documents.
 
-    The last part of a line is the one that goes on in the next line. It is empty after a full stop.
+    A match shares ``needed`` bigrams within a ``reach`` of so many, and one of each of the
+    ``marks``. So it is certain to have one of those that the template is ``filed_under``.
     """
-
-    def normalise(line: Column) -> Column:
-        spaced = F.concat(F.regexp_replace(line, _HOLDER, ""), F.lit(" "))
-        return F.transform(F.split(spaced, _SENTENCE_BREAK), lambda part: _codes(part, code))
-
-    return F.transform(
-        F.split(_plain(text), _PARAGRAPH_BREAK),
-        lambda paragraph: F.transform(F.split(paragraph, "\n"), normalise),
-    )
-
-
-def _in_order(paragraphs: Column) -> Column:
-    return F.flatten(F.flatten(F.flatten(paragraphs)))
-
-
-def _divided(passages: Column) -> Column:
-    """The passages of more than one part. Each of the others is compared as that part."""
-    return F.filter(passages, lambda parts: F.size(F.filter(parts, _is_filled)) > 1)
-
-
-def _is_filled(part: Column) -> Column:
-    return F.size(part) > 0
-
-
-def _wrapped_sentences(paragraph: Column) -> Column:
-    """The words of each sentence that runs over more than one line of ``paragraph``."""
-    opens = F.flatten(F.transform(paragraph, lambda line: F.transform(line, lambda _, at: at > 0)))
-    marks = F.transform(
-        F.array_append(opens, True), lambda is_new, at: F.when(is_new | (at == 0), at + 1)
+    templates = [Template(*fields) for fields in templates]
+    all_wordings = defaultdict(str)
+    for template in templates:
+        all_wordings[template.licence] += f"{template.wording}\n"
+    texts = {text for one in templates for text in (one.wording, *one.names)}
+    texts = constant([*texts, *all_wordings.values()], "array<string>")
+    rows = spark.range(1, numPartitions=1).select(F.explode(texts))
+    rows = rows.withColumn("words", _words(F.col("col"))).select("*", _bigrams(F.col("words")))
+    bigrams_of, letters = {}, {}
+    for text, words, bigrams in rows.collect():
+        bigrams_of[text] = bigrams
+        letters |= zip(bigrams, (len(first) * len(second) for first, second in pairwise(words)))
+    wording_of = {licence: set(bigrams_of[text]) for licence, text in all_wordings.items()}
+
+    for licence, wording, names, is_section in templates:
+        own = set(bigrams_of[wording])
+        needed = max(math.ceil(len(own) * min_dice / (2 - min_dice) - _ROUNDING_ERROR), 1)
+        marks = [{bigram} for name in names for bigram in bigrams_of[name]]
+        # Pairs of long words are the rarest in other texts.
+        rarest = sorted(own, key=letters.get)[needed - 1 :]
+        filed_under = max(marks, key=lambda mark: letters[min(mark)], default=rarest)
+        if is_section and licence not in families:
+            relatives = (name for name, other in wording_of.items() if len(own & other) >= needed)
+            lacks = {name: own - wording_of[name] for name in relatives}
+            marks += filter(None, lacks.values())
+            licence = _common_name({name for name in lacks if not lacks[name]}, families)
+        if own and licence:
+            members = set(families.get(licence, ()))
+            inner = {name for name in families if set(families[name]) < members}
+            longest = len(bigrams_of[wording]) * (2 - min_dice) / min_dice
+            yield {
+                "licence": licence,
+                "narrower": sorted(members | inner),
+                "bigrams": sorted(own),
+                "marks": list(map(sorted, marks)),
+                "needed": needed,
+                "reach": int(longest + _ROUNDING_ERROR),
+                "filed_under": filed_under,
+            }
+
+
+def _common_name(licences: set[str], families: Mapping[str, Collection[str]]) -> str | None:
+    if len(licences) == 1:
+        return min(licences)
+    holding = (name for name, members in families.items() if licences <= set(members))
+    return min(holding, key=lambda name: len(families[name]), default=None)
+
+
+def _is_within_bounds(template: Column, bigrams: Column) -> Column:
+    """Whether ``bigrams`` have all that a match of ``template`` takes."""
+    return (
+        (F.size(bigrams) >= template["needed"])
+        & F.forall(template["marks"], lambda mark: F.arrays_overlap(bigrams, mark))
+        & (F.size(F.array_intersect(bigrams, template["bigrams"])) >= template["needed"])
     )
 
-    def between(parts: Column, bounds: Column) -> Column:
-        starts, stops = F.slice(bounds, 1, F.size(bounds) - 1), without_first(bounds)
-        return F.zip_with(starts, stops, lambda start, stop: F.slice(parts, start, stop - start))
-
-    sentences = let(
-        F.flatten(paragraph),
-        lambda parts: let(F.array_compact(marks), lambda bounds: between(parts, bounds)),
-    )
-    return F.transform(_divided(sentences), F.flatten)
-
-
-def _joined_parts(parts: Column, is_familiar: Callable[[Column], Column], reach: int) -> Column:
-    """The words of consecutive ``parts`` that familiar bigrams join, until they pass ``reach``."""
-
-    def goes_on(words: Column, part: Column) -> Column:
-        joint = F.xxhash64(F.element_at(words, -1), F.get(part, 0))
-        return (F.size(words) <= reach) & is_familiar(joint)
 
-    def grow(runs: Column, part: Column) -> Column:
-        last = F.element_at(runs, -1)
-        longer = F.when(goes_on(last, part), F.concat(last, part))
-        return F.when(last.isNull(), runs).otherwise(F.array_append(runs, longer))
+def _runs_of(template: Column, bigrams: Column) -> Column:
+    """The best run from each place in ``bigrams`` that has enough of the template within reach.
 
-    def starting_with(part: Column, at: Column) -> Column:
-        runs = F.aggregate(F.slice(parts, at + 2, reach), F.array(part), grow, without_first)
-        return F.when(goes_on(part, F.get(parts, at + 1)), runs)
-
-    return F.array_compact(F.flatten(F.array_compact(F.transform(parts, starting_with))))
-
-
-def _matching_runs(
-    templates: Column, bigrams: Column, is_familiar: Callable[[Column], Column], min_dice: float
-) -> Column:
-    """The runs of ``bigrams`` that match one of ``templates``: the best from each start."""
-
-    def among(places: Column) -> Column:
-        def of_template(template: Column, own: Column) -> Column:
-            wanted = template["bigrams"]
-            least = F.size(wanted) * min_dice / (2 - min_dice) - _ROUNDING_ERROR
-            needed = F.greatest(F.ceil(least).cast("int"), F.lit(1))
-            enough = (F.size(own) >= needed) & (F.size(F.array_intersect(own, wanted)) >= needed)
-            hits = F.filter(places, lambda at: F.array_contains(wanted, bigrams[at]))
-            return F.when(enough, let(hits, lambda at: _runs_of(template, bigrams, at, needed)))
-
-        return let(
-            F.array_distinct(F.transform(places, lambda at: bigrams[at])),
-            lambda own: F.transform(templates, lambda template: of_template(template, own)),
-        )
+    A bigram of the template never lowers the coefficient and another never raises it. So a best run
+    ends at a hit, and starts where a streak of hits starts unless that is out of reach.
+    """
+    wanted, reach = template["bigrams"], template["reach"]
 
-    places = F.transform(bigrams, lambda bigram, at: F.when(is_familiar(bigram), at))
-    runs = F.flatten(F.array_compact(let(F.array_compact(places), among)))
-    return F.filter(runs, lambda run: -run["minus_dice"] >= min_dice)
+    def window(start: Column, reaches: int = 1) -> Column:
+        return F.slice(bigrams, start + 1, reaches * reach)
 
+    def may_match(stretch: Column) -> Column:
+        return let(stretch, lambda own: _is_within_bounds(template, own))
 
-def _runs_of(template: Column, bigrams: Column, hits: Column, needed: Column) -> Column:
-    """The best run from each of the template's ``hits`` that has ``needed`` ones within reach.
+    def starts_in(block: Column) -> Column:
+        def place(bigram: Column, n: Column) -> Column:
+            return F.when(F.array_contains(wanted, bigram), block + n).otherwise(-1)
 
-    A bigram of the template never lowers the coefficient and another never raises it. So a best run
-    starts where a streak of hits starts, and ends at a hit.
-    """
-    wanted, reach = template["bigrams"], template["reach"]
+        def promising(hits: Column, start: Column, n: Column) -> Column:
+            dense = F.get(hits, n + template["needed"] - 1) < start + reach
+            in_streak = F.get(hits, n - 1).eqNullSafe(start - 1)
+            opens = ~in_streak | F.array_contains(wanted, F.get(bigrams, start + reach - 1))
+            return (start < block + reach) & is_true(dense & opens) & may_match(window(start))
 
-    def promising(start: Column, n: Column) -> Column:
-        opens = ~F.get(hits, n - 1).eqNullSafe(start - 1)
-        return opens & (F.get(hits, n + needed - 1) < start + reach)
+        places = F.array_remove(F.transform(window(block, 2), place), -1)
+        return let(places, lambda hits: F.filter(hits, lambda start, n: promising(hits, start, n)))
 
     def best_from(start: Column) -> Column:
-        window = F.slice(bigrams, start + 1, reach)
-
         # Both arrays are in order of first occurrence, so their prefixes are the shorter runs.
         def best(own: Column, shared: Column) -> Column:
+            def first_of(mark: Column) -> Column:
+                return F.array_position(shared, F.array_intersect(shared, mark)[0]).cast("int")
+
             def ending_at(bigram: Column, n: Column) -> Column:
                 dice = 2 * (n + 1) / (F.array_position(own, bigram) + F.size(wanted))
                 return F.struct((-dice).alias("minus_dice"), n.alias("n"))
 
+            shortest = F.coalesce(F.array_max(F.transform(template["marks"], first_of)), F.lit(1))
             return let(
-                F.array_min(F.transform(shared, ending_at)),
+                F.array_min(F.slice(F.transform(shared, ending_at), shortest, reach)),
                 lambda end: F.struct(
+                    start.alias("start"),
+                    (F.size(template["narrower"]) > 0).alias("is_family"),
                     end["minus_dice"].alias("minus_dice"),
                     (-end["n"] - 1).alias("minus_shared"),
                     template["licence"].alias("licence"),
-                    start.alias("start"),
-                    (start + F.array_position(window, shared[end["n"]])).alias("stop"),
-                    F.slice(shared, 1, end["n"] + 1).alias("shared"),
+                    template["narrower"].alias("narrower"),
+                    (start + F.array_position(window(start), shared[end["n"]])).alias("stop"),
                 ),
             )
 
         return let(
-            F.array_distinct(window),
+            F.array_distinct(window(start)),
             lambda own: let(F.array_intersect(own, wanted), lambda shared: best(own, shared)),
         )
 
-    return F.transform(F.filter(hits, promising), best_from)
-
+    # A run that starts in one block ends in the next at the latest, so most blocks fail at once.
+    blocks = F.sequence(F.lit(0), F.size(bigrams), reach)
+    blocks = F.filter(blocks, lambda block: may_match(window(block, 2)))
+    return F.transform(F.flatten(F.transform(blocks, starts_in)), best_from)
 
-def _best_runs(runs: Column) -> Column:
-    """``runs``, which come best first, without those that lie mostly within a better one."""
 
-    def add(kept: Column, run: Column) -> Column:
-        def covers(other: Column) -> Column:
-            common = F.least(run["stop"], other["stop"]) - F.greatest(run["start"], other["start"])
-            return 2 * common > run["stop"] - run["start"]
+def _prevailing(runs: Column) -> Column:
+    """The matches that count, main one first. One sweep through the text settles overlaps."""
 
-        return F.when(F.exists(kept, covers), kept).otherwise(F.array_append(kept, run))
+    def fields(run: Column, *names: str) -> Column:
+        return F.struct(*(run[name].alias(name) for name in names))
 
-    return F.aggregate(runs, F.slice(runs, 1, 0), add)
+    def yields_to(run: Column, other: Column) -> Column:
+        common = F.least(run["stop"], other["stop"]) - F.greatest(run["start"], other["start"])
+        rank = ("is_family", "minus_dice", "minus_shared", "licence")
+        is_worse = fields(other, *rank) <= fields(run, *rank)
+        return is_worse & (2 * common > run["stop"] - run["start"])
 
+    def state(last: Column, kept: Column) -> Column:
+        return F.struct(last.alias("last"), kept.alias("kept"))
 
-def _reach(template: dict, min_dice: float) -> int:
-    """How many bigrams, repeated ones included, a run that matches ``template`` may have."""
-    return int((len(template["words"]) - 1) * (2 - min_dice) / min_dice + _ROUNDING_ERROR)
+    def settled(so_far: Column) -> Column:
+        return F.array_union(so_far["kept"], F.array(fields(so_far["last"], *_SUMMARY)))
 
-
-def _bigrams(words: Column) -> Column:
-    return F.array_distinct(pair_hashes(words, without_first(words)))
-
-
-def _prepare(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The words and bigrams of each template, by the same expressions as those of the documents.
-
-    A template is ``long`` if it has more than one sentence or line.
-    """
-    pairs = constant(list(templates), "array<array<string>>")
-    rows = spark.range(1, numPartitions=1).select(F.explode(pairs).alias("pair"))
-    licence, wording = F.col("pair")[0], F.col("pair")[1]
-    words, hashes = (
-        _in_order(_paragraphs(wording, code)) for code in (lambda word: word, F.xxhash64)
-    )
-    long = F.size(F.filter(F.flatten(F.flatten(_paragraphs(wording))), _is_filled)) > 1
-    found = rows.select(licence, words, let(hashes, _bigrams), long)
-    found = found.toDF("licence", "words", "bigrams", "long")
-    return [row.asDict() for row in found.collect() if row.bigrams]
-
-
-def _named_licences(matches: Column) -> Column:
-    """The sorted licences of ``matches``, which come largest first, without those of scraps."""
-
-    def add(found: Column, match: Column) -> Column:
-        new = F.array_except(match["shared"], found["bigrams"])
-        grown = F.struct(
-            F.array_union(found["licences"], F.array(match["licence"])).alias("licences"),
-            F.concat(found["bigrams"], new).alias("bigrams"),
+    def step(so_far: Column, run: Column) -> Column:
+        return (
+            F.when(yields_to(run, so_far["last"]), so_far)
+            .when(yields_to(so_far["last"], run), state(run, so_far["kept"]))
+            .otherwise(state(run, settled(so_far)))
         )
-        return F.when(_is_filled(new) | (match["minus_dice"] == -1), grown).otherwise(found)
-
-    nothing = constant(
-        {"licences": [], "bigrams": []}, "struct<licences: array<string>, bigrams: array<long>>"
-    )
-    return F.sort_array(F.aggregate(matches, nothing, add)["licences"])
-
-
-def _best_template(
-    templates: Column, stock: Column, familiar: Column, size: Column, min_dice: float
-) -> Column:
-    """The match, if any, of a passage with ``size`` bigrams, ``familiar`` ones among them."""
-
-    def dice(shared: Column, template: Column) -> Column:
-        return 2 * shared / (size + F.size(template["bigrams"]))
-
-    def within_reach(template: Column) -> Column:
-        most = F.least(F.size(familiar), F.size(template["bigrams"]))
-        return dice(most, template) >= min_dice
-
-    def compare(template: Column) -> Column:
-        return let(
-            F.array_intersect(familiar, template["bigrams"]),
-            lambda shared: F.struct(
-                (-dice(F.size(shared), template)).alias("minus_dice"),
-                template["licence"].alias("licence"),
-                (-F.size(shared)).alias("minus_shared"),
-                shared.alias("shared"),
-            ),
-        )
-
-    def convincing(match: Column) -> Column:
-        telling = F.array_except(match["shared"], stock)
-        return (-match["minus_dice"] >= min_dice) & _is_filled(telling)
-
-    # Even a template of just the familiar bigrams is out of reach for most passages.
-    hopeful = 2 * F.size(familiar) + _ROUNDING_ERROR >= min_dice * (size + F.size(familiar))
-    candidates = F.when(hopeful & (size > 0), F.filter(templates, within_reach))
-    compared = F.transform(candidates.otherwise(F.array()), compare)
-    best = F.slice(F.sort_array(compared), 1, 1)
-    return F.transform(F.filter(best, convincing), _largest_first)
 
+    def without_wider(kept: Column) -> Column:
+        return F.filter(kept, lambda match: ~F.arrays_overlap(match["narrower"], kept["licence"]))
 
-def _largest_first(match: Column) -> Column:
-    names = "minus_shared", "minus_dice", "licence", "shared"
-    return F.struct(*(match[name].alias(name) for name in names))
+    nothing = F.transform(F.slice(runs, 1, 0), lambda run: fields(run, *_SUMMARY))
+    swept = F.aggregate(F.sort_array(runs), state(F.array_min(runs), nothing), step, settled)
+    return F.when(F.size(runs) > 0, F.sort_array(let(swept, without_wider))).otherwise(nothing)

@@ -4,14 +4,13 @@ import random
 import re
 import textwrap
 from itertools import pairwise, permutations
-from pathlib import Path
 
-from plinth.llm.licence_templates import TEMPLATES, TEXTS
+from plinth.llm.licence_templates import FAMILIES, FILES, LONG_TEXTS, TEMPLATES, TEXTS
 from plinth.llm.licences import scan_licences
 from tests.builders import keyed
 from tests.llm.corpus import documents, in_any_order, plan_of, prose, with_odd_rows
 
-LONG_TEXTS = {name: text.strip() for name, text in TEXTS.items() if "\n" in text}
+WHOLE_TEXTS = {name: text.strip() for name, text in TEXTS.items() if "\n" in text}
 
 
 def test_every_template_is_found_however_it_is_set(spark):
@@ -19,24 +18,71 @@ def test_every_template_is_found_however_it_is_set(spark):
         commented = "\n".join(f" * {line.upper()}" for line in text.splitlines())
         return f"/* Copyright (c) 2024 Nobody\n{commented} https://example.com/a\n{prose(1, 300)}"
 
-    texts = [text.replace("License", "Licence") for _, text in TEMPLATES]
+    whole = [template for template in TEMPLATES if not template.is_section]
+    texts = [template.wording.replace("License", "Licence") for template in whole]
     docs = documents(spark, list(enumerate([*texts, *map(in_source_file, texts)])))
     scanned = scan_licences(docs)
-    assert keyed(scanned, "doc_id", "licence") == dict(enumerate(name for name, _ in TEMPLATES * 2))
+    assert keyed(scanned, "doc_id", "licence") == dict(enumerate(one.licence for one in whole * 2))
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(scanned))
 
 
 def test_a_whole_licence_file_is_given_its_own_name_and_no_other(spark):
     cases = []
-    for file in Path(__file__).with_name("licence_files").glob("*.txt"):
-        text = file.read_text(encoding="utf-8")
+    for name, text in (FILES | {"AGPL-3.0": LONG_TEXTS["AGPL-3.0"]}).items():
         without_appendix = re.split(r"END OF TERMS|\nExhibit A - ", text)[0]
-        cases += [(file.stem, one) for one in (text, without_appendix, " ".join(text.split()))]
+        cases += [(name, one) for one in (text, without_appendix, " ".join(text.split()))]
     docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
     found = keyed(scan_licences(docs), "doc_id", "licences")
     assert cases and found == {n: [name] for n, (name, _) in enumerate(cases)}
 
 
+def test_an_excerpt_gets_its_own_name_or_its_family_and_never_a_relatives(spark):
+    def between(name, start, stop):
+        return name, FILES[name][FILES[name].index(start) : FILES[name].index(stop)]
+
+    cases = [
+        between("GPL-3.0", "0. Definitions", "END OF TERMS"),
+        between("Apache-2.0", "2. Grant of Copyright", "END OF TERMS"),
+        between("GPL-3.0", "6. Conveying Non-Source", "9. Acceptance"),
+    ]
+    for name, text in FILES.items():
+        words = text.split()
+        cases += [(name, " ".join(words[at : at + 300])) for at in range(0, len(words) - 300, 211)]
+    docs = documents(spark, [(n, text) for n, (_, text) in enumerate(cases)])
+    found = keyed(scan_licences(docs), "doc_id", "licences")
+    assert [found[n] for n in range(3)] == [["GPL-3.0"], ["Apache-2.0"], ["GNU"]]
+    for n, (name, _) in enumerate(cases):
+        assert found[n] and all(name in FAMILIES.get(one, [one]) for one in found[n]), cases[n]
+
+
+def test_a_near_miss_gets_its_true_name_its_family_or_none(spark):
+    notices = {
+        "the Eclipse Public License, version 2.0": ["EPL-2.0"],
+        "the European Union Public License, version 2.0": [],
+        "CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "CC BY-NC-SA 2.5": ["CC-BY-NC-SA"],
+        "a Creative Commons Attribution-NoDerivs 3.0 Unported License": ["CC-BY-ND-3.0"],
+        "the Apache License, Version 1.1": ["Apache-1.1"],
+        "the Apache License, Version 1.0": ["Apache"],
+        "the GNU General Public License": ["GPL"],
+        "the GNU General Public License v3.0 or later": ["GPL-3.0"],
+        "the GNU Lesser General Public License, version 2.1": ["LGPL-2.1"],
+        "the GNU Free Documentation License, version 2": [],
+        "the MIT License - see the LICENSE file for details.": ["MIT"],
+        "the terms of the MIT license": ["MIT"],
+    }
+    expressions = {
+        "MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "(GPL-2.0+ WITH Linux-syscall-note) AND (Zlib OR ISC) */": ["GPL-2.0", "ISC"],
+        "LGPL-2.1-or-later\nand MIT is a university": ["LGPL-2.1"],
+        "MIT-0": [],
+    }
+    expected = {f"This project is licensed under {name}": own for name, own in notices.items()}
+    expected |= {f"// SPDX-License-Identifier: {text}": own for text, own in expressions.items()}
+    found = scan_licences(documents(spark, list(enumerate(expected)))).collect()
+    assert dict(zip(expected, (row.licences for row in sorted(found)))) == expected
+
+
 def test_a_notice_is_found_among_the_other_sentences_of_its_line(spark):
     expected = {
         "Thanks for reading. Released under the MIT License. See the file for details.": ["MIT"],
@@ -72,7 +118,7 @@ def test_a_notice_is_found_wherever_its_paragraph_is_wrapped(spark):
 
 
 def test_any_two_licences_of_several_paragraphs_are_both_found(spark):
-    spaced = {name: re.sub(r"(?<=[.:])\n", "\n\n", text) for name, text in LONG_TEXTS.items()}
+    spaced = {name: re.sub(r"(?<=[.:])\n", "\n\n", text) for name, text in WHOLE_TEXTS.items()}
     pairs = list(permutations(spaced, 2))
     rows = [(n, f"{spaced[first]}\n\n{spaced[second]}") for n, (first, second) in enumerate(pairs)]
     found = keyed(scan_licences(documents(spark, rows)), "doc_id", "licences", "dice")
@@ -87,7 +133,7 @@ def test_a_licence_is_found_inside_a_long_line(spark):
         f"{before} {{}} {after}",
         f"Copyright (c) 2020 Nobody {{}} {after}",
     ]
-    cases = [(name, one.format(text)) for name, text in LONG_TEXTS.items() for one in settings]
+    cases = [(name, one.format(text)) for name, text in WHOLE_TEXTS.items() for one in settings]
     rows = [(n, " ".join(text.split())) for n, (_, text) in enumerate(cases)]
     found = keyed(scan_licences(documents(spark, rows)), "doc_id", "licences", "dice")
     assert found == {n: ([name], 1) for n, (name, _) in enumerate(cases)}
@@ -128,25 +174,26 @@ def test_a_notice_of_an_unknown_licence_is_not_given_a_known_name(spark):
     assert sorted(found) == [(0, None, None, []), (1, None, None, [])]
 
 
-def test_pruning_loses_no_match(spark):
+def test_the_index_and_the_size_bounds_lose_no_template(spark):
     dice = random.Random(4)
 
-    def sentence():
-        return " ".join(dice.choices("abcd", k=dice.randint(1, 14)))
+    def sentence(number):
+        return [f"{letter}{number}" for letter in dice.choices("abcd", k=dice.randint(2, 14))]
 
-    def by_hand(text):
-        own, best = set(pairwise(text.split())), (None, None)
-        for name, wording in sorted(templates):
-            other = set(pairwise(wording.split()))
-            score = 2 * len(own & other) / max(len(own) + len(other), 1)
-            best = (name, score) if score >= 0.8 and score > (best[1] or 0) else best
-        return best
-
-    templates = [(f"T{n:02}", sentence()) for n in range(25)]
-    rows = [(n, sentence()) for n in range(600)]
-    found = keyed(scan_licences(documents(spark, rows), templates), "doc_id", "licence", "dice")
-    assert found == {key: by_hand(text) for key, text in rows}
-    assert {None, 0.8, 1} <= {score for _, score in found.values()}
+    def by_hand(words, wording):
+        wanted, longest = set(pairwise(wording)), 3 * (len(wording) - 1) // 2 + 1
+        sizes = range(2, longest + 1)
+        runs = (set(pairwise(words[at : at + size])) for at in range(len(words)) for size in sizes)
+        best = max(2 * len(own & wanted) / (len(own) + len(wanted)) for own in runs)
+        return best if best >= 0.8 else None
+
+    wordings, texts = [sentence(n) for n in range(25)], [sentence(n % 25) for n in range(1500)]
+    templates = [(f"T{n}", " ".join(words)) for n, words in enumerate(wordings)]
+    docs = documents(spark, list(enumerate(map(" ".join, texts))))
+    found = keyed(scan_licences(docs, templates), "doc_id", "licence", "dice")
+    scores = [by_hand(words, wordings[n % 25]) for n, words in enumerate(texts)]
+    assert found == {n: (score and f"T{n % 25}", score) for n, score in enumerate(scores)}
+    assert {None, 0.8, 1} <= set(scores)
 
 
 def test_every_stretch_of_a_template_that_is_long_enough_is_found(spark):
