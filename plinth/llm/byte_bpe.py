@@ -2,11 +2,11 @@
 
 ``ranks_path`` is a file that every executor can read, with one base64 token and its rank per line.
 The ids are those of the tiktoken library without special tokens. In all three operators a null
-text is empty, repeated rows and null ids are kept, and other columns are ignored.
+text is empty, repeated rows and null ids are kept, other columns are ignored, and an empty table
+gives an empty one. Every merge is made by ``ENCODE_SQL``, to which a long word comes in windows.
 """
 
 import base64
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -18,6 +18,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plinth.llm.bpe_windows import WINDOW_BYTES, encode_in_windows
 from plinth.llm.expressions import utf8_of
 from plinth.llm.fragments import SPLIT_PATTERN, FragmentEncoder, split_ids
 from plinth.llm.tasks import Batches, map_batches, positions_within, slices
@@ -72,9 +73,8 @@ _SETTINGS = {
     # The statements name their smaller side last, which no estimate of a recursion can know.
     "disabled_optimizers": "join_order,build_side_probe_side",
 }
-# The recursion takes one step per merge, so its work grows with the square of a word's length.
-_MAX_SQL_WORD_BYTES = 128
 _WORDS_PER_QUERY = 32_768
+_WINDOWS_PER_QUERY = 4_096
 _TOKENS_PER_QUERY = 1 << 18
 
 
@@ -120,6 +120,7 @@ class _Codec:
     def __init__(self, ranks_path: str):
         entries = map(bytes.split, Path(ranks_path).read_bytes().splitlines())
         self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        self._tokens = {rank: token for token, rank in self._ranks.items()}
         self._byte_ids = np.array([self._ranks[bytes([byte])] for byte in range(256)], np.int32)
         ids = np.array(list(self._ranks.values()), np.int32)
         self._token_lengths = np.zeros(ids.max() + 1, np.int64)
@@ -161,31 +162,44 @@ class _Codec:
 
     def _encode_words(self, words: list[bytes]) -> np.ndarray:
         """The ids of all ``words``, one after another."""
-        owners, ids, to_contract = [], [], []
+        owners, ids, short, long = [], [], [], []
         for number, word in enumerate(words):
             if word in self._ranks:
                 owners.append(number)
                 ids.append(self._ranks[word])
-            elif len(word) <= _MAX_SQL_WORD_BYTES:
-                to_contract.append(number)
             else:
-                ids += _contract_long_word(word, self._ranks)
-                owners += [number] * (len(ids) - len(owners))
+                (short if len(word) <= WINDOW_BYTES else long).append(number)
+        stitched = encode_in_windows([words[number] for number in long], self._contract_windows)
+        for number, tokens in zip(long, stitched):
+            owners += [number] * len(tokens)
+            ids += map(self._ranks.get, tokens)
+
+        places, contracted = self._contract([words[number] for number in short])
+        owners = np.concatenate([np.array(owners, np.int32), np.array(short, np.int32)[places]])
+        ids = np.concatenate([np.array(ids, np.int32), contracted])
+        return ids[np.argsort(owners, kind="stable")]
 
-        lengths = np.array([len(words[number]) for number in to_contract], np.int64)
-        content = b"".join([words[number] for number in to_contract])
-        tokens = self._byte_ids[np.frombuffer(content, np.uint8)]
+    def _contract_windows(self, windows: list[bytes]) -> list[list[bytes]]:
+        tokens = [[] for _ in windows]
+        for start in range(0, len(windows), _WINDOWS_PER_QUERY):
+            places, ids = self._contract(windows[start : start + _WINDOWS_PER_QUERY])
+            for place, rank in zip(places.tolist(), ids.tolist()):
+                tokens[start + place].append(self._tokens[rank])
+        return tokens
+
+    def _contract(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """For each token of ``words``, in order: the place of its word, and its id."""
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         found = self._query(
             ENCODE_SQL,
             "word_bytes",
-            word=np.repeat(np.array(to_contract, np.int32), lengths),
+            word=np.repeat(np.arange(len(words), dtype=np.int32), lengths),
             start=np.arange(len(tokens), dtype=np.int32),
             token=tokens,
             following=np.roll(np.where(positions_within(lengths) == 0, -1, tokens), -1),
         )
-        owners = np.concatenate([np.array(owners, np.int32), found["word"].to_numpy()])
-        ids = np.concatenate([np.array(ids, np.int32), found["token"].to_numpy()])
-        return ids[np.argsort(owners, kind="stable")]
+        return found["word"].to_numpy(), found["token"].to_numpy()
 
     def _query(self, sql: str, view: str, **columns) -> pa.Table:
         self._database.register(view, pa.table(columns))
@@ -198,27 +212,3 @@ class _Codec:
 @lru_cache(maxsize=1)
 def _codec(ranks_path: str) -> _Codec:
     return _Codec(ranks_path)
-
-
-def _contract_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same contractions as in ``ENCODE_SQL``, taken from a heap in n log n steps."""
-    stop_of = {start: start + 1 for start in range(len(word))}
-    start_of = {stop: start for start, stop in stop_of.items()}
-    pairs = []
-
-    def offer(middle: int) -> None:
-        if middle in start_of and middle in stop_of:
-            start, stop = start_of[middle], stop_of[middle]
-            if (rank := ranks.get(word[start:stop])) is not None:
-                heapq.heappush(pairs, (rank, start, middle, stop))
-
-    for middle in range(1, len(word)):
-        offer(middle)
-    while pairs:
-        _, start, middle, stop = heapq.heappop(pairs)
-        if stop_of.get(start) == middle and stop_of.get(middle) == stop:
-            del stop_of[middle], start_of[middle]
-            stop_of[start], start_of[stop] = stop, start
-            offer(start)
-            offer(stop)
-    return [ranks[word[start:stop]] for start, stop in stop_of.items()]

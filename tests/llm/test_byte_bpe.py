@@ -2,6 +2,7 @@
 
 import base64
 import random
+from itertools import pairwise, product
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from plinth.llm.bpe_windows import encode_in_windows
 from plinth.llm.byte_bpe import decode_ids, encode_texts, round_trip
 from plinth.llm.fragments import SPLIT_PATTERN, FragmentEncoder, tokenizer_file
 from plinth.llm.queries import RANKS
@@ -32,7 +34,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, name):
     dice, encode = random.Random(1), library_encoder(tokenizer_file(name))
     noise = ["".join(dice.choices(TRICKY, k=dice.randint(1, 40))) for _ in range(300)]
     long_words = [letter * size for letter in "a=é " for size in (7, 127, 128, 129, 3000)]
-    long_words.append("".join(dice.choices("etaoin", k=20_000)))
+    long_words += ["".join(dice.choices(letters, k=20_000)) for letters in ("etaoin", "漢字是的", "=-")]
+    long_words += [f"x {'=' * 200_001}", f"b{'a' * 200_000}"]
     rows = with_odd_rows([*noise, *long_words, prose(1, 150_000, vocabulary=40_000)])
     assert in_any_order(round_trip(documents(spark, rows), tokenizer_file(name)).collect()) == (
         in_any_order((key, encode(text or ""), (text or "").encode()) for key, text in rows)
@@ -53,6 +56,25 @@ def test_texts_are_cut_into_fragments_only_between_words():
     check()
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.text("ab", min_size=1, max_size=60), st.integers(1, 8), st.randoms())
+def test_windows_give_the_tokens_of_the_whole_word_under_any_ranks(word, size, dice):
+    tokens = [bytes(some) for length in (2, 3, 4) for some in product(b"ab", repeat=length)]
+    ranks = {token: rank for rank, token in enumerate(dice.sample(tokens, 16))}
+
+    def contract(piece):
+        parts = [bytes([byte]) for byte in piece]
+        while known := [
+            (ranks[a + b], at) for at, (a, b) in enumerate(pairwise(parts)) if a + b in ranks
+        ]:
+            _, at = min(known)
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    stitched = encode_in_windows([word.encode()], lambda some: list(map(contract, some)), size)
+    assert stitched == [contract(word.encode())]
+
+
 def test_ids_that_are_no_tokens_decode_to_null(spark):
     path = tokenizer_file(RANKS)
     encoded = encode_texts(documents(spark, [(1, "né")]), path)
