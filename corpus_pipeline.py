@@ -24,6 +24,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     """Learn quality from the labelled documents, and drop those that are predicted to be bad.
 
     A null text is scored as an empty one, a tie stays, and so does everything without labels.
+    Repeated rows are learned from once, and stay or go together.
     """
     return drop_low_quality(docs, fit_classifier(docs, quality_labels(spark, sf_dir)))
 
@@ -32,6 +33,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that no language compresses clearly better than the others.
 
     Ties go, and so do null texts and those without a letter. A null ``lang`` only teaches nothing.
+    Repeated rows are learned from once, and stay or go together.
     """
     return drop_unidentified(docs, fit_dictionaries(docs))
 
@@ -39,7 +41,8 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def cut_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave each long line that three documents share in just one, and count characters anew.
 
-    Every row stays, even if its text becomes empty. Repeated rows count as one document.
+    Every row stays, even if its text becomes empty. A null text stays null, with a null count.
+    Repeated rows count as one document.
     """
     return drop_shared_lines(docs).withColumn("n_chars", F.length("text").cast("long"))
 

@@ -55,7 +55,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 20, min_docs: int = 3) -> Da
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """Each row of ``docs`` as the struct ``doc``, with ``n_lines``, ``n_dropped``, ``kept_text``.
 
-    A null or empty text is one empty line. A text that loses all its lines becomes empty.
+    A null or empty text is one empty line. A text that loses all its lines becomes empty. An empty
+    table gives an empty one.
     """
     text = text_or_empty("doc.text")
     same_text = F.col("doc.doc_id").eqNullSafe(F.col("doc_id")) & (

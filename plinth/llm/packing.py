@@ -86,7 +86,7 @@ def pack_documents(
     ``tokenizer_path`` is a byte-level BPE file that every executor can read. Special tokens in a
     text are ordinary text. A null or empty text is just ``end_id``. Every row is packed, even if
     it is repeated or has no id, and other columns are ignored. The windows are stored before they
-    are merged, so losing an executor cannot make the two steps disagree.
+    are merged, so losing an executor cannot make the two steps disagree. No rows give no pieces.
     """
     if not 0 <= max_padding < capacity or open_windows < 1:
         raise ValueError("Packing needs an open window, and less padding than capacity")

@@ -20,7 +20,6 @@ from plinth.llm.sampling import hash_sample
 from plinth.llm.tasks import Batches, groups, map_batches, map_texts, slices
 
 THRESHOLD = 0.5
-_SHARD_EXAMPLES = 4_000
 _INTERCEPT_VALUE = 0.2
 
 
@@ -58,13 +57,15 @@ def fit_classifier(
     buckets: int = 1 << 18,
     epochs: int = 4,
     learner: Ftrl = Ftrl(),
+    shard_examples: int = 4_000,
 ) -> np.ndarray:
     """The weights, with the intercept's last, that predict ``label`` from ``text``.
 
     ``labels`` has ``doc_id`` and ``label``. Rows without an id or a label of 0 or 1 are ignored,
     and an id with both labels counts as 0. At most ``max_examples`` labelled documents are used,
     chosen by the hash of their id. Rows that share an id are one example, with the text that sorts
-    last. Without examples all weights are 0.
+    last. Without examples all weights are 0. One task learns from about ``shard_examples``, and the
+    tasks' states are averaged after each epoch.
     """
     known = (
         labels.where(F.col("label").isin(0, 1))
@@ -74,7 +75,7 @@ def fit_classifier(
     )
     total = known.count()
     chosen = hash_sample(known, "doc_id", max_examples, total)
-    shards = max(math.ceil(min(total, max_examples) / _SHARD_EXAMPLES), 1)
+    shards = max(math.ceil(min(total, max_examples) / shard_examples), 1)
 
     def vectorise(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "text"):

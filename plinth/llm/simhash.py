@@ -68,7 +68,7 @@ def link_fingerprints(rows: DataFrame, max_distance: int = 4, max_group: int = 5
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``link_fingerprints`` of the whole texts. Null and empty texts are copies of one another.
 
-    Repeated rows are kept, and other columns are ignored.
+    Repeated rows are kept, other columns are ignored, and an empty table gives an empty one.
     """
     return link_fingerprints(fingerprints(docs, shingle_words), max_distance)
 

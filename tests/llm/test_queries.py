@@ -1,21 +1,25 @@
 """The queries and the pipeline on the sample tables, with their production settings."""
 
 import hashlib
+import zlib
 from statistics import fmean
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from plinth.llm import queries
+from plinth.llm.fragments import tokenizer_file
 from plinth.llm.url_filters import DEFAULT_RULES
 from plinth.sources.scratch import materialize
 from plinth.statements import statement
 from tests.builders import keyed, rows_of
 from tests.comparison import assert_same_rows
-from tests.llm import test_url_filters
+from tests.llm import test_byte_bpe, test_quality_rules, test_simhash, test_url_filters
 from tests.llm.corpus import documents, in_any_order, prose
 
 
@@ -46,15 +50,21 @@ def test_every_page_is_judged_as_by_trying_all_rules(spark, sample):
     )
 
 
+def fold(keys, folds: int, remainder: int) -> set:
+    return {key for key in keys if zlib.crc32(str(key).encode()) % folds == remainder}
+
+
 def test_held_out_languages_and_quality_are_predicted(spark, sample):
     languages = column_of(sample, "documents", "lang")
     held_out = queries.document_languages(spark, sample).where("held_out")
     found = keyed(held_out, "doc_id", "lang_pred")
     assert fmean(languages[key] == lang for key, lang in found.items()) >= 0.97
+    assert set(found) == fold(languages, 4, 2)
 
     quality = column_of(sample, "labels", "quality")
     found = keyed(queries.quality_scores(spark, sample).where("held_out"), "doc_id", "predicted")
     assert fmean(quality[key] == found[key] for key in found.keys() & quality.keys()) >= 0.97
+    assert set(found) == fold(languages, 3, 1)
 
 
 def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample):
@@ -62,11 +72,77 @@ def test_the_language_model_beats_unigrams_on_held_out_documents(spark, sample):
     held_out = [row for row in rows if row["held_out"]]
     assert sum(row["score"] for row in held_out) > sum(row["base_score"] for row in held_out)
     assert rows[0]["train_tokens"] == sum(row["n_tokens"] for row in rows if not row["held_out"])
+    assert {row["doc_id"] for row in held_out} == fold((row["doc_id"] for row in rows), 7, 2)
+
+
+def test_every_text_has_the_librarys_ids_and_survives_the_round_trip(spark, sample):
+    encode, expected = test_byte_bpe.library_encoder(tokenizer_file(queries.RANKS)), []
+    for key, text in column_of(sample, "documents", "text").items():
+        contents = " ".join(map(str, encode(text))), text
+        digests = (hashlib.sha256(content.encode()).hexdigest() for content in contents)
+        expected.append((key, len(encode(text)), *digests))
+    assert sorted(queries.token_round_trips(spark, sample).collect()) == sorted(expected)
+
+
+def test_verdicts_have_the_counts_made_by_hand_and_follow_the_labels(spark, sample):
+    rows = sorted(queries.quality_verdicts(spark, sample).collect())
+    texts, quality = column_of(sample, "documents", "text"), column_of(sample, "labels", "quality")
+    counted = sorted(test_quality_rules.by_hand(*document)[:7] for document in texts.items())
+    assert [row[:7] for row in rows] == counted
+    assert not any(row.kept and row.base_failed for row in rows)
+    judged = [row for row in rows if row.doc_id in quality and not row.base_failed]
+    assert fmean(row.kept == quality[row.doc_id] for row in judged) >= 0.95
 
 
-def test_every_text_survives_the_round_trip(spark, sample):
-    assert keyed(queries.token_round_trips(spark, sample), "doc_id", "decoded_sha256") == {
-        key: hashlib.sha256(text.encode()).hexdigest()
+def test_each_piece_has_the_checksum_of_its_stretch_of_ids(spark, sample):
+    tokenizer = Tokenizer.from_file(tokenizer_file(queries.TOKENIZER))
+    ids = {
+        key: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 1], "<u4")
+        for key, text in column_of(sample, "documents", "text").items()
+    }
+    covered = dict.fromkeys(ids, 0)
+    for piece in sorted(queries.packed_pieces(spark, sample).collect()):
+        own, start = ids[piece.doc_id], covered[piece.doc_id]
+        checksum = zlib.crc32(own[start : start + piece.length].tobytes())
+        assert (piece.start, piece.ids_crc32, piece.doc_tokens) == (start, checksum, len(own))
+        assert piece.offset + piece.length <= 2048
+        covered[piece.doc_id] += piece.length
+    assert covered == {key: len(own) for key, own in ids.items()}
+
+
+def test_groups_of_near_duplicates_are_those_of_comparing_all_fingerprints(spark, sample):
+    texts = column_of(sample, "documents", "text")
+    prints = {key: test_simhash.fingerprint_of(text) for key, text in texts.items()}
+    groups = test_simhash.components_of(prints)
+    assert sorted(queries.near_duplicate_groups(spark, sample).collect()) == sorted(
+        (key, f"{bits:016x}", groups[key]) for key, bits in prints.items()
+    )
+
+
+def test_every_fiftieth_vector_finds_its_neighbours(spark, sample):
+    table = pq.read_table(f"{sample}/embeddings.parquet").to_pydict()
+    points = np.array(table["embedding"])
+    unit = dict(zip(table["vec_id"], points / np.linalg.norm(points, axis=1, keepdims=True)))
+    neighbours = queries.similar_embeddings(spark, sample)
+    found = keyed(neighbours, ("query_id", "rank"), "vec_id", "score")
+    assert set(found) == {(key, rank) for key in unit if key % 50 == 0 for rank in range(1, 6)}
+    hits = []
+    for (query, _), (other, score) in found.items():
+        assert score == pytest.approx(unit[query] @ unit[other], abs=1e-12)
+        hits.append(other in sorted(unit, key=lambda key: -unit[key] @ unit[query])[1:6])
+    assert fmean(hits) >= 0.9
+
+
+def test_exactly_the_documents_with_a_notice_have_its_licence(spark, sample):
+    notices = {
+        "Apache-2.0": "Apache License, Version 2.0",
+        "CC-BY-NC-4.0": "CC BY-NC 4.0",
+        "GPL-3.0": "General Public License, version 3",
+        "LicenseRef-All-Rights-Reserved": "All rights reserved",
+        "MIT": "MIT License",
+    }
+    assert keyed(queries.document_licences(spark, sample), "doc_id", "licences") == {
+        key: [name for name, notice in notices.items() if notice.lower() in text.lower()]
         for key, text in column_of(sample, "documents", "text").items()
     }
 
@@ -76,7 +152,8 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     rows = [(n, prose(n, 120), "xa") for n in range(40)]
     rows += [(n, prose(n, 120, "etaoinsdl"), "xb") for n in range(40, 60)]
     rows += [(n, f"{prose(n, 120)}\n{footer}", "xa") for n in range(60, 63)]
-    clean = set(range(63))
+    rows.append((63, prose(63, 300_000), "xa"))
+    clean = set(range(64))
     # Made up to be caught: shouting, a text without letters, no text, and a copy set in one line.
     rows += [(n, prose(n, 120).upper(), "xa") for n in range(100, 120)]
     rows += [(200, "1 2 3", None), (201, None, "xa"), (300, prose(0, 120).replace("\n", " "), "xa")]
