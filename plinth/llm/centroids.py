@@ -11,6 +11,8 @@ _SPLIT_PASSES = 6
 _NEAR_LINKS = 24
 _ENTRY_POINTS = 16
 _BEAM = 16
+# A query measures by its fourth nearest list, because the nearest may be close by mere chance.
+_YARDSTICK = 4
 _DISTANCES_AT_ONCE = 1 << 22
 # Distances are kept above the rounding error, so that their ratios mean something.
 _LEAST_DISTANCE = 1e-5
@@ -35,11 +37,12 @@ class CentroidGraph:
         far = (np.arange(len(centroids))[:, None] + strides) % len(centroids)
         return cls(centroids, np.hstack([near, far]).astype(np.int32))
 
-    def assign(self, vectors: np.ndarray, replicas: int, ratio: float) -> list[np.ndarray]:
+    def assign(self, vectors: np.ndarray, replicas: int, ratio: float) -> tuple[list, list]:
         """Per vector its nearest list, and up to ``replicas`` in all if it lies on a boundary.
 
         Another list qualifies if it is at most ``ratio`` times as far. It is skipped if it is
-        nearer to a chosen list than to the vector, since a query would probe both anyway.
+        nearer to a chosen list than to the vector, since a query would probe both anyway. Returns
+        the lists, nearest first, and their distance ratios.
         """
         lists, distances = _nearest(vectors, self.centroids, replicas)
         chosen = distances <= ratio * distances[:, :1]
@@ -48,28 +51,32 @@ class CentroidGraph:
             for earlier in range(later):
                 apart = 1 - np.vecdot(candidate, self.centroids[lists[:, earlier]])
                 chosen[:, later] &= ~chosen[:, earlier] | (apart > distances[:, later])
-        return [own[wanted] for own, wanted in zip(lists, chosen)]
+        return tuple(
+            [own[wanted] for own, wanted in zip(values, chosen)]
+            for values in (lists, distances / distances[:, :1])
+        )
 
     def ratios(self, query: np.ndarray) -> np.ndarray:
-        """For every list, its distance from ``query`` over that of the nearest list."""
+        """For every list, its distance from ``query`` over that of the nearest few."""
         distances = _distances(self.centroids, query)
-        return distances / distances.min()
+        return distances / np.sort(distances)[:_YARDSTICK][-1]
 
     def search(self, query: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The lists met on a walk towards ``query``, nearest first, and their distance ratios.
 
         The walk follows the links of every list that is among the nearest few so far, or at most
-        ``ratio`` times as far as the nearest.
+        ``ratio`` times as far as those.
         """
         met = np.arange(0, len(self.centroids), max(len(self.centroids) // _ENTRY_POINTS, 1))
         distances = _distances(self.centroids[met], query)
         followed = np.zeros(len(met), bool)
         while True:
             beam = np.sort(distances)[:_BEAM]
-            promising = ~followed & (distances <= max(ratio * beam[0], beam[-1]))
+            near = beam[:_YARDSTICK][-1]
+            promising = ~followed & (distances <= max(ratio * near, beam[-1]))
             if not promising.any():
                 order = np.argsort(distances, kind="stable")
-                return met[order], distances[order] / beam[0]
+                return met[order], distances[order] / near
             new = np.setdiff1d(self.links[met[promising]], met)
             met = np.concatenate([met, new])
             distances = np.concatenate([distances, _distances(self.centroids[new], query)])

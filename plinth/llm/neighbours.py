@@ -4,13 +4,13 @@ After Chen et al., "SPANN" (2021): vectors near a boundary are posted to several
 finds its nearest centroids in a graph, and probes the lists that are not much farther than those.
 
 Vectors and queries are rows of ``vec_id`` and ``embedding``; other columns are ignored. A row takes
-no part if its id is null, or if its vector is null, zero, holds a null or non-finite component, or
-has not the index's dimension. Of rows that share an id, that with the smallest vector counts.
+no part if its id is null, or if its vector is null, zero or holds a null or non-finite component.
+Of rows that share an id, that with the smallest vector counts. An empty table gives no matches.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
@@ -23,6 +23,7 @@ from plinth.llm.centroids import CentroidGraph
 from plinth.llm.expressions import constant
 from plinth.llm.sampling import hash_sample
 from plinth.llm.tasks import Batches, groups, map_batches, positions_within, run_starts, slices
+from plinth.operators.joins import union_all
 from plinth.sources.scratch import materialize
 
 _MATCHES = "query_id long, vec_id long, score double"
@@ -34,12 +35,17 @@ _ROUNDING_ERROR = 1e-9
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Every vector with the ``lists`` that it is posted to, and what a query needs to choose."""
+    """Every vector with the ``lists`` that it is posted to, and what a query needs to choose.
+
+    ``compared`` is how many postings a query was measured to meet, on average.
+    """
 
     vectors: DataFrame
     graph: CentroidGraph
     list_sizes: np.ndarray
-    probe_ratio: float = 1.0
+    boundary_ratio: float
+    probe_ratio: float
+    compared: float
 
 
 class _Vectors(NamedTuple):
@@ -57,32 +63,50 @@ class _Vectors(NamedTuple):
     def directions(self) -> np.ndarray:
         return (self.values / self.norms[:, None]).astype(np.float32)
 
+    def take(self, positions: np.ndarray) -> "_Vectors":
+        return _Vectors(*(column[positions] for column in self))
+
+
+def similar_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+    """``nearest_neighbours`` among the ``vectors`` of each query's own dimension."""
+    size = F.size("embedding")
+    dimensions = [row[0] for row in _usable(queries).select(size).distinct().collect()] or [1]
+    vectors, queries = _one_per_id(vectors), _one_per_id(queries)
+    return union_all(
+        nearest_neighbours(build_index(vectors.where(size == n)), queries.where(size == n), k)
+        for n in dimensions
+    )
+
 
 def build_index(
     vectors: DataFrame,
-    list_size: int = 64,
+    list_size: int = 32,
     replicas: int = 8,
-    boundary_ratio: float = 1.25,
+    boundary_ratios: Sequence[float] = (1.01, 1.03, 1.06, 1.12, 1.25),
     target_recall: float = 0.98,
     max_sample_components: int = 1 << 23,
     trial_queries: int = 256,
 ) -> VectorIndex:
-    """Index every usable row of ``vectors`` that has their most common dimension.
+    """Index every usable row of ``vectors``. Raises ``ValueError`` if their dimensions differ.
 
     The centroids, one per ``list_size`` vectors, are fitted on a sample by hash that holds at most
-    ``max_sample_components`` numbers and at least four vectors per centroid. The distance ratio up
-    to which a query probes is then measured: it is the least at which ``trial_queries`` sampled
-    vectors find ``target_recall`` of their ten true neighbours among all rows, and so do as many
-    that are kept out of the fit. A sampled vector has pulled a centroid towards itself, and the
-    data decide which kind needs more. At most half of a small table is kept out.
+    ``max_sample_components`` numbers and at least four vectors per centroid.
+
+    More replicas let a query probe fewer lists, but make each longer. So for each of the
+    ``boundary_ratios``, the distance ratio up to which a query must probe is measured, and the pair
+    that compares the fewest vectors is taken. That ratio is the least at which ``trial_queries``
+    sampled vectors find ``target_recall`` of their ten true neighbours among all rows, and so do as
+    many that are kept out of the fit. A sampled vector has pulled a centroid towards itself, and
+    the data decide which kind needs more. At most half of a small table is kept out.
     """
-    shapes = _usable(vectors).groupBy(F.size("embedding").alias("dimension"))
-    shapes = shapes.agg(F.count("*").alias("count"), F.approx_count_distinct("vec_id"))
-    dimension, total, ids = shapes.orderBy(F.desc("count"), "dimension").first() or (1, 0, 0)
-    vectors = _one_per_id(vectors, dimension)
-    trials = _draw_trials(vectors, trial_queries, ids)
+    vectors, size = materialize(_one_per_id(vectors), "vectors"), F.size("embedding")
+    total, dimension, largest = vectors.agg(F.count("*"), F.min(size), F.max(size)).first()
+    if dimension != largest:
+        raise ValueError(f"One index cannot hold vectors of {dimension} and {largest} dimensions")
+    trials = _draw_trials(vectors, trial_queries, total)
     others = vectors.where(~F.col("vec_id").isin(trials["vec_id"].to_pylist()))
-    sample = hash_sample(others, "vec_id", max_sample_components // dimension, total).toArrow()
+    sample_size = max_sample_components // (dimension or 1)
+    sample = hash_sample(others, "vec_id", sample_size, total).toArrow()
     directions = [
         _Vectors.of(part).directions()
         for part in slices(sample.to_batches(), "embedding", _COMPONENTS_AT_ONCE)
@@ -90,14 +114,13 @@ def build_index(
     count = max(min(math.ceil(total / list_size), len(sample) // 4), 1)
     graph = CentroidGraph.fit(np.concatenate(directions or [np.ones((1, 1), np.float32)]), count)
 
-    posted, list_sizes = _with_lists(
-        vectors, graph, lambda own: graph.assign(own, replicas, boundary_ratio)
-    )
-    index = VectorIndex(posted, graph, list_sizes)
+    def assign(own: np.ndarray) -> tuple[list, list]:
+        return graph.assign(own, replicas, max(boundary_ratios))
+
+    posted = _with_lists(vectors, assign, "lists array<int>, ratios array<float>")
     kinds = [kind for kind in (trials, sample[:trial_queries]) if len(kind)]
-    if not kinds:
-        return index
-    return replace(index, probe_ratio=_least_ratio(index, kinds, target_recall))
+    options = _measured(posted, graph, boundary_ratios, kinds, target_recall)
+    return min(options, key=lambda index: index.compared)
 
 
 def nearest_neighbours(
@@ -107,8 +130,11 @@ def nearest_neighbours(
 
     The score is the cosine of the original vectors in double precision, and ties go to the
     smaller id. A query never finds its own id, and gets all other vectors if there are fewer than
-    ``k``. A list's vectors and its queries meet in blocks of about ``block_size`` of each at most,
-    so neither a frequent vector nor a frequent query fills a task.
+    ``k``. It must have the index's dimension.
+
+    Neighbouring lists form a *shard*, to which a query is sent once, with the lists that it probes
+    there. Vectors and queries meet in blocks of about ``block_size`` of each at most, so neither a
+    frequent vector nor a frequent query fills a task.
     """
     graph, list_sizes, ratio = index.graph, index.list_sizes, index.probe_ratio
 
@@ -118,21 +144,26 @@ def nearest_neighbours(
             # Probing up to a list with more than k vectors makes sure that k are found.
             ample = np.flatnonzero(list_sizes[lists] > k)
             if len(ample):
-                return lists[ratios <= max(ratio, ratios[ample[0]])]
-        return lists
+                return lists[ratios <= max(ratio, ratios[ample[0]])].astype(np.int32)
+        return lists.astype(np.int32)
 
     def scan(batches: Batches) -> Iterator[tuple]:
         for _, parts in groups(batches, "block"):
             sides = [pa.concat_batches(list(rows)) for _, rows in groups(parts, "side")]
             if len(sides) == 2:
-                yield from _best_matches(*map(_Vectors.of, sides), k)
-
-    queries = _one_per_id(queries, graph.centroids.shape[1])
-    probes, probe_counts = _with_lists(queries, graph, lambda own: list(map(choose, own)))
-    shares = [_shares(sizes, block_size) for sizes in (probe_counts, list_sizes)]
+                (asking, probing), (posted, members) = map(_by_list, sides)
+                for n in probing.keys() & members.keys():
+                    yield from _best_matches(asking.take(probing[n]), posted.take(members[n]), k)
+
+    queries = _one_per_id(queries if list_sizes.any() else queries.limit(0))
+    probes = _with_lists(queries, lambda own: [list(map(choose, own))], "lists array<int>")
+    shard_of = _shards(list_sizes, block_size)
+    probes, vectors = (_by_shard(rows, shard_of) for rows in (probes, index.vectors))
+    asked = _counts(probes.groupBy("shard").count(), shard_of[-1] + 1)[0]
+    shares = [_shares(sizes, block_size) for sizes in (asked, np.bincount(shard_of, list_sizes))]
     together = (
         _in_blocks(probes, 0, shares)
-        .union(_in_blocks(index.vectors, 1, shares))
+        .union(_in_blocks(vectors, 1, shares))
         .repartition("block")
         .sortWithinPartitions("block", "side")
     )
@@ -140,38 +171,66 @@ def nearest_neighbours(
 
 
 def _with_lists(
-    vectors: DataFrame, graph: CentroidGraph, pick: Callable[[np.ndarray], list[np.ndarray]]
-) -> tuple[DataFrame, np.ndarray]:
-    """Store ``vectors`` with the ``lists`` picked for their directions, and count each list's."""
+    vectors: DataFrame, pick: Callable[[np.ndarray], Sequence], added: str
+) -> DataFrame:
+    """Store ``vectors`` with the columns ``added``, which are picked for their directions."""
 
     def add_lists(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
-            picked = pick(_Vectors.of(part).directions())
-            yield part["vec_id"], part["embedding"], [lists.astype(np.int32) for lists in picked]
+            yield part["vec_id"], part["embedding"], *pick(_Vectors.of(part).directions())
+
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, {added}"
+    return materialize(map_batches(vectors, add_lists, schema), "vector-lists")
+
+
+def _counts(rows: DataFrame, size: int) -> np.ndarray:
+    """Each count column of ``rows`` as an array, by the list or shard in the first column."""
+    counts = np.zeros((len(rows.columns) - 1, size), np.int64)
+    for number, *values in rows.collect():
+        counts[:, number] = values
+    return counts
+
 
-    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, lists array<int>"
-    stored = materialize(map_batches(vectors, add_lists, schema), "vector-lists")
-    sizes = np.zeros(len(graph.centroids), np.int64)
-    for number, size in stored.select(F.explode("lists")).groupBy("col").count().collect():
-        sizes[number] = size
-    return stored, sizes
+def _shards(list_sizes: np.ndarray, block_size: int) -> np.ndarray:
+    """The shard of each list. Only a shard of a single list can exceed ``block_size``."""
+    shards, shard, filled = [], 0, 0
+    for size in list_sizes:
+        if filled and filled + size > block_size:
+            shard, filled = shard + 1, 0
+        shards.append(shard)
+        filled += size
+    return np.array(shards)
+
+
+def _by_shard(rows: DataFrame, shard_of: np.ndarray) -> DataFrame:
+    shard = constant(shard_of.tolist(), "array<int>")
+    own_shards = F.explode(F.array_distinct(F.transform("lists", lambda number: shard[number])))
+    within = F.filter("lists", lambda number: shard[number] == F.col("shard"))
+    return rows.withColumn("shard", own_shards).withColumn("lists", within)
 
 
 def _shares(sizes: np.ndarray, block_size: int) -> Column:
-    """Into how many shares one side of the row's ``list`` is cut."""
-    counts = np.maximum(-(-sizes // block_size), 1)
-    return constant(counts.tolist(), "array<long>")[F.col("list")]
+    """Into how many shares one side of the row's ``shard`` is cut."""
+    counts = np.maximum(-(-sizes // block_size), 1).astype(np.int64)
+    return constant(counts.tolist(), "array<long>")[F.col("shard")]
 
 
 def _in_blocks(rows: DataFrame, side: int, shares: list[Column]) -> DataFrame:
-    """Each row once for each of its lists and each share of that list's other side."""
+    """Each row once for each share of its shard's other side."""
     own, other = F.pmod(F.xxhash64("vec_id"), shares[side]), F.col("other")
-    block = F.xxhash64("list", *((other, own) if side else (own, other)))
-    return (
-        rows.withColumn("list", F.explode("lists"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), shares[1 - side] - 1)))
-        .select(block.alias("block"), F.lit(side).alias("side"), "vec_id", "embedding")
-    )
+    block = F.xxhash64("shard", *((other, own) if side else (own, other)))
+    copies = rows.withColumn("other", F.explode(F.sequence(F.lit(0), shares[1 - side] - 1)))
+    place = block.alias("block"), F.lit(side).alias("side")
+    return copies.select(*place, "vec_id", "embedding", "lists")
+
+
+def _by_list(rows: pa.RecordBatch) -> tuple[_Vectors, dict[int, np.ndarray]]:
+    """The vectors of ``rows``, and the positions of those that name each list."""
+    lists = rows["lists"].flatten().to_numpy()
+    order = np.argsort(lists)
+    owners = np.repeat(np.arange(len(rows)), rows["lists"].value_lengths().to_numpy())[order]
+    starts = run_starts(lists[order])
+    return _Vectors.of(rows), dict(zip(lists[order][starts].tolist(), np.split(owners, starts[1:])))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -183,9 +242,8 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _one_per_id(vectors: DataFrame, dimension: int) -> DataFrame:
-    fitting = _usable(vectors).where(F.size("embedding") == dimension)
-    return fitting.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return _usable(vectors).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
 
 
 def _draw_trials(vectors: DataFrame, count: int, total: int) -> pa.Table:
@@ -195,23 +253,50 @@ def _draw_trials(vectors: DataFrame, count: int, total: int) -> pa.Table:
     return drawn[: len(drawn) // 2]
 
 
-def _least_ratio(index: VectorIndex, kinds: list[pa.Table], recall: float, k: int = 10) -> float:
-    """The probe ratio at which all ``kinds`` of trials reach ``recall``, against brute force."""
+def _measured(
+    posted: DataFrame,
+    graph: CentroidGraph,
+    boundary_ratios: Sequence[float],
+    kinds: list[pa.Table],
+    recall: float,
+) -> Iterator[VectorIndex]:
+    """An index per boundary ratio, probing so far that all ``kinds`` of trials reach ``recall``."""
+    postings = posted.select(F.inline(F.arrays_zip("lists", "ratios"))).groupBy("lists")
+    within = (F.count_if(F.col("ratios") <= boundary) for boundary in boundary_ratios)
+    all_sizes = _counts(postings.agg(*within), len(graph.centroids))
+    ratios_of, homes_of = _try_out(posted, graph, kinds) if kinds else ({}, {})
+
+    for boundary, sizes in zip(boundary_ratios, all_sizes):
+        needed = {
+            query: [ratios[lists[far <= boundary]].min() for lists, far in homes_of.get(query, ())]
+            for query, ratios in ratios_of.items()
+        }
+        by_kind = (chain([1.0], *map(needed.get, kind["vec_id"].to_pylist())) for kind in kinds)
+        reached = (float(np.quantile(list(own), recall, method="higher")) for own in by_kind)
+        probe = max(reached, default=1.0)
+        compared = np.mean([sizes[ratios <= probe].sum() for ratios in ratios_of.values()] or 0)
+        kept = F.slice("lists", 1, F.expr(f"size(filter(ratios, ratio -> ratio <= {boundary}D))"))
+        vectors = posted.select("vec_id", "embedding", kept.alias("lists"))
+        yield VectorIndex(vectors, graph, sizes, boundary, probe, float(compared))
+
+
+def _try_out(
+    posted: DataFrame, graph: CentroidGraph, kinds: list[pa.Table], k: int = 10
+) -> tuple[dict, dict]:
+    """Per trial: how far every list is, and where its true neighbours are, by brute force."""
     trials = _Vectors.of(pa.concat_batches(pa.concat_tables(kinds).to_batches()))
 
     def scan(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
             yield from _best_matches(trials, _Vectors.of(part), k)
 
-    exact = _ranked(map_batches(index.vectors, lambda rows: _condense(scan(rows), k), _MATCHES), k)
-    homes = index.vectors.join(F.broadcast(exact), "vec_id").groupBy("query_id")
-    directions = dict(zip(trials.ids.tolist(), trials.directions()))
-    needed = {query_id: [] for query_id in directions}
-    for query_id, neighbours in homes.agg(F.collect_list("lists")).collect():
-        ratios = index.graph.ratios(directions[query_id])
-        needed[query_id] = [ratios[own].min() for own in neighbours]
-    by_kind = (chain([1.0], *map(needed.get, kind["vec_id"].to_pylist())) for kind in kinds)
-    return max(float(np.quantile(list(own), recall, method="higher")) for own in by_kind)
+    exact = _ranked(map_batches(posted, lambda rows: _condense(scan(rows), k), _MATCHES), k)
+    homes = posted.join(F.broadcast(exact), "vec_id").groupBy("query_id")
+    homes_of = {
+        query: [(np.array(lists), np.array(ratios)) for lists, ratios in neighbours]
+        for query, neighbours in homes.agg(F.collect_list(F.struct("lists", "ratios"))).collect()
+    }
+    return dict(zip(trials.ids.tolist(), map(graph.ratios, trials.directions()))), homes_of
 
 
 def _best_matches(queries: _Vectors, posting: _Vectors, k: int) -> Iterator[tuple]:

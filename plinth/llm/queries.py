@@ -12,7 +12,7 @@ from plinth.llm.language_model import score_texts, train_language_model
 from plinth.llm.lexical_search import search_documents
 from plinth.llm.licences import scan_licences
 from plinth.llm.line_dedup import apply_bitmaps, keep_bitmaps
-from plinth.llm.neighbours import build_index, nearest_neighbours
+from plinth.llm.neighbours import similar_vectors
 from plinth.llm.packing import pack_documents
 from plinth.llm.quality_classifier import fit_classifier, score_quality
 from plinth.llm.quality_rules import fit_log_ratios, judge_quality
@@ -70,7 +70,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest among all embeddings, for each whose id is divisible by 50."""
     vectors = read_table(spark, folder, "embeddings")
-    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % 50 == 0))
+    return similar_vectors(vectors, vectors.where(F.col("vec_id") % 50 == 0))
 
 
 def document_perplexities(spark: SparkSession, folder: str) -> DataFrame:

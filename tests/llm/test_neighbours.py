@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from plinth.llm.neighbours import build_index, nearest_neighbours
+from plinth.llm.neighbours import build_index, nearest_neighbours, similar_vectors
 from tests.builders import keyed
 from tests.llm.corpus import with_clashing_columns
 
@@ -48,7 +48,9 @@ def test_recall_against_brute_force_with_a_third_of_all_rows_equal(spark, spread
         else:
             assert ids == truth
     assert len(found) == 5 * 300 and np.mean(hits) >= 0.93
-    assert index.vectors.count() == 6000 < index.list_sizes.sum()
+    replicated = build_index(rows, boundary_ratios=[1.25])
+    assert index.vectors.count() == 6000 < replicated.list_sizes.sum()
+    assert index.compared <= replicated.compared
 
 
 def test_recall_among_near_copies_when_few_vectors_fit_in_the_sample(spark):
@@ -64,14 +66,18 @@ def test_recall_among_near_copies_when_few_vectors_fit_in_the_sample(spark):
 def test_recall_among_uniform_vectors_that_the_centroids_were_fitted_on(spark):
     points = np.random.default_rng(3).normal(size=(8000, 64)).astype(np.float32)
     rows = vectors(spark, list(enumerate(points)))
-    assert recall_at_five(build_index(rows), rows, points) >= 0.97
+    index = build_index(rows)
+    assert recall_at_five(index, rows, points) >= 0.97 and index.compared < 0.9 * 8000
 
 
 def test_odd_rows_take_no_part_and_all_other_candidates_are_returned(spark):
     usable = [(1, [1e200, 0]), (2, [0, 1e-200]), (3, [-3, 0]), (4, [0, 5]), (4, [0, 5])]
-    odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf], [1, 2, 3]]
+    usable += [(5, [1, 2, 3]), (6, [0, 0, 3, 4]), (7, [0, 0, 0, 1])]
+    odd = [None, [], [0, 0], [1, None], [1, math.nan], [1, math.inf]]
     rows = vectors(spark, [*usable, (None, [1, 0]), *enumerate(odd, start=10)], pa.float64())
-    found = nearest_neighbours(build_index(rows), rows.where("vec_id IS NULL OR vec_id % 9 < 8"))
+    with pytest.raises(ValueError, match="2 and 4 dimensions"):
+        build_index(rows)
+    found = similar_vectors(rows, rows.where("vec_id IS NULL OR vec_id % 9 < 8"))
     assert keyed(found, ("query_id", "rank"), "vec_id", "score") == {
         (query, rank): match
         for query, matches in {
@@ -79,6 +85,8 @@ def test_odd_rows_take_no_part_and_all_other_candidates_are_returned(spark):
             2: [(4, 1), (1, 0), (3, 0)],
             3: [(2, 0), (4, 0), (1, -1)],
             4: [(2, 1), (1, 0), (3, 0)],
+            6: [(7, 0.8)],
+            7: [(6, 0.8)],
         }.items()
         for rank, match in enumerate(matches, start=1)
     }
