@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plinth.catalog import JOBS, REPORTS, STREAMS
 from plinth.intake.retry import RETRIES, retry_entries
 from plinth.lifecycle.edits import status_changes
-from plinth.maintenance.clustering import cluster_tables
+from plinth.maintenance.clustering import ROWS_PER_BUCKET, cluster_tables
 from plinth.maintenance.deletion import (
     ROW_REPORT,
     UNIT_AND_BUYER_REPORT,
@@ -26,6 +26,7 @@ from plinth.sources.csv_sheets import read_sheets
 from plinth.sources.parquet import read_paths
 from plinth.sources.schemas import ALLOCATION_TABLE, BUYERS, PAYMENTS, SCHEDULES, SHEETS, UNITS
 from plinth.sources.snapshots import open_tables
+from plinth.streaming.upkeep import KEPT_STATES, trim_histories
 from plinth.warehouse import Warehouse
 
 # Options of ``run`` that only some reports and jobs take, by the name of their parameter.
@@ -108,7 +109,13 @@ def _parser() -> argparse.ArgumentParser:
     compact = commands.add_parser("compact", help="partition and sort tables for small batches")
     compact.add_argument("tables", nargs="+")
     compact.add_argument("--warehouse", required=True)
+    compact.add_argument("--by-booking", action="store_true", help="instalments too, for streams")
     compact.set_defaults(action=_compact)
+
+    trim = commands.add_parser("trim", help="drop what the streams' histories no longer need")
+    trim.add_argument("--warehouse", required=True)
+    trim.add_argument("--keep", type=int, default=KEPT_STATES, help="saved states per booking")
+    trim.set_defaults(action=_trim)
     return parser
 
 
@@ -188,7 +195,11 @@ def _check_allocations(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    _existing(spark, args).run(cluster_tables, args.tables)
+    _existing(spark, args).run(cluster_tables, args.tables, ROWS_PER_BUCKET, not args.by_booking)
+
+
+def _trim(spark: SparkSession, args: argparse.Namespace) -> None:
+    _existing(spark, args).run(trim_histories, args.keep)
 
 
 def _existing(spark: SparkSession, args: argparse.Namespace) -> Warehouse:

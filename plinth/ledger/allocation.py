@@ -10,6 +10,7 @@ unallocated, and refunds undo nothing.
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from plinth.ledger.retraction import retract_changed_receipts
 from plinth.operators.joins import narrowing
 from plinth.operators.merge import conform
 from plinth.operators.timeline import Timeline
+from plinth.session import concurrently
 from plinth.sources.schemas import ALLOCATION_TABLE
 from plinth.sources.snapshots import Source, Transaction, open_tables
 from plinth.warehouse import Warehouse
@@ -145,8 +147,12 @@ def allocate_batch(tx: Transaction, payments: DataFrame, stage: str) -> DataFram
     if ALLOCATIONS in tx:
         stored = map(narrowing(payments, "booking_id"), [*stored, tx[ALLOCATIONS]])
     pairs = allocate(payments, open_balances(*stored))
-    progress.record_stage(tx, payments, F.lit(stage))
-    return tx.append_now(ALLOCATIONS, as_allocations(tx, pairs))
+    handled = progress.at_stage(payments, F.lit(stage))
+    writes = (
+        partial(tx.append_now, ALLOCATIONS, as_allocations(tx, pairs)),
+        partial(tx.append_now, progress.HANDLED_RECEIPTS, handled),
+    )
+    return concurrently(tx.spark, writes)[0]
 
 
 def allocate_new_payments(tx: Transaction, through: int | None = None) -> DataFrame:

@@ -201,7 +201,7 @@ def post_new_payments(tx: Transaction) -> Posting:
         results, statuses = tx.stage(posting_results(effects)), statuses_after(allocations)
         units = tx["units"]
 
-    progress.record_stage(tx, handled.dropna(subset="stage"), F.col("stage"))
+    tx.append(progress.HANDLED_RECEIPTS, progress.at_stage(handled, F.col("stage")))
     tx.append(ALLOCATIONS, allocations)
     tx.append("agreements", _new_agreements(tx, results, units))
     tx.update("payment_schedules", statuses, _INSTALMENT_KEY)

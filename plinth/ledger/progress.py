@@ -59,10 +59,10 @@ def unposted(tx: Transaction, payments: DataFrame) -> DataFrame:
     return tx.stage(flagged.where("NOT posted").drop("posted"))
 
 
-def record_stage(tx: Transaction, receipts: DataFrame, stage: Column) -> None:
-    """Step: note that ``receipts`` have reached a stage, and with which values."""
+def at_stage(receipts: DataFrame, stage: Column) -> DataFrame:
+    """The rows that note that ``receipts`` have reached a stage, and with which values."""
     values = ("payment_id", "booking_id", "schedule_id", "amount")
-    tx.append(HANDLED_RECEIPTS, receipts.select(*values, stage.alias("stage")))
+    return receipts.select(*values, stage.alias("stage")).dropna(subset="stage")
 
 
 def posted_receipts(tables: Tables) -> DataFrame:

@@ -11,28 +11,30 @@ ROWS_PER_BUCKET = 250_000
 MAX_BUCKETS = 8_192
 
 # Streams update scattered rows of these, which no date or range of ids would keep together.
-_UPDATED_BY_KEY = (BOOKINGS.name, AGREEMENTS.name, UNITS.name)
+_UPDATED_BY_KEY = (BOOKINGS.name, AGREEMENTS.name, UNITS.name, SCHEDULES.name)
 
 
 def cluster_tables(
-    tx: Transaction, names: Iterable[str], rows_per_bucket: int = ROWS_PER_BUCKET
+    tx: Transaction,
+    names: Iterable[str],
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    by_due_month: bool = True,
 ) -> None:
     """Step: rewrite tables so that a small batch reads and rewrites little of them.
 
-    Instalments are partitioned by due month, and the other tables that get updates by a hash of
-    their key. The rest is sorted, so that each file holds one range of its lookup key. This also
-    merges the small folders that streams leave behind, and frees a table from the exported files.
+    Tables that get updates are partitioned by a hash of their key. Instalments go ``by_due_month``
+    instead, which suits the daily jobs better than the streams. The rest is sorted, so that each
+    file holds one range of its lookup key. This also merges the small folders that streams leave
+    behind, and frees a table from the exported files.
     """
     for name in names:
         rows = tx[name]
         key = sort_key(name, rows)
-        if name == SCHEDULES.name:
-            tx.replace(name, rows)
-            tx.partition(name, BY_DUE_MONTH)
+        if name == SCHEDULES.name and by_due_month:
+            tx.replace(name, rows, BY_DUE_MONTH)
         elif name in _UPDATED_BY_KEY:
             buckets = min(math.ceil(rows.count() / rows_per_bucket), MAX_BUCKETS) or 1
-            tx.replace(name, rows)
-            tx.partition(name, by_hash(key, buckets))
+            tx.replace(name, rows, by_hash(key, buckets))
         else:
             # Further columns let the rows of a hot key spread over several ranges.
             tx.replace(name, rows.orderBy(list(dict.fromkeys([key, *rows.columns[:2]]))))

@@ -133,9 +133,10 @@ class Transaction(Snapshot):
             self._add_folders(name, written)
         return rows
 
-    def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. A partitioned table stays so."""
-        partitioning = self.locations[name].partitioning if name in self else None
+    def replace(self, name: str, rows: DataFrame, partitioning: Partitioning | None = None) -> None:
+        """Make ``rows`` the whole table. It keeps its ``partitioning`` unless another is given."""
+        if name in self:
+            partitioning = partitioning or self.locations[name].partitioning
         self.locations[name] = Location(rows.schema, partitioning=partitioning)
         self._plans[name] = _Plan((rows.unionByName,), adds=True, sort=bool(partitioning))
 
@@ -161,7 +162,7 @@ class Transaction(Snapshot):
         self.edit(name, gone, lambda rows: rows.join(gone, list(key), "anti").select(rows.columns))
 
     def partition(self, name: str, partitioning: Partitioning) -> None:
-        """Lay a table out in partitions from now on, if this job changes any of its rows."""
+        """Give a table that has no partitions these, if this job has to rewrite it anyway."""
         self._plans[name] = replace(self._plan(name), partitioning=partitioning, sort=True)
 
     def attach(self, name: str, path: str) -> None:
@@ -196,7 +197,7 @@ class Transaction(Snapshot):
         plan, location, stale = self._plans[name], self.locations[name], self._stale_folders(name)
         if stale or plan.adds:
             kept = tuple(folder for folder in location.folders if folder not in stale)
-            layout = location.partitioning if kept else plan.partitioning or location.partitioning
+            layout = location.partitioning or (None if kept else plan.partitioning)
             rows = self._rows(name, stale)
             written = write_table(name, rows, self.new_path(name), layout, plan.sort)
             self.locations[name] = replace(location, folders=kept, partitioning=layout)
@@ -218,7 +219,7 @@ class Transaction(Snapshot):
             return ()
         stored, partitioning = super()._rows(name, location.folders), location.partitioning
         hits = [stored.where(hit) if isinstance(hit, Column) else hit for hit in plan.hit]
-        if not partitioning or plan.partitioning not in (None, partitioning):
+        if not partitioning:
             return () if all(hit.isEmpty() for hit in hits) else location.folders
 
         def partitions_of(hit: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ STATUS_WRITES = "journal_status_writes"
 ENTRY_COLUMNS = ("booking_id", *(name for name in JOURNAL.schema.names if name != "booking_id"))
 
 _VERSION = "journal/version"
+_BEFORE_ALL = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -86,16 +87,17 @@ def starting_points(news: DataFrame, states: DataFrame) -> DataFrame:
     """
     last_seq, saved = F.col("last_seq"), F.col("saved.last_seq")
     usable = F.when(last_seq < F.least("valid_below", "first_new"), last_seq)
-    redo_from = F.coalesce(saved + 1, F.least("earliest", "first_new"))
+    # Without any state the booking was never opened, and only a new entry can open it.
+    afresh = F.when(F.col("reached").isNull(), F.col("first_new")).otherwise(_BEFORE_ALL)
+    redo_from = F.coalesce(saved + 1, afresh)
     is_current = is_true(saved == F.col("reached"))
     return (
         news.withColumnRenamed("since_seq", "first_new")
-        .join(_with_validity(states), "booking_id", "left")
+        .join(with_validity(states), "booking_id", "left")
         .groupBy("booking_id", "first_new")
         .agg(
             F.max_by(F.struct(*states.columns), usable).alias("saved"),
             F.max(last_seq).alias("reached"),
-            F.min("since_seq").alias("earliest"),
         )
         .select(
             "booking_id",
@@ -108,8 +110,10 @@ def starting_points(news: DataFrame, states: DataFrame) -> DataFrame:
 
 def in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
     """The allocations or status writes among ``rows`` that no later version has superseded."""
-    limits = _with_validity(states).where("valid_below <= last_seq")
-    limits = limits.select("booking_id", "version", "valid_below").distinct()
+    versions = rows.select("booking_id", "version").distinct()
+    marks = states.select("booking_id", "version", "since_seq")
+    limits = with_validity(versions.unionByName(marks, allowMissingColumns=True))
+    limits = limits.where(F.col("since_seq").isNull() & F.col("valid_below").isNotNull())
     judged = lookup(rows, limits, "booking_id", "version")
     return judged.where("valid_below IS NULL OR seq < valid_below").select(rows.columns)
 
@@ -144,7 +148,7 @@ def ledger_state(tables: Tables) -> DataFrame:
     )
 
 
-def _with_validity(states: DataFrame) -> DataFrame:
+def with_validity(states: DataFrame) -> DataFrame:
     """Add ``valid_below``: the lowest ``seq`` that came later. A booking has few rows per batch."""
     later = (
         Window.partitionBy("booking_id")

@@ -6,8 +6,10 @@ from collections import Counter
 from plinth import Warehouse
 from plinth.lifecycle.replay import Replay
 from plinth.streaming import deliveries, history
+from plinth.streaming.upkeep import trim_histories
 from tests import paper_ledger
 from tests.builders import event, keyed, rows_of, template, write_tables
+from tests.comparison import assert_same_rows
 from tests.feeds import Feed
 
 
@@ -61,7 +63,7 @@ def test_after_each_batch_the_ledger_is_that_of_all_delivered_entries(
 def test_only_what_follows_the_last_saved_state_is_replayed(spark, tmp_path, monkeypatch):
     terms = {"booking_price": 100, "schedule_template": "Halves"}
     journal = [event(1, 1, "booking", **terms), event(2, 2, "booking", **terms)]
-    journal += [event(seq, 1, "payment", amount=20) for seq in (10, 20, 25, 27, 30)]
+    journal += [event(seq, 1, "payment", amount=20) for seq in (5, 10, 20, 25, 27, 30)]
     journal.append(event(31, 2, "payment", amount=5))
     rows = {"ledger_events": journal, "schedule_templates": template("Halves", 50, 50)}
     warehouse, replayed, replay = Warehouse(spark, write_tables(tmp_path, **rows)), [], Replay.of
@@ -85,3 +87,11 @@ def test_only_what_follows_the_last_saved_state_is_replayed(spark, tmp_path, mon
         (30, 2): 20,
         (31, 1): 5,
     }
+
+    trimmed = warehouse.run(trim_histories, 1)
+    assert keyed(trimmed[history.STATES], "booking_id", "last_seq") == {1: 30, 2: 31}
+    assert_same_rows(trimmed[history.ALLOCATIONS], placed)
+    after = warehouse.run(history.advance_ledger, trimmed["ledger_events"].where("seq = 5"))
+    placed = history.in_force(after[history.ALLOCATIONS], after[history.STATES])
+    paid = keyed(placed.groupBy("seq").sum("allocated_amount").toDF("seq", "sum"), "seq", "sum")
+    assert paid == dict.fromkeys([5, 10, 20, 25, 27], 20) | {31: 5}
