@@ -117,6 +117,7 @@ JOBS = _by_name(
     back_office.intake_and_post,
     back_office.ledger_cycle,
     newer_exports.merge_newer_export,
+    newer_exports.settle_export_conflicts,
     newer_exports.repost_corrected_receipts,
     newer_exports.pending_receipts,
     nightly.nightly_close,

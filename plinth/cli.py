@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.catalog import JOBS, REPORTS, STREAMS
+from plinth.exports.conflicts import open_conflicts, settle_conflicts
 from plinth.intake.retry import RETRIES, retry_entries
 from plinth.lifecycle.edits import status_changes
 from plinth.maintenance.clustering import ROWS_PER_BUCKET, cluster_tables
@@ -86,6 +87,12 @@ def _parser() -> argparse.ArgumentParser:
     retry.add_argument("--output", help=_OUTPUT_HELP)
     retry.set_defaults(action=_retry)
 
+    conflicts = commands.add_parser("conflicts", help="settle and list conflicts with exports")
+    conflicts.add_argument("--warehouse", required=True)
+    conflicts.add_argument("--decisions", help="Parquet with table_name, row_key and taken")
+    conflicts.add_argument("--output", help=_OUTPUT_HELP)
+    conflicts.set_defaults(action=_conflicts)
+
     delete = commands.add_parser("delete-rows", help="delete single receipts and instalments")
     delete.add_argument("--warehouse", required=True)
     delete.add_argument("--payments", nargs="*", default=[], help="Parquet with payment_id")
@@ -171,6 +178,12 @@ def _retry(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(_existing(spark, args).run(retry_entries, corrections)[RETRIES], args.output)
 
 
+def _conflicts(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.decisions:
+        _existing(spark, args).run(settle_conflicts, spark.read.parquet(args.decisions))
+    _deliver(open_conflicts(open_tables(spark, args.warehouse)), args.output)
+
+
 def _delete_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     payments = read_paths(spark, PAYMENTS.schema, args.payments)
     instalments = read_paths(spark, SCHEDULES.schema, args.instalments)

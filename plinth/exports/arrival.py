@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.domain import Event
-from plinth.exports.three_way import APPLIED, match_key, merge_table, set_statuses, statuses
+from plinth.exports.three_way import APPLIED, match_key, merge_table, statuses
 from plinth.lifecycle.cascade import REACHED_TABLES, apply_edits
 from plinth.operators.joins import lookup, union_all
 from plinth.operators.merge import conform
@@ -72,44 +72,53 @@ def take_exports(tx: Transaction, paths: Mapping[str, str]) -> None:
 
 
 def merge_exports(tx: Transaction, versions: Mapping[Table, tuple[DataFrame, DataFrame]]) -> None:
-    """Step: merge each table's old and newer export into it, and carry out the new statuses.
-
-    A signing or a cancellation reaches the unit and the instalments as one made by staff does.
-    Edits go by ``booking_id``, so of two bookings on one unit the higher has the last word.
-    """
+    """Step: merge each table's old and newer export into it, and carry out the new statuses."""
     merges = (partial(merge_table, tx, table, *exports) for table, exports in versions.items())
-    compared = dict(zip(versions, concurrently(tx.spark, merges)))
-    for table, rows in compared.items():
+    news = {}
+    for table, rows in zip(versions, concurrently(tx.spark, merges)):
         tx.append(MERGE_LOG, _logged(table, rows, export_number(tx, table)))
+        applied = rows.where(F.col("outcome") == APPLIED)
+        news[table] = applied.select(*match_key(table), statuses(table)[-1].alias("newer_status"))
     if AGREEMENTS in versions:
         _renumber_agreements(tx, versions[AGREEMENTS][1])
+    apply_statuses(tx, news)
 
-    applied = {table: rows.where(F.col("outcome") == APPLIED) for table, rows in compared.items()}
-    applied = {table: rows for table, rows in applied.items() if not rows.isEmpty()}
-    for table in applied.keys() - _EDIT_KINDS.keys():
-        set_statuses(tx, table, applied[table])
-    if edited := {table: applied[table] for table in _EDIT_KINDS if table in applied}:
-        _cascade(tx, edited)
 
+def apply_statuses(tx: Transaction, news: Mapping[Table, DataFrame]) -> None:
+    """Step: give rows, named by their ``match_key``, their ``newer_status``, even if it is null.
 
-def _cascade(tx: Transaction, applied: Mapping[Table, DataFrame]) -> None:
-    def blank(table: Table) -> None:
-        if table in applied:
-            set_statuses(tx, table, applied[table].where(F.col("newer")[table.status].isNull()))
-
-    edits = union_all(
-        rows.select(
+    A signing or a cancellation reaches the unit and the instalments as one made by staff does.
+    Edits go by ``booking_id``, so of two bookings on one unit the higher has the last word.
+    """
+    news = {table: rows for table, rows in news.items() if not rows.isEmpty()}
+    edits = [
+        news[table].select(
             "booking_id",
             F.struct("booking_id", F.lit(turn).alias("turn")).alias("seq"),
-            F.lit(_EDIT_KINDS[table]).alias("kind"),
-            F.col("newer")[table.status].alias("status"),
+            F.lit(kind).alias("kind"),
+            F.col("newer_status").alias("status"),
         )
-        for turn, (table, rows) in enumerate(applied.items())
-    )
+        for turn, (table, kind) in enumerate(_EDIT_KINDS.items())
+        if table in news
+    ]
     # A blanked status triggers nothing, so it only has to be written in its turn.
-    blank(BOOKINGS)
-    apply_edits(tx, edits.where(F.col("status").isNotNull()))
-    blank(AGREEMENTS)
+    blanked = F.col("newer_status").isNull()
+    for table in news.keys() - {AGREEMENTS}:
+        _overwrite(tx, table, news[table].where(blanked) if table is BOOKINGS else news[table])
+    if edits:
+        apply_edits(tx, union_all(edits).dropna(subset="status"))
+    if AGREEMENTS in news:
+        _overwrite(tx, AGREEMENTS, news[AGREEMENTS].where(blanked))
+
+
+def _overwrite(tx: Transaction, table: Table, news: DataFrame) -> None:
+    key, named = match_key(table), news.withColumn("_named", F.lit(True))
+    status = F.when(F.col("_named"), F.col("newer_status")).otherwise(F.col(table.status))
+
+    def step(rows: DataFrame) -> DataFrame:
+        return rows.join(named, key, "left").withColumn(table.status, status).select(rows.columns)
+
+    tx.edit(table.name, news.select(key), step)
 
 
 def _renumber_agreements(tx: Transaction, exported: DataFrame) -> None:

@@ -83,9 +83,10 @@ def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame)
     """
     key, outcome = match_key(table), F.col("outcome")
     edited = differs("merged", F.col("stored")) & (outcome != DELETED)
-    unsettled = F.col("old").isNull() | F.col("newer").isNull()
+    notable = edited | (outcome != KEPT) | differs(*statuses(table)[1:])
+    may_clash = F.col("old").isNull() | F.col("newer").isNull()
     compared = compare(table, tx[table.name], old, newer)
-    compared = tx.stage(compared.where(edited | unsettled | (outcome != KEPT)))
+    compared = tx.stage(compared.where(notable | may_clash))
     if compared.isEmpty():
         return compared
     if table.natural_key and key != list(table.natural_key):
@@ -94,19 +95,7 @@ def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame)
     withdrawn = (outcome == MISSING) & F.lit(table is PAYMENTS)
     tx.delete(table.name, compared.where((edited & (outcome != ADDED)) | withdrawn), *key)
     tx.append(table.name, compared.where(edited).select("merged.*"))
-    return compared.where(edited | (outcome != KEPT))
-
-
-def set_statuses(tx: Transaction, table: Table, compared: DataFrame) -> None:
-    """Step: give the rows of ``compare`` their newer status, even if that is null."""
-    key = match_key(table)
-    news = compared.select(*key, F.struct(F.col("newer")[table.status].alias("value")).alias("_to"))
-    status = F.when(F.col("_to").isNull(), F.col(table.status)).otherwise(F.col("_to.value"))
-
-    def step(rows: DataFrame) -> DataFrame:
-        return rows.join(news, key, "left").withColumn(table.status, status).select(rows.columns)
-
-    tx.edit(table.name, news.select(key), step)
+    return compared.where(notable)
 
 
 def _refuse_clashes(table: Table, compared: DataFrame) -> None:

@@ -11,8 +11,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plinth.domain import AS_OF
+from plinth.domain import AS_OF, Booking
 from plinth.exports.arrival import MERGE_LOG, export_number, is_taken, take_exports
+from plinth.exports.conflicts import SETTLED_CONFLICTS, open_conflicts, settle_conflicts
 from plinth.exports.three_way import KEPT
 from plinth.functions.money import or_zero, total
 from plinth.ledger.posting import post_new_payments, posted_bookings
@@ -92,6 +93,15 @@ def merged_bookings(tables: Snapshot) -> DataFrame:
     )
 
 
+def _post_edit_and_merge(warehouse: Warehouse, as_of: date) -> Snapshot:
+    inputs = warehouse.snapshot()
+    (path,) = inputs.paths(NEWER_SALES.name)
+    if not is_taken(inputs, BOOKINGS, path):
+        warehouse.run(post_new_payments, as_of=as_of)
+        warehouse.run(merge_edits, inputs["ledger_events"], as_of=as_of)
+    return warehouse.run(take_sales_export, path, as_of=as_of)
+
+
 def merge_newer_export(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
@@ -101,13 +111,26 @@ def merge_newer_export(
     changed stays, and ``export_merge_log`` lists the conflict, as it does the rows that the export
     has lost. Prices and all other values follow the export. Returns every booking afterwards.
     """
+    return merged_bookings(_post_edit_and_merge(Warehouse(spark, data_dir, warehouse_dir), as_of))
+
+
+def settle_export_conflicts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """After the merge, let the export's cancellations win their conflicts, and list all conflicts.
+
+    A buyer who has withdrawn must not be chased, whatever the ledger did meanwhile. Those conflicts
+    are ``taken``. For the others that is null, until staff decide them with ``settle_conflicts``.
+    """
+
+    def take_cancellations(tx: Transaction) -> None:
+        cancelling = open_conflicts(tx).where(F.col("newer_status") == Booking.CANCELLED)
+        settle_conflicts(tx, cancelling.withColumn("taken", F.lit(True)))
+
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
-    inputs = warehouse.snapshot()
-    (path,) = inputs.paths(NEWER_SALES.name)
-    if not is_taken(inputs, BOOKINGS, path):
-        warehouse.run(post_new_payments, as_of=as_of)
-        warehouse.run(merge_edits, inputs["ledger_events"], as_of=as_of)
-    return merged_bookings(warehouse.run(take_sales_export, path, as_of=as_of))
+    _post_edit_and_merge(warehouse, as_of)
+    after = warehouse.run(take_cancellations, as_of=as_of)
+    return after[SETTLED_CONFLICTS].unionByName(open_conflicts(after), allowMissingColumns=True)
 
 
 def repost_corrected_receipts(

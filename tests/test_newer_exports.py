@@ -6,6 +6,7 @@ import pytest
 
 from plinth import Warehouse, open_tables
 from plinth.exports.arrival import MERGE_LOG
+from plinth.exports.conflicts import open_conflicts, settle_conflicts
 from plinth.intake import sheets
 from plinth.ledger import posting, schedules, totals
 from plinth.ledger.allocation import ALLOCATIONS, allocate_fifo
@@ -129,6 +130,14 @@ def test_each_side_keeps_what_it_changed_and_a_double_change_is_listed(spark, tm
         ("units", "2", 2, "conflict", "Sold", "Hold", "Reserved"),
     ]
 
+    decisions = "VALUES ('bookings', '2', true), ('units', '2', true), ('units', '2', false)"
+    decisions = spark.sql(decisions).toDF("table_name", "row_key", "taken")
+    for _ in range(2):
+        after = Warehouse(spark, newer, root).run(settle_conflicts, decisions)
+        assert keyed(open_conflicts(after), "table_name", "row_key") == {"units": "2"}
+    settled = posting.posted_bookings(after).where("booking_id = 2").first()
+    assert settled[-2:] == ("Cancelled", "Available") and last_version(spark, root) == 3
+
 
 def test_reposting_leaves_the_allocations_of_posting_the_newer_receipts_afresh(
     slicing_spark, messy, messy_dir, tmp_path
@@ -227,3 +236,11 @@ def test_a_merge_equals_merging_booking_by_booking(spark, messy_dir, data_root,
     outcomes = {row[0] for row in expected.values()}
     assert outcomes == {"added", "missing", "kept", "applied", "conflict"}
     assert keyed(open_tables(spark, str(tmp_path))["agreements"], "agreement_id")
+
+    listed = newer_exports.settle_export_conflicts(spark, folder, str(tmp_path))
+    conflicts = keyed(listed, ("table_name", "row_key"), "newer_status", "taken")
+    assert len(conflicts) == sum(row[:2].count("conflict") for row in expected.values())
+    assert all(taken == (status == "Cancelled" or None) for status, taken in conflicts.values())
+    cancelled = {int(key): "Cancelled" for (_, key), (_, taken) in conflicts.items() if taken}
+    statuses = keyed(open_tables(spark, str(tmp_path))["bookings"], "booking_id", "booking_status")
+    assert cancelled and statuses == {key: row[5] for key, row in expected.items()} | cancelled

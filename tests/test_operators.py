@@ -68,9 +68,11 @@ def test_lookup_lets_spark_split_a_hot_key(spark):
 
 @pytest.mark.parametrize("size", [0, 3, MAX_PUSHED_KEYS, MAX_PUSHED_KEYS + 1])
 def test_narrowing_keeps_the_same_rows_for_small_and_large_batches(spark, size):
-    stored = spark.range(1000).selectExpr("-id AS other", "nullif(id % 500, 499) AS key")
+    keys = 2 * MAX_PUSHED_KEYS
+    key = f"nullif(id % {keys}, {keys - 1}) AS key"
+    stored = spark.range(2 * keys).selectExpr("-id AS other", key)
     batch = spark.range(size).selectExpr("nullif(id, 0) AS key")
-    expected = [(-row, row % 500) for row in range(1000) if 0 < row % 500 < size]
+    expected = [(-row, row % keys) for row in range(2 * keys) if 0 < row % keys < size]
     assert sorted(narrowing(batch, "key")(stored).collect(), reverse=True) == expected
 
 
