@@ -63,9 +63,6 @@ class _Vectors(NamedTuple):
     def directions(self) -> np.ndarray:
         return (self.values / self.norms[:, None]).astype(np.float32)
 
-    def take(self, positions: np.ndarray) -> "_Vectors":
-        return _Vectors(*(column[positions] for column in self))
-
 
 def similar_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """``nearest_neighbours`` among the ``vectors`` of each query's own dimension."""
@@ -152,8 +149,8 @@ def nearest_neighbours(
             sides = [pa.concat_batches(list(rows)) for _, rows in groups(parts, "side")]
             if len(sides) == 2:
                 (asking, probing), (posted, members) = map(_by_list, sides)
-                for n in probing.keys() & members.keys():
-                    yield from _best_matches(asking.take(probing[n]), posted.take(members[n]), k)
+                lists = ((probing[n], members[n]) for n in probing.keys() & members.keys())
+                yield from _best_matches(asking, posted, lists, k)
 
     queries = _one_per_id(queries if list_sizes.any() else queries.limit(0))
     probes = _with_lists(queries, lambda own: [list(map(choose, own))], "lists array<int>")
@@ -288,7 +285,8 @@ def _try_out(
 
     def scan(batches: Batches) -> Iterator[tuple]:
         for part in slices(batches, "embedding", _COMPONENTS_AT_ONCE):
-            yield from _best_matches(trials, _Vectors.of(part), k)
+            everything = np.arange(len(trials.ids)), np.arange(len(part))
+            yield from _best_matches(trials, _Vectors.of(part), [everything], k)
 
     exact = _ranked(map_batches(posted, lambda rows: _condense(scan(rows), k), _MATCHES), k)
     homes = posted.join(F.broadcast(exact), "vec_id").groupBy("query_id")
@@ -299,20 +297,28 @@ def _try_out(
     return dict(zip(trials.ids.tolist(), map(graph.ratios, trials.directions()))), homes_of
 
 
-def _best_matches(queries: _Vectors, posting: _Vectors, k: int) -> Iterator[tuple]:
-    """A matrix product picks candidates, which are scored again so that equal vectors tie."""
-    step = max(_SCORES_AT_ONCE // len(posting.ids), 1)
-    last = -min(k + 1, len(posting.ids))
-    for start in range(0, len(queries.ids), step):
-        rough = queries.values[start : start + step] @ posting.values.T / posting.norms
-        floor = np.partition(rough, last, axis=1)[:, last, None] - _ROUNDING_ERROR
-        query, found = np.nonzero(rough >= floor)
-        query += start
-        other = queries.ids[query] != posting.ids[found]
-        query, found = query[other], found[other]
-        dots = sum(a[query] * b[found] for a, b in zip(queries.values.T, posting.values.T))
-        scores = dots / (queries.norms[query] * posting.norms[found])
-        yield _top(queries.ids[query], posting.ids[found], scores, k)
+def _best_matches(
+    queries: _Vectors, vectors: _Vectors, lists: Iterable[tuple[np.ndarray, np.ndarray]], k: int
+) -> Iterator[tuple]:
+    """The best of each of ``lists``, which give the positions of their queries and their vectors.
+
+    A matrix product picks the candidates that no earlier list has outdone. They are scored again,
+    so that equal vectors tie.
+    """
+    floors = np.full(len(queries.ids), -np.inf)
+    for asking, members in lists:
+        posting, step = vectors.values[members].T, max(_SCORES_AT_ONCE // len(members), 1)
+        for some in np.split(asking, range(step, len(asking), step)):
+            rough = queries.values[some] @ posting / vectors.norms[members]
+            if len(members) > k:
+                floors[some] = np.maximum(floors[some], np.partition(rough, -k - 1)[:, -k - 1])
+            query, found = np.nonzero(rough >= floors[some, None] - _ROUNDING_ERROR)
+            query, found = some[query], members[found]
+            other = queries.ids[query] != vectors.ids[found]
+            query, found = query[other], found[other]
+            dots = sum(a[query] * b[found] for a, b in zip(queries.values.T, vectors.values.T))
+            scores = dots / (queries.norms[query] * vectors.norms[found])
+            yield _top(queries.ids[query], vectors.ids[found], scores, k)
 
 
 def _top(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray, k: int) -> tuple:
