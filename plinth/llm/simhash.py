@@ -34,12 +34,13 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), found.alias("fingerprint"))
 
 
-def link_fingerprints(rows: DataFrame, max_distance: int = 4, max_group: int = 50_000) -> DataFrame:
+def link_fingerprints(rows: DataFrame, max_distance: int = 4, max_group: int = 8_000) -> DataFrame:
     """Per row: ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it reaches.
 
     Fingerprints link if at most ``max_distance`` bits differ. ``max_group`` bounds what one index
-    holds, and does not affect the result. A row without an id links nothing: it gets the component
-    of an equal fingerprint, or null.
+    holds, and does not affect the result; beyond the default, cutting a group again is cheaper than
+    searching it. A row without an id links nothing: it gets the component of an equal fingerprint,
+    or null.
     """
     if max_group < 2**max_distance:
         raise ValueError("A group must be able to hold 2 ** max_distance fingerprints")
