@@ -1,8 +1,8 @@
 """Taking in an export. Each is taken once, so running a job on an older one rolls nothing back.
 
-A table that no job has changed is simply read from the newest export. Any other is merged, for
-which the previous export must still be there. Receipts that were posted with other values are taken
-back by the next posting; see ``plinth.ledger.retraction``.
+Bookings, agreements and every table that a job has changed are merged, for which the previous
+export should still be there. Any other table is simply read from the newest export. Receipts that
+were posted with other values are taken back by the next posting; see ``plinth.ledger.retraction``.
 """
 
 import hashlib
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import Event
 from plinth.exports.three_way import APPLIED, match_key, merge_table, statuses
-from plinth.lifecycle.cascade import REACHED_TABLES, apply_edits
+from plinth.lifecycle.cascade import apply_edits
 from plinth.operators.joins import lookup, union_all
 from plinth.operators.merge import conform
 from plinth.session import concurrently
@@ -41,7 +41,8 @@ def export_number(tables: Snapshot, table: Table) -> int:
 
 def is_taken(tables: Snapshot, table: Table, path: str) -> bool:
     """Whether the export of ``table`` that now lies at ``path`` has been taken."""
-    return _digest(files.stamp(tables.spark, path)) in _taken(tables, table)
+    spark = tables.spark
+    return files.exists(spark, path) and _digest(files.stamp(spark, path)) in _taken(tables, table)
 
 
 def take_exports(tx: Transaction, paths: Mapping[str, str]) -> None:
@@ -56,12 +57,9 @@ def take_exports(tx: Transaction, paths: Mapping[str, str]) -> None:
         return
 
     tx.marks = {mark: value for mark, value in tx.marks.items() if not mark.startswith(SHORTCUT)}
-    changed = {TABLES.get(name) for name in tx if not tx.locations[name].exported}
-    if not changed.isdisjoint(REACHED_TABLES):
-        changed |= {table for table in _EDIT_KINDS if table.name in tx}
     versions = {}
     for table, (path, stamp) in arrived.items():
-        if table in changed:
+        if _needs_merge(tx, table):
             newer = read_paths(tx.spark, table.schema, [path])
             versions[table] = _old_export(tx, table, newer), newer
         else:
@@ -146,6 +144,14 @@ def _logged(table: Table, compared: DataFrame, export_no: int) -> DataFrame:
     )
 
 
+def _needs_merge(tx: Transaction, table: Table) -> bool:
+    if table.name not in tx:
+        return False
+    if not tx.locations[table.name].exported:
+        return True
+    return table in _EDIT_KINDS and is_taken(tx, table, *tx.paths(table.name))
+
+
 def _old_export(tx: Transaction, table: Table, newer: DataFrame) -> DataFrame:
     """The export that was taken last, or a blank stand-in if it was overwritten or removed.
 
@@ -153,7 +159,7 @@ def _old_export(tx: Transaction, table: Table, newer: DataFrame) -> DataFrame:
     conflict. That cannot tell a withdrawn or a deleted row, so those cases are refused.
     """
     path, key = tx.marks.get(f"last_export/{table.name}"), match_key(table)
-    if path is None or (files.exists(tx.spark, path) and is_taken(tx, table, path)):
+    if path is None or is_taken(tx, table, path):
         return read_paths(tx.spark, table.schema, [path] if path else [])
 
     stored = tx[table.name].select(key)

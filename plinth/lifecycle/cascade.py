@@ -9,11 +9,9 @@ from plinth.ledger.accounts import stored_accounts
 from plinth.lifecycle.transitions import last_unit_writes, with_status_writes
 from plinth.operators.joins import narrowing, touched
 from plinth.operators.timeline import Timeline
-from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS
+from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES
 from plinth.sources.snapshots import Transaction
 
-REACHED_TABLES = (BOOKINGS, AGREEMENTS, SCHEDULES, UNITS)
-
 
 def edit_results(accounts: DataFrame, edits: DataFrame) -> DataFrame:
     """Apply ``edits`` in order. One row per edited account, with its last writes."""

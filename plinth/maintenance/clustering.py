@@ -2,7 +2,11 @@
 
 import math
 from collections.abc import Iterable
+from functools import partial
 
+from pyspark.sql import DataFrame
+
+from plinth.session import concurrently
 from plinth.sources.parquet import BY_DUE_MONTH, by_hash
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, SCHEDULES, UNITS, sort_key
 from plinth.sources.snapshots import Transaction
@@ -33,8 +37,20 @@ def cluster_tables(
         if name == SCHEDULES.name and by_due_month:
             tx.replace(name, rows, BY_DUE_MONTH)
         elif name in _UPDATED_BY_KEY:
-            buckets = min(math.ceil(rows.count() / rows_per_bucket), MAX_BUCKETS) or 1
-            tx.replace(name, rows, by_hash(key, buckets))
+            tx.replace(name, rows, by_hash(key, _buckets(rows, rows_per_bucket)))
         else:
             # Further columns let the rows of a hot key spread over several ranges.
             tx.replace(name, rows.orderBy(list(dict.fromkeys([key, *rows.columns[:2]]))))
+
+
+def bucket_when_rewritten(tx: Transaction) -> None:
+    """Step: have the first update of a large table cut it into buckets, to make the next cheap."""
+    whole = [name for name in _UPDATED_BY_KEY if name in tx and not tx.locations[name].partitioning]
+    counts = (partial(_buckets, tx[name], ROWS_PER_BUCKET) for name in whole)
+    for name, buckets in zip(whole, concurrently(tx.spark, counts)):
+        if buckets > 1:
+            tx.partition(name, by_hash(sort_key(name, tx[name]), buckets))
+
+
+def _buckets(rows: DataFrame, rows_per_bucket: int) -> int:
+    return min(math.ceil(rows.count() / rows_per_bucket), MAX_BUCKETS) or 1

@@ -59,5 +59,5 @@ def live_bookings(tables: Tables) -> DataFrame:
 
 
 INTAKE = StreamJob("submissions", SUBMISSIONS, take_forms, staged=True)
-LIVE_LEDGER = StreamJob("sheets_to_ledger", SUBMISSIONS, take_and_post, staged=True)
+LIVE_LEDGER = StreamJob("sheets_to_ledger", SUBMISSIONS, take_and_post, staged=True, updates=True)
 SHEET_FILES = StreamJob("sheet_exports", SUBMISSIONS, take_sheet_files, source=sheet_lines)

@@ -68,4 +68,4 @@ def repair_bookings(tx: Transaction) -> None:
 LEDGER = StreamJob("ledger", JOURNAL, apply_events, staged=True)
 
 # The journal also holds edits to stored bookings, which the replay above leaves alone.
-STATUS_EDITS = StreamJob("status_edits", JOURNAL, merge_edits)
+STATUS_EDITS = StreamJob("status_edits", JOURNAL, merge_edits, updates=True)

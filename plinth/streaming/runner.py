@@ -12,6 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
+from plinth.maintenance.clustering import bucket_when_rewritten
 from plinth.sources.schemas import Table
 from plinth.sources.snapshots import Transaction
 from plinth.warehouse import Warehouse
@@ -37,7 +38,8 @@ class StreamJob:
     The inbox holds Parquet, unless there is a ``source`` that reads it. If there is an
     ``aggregate``, Spark keeps it up to date in its own state store, and the step is given its
     changed rows or all of them, as the output ``mode`` says. Spark works a batch out anew each time
-    it is used, so a step that reads it several times has it ``staged`` as a table first.
+    it is used, so a step that reads it several times has it ``staged`` as a table first. A step
+    that ``updates`` stored rows has large tables cut into buckets, the first time it rewrites them.
     """
 
     name: str
@@ -46,6 +48,7 @@ class StreamJob:
     aggregate: Callable[[DataFrame], DataFrame] | None = None
     mode: str = "append"
     staged: bool = False
+    updates: bool = False
     source: Callable[[DataStreamReader, str], DataFrame] | None = None
 
     def start(
@@ -67,6 +70,8 @@ class StreamJob:
             mark = f"stream/{self.name}/{stream_id(tx.spark)}"
             if number > tx.marks.get(mark, -1):
                 tx.marks[mark] = number
+                if self.updates:
+                    bucket_when_rewritten(tx)
                 self.step(tx, tx.stage(batch) if self.staged else batch)
 
         def commit(batch: DataFrame, number: int) -> None:

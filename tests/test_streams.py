@@ -122,10 +122,12 @@ def test_the_journal_stream_skips_repeats_and_sets_late_events_aside(
     assert keyed(repaired, "booking_id", "received") == {1: accounts[1].received + 5}
 
 
-def test_streamed_edits_equal_edits_applied_at_once(spark, messy, messy_dir, tmp_path):
+def test_streamed_edits_equal_edits_applied_at_once(spark, messy, messy_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("plinth.maintenance.clustering.ROWS_PER_BUCKET", 30)
     first, second = in_ranges(messy["ledger_events"], "seq", 2)
     after = Feed(spark, messy_dir, tmp_path, journal.STATUS_EDITS).deliver(first, second + first)
     assert_same_rows(edited_bookings(after), run_sql(messy_dir, statement("apply_status_edits")))
+    assert len(after.paths("bookings")) == 3
 
 
 def test_the_live_system_equals_entering_one_row_at_a_time(spark, messy, messy_dir, tmp_path):
