@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from plinth.llm import quality_classifier
 from plinth.llm.quality_classifier import Ftrl, drop_low_quality, fit_classifier, score_quality
 from tests.builders import keyed
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
@@ -45,9 +44,8 @@ def test_unseen_documents_are_classified(docs, weights):
     assert in_any_order(kept.collect()) == in_any_order(docs.where("doc_id % 4 > 0").collect())
 
 
-def test_shards_learn_the_same_however_the_rows_are_partitioned(spark, docs, monkeypatch):
-    monkeypatch.setattr(quality_classifier, "_SHARD_EXAMPLES", 40)
-    options = {"max_examples": 120, "buckets": 4096, "epochs": 2}
+def test_shards_learn_the_same_however_the_rows_are_partitioned(spark, docs):
+    options = {"max_examples": 120, "buckets": 4096, "epochs": 2, "shard_examples": 40}
     first = fit_classifier(docs, labelled(spark, 200), **options)
     assert (fit_classifier(docs.repartition(3), labelled(spark, 200), **options) == first).all()
     assert score_quality(docs, first).where("predicted != sign(doc_id % 4)").isEmpty()
