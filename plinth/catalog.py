@@ -8,7 +8,7 @@ from plinth.models import cancellation, forecast, pricing
 from plinth.notify import outbox
 from plinth.plans import back_office, newer_exports, nightly, publishing
 from plinth.quality import constraints, duplicates, links
-from plinth.reports import financials, inventory, kpis, receivables, sketches, trends
+from plinth.reports import financials, inventory, kpis, receivables, restatement, sketches, trends
 from plinth.streaming import deliveries, entries, journal, receipts
 
 
@@ -70,6 +70,7 @@ REPORTS = _by_name(
     trends.month_end_outstanding,
     trends.cohort_collection_curve,
     trends.collections_rollup,
+    restatement.revenue_restatement,
     receivables.receivables_ageing,
     receivables.booking_statement,
     receivables.ledger_reconciliation,
@@ -120,6 +121,7 @@ JOBS = _by_name(
     newer_exports.settle_export_conflicts,
     newer_exports.repost_corrected_receipts,
     newer_exports.pending_receipts,
+    newer_exports.release_quarantined_rows,
     nightly.nightly_close,
     publishing.publish_dashboard_datasets,
     publishing.sheets_to_dashboards,

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from plinth.catalog import JOBS, REPORTS, STREAMS
+from plinth.domain import AS_OF
 from plinth.exports.conflicts import open_conflicts, settle_conflicts
 from plinth.intake.retry import RETRIES, retry_entries
 from plinth.lifecycle.edits import status_changes
@@ -19,6 +20,7 @@ from plinth.maintenance.deletion import (
     delete_ledger_rows,
     delete_unused,
 )
+from plinth.maintenance.release import review_quarantine
 from plinth.plans.publishing import register_live_views
 from plinth.quality.allocations import audit_allocations
 from plinth.session import build_session
@@ -93,6 +95,13 @@ def _parser() -> argparse.ArgumentParser:
     conflicts.add_argument("--output", help=_OUTPUT_HELP)
     conflicts.set_defaults(action=_conflicts)
 
+    review = commands.add_parser("review-quarantine", help="release rows whose parents have come")
+    review.add_argument("--data", required=True, help=_DATA_HELP)
+    review.add_argument("--warehouse", required=True)
+    review.add_argument("--as-of", type=date.fromisoformat, default=AS_OF, help="the business day")
+    review.add_argument("--output", help=_OUTPUT_HELP)
+    review.set_defaults(action=_review_quarantine)
+
     delete = commands.add_parser("delete-rows", help="delete single receipts and instalments")
     delete.add_argument("--warehouse", required=True)
     delete.add_argument("--payments", nargs="*", default=[], help="Parquet with payment_id")
@@ -184,6 +193,10 @@ def _conflicts(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(open_conflicts(open_tables(spark, args.warehouse)), args.output)
 
 
+def _review_quarantine(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(review_quarantine(spark, args.data, args.warehouse, args.as_of), args.output)
+
+
 def _delete_rows(spark: SparkSession, args: argparse.Namespace) -> None:
     payments = read_paths(spark, PAYMENTS.schema, args.payments)
     instalments = read_paths(spark, SCHEDULES.schema, args.instalments)

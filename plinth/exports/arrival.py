@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plinth.domain import Event
+from plinth.exports.quarantined import DEFERRED_STATUSES, follow_export, take_deferred_statuses
 from plinth.exports.three_way import APPLIED, match_key, merge_table, statuses
 from plinth.lifecycle.cascade import apply_edits
 from plinth.operators.joins import lookup, union_all
@@ -72,13 +73,28 @@ def take_exports(tx: Transaction, paths: Mapping[str, str]) -> None:
 def merge_exports(tx: Transaction, versions: Mapping[Table, tuple[DataFrame, DataFrame]]) -> None:
     """Step: merge each table's old and newer export into it, and carry out the new statuses."""
     merges = (partial(merge_table, tx, table, *exports) for table, exports in versions.items())
+    compared = dict(zip(versions, concurrently(tx.spark, merges)))
+    for table, exports in versions.items():
+        follow_export(tx, table, *exports, export_number(tx, table))
+    if AGREEMENTS in versions:
+        renumber_agreements(tx, versions[AGREEMENTS][1])
+    _log_and_apply(tx, compared)
+
+
+def merge_deferred_statuses(tx: Transaction, released: Mapping[Table, DataFrame]) -> None:
+    """Step: merge the statuses that exports changed while the ``released`` rows were set aside."""
+    if released and DEFERRED_STATUSES in tx:
+        waiting = tx[DEFERRED_STATUSES].select("table_name").distinct().collect()
+        tables = [table for table in released if (table.name,) in waiting]
+        _log_and_apply(tx, {t: take_deferred_statuses(tx, t, released[t]) for t in tables})
+
+
+def _log_and_apply(tx: Transaction, compared: Mapping[Table, DataFrame]) -> None:
     news = {}
-    for table, rows in zip(versions, concurrently(tx.spark, merges)):
+    for table, rows in compared.items():
         tx.append(MERGE_LOG, _logged(table, rows, export_number(tx, table)))
         applied = rows.where(F.col("outcome") == APPLIED)
         news[table] = applied.select(*match_key(table), statuses(table)[-1].alias("newer_status"))
-    if AGREEMENTS in versions:
-        _renumber_agreements(tx, versions[AGREEMENTS][1])
     apply_statuses(tx, news)
 
 
@@ -119,11 +135,11 @@ def _overwrite(tx: Transaction, table: Table, news: DataFrame) -> None:
     tx.edit(table.name, news.select(key), step)
 
 
-def _renumber_agreements(tx: Transaction, exported: DataFrame) -> None:
-    """Of agreements that share an id, an exported one keeps it and the others get new ones."""
+def renumber_agreements(tx: Transaction, preferred: DataFrame) -> None:
+    """Step: of agreements that share an id, a ``preferred`` one keeps it; others get new ones."""
     pair = ["agreement_id", "booking_id"]
     ids = tx[AGREEMENTS.name].select(pair)
-    claims = ids.join(exported.select(*pair, F.lit(0).alias("place")), pair, "left")
+    claims = ids.join(preferred.select(*pair, F.lit(0).alias("place")), pair, "left")
     first = F.min(F.struct(F.coalesce("place", F.lit(1)), "booking_id"))["booking_id"]
     holders = claims.groupBy("agreement_id").agg(first.alias("holder"))
     displaced = lookup(ids, holders, "agreement_id").where("booking_id != holder")

@@ -47,19 +47,17 @@ def compare(table: Table, stored: DataFrame, old: DataFrame, newer: DataFrame) -
         for side, rows in zip(_SIDES, (stored, old, newer))
     )
     is_stored, in_old, in_newer = (F.col(side).isNotNull() for side in _SIDES)
-    status, old_status, newer_status = statuses(table)
     outcome = (
         F.when(~is_stored, F.when(in_old, DELETED).otherwise(ADDED))
         .when(in_old & ~in_newer, MISSING)
-        .when(newer_status.eqNullSafe(old_status) | newer_status.eqNullSafe(status), KEPT)
-        .when(status.eqNullSafe(old_status), APPLIED)
-        .otherwise(CONFLICT)
+        .otherwise(status_outcome(*statuses(table)))
     )
+    defaults = {field.name: field.default for field in table.fields}
 
     def merged(name: str) -> Column:
         own, before, after = (F.col(side)[name] for side in _SIDES)
         if name not in newer.columns:
-            return F.when(is_stored, own).otherwise(F.lit(table[name].default))
+            return F.when(is_stored, own).otherwise(F.lit(defaults.get(name)))
         edited = in_newer & (~in_old | differs(after, before))
         return F.when(~is_stored if name == table.status else edited, after).otherwise(own)
 
@@ -68,6 +66,15 @@ def compare(table: Table, stored: DataFrame, old: DataFrame, newer: DataFrame) -
     return sides.withColumns({"outcome": outcome, "merged": row})
 
 
+def status_outcome(stored: Column, old: Column, newer: Column) -> Column:
+    """Whether the ``newer`` status leaves the stored one ``kept``, is ``applied`` or conflicts."""
+    return (
+        F.when(newer.eqNullSafe(old) | newer.eqNullSafe(stored), KEPT)
+        .when(stored.eqNullSafe(old), APPLIED)
+        .otherwise(CONFLICT)
+    )
+
+
 def statuses(table: Table) -> list[Column]:
     """The stored, the old and the newer status of a row of ``compare``."""
     absent = F.lit(None).cast("string")
@@ -89,8 +96,7 @@ def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame)
     compared = tx.stage(compared.where(notable | may_clash))
     if compared.isEmpty():
         return compared
-    if table.natural_key and key != list(table.natural_key):
-        _refuse_clashes(table, compared)
+    refuse_clashes(table, compared)
 
     withdrawn = (outcome == MISSING) & F.lit(table is PAYMENTS)
     tx.delete(table.name, compared.where((edited & (outcome != ADDED)) | withdrawn), *key)
@@ -98,7 +104,11 @@ def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame)
     return compared.where(notable)
 
 
-def _refuse_clashes(table: Table, compared: DataFrame) -> None:
+def refuse_clashes(table: Table, compared: DataFrame) -> None:
+    """Raise ``ValueError`` if rows of ``compare`` show one id or unique key on different rows."""
+    if not table.natural_key or match_key(table) == list(table.natural_key):
+        return
+
     def unique_key(side: str) -> Column:
         parts = (F.col(side)[name].alias(name) for name in table.natural_key)
         return F.struct(*parts).alias("unique_key")

@@ -70,6 +70,12 @@ def posted_receipts(tables: Tables) -> DataFrame:
     return tables[HANDLED_RECEIPTS].where(F.col("stage") == POSTED)
 
 
+def only_streamed(tables: Tables) -> DataFrame:
+    """The receipts that a stream has allocated and that are not stored."""
+    streamed = tables[HANDLED_RECEIPTS].where(F.col("stage") == STREAMED)
+    return streamed.join(tables["payments"], "payment_id", "left_anti")
+
+
 def unposted_receipts(tables: Tables) -> DataFrame:
     """The stored receipts that are not posted: those of unknown bookings, and the newest."""
     if HANDLED_RECEIPTS not in tables:

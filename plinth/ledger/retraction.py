@@ -12,7 +12,13 @@ from plinth.domain import Instalment
 from plinth.exports.arrival import export_number
 from plinth.functions.columns import differs
 from plinth.functions.money import less, or_zero
-from plinth.ledger.progress import HANDLED_RECEIPTS, STREAMED, posted_receipts
+from plinth.ledger.progress import (
+    ALLOCATED_THROUGH,
+    HANDLED_RECEIPTS,
+    POSTED_THROUGH,
+    STREAMED,
+    posted_receipts,
+)
 from plinth.ledger.totals import with_received, with_total_paid
 from plinth.operators.joins import flag_present, lookup, narrowing, union_all
 from plinth.sources.schemas import ALLOCATION_TABLE, PAYMENTS
@@ -63,16 +69,24 @@ def retract_changed_receipts(tx: Transaction) -> None:
     compared, tx.marks[_COMPARED] = _COMPARED in tx.marks, 1
     if compared or HANDLED_RECEIPTS not in tx:
         return
-    handled = _handled_as_stored(tx)
-    changes = receipt_changes(handled, tx["payments"])
+    changes = receipt_changes(_handled_as_stored(tx), tx["payments"])
     number = F.lit(export_number(tx, PAYMENTS))
     changes = tx.append_now(RECEIPT_CHANGES, changes.withColumn("export_no", number))
+    undone = tx.stage(_handled_behind(tx, changes).distinct())
+    if not undone.isEmpty():
+        take_back(tx, undone)
+
+
+def wind_back(tx: Transaction, receipts: DataFrame) -> None:
+    """Step: take back rows of ``booking_id`` and ``payment_id``, and their bookings' later ones.
 
-    firsts = changes.groupBy("booking_id").agg(F.min("payment_id").alias("first_change"))
-    behind = lookup(handled, firsts, "booking_id", how="inner").where("payment_id >= first_change")
-    undone = tx.stage(behind.select("booking_id", "payment_id").distinct())
+    Those of them that are stored count as new to the next posting.
+    """
+    undone = tx.stage(_handled_behind(tx, receipts).unionByName(receipts).distinct())
     if not undone.isEmpty():
         take_back(tx, undone)
+        for mark in POSTED_THROUGH, ALLOCATED_THROUGH:
+            tx.marks.pop(mark, None)
 
 
 def take_back(tx: Transaction, receipts: DataFrame) -> None:
@@ -95,6 +109,13 @@ def take_back(tx: Transaction, receipts: DataFrame) -> None:
         tx.update("bookings", tx.stage(totals))
 
 
+def _handled_behind(tables: Tables, receipts: DataFrame) -> DataFrame:
+    """The handled receipts of each booking, from its first among ``receipts`` on."""
+    firsts = receipts.groupBy("booking_id").agg(F.min("payment_id").alias("first_change"))
+    handled = lookup(_handled_as_stored(tables), firsts, "booking_id", how="inner")
+    return handled.where("payment_id >= first_change").select("booking_id", "payment_id")
+
+
 def _handled_as_stored(tables: Tables) -> DataFrame:
     """A receipt that only a stream has brought is not withdrawn just because no export has it."""
     handled, streamed = tables[HANDLED_RECEIPTS], F.col("stage") == STREAMED

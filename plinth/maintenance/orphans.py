@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plinth.maintenance.cascade import remove_rows
 from plinth.operators.joins import union_all
 from plinth.quality.links import broken_link, origin
-from plinth.sources.links import DEPENDENCY_ORDER, links_from
+from plinth.sources.links import DEPENDENCY_ORDER, links_from, quarantine_of
 from plinth.sources.schemas import Table
 from plinth.sources.snapshots import Transaction
 from plinth.warehouse import Warehouse
@@ -15,9 +15,10 @@ from plinth.warehouse import Warehouse
 FAILED_LINKS = "failed_links"
 
 
-def quarantine_of(table: Table) -> str:
-    """The name of the table that keeps the quarantined rows of ``table`` whole."""
-    return f"quarantined_{table.name}"
+def reasons_by_row(links: DataFrame, key: list[str]) -> DataFrame:
+    """Per ``key``, the ``rule`` and ``cause`` of each of its few failed ``links``, in order."""
+    reasons = F.sort_array(F.collect_set(F.struct("rule", "cause")))
+    return links.groupBy(key).agg(reasons.alias(FAILED_LINKS))
 
 
 def set_orphans_aside(tx: Transaction) -> DataFrame:
@@ -31,10 +32,9 @@ def set_orphans_aside(tx: Transaction) -> DataFrame:
         found = (broken_link(tx, link, failed.get(link.parent)) for link in links_from(table))
         failed[table] = tx.stage(union_all(found).select(*table.identity, "rule", "cause"))
 
-    reasons = F.sort_array(F.collect_set(F.struct("rule", "cause"))).alias(FAILED_LINKS)
     for table, links in failed.items():
         key, rows = list(table.identity), tx[table.name]
-        orphans = rows.join(links.groupBy(key).agg(reasons), key)
+        orphans = rows.join(reasons_by_row(links, key), key)
         tx.append(quarantine_of(table), orphans.select(*rows.columns, FAILED_LINKS))
     remove_rows(tx, failed)
     listed = (links.select(*origin(table), "rule", "cause") for table, links in failed.items())
@@ -47,7 +47,8 @@ def quarantine_orphans(
     """Set aside every row without a parent, with all that depends on it, and list the failed links.
 
     A link's ``cause`` is ``missing`` if no parent is stored, and ``quarantined`` if the parent was
-    set aside itself. No row is lost: each is kept whole in ``quarantined_<table>``.
+    set aside itself. No row is lost: each is kept whole in ``quarantined_<table>``, from where
+    ``review_quarantine`` brings it back.
     """
     failed = []
     Warehouse(spark, data_dir, warehouse_dir).run(lambda tx: failed.append(set_orphans_aside(tx)))

@@ -20,6 +20,7 @@ from plinth.ledger.posting import post_new_payments, posted_bookings
 from plinth.ledger.retraction import ADDED, CORRECTED, RECEIPT_CHANGES, WITHDRAWN
 from plinth.ledger.waiting import WAITING_RECEIPTS, track_waiting_receipts
 from plinth.lifecycle.edits import edited_bookings, merge_edits
+from plinth.maintenance.release import quarantine_outcomes, review
 from plinth.sources.parquet import read_paths
 from plinth.sources.schemas import (
     AGREEMENT_COLUMNS,
@@ -53,6 +54,12 @@ def take_sales_export(tx: Transaction, path: str) -> None:
         take_exports(tx, {BOOKINGS.name: path, AGREEMENTS.name: agreements})
 
 
+def take_both_exports(tx: Transaction) -> None:
+    """Step: merge in the newer bookings and the newer receipts, unless that has been done."""
+    take_sales_export(tx, *tx.paths(NEWER_SALES.name))
+    take_exports(tx, {PAYMENTS.name: tx.paths(NEWER_PAYMENTS.name)[0]})
+
+
 def repost_export(tx: Transaction, path: str) -> None:
     """Step: bring a posted ledger up to an export of all receipts, unless that has been done."""
     if CORRECTED_BOOKINGS in tx and is_taken(tx, PAYMENTS, path):
@@ -174,10 +181,23 @@ def pending_receipts(
         track_waiting_receipts(tx)
 
     def take_and_post(tx: Transaction) -> None:
-        take_sales_export(tx, *tx.paths(NEWER_SALES.name))
-        take_exports(tx, {PAYMENTS.name: tx.paths(NEWER_PAYMENTS.name)[0]})
+        take_both_exports(tx)
         post(tx)
 
     warehouse = Warehouse(spark, data_dir, warehouse_dir)
     warehouse.run(post, as_of=as_of)
     return warehouse.run(take_and_post, as_of=as_of)[WAITING_RECEIPTS]
+
+
+def release_quarantined_rows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, as_of: date = AS_OF
+) -> DataFrame:
+    """Quarantine the first export's orphans, take the second, and release the rows it has mended.
+
+    The second export's own orphans are set aside in the same run, so every link holds afterwards.
+    Returns each row that was in quarantine as ``released``, ``withdrawn``, or ``held`` and why.
+    """
+    warehouse = Warehouse(spark, data_dir, warehouse_dir)
+    for step in review, take_both_exports, review:
+        after = warehouse.run(step, as_of=as_of)
+    return quarantine_outcomes(after)
