@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from plinth.functions.columns import first_failure
 from plinth.llm.expressions import ascii_lower
 from plinth.llm.url_filters import ALLOW, BLOCK
+from plinth.sources.scratch import materialize
 
 # The addresses to which a hosts file sends what it blocks, and its names for the machine itself.
 _NOWHERE = ("0.0.0.0", "127.0.0.1", "::", "::1")
@@ -36,7 +37,7 @@ _END_MARK = r"(?:\^\|?|\|)\z"
 
 def read_blocklists(spark: SparkSession, *paths: str) -> DataFrame:
     """``parse_rules`` of the text files or folders at ``paths``, which may be compressed."""
-    return parse_rules(spark.read.text(list(paths)).toDF("line"))
+    return materialize(parse_rules(spark.read.text(list(paths)).toDF("line")), "blocklists")
 
 
 def parse_rules(lines: DataFrame) -> DataFrame:

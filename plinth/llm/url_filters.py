@@ -9,8 +9,11 @@ A rule is a ``pattern`` with a ``verdict``. It is written like an address withou
   the rule has one. So ``*^casino^*`` fits ``my-casino.example``, and ``*/*.exe$`` any such file.
 
 Each rule is filed under the one of its literal words that is rarest among the addresses. The words
-of an address fetch the rules filed under them, and only those run their regular expression. All of
-it runs in the JVM, and only addresses are shuffled, never a page's content.
+of an address fetch the rules filed under them, and only those run their regular expression. A word
+that may go on, like the last of ``example.org/en/17``, is a *stem*: ``17*`` is fetched by every
+word that starts with 17. So the many rules of one large site do not all meet all of its pages.
+
+All of it runs in the JVM, and only addresses are shuffled, never a page's content.
 """
 
 from collections.abc import Iterable
@@ -50,20 +53,25 @@ DEFAULT_RULES = (
 
 _PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _WORD = "[a-z0-9]+"
-# A word next to a wildcard may be only a part of an address's word.
-_WHOLE_WORD = r"(?<![a-z0-9*])[a-z0-9]++(?!\*)"
+# After a wildcard, a word may start anywhere within an address's word. Before one, it is a stem.
+_WORD_OR_STEM = r"(?<![a-z0-9*])[a-z0-9]++\*?"
+_LONGEST_STEM = 16
 _MARKS = r"[*^]|\$\z"
 _WORD_EDGE = "(?:(?<![a-z0-9])|(?![a-z0-9]))"
-# Every address has this word, under which rules without a whole word are filed.
+# Every address has this word, under which rules without a word or a stem are filed.
 _ANY_WORD = ""
 
 
 @dataclass(frozen=True)
 class RuleIndex:
-    """The ``rules``, each with its ``word`` and ``regex``, and the words that would fill a task."""
+    """The ``rules``, each with its ``word`` and ``regex``, and the words that would fill a task.
+
+    Addresses are cut into stems of only the ``stem_lengths`` under which a rule is filed.
+    """
 
     rules: DataFrame
     hot_words: tuple[str, ...]
+    stem_lengths: tuple[int, ...]
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
@@ -74,7 +82,7 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]] = DEFAULT_R
 
 
 def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
-    """File each of ``rules`` under the whole word that the fewest ``url``s of ``pages`` have.
+    """File each of ``rules`` under the word or stem that the fewest ``url``s of ``pages`` have.
 
     Of equally rare words the longest is taken. The index gives right verdicts on any other pages
     too. A rule without a pattern is ignored and a repeated one counts once. Any verdict but
@@ -84,9 +92,12 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
     if unclear := rules.where(~F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).first():
         raise ValueError(f"The rule {unclear.pattern} must {ALLOW} or {BLOCK}")
 
-    counts = materialize(_with_words(_addresses(pages)).groupBy("word").count(), "url-words")
-    whole_words = F.regexp_extract_all(ascii_lower(_open_ended("pattern")), F.lit(_WHOLE_WORD), 0)
-    choices = rules.withColumn("word", F.explode_outer(whole_words)).fillna({"word": _ANY_WORD})
+    words = F.regexp_extract_all(ascii_lower(_open_ended("pattern")), F.lit(_WORD_OR_STEM), 0)
+    choices = rules.withColumn("word", F.explode_outer(words)).fillna({"word": _ANY_WORD})
+    shortened = F.regexp_replace("word", rf"^(\w{{{_LONGEST_STEM}}})\w++\*", "$1*")
+    choices = materialize(choices.withColumn("word", shortened), "rule-words")
+    counts = _with_words(_addresses(pages), _stem_lengths(choices)).groupBy("word").count()
+    counts = materialize(counts, "url-words")
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), -F.length("word"), "word")
     filed = (
         lookup(choices, counts, "word")
@@ -99,7 +110,8 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
     # Fewer words than there are tasks can each fetch more than a task's share of the addresses.
     tasks, used = shuffle_partitions(pages.sparkSession), filed.select("word", "count").distinct()
     share = (used.agg(F.sum("count")).first()[0] or 0) / tasks
-    return RuleIndex(filed, tuple(row.word for row in used.where(F.col("count") > share).collect()))
+    hot_words = tuple(row.word for row in used.where(F.col("count") > share).collect())
+    return RuleIndex(filed, hot_words, _stem_lengths(filed))
 
 
 def candidate_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
@@ -110,7 +122,7 @@ def candidate_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
     """
     tasks = shuffle_partitions(pages.sparkSession)
     shares = F.when(F.col("word").isin(list(index.hot_words)), tasks).otherwise(1)
-    words = _with_words(_addresses(pages))
+    words = _with_words(_addresses(pages), index.stem_lengths)
     words = words.withColumn("share", F.pmod(F.hash("page_id", "address"), shares))
     rules = index.rules.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return words.join(rules, ["word", "share"]).select(
@@ -162,9 +174,24 @@ def _addresses(pages: DataFrame) -> DataFrame:
     )
 
 
-def _with_words(addresses: DataFrame) -> DataFrame:
-    words = F.regexp_extract_all(ascii_lower(F.col("address")), F.lit(_WORD), 0)
-    return addresses.withColumn("word", F.explode(F.array_union(words, F.array(F.lit(_ANY_WORD)))))
+def _with_words(addresses: DataFrame, stem_lengths: Iterable[int]) -> DataFrame:
+    """A row for each distinct ``word`` of an address, and for each distinct stem of its words."""
+
+    def matches(regex: str) -> Column:
+        return F.regexp_extract_all("lowered", F.lit(regex), 0)
+
+    def stems(length: int) -> Column:
+        starts = matches(f"(?<![a-z0-9])[a-z0-9]{{{length}}}")
+        return F.transform(starts, lambda start: F.concat(start, F.lit("*")))
+
+    words = F.concat(F.array(F.lit(_ANY_WORD)), matches(_WORD), *map(stems, stem_lengths))
+    lowered = addresses.withColumn("lowered", ascii_lower(F.col("address")))
+    return lowered.withColumn("word", F.explode(F.array_distinct(words)))
+
+
+def _stem_lengths(rules: DataFrame) -> tuple[int, ...]:
+    lengths = rules.where(F.col("word").endswith("*")).select(F.length("word") - 1).distinct()
+    return tuple(sorted(length for (length,) in lengths.collect()))
 
 
 def _open_ended(pattern: str) -> Column:

@@ -70,4 +70,4 @@ def test_long_lists_in_files_judge_pages_through_the_index(spark, tmp_path):
     blocked = keyed(judge_urls(pages, index).where("verdict = 'block'"), "page_id")
     assert set(blocked) == {7, *range(0, 1000, 2)} - {4}
     assert candidate_rules(pages, index).count() == 502
-    assert not re.search("Python|Arrow|Exchange", plan_of(rules))
+    assert not re.search("Python|Arrow|Exchange", plan_of(parse_rules(rules)))

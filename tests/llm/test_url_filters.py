@@ -117,6 +117,17 @@ def test_an_address_runs_only_the_rules_filed_under_its_rare_words(spark):
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan_of(verdicts))
 
 
+@pytest.mark.parametrize("page", ["printf('%05d', id)", "sha1(string(id))"])
+def test_the_many_rules_of_one_large_site_do_not_meet_all_its_pages(spark, page):
+    numbers, address = spark.range(3000), f"concat('big.example/en/', {page})"
+    rules = numbers.where("id % 3 = 0").selectExpr(f"{address} AS pattern", "'block' AS verdict")
+    pages = numbers.selectExpr("id AS page_id", f"concat('http://', {address}, 'x.html') AS url")
+    index = index_rules(rules, pages)
+    assert candidate_rules(pages, index).count() == 1000
+    blocked = keyed(judge_urls(pages, index).where("verdict = 'block'"), "page_id")
+    assert set(blocked) == set(range(0, 3000, 3))
+
+
 def test_long_addresses_no_pages_no_rules_and_bad_rules(spark):
     rules = [("*/*a*a*a*a*a*b$", "block"), ("a.example/", "allow"), ("", "block"), (None, "block")]
     rows = [(1, f"x://h/{'a' * 200_000}"), (2, f"x://{'a.' * 100_000}example/{'a/' * 100_000}b")]
