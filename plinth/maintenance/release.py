@@ -20,6 +20,7 @@ from plinth.functions.columns import differs
 from plinth.ledger import progress
 from plinth.ledger.posting import post_new_payments
 from plinth.ledger.retraction import retract_changed_receipts, wind_back
+from plinth.ledger.totals import with_total_paid
 from plinth.maintenance.cascade import remove_rows
 from plinth.maintenance.orphans import FAILED_LINKS, reasons_by_row
 from plinth.operators.joins import lookup, union_all
@@ -70,6 +71,7 @@ def review(tx: Transaction) -> None:
     if progress.HANDLED_RECEIPTS in tx and "posted_amount" in tx[BOOKINGS.name].columns:
         tx.write()
         post_new_payments(tx)
+        _refresh_totals(tx)
 
 
 def quarantine_outcomes(tables: Tables) -> DataFrame:
@@ -170,6 +172,13 @@ def _release(tx: Transaction, reasons: _RowsByTable) -> _RowsByTable:
     return released
 
 
+def _refresh_totals(tx: Transaction) -> None:
+    """Step: stop counting receipts that were set aside earlier and had placed no money."""
+    stored = tx[BOOKINGS.name].select(BOOKINGS.key, F.col("total_paid").alias("before"))
+    stale = with_total_paid(stored, tx[PAYMENTS.name]).where(differs("before", F.col("total_paid")))
+    tx.update(BOOKINGS.name, tx.stage(stale.select(BOOKINGS.key, "total_paid")))
+
+
 def _wind_back_bookings(tx: Transaction, released: _RowsByTable, failing: DataFrame) -> None:
     """Step: take back each booking's receipts from the first that comes or goes.
 

@@ -126,6 +126,15 @@ def test_a_receipt_keyed_in_again_stays_aside_and_a_new_orphan_takes_its_money(s
     assert keyed(after["bookings"], "booking_id", "total_paid", "posted_amount") == {1: (30, 30)}
 
 
+def test_a_directed_receipt_that_stays_aside_no_longer_counts_as_paid(spark, tmp_path):
+    receipts = [payment(1, 1, 70, schedule_id=999), payment(2, 1, 5)]
+    place = spark, export(tmp_path / "a", payments=receipts), str(tmp_path / "ledger")
+    assert keyed(post_payments(*place), "booking_id", "total_paid")[1] == 75
+    quarantine_orphans(*place)
+    review_quarantine(*place)
+    assert keyed(open_tables(spark, place[2])["bookings"], "booking_id", "total_paid") == {1: 5}
+
+
 def orphans_by_hand(tables, aside=()) -> dict:
     """Each row that belongs in quarantine, with its amount and why. Those ``aside`` are in it."""
     sound, found = {}, {}
