@@ -3,6 +3,10 @@
 A document is a vector of *impacts*, one per term, and a query a vector of term weights, so a score
 is an inner product. Spark counts the terms and their statistics over all documents. Each task then
 searches its own documents by ``norm_buckets``, and only its best few per query are shuffled.
+
+Of T tasks, about the square root go ahead as a pilot. Their k-th best score is a floor that the
+final one cannot lie below. So all tasks prune from their first bucket on, and between them shuffle
+about k matches per query for each task of the pilot, instead of k for each of the T.
 """
 
 import math
@@ -37,11 +41,15 @@ _MERGE_SHARES = 64
 
 
 class _Corpus(NamedTuple):
-    """How many ``documents`` have a term, their ``terms`` in all, and the ``holders`` of each."""
+    """How many ``documents`` have a term, their ``terms`` in all, and the ``holders`` of each.
+
+    So many ``tasks`` read the documents' counts.
+    """
 
     documents: int
     terms: int
     holders: np.ndarray
+    tasks: int
 
 
 def search_documents(
@@ -82,9 +90,7 @@ def search_documents(
         )
         for block in range(blocks)
     )
-    # Merging in two steps keeps the matches of all tasks for one query out of a single task.
-    shares = matches.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(_MERGE_SHARES)))
-    return _best(_best(shares, k, "share"), k)
+    return _merged(matches, k)
 
 
 def _query_terms(queries: DataFrame) -> DataFrame:
@@ -98,8 +104,7 @@ def _query_terms(queries: DataFrame) -> DataFrame:
 def _search_block(
     docs: DataFrame, block: pa.Table, k: int, saturation: int, length_percent: int
 ) -> DataFrame:
-    """The ``k`` best documents of every task for each query of one ``block`` of query terms."""
-    context = docs.sparkSession.sparkContext
+    """Matches that include the ``k`` best for each query of one ``block`` of query terms."""
     terms = block["term"].combine_chunks().cast(pa.large_binary()).dictionary_encode()
     items = block["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
     counted = materialize(_count_terms(docs, terms.dictionary), "term-counts")
@@ -107,21 +112,43 @@ def _search_block(
     vectors = _query_vectors(
         items.indices.to_numpy(), terms.indices.to_numpy(), block["count"].to_numpy(), corpus
     )
-    shared = context.broadcast((items.dictionary, vectors))
+    item_ids = items.dictionary.take(vectors.ids)
+
+    # The product of a long text's length and a large corpus's size needs more than 64 bits.
+    scaled = f"CAST(n AS DECIMAL(18)) * {length_percent * corpus.documents}"
+    m = F.expr(f"{100 - length_percent} + {scaled} DIV {max(corpus.terms, 1)}").alias("m")
+    named = counted.where(F.col("doc_id").isNotNull()).select("doc_id", m, "terms", "counts")
+
+    floors = np.ones(len(item_ids), np.int64)
+    if (stride := math.isqrt(corpus.tasks)) > 1:
+        pilot = named.where(F.spark_partition_id() % stride == 0)
+        positions = pa.array(np.arange(len(item_ids)))
+        best = _merged(_search_tasks(pilot, positions, vectors, floors, k, saturation), k)
+        last = best.where(F.col("rank") == k).toArrow()
+        floors[last["item_id"].to_numpy()] = last["score"].to_numpy()
+    return _search_tasks(named, item_ids, vectors, floors, k, saturation)
+
+
+def _search_tasks(
+    counted: DataFrame,
+    item_ids: pa.Array,
+    queries: SparseVectors,
+    floors: np.ndarray,
+    k: int,
+    saturation: int,
+) -> DataFrame:
+    """For each query, the ``k`` best documents of every task among those that reach its floor."""
+    shared = counted.sparkSession.sparkContext.broadcast((item_ids, queries, floors))
 
     def search(batches: Batches) -> Iterator[tuple]:
-        item_ids, queries = shared.value
-        top = TopProducts(queries, k)
+        item_ids, queries, floors = shared.value
+        top = TopProducts(queries, k, floors)
         for rows in _gathered(batches):
             top.search(_impact_vectors(rows, saturation))
         query, doc_ids, scores = top.best
-        yield item_ids.take(queries.ids[query]), doc_ids, scores
+        yield item_ids.take(query), doc_ids, scores
 
-    # The product of a long text's length and a large corpus's size needs more than 64 bits.
-    scaled = f"CAST(n AS DECIMAL(18)) * {length_percent * corpus.documents}"
-    m = F.expr(f"{100 - length_percent} + {scaled} DIV {max(corpus.terms, 1)}").alias("m")
-    named = counted.where(F.col("doc_id").isNotNull()).select("doc_id", m, "terms", "counts")
-    return map_batches(named, search, "item_id long, doc_id long, score long")
+    return map_batches(counted, search, "item_id long, doc_id long, score long")
 
 
 def _count_terms(docs: DataFrame, vocabulary: pa.Array) -> DataFrame:
@@ -162,12 +189,13 @@ def _terms_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def _statistics(counted: DataFrame, vocabulary_size: int) -> _Corpus:
-    documents, terms = counted.agg(F.count("*"), F.sum("n")).first()
+    sizes = counted.select("n", F.spark_partition_id().alias("task"))
+    documents, terms, tasks = sizes.agg(F.count("*"), F.sum("n"), F.max("task") + 1).first()
     # One row per term of the block, however many documents there are.
     held = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     holders = np.zeros(vocabulary_size, np.int64)
     holders[held["term"].to_numpy()] = held["count"].to_numpy()
-    return _Corpus(documents, terms or 0, holders)
+    return _Corpus(documents, terms or 0, holders, tasks or 0)
 
 
 def _query_vectors(
@@ -206,6 +234,12 @@ def _impact_vectors(rows: pa.RecordBatch, saturation: int) -> SparseVectors:
     )
 
 
+def _merged(matches: DataFrame, k: int) -> DataFrame:
+    """Each query's best, in two steps that keep the matches of all tasks out of a single one."""
+    shares = matches.withColumn("share", F.pmod(F.hash("doc_id"), F.lit(_MERGE_SHARES)))
+    return _best(_best(shares, k, "share"), k)
+
+
 def _best(matches: DataFrame, k: int, *within: Column | str) -> DataFrame:
     order = Window.partitionBy("item_id", *within).orderBy(F.desc("score"), "doc_id")
     ranked = matches.select("item_id", F.row_number().over(order).alias("rank"), "doc_id", "score")

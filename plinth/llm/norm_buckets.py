@@ -90,13 +90,17 @@ class TopProducts:
     A query's entries must come heaviest first. ``best`` holds the query's position, the vector's
     id and the score; ties go to the smaller id. ``pairs`` counts how many pairs of a query and a
     vector were ``shown``, lay in a bucket that was ``opened``, and were ``scored``.
+
+    ``floors`` are scores that ``k`` vectors are known to reach for each query, here or elsewhere.
+    Pruning starts from them, and lower products are left out.
     """
 
-    def __init__(self, queries: SparseVectors, k: int):
+    def __init__(self, queries: SparseVectors, k: int, floors: np.ndarray | int = 1):
         self.best = (np.zeros(0, np.int64),) * 3
         self.pairs = Counter()
         self._queries, self._k = queries, k
-        self._thresholds = np.ones(len(queries.ids))
+        self._floors = np.full(len(queries.ids), floors, np.int64)
+        self._thresholds = self._floors.astype(float)
 
     def search(self, vectors: SparseVectors) -> None:
         """Take ``vectors`` into account. The thresholds carry over to later calls."""
@@ -153,7 +157,8 @@ class TopProducts:
             asked = self._queries.take(query[some])
             products = asked.values * bucket.values_at(asked.terms, vector[some][asked.owners])
             scores = np.add.reduceat(products, asked.bounds[:-1])
-            yield _top(query[some], bucket.ids[vector[some]], scores, self._k)
+            high = scores >= self._floors[query[some]]
+            yield _top(query[some][high], bucket.ids[vector[some][high]], scores[high], self._k)
 
     def _keep(self, found: list[tuple]) -> None:
         self.best = query, _, scores = _top(*map(np.concatenate, zip(self.best, *found)), self._k)

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from plinth.llm import norm_buckets
+from plinth.llm import lexical_search, norm_buckets
 from plinth.llm.lexical_search import search_documents
 from plinth.llm.norm_buckets import SparseVectors, TopProducts
 from tests.llm.corpus import documents, in_any_order, prose, with_odd_rows
@@ -95,6 +95,43 @@ def test_pruning_skips_buckets_and_vectors_but_loses_no_product(monkeypatch, k,
     assert top.pairs["scored"] < 0.5 * top.pairs["opened"]
 
 
+def test_a_pilot_thins_out_the_matches_but_loses_no_tie_at_its_floor(spark, monkeypatch):
+    copied = prose(-1, 30)
+    docs = [(n, prose(n, 40) if n % 3 else copied) for n in range(1200)] + [(1200, "solitary")]
+    queries = [(None, copied), (0, "solitary"), *((n, prose(-n, 8)) for n in range(2, 20))]
+    items = documents(spark, queries).withColumnRenamed("doc_id", "item_id")
+    merge, shuffled = lexical_search._merged, []
+
+    def counting(matches, k):
+        shuffled.append(matches.count())
+        return merge(matches, k)
+
+    monkeypatch.setattr(lexical_search, "_merged", counting)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", 16)
+    found = search_documents(documents(session, docs, 16), items, 5)
+    assert in_any_order(found.collect()) == in_any_order(by_hand(docs, queries, 5))
+    assert len(shuffled) == 2 and sum(shuffled) < 0.7 * 16 * 5 * (len(queries) - 1)
+    assert search_documents(documents(session, docs, 16), items.limit(0)).isEmpty()
+
+
+def test_floors_prune_more_and_keep_every_product_that_reaches_them():
+    dice = np.random.default_rng(5)
+    lengths = dice.choice([1, 3, 10, 100], (8000, 1))
+    vectors = dice.integers(1, 9, (8000, 60)) * (dice.random((8000, 60)) < 0.15) * lengths
+    queries = dice.integers(1, 6, (25, 60)) ** 3 * (dice.random((25, 60)) < 0.2)
+    products = queries @ vectors.T
+    floors = np.sort(products)[:, -10]
+
+    plain, floored = (TopProducts(sparse(queries, np.arange(25)), 10, low) for low in (1, floors))
+    for top in plain, floored:
+        top.search(sparse(vectors[:1000], np.arange(1000)))
+    reaching = [match for match in zip(*plain.best) if match[2] >= floors[match[0]]]
+    assert reaching and list(zip(*floored.best)) == reaching
+    assert len(reaching) < 0.25 * len(plain.best[0])
+    assert floored.pairs["scored"] < plain.pairs["scored"]
+
+
 def test_empty_tables_and_texts_without_terms_find_nothing(spark):
     assert searched(spark, [], [(1, "word")]) == []
     assert searched(spark, [(1, "word")], []) == []
