@@ -22,6 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.llm.addresses import canonical_parts
 from plinth.llm.expressions import ascii_lower, constant, let, text_or_empty
 from plinth.operators.joins import lookup
 from plinth.session import shuffle_partitions
@@ -72,6 +73,7 @@ class RuleIndex:
     rules: DataFrame
     hot_words: tuple[str, ...]
     stem_lengths: tuple[int, ...]
+    canonical: bool = False
 
 
 def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]] = DEFAULT_RULES) -> DataFrame:
@@ -81,12 +83,16 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str]] = DEFAULT_R
     return spark.range(1, numPartitions=1).select(F.inline(table))
 
 
-def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
+def index_rules(rules: DataFrame, pages: DataFrame, canonical: bool = False) -> RuleIndex:
     """File each of ``rules`` under the word or stem that the fewest ``url``s of ``pages`` have.
 
     Of equally rare words the longest is taken. The index gives right verdicts on any other pages
     too. A rule without a pattern is ignored and a repeated one counts once. Any verdict but
     ``allow`` and ``block`` raises ``ValueError``.
+
+    Rules see an address as it is written, unless the index is ``canonical``. Then they see it, and
+    verdicts show it, as ``addresses.canonical_parts`` spells it: ``example.org/es/`` also fits
+    ``http://me@example.org.:8080/en/../%65s/``.
     """
     rules = rules.where(F.col("pattern") != "").select("pattern", "verdict").distinct()
     if unclear := rules.where(~F.col("verdict").isin(ALLOW, BLOCK).eqNullSafe(True)).first():
@@ -96,8 +102,8 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
     choices = rules.withColumn("word", F.explode_outer(words)).fillna({"word": _ANY_WORD})
     shortened = F.regexp_replace("word", rf"^(\w{{{_LONGEST_STEM}}})\w++\*", "$1*")
     choices = materialize(choices.withColumn("word", shortened), "rule-words")
-    counts = _with_words(_addresses(pages), _stem_lengths(choices)).groupBy("word").count()
-    counts = materialize(counts, "url-words")
+    held = _with_words(_addresses(pages, canonical), _stem_lengths(choices))
+    counts = materialize(held.groupBy("word").count(), "url-words")
     rarity = F.struct(F.coalesce("count", F.lit(0)).alias("count"), -F.length("word"), "word")
     filed = (
         lookup(choices, counts, "word")
@@ -111,7 +117,7 @@ def index_rules(rules: DataFrame, pages: DataFrame) -> RuleIndex:
     tasks, used = shuffle_partitions(pages.sparkSession), filed.select("word", "count").distinct()
     share = (used.agg(F.sum("count")).first()[0] or 0) / tasks
     hot_words = tuple(row.word for row in used.where(F.col("count") > share).collect())
-    return RuleIndex(filed, hot_words, _stem_lengths(filed))
+    return RuleIndex(filed, hot_words, _stem_lengths(filed), canonical)
 
 
 def candidate_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
@@ -122,7 +128,7 @@ def candidate_rules(pages: DataFrame, index: RuleIndex) -> DataFrame:
     """
     tasks = shuffle_partitions(pages.sparkSession)
     shares = F.when(F.col("word").isin(list(index.hot_words)), tasks).otherwise(1)
-    words = _with_words(_addresses(pages), index.stem_lengths)
+    words = _with_words(_addresses(pages, index.canonical), index.stem_lengths)
     words = words.withColumn("share", F.pmod(F.hash("page_id", "address"), shares))
     rules = index.rules.withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
     return words.join(rules, ["word", "share"]).select(
@@ -154,7 +160,7 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
         )
     )
     # The id only spreads the copies of a frequent address over the tasks.
-    rows = _addresses(pages).withColumn("page", F.hash("page_id"))
+    rows = _addresses(pages, index.canonical).withColumn("page", F.hash("page_id"))
     return lookup(rows, best, "page", "address").select(
         "page_id",
         "host",
@@ -165,10 +171,12 @@ def judge_urls(pages: DataFrame, index: RuleIndex, default: str = ALLOW) -> Data
     )
 
 
-def _addresses(pages: DataFrame) -> DataFrame:
+def _addresses(pages: DataFrame, canonical: bool) -> DataFrame:
     """``page_id``, ``host``, ``path`` and the ``address`` that rules see: both, and the query."""
     host, path, query = (F.regexp_extract(text_or_empty("url"), _PARTS, n) for n in (1, 2, 3))
     parts = pages.select("page_id", host.alias("host"), path.alias("path"), query.alias("query"))
+    if canonical:
+        parts = parts.withColumns(canonical_parts(F.col("host"), F.col("path"), F.col("query")))
     return parts.withColumn("host", ascii_lower(F.col("host"))).select(
         "page_id", "host", "path", F.concat("host", "path", "query").alias("address")
     )
