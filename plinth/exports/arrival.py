@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from plinth.domain import Event
 from plinth.exports.quarantined import DEFERRED_STATUSES, follow_export, take_deferred_statuses
+from plinth.exports.survivors import with_current_buyers
 from plinth.exports.three_way import APPLIED, match_key, merge_table, statuses
 from plinth.lifecycle.cascade import apply_edits
 from plinth.operators.joins import lookup, union_all
@@ -72,6 +73,10 @@ def take_exports(tx: Transaction, paths: Mapping[str, str]) -> None:
 
 def merge_exports(tx: Transaction, versions: Mapping[Table, tuple[DataFrame, DataFrame]]) -> None:
     """Step: merge each table's old and newer export into it, and carry out the new statuses."""
+    versions = {
+        table: [with_current_buyers(tx, table, rows) for rows in exports]
+        for table, exports in versions.items()
+    }
     merges = (partial(merge_table, tx, table, *exports) for table, exports in versions.items())
     compared = dict(zip(versions, concurrently(tx.spark, merges)))
     for table, exports in versions.items():

@@ -1,18 +1,21 @@
 """Merging the client records that are one person."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plinth.exports.survivors import RETIRED, TABLES_WITH_BUYER, with_survivors
 from plinth.functions.text import is_blank
 from plinth.maintenance.cascade import remove_rows
 from plinth.operators.components import connected_components
 from plinth.operators.joins import union_all
 from plinth.quality.duplicates import identity_keys, identity_links
-from plinth.sources.schemas import AGREEMENTS, BOOKINGS, BUYERS
+from plinth.sources.links import quarantine_of
+from plinth.sources.schemas import BUYERS
 from plinth.sources.snapshots import Tables, Transaction
 from plinth.warehouse import Warehouse
 
-RETIRED = "retired_buyers"
 MOVED_BOOKINGS = "moved_bookings"
 
 # What a surviving record takes from the others if it has no value of its own.
@@ -50,7 +53,10 @@ def inherited_details(buyers: DataFrame, leaving: DataFrame) -> DataFrame:
 
 
 def merge_buyers(tx: Transaction) -> None:
-    """Step: keep each person's first record, and move their bookings and agreements over to it."""
+    """Step: keep each person's first record, and move their bookings and agreements over to it.
+
+    Quarantined ones move too, or they could never be released.
+    """
     moves = tx.stage(survivors_of(tx))
     leaving = tx.stage(tx["buyers"].join(moves, "client_id"))
     tx.update("buyers", inherited_details(tx["buyers"], leaving))
@@ -61,9 +67,12 @@ def merge_buyers(tx: Transaction) -> None:
 
     moved = tx["bookings"].join(moves, "client_id")
     tx.append(MOVED_BOOKINGS, moved.select("booking_id", F.col("client_id").alias("old_client_id")))
-    for table in BOOKINGS, AGREEMENTS:
+    for table in TABLES_WITH_BUYER:
         moved = tx[table.name].join(moves, "client_id")
         tx.update(table.name, moved.select(table.key, F.col("survivor_id").alias("client_id")))
+        if (aside := quarantine_of(table)) in tx:
+            named = tx[aside].join(moves, "client_id", "left_semi").select("client_id")
+            tx.edit(aside, named, partial(with_survivors, moves=moves))
 
 
 def merged_buyers(tables: Tables) -> DataFrame:
