@@ -9,7 +9,7 @@ from plinth.notify import outbox
 from plinth.plans import back_office, newer_exports, nightly, publishing
 from plinth.quality import constraints, duplicates, links
 from plinth.reports import financials, inventory, kpis, receivables, restatement, sketches, trends
-from plinth.streaming import deliveries, entries, journal, receipts
+from plinth.streaming import deliveries, edit_queue, entries, journal, receipts, revisions
 
 
 def _by_name(*functions):
@@ -135,10 +135,12 @@ STREAMS = {
         entries.LIVE_LEDGER,
         journal.LEDGER,
         journal.STATUS_EDITS,
+        edit_queue.EDIT_QUEUE,
         deliveries.LATE_EVENTS,
         deliveries.LEDGER_CORRECTIONS,
         receipts.ALLOCATIONS,
         receipts.REVENUE,
         receipts.BALANCES,
+        revisions.REVISED_RECEIPTS,
     )
 }

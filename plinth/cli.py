@@ -28,7 +28,9 @@ from plinth.sources import files
 from plinth.sources.csv_sheets import read_sheets
 from plinth.sources.parquet import read_paths
 from plinth.sources.schemas import ALLOCATION_TABLE, BUYERS, PAYMENTS, SCHEDULES, SHEETS, UNITS
-from plinth.sources.snapshots import open_tables
+from plinth.sources.snapshots import open_folder, open_tables
+from plinth.streaming.edit_queue import merge_queued_edits, with_queued_edits
+from plinth.streaming.revisions import revisions_between
 from plinth.streaming.upkeep import KEPT_STATES, trim_histories
 from plinth.warehouse import Warehouse
 
@@ -53,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("name", choices=[*REPORTS, *JOBS], metavar="NAME")
     run.add_argument("--data", required=True, help=_DATA_HELP)
     run.add_argument("--output", help=_OUTPUT_HELP)
+    run.add_argument("--queued", action="store_true", help="let a report see the queued edits")
     for parameter, (flag, parse, description) in _OPTIONS.items():
         run.add_argument(flag, dest=parameter, type=parse, help=description)
     run.set_defaults(action=_run)
@@ -122,6 +125,17 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--output", help=_OUTPUT_HELP)
     audit.set_defaults(action=_check_allocations)
 
+    merge = commands.add_parser("merge-edits", help="apply the queued edits to the stored tables")
+    merge.add_argument("--warehouse", required=True)
+    merge.set_defaults(action=_merge_edits)
+
+    revise = commands.add_parser("revise", help="send an export's changed receipts to a stream")
+    revise.add_argument("--old", help="the previous export; without it, all receipts are new")
+    revise.add_argument("--new", required=True, help=_DATA_HELP)
+    revise.add_argument("--revision", required=True, type=int, help="this export's own number")
+    revise.add_argument("--inbox", required=True, help="that of the stream receipt_revisions")
+    revise.set_defaults(action=_revise)
+
     compact = commands.add_parser("compact", help="partition and sort tables for small batches")
     compact.add_argument("tables", nargs="+")
     compact.add_argument("--warehouse", required=True)
@@ -154,10 +168,13 @@ def _check_options(args: argparse.Namespace, parser: argparse.ArgumentParser) ->
         parser.error(f"{args.name} does not take {_OPTIONS[name][0]}")
     if args.name in JOBS and args.warehouse_dir is None:
         parser.error(f"{args.name} writes tables, so it needs --warehouse")
+    if args.name in JOBS and args.queued:
+        parser.error(f"{args.name} writes tables, so run merge-edits instead of passing --queued")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver((REPORTS | JOBS)[args.name](spark, args.data, **_options(args)), args.output)
+    source = with_queued_edits(open_folder(spark, args.data)) if args.queued else args.data
+    _deliver((REPORTS | JOBS)[args.name](spark, source, **_options(args)), args.output)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -220,6 +237,16 @@ def _check_allocations(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(audit_allocations(allocations, tables), args.output)
 
 
+def _merge_edits(spark: SparkSession, args: argparse.Namespace) -> None:
+    _existing(spark, args).run(merge_queued_edits)
+
+
+def _revise(spark: SparkSession, args: argparse.Namespace) -> None:
+    before = open_tables(spark, args.old)[PAYMENTS.name] if args.old else None
+    after = open_tables(spark, args.new)[PAYMENTS.name]
+    revisions_between(before, after, args.revision).write.mode("append").parquet(args.inbox)
+
+
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _existing(spark, args).run(cluster_tables, args.tables, ROWS_PER_BUCKET, not args.by_booking)
 

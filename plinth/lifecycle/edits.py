@@ -15,6 +15,8 @@ from plinth.warehouse import Warehouse
 # Every edit that a job has dealt with, so that no job applies it again.
 EDIT_LOG = "status_edit_log"
 CANCELLATION_LOG = "cancellation_log"
+# The edits that a stream has received and that wait for the next merge.
+QUEUED_EDITS = "queued_status_edits"
 
 # What a cancellation writes: the table, its link to the booking, its status column and the value.
 _CANCELLATION = (
@@ -31,13 +33,18 @@ _EDITABLE = (
 )
 
 
+def status_edits(journal: DataFrame) -> DataFrame:
+    """The journal's entries that give a booking or an agreement a status."""
+    edits = journal.where(F.col("kind").isin(*Event.EDITS) & F.col("status").isNotNull())
+    return edits.select("booking_id", "seq", "kind", "status")
+
+
 def new_edits(journal: DataFrame, log: DataFrame | None) -> DataFrame:
     """The journal's status edits that are not in the ``log`` yet, each once.
 
     An edit is ``late`` if a later one for its booking is already in the log.
     """
-    edits = journal.where(F.col("kind").isin(*Event.EDITS) & F.col("status").isNotNull())
-    edits = edits.select("booking_id", "seq", "kind", "status").distinct()
+    edits = status_edits(journal).distinct()
     if log is None:
         return edits.withColumn("late", F.lit(False))
     log = narrowing(edits, "booking_id")(log)
@@ -47,7 +54,13 @@ def new_edits(journal: DataFrame, log: DataFrame | None) -> DataFrame:
 
 
 def merge_edits(tx: Transaction, journal: DataFrame) -> None:
-    """Step: log the new edits, and apply those that are not late to the four tables they reach."""
+    """Step: log the new edits, and apply those that are not late to the four tables they reach.
+
+    Queued edits take their turn among the journal's, so that these cannot make them late.
+    """
+    if QUEUED_EDITS in tx and not (queued := tx[QUEUED_EDITS]).isEmpty():
+        journal = queued.unionByName(status_edits(journal))
+        tx.replace(QUEUED_EDITS, queued.limit(0))
     edits = tx.append_now(EDIT_LOG, new_edits(journal, tx.get(EDIT_LOG)))
     apply_edits(tx, edits.where(~F.col("late")))
 

@@ -7,6 +7,7 @@ from plinth.sources.snapshots import Transaction
 from plinth.streaming.deliveries import POSITIONS
 from plinth.streaming.history import ALLOCATIONS, STATES, STATUS_WRITES, in_force, with_validity
 from plinth.streaming.receipts import BALANCE_UPDATES, latest_updates
+from plinth.streaming.revisions import REVISED_TOTALS, latest_totals
 
 KEPT_STATES = 3
 
@@ -21,6 +22,8 @@ def trim_histories(tx: Transaction, kept_states: int = KEPT_STATES) -> None:
         raise ValueError("A booking must keep its current state")
     if BALANCE_UPDATES in tx:
         tx.replace(BALANCE_UPDATES, latest_updates(tx[BALANCE_UPDATES]))
+    if REVISED_TOTALS in tx:
+        tx.replace(REVISED_TOTALS, latest_totals(tx[REVISED_TOTALS]))
     if POSITIONS in tx:
         reached = tx[POSITIONS].groupBy("booking_id").agg(F.max("seq").alias("seq"))
         tx.replace(POSITIONS, reached.orderBy("booking_id"))
