@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import differs
+from plinth.operators.joins import union_all
+from plinth.operators.rules import any_null
+from plinth.operators.sieve import MIN_SIFTED_ROWS, sieve
 from plinth.sources.schemas import AGREEMENTS, BOOKINGS, PAYMENTS, Table
 from plinth.sources.snapshots import Transaction
 
@@ -81,6 +84,24 @@ def statuses(table: Table) -> list[Column]:
     return [F.col(side)[table.status] if table.status else absent for side in _SIDES]
 
 
+def unsettled_keys(table: Table, stored: DataFrame, old: DataFrame, newer: DataFrame) -> DataFrame:
+    """The keys that a side lacks, or whose row the newer export has changed.
+
+    Nothing happens to any other row. Exported rows are compared by a 64-bit hash of their values.
+    """
+    key = match_key(table)
+    # A hash skips nulls, so without the flags it would miss a value that moves to the next column.
+    digest = F.xxhash64(*(part for name in newer.columns for part in (F.isnull(name), name)))
+    digests = (stored, F.lit(None)), (old, digest), (newer, digest)
+    sides = (
+        rows.select(*key, F.lit(1 << side).alias("side"), value.alias("digest"))
+        for side, (rows, value) in enumerate(digests)
+    )
+    same = (F.bit_count(F.bit_or("side")) == len(_SIDES)) & (F.min("digest") == F.max("digest"))
+    judged = union_all(sides).groupBy(key).agg(same.alias("same"))
+    return judged.where(~F.col("same") | any_null(*key)).select(key)
+
+
 def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame) -> DataFrame:
     """Step: store the merged rows, and return the rows of ``compare`` on which anything happened.
 
@@ -92,8 +113,11 @@ def merge_table(tx: Transaction, table: Table, old: DataFrame, newer: DataFrame)
     edited = differs("merged", F.col("stored")) & (outcome != DELETED)
     notable = edited | (outcome != KEPT) | differs(*statuses(table)[1:])
     may_clash = F.col("old").isNull() | F.col("newer").isNull()
-    compared = compare(table, tx[table.name], old, newer)
-    compared = tx.stage(compared.where(notable | may_clash))
+    sides = tx[table.name], old, newer
+    if old.unionByName(newer).count() >= MIN_SIFTED_ROWS:
+        passes = sieve(tx.stage(unsettled_keys(table, *sides)))
+        sides = (rows.where(passes) for rows in sides)
+    compared = tx.stage(compare(table, *sides).where(notable | may_clash))
     if compared.isEmpty():
         return compared
     refuse_clashes(table, compared)

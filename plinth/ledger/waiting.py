@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from plinth.exports.arrival import export_number
 from plinth.ledger.progress import POSTED, POSTED_THROUGH, WAITING
 from plinth.ledger.retraction import WITHDRAWN
-from plinth.operators.joins import lookup
+from plinth.operators.joins import narrowing
 from plinth.sources.schemas import PAYMENTS
+from plinth.sources.scratch import materialize
 from plinth.sources.snapshots import SHORTCUT, Tables, Transaction
 
 # Every receipt that has ever waited, since which export, and what has become of it.
@@ -21,7 +22,7 @@ def receipts_without_booking(tables: Tables) -> DataFrame:
     """The stored receipts of unknown bookings. Only distinct ids meet the booking table."""
     payments, bookings = tables["payments"], tables["bookings"]
     unknown = payments.select("booking_id").distinct().join(bookings, "booking_id", "left_anti")
-    return lookup(payments, unknown, "booking_id", how="left_semi").select(payments.columns)
+    return narrowing(materialize(unknown, "unknown"), "booking_id")(payments)
 
 
 def track_waiting_receipts(tx: Transaction) -> None:
@@ -40,7 +41,8 @@ def track_waiting_receipts(tx: Transaction) -> None:
         since = earlier.select("payment_id", F.col("since_export").alias("first_export"))
         still = rows.join(since, "payment_id", "left")
         still = still.withColumn("since_export", F.coalesce("first_export", "since_export"))
-        settled = _settled(earlier.join(waiting, "payment_id", "left_anti"), tx["payments"])
+        payments = narrowing(earlier, "payment_id")(tx["payments"])
+        settled = _settled(earlier.join(waiting, "payment_id", "left_anti"), payments)
         rows = still.drop("first_export").unionByName(settled)
     tx.replace(WAITING_RECEIPTS, rows)
 

@@ -10,6 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plinth.operators.sieve import sieve
+
 # The keys of a batch of up to this many rows are handed to the Parquet reader as a filter. It
 # walks each list of keys recursively, so they come in several short ones.
 MAX_PUSHED_KEYS = 1024
@@ -21,6 +23,24 @@ def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFr
     return reduce(lambda left, right: left.unionByName(right, fill_missing), frames)
 
 
+def shuffled(side: DataFrame) -> DataFrame:
+    """Keep a join from broadcasting either of its sides, where both grow with the input.
+
+    A broadcast passes through the driver. Spark judges by compressed bytes, so it would send
+    millions of keys that way, and again for each of the many plans of a job.
+    """
+    return side.hint("merge")
+
+
+def sifted(rows: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` without most of those that a join to the stored ``batch`` would find no partner for.
+
+    They are left whole for a small batch, which Spark broadcasts.
+    """
+    count = batch.count()
+    return rows.where(sieve(batch.select(*keys), count)) if count > MAX_PUSHED_KEYS else rows
+
+
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` that was aggregated by ``keys``.
 
@@ -64,12 +84,13 @@ def narrowing(batch: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that narrows stored tables to the rows whose ``key`` occurs in ``batch``.
 
     For a small batch it is a filter, by which Parquet skips most of a table that is sorted by the
-    key or has a Bloom filter on it. For a large one it is a join, which gives the same rows.
+    key or has a Bloom filter on it. For a large one it is a sieve and a join of what passes that,
+    which gives the same rows.
     """
-    filters, keys = key_filters(batch, key), batch.select(key).distinct()
-    if filters:
+    if filters := key_filters(batch, key):
         return lambda stored: stored.where(filters[key])
-    return lambda stored: lookup(stored, keys, key, how="left_semi").select(stored.columns)
+    passes, keys = sieve(batch.select(key)), shuffled(batch.select(key).distinct())
+    return lambda rows: lookup(rows.where(passes), keys, key, how="left_semi").select(rows.columns)
 
 
 def from_first_of(stored: DataFrame, batch: DataFrame, order: str) -> DataFrame:

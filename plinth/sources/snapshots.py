@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from plinth.operators.joins import narrowing, union_all
 from plinth.operators.merge import apply_changes, conform
+from plinth.operators.sieve import MIN_SIFTED_ROWS, sieve
 from plinth.session import concurrently
 from plinth.sources import files, scratch
 from plinth.sources.parquet import Partitioning, read_paths, write_table
@@ -61,6 +62,14 @@ class _Plan:
         adds = self.adds or not hit
         return replace(self, steps=(*self.steps, step), hit=self.hit + hit, adds=adds, sort=True)
 
+    def apply(self, rows: DataFrame) -> DataFrame:
+        for step in self.steps:
+            rows = step(rows)
+        return rows
+
+    def is_keyed_by(self, column: str) -> bool:
+        return all(isinstance(hit, DataFrame) and column in hit.columns for hit in self.hit)
+
 
 class Snapshot(Tables):
     """The tables as one job left them, by name. ``marks`` tell how far each job has come."""
@@ -183,10 +192,19 @@ class Transaction(Snapshot):
         return self._plans.get(name, _Plan())
 
     def _rows(self, name: str, folders: tuple[str, ...]) -> DataFrame:
-        rows = super()._rows(name, folders)
-        for step in self._plan(name).steps:
-            rows = step(rows)
-        return rows
+        return self._plan(name).apply(super()._rows(name, folders))
+
+    def _rewritten(self, name: str, folders: tuple[str, ...]) -> DataFrame:
+        """``_rows``, where most rows of a large table that no step hits go round the joins."""
+        plan, stored = self._plans[name], super()._rows(name, folders)
+        key = [F.col(f.name).cast(f.dataType) for f in stored.schema if plan.is_keyed_by(f.name)]
+        if not folders or not key or (size := stored.count()) < MIN_SIFTED_ROWS:
+            return plan.apply(stored)
+        hits = union_all(hit.select(key) for hit in plan.hit)
+        if (count := hits.count()) > size // 2:
+            return plan.apply(stored)
+        passes = sieve(hits, count)
+        return plan.apply(stored.where(passes)).unionByName(stored.where(~passes))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         declared = TABLES.get(name)
@@ -198,7 +216,7 @@ class Transaction(Snapshot):
         if stale or plan.adds:
             kept = tuple(folder for folder in location.folders if folder not in stale)
             layout = location.partitioning or (None if kept else plan.partitioning)
-            rows = self._rows(name, stale)
+            rows = self._rewritten(name, stale)
             written = write_table(name, rows, self.new_path(name), layout, plan.sort)
             self.locations[name] = replace(location, folders=kept, partitioning=layout)
             self._add_folders(name, written)
