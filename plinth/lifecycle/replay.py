@@ -12,6 +12,7 @@ from plinth.ledger.accounts import TERMS, with_payment_effects, with_payment_sum
 from plinth.ledger.allocation import overlap
 from plinth.ledger.schedules import planned_instalments, with_plan
 from plinth.lifecycle.transitions import last_unit_writes, with_new_agreements, with_status_writes
+from plinth.operators.joins import shuffled
 from plinth.operators.timeline import Timeline
 from plinth.sources.scratch import materialize
 from plinth.sources.snapshots import Source, Tables, Transaction, open_tables
@@ -194,8 +195,8 @@ class Replay:
         is_open = F.col("status").isin(*Instalment.OPEN)
         unpaid = F.greatest(F.col("due_amount") - F.col("allocated_amount"), F.lit(0))
         rows = (
-            before.join(self._calendar(before), ["booking_id", "instalment_no"], "left")
-            .join(funds, "booking_id", "left")
+            before.join(shuffled(self._calendar(before)), ["booking_id", "instalment_no"], "left")
+            .join(shuffled(funds), "booking_id", "left")
             .withColumns(
                 {
                     "open_amount": F.when(is_open, unpaid).otherwise(0).cast(MONEY),

@@ -73,6 +73,12 @@ def key_filters(batch: DataFrame, *keys: str) -> dict[str, Column]:
     return {key: _among(key, sorted({row[key] for row in rows} - {None})) for key in keys}
 
 
+def scan_filter(batch: DataFrame, key: str) -> Column:
+    """A condition that picks the values of ``key`` in ``batch``, and a few more if it is large."""
+    filters = key_filters(batch, key)
+    return filters[key] if filters else sieve(batch.select(key))
+
+
 def _among(key: str, values: list[int] | list[str]) -> Column:
     """``isin`` as one call to the JVM. Texts go in hexadecimal, which needs no quoting."""
     literals = [f"{v}L" if isinstance(v, int) else f"string(X'{v.encode().hex()}')" for v in values]

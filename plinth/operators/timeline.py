@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from plinth.functions.columns import last_written
+from plinth.operators.joins import shuffled
 from plinth.session import shuffle_partitions
 from plinth.sources.scratch import materialize
 
@@ -77,11 +78,11 @@ class Timeline:
         It shares its shuffle with ``running``.
         """
         if on is None:
-            return sliced.join(self.copy(per_key), self.partition, how)
+            return sliced.join(shuffled(self.copy(per_key)), self.partition, how)
         theirs = {name: f"_their_{name}" for name in self.partition}
         same_slice = [F.col(name) == F.col(other) for name, other in theirs.items()]
         copies = self.copy(per_key).withColumnsRenamed(theirs)
-        return sliced.join(copies, [*same_slice, on], how).drop(*theirs.values())
+        return sliced.join(shuffled(copies), [*same_slice, on], how).drop(*theirs.values())
 
     def pin(self, sliced: DataFrame) -> DataFrame:
         """Store costly rows if keys are cut, because each ``running`` then reads them once more."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.columns import differs
 from plinth.functions.money import MONEY
-from plinth.operators.joins import from_first_of, lookup, narrowing
+from plinth.operators.joins import from_first_of, lookup, narrowing, scan_filter, shuffled
 from plinth.sources.schemas import DELIVERIES, JOURNAL
 from plinth.sources.snapshots import Tables, Transaction
 from plinth.streaming import journal
@@ -63,7 +63,8 @@ def judge_deliveries(arrivals: DataFrame, delivered: DataFrame) -> DataFrame:
 def _with_entries(tx: Transaction, deliveries: DataFrame) -> DataFrame:
     """A delivery of an entry that the journal lacks is ignored."""
     known = from_first_of(tx[JOURNAL.name], deliveries, "seq")
-    return tx.stage(deliveries.join(narrowing(deliveries, "seq")(known).distinct(), "seq"))
+    entries = known.where(scan_filter(deliveries, "seq")).repartition("seq").distinct()
+    return tx.stage(deliveries.join(shuffled(entries), "seq"))
 
 
 def take_deliveries(tx: Transaction, deliveries: DataFrame) -> None:

@@ -22,7 +22,7 @@ from plinth.domain import Instalment
 from plinth.functions.columns import is_true
 from plinth.functions.money import TOTAL
 from plinth.lifecycle.replay import INSTALMENT_COLUMNS, Replay, opened_accounts, opening_instalments
-from plinth.operators.joins import from_first_of, lookup, narrowing, union_all
+from plinth.operators.joins import from_first_of, lookup, narrowing, shuffled, union_all
 from plinth.session import concurrently
 from plinth.sources.schemas import JOURNAL
 from plinth.sources.snapshots import Tables, Transaction
@@ -93,7 +93,7 @@ def starting_points(news: DataFrame, states: DataFrame) -> DataFrame:
     is_current = is_true(saved == F.col("reached"))
     return (
         news.withColumnRenamed("since_seq", "first_new")
-        .join(with_validity(states), "booking_id", "left")
+        .join(shuffled(with_validity(states)), "booking_id", "left")
         .groupBy("booking_id", "first_new")
         .agg(
             F.max_by(F.struct(*states.columns), usable).alias("saved"),
@@ -114,7 +114,7 @@ def in_force(rows: DataFrame, states: DataFrame) -> DataFrame:
     marks = states.select("booking_id", "version", "since_seq")
     limits = with_validity(versions.unionByName(marks, allowMissingColumns=True))
     limits = limits.where(F.col("since_seq").isNull() & F.col("valid_below").isNotNull())
-    judged = lookup(rows, limits, "booking_id", "version")
+    judged = lookup(rows, shuffled(limits), "booking_id", "version")
     return judged.where("valid_below IS NULL OR seq < valid_below").select(rows.columns)
 
 
@@ -162,7 +162,7 @@ def _from_each(stored: DataFrame, starts: DataFrame, first: str) -> DataFrame:
     """The ``stored`` rows of each rewound booking, from its ``first`` seq on."""
     points = starts.dropna(subset="redo_from").select("booking_id", F.col(first).alias("seq"))
     rows = narrowing(points, "booking_id")(from_first_of(stored, points, "seq"))
-    rows = lookup(rows, points.toDF("booking_id", first), "booking_id", how="inner")
+    rows = lookup(rows, shuffled(points.toDF("booking_id", first)), "booking_id", how="inner")
     return rows.where(F.col("seq") >= F.col(first)).drop(first)
 
 
@@ -175,9 +175,10 @@ def _accounts_and_instalments(
         saved = starts.dropna(subset="saved").select("saved.*").drop("version", "since_seq")
         going_on = saved.withColumns({"from_seq": F.col("last_seq") + 1, "is_new": F.lit(False)})
         resumed, carried = [going_on.drop("last_seq", "instalments")], [_instalments_in(saved)]
-        events = events.join(saved, "booking_id", "left_anti")
+        events = events.join(shuffled(saved), "booking_id", "left_anti")
     accounts = union_all([opened_accounts(events, templates), *resumed], fill_missing=True)
-    accounts = tx.stage(accounts.join(starts.select("booking_id", "since_seq"), "booking_id"))
+    since = shuffled(starts.select("booking_id", "since_seq"))
+    accounts = tx.stage(accounts.join(since, "booking_id"))
     return accounts, union_all([opening_instalments(accounts.where("is_new"), templates), *carried])
 
 
@@ -193,7 +194,8 @@ def _states(replay: Replay, instalments: DataFrame) -> DataFrame:
     plans = instalments.groupBy("booking_id").agg(
         F.sort_array(F.collect_list(F.struct(*INSTALMENT_COLUMNS[1:]))).alias("instalments")
     )
-    accounts = replay.accounts("since_seq").drop("is_new").join(plans, "booking_id", "left")
+    accounts = replay.accounts("since_seq").drop("is_new")
+    accounts = accounts.join(shuffled(plans), "booking_id", "left")
     return accounts.withColumn("instalments", F.coalesce("instalments", F.array()))
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plinth.functions.columns import is_true
 from plinth.lifecycle.edits import merge_edits
-from plinth.operators.joins import from_first_of, lookup, narrowing, union_all
+from plinth.operators.joins import from_first_of, lookup, narrowing, shuffled, union_all
 from plinth.sources.schemas import JOURNAL
 from plinth.sources.snapshots import Tables, Transaction
 from plinth.streaming.history import ENTRIES, ENTRY_COLUMNS, STATES, advance_ledger, ledger_state
@@ -21,7 +21,8 @@ def unseen(tables: Tables, entries: DataFrame) -> DataFrame:
     seen = [tables[name].select("seq") for name in (ENTRIES, LATE_EVENTS) if name in tables]
     if not seen:
         return entries
-    return entries.join(from_first_of(union_all(seen), entries, "seq"), "seq", "left_anti")
+    recent = from_first_of(union_all(seen), entries, "seq")
+    return entries.join(shuffled(recent), "seq", "left_anti")
 
 
 def apply_or_set_aside(tx: Transaction, entries: DataFrame) -> None:
