@@ -17,6 +17,7 @@ from plinth.exports.three_way import (
 )
 from plinth.functions.columns import differs
 from plinth.functions.money import MONEY
+from plinth.operators.sieve import sieve
 from plinth.sources.links import quarantine_of
 from plinth.sources.schemas import PAYMENTS, Table
 from plinth.sources.snapshots import Transaction
@@ -52,7 +53,9 @@ def follow_export(
     edited = differs("merged", F.col("stored"))
     withdrawn = (F.col("outcome") == MISSING) & F.lit(table is PAYMENTS)
     has_moved_on = F.col("newer").isNotNull() & differs(before, after)
-    compared = compare(table, tx[name], old, newer).where(F.col("stored").isNotNull())
+    passes = sieve(tx[name].select(key))
+    compared = compare(table, tx[name], old.where(passes), newer.where(passes))
+    compared = compared.where(F.col("stored").isNotNull())
     compared = tx.stage(compared.where(edited | withdrawn | has_moved_on | F.col("old").isNull()))
     if compared.isEmpty():
         return

@@ -23,7 +23,8 @@ from plinth.ledger.retraction import retract_changed_receipts, wind_back
 from plinth.ledger.totals import with_total_paid
 from plinth.maintenance.cascade import remove_rows
 from plinth.maintenance.orphans import FAILED_LINKS, reasons_by_row
-from plinth.operators.joins import lookup, union_all
+from plinth.operators.joins import lookup, sifted, union_all
+from plinth.operators.sieve import sieve
 from plinth.quality.links import broken_link
 from plinth.session import concurrently
 from plinth.sources.links import DEPENDENCY_ORDER, links_from, quarantine_of
@@ -63,8 +64,8 @@ def review(tx: Transaction) -> None:
     if progress.HANDLED_RECEIPTS in tx:
         _wind_back_bookings(tx, released, reasons[PAYMENTS])
 
-    failing = (tx[table.name].join(rows, _key(table)) for table, rows in reasons.items())
-    orphans = _staged(tx, dict(zip(reasons, failing)))
+    failing = (partial(_orphans, tx, table, rows) for table, rows in reasons.items())
+    orphans = dict(zip(reasons, concurrently(tx.spark, failing)))
     for table, rows in orphans.items():
         tx.append(quarantine_of(table), rows.select(*tx[table.name].columns, FAILED_LINKS))
     remove_rows(tx, _not_empty(orphans))
@@ -123,12 +124,18 @@ def _reasons(tx: Transaction) -> _RowsByTable:
     for table in (table for table in _CHILDREN if table.name in tx):
         found = (broken_link(known, link, failed.get(link.parent)) for link in links_from(table))
         failed[table] = links = tx.stage(union_all(found).select(*_key(table), "rule", "cause"))
-        if quarantine_of(table) in tx:
-            linked = known[table.name].join(links, _key(table), "left_anti")
+        if quarantine_of(table) in tx and not tx[quarantine_of(table)].isEmpty():
+            contested = sieve(tx[quarantine_of(table)].select(*table.natural_key))
+            linked = known[table.name].where(contested).join(links, _key(table), "left_anti")
             failed[table] = links.unionByName(tx.stage(_taken_codes(table, linked)))
     return {table: reasons_by_row(links, _key(table)) for table, links in failed.items()}
 
 
+def _orphans(tx: Transaction, table: Table, reasons: DataFrame) -> DataFrame:
+    key = _key(table)
+    return tx.stage(sifted(tx[table.name], reasons, *key).join(reasons, key))
+
+
 def _with_quarantined(tables: Tables, table: Table) -> DataFrame:
     names = (name for name in (table.name, quarantine_of(table)) if name in tables)
     sides = (tables[name].withColumn("_aside", F.lit(name != table.name)) for name in names)
