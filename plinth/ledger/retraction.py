@@ -20,7 +20,7 @@ from plinth.ledger.progress import (
     posted_receipts,
 )
 from plinth.ledger.totals import with_received, with_total_paid
-from plinth.operators.joins import flag_present, lookup, narrowing, union_all
+from plinth.operators.joins import flag_present, lookup, narrowing, sifted, union_all
 from plinth.sources.schemas import ALLOCATION_TABLE, PAYMENTS
 from plinth.sources.snapshots import SHORTCUT, Tables, Transaction
 
@@ -103,7 +103,8 @@ def take_back(tx: Transaction, receipts: DataFrame) -> None:
         tx.delete(name, receipts, "payment_id")
 
     if "posted_amount" in tx["bookings"].columns:
-        bookings, left = receipts.select("booking_id").distinct(), affected(posted_receipts(tx))
+        bookings = receipts.select("booking_id").distinct()
+        left = tx.stage(affected(posted_receipts(tx)))
         totals = with_received(with_total_paid(bookings, left), left)
         totals = totals.select("booking_id", "total_paid", F.col("received").alias("posted_amount"))
         tx.update("bookings", tx.stage(totals))
@@ -112,7 +113,8 @@ def take_back(tx: Transaction, receipts: DataFrame) -> None:
 def _handled_behind(tables: Tables, receipts: DataFrame) -> DataFrame:
     """The handled receipts of each booking, from its first among ``receipts`` on."""
     firsts = receipts.groupBy("booking_id").agg(F.min("payment_id").alias("first_change"))
-    handled = lookup(_handled_as_stored(tables), firsts, "booking_id", how="inner")
+    handled = sifted(_handled_as_stored(tables), receipts, "booking_id")
+    handled = lookup(handled, firsts, "booking_id", how="inner")
     return handled.where("payment_id >= first_change").select("booking_id", "payment_id")
 
 
