@@ -114,7 +114,7 @@ def vet_bookings(entries: DataFrame, tables: Tables) -> DataFrame:
         (overflows | too_long(BOOKINGS, "booking_code"), TOO_LARGE),
     )
     rows = reject_repeats(
-        with_plan(rows, tables["schedule_templates"]).withColumn("error", error),
+        _checked(with_plan(rows, tables["schedule_templates"]), error),
         tables["bookings"],
         ["booking_code"],
         "seq",
@@ -149,7 +149,7 @@ def vet_payments(entries: DataFrame, tables: Tables) -> DataFrame:
         (amount_gap() != 0, "Amount mismatch"),
         (unknown_payment_type(), "Invalid payment type"),
     )
-    rows = rows.withColumn("error", error)
+    rows = _checked(rows, error)
     rows = reject_repeats(rows, tables["payments"], ["receipt_no"], "seq", "Duplicate receipt")
     remarks = F.coalesce(trimmed("remarks"), F.lit(""))
     finish = {"remarks": remarks, "booking_code": F.col("booking_code")}
@@ -243,6 +243,11 @@ def _typed(entries: DataFrame, values: Mapping[str, Column]) -> DataFrame:
     return entries.withColumns({_RAW + name: F.col(name) for name in values} | dict(values))
 
 
+def _checked(rows: DataFrame, error: Column) -> DataFrame:
+    """Store the resolved ``rows`` with their ``error``. Finding repeats reads them thrice."""
+    return materialize(rows.withColumn("error", error), "checked")
+
+
 def _resolve(rows: DataFrame, stored: DataFrame, key: list[str], *ids: str) -> DataFrame:
     """Add the ``ids`` of the stored row with the same natural key; of several, the lowest wins.
 

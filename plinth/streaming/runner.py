@@ -12,7 +12,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from plinth.maintenance.clustering import bucket_when_rewritten
+from plinth.maintenance.clustering import MAX_BUCKETS, bucket_when_rewritten
 from plinth.sources.schemas import Table
 from plinth.sources.snapshots import Transaction
 from plinth.warehouse import Warehouse
@@ -39,7 +39,8 @@ class StreamJob:
     ``aggregate``, Spark keeps it up to date in its own state store, and the step is given its
     changed rows or all of them, as the output ``mode`` says. Spark works a batch out anew each time
     it is used, so a step that reads it several times has it ``staged`` as a table first. A step
-    that ``updates`` stored rows has large tables cut into buckets, the first time it rewrites them.
+    that ``updates`` stored rows has large tables cut into buckets, the first time a small batch
+    rewrites them. A large batch hits every bucket, and would only shuffle each table once more.
     """
 
     name: str
@@ -70,9 +71,10 @@ class StreamJob:
             mark = f"stream/{self.name}/{stream_id(tx.spark)}"
             if number > tx.marks.get(mark, -1):
                 tx.marks[mark] = number
-                if self.updates:
+                batch = tx.stage(batch) if self.staged else batch
+                if self.updates and batch.count() <= MAX_BUCKETS:
                     bucket_when_rewritten(tx)
-                self.step(tx, tx.stage(batch) if self.staged else batch)
+                self.step(tx, batch)
 
         def commit(batch: DataFrame, number: int) -> None:
             warehouse.commit(lambda tx: apply(tx, batch, number), clock())
