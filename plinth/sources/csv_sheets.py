@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from plinth.functions.columns import first_failure, is_true
-from plinth.functions.text import blank_to_null
 from plinth.operators.joins import union_all
 from plinth.session import concurrently
 from plinth.sources.schemas import FORM_SHEETS, SHEETS, SUBMISSIONS, Sheet
@@ -75,25 +74,27 @@ def sheet_entries(spark: SparkSession, lines: DataFrame) -> DataFrame:
     Empty cells and absent columns are null; all other text is unchanged. Raises ``ValueError`` if a
     file lacks the ``submit`` column that its sheet needs, lacks a readable ``seq``, or is not CSV.
     """
-    header, cells = F.col("header"), F.col("cells")
+    names, cells = SUBMISSIONS.schema.names, F.col("cells")
 
-    def cell(name: str) -> Column:
-        return F.get(cells, F.array_position(header, name).cast("int") - 1)
+    def lacks(name: str) -> Column:
+        return F.col("places")[names.index(name)] < 0
 
-    names = SUBMISSIONS.schema.names
+    # One loop over the cells. An expression for each makes a method too long for the JIT compiler.
+    picked = F.transform("places", lambda place: F.get(cells, place))
+    values = F.transform(picked, lambda cell: F.when(~cell.isin("", '""'), _unquoted(cell)))
     has_no_box = F.col("folder_sheet").isin([s.name for s in SHEETS if not s.has_tick_box])
     fault = first_failure(
-        (~F.array_contains(header, "submit") & ~is_true(has_no_box), "Submit column not found"),
-        (~F.array_contains(header, "seq"), "Seq column not found"),
+        (lacks("submit") & ~is_true(has_no_box), "Submit column not found"),
+        (lacks("seq"), "Seq column not found"),
         (F.array_join(cells, ",") != F.col("text"), "Misplaced quote"),
-        (F.col("is_entry") & _unquoted(F.col("seq")).try_cast("long").isNull(), "Unreadable seq"),
+        (F.col("is_entry") & F.col("seq").try_cast("long").isNull(), "Unreadable seq"),
     )
     rows = (
-        _rows_of(lines)
-        .withColumns({name: cell(name) for name in names})
+        _rows_of(lines, names)
+        .withColumn("values", values)
+        .withColumns({name: F.get("values", at) for at, name in enumerate(names)})
         .withColumn("is_entry", (F.col("row") > 1) & F.col("text").rlike('[^,"]'))
         .withColumn("fault", fault)
-        .withColumns({name: blank_to_null(_unquoted(F.col(name))) for name in names})
         .withColumn("sheet_name", F.coalesce("folder_sheet", "sheet_name"))
     )
     typed = (F.col(field.name).try_cast(field.type) for field in SUBMISSIONS.fields)
@@ -103,17 +104,19 @@ def sheet_entries(spark: SparkSession, lines: DataFrame) -> DataFrame:
     return rows.where("is_entry").select(*names, "file")
 
 
-def _rows_of(lines: DataFrame) -> DataFrame:
-    """Each ``row`` of each file: its ``text``, its quoted ``cells``, and the file's ``header``.
+def _rows_of(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each ``row`` of each file: its ``text``, its quoted ``cells``, and the file's ``places``.
 
-    A line starts a row unless an odd number of quotes comes before it.
+    Those tell where the header has each of ``names``, from 0, or -1 if nowhere. A line starts a row
+    unless an odd number of quotes comes before it.
     """
     so_far = Window.partitionBy("file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     by_line = so_far.orderBy("block", "position")
     quotes = F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
     in_order = F.sort_array(F.collect_list(F.struct("block", "position", "line")))["line"]
     cells = F.regexp_extract_all(F.concat("text", F.lit(",")), F.lit(_CELL), 1)
-    headings = F.when(F.col("row") == 1, F.transform("cells", _unquoted))
+    header = F.transform("cells", _unquoted)
+    places = F.transform(F.lit(names), lambda name: F.array_position(header, name).cast("int") - 1)
     return (
         lines.withColumns({"position": F.monotonically_increasing_id(), "quotes": quotes})
         .withColumn("starts", (F.sum("quotes").over(by_line) - F.col("quotes")) % 2 == 0)
@@ -121,7 +124,7 @@ def _rows_of(lines: DataFrame) -> DataFrame:
         .groupBy("file", "folder_sheet", "row")
         .agg(F.regexp_replace(F.array_join(in_order, "\n"), r"\r\z", "").alias("text"))
         .withColumn("cells", cells)
-        .withColumn("header", F.first(headings).over(so_far.orderBy("row")))
+        .withColumn("places", F.first(F.when(F.col("row") == 1, places)).over(so_far.orderBy("row")))
     )
 
 

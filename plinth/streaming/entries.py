@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from plinth.domain import Instalment
 from plinth.intake.sheets import form_log, judge_forms, not_logged, take_forms
 from plinth.ledger.posting import posted_bookings
+from plinth.operators.sieve import sieve
 from plinth.plans.back_office import take_and_post
 from plinth.sources.csv_sheets import sheet_entries, sheet_lines
 from plinth.sources.schemas import CLIENT_SHEET, SUBMISSIONS, TICKED
@@ -26,14 +27,23 @@ def take_sheet_files(tx: Transaction, lines: DataFrame) -> None:
     is ticked; if several files of that batch have it, then as the one whose path sorts last does.
     """
     ticked = sheet_entries(tx.spark, lines).where(F.col("submit") == TICKED)
-    once = ticked.groupBy("seq").agg(F.max_by(F.struct("*"), "file").alias("entry"))
-    entries = not_logged(tx, tx.stage(once.select("entry.*")), as_ticked=True)
+    entries = not_logged(tx, each_once(tx, ticked), as_ticked=True)
     judge_forms(tx, entries)
     is_client = F.col("sheet_name") == CLIENT_SHEET.name
     free_text = F.when(is_client, F.col("address")).otherwise(F.col("remarks"))
     tx.append(ENTRY_FILES, entries.select("seq", "file", free_text.alias("free_text")))
 
 
+def each_once(tx: Transaction, entries: DataFrame) -> DataFrame:
+    """Of the ``entries`` with one ``seq``, that of the last ``file``. Few others are shuffled."""
+    repeated = tx.stage(entries.groupBy("seq").count().where("count > 1").select("seq"))
+    if repeated.isEmpty():
+        return entries
+    passes = sieve(repeated)
+    last = entries.where(passes).groupBy("seq").agg(F.max_by(F.struct("*"), "file").alias("entry"))
+    return tx.stage(last.select("entry.*").union(entries.where(~passes)))
+
+
 def sheet_file_log(tables: Tables) -> DataFrame:
     """What became of each entry that came in a file, with its address or its remarks."""
     return form_log(tables).join(tables[ENTRY_FILES].drop("file"), "seq")
