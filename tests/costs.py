@@ -26,7 +26,9 @@ def costs(spark: SparkSession) -> Iterator[Counter]:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
+    # A long session forgets its skipped stages first. They cost nothing.
+    stages = filter(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(store.lastStageAttempt, stages):
         spent.update(shuffled=stage.shuffleWriteRecords(), to_driver=stage.resultSize())
 
 
